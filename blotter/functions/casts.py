@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_WHOLE_PART = r"^ *([+-]?)(?=\.?\d)(\d*+)(?:\.\d*+)? *\z"
+_WHOLE_PART = r"^ *([+-]?\d++)(?:\.\d*+)? *\z"
 
 
 def is_finite(*columns: str) -> Column:
@@ -26,8 +26,7 @@ def parse_integer(column: str, kind: str = "int") -> Column:
 
     The digits never pass through a double, so 64-bit ids stay exact. Exponents and overflow give null.
     """
-    digits = f"regexp_replace({column}, r'{_WHOLE_PART}', r'$1\\0$2')"
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_WHOLE_PART}' THEN try_cast({digits} AS {kind}) END")
+    return F.expr(f"try_cast(nullif(regexp_extract({column}, r'{_WHOLE_PART}'), '') AS {kind})")
 
 
 def lenient_cast(column: str, kind: str) -> Column:

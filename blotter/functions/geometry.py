@@ -36,18 +36,26 @@ def bounds_sql(vertices: str) -> dict[str, str]:
 def edges_cover_sql(edges: str, x: str, y: str) -> str:
     """Whether the point lies on one of the edges, or a ray to its right crosses an odd number of them.
 
-    Only edges that reach the point's height matter, so callers may leave the others out. The fold counts
+    Edges must run upward (``y1 <= y2``), so neighbouring shapes treat a shared edge alike. The fold counts
     crossings and holds -1 once the point is found on an edge. It never divides.
     """
-    turn = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
+    turn = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
     return f"""aggregate({edges}, 0, (crossed, e) -> CASE
-        WHEN crossed < 0 OR ({y} < e.y1 AND {y} < e.y2) OR ({y} > e.y1 AND {y} > e.y2) THEN crossed
-        WHEN {x} > e.x1 AND {x} > e.x2 THEN crossed
-        WHEN ({x} >= e.x1 OR {x} >= e.x2) AND {turn} = 0 THEN -1
-        WHEN (e.y1 > {y}) != (e.y2 > {y}) AND ({turn} > 0) = (e.y2 > e.y1) THEN crossed + 1
+        WHEN {y} < e.y1 OR {y} > e.y2 OR crossed < 0 OR ({x} > e.x1 AND {x} > e.x2) THEN crossed
+        WHEN ({x} < e.x1 AND {x} < e.x2) OR {turn} > 0 THEN if({y} < e.y2, crossed + 1, crossed)
+        WHEN {turn} = 0 THEN -1
         ELSE crossed END, crossed -> crossed % 2 != 0)"""
 
 
+def covers_sql(rings: str, x: str, y: str) -> str:
+    """Whether the point lies on a ring or inside an odd number of rings. Null shapes and points give false."""
+    rising = "named_struct('x1', ring[i - 1].x, 'y1', ring[i - 1].y, 'x2', v.x, 'y2', v.y)"
+    falling = "named_struct('x1', v.x, 'y1', v.y, 'x2', ring[i - 1].x, 'y2', ring[i - 1].y)"
+    level = f"if((v.y - {y}) * (get(ring, i - 1).y - {y}) <= 0, if(v.y < ring[i - 1].y, {falling}, {rising}), NULL)"
+    edges_at_height = f"flatten(transform({rings}, ring -> filter(transform(ring, (v, i) -> {level}), e -> e IS NOT NULL)))"
+    return f"coalesce({edges_cover_sql(edges_at_height, x, y)}, false)"
+
+
 def area_sql(rings: str) -> str:
     """Shells minus holes, or 0 for a null shape.
 
@@ -65,7 +73,7 @@ def make_point(x: str = "x", y: str = "y") -> Column:
 
 def covers(rings: str = "rings", x: str = "x", y: str = "y") -> Column:
     """Whether the point lies on a ring or inside an odd number of rings. Null shapes cover nothing."""
-    return F.expr(f"coalesce({edges_cover_sql(edges_sql(rings), x, y)}, false)")
+    return F.expr(covers_sql(rings, x, y))
 
 
 def edges(rings: str = "rings") -> Column:

@@ -18,15 +18,17 @@ def register_spatial_sql(spark: SparkSession) -> None:
 
     - ``ST_CreatePoint(x, y)``: a point, or null unless both coordinates are finite.
     - ``ST_Covers(rings, point)``: whether the point lies on a ring or inside an odd number of rings.
+    - ``ST_Envelope(rings)``: the shape's ``x_min``, ``y_min``, ``x_max`` and ``y_max``.
     - ``ST_PointCells(point, sizes)`` and ``ST_ShapeCells(rings, sizes)``: grid cells, for a rising array of
       cell sides. A covered point shares exactly one cell with its shape, so joining on the exploded cells
       spares ``ST_Covers`` a nested loop.
     """
-    covering = geometry.edges_cover_sql(geometry.edges_sql("shape"), "place.x", "place.y")
+    box = ", ".join(f"'{name}', {side}" for name, side in geometry.bounds_sql("flatten(shape)").items())
     point_cell = cell_key_sql("side", "floor(place.x / side)", "floor(place.y / side)")
     definitions = {
         "ST_CreatePoint(px DOUBLE, py DOUBLE)": geometry.point_sql("px", "py"),
-        f"ST_Covers(shape {RINGS_TYPE}, place {POINT_TYPE})": f"place IS NOT NULL AND coalesce({covering}, false)",
+        f"ST_Covers(shape {RINGS_TYPE}, place {POINT_TYPE})": geometry.covers_sql("shape", "place.x", "place.y"),
+        f"ST_Envelope(shape {RINGS_TYPE})": f"named_struct({box})",
         f"ST_PointCells(place {POINT_TYPE}, sizes ARRAY<DOUBLE>)": (
             f"CASE WHEN place IS NOT NULL THEN transform(sizes, side -> {point_cell}) END"
         ),

@@ -64,15 +64,10 @@ class Grid:
         """The cell sides as an SQL array."""
         return "array(" + ", ".join(f"{size!r}D" for size in self.sizes) + ")"
 
-    def box_rows(self, boxes: DataFrame) -> DataFrame:
-        """One row per box and grid row that it touches, as ``_size`` and ``_row``."""
-        return _with_rows(boxes.selectExpr("*", f"{cell_size_sql(_EXTENT, self.sizes_sql)} AS _size"))
-
-    def row_cells(self, box_rows: DataFrame) -> DataFrame:
-        """Spread the result of :meth:`box_rows` along each row, to one row per ``_cell``."""
-        columns = box_rows.selectExpr("*", f"explode({cell_span_sql('x_min', 'x_max', '_size')}) AS _column")
-        keyed = columns.selectExpr("*", f"{cell_key_sql('_size', '_column', '_row')} AS {CELL}")
-        return keyed.drop("_row", "_column")
+    def with_cell_size(self, boxes: DataFrame) -> DataFrame:
+        """Add ``_size``, the cell side of the level at which each box is listed."""
+        size = f"{self.sizes[0]!r}D" if len(self.sizes) == 1 else cell_size_sql(_EXTENT, self.sizes_sql)
+        return boxes.selectExpr("*", f"{size} AS _size")
 
     def point_cells(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and level, with the point's ``_cell`` at that level."""
@@ -92,7 +87,7 @@ class BoxIndex:
         """Index rows with finite ``x_min``, ``y_min``, ``x_max`` and ``y_max``. Inverted boxes hold nothing."""
         boxes = boxes.where("x_min <= x_max AND y_min <= y_max")
         grid = Grid.fit(boxes)
-        return cls(grid, Lookup.of(grid.row_cells(grid.box_rows(boxes)).drop("_size")))
+        return cls(grid, Lookup.of(_in_touched_cells(grid.with_cell_size(boxes)).drop("_size")))
 
     def join(self, points: DataFrame, condition: Column | None = None, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and box that holds it and meets ``condition``."""
@@ -108,9 +103,9 @@ def overlapping_boxes(first: DataFrame, second: DataFrame) -> DataFrame:
     grid = Grid.fit(first.select(*BOX_COLUMNS).unionByName(second.select(*BOX_COLUMNS)))
 
     def cells(boxes: DataFrame, side: str) -> DataFrame:
-        sized = boxes.selectExpr("*", f"{cell_size_sql(_EXTENT, grid.sizes_sql)} AS {side}_size")
+        sized = grid.with_cell_size(boxes).withColumnRenamed("_size", f"{side}_size")
         levels = sized.selectExpr("*", f"explode({grid.sizes_sql}) AS _size").where(f"_size >= {side}_size")
-        return grid.row_cells(_with_rows(levels)).withColumnsRenamed({name: f"{side}_{name}" for name in BOX_COLUMNS})
+        return _in_touched_cells(levels).withColumnsRenamed({name: f"{side}_{name}" for name in BOX_COLUMNS})
 
     common = {name: f"{'greatest' if name.endswith('min') else 'least'}(_a_{name}, _b_{name})" for name in BOX_COLUMNS}
     corner = cell_key_sql("_size", f"floor({common['x_min']} / _size)", f"floor({common['y_min']} / _size)")
@@ -121,8 +116,15 @@ def overlapping_boxes(first: DataFrame, second: DataFrame) -> DataFrame:
     return pairs.selectExpr(*attributes, *(f"{side} AS {name}" for name, side in common.items()))
 
 
-def _with_rows(sized: DataFrame) -> DataFrame:
-    return sized.selectExpr("*", f"explode({cell_span_sql('y_min', 'y_max', '_size')}) AS _row")
+def with_cell_key(cells: DataFrame) -> DataFrame:
+    """Replace ``_column`` and ``_row``, at the level ``_size``, by the ``_cell`` that joins go by."""
+    return cells.selectExpr("* EXCEPT (_column, _row)", f"{cell_key_sql('_size', '_column', '_row')} AS {CELL}")
+
+
+def _in_touched_cells(boxes: DataFrame) -> DataFrame:
+    for axis, number in (("x", "_column"), ("y", "_row")):
+        boxes = boxes.selectExpr("*", f"explode({cell_span_sql(f'{axis}_min', f'{axis}_max', '_size')}) AS {number}")
+    return with_cell_key(boxes)
 
 
 def _median(histogram: dict[int, int]) -> int:

@@ -17,6 +17,9 @@ from blotter.workspace import materialize_with_totals
 
 _WORD_BYTES = 8
 
+# Finding hot keys counts only this many of the rows that would fill a task.
+_COUNTED_ROWS_PER_TASK = 5000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -32,6 +35,11 @@ class Lookup:
         stored, totals = materialize_with_totals(table, size=F.expr(f"sum({_WORD_BYTES}L + {sizes})"))
         return cls(stored, totals["size"] or 0)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        return self.size_bytes <= limits.broadcast_bytes(self.table.sparkSession)
+
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
     ) -> DataFrame:
@@ -43,7 +51,7 @@ class Lookup:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"unsupported join type {how!r}")
-        if self.size_bytes <= limits.broadcast_bytes(rows.sparkSession):
+        if self.fits_broadcast:
             return _equi_join(rows, F.broadcast(self.table), keys, how, condition)
         table = self.table.hint("merge")
         hot = None if rows.isStreaming else _hot_keys(_join_load(rows, self.table, keys))
@@ -84,9 +92,11 @@ def _fair_load(df: DataFrame, total: Column) -> Column:
 
 
 def _join_load(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the number of row pairs that the join has to look at."""
+    """Per key, about how many row pairs the join has to look at. An error here only shifts work between tasks."""
+    share = min(1.0, _COUNTED_ROWS_PER_TASK / limits.rows_per_task(rows.sparkSession))
     sides = rows.selectExpr(*keys, "true AS _left").unionByName(table.selectExpr(*keys, "false AS _left"))
-    return sides.groupBy(*keys).agg(F.expr("double(count_if(_left)) * greatest(count_if(NOT _left), 1) AS _load"))
+    load = f"count_if(_left) / {share!r}D * greatest(count_if(NOT _left) / {share!r}D, 1) AS _load"
+    return sides.sample(share, seed=0).groupBy(*keys).agg(F.expr(load))
 
 
 def _hot_keys(loads: DataFrame) -> DataFrame | None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter import limits
 from blotter.functions.sphere import AXES, EARTH_RADIUS_M, great_circle_m, space_coordinates
 from blotter.operators.joins import Lookup, lookup_join, spread
-from blotter.operators.proximity import as_partner, box_corners, box_gap_squared_sql, chord_squared_sql, with_cubes_in_reach
+from blotter.operators.proximity import as_partner, box_corners, box_gap_squared_sql, chord_squared_sql, with_cells_in_reach
 from blotter.workspace import materialize, materialize_with_totals
 
 # A cube of level n has sides of 2**n metres. One cube of the top level holds the whole earth.
@@ -77,7 +77,7 @@ def _first_frontier(points: DataFrame, cubes: Lookup, count: int) -> DataFrame:
     around = cubes.join(_in_cubes(points), _CUBE)
     bounded = around.groupBy(*points.columns).agg(F.expr(f"min({_certain_reach_sql(count)}) AS _reach"))
     level = f"int(least({_TOP}, greatest({_FINEST}, {_STEP} * ceil(log2(_reach) / {_STEP}))))"
-    return _occupied_in_reach(with_cubes_in_reach(bounded.selectExpr("*", f"{level} AS _level"), "_reach", _SIDE), cubes)
+    return _occupied_in_reach(with_cells_in_reach(bounded.selectExpr("*", f"{level} AS _level"), AXES, "_reach", _SIDE), cubes)
 
 
 def _narrowed(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:

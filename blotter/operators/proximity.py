@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from blotter.functions.sphere import AXES, chord_length, space_coordinates
 from blotter.operators.joins import Lookup, spread
 
-_CUBE = "_cube"
+_TILE = "_tile"
+_RADII_PER_TILE = 3
 
 
 def chord_squared_sql() -> str:
@@ -43,9 +44,9 @@ def with_space_coordinates(points: DataFrame) -> DataFrame:
     return points if AXES[0] in points.columns else points.withColumns(space_coordinates())
 
 
-def with_cubes_in_reach(points: DataFrame, reach: str, side: str) -> DataFrame:
-    """One row per point and cube (``_sx``, ``_sy``, ``_sz``) that the ball of radius ``reach`` may touch."""
-    for axis in AXES:
+def with_cells_in_reach(points: DataFrame, axes: Sequence[str], reach: str, side: str) -> DataFrame:
+    """One row per point and grid cell within ``reach`` along every axis; the cell's number on ``a`` is ``_a``."""
+    for axis in axes:
         numbers = f"sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))"
         points = points.selectExpr("*", f"explode({numbers}) AS _{axis}")
     return points
@@ -58,11 +59,15 @@ def as_partner(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class PointIndex:
-    """Points listed by cubes of twice the search radius, so that a search looks into eight cubes."""
+    """Points listed by square tiles, of which a search looks into one to four.
+
+    The tiles lie on the faces of a cube around the earth: a point belongs to the face of its largest coordinate,
+    and the other two number its tile. Leaving out a coordinate never makes a distance longer, so no pair is missed.
+    """
 
     radius_m: float
     keys: tuple[str, ...]
-    cubes: Lookup
+    tiles: Lookup
 
     @classmethod
     def build(cls, points: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> PointIndex:
@@ -70,17 +75,26 @@ class PointIndex:
 
         Merge rows at the same place first: searches return every pair, so copies would multiply.
         """
-        side = 2 * chord_length(radius_m)
-        cube = ", ".join(f"floor({axis} / {side!r}D)" for axis in AXES)
-        keyed = with_space_coordinates(points).selectExpr("*", f"xxhash64({cube}) AS {_CUBE}")
-        return cls(radius_m, tuple(keys), Lookup.of(as_partner(keyed, [*keys, _CUBE])))
+        side = f"{_RADII_PER_TILE * chord_length(radius_m)!r}D"
+        placed = with_space_coordinates(points)
+        tile = f"xxhash64(_face, floor(_u / {side}), floor(_v / {side})) AS {_TILE}"
+        own_face = "_face = CASE WHEN abs(sx) >= greatest(abs(sy), abs(sz)) THEN 0 WHEN abs(sy) >= abs(sz) THEN 1 ELSE 2 END"
+        keyed = _on_all_faces(placed).where(own_face).selectExpr(*placed.columns, tile)
+        return cls(radius_m, tuple(keys), Lookup.of(as_partner(keyed, [*keys, _TILE])))
 
     def search(self, centres: DataFrame, condition: Column | None = None) -> DataFrame:
         """One row per centre and indexed point within the radius, whose columns start with ``near_``."""
         reach = chord_length(self.radius_m)
-        dealt = with_space_coordinates(spread(centres, *centres.columns))
-        probes = with_cubes_in_reach(dealt, f"{reach!r}D", f"{2 * reach!r}D")
-        keyed = probes.selectExpr(*dealt.columns, f"xxhash64(_sx, _sy, _sz) AS {_CUBE}")
+        placed = with_space_coordinates(spread(centres, *centres.columns) if self.tiles.fits_broadcast else centres)
+        faces = _on_all_faces(placed).where(f"_height + {2 * reach!r}D >= greatest(abs(sx), abs(sy), abs(sz))")
+        probes = with_cells_in_reach(faces, ("_u", "_v"), f"{reach!r}D", f"{_RADII_PER_TILE * reach!r}D")
+        keyed = probes.selectExpr(*placed.columns, f"xxhash64(_face, __u, __v) AS {_TILE}")
         near = F.expr(within_sql(self.radius_m))
-        test = near if condition is None else condition & near
-        return self.cubes.join(keyed, [*self.keys, _CUBE], condition=test).drop(_CUBE)
+        test = near if condition is None else near & condition
+        return self.tiles.join(keyed, [_TILE, *self.keys], condition=test).drop(_TILE)
+
+
+def _on_all_faces(points: DataFrame) -> DataFrame:
+    views = (("sx", "sy", "sz"), ("sy", "sx", "sz"), ("sz", "sx", "sy"))
+    faces = (f"named_struct('_face', {n}, '_height', abs({up}), '_u', {u}, '_v', {v})" for n, (up, u, v) in enumerate(views))
+    return points.selectExpr("*", f"inline(array({', '.join(faces)}))")

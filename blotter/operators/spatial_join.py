@@ -1,8 +1,8 @@
 """The point-in-polygon join.
 
-Shapes are listed by grid cell, and within a cell their edges are sorted into thin horizontal strips. A point
-finds its candidates by an equi-join on the cell, and the exact test reads only the strip at the point's
-height. So a shape with thousands of vertices costs a point little more than a rectangle does.
+Shapes are listed by grid cell and, within a cell, cut into small patches. A point finds its candidates by an
+equi-join on the cell and then looks at one patch, which mostly answers at once and else holds a few edges. So a
+shape with thousands of vertices costs a point no more than a rectangle does. Points never leave the JVM.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions import geometry
-from blotter.operators.grid import BOX_COLUMNS, CELL, Grid, in_box
+from blotter.operators.grid import BOX_COLUMNS, CELL, Grid, in_box, with_cell_key
 from blotter.operators.joins import Lookup, lookup_join
+from blotter.operators.patches import PIECE_SCHEMA, cut_shapes
 
-_EDGES_PER_STRIP = 8
-_INDEX_COLUMNS = (CELL, *BOX_COLUMNS, "_floor", "_strips_per_unit", "_strips")
+_INDEX_COLUMNS = (CELL, *BOX_COLUMNS, "_side", "_width", "_origin", "_patches")
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,10 @@ class ShapeIndex:
         """Index the column ``rings``. All other columns are attributes that joins hand to the points."""
         boxed = shapes.where(geometry.has_shape()).withColumns(geometry.bounds())
         grid = Grid.fit(boxed, cell_size)
-        rows = grid.box_rows(boxed.withColumn("_edges", geometry.edges()).drop("rings"))
-        return cls(grid, Lookup.of(grid.row_cells(_with_strips(rows)).drop("_size")))
+        sized = grid.with_cell_size(boxed)
+        kept = [field for field in sized.schema if field.name != "rings"]
+        pieces = sized.mapInArrow(cut_shapes, StructType([*kept, *StructType.fromDDL(PIECE_SCHEMA)]))
+        return cls(grid, Lookup.of(with_cell_key(pieces).drop("_size")))
 
     def join(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and shape that covers it, with the columns of both.
@@ -50,8 +53,9 @@ class ShapeIndex:
         return lookup_join(points, self.join(points.select(x, y).distinct(), x, y), [x, y], "left")
 
     def _join(self, points: DataFrame, x: str, y: str, how: str) -> DataFrame:
-        strip = f"get(_strips, int(least({_strip_sql(y)}, size(_strips) - 1)))"
-        covered = F.when(in_box(x, y), F.expr(geometry.edges_cover_sql(strip, x, y)))
+        patch = f"_patches[floor({y} / _side) * _width + floor({x} / _side) - _origin]"
+        in_patch = f"CASE array_size({patch}) > 0 WHEN false THEN true WHEN true THEN {geometry.edges_cover_sql(patch, x, y)} END"
+        covered = F.when(in_box(x, y), F.expr(in_patch))
         return self.cells.join(self.grid.point_cells(points, x, y), [CELL], how, covered).drop(*_INDEX_COLUMNS)
 
 
@@ -73,35 +77,3 @@ def tag_with_zone(points: DataFrame, zones: DataFrame, code: str = "zcta5ce10",
 def attach_geometry(figures: DataFrame, zones: DataFrame, key: str = "zip_code", code: str = "zcta5ce10") -> DataFrame:
     """Join per-zone figures to the zone records of that code. Codes on one side only give no row."""
     return figures.join(zones.withColumnRenamed(code, key), key)
-
-
-def _strip_sql(y: str) -> str:
-    """The strip at a height. It never falls as the height rises, so points and edges agree exactly."""
-    return f"floor(({y} - _floor) * _strips_per_unit)"
-
-
-def _with_strips(rows: DataFrame) -> DataFrame:
-    """Replace a shape's ``_edges`` by those in its grid row, sorted into ``_strips``.
-
-    Sorting costs edges times strips, so the number of strips grows only with the root of the edges.
-    """
-    band = rows.selectExpr(
-        "*",
-        "greatest(y_min, _row * _size) AS _floor",
-        "least(y_max, (_row + 1D) * _size) AS _ceiling",
-        "filter(_edges, e -> greatest(e.y1, e.y2) >= _row * _size AND least(e.y1, e.y2) <= (_row + 1D) * _size) AS _band",
-    )
-    count = f"int(greatest(1, least(size(_band) / {_EDGES_PER_STRIP}, 2 * sqrt(size(_band)))))"
-    scaled = band.selectExpr(
-        "*", f"{count} - 1 AS _last", f"coalesce(try_divide({count}, _ceiling - _floor), 0D) AS _strips_per_unit"
-    )
-    spans = f"""transform(_band, e -> named_struct(
-        'edge', e,
-        'low', least({_strip_sql("least(e.y1, e.y2)")}, _last),
-        'high', {_strip_sql("greatest(e.y1, e.y2)")}))"""
-    strips = "transform(sequence(0L, _last), n -> filter(_spans, s -> s.low <= n AND n <= s.high).edge)"
-    return (
-        scaled.selectExpr("*", f"if(_last > 0, {spans}, NULL) AS _spans")
-        .selectExpr("*", f"if(_spans IS NULL, array(_band), {strips}) AS _strips")
-        .drop("_edges", "_ceiling", "_band", "_last", "_spans")
-    )

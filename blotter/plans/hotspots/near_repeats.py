@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.sphere import on_globe
@@ -46,9 +46,9 @@ def near_repeat_table(
     scoped = events.selectExpr("*", "1 AS sign", "0L AS scope").union(within_ids.selectExpr("*", "-1", "id"))
 
     keys, longest = ["primary_type", "sign", "scope"], day_bands[-1]
-    days = materialize(_address_days(scoped, keys)).selectExpr("*", f"floor(day / {longest}) AS period")
+    days = materialize(_address_days(scoped, keys))
     in_order = f"near_day - day BETWEEN 0 AND {longest} AND (near_day > day OR x < near_x OR (x = near_x AND y <= near_y))"
-    pairs = PointIndex.build(days, distance_bands[-1], [*keys, "period"]).search(_and_next_period(days), F.expr(in_order))
+    pairs = _followers(days, keys, distance_bands[-1], "day", longest, F.expr(in_order))
 
     distance_band = " ".join(f"WHEN {within_sql(metres)} THEN {metres}" for metres in distance_bands)
     measured = pairs.selectExpr(
@@ -78,8 +78,7 @@ def near_repeat_chains(incidents: DataFrame, radius_m: float = 200, days: int =
     )
     shared = lookup_join(events, visits.where("a < last_id").select(*keys, "a"), keys).selectExpr("a", "id AS b")
     in_time = F.expr(f"near_first - last <= {span} AND (first < near_first OR (first = near_first AND a < near_a))")
-    index = PointIndex.build(visits.select(*keys, "a", "first"), radius_m, ["primary_type", "period"])
-    near = index.search(_and_next_period(visits), in_time).selectExpr("a", "near_a AS b")
+    near = _followers(visits.drop("last_id"), ["primary_type"], radius_m, "period", 1, in_time).selectExpr("a", "near_a AS b")
 
     members = connected_components(shared.union(near).where("a != b")).toDF("id", "chain_id")
     return lookup_join(members, members.groupBy("chain_id").agg(F.count("*").alias("chain_size")), ["chain_id"])
@@ -108,8 +107,11 @@ def _address_days(events: DataFrame, keys: list[str]) -> DataFrame:
     return moments.groupBy(*address_day).agg(F.expr("sum(n) AS n"), F.expr("collect_list(struct(second, n)) AS clock"))
 
 
-def _and_next_period(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("period", F.expr("explode(array(period, period + 1))"))
+def _followers(rows: DataFrame, keys: list[str], radius_m: float, time: str, ahead: int, condition: Column) -> DataFrame:
+    """Pair each row with the nearby ones that meet ``condition``, which implies a ``time`` at most ``ahead`` later."""
+    own, farthest = (f"int(floor(({time} + {step}) / {2 * ahead}))" for step in (0, ahead))
+    index = PointIndex.build(rows.selectExpr("*", f"{own} AS era"), radius_m, [*keys, "era"])
+    return index.search(rows.selectExpr("*", f"explode(sequence({own}, {farthest})) AS era"), condition)
 
 
 def _band(value: str, limits: Sequence[int]) -> str:

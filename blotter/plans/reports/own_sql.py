@@ -35,13 +35,14 @@ AREAS_OF_PREMISES = """
         FROM (SELECT *, ST_PointCells(entrance, :sizes) AS cells FROM entrances)
     ),
     area_cells AS (
-        SELECT area_id, area_code, rings, explode(cells) AS cell
-        FROM (SELECT *, ST_ShapeCells(rings, :sizes) AS cells FROM areas WHERE layer = :layer)
+        SELECT area_id, area_code, rings, box, explode(cells) AS cell
+        FROM (SELECT *, ST_Envelope(rings) AS box, ST_ShapeCells(rings, :sizes) AS cells FROM areas WHERE layer = :layer)
     ),
     covered AS (
         SELECT premises_id, area_id, area_code
         FROM entrance_cells JOIN area_cells USING (cell)
-        WHERE ST_Covers(rings, entrance)
+        WHERE entrance.x BETWEEN box.x_min AND box.x_max AND entrance.y BETWEEN box.y_min AND box.y_max
+          AND ST_Covers(rings, entrance)
     )
     SELECT premises_id, area_id, area_code, entrance.x AS point_x, entrance.y AS point_y
     FROM entrances LEFT JOIN covered USING (premises_id)

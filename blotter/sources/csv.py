@@ -45,9 +45,9 @@ def record_lines(lines: DataFrame, header: str) -> DataFrame:
 
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``well_formed`` and one text column per name. Empty fields, and all of a malformed line, are null."""
-    fields = [f"{_unquoted(f'_fields[{place}]')} AS {quoted(name)}" for place, name in enumerate(names)]
-    split = with_computed(lines, _fields=_raw_fields(len(names)))
-    return split.selectExpr("*", "_fields IS NOT NULL AS well_formed", *fields).drop("_fields")
+    record = F.from_csv(LINE, ", ".join(f"{quoted(name)} string" for name in names), {"escape": '"'})
+    split = with_computed(lines, _record=F.when(_has_fields(len(names)), record))
+    return split.selectExpr("*", "_record IS NOT NULL AS well_formed", "_record.*").drop("_record")
 
 
 def parse_records(lines: DataFrame, header: str) -> DataFrame:
@@ -89,18 +89,10 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema=schema, header=True, escape='"', multiLine=True)
 
 
-def _raw_fields(count: int) -> Column:
-    """The fields of a line with their quotes still on, or null unless there are exactly ``count``."""
+def _has_fields(count: int) -> Column:
+    """Whether a line is exactly ``count`` correctly quoted fields. Without quotes, counting commas is enough."""
     return F.expr(
-        rf"""CASE
-            WHEN NOT {LINE} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z' THEN NULL
-            WHEN contains({LINE}, '"') THEN regexp_extract_all(concat({LINE}, ','), r'({_FIELD}),')
-            ELSE split({LINE}, ',') END"""
+        rf"""if(contains({LINE}, '"'),
+            {LINE} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z',
+            octet_length({LINE}) - octet_length(replace({LINE}, ',')) = {count - 1})"""
     )
-
-
-def _unquoted(field: str) -> str:
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field} END"""
