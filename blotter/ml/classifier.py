@@ -29,6 +29,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_FITS = 8
+_LEAST_EXAMPLES = 10_000
+
+# Training costs a task about this many times what one plain pass over its rows would.
+_ITERATION_COST = 10
 
 
 @dataclass(frozen=True)
@@ -52,16 +56,23 @@ def weighted_examples(rows: DataFrame, *columns: str) -> DataFrame:
     """
     weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
     counted = rows.groupBy(*TEXT_COLUMNS, "label", *columns).agg(weight.alias("weight"))
-    stored, totals = materialize_with_totals(counted, rows=F.count("*"))
-    return stored.coalesce(max(1, math.ceil(10 * totals["rows"] / limits.rows_per_task(rows.sparkSession))))
+    stored, totals = materialize_with_totals(counted, rows=F.count("*"), weight=F.sum("weight"))
+    tasks = math.ceil(_ITERATION_COST * totals["rows"] / limits.rows_per_task(rows.sparkSession))
+    parts = F.expr(f"ceil(weight / {totals['weight'] or 1} * {_LEAST_EXAMPLES}) AS parts")
+    return stored.coalesce(max(1, tasks)).select("*", parts)
 
 
 def fit_logistic(examples: DataFrame, settings: Settings = Settings(), **options) -> LogisticRegressionModel:
-    """Fit a two-class logistic regression to ``features``, ``label`` and ``weight``."""
+    """Fit a two-class logistic regression to weighted examples with ``features``.
+
+    Spark overstates a feature's variance, and so its penalty, when a few examples carry much of the weight.
+    Such examples therefore enter as several lighter ``parts``.
+    """
+    split = examples.selectExpr("features", "label", "weight", "int(least(parts, weight)) AS parts")
     regression = LogisticRegression(
         family="binomial", weightCol="weight", maxIter=settings.max_iterations, regParam=settings.penalty, **options
     )
-    return regression.fit(examples)
+    return regression.fit(split.selectExpr("features", "label", "explode(array_repeat(weight / parts, parts)) AS weight"))
 
 
 def fit_weighted(examples: DataFrame, settings: Settings = Settings()) -> PipelineModel:

@@ -19,7 +19,7 @@ BOX_COLUMNS = ("x_min", "y_min", "x_max", "y_max")
 
 # Cell sides are powers of two, so dividing by them is exact. A box spans at most 2**5 cells per axis.
 _SPAN_BITS = 5
-_FINEST_BITS, _COARSEST_BITS = -20, 1020
+_FINEST_BITS, _COARSEST_BITS = -20, 1023
 _EXTENT = "greatest(x_max - x_min, y_max - y_min)"
 
 
@@ -53,11 +53,11 @@ class Grid:
     @classmethod
     def fit(cls, boxes: DataFrame, cell_size: float | None = None) -> Grid:
         """Choose the levels from a histogram of box extents, which has one row per power of two."""
-        clamped = f"least(greatest({_EXTENT}, pow(2, {_FINEST_BITS})), pow(2, {_COARSEST_BITS}))"
-        histogram = dict(boxes.groupBy(F.expr(f"ceil(log2({clamped}))")).count().collect()) or {0: 1}
+        bits = f"ceil(least(log2(greatest({_EXTENT}, pow(2, {_FINEST_BITS}))), {_COARSEST_BITS + 2}))"
+        histogram = dict(boxes.groupBy(F.expr(bits)).count().collect()) or {0: 1}
         base = math.ceil(math.log2(cell_size)) if cell_size else _median(histogram)
         levels = {base + _SPAN_BITS * max(0, math.ceil((bits - base) / _SPAN_BITS) - 1) for bits in histogram}
-        return cls(tuple(2.0**level for level in sorted(levels)))
+        return cls(tuple(2.0 ** min(level, _COARSEST_BITS) for level in sorted(levels)))
 
     @property
     def sizes_sql(self) -> str:

@@ -16,6 +16,11 @@ def _statement_files() -> dict[str, Path]:
     return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The names of all statements."""
+    return set(_statement_files())
+
+
 def statement(name: str) -> str:
     """The statement ``name`` as one query over the input tables."""
     text = _statement_files()[name].read_text(encoding="utf-8")
