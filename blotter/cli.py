@@ -21,7 +21,7 @@ from blotter.plans.reports.ranges import write_range_report
 from blotter.plans.reports.zone_maps import write_zone_counts
 from blotter.plans.workflow import Workflow
 from blotter.session import build_session
-from blotter.sources.parquet import parquet_sink
+from blotter.sources.parquet import create_table
 from blotter.sources.shapefile import read_zone_release
 
 TableJob = Callable[[SparkSession, str], DataFrame]
@@ -74,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     any_job = command("run", _run)
     any_job.add_argument("job", choices=table_jobs(), metavar="job", help="one of: %(choices)s")
     any_job.add_argument("tables", help="folder that holds each input table as NAME.parquet")
-    any_job.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    any_job.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
     return parser
 
 
@@ -133,6 +133,6 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run any job, with its standard arguments, on a folder of tables."""
     result = table_jobs()[given.job](spark, given.tables)
     if given.output:
-        parquet_sink(result, given.output)
+        create_table(result, given.output)
     else:
         result.show()

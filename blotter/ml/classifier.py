@@ -6,6 +6,7 @@ counts: the loss is the same, but the incidents are read once instead of once pe
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,10 +14,12 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ from blotter.ml.features import BUCKETS, TEXT_COLUMNS, hasher, tokenizer
 from blotter.operators.projection import quoted
 from blotter.workspace import materialize_with_totals
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -66,13 +71,21 @@ def fit_logistic(examples: DataFrame, settings: Settings = Settings(), **options
     """Fit a two-class logistic regression to weighted examples with ``features``.
 
     Spark overstates a feature's variance, and so its penalty, when a few examples carry much of the weight.
-    Such examples therefore enter as several lighter ``parts``.
+    Such examples therefore enter as several lighter ``parts``. Without examples, the model predicts no arrest.
     """
-    split = examples.selectExpr("features", "label", "weight", "int(least(parts, weight)) AS parts")
+    counted = examples.selectExpr("features", "label", "weight", "int(least(parts, weight)) AS parts")
+    parts = counted.selectExpr("features", "label", "explode(array_repeat(weight / parts, parts)) AS weight")
     regression = LogisticRegression(
         family="binomial", weightCol="weight", maxIter=settings.max_iterations, regParam=settings.penalty, **options
     )
-    return regression.fit(split.selectExpr("features", "label", "explode(array_repeat(weight / parts, parts)) AS weight"))
+    try:
+        return regression.fit(parts)
+    except IllegalArgumentException:
+        if not parts.isEmpty():
+            raise
+    log.warning("there are no labelled rows to learn from")
+    blank = Vectors.sparse(examples.schema["features"].metadata["ml_attr"]["num_attrs"], {})
+    return regression.fit(examples.sparkSession.createDataFrame([(blank, 0.0, 1.0)], parts.columns))
 
 
 def fit_weighted(examples: DataFrame, settings: Settings = Settings()) -> PipelineModel:

@@ -92,7 +92,7 @@ class BoxIndex:
     def join(self, points: DataFrame, condition: Column | None = None, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and box that holds it and meets ``condition``."""
         test = in_box(x, y) if condition is None else in_box(x, y) & condition
-        return self.cells.join(self.grid.point_cells(points, x, y), [CELL], condition=test).drop(CELL)
+        return self.cells.join_used_part(self.grid.point_cells(points, x, y), [CELL], condition=test).drop(CELL)
 
 
 def overlapping_boxes(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from blotter import limits
 from blotter.operators.projection import quoted, with_totals
-from blotter.workspace import materialize_with_totals
+from blotter.workspace import materialize, materialize_with_totals
 
 _WORD_BYTES = 8
 
@@ -53,17 +53,24 @@ class Lookup:
             raise ValueError(f"unsupported join type {how!r}")
         if self.fits_broadcast:
             return _equi_join(rows, F.broadcast(self.table), keys, how, condition)
-        table = self.table.hint("merge")
-        hot = None if rows.isStreaming else _hot_keys(_join_load(rows, self.table, keys))
-        if hot is None:
-            return _equi_join(rows, table, keys, how, condition)
-        # The partition id spreads exact copies too, and unlike a random salt it is the same on a retry.
-        row_hash = F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id())
-        salt = F.when(F.col("_parts") > 1, F.pmod(row_hash, "_parts")).otherwise(0)
-        salted = _with_parts(rows, hot, keys).withColumn("_salt", salt).drop("_parts")
-        copied = _with_parts(self.table, hot, keys).withColumn("_salt", F.expr("explode(sequence(0, _parts - 1))"))
-        table = copied.drop("_parts").hint("merge")
-        return _equi_join(salted, table, [*keys, "_salt"], how, condition).drop("_salt")
+        share = min(1.0, _COUNTED_ROWS_PER_TASK / limits.rows_per_task(rows.sparkSession))
+        hot = None if rows.isStreaming else _hot_keys(_join_loads(rows, self.table, keys, share))
+        return _shuffle_join(rows, self.table, keys, how, condition, hot)
+
+    def join_used_part(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        """Like :meth:`join`, for many rows that use few of the keys, as one city does of a national layer.
+
+        A table too large to broadcast is first cut down to the keys in ``rows``, which often spares their shuffle.
+        """
+        if self.fits_broadcast or rows.isStreaming:
+            return self.join(rows, keys, how, condition)
+        loads = materialize(_join_loads(rows, self.table, keys, share=1.0).where("_load > 0"))
+        used = Lookup.of(self.table.join(loads, list(keys), "left_semi").select(self.table.columns))
+        if used.fits_broadcast:
+            return used.join(rows, keys, how, condition)
+        return _shuffle_join(rows, used.table, keys, how, condition, _hot_keys(loads))
 
 
 def lookup_join(
@@ -91,9 +98,11 @@ def _fair_load(df: DataFrame, total: Column) -> Column:
     return F.greatest(F.lit(limits.rows_per_task(spark)), total / (2 * limits.shuffle_partitions(spark)))
 
 
-def _join_load(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, about how many row pairs the join has to look at. An error here only shifts work between tasks."""
-    share = min(1.0, _COUNTED_ROWS_PER_TASK / limits.rows_per_task(rows.sparkSession))
+def _join_loads(rows: DataFrame, table: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """Per key, how many row pairs the join has to look at, scaled up from a ``share`` of both sides.
+
+    The figure only decides how work is divided among tasks. The join itself always sees every row.
+    """
     sides = rows.selectExpr(*keys, "true AS _left").unionByName(table.selectExpr(*keys, "false AS _left"))
     load = f"count_if(_left) / {share!r}D * greatest(count_if(NOT _left) / {share!r}D, 1) AS _load"
     return sides.sample(share, seed=0).groupBy(*keys).agg(F.expr(load))
@@ -107,6 +116,21 @@ def _hot_keys(loads: DataFrame) -> DataFrame | None:
     return stored if totals["keys"] else None
 
 
+def _shuffle_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None, hot: DataFrame | None
+) -> DataFrame:
+    """Deal the rows of each ``hot`` key into parts, and give every part a copy of the table's rows for that key."""
+    if hot is None:
+        return _equi_join(rows, table.hint("merge"), keys, how, condition)
+    # The partition id spreads exact copies too, and unlike a random salt it is the same on a retry.
+    row_hash = F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id())
+    salt = F.when(F.col("_parts") > 1, F.pmod(row_hash, "_parts")).otherwise(0)
+    every_salt = F.expr("explode(sequence(0, _parts - 1))")
+    salted = _with_parts(rows, hot, keys).withColumn("_salt", salt).drop("_parts")
+    copied = _with_parts(table, hot, keys).withColumn("_salt", every_salt).drop("_parts")
+    return _equi_join(salted, copied.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
+
+
 def _with_parts(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     joined = _equi_join(df, F.broadcast(hot), keys, "left", equals="<=>")
     return joined.withColumn("_parts", F.expr("coalesce(_parts, 1)"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import limits
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import lookup_join, spread
 from blotter.workspace import materialize, materialize_with_totals
 
 _DRAWN_NUMBERS = 100_000
@@ -85,7 +85,7 @@ def _starting_centres(points: DataFrame, keys: Sequence[str], k: int) -> DataFra
         "*", f"if(_points <= {draws}, 1D, least(1D, {draws} * (weight / _weight + 1 / _points) / 2)) AS _chance"
     )
     drawn = chances.where("pmod(xxhash64(vector), 1000000000000) < _chance * 1e12")
-    samples = drawn.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(vector, weight / _chance AS weight))) AS sample"))
+    samples = spread(drawn, *keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(vector, weight / _chance AS weight))) AS sample"))
     return samples.select(*keys, F.sort_array(_best_centres(k, F.col("sample"))).alias("_centres"))
 
 

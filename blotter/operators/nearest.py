@@ -17,8 +17,8 @@ from blotter.operators.proximity import as_partner, box_corners, box_gap_squared
 from blotter.workspace import materialize, materialize_with_totals
 
 # A cube of level n has sides of 2**n metres. One cube of the top level holds the whole earth.
-_FINEST, _TOP, _STEP = 2, 24, 2
-_LEVELS = f"sequence({_FINEST}, {_TOP}, {_STEP})"
+_FINEST, _TOP = 4, 24
+_LEVELS_PER_SPLIT = 2
 _SIDE = "shiftleft(1, _level)"
 _CUBE = ("_level", "_sx", "_sy", "_sz")
 
@@ -39,7 +39,7 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, count: int, can
     members = _in_cubes(materialize(_with_shifted_coordinates(eligible)))
     cubes = Lookup.of(members.groupBy(*_CUBE).agg(F.count("*").alias("_members"), *box_corners()))
 
-    located = _with_shifted_coordinates(spread(points, "x", "y"))
+    located = _with_shifted_coordinates(points)
     frontier = _narrowed(_first_frontier(located, cubes, count), cubes, count)
     needed = members.join(frontier.select(*_CUBE).distinct(), list(_CUBE), "left_semi")
     close = lookup_join(frontier, as_partner(needed, _CUBE), _CUBE, condition=F.expr(f"{chord_squared_sql()} <= _reach * _reach"))
@@ -57,7 +57,7 @@ def _with_shifted_coordinates(points: DataFrame) -> DataFrame:
 
 def _in_cubes(points: DataFrame) -> DataFrame:
     """One row per point and level, with the cube that holds the point."""
-    levelled = points.selectExpr("*", f"explode({_LEVELS}) AS _level")
+    levelled = points.selectExpr("*", f"explode(sequence({_FINEST}, {_TOP})) AS _level")
     return levelled.selectExpr("*", *(f"floor({axis} / {_SIDE}) AS _{axis}" for axis in AXES))
 
 
@@ -74,16 +74,17 @@ def _occupied_in_reach(probes: DataFrame, cubes: Lookup) -> DataFrame:
 
 def _first_frontier(points: DataFrame, cubes: Lookup, count: int) -> DataFrame:
     """Per point, its ``_reach`` and the few cubes of about that size that can hold its neighbours."""
-    around = cubes.join(_in_cubes(points), _CUBE)
+    around = cubes.join(_in_cubes(spread(points, "x", "y")), _CUBE)
     bounded = around.groupBy(*points.columns).agg(F.expr(f"min({_certain_reach_sql(count)}) AS _reach"))
-    level = f"int(least({_TOP}, greatest({_FINEST}, {_STEP} * ceil(log2(_reach) / {_STEP}))))"
-    return _occupied_in_reach(with_cells_in_reach(bounded.selectExpr("*", f"{level} AS _level"), AXES, "_reach", _SIDE), cubes)
+    level = f"int(least({_TOP}, greatest({_FINEST}, ceil(log2(2 * _reach)))))"
+    levelled = spread(bounded, "x", "y").selectExpr("*", f"{level} AS _level")
+    return _occupied_in_reach(with_cells_in_reach(levelled, AXES, "_reach", _SIDE), cubes)
 
 
 def _narrowed(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
     """Split crowded cubes, tightening each point's reach, until few comparisons per cube are left."""
     allowance = limits.rows_per_task(frontier.sparkSession)
-    crowded = F.expr(f"_members > {_COMPARISONS_PER_CUBE} AND _level > {_FINEST}")
+    crowded = F.expr(f"_members > {_COMPARISONS_PER_CUBE} AND _level >= {_FINEST + _LEVELS_PER_SPLIT}")
     while True:
         frontier, totals = materialize_with_totals(frontier, cubes=F.count("*"), work=F.sum(F.when(crowded, F.col("_members"))))
         if (totals["work"] or 0) <= max(allowance, _COMPARISONS_PER_CUBE * totals["cubes"]):
@@ -92,12 +93,12 @@ def _narrowed(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
 
 
 def _split(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
-    """Replace each cube by those of the next level inside it that remain in reach."""
-    fan = 2**_STEP
+    """Replace each cube by the smaller ones inside it that remain in reach."""
+    fan = 2**_LEVELS_PER_SPLIT
     children = frontier.drop(*(name for name in cubes.table.columns if name not in _CUBE))
     for number in _CUBE[1:]:
         children = children.withColumn(number, F.expr(f"explode(sequence({number} * {fan}, {number} * {fan} + {fan - 1}))"))
-    occupied = _occupied_in_reach(children.withColumn("_level", F.col("_level") - _STEP), cubes)
+    occupied = _occupied_in_reach(children.withColumn("_level", F.col("_level") - _LEVELS_PER_SPLIT), cubes)
     tightest = F.min(F.expr(_certain_reach_sql(count))).over(Window.partitionBy("x", "y"))
     gap = box_gap_squared_sql("{}", "{}", "low_{}", "high_{}")
     return occupied.withColumn("_reach", F.least("_reach", tightest)).where(f"{gap} <= _reach * _reach")

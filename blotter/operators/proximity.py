@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from blotter.functions.sphere import AXES, chord_length, space_coordinates
 from blotter.operators.joins import Lookup, spread
 
 _TILE = "_tile"
-_RADII_PER_TILE = 3
+
+# Tile sides in radii. Small tiles hold fewer points to test, but a search must be copied to more of them.
+_BROADCAST_TILE, _SHUFFLED_TILE = 1, 3
 
 
 def chord_squared_sql() -> str:
@@ -59,7 +61,7 @@ def as_partner(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class PointIndex:
-    """Points listed by square tiles, of which a search looks into one to four.
+    """Points that can be searched by distance, through an equi-join on square tiles.
 
     The tiles lie on the faces of a cube around the earth: a point belongs to the face of its largest coordinate,
     and the other two number its tile. Leaving out a coordinate never makes a distance longer, so no pair is missed.
@@ -67,7 +69,7 @@ class PointIndex:
 
     radius_m: float
     keys: tuple[str, ...]
-    tiles: Lookup
+    points: Lookup
 
     @classmethod
     def build(cls, points: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> PointIndex:
@@ -75,23 +77,32 @@ class PointIndex:
 
         Merge rows at the same place first: searches return every pair, so copies would multiply.
         """
-        side = f"{_RADII_PER_TILE * chord_length(radius_m)!r}D"
-        placed = with_space_coordinates(points)
-        tile = f"xxhash64(_face, floor(_u / {side}), floor(_v / {side})) AS {_TILE}"
-        own_face = "_face = CASE WHEN abs(sx) >= greatest(abs(sy), abs(sz)) THEN 0 WHEN abs(sy) >= abs(sz) THEN 1 ELSE 2 END"
-        keyed = _on_all_faces(placed).where(own_face).selectExpr(*placed.columns, tile)
-        return cls(radius_m, tuple(keys), Lookup.of(as_partner(keyed, [*keys, _TILE])))
+        return cls(radius_m, tuple(keys), Lookup.of(with_space_coordinates(points)))
 
     def search(self, centres: DataFrame, condition: Column | None = None) -> DataFrame:
         """One row per centre and indexed point within the radius, whose columns start with ``near_``."""
         reach = chord_length(self.radius_m)
-        placed = with_space_coordinates(spread(centres, *centres.columns) if self.tiles.fits_broadcast else centres)
-        faces = _on_all_faces(placed).where(f"_height + {2 * reach!r}D >= greatest(abs(sx), abs(sy), abs(sz))")
-        probes = with_cells_in_reach(faces, ("_u", "_v"), f"{reach!r}D", f"{_RADII_PER_TILE * reach!r}D")
-        keyed = probes.selectExpr(*placed.columns, f"xxhash64(_face, __u, __v) AS {_TILE}")
+        side = reach * (_BROADCAST_TILE if self.points.fits_broadcast else _SHUFFLED_TILE)
+        if self.points.fits_broadcast:
+            centres = spread(centres, *centres.columns)
+        keys = [_TILE, *self.keys]
+        tiles = replace(self.points, table=as_partner(_in_own_tile(self.points.table, side), keys))
+        probes = _in_tiles_within(with_space_coordinates(centres), reach, side)
         near = F.expr(within_sql(self.radius_m))
-        test = near if condition is None else near & condition
-        return self.tiles.join(keyed, [_TILE, *self.keys], condition=test).drop(_TILE)
+        return tiles.join(probes, keys, condition=near if condition is None else near & condition).drop(_TILE)
+
+
+def _in_own_tile(points: DataFrame, side: float) -> DataFrame:
+    face = "CASE WHEN abs(sx) >= greatest(abs(sy), abs(sz)) THEN 0 WHEN abs(sy) >= abs(sz) THEN 1 ELSE 2 END"
+    tile = f"xxhash64(_face, floor(_u / {side!r}D), floor(_v / {side!r}D)) AS {_TILE}"
+    return _on_all_faces(points).where(f"_face = {face}").selectExpr(*points.columns, tile)
+
+
+def _in_tiles_within(points: DataFrame, reach: float, side: float) -> DataFrame:
+    """One row per point and tile that can hold a partner. Near an edge of the cube that includes the next face."""
+    faces = _on_all_faces(points).where(f"_height + {2 * reach!r}D >= greatest(abs(sx), abs(sy), abs(sz))")
+    tiles = with_cells_in_reach(faces, ("_u", "_v"), f"{reach!r}D", f"{side!r}D")
+    return tiles.selectExpr(*points.columns, f"xxhash64(_face, __u, __v) AS {_TILE}")
 
 
 def _on_all_faces(points: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from blotter.operators.filters import require_coordinates
 from blotter.operators.grid import BoxIndex
 from blotter.operators.incidents import dated
 from blotter.operators.requests import read_requests
-from blotter.sources.parquet import load_table, parquet_sink
+from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
 CELL_DEGREES = 1 / 128
@@ -55,7 +55,7 @@ def approx_range_counts(summary: DataFrame, requests: DataFrame) -> DataFrame:
 
 def run_approx_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of all incidents and answer the stored requests from it."""
-    summary = parquet_sink(range_summary(load_table(spark, data_dir, "incidents")), scratch_path(spark, "range-summary"))
+    summary = create_table(range_summary(load_table(spark, data_dir, "incidents")), scratch_path(spark, "range-summary"))
     return approx_range_counts(summary, load_table(spark, data_dir, "report_requests"))
 
 

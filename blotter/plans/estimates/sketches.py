@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.times import hours_between
 from blotter.operators.deliveries import first_delivery
 from blotter.operators.incidents import dated
-from blotter.sources.parquet import load_table, parquet_sink
+from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
 # 2**14 registers give a standard error of 0.8% in 16 KB.
@@ -69,7 +69,7 @@ def approx_busiest_blocks(incidents: DataFrame, share: float = 0.002) -> DataFra
 def run_approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summaries of all incidents and estimate from what was stored."""
     summaries = distinct_summaries(load_table(spark, data_dir, "incidents"))
-    return distinct_estimates(parquet_sink(summaries, scratch_path(spark, "distinct-summaries")))
+    return distinct_estimates(create_table(summaries, scratch_path(spark, "distinct-summaries")))
 
 
 def run_approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:

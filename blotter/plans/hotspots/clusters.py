@@ -32,7 +32,7 @@ def density_clusters(incidents: DataFrame, radius_m: float = 50, min_incidents:
     places = _in_cubes(sites(incidents).drop("arrests"), radius_m)
     marked, totals = materialize_with_totals(_with_core_flag(places, radius_m, min_incidents), most=F.max("cube_sites"))
     cores = marked.where("is_core").select("cube", "cube_sites", "x", "y", *AXES)
-    core_index = PointIndex.build(cores.select("cube", *AXES), radius_m)
+    core_index = PointIndex.build(cores.select("cube", "cube_sites", *AXES), radius_m)
 
     links = _cube_links(core_index, cores.where(F.col("cube_sites") <= CROWDED_SITES))
     if (totals["most"] or 0) > CROWDED_SITES:
@@ -73,8 +73,9 @@ def _with_core_flag(places: DataFrame, radius_m: float, min_incidents: int) -> D
 
 
 def _cube_links(core_index: PointIndex, cores: DataFrame) -> DataFrame:
-    """The cubes that the given core points link their own cube to, itself included."""
-    return core_index.search(cores.select("cube", *AXES)).selectExpr("cube AS a", "near_cube AS b")
+    """The links from the cubes of the given core points. Two uncrowded cubes are linked from the lesser only."""
+    once = F.expr(f"cube <= near_cube OR near_cube_sites > {CROWDED_SITES}")
+    return core_index.search(cores.select("cube", *AXES), once).selectExpr("cube AS a", "near_cube AS b")
 
 
 def _crowded_links(core_index: PointIndex, cores: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.incidents import arrest_count, count_incidents, sites
 from blotter.operators.joins import spread
-from blotter.sources.parquet import load_table, parquet_sink
+from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
 
@@ -54,7 +54,7 @@ def kernel_density(incidents: DataFrame, bandwidth: float = 0.003, cells_per_deg
 
 def run_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tiles of all incidents, partitioned by zoom, and return them."""
-    return parquet_sink(tile_pyramid(load_table(spark, data_dir, "incidents")), scratch_path(spark, "tiles"), ["zoom"])
+    return create_table(tile_pyramid(load_table(spark, data_dir, "incidents")), scratch_path(spark, "tiles"), ["zoom"])
 
 
 def run_adaptive_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:

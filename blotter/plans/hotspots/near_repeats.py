@@ -46,7 +46,7 @@ def near_repeat_table(
     scoped = events.selectExpr("*", "1 AS sign", "0L AS scope").union(within_ids.selectExpr("*", "-1", "id"))
 
     keys, longest = ["primary_type", "sign", "scope"], day_bands[-1]
-    days = materialize(_address_days(scoped, keys))
+    days = _address_days(scoped, keys)
     in_order = f"near_day - day BETWEEN 0 AND {longest} AND (near_day > day OR x < near_x OR (x = near_x AND y <= near_y))"
     pairs = _followers(days, keys, distance_bands[-1], "day", longest, F.expr(in_order))
 
@@ -111,7 +111,7 @@ def _followers(rows: DataFrame, keys: list[str], radius_m: float, time: str, ahe
     """Pair each row with the nearby ones that meet ``condition``, which implies a ``time`` at most ``ahead`` later."""
     own, farthest = (f"int(floor(({time} + {step}) / {2 * ahead}))" for step in (0, ahead))
     index = PointIndex.build(rows.selectExpr("*", f"{own} AS era"), radius_m, [*keys, "era"])
-    return index.search(rows.selectExpr("*", f"explode(sequence({own}, {farthest})) AS era"), condition)
+    return index.search(index.points.table.withColumn("era", F.expr(f"explode(sequence(era, {farthest}))")), condition)
 
 
 def _band(value: str, limits: Sequence[int]) -> str:

@@ -9,7 +9,7 @@ from blotter.functions.casts import parse_decimal
 from blotter.operators.projection import stored_name, with_computed
 from blotter.schema import EXPORT_HEADER
 from blotter.sources.csv import LINE, header_names, record_lines, split_fields
-from blotter.sources.parquet import load_table, parquet_sink
+from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
 
@@ -37,7 +37,7 @@ def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:
     routed = with_rejection_reason(split_export_lines(lines)).withColumns(
         {LINE: F.expr(f"if(reason IS NULL, NULL, {LINE})"), "outcome": F.expr("if(reason IS NULL, 'accepted', 'quarantined')")}
     )
-    stored = parquet_sink(routed, output_path, ["outcome"]).where("outcome = 'quarantined'")
+    stored = create_table(routed, output_path, ["outcome"]).where("outcome = 'quarantined'")
     return stored.select(*lines.drop(LINE).columns, "reason", LINE)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions import geometry
 from blotter.operators.incidents import count_incidents
 from blotter.operators.spatial_join import zone_index
-from blotter.sources.parquet import load_table, parquet_sink
+from blotter.sources.parquet import create_table, load_table
 from blotter.sources.replay import archive_name, replay_archives
 from blotter.sources.shapefile import read_zone_release
 from blotter.workspace import scratch_path
@@ -51,13 +51,13 @@ def write_retagged(incidents: DataFrame, zones_path: str, output_path: str) -> D
     """
     retagged = retag_zones(incidents, read_zone_release(incidents.sparkSession, zones_path))
     placed = retagged.selectExpr("*", "if(new_zip_code IS NULL, 'lost', 'zoned') AS placement")
-    return zone_moves(parquet_sink(placed, output_path, ["placement"]))
+    return zone_moves(create_table(placed, output_path, ["placement"]))
 
 
 def run_shapefile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the archived release as a Parquet table and describe its rings."""
     records = read_zone_release(spark, replay_archives(load_table(spark, data_dir, "zone_files")), with_details=True)
-    return describe_rings(parquet_sink(records.withColumn("file_name", archive_name()), scratch_path(spark, "zones")))
+    return describe_rings(create_table(records.withColumn("file_name", archive_name()), scratch_path(spark, "zones")))
 
 
 def run_retag_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from blotter.ml.evaluation import precision_recall
 from blotter.ml.features import labelled
 from blotter.ml.splits import split_side
 from blotter.operators.projection import with_totals
-from blotter.sources.parquet import load_table, parquet_sink, read_prepared, table_path
+from blotter.sources.parquet import create_table, load_table, read_prepared, table_path
 from blotter.workspace import materialize, scratch_path
 
 
@@ -66,7 +66,7 @@ def train_and_save(incidents: DataFrame, model_path: str) -> None:
 def score_feed(feed: DataFrame, model_path: str, output_path: str) -> DataFrame:
     """Score every delivery with a stored model, write the scores as a table and return them."""
     scores = predict(load_model(model_path), feed).select("row_id", "id", "probability", "prediction")
-    return parquet_sink(scores, output_path)
+    return create_table(scores, output_path)
 
 
 def run_outcome_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from blotter.operators.incidents import with_time
 from blotter.operators.joins import lookup_join
 from blotter.operators.projection import typed_projection, with_computed
 from blotter.schema import FEED_TEXT_COLUMNS, INCIDENT_TYPES
-from blotter.sources.parquet import load_table, parquet_sink
+from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
 # What breaks each rule. A test that comes out null isn't a breach.
@@ -61,9 +61,9 @@ def validate_feed(feed: DataFrame, offense_codes: DataFrame, output_path: str) -
     """
     checked = with_broken_rules(feed, offense_codes)
     routed = checked.selectExpr("*", "if(size(broken_rules) = 0, 'clean', 'quarantined') AS outcome")
-    quarantined = parquet_sink(routed, f"{output_path}/rows", ["outcome"]).where("outcome = 'quarantined'")
+    quarantined = create_table(routed, f"{output_path}/rows", ["outcome"]).where("outcome = 'quarantined'")
     failures = quarantined.selectExpr(*(f"count_if(array_contains(broken_rules, '{rule}')) AS {rule}" for rule in RULES))
-    parquet_sink(failures.unpivot([], list(RULES), "rule", "failures"), f"{output_path}/failures")
+    create_table(failures.unpivot([], list(RULES), "rule", "failures"), f"{output_path}/failures")
     return quarantined.selectExpr("row_id", "explode(broken_rules) AS rule", "id")
 
 

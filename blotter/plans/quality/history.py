@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.times import epoch_seconds
 from blotter.operators.deliveries import with_update_time
 from blotter.operators.ordered import Groups
-from blotter.sources.parquet import load_table, parquet_sink
+from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
 TRACKED = ("primary_type", "description", "arrest")
@@ -34,4 +34,4 @@ def incident_history(feed: DataFrame) -> DataFrame:
 
 def run_incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of the whole feed as a table and return it."""
-    return parquet_sink(incident_history(load_table(spark, data_dir, "incident_feed")), scratch_path(spark, "history"))
+    return create_table(incident_history(load_table(spark, data_dir, "incident_feed")), scratch_path(spark, "history"))

@@ -1,3 +1,4 @@
-SELECT id, day_text,
-       CASE WHEN regexp_full_match(day_text, '\d\d/\d\d/\d{4}') THEN CAST(try_strptime(day_text, '%m/%d/%Y') AS DATE) END AS occurred_on
-FROM (SELECT id, string_split(date_text, ' ')[1] AS day_text FROM incidents)
+SELECT request_id, CAST(start_at AS DATE) AS start_on, CAST(end_at AS DATE) AS end_on,
+       count(occurred_on) AS last_day_incidents
+FROM {{read_requests}} LEFT JOIN {{timed_incidents}} ON occurred_on = end_at
+GROUP BY ALL

@@ -9,7 +9,8 @@ from blotter.functions.casts import lenient_cast
 from blotter.functions.text import combine_text
 from blotter.functions.times import format_timestamp, parse_date, parse_timestamp, timestamp_to_date
 from blotter.operators import filters
-from blotter.operators.incidents import count_by_category, count_by_zone, with_point, with_time
+from blotter.operators.incidents import count_by_category, count_by_zone, count_incidents, with_point, with_time
+from blotter.operators.joins import lookup_join
 from blotter.operators.projection import derive_columns
 from blotter.operators.spatial_join import attach_geometry
 from blotter.sources.parquet import load_table
@@ -30,9 +31,12 @@ def run_parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date in front of every incident's time text, which is often readable even where the clock time isn't."""
-    dates = load_table(spark, data_dir, "incidents").selectExpr("id", "split_part(date_text, ' ', 1) AS day_text")
-    return dates.withColumn("occurred_on", parse_date("day_text"))
+    """Every request's two days, and the incidents on the last of them, where day and instant ranges differ."""
+    requests = load_table(spark, data_dir, "report_requests")
+    days = requests.select("request_id", parse_date("start_date").alias("start_on"), parse_date("end_date").alias("end_on"))
+    daily = count_incidents(_times(spark, data_dir), timestamp_to_date("occurred_at").alias("end_on"))
+    counted = lookup_join(days, daily, ["end_on"], "left")
+    return counted.selectExpr(*days.columns, "coalesce(incidents, 0) AS last_day_incidents")
 
 
 def run_timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "blotter", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without a web page. Master, memory and parallelism come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -29,13 +29,18 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
     return normalize_columns(parquet_scan(spark, path))
 
 
-def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
     """Overwrite ``path`` with Snappy Parquet and return the rows as read from there."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
+    df.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression="snappy")
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(df.columns) if partition_by else stored
 
 
+def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`parquet_sink`, but fail if ``path`` exists."""
+    return parquet_sink(df, path, partition_by, mode="errorifexists")
+
+
 def verify_schema(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Return ``df`` if it has exactly these columns and types in this order, else raise ``ValueError``."""
     if df.dtypes != list(types.items()):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import Lookup
 from blotter.sources.versions import NumberedParts
 
+_BATCHES_PER_COMPACTION = 32
+
 
 class BatchTable:
     """A table with one subfolder ``batch=N`` per micro-batch."""
@@ -41,7 +43,7 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table whose batches are upserts: a row replaces the earlier ones with the same ``keys``.
 
-    Writing costs only the batch. Reading merges the batches since the last :meth:`compact`.
+    Writing costs only the batch. Reading merges the batches since the last :meth:`compact`, which runs regularly.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -49,6 +51,12 @@ class KeyedTable(BatchTable):
         self._compacted = NumberedParts(spark, f"{path}/compacted", "batch")
         self._keys = list(keys)
 
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Upsert a batch's rows, at most one per key."""
+        super().write(rows, batch)
+        if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
+            self.compact()
+
     def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
         """Each key's current row; optionally as it was before batch ``before``, and ``only`` for some keys."""
         base = _earlier(self._compacted, before)[-1:]
@@ -62,7 +70,7 @@ class KeyedTable(BatchTable):
         return rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "batch").alias("row")).select(*self._keys, "row.*")
 
     def compact(self) -> None:
-        """Store the merged rows, so that later reads skip all batches so far. It is safe beside a running job."""
+        """Store the merged rows, so that later reads skip all batches so far."""
         numbers = self._batches.numbers()
         if numbers and numbers[-1] not in self._compacted.numbers():
             with self._compacted.publishing(numbers[-1]) as pending:

@@ -81,6 +81,10 @@ def test_an_arrest_stays_class_one_where_it_is_the_majority(spark):
     assert metrics.tp == metrics.positives > metrics.negatives > metrics.fp == 0 and metrics.labelled == 200
 
 
+def test_without_labelled_rows_all_metrics_are_zero(spark):
+    assert set(outcome.outcome_prediction(frame(spark, [(1, "THEFT", None, "Y")], WORDINGS)).metrics.first()) == {0}
+
+
 def test_precision_and_recall_and_their_zero_denominators(spark):
     scored = frame(spark, [(1, 1)] * 2 + [(0, 1)] + [(1, 0)] * 2 + [(0, 0)] * 3, "label double, prediction double")
     assert precision_recall(scored).first()[-2:] == (2 / 3, 1 / 2)

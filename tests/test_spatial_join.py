@@ -7,8 +7,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from blotter import limits
 from blotter.operators.spatial_join import ShapeIndex, spatial_join, tag_with_zone
 from blotter.schema import RINGS_TYPE
+from blotter.session import overridden
 from tests.support.plain_geometry import covers, rectangle, star
 from tests.support.tables import assert_same_rows, frame, plan_of
 
@@ -65,6 +67,15 @@ def test_copies_of_a_point_stay_copies_when_both_sides_are_shuffled(spark, varie
     assert "SortMergeJoin" in plan_of(joined) and "_salt" in plan_of(joined)
 
 
+def test_a_large_layer_is_cut_down_to_the_occupied_cells_and_then_broadcast(spark):
+    shapes = [[rectangle(2 * place, 0, 2 * place + 2, 2)] for place in range(500)]
+    with overridden(spark, {limits.BROADCAST_BYTES: "20000"}):
+        index = ShapeIndex.build(frame(spark, enumerate(shapes), SHAPES))
+        joined = index.join(frame(spark, LATTICE, POINTS))
+        assert not index.cells.fits_broadcast and "SortMergeJoin" not in plan_of(joined)
+    assert_same_rows(joined, brute_force(LATTICE, shapes[:5]))
+
+
 @pytest.mark.parametrize("cell_size", [0.25, 4000])
 def test_a_left_join_keeps_each_uncovered_point_once(spark, varied, cell_size):
     shapes, expected = varied
