@@ -36,7 +36,11 @@ _PATHS = {
 
 def table_jobs() -> dict[str, TableJob]:
     """Every ``run_NAME(spark, data_dir)`` function of the library, by name."""
-    modules = (info.name for package in (plans, streaming) for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."))
+    modules = (
+        info.name
+        for package in (plans, streaming)
+        for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
     members = (member for module in modules for member in vars(importlib.import_module(module)).items())
     return dict(sorted((name.removeprefix("run_"), job) for name, job in members if name.startswith("run_")))
 
@@ -46,7 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description="Spatio-temporal analytics of incident records.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, work: Callable[[SparkSession, argparse.Namespace], None], *paths: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, work: Callable[[SparkSession, argparse.Namespace], None], *paths: str
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=work.__doc__, description=work.__doc__)
         subparser.set_defaults(work=work)
         for path in paths:
@@ -74,7 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
     any_job = command("run", _run)
     any_job.add_argument("job", choices=table_jobs(), metavar="job", help="one of: %(choices)s")
     any_job.add_argument("tables", help="folder that holds each input table as NAME.parquet")
-    any_job.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+    any_job.add_argument(
+        "--output", help="write the result to this new Parquet folder instead of showing its first rows"
+    )
     return parser
 
 
@@ -126,7 +134,9 @@ def _predict_arrests(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _all(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run preparation and its four consumers, skipping those that an earlier run finished."""
-    Workflow(given.exports, given.zones, given.output, given.category_dates, given.range_dates, given.range_box).run(spark).show()
+    Workflow(
+        given.exports, given.zones, given.output, given.category_dates, given.range_dates, given.range_box
+    ).run(spark).show()
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:

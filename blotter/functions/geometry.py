@@ -52,7 +52,8 @@ def covers_sql(rings: str, x: str, y: str) -> str:
     rising = "named_struct('x1', ring[i - 1].x, 'y1', ring[i - 1].y, 'x2', v.x, 'y2', v.y)"
     falling = "named_struct('x1', v.x, 'y1', v.y, 'x2', ring[i - 1].x, 'y2', ring[i - 1].y)"
     level = f"if((v.y - {y}) * (get(ring, i - 1).y - {y}) <= 0, if(v.y < ring[i - 1].y, {falling}, {rising}), NULL)"
-    edges_at_height = f"flatten(transform({rings}, ring -> filter(transform(ring, (v, i) -> {level}), e -> e IS NOT NULL)))"
+    in_ring = f"filter(transform(ring, (v, i) -> {level}), e -> e IS NOT NULL)"
+    edges_at_height = f"flatten(transform({rings}, ring -> {in_ring}))"
     return f"coalesce({edges_cover_sql(edges_at_height, x, y)}, false)"
 
 

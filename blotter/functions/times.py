@@ -50,7 +50,13 @@ def format_timestamp(column: str) -> Column:
 
     ``date_format`` would pass through the session's time zone and shift times that daylight saving skips.
     """
-    numbers = (f"month({column})", f"day({column})", f"(hour({column}) + 11) % 12 + 1", f"minute({column})", f"second({column})")
+    numbers = (
+        f"month({column})",
+        f"day({column})",
+        f"(hour({column}) + 11) % 12 + 1",
+        f"minute({column})",
+        f"second({column})",
+    )
     month, day, hour, minute, second = (f"lpad(string({number}), 2, '0')" for number in numbers)
     year, marker = f"lpad(string(year({column})), 4, '0')", f"if(hour({column}) < 12, 'AM', 'PM')"
     return F.expr(f"concat({month}, '/', {day}, '/', {year}, ' ', {hour}, ':', {minute}, ':', {second}, ' ', {marker})")

@@ -32,7 +32,8 @@ def shared_borders(shapes: DataFrame, key: str) -> DataFrame:
     owners = pieces.distinct()
     contacts = owners.toDF("a", *place).join(owners.toDF("b", *place).hint("merge"), place).where("a < b")
     return contacts.groupBy("a", "b").agg(
-        F.expr("count_if(x1 = x2 AND y1 = y2) AS shared_vertices"), F.expr("sum(hypot(x2 - x1, y2 - y1)) AS shared_length")
+        F.expr("count_if(x1 = x2 AND y1 = y2) AS shared_vertices"),
+        F.expr("sum(hypot(x2 - x1, y2 - y1)) AS shared_length"),
     )
 
 
@@ -49,7 +50,9 @@ def simplify_shapes(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     stays in all rings, so both sides of a border end with the same vertices.
     """
     rings = spread(shapes.select(key, "rings"), key).selectExpr(key, "posexplode(rings) AS (ring_no, ring)")
-    vertices = rings.selectExpr(key, "ring_no", "posexplode(ring) AS (place, vertex)").selectExpr(key, "ring_no", "place", "vertex.*")
+    vertices = rings.selectExpr(
+        key, "ring_no", "posexplode(ring) AS (place, vertex)"
+    ).selectExpr(key, "ring_no", "place", "vertex.*")
 
     marked = lookup_join(vertices, _junctions(shapes), ["x", "y"], "left")
     in_order = F.expr("sort_array(collect_list(struct(place, x, y, pinned IS NOT NULL AS pinned))) AS outline")

@@ -48,15 +48,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(lookup_join(labels, least, ["component"]).selectExpr("node", "least AS component"))
 
 
+def sized_components(links: DataFrame) -> DataFrame:
+    """:func:`connected_components` with each component's number of nodes as ``size``."""
+    members = connected_components(links)
+    return lookup_join(members, members.groupBy("component").agg(F.count("*").alias("size")), ["component"])
+
+
 def _forest(links: DataFrame, task_rows: int) -> DataFrame:
     """Within each bounded run of links, link every node ``a`` straight to the least node ``b`` it reaches."""
     return links.select("a", "b").mapInArrow(functools.partial(_link_to_roots, task_rows), "a long, b long")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = links.selectExpr("inline(array(named_struct('node', a, 'other', b), named_struct('node', b, 'other', a)))")
-    drawn = f"least(named_struct('draw', xxhash64(node, {seed}), 'id', node), named_struct('draw', xxhash64(other, {seed}), 'id', other))"
-    return ends.groupBy("node").agg(F.expr(f"min({drawn}).id AS leader"))
+    """For each node, the one with the least hash among itself and its neighbours."""
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    own, other = (f"struct(xxhash64({end}, {seed}) AS draw, {end} AS id)" for end in ("node", "other"))
+    return ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS leader"))
 
 
 def _contracted(links: DataFrame, leaders: Lookup) -> DataFrame:

@@ -1,6 +1,8 @@
 -- Which of the including query's shapes(shape_id, rings) cover each of its distinct points(x, y).
 WITH edges AS {{shape_edges}},
-boxes AS (SELECT shape_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM edges GROUP BY ALL),
+boxes AS (
+    SELECT shape_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM edges GROUP BY ALL
+),
 near AS MATERIALIZED (
     SELECT x, y, shape_id
     FROM (SELECT DISTINCT x, y FROM points) JOIN boxes ON x BETWEEN west AND east AND y BETWEEN south AND north

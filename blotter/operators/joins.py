@@ -35,6 +35,11 @@ class Lookup:
         stored, totals = materialize_with_totals(table, size=F.expr(f"sum({_WORD_BYTES}L + {sizes})"))
         return cls(stored, totals["size"] or 0)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.size_bytes == 0
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to be sent to every executor."""

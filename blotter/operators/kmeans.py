@@ -73,7 +73,9 @@ def _moved_centres(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr(f"sqrt(max({_squared_distance_sql('centre', 'mean')})) AS shift"),
     )
     refilled = "slice(concat(means, flatten(array_repeat(outliers, _wanted))), 1, _wanted)"
-    return groups.selectExpr(*keys, f"sort_array({refilled}) AS _centres", "if(size(means) < _wanted, double('inf'), shift) AS _shift")
+    return groups.selectExpr(
+        *keys, f"sort_array({refilled}) AS _centres", "if(size(means) < _wanted, double('inf'), shift) AS _shift"
+    )
 
 
 def _starting_centres(points: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
@@ -85,7 +87,11 @@ def _starting_centres(points: DataFrame, keys: Sequence[str], k: int) -> DataFra
         "*", f"if(_points <= {draws}, 1D, least(1D, {draws} * (weight / _weight + 1 / _points) / 2)) AS _chance"
     )
     drawn = chances.where("pmod(xxhash64(vector), 1000000000000) < _chance * 1e12")
-    samples = spread(drawn, *keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(vector, weight / _chance AS weight))) AS sample"))
+    samples = (
+        spread(drawn, *keys)
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(vector, weight / _chance AS weight))) AS sample"))
+    )
     return samples.select(*keys, F.sort_array(_best_centres(k, F.col("sample"))).alias("_centres"))
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from blotter import limits
 from blotter.functions.sphere import AXES, EARTH_RADIUS_M, great_circle_m, space_coordinates
 from blotter.operators.joins import Lookup, lookup_join, spread
-from blotter.operators.proximity import as_partner, box_corners, box_gap_squared_sql, chord_squared_sql, with_cells_in_reach
+from blotter.operators.proximity import BOX, POINT, as_partner, box_corners, gap_squared_sql, with_cells_in_reach
 from blotter.workspace import materialize, materialize_with_totals
 
 # A cube of level n has sides of 2**n metres. One cube of the top level holds the whole earth.
 _FINEST, _TOP = 4, 24
 _LEVELS_PER_SPLIT = 2
 _SIDE = "shiftleft(1, _level)"
+_CUBE_IN_REACH = f"{gap_squared_sql(POINT, BOX)} <= _reach * _reach"
 _CUBE = ("_level", "_sx", "_sy", "_sz")
 
 # Bounds are widened by a millimetre, so rounding can't lose a neighbour.
@@ -42,10 +43,14 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, count: int, can
     located = _with_shifted_coordinates(points)
     frontier = _narrowed(_first_frontier(located, cubes, count), cubes, count)
     needed = members.join(frontier.select(*_CUBE).distinct(), list(_CUBE), "left_semi")
-    close = lookup_join(frontier, as_partner(needed, _CUBE), _CUBE, condition=F.expr(f"{chord_squared_sql()} <= _reach * _reach"))
+    close = lookup_join(
+        frontier, as_partner(needed, _CUBE), _CUBE, condition=F.expr(f"{gap_squared_sql()} <= _reach * _reach")
+    )
 
     partner_columns = [f"near_{name}" for name in candidates.columns]
-    measured = close.select(*points.columns, *partner_columns, great_circle_m("x", "y", "near_x", "near_y").alias("distance_m"))
+    measured = close.select(
+        *points.columns, *partner_columns, great_circle_m("x", "y", "near_x", "near_y").alias("distance_m")
+    )
     nearness = F.row_number().over(Window.partitionBy("x", "y").orderBy("distance_m", f"near_{candidate_id}"))
     return measured.withColumn("nearness", nearness).where(F.col("nearness") <= count)
 
@@ -68,8 +73,7 @@ def _certain_reach_sql(count: int) -> str:
 
 
 def _occupied_in_reach(probes: DataFrame, cubes: Lookup) -> DataFrame:
-    gap = box_gap_squared_sql("{}", "{}", "low_{}", "high_{}")
-    return cubes.join(probes, _CUBE, condition=F.expr(f"{gap} <= _reach * _reach"))
+    return cubes.join(probes, _CUBE, condition=F.expr(_CUBE_IN_REACH))
 
 
 def _first_frontier(points: DataFrame, cubes: Lookup, count: int) -> DataFrame:
@@ -86,7 +90,9 @@ def _narrowed(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
     allowance = limits.rows_per_task(frontier.sparkSession)
     crowded = F.expr(f"_members > {_COMPARISONS_PER_CUBE} AND _level >= {_FINEST + _LEVELS_PER_SPLIT}")
     while True:
-        frontier, totals = materialize_with_totals(frontier, cubes=F.count("*"), work=F.sum(F.when(crowded, F.col("_members"))))
+        frontier, totals = materialize_with_totals(
+            frontier, cubes=F.count("*"), work=F.sum(F.when(crowded, F.col("_members")))
+        )
         if (totals["work"] or 0) <= max(allowance, _COMPARISONS_PER_CUBE * totals["cubes"]):
             return frontier
         frontier = frontier.where(~crowded).unionByName(_split(frontier.where(crowded), cubes, count))
@@ -97,8 +103,9 @@ def _split(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
     fan = 2**_LEVELS_PER_SPLIT
     children = frontier.drop(*(name for name in cubes.table.columns if name not in _CUBE))
     for number in _CUBE[1:]:
-        children = children.withColumn(number, F.expr(f"explode(sequence({number} * {fan}, {number} * {fan} + {fan - 1}))"))
+        children = children.withColumn(
+            number, F.expr(f"explode(sequence({number} * {fan}, {number} * {fan} + {fan - 1}))")
+        )
     occupied = _occupied_in_reach(children.withColumn("_level", F.col("_level") - _LEVELS_PER_SPLIT), cubes)
     tightest = F.min(F.expr(_certain_reach_sql(count))).over(Window.partitionBy("x", "y"))
-    gap = box_gap_squared_sql("{}", "{}", "low_{}", "high_{}")
-    return occupied.withColumn("_reach", F.least("_reach", tightest)).where(f"{gap} <= _reach * _reach")
+    return occupied.withColumn("_reach", F.least("_reach", tightest)).where(_CUBE_IN_REACH)

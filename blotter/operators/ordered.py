@@ -58,7 +58,9 @@ class Groups:
             return df.withColumns({name: F.lag(value).over(ordered) for name, value in values.items()})
         packed = F.struct(*(value.alias(name) for name, value in values.items()))
         slices = self._slices(df, order).withColumn("_values", packed)
-        local = slices.withColumn("_before", F.lag("_values").over(Window.partitionBy("_slice", "_group").orderBy(*order)))
+        local = slices.withColumn(
+            "_before", F.lag("_values").over(Window.partitionBy("_slice", "_group").orderBy(*order))
+        )
         last_rows = slices.groupBy("_slice").agg(F.max(F.struct("_group", *order, "_values")).alias("_last"))
         joined = _with_carry(local, last_rows.selectExpr("_slice", "_last._group", "_last._values AS _carry"))
         previous = {name: F.expr(f"coalesce(_before, _carry).{name}") for name in values}

@@ -29,7 +29,9 @@ def overlap_areas(first: DataFrame, first_id: str, second: DataFrame, second_id:
         pairs = lookup_join(pairs, layer.select(key, geometry.edges().alias(name)), [key])
 
     facing = _facing_edges(_in_slabs(pairs))
-    gaps = facing.selectExpr("*", *(f"{_height('e', end)} - {_height('f', end)} AS {end}_gap" for end in ("west", "east")))
+    gaps = facing.selectExpr(
+        "*", *(f"{_height('e', end)} - {_height('f', end)} AS {end}_gap" for end in ("west", "east"))
+    )
     mean_gap = """CASE WHEN west_gap * east_gap >= 0 THEN abs(west_gap + east_gap) / 2
         ELSE (west_gap * west_gap + east_gap * east_gap) / (2 * abs(west_gap - east_gap)) END"""
     between = f"signum(e.x2 - e.x1) * signum(f.x2 - f.x1) * (east - west) * {mean_gap}"
@@ -51,7 +53,9 @@ def _in_slabs(pairs: DataFrame) -> DataFrame:
 
 def _facing_edges(slabs: DataFrame) -> DataFrame:
     """The edges ``e`` and ``f`` of the two shapes that lie above one another, from ``west`` to ``east``."""
-    combined = slabs.selectExpr("*", "explode_outer(first_edges) AS e").selectExpr("*", "explode_outer(second_edges) AS f")
+    combined = slabs.selectExpr("*", "explode_outer(first_edges) AS e").selectExpr(
+        "*", "explode_outer(second_edges) AS f"
+    )
     return combined.selectExpr(
         "*",
         "greatest(slab_west, least(e.x1, e.x2), least(f.x1, f.x2)) AS west",

@@ -63,7 +63,10 @@ def _cut(shapes: pa.RecordBatch) -> pa.RecordBatch:
 
     shape, cell = _places_between(_floor(low, size), _floor(high, size))
     per_cell = (size / side).astype(np.int64)[shape, None]
-    first, last = np.maximum(cell * per_cell, raster.first[shape]), np.minimum((cell + 1) * per_cell - 1, raster.last[shape])
+    first, last = (
+        np.maximum(cell * per_cell, raster.first[shape]),
+        np.minimum((cell + 1) * per_cell - 1, raster.last[shape]),
+    )
     piece, place = _places_between(first, last)
     by_cell = patches.take(raster.number(shape[piece], place))
     width = last[:, 0] - first[:, 0] + 1

@@ -11,34 +11,36 @@ from pyspark.sql import functions as F
 from blotter.functions.sphere import AXES, chord_length, space_coordinates
 from blotter.operators.joins import Lookup, spread
 
+# The column names of a low and a high corner, with a gap for the axis. A join's partner has ``near_`` names.
+Corners = tuple[str, str]
+POINT, NEAR_POINT = ("{0}", "{0}"), ("near_{0}", "near_{0}")
+BOX, NEAR_BOX = ("low_{0}", "high_{0}"), ("near_low_{0}", "near_high_{0}")
+
 _TILE = "_tile"
 
 # Tile sides in radii. Small tiles hold fewer points to test, but a search must be copied to more of them.
 _BROADCAST_TILE, _SHUFFLED_TILE = 1, 3
 
 
-def chord_squared_sql() -> str:
-    """The squared straight-line metres between a point and its ``near_`` partner."""
-    return "(" + " + ".join(f"({axis} - near_{axis}) * ({axis} - near_{axis})" for axis in AXES) + ")"
-
+def gap_squared_sql(one: Corners = POINT, other: Corners = NEAR_POINT) -> str:
+    """The squared straight-line metres between two points or boxes in space."""
+    if one[0] == one[1] and other[0] == other[1]:
+        gap = f"({one[0]} - {other[0]})"
+    else:
+        gap = f"greatest(0D, {one[0]} - {other[1]}, {other[0]} - {one[1]})"
+    return "(" + " + ".join(f"{gap} * {gap}".format(axis) for axis in AXES) + ")"
 
-def within_sql(metres: float) -> str:
-    """Whether a point and its ``near_`` partner are at most this many great-circle metres apart."""
-    return f"{chord_squared_sql()} <= {chord_length(metres) ** 2!r}D"
 
-
-def box_gap_squared_sql(low: str, high: str, other_low: str, other_high: str) -> str:
-    """The squared gap between two boxes in space. Each corner is a column name pattern such as ``low_{}``."""
-    gaps = (
-        f"greatest(0D, {low.format(axis)} - {other_high.format(axis)}, {other_low.format(axis)} - {high.format(axis)})"
-        for axis in AXES
-    )
-    return "(" + " + ".join(f"pow({gap}, 2)" for gap in gaps) + ")"
+def within_sql(metres: float, one: Corners = POINT, other: Corners = NEAR_POINT) -> str:
+    """Whether two points, or the nearest places of two boxes, are at most this many great-circle metres apart."""
+    return f"{gap_squared_sql(one, other)} <= {chord_length(metres) ** 2!r}D"
 
 
 def box_corners() -> list[Column]:
     """Aggregates for the box around a group of points, as ``low_sx`` to ``high_sz``."""
-    return [F.expr(f"{pick}({axis}) AS {side}_{axis}") for pick, side in (("min", "low"), ("max", "high")) for axis in AXES]
+    return [
+        F.expr(f"{pick}({axis}) AS {side}_{axis}") for pick, side in (("min", "low"), ("max", "high")) for axis in AXES
+    ]
 
 
 def with_space_coordinates(points: DataFrame) -> DataFrame:
@@ -59,6 +61,19 @@ def as_partner(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return points.toDF(*(name if name in keys else f"near_{name}" for name in points.columns))
 
 
+@dataclass(frozen=True)
+class Lag:
+    """A demand that the partner's whole-number ``column`` exceed the centre's by ``least`` to ``most``."""
+
+    column: str
+    least: int
+    most: int
+
+    def era_sql(self, step: int) -> str:
+        """The run of values, twice as long as the allowed span, that holds the column plus ``step``."""
+        return f"int(floor(({self.column} + {step}) / {max(1, 2 * (self.most - self.least))}))"
+
+
 @dataclass(frozen=True)
 class PointIndex:
     """Points that can be searched by distance, through an equi-join on square tiles.
@@ -79,17 +94,24 @@ class PointIndex:
         """
         return cls(radius_m, tuple(keys), Lookup.of(with_space_coordinates(points)))
 
-    def search(self, centres: DataFrame, condition: Column | None = None) -> DataFrame:
+    def search(self, centres: DataFrame, condition: Column | None = None, lag: Lag | None = None) -> DataFrame:
         """One row per centre and indexed point within the radius, whose columns start with ``near_``."""
         reach = chord_length(self.radius_m)
         side = reach * (_BROADCAST_TILE if self.points.fits_broadcast else _SHUFFLED_TILE)
         if self.points.fits_broadcast:
             centres = spread(centres, *centres.columns)
-        keys = [_TILE, *self.keys]
-        tiles = replace(self.points, table=as_partner(_in_own_tile(self.points.table, side), keys))
+        keys, test = [_TILE, *self.keys], within_sql(self.radius_m)
+        tiles = _in_own_tile(self.points.table, side)
         probes = _in_tiles_within(with_space_coordinates(centres), reach, side)
-        near = F.expr(within_sql(self.radius_m))
-        return tiles.join(probes, keys, condition=near if condition is None else near & condition).drop(_TILE)
+        if lag:
+            eras = f"sequence({lag.era_sql(lag.least)}, {lag.era_sql(lag.most)})"
+            tiles = tiles.selectExpr("*", f"{lag.era_sql(0)} AS _era")
+            probes = probes.selectExpr("*", f"explode({eras}) AS _era")
+            keys.append("_era")
+            test = f"near_{lag.column} - {lag.column} BETWEEN {lag.least} AND {lag.most} AND {test}"
+        near = F.expr(test) if condition is None else F.expr(test) & condition
+        partners = replace(self.points, table=as_partner(tiles, keys))
+        return partners.join(probes, keys, condition=near).drop(_TILE, "_era")
 
 
 def _in_own_tile(points: DataFrame, side: float) -> DataFrame:
@@ -107,5 +129,7 @@ def _in_tiles_within(points: DataFrame, reach: float, side: float) -> DataFrame:
 
 def _on_all_faces(points: DataFrame) -> DataFrame:
     views = (("sx", "sy", "sz"), ("sy", "sx", "sz"), ("sz", "sx", "sy"))
-    faces = (f"named_struct('_face', {n}, '_height', abs({up}), '_u', {u}, '_v', {v})" for n, (up, u, v) in enumerate(views))
+    faces = (
+        f"named_struct('_face', {n}, '_height', abs({up}), '_u', {u}, '_v', {v})" for n, (up, u, v) in enumerate(views)
+    )
     return points.selectExpr("*", f"inline(array({', '.join(faces)}))")

@@ -54,9 +54,11 @@ class ShapeIndex:
 
     def _join(self, points: DataFrame, x: str, y: str, how: str) -> DataFrame:
         patch = f"_patches[floor({y} / _side) * _width + floor({x} / _side) - _origin]"
-        in_patch = f"CASE array_size({patch}) > 0 WHEN false THEN true WHEN true THEN {geometry.edges_cover_sql(patch, x, y)} END"
+        in_patch = f"array_size({patch}) = 0 OR {geometry.edges_cover_sql(patch, x, y)}"
         covered = F.when(in_box(x, y), F.expr(in_patch))
-        return self.cells.join_used_part(self.grid.point_cells(points, x, y), [CELL], how, covered).drop(*_INDEX_COLUMNS)
+        return self.cells.join_used_part(
+            self.grid.point_cells(points, x, y), [CELL], how, covered
+        ).drop(*_INDEX_COLUMNS)
 
 
 def spatial_join(points: DataFrame, shapes: DataFrame, cell_size: float | None = None) -> DataFrame:

@@ -23,7 +23,11 @@ def range_summary(incidents: DataFrame) -> DataFrame:
     """Per occupied cell of space and time, its incidents and the least and greatest ``x``, ``y`` and second ``t``."""
     timed = dated(require_coordinates(incidents)).withColumn("t", epoch_seconds("occurred_at"))
     cells = [F.expr(f"rint({axis} / {side!r}D) AS cell_{axis}") for axis, side in _CELL_SIDES.items()]
-    extents = [F.expr(f"{pick}({axis}) AS {axis}_{end}") for axis in _CELL_SIDES for pick, end in (("min", "low"), ("max", "high"))]
+    extents = [
+        F.expr(f"{pick}({axis}) AS {axis}_{end}")
+        for axis in _CELL_SIDES
+        for pick, end in (("min", "low"), ("max", "high"))
+    ]
     return timed.groupBy(*cells).agg(F.count("*").alias("incidents"), *extents).drop("cell_x", "cell_y", "cell_t")
 
 
@@ -55,7 +59,9 @@ def approx_range_counts(summary: DataFrame, requests: DataFrame) -> DataFrame:
 
 def run_approx_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of all incidents and answer the stored requests from it."""
-    summary = create_table(range_summary(load_table(spark, data_dir, "incidents")), scratch_path(spark, "range-summary"))
+    summary = create_table(
+        range_summary(load_table(spark, data_dir, "incidents")), scratch_path(spark, "range-summary")
+    )
     return approx_range_counts(summary, load_table(spark, data_dir, "report_requests"))
 
 

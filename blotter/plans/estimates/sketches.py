@@ -45,9 +45,14 @@ def approx_reporting_delay(feed: DataFrame) -> DataFrame:
     They tell how long after a period its counts can be taken as complete.
     """
     firsts = feed.groupBy("id").agg(first_delivery("date_text", "primary_type").alias("first")).select("first.*")
-    delays = dated(firsts).where("received_at >= occurred_at").withColumn("hours", hours_between("occurred_at", "received_at"))
+    delays = (
+        dated(firsts)
+        .where("received_at >= occurred_at")
+        .withColumn("hours", hours_between("occurred_at", "received_at"))
+    )
     figures = delays.groupBy("primary_type").agg(
-        F.expr("count(*) AS incidents"), F.expr(f"percentile_approx(hours, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS p")
+        F.expr("count(*) AS incidents"),
+        F.expr(f"percentile_approx(hours, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS p"),
     )
     return figures.selectExpr("primary_type", "incidents", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
 

@@ -27,6 +27,11 @@ MAX_TERRITORY_BEATS = 400
 # How much a sprawling district counts against an uneven workload.
 _COMPACTNESS = 0.05
 
+_RESULT_SCHEMA = (
+    "area_id bigint, beat string, territory_id bigint, district_id bigint, "
+    "incidents bigint, district_incidents bigint, load_ratio double"
+)
+
 
 def balanced_districts(
     incidents: DataFrame, areas: DataFrame, beats_per_district: int = 4, max_territory_beats: int = MAX_TERRITORY_BEATS
@@ -45,7 +50,11 @@ def balanced_districts(
         "area_id", "area_code AS beat", "(x_min + x_max) / 2 AS x", "(y_min + y_max) / 2 AS y"
     )
     borders = materialize(shared_borders(beats, "area_id").where("shared_length > 0").select("a", "b"))
-    neighbours = in_both_directions(borders, "area_id", "other").groupBy("area_id").agg(F.collect_list("other").alias("neighbours"))
+    neighbours = (
+        in_both_directions(borders, "area_id", "other")
+        .groupBy("area_id")
+        .agg(F.collect_list("other").alias("neighbours"))
+    )
     described = (
         centres.join(_territories(centres, borders, max_territory_beats), "area_id")
         .join(neighbours, "area_id", "left")
@@ -56,8 +65,7 @@ def balanced_districts(
     def assign(territory: pa.Table) -> pa.Table:
         return _assign_districts(territory, beats_per_district)
 
-    schema = "area_id long, beat string, territory_id long, district_id long, incidents long, district_incidents long, load_ratio double"
-    return spread(described, "territory_id").groupBy("territory_id").applyInArrow(assign, schema)
+    return spread(described, "territory_id").groupBy("territory_id").applyInArrow(assign, _RESULT_SCHEMA)
 
 
 def run_balanced_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +98,9 @@ def _assign_districts(territory: pa.Table, beats_per_district: int) -> pa.Table:
     beats = territory.sort_by("area_id")
     ids, loads = beats["area_id"].to_numpy(), beats["incidents"].to_numpy()
     places = {area_id: place for place, area_id in enumerate(ids)}
-    adjacent = [{places[other] for other in others or () if other in places} for others in beats["neighbours"].to_pylist()]
+    adjacent = [
+        {places[other] for other in others or () if other in places} for others in beats["neighbours"].to_pylist()
+    ]
     xy = np.column_stack([beats["x"].to_numpy(), beats["y"].to_numpy()])
     wanted = math.ceil(len(ids) / beats_per_district)
     districts = _Districting(loads, xy, adjacent, wanted).solve()
@@ -121,7 +131,9 @@ class _Districting:
         """Each beat's district: merge the cheapest neighbours until few enough are left, then move single beats."""
         for _ in range(len(self._adjacent) - self._wanted):
             pairs = ((self._district_of[beat], other) for beat, other in self._frontier())
-            first, second = min(pairs, key=lambda pair: self._cost(pair[0] | pair[1]) - self._cost(pair[0]) - self._cost(pair[1]))
+            first, second = min(
+                pairs, key=lambda pair: self._cost(pair[0] | pair[1]) - self._cost(pair[0]) - self._cost(pair[1])
+            )
             self._place(first | second)
         while sum(self._try_move(beat, min(other)) for beat, other in self._frontier()):
             pass
@@ -141,7 +153,10 @@ class _Districting:
         rest, grown = source - {beat}, target | {beat}
         if source == target or not rest or not self._adjacent[beat] & target:
             return False
-        if self._cost(rest) + self._cost(grown) >= self._cost(source) + self._cost(target) - 1e-12 or not self._is_connected(rest):
+        if (
+            self._cost(rest) + self._cost(grown) >= self._cost(source) + self._cost(target) - 1e-12
+            or not self._is_connected(rest)
+        ):
             return False
         self._place(rest)
         self._place(grown)

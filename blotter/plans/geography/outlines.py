@@ -19,9 +19,12 @@ def beat_hulls(incidents: DataFrame) -> DataFrame:
     keys = ["beat", "occurred_year"]
     places = materialize(sites(dated(incidents.where("beat IS NOT NULL")), *keys).drop("arrests"))
     centres = places.groupBy(*keys).agg(
-        F.expr("sum(incidents) AS incidents"), *(F.expr(f"sum({axis} * incidents) / sum(incidents) AS center_{axis}") for axis in "xy")
+        F.expr("sum(incidents) AS incidents"),
+        *(F.expr(f"sum({axis} * incidents) / sum(incidents) AS center_{axis}") for axis in "xy"),
+    )
+    hulls = convex_hulls(places, keys).select(
+        *keys, F.abs(geometry.area()).alias("hull_area"), geometry.perimeter().alias("hull_perimeter")
     )
-    hulls = convex_hulls(places, keys).select(*keys, F.abs(geometry.area()).alias("hull_area"), geometry.perimeter().alias("hull_perimeter"))
     return centres.join(hulls, keys)
 
 
@@ -43,7 +46,9 @@ def run_beat_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_simplify_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the thinned zones as shapefiles and report each zone's size before and after."""
     thinned = materialize(simplify_zones(load_table(spark, data_dir, "zones")))
-    shapefile_sink(thinned.drop("vertices_before", "area_before"), scratch_path(spark, "light-zones"), single_file=False)
+    shapefile_sink(
+        thinned.drop("vertices_before", "area_before"), scratch_path(spark, "light-zones"), single_file=False
+    )
     return thinned.select(
         "zone_id",
         F.col("zcta5ce10").alias("zip_code"),

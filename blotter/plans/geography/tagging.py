@@ -28,7 +28,9 @@ def zones_of_deliveries(feed: DataFrame, zones: DataFrame) -> DataFrame:
 
 def incidents_on_premises(incidents: DataFrame, premises: DataFrame) -> DataFrame:
     """One row per incident and building footprint that covers it."""
-    pairs = spatial_join(incidents.select("id", "case_number", "x", "y"), premises.select("premises_id", "kind", "rings"))
+    pairs = spatial_join(
+        incidents.select("id", "case_number", "x", "y"), premises.select("premises_id", "kind", "rings")
+    )
     return pairs.select("premises_id", "kind", "id", "case_number", "x", "y")
 
 
@@ -42,11 +44,15 @@ def nearest_zone_for_unmatched(feed: DataFrame, zones: DataFrame, reach: float =
     uncovered = materialize(places.where("zone_id IS NULL").select("x", "y"))
 
     edges = BoxIndex.build(_border_stretches(zones, reach)).join(uncovered).selectExpr("*", "explode(stretch) AS edge")
-    distances = edges.groupBy("x", "y", "zone_id", "zip_code").agg(F.min(geometry.distance_to_edge("edge")).alias("distance"))
+    distances = edges.groupBy("x", "y", "zone_id", "zip_code").agg(
+        F.min(geometry.distance_to_edge("edge")).alias("distance")
+    )
     ranked = distances.selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS least_distance")
     tied = ranked.where(f"least_distance <= {reach!r}D AND distance <= least_distance + {_TIE_DEGREES}D")
     nearest = tied.groupBy("x", "y").agg(
-        F.expr("min(zone_id) AS zone_id"), F.expr("min_by(zip_code, zone_id) AS zip_code"), F.expr("min(distance) AS distance")
+        F.expr("min(zone_id) AS zone_id"),
+        F.expr("min_by(zip_code, zone_id) AS zip_code"),
+        F.expr("min(distance) AS distance"),
     )
     answers = uncovered.join(nearest, ["x", "y"], "left")
     return lookup_join(located, answers, ["x", "y"]).select("row_id", "zone_id", "zip_code", "distance")
@@ -64,12 +70,16 @@ def run_spatial_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_nearest_zone_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that zone tagging loses, and where each could go."""
-    return nearest_zone_for_unmatched(load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "zones"))
+    return nearest_zone_for_unmatched(
+        load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "zones")
+    )
 
 
 def _border_stretches(zones: DataFrame, reach: float) -> DataFrame:
     """Each outline cut into short runs of edges, with the box of the places within ``reach`` of the run."""
-    outlines = zones.where(geometry.has_shape()).select("zone_id", F.col("zcta5ce10").alias("zip_code"), geometry.edges().alias("edges"))
+    outlines = zones.where(geometry.has_shape()).select(
+        "zone_id", F.col("zcta5ce10").alias("zip_code"), geometry.edges().alias("edges")
+    )
     starts = outlines.selectExpr("*", f"explode(sequence(1, size(edges), {_EDGES_PER_STRETCH})) AS start")
     stretches = starts.selectExpr("zone_id", "zip_code", f"slice(edges, start, {_EDGES_PER_STRETCH}) AS stretch")
     sides = (

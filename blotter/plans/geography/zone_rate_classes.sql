@@ -12,6 +12,7 @@ rates AS (
     LEFT JOIN (SELECT zip_code, count(*) AS n FROM incidents GROUP BY 1) USING (zip_code)
 )
 SELECT *, CAST(if(per_1000 > 0,
-                  1 + 5 * (rank() OVER (PARTITION BY per_1000 > 0 ORDER BY per_1000) - 1) // count(*) OVER (PARTITION BY per_1000 > 0),
+                  1 + 5 * (rank() OVER (PARTITION BY per_1000 > 0 ORDER BY per_1000) - 1)
+                      // count(*) OVER (PARTITION BY per_1000 > 0),
                   0) AS INTEGER) AS rate_class
 FROM rates

@@ -54,7 +54,9 @@ def zone_autocorrelation(incidents: DataFrame, zones: DataFrame) -> DataFrame:
     shapes = zones.selectExpr("zcta5ce10 AS zip_code", "rings")
     known = count_incidents(incidents, "zip_code").join(shapes, "zip_code", "left_semi")
     counts, moments = materialize_with_totals(known, mean=F.avg("incidents"), variance=F.var_pop("incidents"))
-    pairs = in_both_directions(shared_borders(shapes.join(counts, "zip_code", "left_semi"), "zip_code"), "own", "zip_code")
+    pairs = in_both_directions(
+        shared_borders(shapes.join(counts, "zip_code", "left_semi"), "zip_code"), "own", "zip_code"
+    )
     around = pairs.join(counts, "zip_code").groupBy(F.col("own").alias("zip_code")).agg(
         F.expr("int(count(*)) AS neighbours"), F.expr("avg(incidents) AS neighbour_mean")
     )
@@ -67,7 +69,9 @@ def zone_autocorrelation(incidents: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_ward_overlay(incidents: DataFrame, zones: DataFrame, areas: DataFrame, least_share: float = 0.001) -> DataFrame:
+def zone_ward_overlay(
+    incidents: DataFrame, zones: DataFrame, areas: DataFrame, least_share: float = 0.001
+) -> DataFrame:
     """Each overlap of a zone record and a ward, with the zone code's incidents apportioned to it by area.
 
     Overlaps under ``least_share`` of the record are slivers from differently drawn borders and give no row.

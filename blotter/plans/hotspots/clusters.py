@@ -1,26 +1,24 @@
 """Dense clusters of incident locations (DBSCAN).
 
-Space is cut into cubes so small that all points in one are within the radius of each other (Gan and Tao,
-"DBSCAN Revisited", 2015). A well-filled cube is then core without any distance, and clusters are chains of
-cubes, so the densest places are the cheapest instead of quadratic.
+Locations are first sorted into cubes whose diagonal is the radius. A well-filled cube is core without any
+distance being measured, and clusters are chains of cubes, so the densest places cost no pairs.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.sphere import AXES, chord_length
+from blotter.functions.sphere import AXES
 from blotter.operators.components import connected_components
 from blotter.operators.incidents import sites
-from blotter.operators.joins import lookup_join, spread
-from blotter.operators.proximity import PointIndex, as_partner, box_corners, box_gap_squared_sql, with_space_coordinates, within_sql
+from blotter.operators.joins import lookup_join
+from blotter.operators.linkage import Closeness, small_cube
+from blotter.operators.proximity import PointIndex
 from blotter.sources.parquet import load_table
-from blotter.workspace import materialize, materialize_with_totals
+from blotter.workspace import materialize
 
-CROWDED_SITES = 32
+_LOCATION = ("x", "y", "incidents")
 
 
 def density_clusters(incidents: DataFrame, radius_m: float = 50, min_incidents: int = 10) -> DataFrame:
@@ -29,25 +27,16 @@ def density_clusters(incidents: DataFrame, radius_m: float = 50, min_incidents:
     A location is ``core`` with at least ``min_incidents`` rows within the radius, ``border`` within the radius
     of a core location, where it joins the least-named cluster, and else ``noise``.
     """
-    places = _in_cubes(sites(incidents).drop("arrests"), radius_m)
-    marked, totals = materialize_with_totals(_with_core_flag(places, radius_m, min_incidents), most=F.max("cube_sites"))
-    cores = marked.where("is_core").select("cube", "cube_sites", "x", "y", *AXES)
-    core_index = PointIndex.build(cores.select("cube", "cube_sites", *AXES), radius_m)
-
-    links = _cube_links(core_index, cores.where(F.col("cube_sites") <= CROWDED_SITES))
-    if (totals["most"] or 0) > CROWDED_SITES:
-        links = links.union(_crowded_links(core_index, cores.where(F.col("cube_sites") > CROWDED_SITES)))
-    least_cores = cores.groupBy(F.col("cube").alias("node")).agg(F.expr("min(struct(x, y)) AS least_core"))
-    members = least_cores.join(connected_components(links), "node")
-    names = members.groupBy("component").agg(F.min("least_core").alias("cluster"))
-    cube_names = lookup_join(members, names, ["component"]).selectExpr("node AS near_cube", "cluster")
-
-    columns = ["x", "y", "incidents", "is_core"]
-    own = marked.selectExpr(*columns, "if(is_core, cube, NULL) AS near_cube")
-    reached = core_index.search(marked.where("NOT is_core")).select(*columns, "near_cube")
-    named = lookup_join(own.union(reached), cube_names, ["near_cube"], "left").groupBy(*columns).agg(F.min("cluster").alias("cluster"))
+    places = PointIndex.build(sites(incidents).select(*_LOCATION), radius_m)
+    marked = materialize(_with_core_flag(places, min_incidents))
+    cores = PointIndex.build(_with_cluster(marked.where("is_core"), radius_m), radius_m)
+
+    others = marked.where("NOT is_core")
+    reached = cores.search(others).selectExpr(*_LOCATION, "is_core", "near_cluster AS cluster")
+    known = cores.points.table.unionByName(others, allowMissingColumns=True).select(reached.columns)
+    named = known.union(reached).groupBy(*_LOCATION, "is_core").agg(F.min("cluster").alias("cluster"))
     role = "CASE WHEN is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS point_role"
-    return named.selectExpr("x", "y", "incidents", role, "cluster.x AS cluster_x", "cluster.y AS cluster_y")
+    return named.selectExpr(*_LOCATION, role, "cluster.x AS cluster_x", "cluster.y AS cluster_y")
 
 
 def run_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,52 +44,22 @@ def run_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_clusters(load_table(spark, data_dir, "incidents"))
 
 
-def _in_cubes(places: DataFrame, radius_m: float) -> DataFrame:
-    """Add each place's numbered ``cube`` and how many sites and incidents that holds."""
-    side = chord_length(radius_m) / math.sqrt(3)
-    keys = [f"cube_{axis}" for axis in AXES]
-    keyed = materialize(with_space_coordinates(places).selectExpr("*", *(f"floor({axis} / {side!r}D) AS cube_{axis}" for axis in AXES)))
-    cubes = keyed.groupBy(*keys).agg(F.count("*").alias("cube_sites"), F.sum("incidents").alias("cube_incidents"))
-    return lookup_join(keyed, cubes.withColumn("cube", F.monotonically_increasing_id()), keys).drop(*keys)
-
-
-def _with_core_flag(places: DataFrame, radius_m: float, min_incidents: int) -> DataFrame:
-    """Only places in poorly filled cubes count their neighbours, and few of those are near any one point."""
-    filled = F.col("cube_incidents") >= min_incidents
-    neighbours = PointIndex.build(places.select("incidents", *AXES), radius_m).search(places.where(~filled))
-    counted = neighbours.groupBy(*places.columns).agg((F.sum("near_incidents") >= min_incidents).alias("is_core"))
-    return counted.union(places.where(filled).withColumn("is_core", F.lit(True)))
-
-
-def _cube_links(core_index: PointIndex, cores: DataFrame) -> DataFrame:
-    """The links from the cubes of the given core points. Two uncrowded cubes are linked from the lesser only."""
-    once = F.expr(f"cube <= near_cube OR near_cube_sites > {CROWDED_SITES}")
-    return core_index.search(cores.select("cube", *AXES), once).selectExpr("cube AS a", "near_cube AS b")
-
-
-def _crowded_links(core_index: PointIndex, cores: DataFrame) -> DataFrame:
-    """The links between cubes with many sites.
+def _with_core_flag(places: PointIndex, min_incidents: int) -> DataFrame:
+    """Add ``is_core`` and the number of the place's cube, as ``node``.
 
-    The outermost points of each cube find nearly all. For the cube pairs still in doubt, the points that face
-    the other cube are searched, each until its first partner.
+    Only places in poorly filled cubes count their neighbours, and few of those are near any one point.
     """
-    radius_m = core_index.radius_m
-    reach = f"{chord_length(radius_m) ** 2!r}D"
-    outermost = F.array(*(pick(F.struct(*AXES), axis) for pick in (F.min_by, F.max_by) for axis in AXES))
-    cubes = materialize(cores.groupBy("cube").agg(outermost.alias("outermost"), *box_corners()))
-    found = materialize(_cube_links(core_index, cubes.selectExpr("cube", "inline(outermost)")).distinct())
-
-    boxes = cubes.withColumn("first", F.col("outermost")[0]).select("*", "first.*").drop("outermost", "first")
-    box_gap = box_gap_squared_sql("low_{}", "high_{}", "near_low_{}", "near_high_{}")
-    close = PointIndex.build(boxes, 3 * radius_m).search(boxes, F.expr(f"cube < near_cube AND {box_gap} <= {reach}"))
-    decided = found.selectExpr("least(a, b) AS cube", "greatest(a, b) AS near_cube")
-    doubtful = materialize(close.join(decided, ["cube", "near_cube"], "left_anti").drop(*AXES, *(f"near_{axis}" for axis in AXES)))
-
-    points, pair = cores.select("cube", *AXES), ["cube", "near_cube"]
-    ours = lookup_join(points, doubtful, ["cube"]).where(f"{box_gap_squared_sql('{}', '{}', 'near_low_{}', 'near_high_{}')} <= {reach}")
-    theirs = lookup_join(as_partner(points), doubtful, ["near_cube"]).where(
-        f"{box_gap_squared_sql('near_{}', 'near_{}', 'low_{}', 'high_{}')} <= {reach}"
-    )
-    partners = theirs.select(*pair, *(f"near_{axis}" for axis in AXES))
-    linked = lookup_join(spread(ours.select(*pair, *AXES), *AXES), partners, pair, "left_semi", F.expr(within_sql(radius_m)))
-    return found.union(linked.select(*pair))
+    placed = places.points.table.withColumn("cube", small_cube(places.radius_m))
+    cubes = placed.groupBy("cube").agg((F.sum("incidents") >= min_incidents).alias("is_core"))
+    flagged = lookup_join(placed, cubes.withColumn("node", F.monotonically_increasing_id()), ["cube"]).drop("cube")
+    doubtful = flagged.where("NOT is_core").drop("is_core")
+    enough_around = (F.sum("near_incidents") >= min_incidents).alias("is_core")
+    return flagged.where("is_core").unionByName(places.search(doubtful).groupBy(doubtful.columns).agg(enough_around))
+
+
+def _with_cluster(cores: DataFrame, radius_m: float) -> DataFrame:
+    """Add ``cluster``, the least core location that each core location is connected to."""
+    components = connected_components(Closeness(radius_m).links(cores.select("node", *AXES)))
+    members = lookup_join(cores, components, ["node"])
+    names = members.groupBy("component").agg(F.expr("min(struct(x, y)) AS cluster"))
+    return lookup_join(members, names, ["component"]).drop("component")

@@ -13,6 +13,7 @@ reach(place, origin) AS (
 ),
 names AS (SELECT place, min(origin) AS name FROM reach GROUP BY place)
 SELECT x, y, incidents,
-       CASE WHEN place IN (SELECT place FROM cores) THEN 'core' WHEN name IS NULL THEN 'noise' ELSE 'border' END AS point_role,
+       CASE WHEN place IN (SELECT place FROM cores) THEN 'core' WHEN name IS NULL
+            THEN 'noise' ELSE 'border' END AS point_role,
        name[1] AS cluster_x, name[2] AS cluster_y
 FROM places LEFT JOIN names USING (place)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sums
 from blotter.operators.incidents import arrest_count, count_incidents, sites
 from blotter.operators.joins import spread
 from blotter.sources.parquet import create_table, load_table
@@ -39,7 +40,9 @@ def adaptive_map_cells(incidents: DataFrame, capacity: int = 100, max_depth: int
     return cells.selectExpr("*", parent).where(is_leaf).drop("in_parent")
 
 
-def kernel_density(incidents: DataFrame, bandwidth: float = 0.003, cells_per_degree: int = 1000, least: float = 0.01) -> DataFrame:
+def kernel_density(
+    incidents: DataFrame, bandwidth: float = 0.003, cells_per_degree: int = 1000, least: float = 0.01
+) -> DataFrame:
     """A quartic kernel of radius ``bandwidth`` degrees, summed at cell centres. Cells under ``least`` give no row."""
     reach = math.floor(bandwidth * cells_per_degree + 0.5)
     near = spread(sites(incidents), "x", "y")
@@ -47,7 +50,9 @@ def kernel_density(incidents: DataFrame, bandwidth: float = 0.003, cells_per_deg
         own = f"int(floor({axis} * {int(cells_per_degree)}))"
         near = near.selectExpr("*", f"explode(sequence({own} - {reach}, {own} + {reach})) AS cell_{axis}")
     dx, dy = (f"((cell_{axis} + 0.5D) / {int(cells_per_degree)} - {axis})" for axis in "xy")
-    closeness = near.selectExpr("*", f"1 - ({dx} * {dx} + {dy} * {dy}) / {bandwidth**2!r}D AS closeness").where("closeness > 0")
+    closeness = near.selectExpr(
+        "*", f"1 - ({dx} * {dx} + {dy} * {dy}) / {bandwidth**2!r}D AS closeness"
+    ).where("closeness > 0")
     surface = closeness.groupBy("cell_x", "cell_y").agg(F.expr("sum(incidents * closeness * closeness) AS density"))
     return surface.where(F.col("density") >= least)
 
@@ -71,4 +76,4 @@ def _roll_up(finest: DataFrame, level: str, first: int, last: int, cell: str, *a
     """Sum the cells of level ``last`` into all levels from ``first``, each of which halves the cell side."""
     levels = finest.selectExpr("*", f"explode(sequence({int(first)}, {int(last)})) AS {level}")
     cells = (F.expr(f"shiftright({cell}_{axis}, {int(last)} - {level}) AS {cell}_{axis}") for axis in "xy")
-    return levels.groupBy(level, *cells).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    return levels.groupBy(level, *cells).agg(*sums(*amounts))

@@ -27,8 +27,12 @@ def hotspot_scores(incidents: DataFrame, cells_per_degree: int = 200) -> DataFra
     sums = to_cells_around(study).groupBy(*_CELL).agg(
         own_count, F.expr("sum(incidents) AS nearby"), F.expr("count(*) AS w"), F.expr("bool_or(is_own) AS is_studied")
     )
-    moments = with_totals(sums.where("is_studied"), study, n=F.count("*"), m=F.avg("incidents"), s=F.stddev_pop("incidents"))
-    scored = moments.selectExpr(*_CELL, "incidents", "nearby", "try_divide(nearby - m * w, s * sqrt(w * (n - w) / (n - 1))) AS z_score")
+    moments = with_totals(
+        sums.where("is_studied"), study, n=F.count("*"), m=F.avg("incidents"), s=F.stddev_pop("incidents")
+    )
+    scored = moments.selectExpr(
+        *_CELL, "incidents", "nearby", "try_divide(nearby - m * w, s * sqrt(w * (n - w) / (n - 1))) AS z_score"
+    )
     return scored.selectExpr("*", f"coalesce(z_score >= {_HOT_Z}D, false) AS is_hot")
 
 
@@ -39,13 +43,21 @@ def hotspot_persistence(incidents: DataFrame, cells_per_degree: int = 200, one_i
     """
     keys = ["primary_type", "occurred_year"]
     typed = dated(incidents.where("primary_type IS NOT NULL"))
-    cells = materialize(count_incidents(with_cell(typed, cells_per_degree), *keys, *_CELL).withColumnRenamed("incidents", "n"))
-    years = Lookup.of(cells.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {int(one_in)}) AS hot_cells"), F.expr("sum(n) AS incidents")))
+    cells = materialize(
+        count_incidents(with_cell(typed, cells_per_degree), *keys, *_CELL).withColumnRenamed("incidents", "n")
+    )
+    years = Lookup.of(
+        cells.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {int(one_in)}) AS hot_cells"), F.expr("sum(n) AS incidents"))
+    )
     ranked = Groups.of(cells, *keys).with_running_totals(cells, [F.desc("n"), *_CELL], place=F.lit(1))
     next_year = ("primary_type", "occurred_year + 1 AS occurred_year")
     hot = years.join(ranked, keys).where("place <= hot_cells").selectExpr(*next_year, *_CELL, "hot_cells")
-    hits = hot.join(cells, [*keys, *_CELL], "left").groupBy(*keys, "hot_cells").agg(F.expr("coalesce(sum(n), 0) AS hits"))
-    return hits.join(years.table.drop("hot_cells"), keys).selectExpr(*keys, "hot_cells", "incidents", "hits", "hits / incidents AS hit_rate")
+    hits = (
+        hot.join(cells, [*keys, *_CELL], "left").groupBy(*keys, "hot_cells").agg(F.expr("coalesce(sum(n), 0) AS hits"))
+    )
+    return hits.join(years.table.drop("hot_cells"), keys).selectExpr(
+        *keys, "hot_cells", "incidents", "hits", "hits / incidents AS hit_rate"
+    )
 
 
 def hotspot_regions(incidents: DataFrame, cells_per_degree: int = 400, times_mean: int = 2) -> DataFrame:
@@ -54,7 +66,9 @@ def hotspot_regions(incidents: DataFrame, cells_per_degree: int = 400, times_mea
     compared = with_totals(cells, cells, occupied=F.count("*"), total=F.sum("incidents"))
     busy = compared.where(f"incidents >= {int(times_mean)} * total / occupied")
     numbered = materialize(busy.selectExpr(*cells.columns, "shiftleft(bigint(cell_x), 32) + cell_y AS node"))
-    touching = to_cells_around(numbered.selectExpr(*_CELL, "node AS a")).join(numbered.selectExpr(*_CELL, "node AS b"), _CELL)
+    touching = to_cells_around(numbered.selectExpr(*_CELL, "node AS a")).join(
+        numbered.selectExpr(*_CELL, "node AS b"), _CELL
+    )
     regions = numbered.join(connected_components(touching.where("a <= b")), "node").groupBy("component")
     return regions.agg(
         F.expr("min_by(cell_x, node) AS region_x"),

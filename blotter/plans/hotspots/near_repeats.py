@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.sphere import on_globe
 from blotter.functions.times import SECONDS_PER_DAY, epoch_seconds
-from blotter.operators.components import connected_components
+from blotter.operators.components import sized_components
 from blotter.operators.incidents import dated
 from blotter.operators.joins import lookup_join
-from blotter.operators.proximity import PointIndex, within_sql
+from blotter.operators.linkage import Closeness
+from blotter.operators.proximity import Lag, PointIndex, within_sql
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize
 
@@ -42,24 +43,17 @@ def near_repeat_table(
     """
     events = materialize(_events(incidents).distinct())
     repeated_ids = events.groupBy("id", "primary_type").count().where("count > 1").drop("count")
-    within_ids = lookup_join(events, repeated_ids, ["id", "primary_type"], "left_semi")
-    scoped = events.selectExpr("*", "1 AS sign", "0L AS scope").union(within_ids.selectExpr("*", "-1", "id"))
-
-    keys, longest = ["primary_type", "sign", "scope"], day_bands[-1]
-    days = _address_days(scoped, keys)
-    in_order = f"near_day - day BETWEEN 0 AND {longest} AND (near_day > day OR x < near_x OR (x = near_x AND y <= near_y))"
-    pairs = _followers(days, keys, distance_bands[-1], "day", longest, F.expr(in_order))
-
-    distance_band = " ".join(f"WHEN {within_sql(metres)} THEN {metres}" for metres in distance_bands)
-    measured = pairs.selectExpr(
-        "*", "near_day - day AS gap", f"CASE WHEN x = near_x AND y = near_y THEN 0 {distance_band} END AS distance_band"
-    ).selectExpr("*", "if(distance_band = 0 AND gap = 0, n * (n - 1) div 2, n * near_n) AS all_pairs")
-    # Only days that lie exactly a band's limit apart have pairs on both sides of that limit.
-    at_limit = f"gap IN ({', '.join(map(str, day_bands))})"
-    split = measured.selectExpr("*", f"if({at_limit}, {_NO_LATER_ON_THE_CLOCK}, all_pairs) AS sooner")
-    both = f"stack(2, {_band('gap', day_bands)}, sooner, {_band('gap + 1', day_bands)}, all_pairs - sooner) AS (day_band, pairs)"
-    cells = split.selectExpr("primary_type", "distance_band", "sign", both).where("day_band IS NOT NULL")
-    return cells.groupBy("primary_type", "distance_band", "day_band").agg(F.expr("sum(sign * pairs) AS pairs")).where("pairs > 0")
+    added = events.selectExpr("*", "1 AS sign", "0L AS scope")
+    subtracted = lookup_join(events, repeated_ids, ["id", "primary_type"]).selectExpr("*", "-1 AS sign", "id AS scope")
+
+    keys = ["primary_type", "sign", "scope"]
+    days = PointIndex.build(_address_days(added.unionByName(subtracted), keys), distance_bands[-1], keys)
+    each_pair_once = F.expr("day < near_day OR x < near_x OR (x = near_x AND y <= near_y)")
+    day_pairs = days.search(days.points.table, each_pair_once, Lag("day", 0, day_bands[-1]))
+
+    banded = _by_day_band(_with_distance_band(day_pairs, distance_bands), day_bands)
+    table = banded.groupBy("primary_type", "distance_band", "day_band").agg(F.expr("sum(sign * pairs) AS pairs"))
+    return table.where("pairs > 0")
 
 
 def near_repeat_chains(incidents: DataFrame, radius_m: float = 200, days: int = 7) -> DataFrame:
@@ -70,18 +64,12 @@ def near_repeat_chains(incidents: DataFrame, radius_m: float = 200, days: int =
     span = days * SECONDS_PER_DAY
     events = _events(incidents).selectExpr("*", f"floor(second / {span}) AS period")
     keys = ["primary_type", "x", "y", "period"]
-    # All incidents of one address and period are linked, so their least id stands for them.
-    visits = materialize(
-        events.groupBy(*keys).agg(
-            F.expr("min(id) AS a"), F.expr("max(id) AS last_id"), F.expr("min(second) AS first"), F.expr("max(second) AS last")
-        )
-    )
-    shared = lookup_join(events, visits.where("a < last_id").select(*keys, "a"), keys).selectExpr("a", "id AS b")
-    in_time = F.expr(f"near_first - last <= {span} AND (first < near_first OR (first = near_first AND a < near_a))")
-    near = _followers(visits.drop("last_id"), ["primary_type"], radius_m, "period", 1, in_time).selectExpr("a", "near_a AS b")
-
-    members = connected_components(shared.union(near).where("a != b")).toDF("id", "chain_id")
-    return lookup_join(members, members.groupBy("chain_id").agg(F.count("*").alias("chain_size")), ["chain_id"])
+    # All incidents of one address and period are linked, so their least id stands for them as ``node``.
+    figures = ("min(id) AS node", "max(id) AS last_id", "min(second) AS first", "max(second) AS last")
+    visits = materialize(events.groupBy(*keys).agg(*map(F.expr, figures)))
+    within_visits = lookup_join(events, visits.where("node < last_id").select(*keys, "node"), keys).select("node", "id")
+    between_visits = Closeness(radius_m, ["primary_type"], span).links(visits.drop("last_id"))
+    return sized_components(between_visits.union(within_visits).where("a != b")).toDF("id", "chain_id", "chain_size")
 
 
 def run_near_repeat_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +90,32 @@ def _events(incidents: DataFrame) -> DataFrame:
 def _address_days(events: DataFrame, keys: list[str]) -> DataFrame:
     """Per address and day, the number ``n`` of events and their ``clock``: at most one count per second of the day."""
     address_day = [*keys, "x", "y", "day"]
-    timed = events.selectExpr(*keys, "x", "y", f"floor(second / {SECONDS_PER_DAY}) AS day", f"int(pmod(second, {SECONDS_PER_DAY})) AS second")
+    timed = events.selectExpr(
+        *keys, "x", "y", f"floor(second / {SECONDS_PER_DAY}) AS day", f"int(pmod(second, {SECONDS_PER_DAY})) AS second"
+    )
     moments = timed.groupBy(*address_day, "second").agg(F.count("*").alias("n"))
     return moments.groupBy(*address_day).agg(F.expr("sum(n) AS n"), F.expr("collect_list(struct(second, n)) AS clock"))
 
 
-def _followers(rows: DataFrame, keys: list[str], radius_m: float, time: str, ahead: int, condition: Column) -> DataFrame:
-    """Pair each row with the nearby ones that meet ``condition``, which implies a ``time`` at most ``ahead`` later."""
-    own, farthest = (f"int(floor(({time} + {step}) / {2 * ahead}))" for step in (0, ahead))
-    index = PointIndex.build(rows.selectExpr("*", f"{own} AS era"), radius_m, [*keys, "era"])
-    return index.search(index.points.table.withColumn("era", F.expr(f"explode(sequence(era, {farthest}))")), condition)
+def _with_distance_band(pairs: DataFrame, limits: Sequence[int]) -> DataFrame:
+    bands = " ".join(f"WHEN {within_sql(metres)} THEN {metres}" for metres in limits)
+    return pairs.selectExpr("*", f"CASE WHEN x = near_x AND y = near_y THEN 0 {bands} END AS distance_band")
 
 
-def _band(value: str, limits: Sequence[int]) -> str:
-    return "CASE " + " ".join(f"WHEN {value} <= {limit} THEN {limit}" for limit in limits) + " END"
+def _by_day_band(day_pairs: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Divide the incident ``pairs`` of two address-days among the values of ``day_band``.
+
+    They all fall in one band, unless the days are exactly a band's limit apart. Then the clock decides.
+    """
+
+    def band(days: str) -> str:
+        return "CASE " + " ".join(f"WHEN {days} <= {limit} THEN {limit}" for limit in limits) + " END"
+
+    at_limit = f"gap IN ({', '.join(map(str, limits))})"
+    return (
+        day_pairs.selectExpr("*", "near_day - day AS gap")
+        .selectExpr("*", "if(distance_band = 0 AND gap = 0, n * (n - 1) div 2, n * near_n) AS total")
+        .selectExpr("*", f"if({at_limit}, {_NO_LATER_ON_THE_CLOCK}, total) AS sooner")
+        .selectExpr("*", f"stack(2, {band('gap')}, sooner, {band('gap + 1')}, total - sooner) AS (day_band, pairs)")
+        .where("day_band IS NOT NULL")
+    )

@@ -81,19 +81,24 @@ def _busy_windows(counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
         f"sum(n) OVER ({place} ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS place_total",
         *(f"sum(n) OVER ({place} ORDER BY week RANGE {length - 1} PRECEDING) AS last_{length}" for length in lengths),
     )
-    by_length = f"stack({len(lengths)}, {', '.join(f'{length}, last_{length}' for length in lengths)}) AS (weeks, incidents)"
+    pairs = ", ".join(f"{length}, last_{length}" for length in lengths)
+    by_length = f"stack({len(lengths)}, {pairs}) AS (weeks, incidents)"
     return sums.selectExpr(*_WINDOW[:-1], "place_total", by_length).where(F.col("incidents") >= _LEAST_INCIDENTS)
 
 
 def _period_totals(counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    weekly = counts.groupBy("week").agg(F.sum("incidents").alias("n")).withColumn("weeks", F.explode(F.lit(list(lengths))))
+    weekly = (
+        counts.groupBy("week").agg(F.sum("incidents").alias("n")).withColumn("weeks", F.explode(F.lit(list(lengths))))
+    )
     ends = weekly.selectExpr("n", "weeks", "explode(sequence(week, week + weeks - 1)) AS week")
     return ends.groupBy("week", "weeks").agg(F.sum("n").alias("period_total"))
 
 
 def _strongest(signals: DataFrame) -> DataFrame:
     """The signals that are the least likely one in every cell and week that they cover."""
-    ranked = signals.selectExpr("struct(*) AS signal", f"struct(p_value, {', '.join(_WINDOW)}) AS strength", "cell_x", "cell_y")
+    ranked = signals.selectExpr(
+        "struct(*) AS signal", f"struct(p_value, {', '.join(_WINDOW)}) AS strength", "cell_x", "cell_y"
+    )
     covered = to_cells_around(ranked).where("is_own OR signal.radius = 1").selectExpr(
         "*", "explode(sequence(signal.week - signal.weeks + 1, signal.week)) AS week"
     )

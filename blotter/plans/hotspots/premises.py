@@ -15,7 +15,9 @@ from blotter.operators.proximity import PointIndex, within_sql
 from blotter.sources.parquet import load_table
 
 
-def premises_radius_counts(incidents: DataFrame, premises: DataFrame, inner_m: int = 50, outer_m: int = 200) -> DataFrame:
+def premises_radius_counts(
+    incidents: DataFrame, premises: DataFrame, inner_m: int = 50, outer_m: int = 200
+) -> DataFrame:
     """Per premises with an entrance, the incidents within both distances of it and the arrests within the outer."""
     located = premises.where(on_globe()).select("premises_id", "kind", "x", "y")
     near = PointIndex.build(located.select("x", "y").distinct(), outer_m).search(sites(incidents))
@@ -33,7 +35,9 @@ def nearest_premises(
     """For each incident location, the ``count`` nearest premises of the given kinds, however far away."""
     candidates = premises.where(on_globe() & F.col("kind").isin(*kinds)).select("premises_id", "kind", "x", "y")
     nearest = nearest_neighbours(sites(incidents).drop("arrests"), candidates, count, "premises_id")
-    return nearest.selectExpr("x", "y", "nearness", "near_premises_id AS premises_id", "near_kind AS kind", "distance_m", "incidents")
+    return nearest.selectExpr(
+        "x", "y", "nearness", "near_premises_id AS premises_id", "near_kind AS kind", "distance_m", "incidents"
+    )
 
 
 def run_premises_radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:

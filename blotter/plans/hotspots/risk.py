@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sums
 from blotter.functions.times import as_day, midnight
 from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
 from blotter.operators.ordered import WHOLE_TABLE
@@ -32,19 +33,25 @@ _CELL = ["cell_x", "cell_y"]
 _MAX_STEPS = 50
 
 
-def self_exciting_forecast(incidents: DataFrame, cells_per_degree: int = 400, as_of: str | dt.date | None = None) -> DataFrame:
+def self_exciting_forecast(
+    incidents: DataFrame, cells_per_degree: int = 400, as_of: str | dt.date | None = None
+) -> DataFrame:
     """The cells in and around those with incidents, ranked by ``expected`` incidents in the week from ``week_start``.
 
     ``expected`` is ``background`` plus what recent incidents have ``triggered``. The week starts on ``as_of``,
     from which day on no incident is looked at, or else on the day after the last incident.
     """
-    known = dated(incidents) if as_of is None else dated(incidents).where(F.col("occurred_at") < midnight(as_day(as_of)))
+    known = (
+        dated(incidents) if as_of is None else dated(incidents).where(F.col("occurred_at") < midnight(as_day(as_of)))
+    )
     daily = count_incidents(with_cell(known, cells_per_degree), *_CELL, F.expr("unix_date(date(occurred_at)) AS day"))
     counts, history = materialize_with_totals(daily, first=F.min("day"), last=F.max("day"), total=F.sum("incidents"))
     start = (history["last"] or 0) + 1 if as_of is None else (as_day(as_of) - dt.date(1970, 1, 1)).days
     days = max(1, start - (history["first"] or 0))
 
-    felt = to_cells_around(counts).selectExpr(*_CELL, "day", "if(is_own, incidents, 0) AS own", "if(is_own, 0, incidents) AS around")
+    felt = to_cells_around(counts).selectExpr(
+        *_CELL, "day", "if(is_own, incidents, 0) AS own", "if(is_own, 0, incidents) AS around"
+    )
     outlook, size = materialize_with_totals(_next_week(felt, start, days), cells=F.count("*"))
     even_level = (history["total"] or 0) / max(size["cells"], 1) / days
     weights = _fit(materialize(_occupied_days(felt, even_level, days)), history["total"] or 0)
@@ -70,7 +77,7 @@ def _occupied_days(felt: DataFrame, even_level: float, days: int) -> DataFrame:
 
     Over all cells and days, every term adds up to about the number of incidents.
     """
-    daily = felt.groupBy(*_CELL, "day").agg(*(F.sum(reach).alias(reach) for reach in _REACHES))
+    daily = felt.groupBy(*_CELL, "day").agg(*sums(*_REACHES))
     cell = "PARTITION BY cell_x, cell_y ORDER BY day"
     ever = f"{cell} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     recent = (
@@ -104,10 +111,14 @@ def _fit(occupied: DataFrame, total: int) -> np.ndarray:
     weights = np.full(len(_TERMS), 1 / len(_TERMS))
     for _ in range(_MAX_STEPS if total else 0):
         rate = " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(weights, _TERMS))
-        shares = occupied.selectExpr("*", f"{rate} AS rate").selectExpr("own", *(f"{term} / rate AS {term}" for term in _TERMS))
+        shares = occupied.selectExpr("*", f"{rate} AS rate").selectExpr(
+            "own", *(f"{term} / rate AS {term}" for term in _TERMS)
+        )
         slopes = ", ".join(f"sum(own * {term})" for term in _TERMS)
         curvatures = ", ".join(f"sum(own * {min(a, b)} * {max(a, b)})" for a in _TERMS for b in _TERMS)
-        slope, curvature = (np.array(sums) / total for sums in shares.selectExpr(f"array({slopes})", f"array({curvatures})").first())
+        slope, curvature = (
+            np.array(sums) / total for sums in shares.selectExpr(f"array({slopes})", f"array({curvatures})").first()
+        )
         updated = _newton_step(weights, slope - 1, curvature.reshape(len(_TERMS), -1))
         weights, change = updated, np.abs(updated - weights).max()
         if change < 1e-3:

@@ -48,7 +48,11 @@ class IncrementalTable:
     def ledger(self) -> DataFrame:
         """One row per loaded export. Its ``records`` are ``malformed``, ``no_point``, ``no_zone`` or ``loaded``."""
         paths = [f"{self._loads.path_of(number)}/_ledger/entries" for number in self._loads.numbers()]
-        return self._spark.read.schema(_LEDGER_SCHEMA).parquet(*paths) if paths else empty_table(self._spark, _LEDGER_SCHEMA)
+        return (
+            self._spark.read.schema(_LEDGER_SCHEMA).parquet(*paths)
+            if paths
+            else empty_table(self._spark, _LEDGER_SCHEMA)
+        )
 
     def load_new_exports(self, landing_path: str, exports_per_load: int = EXPORTS_PER_LOAD) -> int:
         """Load all exports that the ledger lacks, in loads of bounded size, and return their number."""
@@ -73,11 +77,17 @@ class IncrementalTable:
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         raw = read_lines(self._spark, [literal_path(path) for path in paths])
         split = split_export_lines(raw.select(_export_name(path, landing).alias("file_name"), LINE), self._header)
-        records = materialize(typed_projection(split, {"file_name": "string", "well_formed": "boolean", **INCIDENT_TYPES}))
-        listing = self._spark.read.format("binaryFile").load([literal_path(path) for path in paths], recursiveFileLookup=True)
+        records = materialize(
+            typed_projection(split, {"file_name": "string", "well_formed": "boolean", **INCIDENT_TYPES})
+        )
+        listing = self._spark.read.format("binaryFile").load(
+            [literal_path(path) for path in paths], recursiveFileLookup=True
+        )
         exports = listing.select(_export_name(F.col("path"), landing).alias("file_name"))
         with self._loads.publishing() as pending:
-            self._index.join(require_coordinates(records.select(*INCIDENT_TYPES))).write.parquet(pending, compression="snappy")
+            self._index.join(
+                require_coordinates(records.select(*INCIDENT_TYPES))
+            ).write.parquet(pending, compression="snappy")
             self._account(records, exports).write.parquet(f"{pending}/_ledger/entries")
 
     def _account(self, records: DataFrame, exports: DataFrame) -> DataFrame:

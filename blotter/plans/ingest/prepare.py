@@ -41,7 +41,9 @@ def prepare_incidents(records: DataFrame, zones: DataFrame) -> DataFrame:
     return tag_with_zone(typed_incidents(records), zones)
 
 
-def write_prepared(spark: SparkSession, csv_path: str, zones_path: str, output_path: str, header: str | None = None) -> DataFrame:
+def write_prepared(
+    spark: SparkSession, csv_path: str, zones_path: str, output_path: str, header: str | None = None
+) -> DataFrame:
     """Prepare CSV exports against zipped zone shapefiles and overwrite ``output_path`` with the result.
 
     The rows are returned as read back, after their stored schema was checked.

@@ -35,7 +35,10 @@ def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:
     unchanged, each with its reason.
     """
     routed = with_rejection_reason(split_export_lines(lines)).withColumns(
-        {LINE: F.expr(f"if(reason IS NULL, NULL, {LINE})"), "outcome": F.expr("if(reason IS NULL, 'accepted', 'quarantined')")}
+        {
+            LINE: F.expr(f"if(reason IS NULL, NULL, {LINE})"),
+            "outcome": F.expr("if(reason IS NULL, 'accepted', 'quarantined')"),
+        }
     )
     stored = create_table(routed, output_path, ["outcome"]).where("outcome = 'quarantined'")
     return stored.select(*lines.drop(LINE).columns, "reason", LINE)

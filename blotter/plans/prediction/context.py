@@ -38,10 +38,15 @@ def context_arrest_model(incidents: DataFrame, first_test_year: int = FIRST_TEST
     examples = weighted_examples(rows.where(~is_test), *CONTEXT)
     text_model = fit_text_model(examples, STEADY)
 
-    stages = [hasher("context", "context_counts", _CONTEXT_BUCKETS), VectorAssembler(inputCols=["log_odds", "context_counts"], outputCol="features")]
+    stages = [
+        hasher("context", "context_counts", _CONTEXT_BUCKETS),
+        VectorAssembler(inputCols=["log_odds", "context_counts"], outputCol="features"),
+    ]
     features = PipelineModel(stages).transform(_with_text_odds(text_model, examples))
     training_rows = examples.agg(F.sum("weight")).first()[0] or 1
-    regression = fit_logistic(features, Settings(penalty=_SHRINKAGE / training_rows, max_iterations=25), standardization=False)
+    regression = fit_logistic(
+        features, Settings(penalty=_SHRINKAGE / training_rows, max_iterations=25), standardization=False
+    )
 
     scored = predict(PipelineModel([*stages, regression]), _with_text_odds(text_model, rows.where(is_test)))
     return scored.selectExpr("id", "date_text", "label", "text_probability", "probability AS context_probability")

@@ -7,9 +7,10 @@ most often seen with, and without any known word the commonest type of all is ta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import leading_value
 from blotter.operators.incidents import with_year
 from blotter.operators.joins import lookup_join
 from blotter.operators.projection import with_totals
@@ -19,14 +20,16 @@ from blotter.workspace import materialize
 
 
 def impute_primary_type(incidents: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
-    """A ``predicted_type`` for described incidents without a type (``fill``) and, as a check, for recent ones (``test``).
+    """A ``predicted_type`` for described incidents that lack a type (``fill``) or are recent (``test``).
 
     Only typed incidents from before ``first_test_year`` are learnt from.
     """
     role = f"""CASE WHEN primary_type IS NULL THEN 'fill' WHEN occurred_year >= {int(first_test_year)} THEN 'test'
         WHEN occurred_year IS NOT NULL THEN 'train' END AS row_role"""
     rows = with_year(incidents.where("description IS NOT NULL")).selectExpr("*", role, "lower(description) AS wording")
-    wordings = materialize(rows.groupBy("wording", F.expr("if(row_role = 'train', primary_type, NULL) AS type")).count())
+    wordings = materialize(
+        rows.groupBy("wording", F.expr("if(row_role = 'train', primary_type, NULL) AS type")).count()
+    )
     scored = lookup_join(rows.where("row_role != 'train'"), _suggestions(wordings), ["wording"])
     return scored.select("id", "description", "primary_type", "row_role", "predicted_type")
 
@@ -39,25 +42,20 @@ def run_impute_primary_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def _suggestions(wordings: DataFrame) -> DataFrame:
     """A type for each wording, from counts per wording and ``type``, which is null outside training."""
     training = wordings.where("type IS NOT NULL")
-    seen = wordings.groupBy("wording").agg(_leading_type("count").alias("own_type"))
+    seen = wordings.groupBy("wording").agg(leading_value("type", "count").alias("own_type"))
 
     word_types = _words(training).groupBy("word", "type").agg(F.sum("count").alias("count"))
     # A vote is the squared share of the word's leading type, in millionths so that sums don't depend on order.
     certainty = F.expr("bigint(1e6 * pow(max(count) / (sum(count) + 1), 2)) AS vote")
-    votes = word_types.groupBy("word").agg(_leading_type("count").alias("type"), certainty)
+    votes = word_types.groupBy("word").agg(leading_value("type", "count").alias("type"), certainty)
     ballots = lookup_join(_words(seen.where("own_type IS NULL")), votes, ["word"])
     tallies = ballots.groupBy("wording", "type").agg(F.sum("vote").alias("votes"))
-    elected = tallies.groupBy("wording").agg(_leading_type("votes").alias("voted_type"))
+    elected = tallies.groupBy("wording").agg(leading_value("type", "votes").alias("voted_type"))
 
     overall = training.groupBy("type").agg(F.sum("count").alias("count"))
-    options = with_totals(seen.join(elected, "wording", "left"), overall, usual_type=_leading_type("count"))
+    options = with_totals(seen.join(elected, "wording", "left"), overall, usual_type=leading_value("type", "count"))
     return options.selectExpr("wording", "coalesce(own_type, voted_type, usual_type) AS predicted_type")
 
 
 def _words(wordings: DataFrame) -> DataFrame:
     return wordings.selectExpr("*", r"explode(array_distinct(array_remove(split(wording, r'[\s\h]+'), ''))) AS word")
-
-
-def _leading_type(amount: str) -> Column:
-    """The non-null type with the greatest amount, and of equals the least."""
-    return F.expr(f"min(if(type IS NULL, NULL, struct(-{amount}, type))).type")

@@ -17,7 +17,11 @@ def token_arrest_counts(incidents: DataFrame) -> DataFrame:
 
     Each distinct wording is tokenized once.
     """
-    wordings = valid_label_filter(incidents).groupBy(*TEXT_COLUMNS).agg(F.count("*").alias("n"), arrest_count().alias("arrests"))
+    wordings = (
+        valid_label_filter(incidents)
+        .groupBy(*TEXT_COLUMNS)
+        .agg(F.count("*").alias("n"), arrest_count().alias("arrests"))
+    )
     both = "stack(2, tokens, false, array_distinct(tokens), true) AS (listed, once)"
     tokens = tokenize(with_text(wordings)).selectExpr("n", "arrests", both).selectExpr("*", "explode(listed) AS token")
     return tokens.groupBy("token").agg(

@@ -54,7 +54,10 @@ def report_outcome_prediction(spark: SparkSession, incidents_path: str) -> Outco
     outcome = outcome_prediction(read_prepared(spark, incidents_path))
     prediction_preview(outcome.scored.where("split = 'test'")).show(truncate=False)
     metrics = outcome.metrics.first()
-    print(f"Trained in {outcome.training_seconds:.1f} s; precision {metrics.test_precision:.4f}, recall {metrics.test_recall:.4f}")
+    print(
+        f"Trained in {outcome.training_seconds:.1f} s;",
+        f"precision {metrics.test_precision:.4f}, recall {metrics.test_recall:.4f}",
+    )
     return outcome
 
 

@@ -21,7 +21,7 @@ _BACKTEST_COUNTS = "test_year int, train_rows bigint, test_rows bigint, positive
 
 
 def scored_later_years(incidents: DataFrame, first_test_year: int, *columns: str) -> DataFrame:
-    """The later years' distinct wordings, labels and ``columns`` with their ``weight``, scored by a model of the earlier."""
+    """The later years' weighted examples, kept apart by ``columns`` and scored by a model of the earlier years."""
     rows = dated(labelled(incidents)).withColumn("is_test", F.col("occurred_year") >= first_test_year)
     test_only = (f"if(is_test, {name}, NULL) AS {name}" for name in columns)
     examples = weighted_examples(rows.selectExpr(*TEXT_COLUMNS, "label", "is_test", *test_only), "is_test", *columns)
@@ -32,9 +32,13 @@ def threshold_curve(incidents: DataFrame, first_test_year: int = FIRST_TEST_YEAR
     """The confusion counts, precision and recall when arrest is predicted from each whole percentage upward."""
     nearest = "rint(probability * 100)"
     reached = F.expr(f"int({nearest}) - int(probability < {nearest} / 100) AS reached")
-    steps = scored_later_years(incidents, first_test_year).groupBy(reached, "label").agg(F.sum("weight").alias("weight"))
+    steps = (
+        scored_later_years(incidents, first_test_year).groupBy(reached, "label").agg(F.sum("weight").alias("weight"))
+    )
     histogram = steps.agg(F.expr("collect_list(struct(reached, label, weight)) AS steps"))
-    thresholds = histogram.selectExpr("steps", "explode(sequence(0, 100)) AS threshold_pct").selectExpr("threshold_pct", "inline_outer(steps)")
+    thresholds = histogram.selectExpr(
+        "steps", "explode(sequence(0, 100)) AS threshold_pct"
+    ).selectExpr("threshold_pct", "inline_outer(steps)")
     decided = thresholds.selectExpr("*", "double(reached >= threshold_pct) AS prediction")
     return with_precision_and_recall(decided.groupBy("threshold_pct").agg(*confusion_counts("weight")))
 
@@ -42,7 +46,9 @@ def threshold_curve(incidents: DataFrame, first_test_year: int = FIRST_TEST_YEAR
 def model_errors_by_zone(incidents: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Each zone's confusion counts, recall and false alarm rate, to show whether the model wrongs some places."""
     zones = scored_later_years(incidents, first_test_year, "zip_code").groupBy("zip_code")
-    counts = zones.agg(*confusion_counts("weight"), F.expr("sum(weight * probability) / sum(weight) AS mean_probability"))
+    counts = zones.agg(
+        *confusion_counts("weight"), F.expr("sum(weight * probability) / sum(weight) AS mean_probability")
+    )
     rates = (rate("tp", "positives").alias("test_recall"), rate("fp", "negatives").alias("false_alarm_rate"))
     return counts.select(*counts.columns[:-1], *rates, "mean_probability")
 
@@ -59,7 +65,9 @@ def yearly_backtest(incidents: DataFrame, test_years: Sequence[int] = range(2016
         return counts.selectExpr(str(year), f"{earlier}L", "positives + negatives", "positives", "tp", "fp")
 
     spark = incidents.sparkSession
-    results = concurrently(spark, test, [year for year in test_years if year in rows_by_year and year > min(rows_by_year)])
+    results = concurrently(
+        spark, test, [year for year in test_years if year in rows_by_year and year > min(rows_by_year)]
+    )
     return with_precision_and_recall(functools.reduce(DataFrame.union, results, empty_table(spark, _BACKTEST_COUNTS)))
 
 

@@ -30,7 +30,9 @@ def offense_code_audit(incidents: DataFrame, offense_codes: DataFrame) -> DataFr
         .groupBy("iucr", F.expr(status))
         .agg(F.sum("incidents").alias("incidents"), F.count("*").alias("wordings"))
     )
-    return used.join(offense_codes.select("iucr"), "iucr", "full").fillna({"status": "unused", "incidents": 0, "wordings": 0})
+    return used.join(offense_codes.select("iucr"), "iucr", "full").fillna(
+        {"status": "unused", "incidents": 0, "wordings": 0}
+    )
 
 
 def area_code_audit(incidents: DataFrame, areas: DataFrame) -> DataFrame:
@@ -41,10 +43,15 @@ def area_code_audit(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     reported = [F.col(column).cast("string").alias(f"{layer}_code") for layer, column in LAYER_COLUMNS.items()]
     reports = count_incidents(incidents, "x", "y", *reported)
     index = ShapeIndex.build(areas.where(F.col("layer").isin(*LAYER_COLUMNS)).select("layer", "area_code", "rings"))
-    agreement = [F.expr(f"max(if(layer = '{layer}', area_code = {layer}_code, NULL)) AS {layer}_agrees") for layer in LAYER_COLUMNS]
+    agreement = [
+        F.expr(f"max(if(layer = '{layer}', area_code = {layer}_code, NULL)) AS {layer}_agrees")
+        for layer in LAYER_COLUMNS
+    ]
     checked = index.left_join(reports).groupBy(*reports.columns).agg(*agreement)
     triples = ", ".join(f"'{layer}', {layer}_code, {layer}_agrees" for layer in LAYER_COLUMNS)
-    by_layer = checked.selectExpr("incidents", f"stack({len(LAYER_COLUMNS)}, {triples}) AS (layer, reported_code, agrees)")
+    by_layer = checked.selectExpr(
+        "incidents", f"stack({len(LAYER_COLUMNS)}, {triples}) AS (layer, reported_code, agrees)"
+    )
     status = """CASE WHEN reported_code IS NULL THEN 'missing' WHEN agrees IS NULL THEN 'uncovered'
         WHEN agrees THEN 'agrees' ELSE 'differs' END AS status"""
     return by_layer.groupBy("layer", "reported_code", F.expr(status)).agg(F.sum("incidents").alias("incidents"))

@@ -1,6 +1,7 @@
 WITH reports AS (
     SELECT id, x, y, primary_type, occurred_at,
-           nullif(translate(trim(case_number, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS case_key
+           nullif(translate(trim(case_number, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+               '') AS case_key
     FROM {{timed_incidents}}
 ),
 matches AS (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import ascii_upper, is_blank
 from blotter.functions.times import epoch_seconds
-from blotter.operators.components import connected_components
+from blotter.operators.components import sized_components
 from blotter.operators.incidents import dated
 from blotter.operators.joins import Lookup, lookup_join
 from blotter.sources.parquet import load_table
@@ -26,11 +26,14 @@ def duplicate_reports(incidents: DataFrame) -> DataFrame:
     Every match is a row here, so a case shared by n ids gives n(n-1)/2 rows; :func:`duplicate_groups` stays
     linear. Only keys that several ids share are paired, and a crowded one is spread over many tasks.
     """
+    # Rows at most one slot apart meet in the later of their slots.
     scenes = _scenes(incidents).withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-    by_case = _matching_ids(_cases(incidents), ["case_key"], "true").selectExpr("*", "true AS by_case")
-    by_scene = _matching_ids(scenes, _SCENE, f"abs(second - other_second) <= {SCENE_SECONDS}").selectExpr("*", "false AS by_case")
-    matches = by_case.unionByName(by_scene).groupBy("id_a", "id_b")
-    return matches.agg(F.expr("bool_or(by_case) AS same_case"), F.expr("bool_or(NOT by_case) AS same_scene"))
+    by_scene = _matching_ids(scenes, _SCENE, f"abs(second - other_second) <= {SCENE_SECONDS}")
+    by_case = _matching_ids(_cases(incidents), ["case_key"], "true")
+    matches = by_case.selectExpr("*", "true AS by_case").union(by_scene.selectExpr("*", "false"))
+    return matches.groupBy("id_a", "id_b").agg(
+        F.expr("bool_or(by_case) AS same_case"), F.expr("bool_or(NOT by_case) AS same_scene")
+    )
 
 
 def duplicate_groups(incidents: DataFrame) -> DataFrame:
@@ -39,19 +42,10 @@ def duplicate_groups(incidents: DataFrame) -> DataFrame:
     Groups follow matches through any number of steps. Each id is linked only to the least id of its case or
     half-hour slot, and neighbouring slots by their closest times, so no pairs are listed.
     """
-    cases, scenes = _cases(incidents), materialize(_scenes(incidents))
-    slots = materialize(
-        scenes.groupBy(*_SCENE).agg(*(F.expr(f"{pick}({name}) AS {pick}_{name}") for pick in ("min", "max") for name in ("id", "second")))
-    )
-    following = slots.selectExpr("x", "y", "primary_type", "slot - 1 AS slot", "min_id AS id", "min_second AS next_second")
-    links = [
-        lookup_join(cases, _contested(cases, ["case_key"]), ["case_key"]),
-        lookup_join(scenes, slots.where("min_id < max_id").select(*_SCENE, "min_id"), _SCENE),
-        slots.join(following, list(_SCENE)).where(f"next_second - max_second <= {SCENE_SECONDS}"),
-    ]
-    first, second, third = (part.where("id != min_id").selectExpr("id AS a", "min_id AS b") for part in links)
-    members = connected_components(first.union(second).union(third)).toDF("id", "keep_id")
-    return lookup_join(members, members.groupBy("keep_id").agg(F.count("*").alias("group_size")), ["keep_id"])
+    cases = _cases(incidents)
+    by_case = lookup_join(cases, _contested(cases, ["case_key"]), ["case_key"]).select("id", "min_id")
+    links = by_case.union(_scene_links(materialize(_scenes(incidents)))).toDF("a", "b")
+    return sized_components(links.where("a != b")).toDF("id", "keep_id", "group_size")
 
 
 def run_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +69,16 @@ def _scenes(incidents: DataFrame) -> DataFrame:
     return timed.selectExpr("*", f"floor(second / {SCENE_SECONDS}) AS slot")
 
 
+def _scene_links(scenes: DataFrame) -> DataFrame:
+    """Link each ``id`` to the ``min_id`` of its slot, and that to the slot before if their closest times match."""
+    figures = ("min(id) AS min_id", "max(id) AS max_id", "min(second) AS first", "max(second) AS last")
+    slots = materialize(scenes.groupBy(*_SCENE).agg(*map(F.expr, figures)))
+    within = lookup_join(scenes, slots.where("min_id < max_id").select(*_SCENE, "min_id"), _SCENE)
+    following = slots.selectExpr("x", "y", "primary_type", "slot - 1 AS slot", "min_id AS id", "first AS next_first")
+    across = slots.join(following, list(_SCENE)).where(f"next_first - last <= {SCENE_SECONDS}")
+    return within.select("id", "min_id").union(across.select("id", "min_id"))
+
+
 def _contested(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several ids share, each with its ``min_id``."""
     ids = rows.groupBy(*keys).agg(F.min("id").alias("min_id"), F.max("id").alias("max_id"))
@@ -84,4 +88,6 @@ def _contested(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _matching_ids(rows: DataFrame, keys: Sequence[str], test: str) -> DataFrame:
     rivals = Lookup.of(lookup_join(rows, _contested(rows, keys), keys, "left_semi").distinct())
     others = rivals.table.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
-    return rivals.join(others, keys, condition=F.expr(f"id < other_id AND {test}")).selectExpr("id AS id_a", "other_id AS id_b")
+    return rivals.join(
+        others, keys, condition=F.expr(f"id < other_id AND {test}")
+    ).selectExpr("id AS id_a", "other_id AS id_b")

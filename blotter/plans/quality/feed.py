@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import leading_amount, leading_value
 from blotter.functions.casts import parse_decimal
 from blotter.operators.deliveries import with_update_time
 from blotter.operators.incidents import with_time
@@ -18,7 +19,7 @@ from blotter.workspace import scratch_path
 
 # What breaks each rule. A test that comes out null isn't a breach.
 RULES = {
-    "bad_point": "point_x + point_y IS NULL OR abs(point_x) > 180 OR abs(point_y) > 90 OR (point_x = 0 AND point_y = 0)",
+    "bad_point": "lon + lat IS NULL OR abs(lon) > 180 OR abs(lat) > 90 OR (lon = 0 AND lat = 0)",
     "bad_time": "occurred_at IS NULL",
     "updated_before_time": "updated_at < occurred_at",
     "year_mismatch": "occurred_at IS NOT NULL AND NOT year_text <=> substr(date_text, 7, 4)",
@@ -48,7 +49,7 @@ def typed_deliveries(feed: DataFrame) -> DataFrame:
 def with_broken_rules(feed: DataFrame, offense_codes: DataFrame) -> DataFrame:
     """Add ``broken_rules``: which of :data:`RULES` keep a delivery from serving the reports and the classifier."""
     coded = lookup_join(feed, offense_codes.selectExpr("iucr", "true AS listed"), ["iucr"], "left")
-    read = with_computed(with_update_time(with_time(coded)), point_x=parse_decimal("x"), point_y=parse_decimal("y"))
+    read = with_computed(with_update_time(with_time(coded)), lon=parse_decimal("x"), lat=parse_decimal("y"))
     breaches = ", ".join(f"if({test}, array('{rule}'), array())" for rule, test in RULES.items())
     return read.selectExpr(*feed.columns, f"concat({breaches}) AS broken_rules")
 
@@ -62,7 +63,9 @@ def validate_feed(feed: DataFrame, offense_codes: DataFrame, output_path: str) -
     checked = with_broken_rules(feed, offense_codes)
     routed = checked.selectExpr("*", "if(size(broken_rules) = 0, 'clean', 'quarantined') AS outcome")
     quarantined = create_table(routed, f"{output_path}/rows", ["outcome"]).where("outcome = 'quarantined'")
-    failures = quarantined.selectExpr(*(f"count_if(array_contains(broken_rules, '{rule}')) AS {rule}" for rule in RULES))
+    failures = quarantined.selectExpr(
+        *(f"count_if(array_contains(broken_rules, '{rule}')) AS {rule}" for rule in RULES)
+    )
     create_table(failures.unpivot([], list(RULES), "rule", "failures"), f"{output_path}/failures")
     return quarantined.selectExpr("row_id", "explode(broken_rules) AS rule", "id")
 
@@ -71,7 +74,6 @@ def column_profile(df: DataFrame, columns: Sequence[str] = FEED_TEXT_COLUMNS) ->
     """Per text column: its nulls, blanks, distinct values, greatest length and commonest value, from one scan."""
     values = df.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
     names = df.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    top = "min(if(value IS NULL, NULL, struct(-count AS rarity, value)))"
     return (
         values.unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
@@ -80,8 +82,8 @@ def column_profile(df: DataFrame, columns: Sequence[str] = FEED_TEXT_COLUMNS) ->
             F.expr("sum(if(trim(value) = '', count, 0)) AS blanks"),
             F.expr("count(value) AS distinct_values"),
             F.expr("max(length(value)) AS max_length"),
-            F.expr(f"{top}.value AS top_value"),
-            F.expr(f"coalesce(-{top}.rarity, 0) AS top_count"),
+            leading_value("value", "count").alias("top_value"),
+            leading_amount("value", "count").alias("top_count"),
         )
     )
 

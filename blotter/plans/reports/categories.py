@@ -15,6 +15,7 @@ from blotter.workspace import materialize, scratch_path
 
 # Days are summed into runs of 8, 64, 512 and 4096 days.
 _RUN_BITS = (0, 3, 6, 9, 12)
+_RUNS_PER_LONGER_RUN = 8
 
 
 def category_counts(incidents: DataFrame, days: DateRange) -> DataFrame:
@@ -22,7 +23,9 @@ def category_counts(incidents: DataFrame, days: DateRange) -> DataFrame:
     return count_by_category(on_days(incidents, days))
 
 
-def write_category_counts(spark: SparkSession, incidents_path: str, output_path: str, start: str, end: str) -> DataFrame:
+def write_category_counts(
+    spark: SparkSession, incidents_path: str, output_path: str, start: str, end: str
+) -> DataFrame:
     """Deliver the counts between two ``MM/dd/yyyy`` dates as one CSV file, and return them."""
     days = DateRange.of(start, end)
     counts = materialize(category_counts(read_prepared(spark, incidents_path), days))
@@ -51,7 +54,9 @@ def run_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_batch_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts for all stored requests."""
-    return batch_category_counts(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "report_requests"))
+    return batch_category_counts(
+        load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "report_requests")
+    )
 
 
 def _per_run_length(df: DataFrame) -> DataFrame:
@@ -60,14 +65,19 @@ def _per_run_length(df: DataFrame) -> DataFrame:
 
 def _covering_runs(requests: DataFrame) -> DataFrame:
     """Per request, the runs that lie inside its range while the next longer run around them doesn't."""
-    step = _RUN_BITS[1]
-    ranges = requests.where("start_on <= end_on").selectExpr(
-        "request_id", "unix_date(start_on) AS first_day", "unix_date(end_on) + 1 AS end_day"
+    whole_runs = _per_run_length(requests.where("start_on <= end_on")).selectExpr(
+        "request_id",
+        "bits",
+        f"bits = {_RUN_BITS[-1]} AS is_longest",
+        "shiftright(unix_date(start_on) - 1, bits) + 1 AS low",
+        "shiftright(unix_date(end_on) + 1, bits) - 1 AS high",
     )
-    inside = _per_run_length(ranges).selectExpr("*", "-shiftright(-first_day, bits) AS low", "shiftright(end_day, bits) - 1 AS high")
-    at_ends = f"array_union(sequence(low, least(high, low + {2**step})), sequence(greatest(low, high - {2**step}), high))"
-    runs = inside.where("low <= high").selectExpr("*", f"explode(if(bits = {_RUN_BITS[-1]}, sequence(low, high), {at_ends})) AS run")
-    first_sibling = f"shiftleft(shiftright(run, {step}), {step})"
-    return runs.where(f"bits = {_RUN_BITS[-1]} OR {first_sibling} < low OR {first_sibling} + {2**step - 1} > high").select(
-        "request_id", "bits", "run"
+    fan = _RUNS_PER_LONGER_RUN
+    at_ends = f"array_union(sequence(low, least(high, low + {fan})), sequence(greatest(low, high - {fan}), high))"
+    return (
+        whole_runs.where("low <= high")
+        .selectExpr("*", f"explode(if(is_longest, sequence(low, high), {at_ends})) AS run")
+        .selectExpr("*", f"run - pmod(run, {fan}) AS first_sibling")
+        .where(f"is_longest OR first_sibling < low OR first_sibling + {fan - 1} > high")
+        .select("request_id", "bits", "run")
     )

@@ -36,7 +36,8 @@ AREAS_OF_PREMISES = """
     ),
     area_cells AS (
         SELECT area_id, area_code, rings, box, explode(cells) AS cell
-        FROM (SELECT *, ST_Envelope(rings) AS box, ST_ShapeCells(rings, :sizes) AS cells FROM areas WHERE layer = :layer)
+        FROM (SELECT *, ST_Envelope(rings) AS box, ST_ShapeCells(rings, :sizes) AS cells FROM areas)
+        WHERE layer = :layer
     ),
     covered AS (
         SELECT premises_id, area_id, area_code

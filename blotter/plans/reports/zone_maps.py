@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
+from blotter.functions.aggregates import leading_amount, leading_value
 from blotter.operators.filters import Box, DateRange, bbox_filter
 from blotter.operators.incidents import count_by_zone, count_incidents, on_days
 from blotter.operators.spatial_join import attach_geometry
@@ -42,16 +43,17 @@ def read_zone_counts(spark: SparkSession, path: str) -> DataFrame:
 def filtered_zone_map(incidents: DataFrame, zones: DataFrame, days: DateRange, box: Box) -> DataFrame:
     """Per zone record, its polygon and the count and commonest type of its incidents in a box on some days."""
     by_type = count_incidents(on_days(bbox_filter(incidents, box), days), "zip_code", "primary_type")
-    top = "min(if(primary_type IS NULL, NULL, struct(-incidents AS rarity, primary_type)))"
     figures = by_type.groupBy("zip_code").agg(
         F.expr("sum(incidents) AS total_crimes"),
-        F.expr(f"{top}.primary_type AS top_type"),
-        F.expr(f"coalesce(-{top}.rarity, 0) AS top_count"),
+        leading_value("primary_type", "incidents").alias("top_type"),
+        leading_amount("primary_type", "incidents").alias("top_count"),
     )
     return attach_geometry(figures, zones).select("zone_id", *figures.columns, "rings")
 
 
-def write_filtered_zone_map(incidents: DataFrame, zones: DataFrame, days: DateRange, box: Box, output_path: str) -> DataFrame:
+def write_filtered_zone_map(
+    incidents: DataFrame, zones: DataFrame, days: DateRange, box: Box, output_path: str
+) -> DataFrame:
     """Export :func:`filtered_zone_map` as a shapefile and return its figures."""
     mapped = materialize(filtered_zone_map(incidents, zones, days, box))
     shapefile_sink(mapped, output_path)

@@ -45,4 +45,6 @@ def run_shapefile_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building footprints, written as shapefiles by all tasks, read back and measured."""
     footprints = load_table(spark, data_dir, "premises").selectExpr("premises_id AS id", "kind", "rings")
     stored = shapefile_scan(spark, shapefile_sink(footprints, scratch_path(spark, "footprints"), single_file=False))
-    return stored.select("id", "kind", geometry.ring_count().alias("ring_count"), geometry.vertex_count().alias("vertex_count"))
+    return stored.select(
+        "id", "kind", geometry.ring_count().alias("ring_count"), geometry.vertex_count().alias("vertex_count")
+    )

@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT zip_code, arrest = 'true' AS arrested, avg(CAST(arrest = 'true' AS INTEGER)) OVER (PARTITION BY primary_type) AS type_rate
+    SELECT zip_code, arrest = 'true' AS arrested,
+           avg(CAST(arrest = 'true' AS INTEGER)) OVER (PARTITION BY primary_type) AS type_rate
     FROM incidents WHERE arrest IN ('true', 'false')
 )
 SELECT zip_code, count(*) AS incidents, count(*) FILTER (arrested) AS arrests, arrests / count(*) AS arrest_rate,

@@ -36,10 +36,16 @@ def block_concentration(incidents: DataFrame) -> DataFrame:
     """All blocks ranked by incidents, with their cumulative share and whether they help make up the first half."""
     counts = count_incidents(incidents.where("block IS NOT NULL"), "block")
     blocks, totals = materialize_with_totals(counts, rows=F.sum("incidents"))
-    ranked = WHOLE_TABLE.with_running_totals(blocks, [F.desc("incidents"), "block"], block_rank=F.lit(1), so_far=F.col("incidents"))
+    ranked = WHOLE_TABLE.with_running_totals(
+        blocks, [F.desc("incidents"), "block"], block_rank=F.lit(1), so_far=F.col("incidents")
+    )
     total = totals["rows"] or 1
     return ranked.selectExpr(
-        "block", "incidents", "block_rank", f"so_far / {total} AS cumulative_share", f"2 * (so_far - incidents) < {total} AS in_top_half"
+        "block",
+        "incidents",
+        "block_rank",
+        f"so_far / {total} AS cumulative_share",
+        f"2 * (so_far - incidents) < {total} AS in_top_half",
     )
 
 
@@ -50,13 +56,17 @@ def type_associations(incidents: DataFrame) -> DataFrame:
     counted together before their types are paired.
     """
     typed = dated(incidents.where("block IS NOT NULL AND primary_type IS NOT NULL"))
-    baskets = typed.groupBy("block", "occurred_year", F.month("occurred_at")).agg(F.expr("sort_array(collect_set(primary_type)) AS types"))
+    baskets = typed.groupBy("block", "occurred_year", F.month("occurred_at")).agg(
+        F.expr("sort_array(collect_set(primary_type)) AS types")
+    )
     mixes, totals = materialize_with_totals(baskets.groupBy("types").count(), baskets=F.sum("count"))
     members = mixes.selectExpr("*", "explode(types) AS type_a")
     holding = Lookup.of(members.groupBy(F.col("type_a").alias("type")).agg(F.sum("count").alias("holding")))
     together = members.selectExpr("*", "explode(types) AS type_b").where("type_a != type_b")
     pairs = together.groupBy("type_a", "type_b").agg(F.sum("count").alias("baskets"))
-    rules = holding.join(pairs.selectExpr("*", "type_a AS type"), ["type"]).selectExpr(*pairs.columns, "baskets / holding AS confidence")
+    rules = holding.join(
+        pairs.selectExpr("*", "type_a AS type"), ["type"]
+    ).selectExpr(*pairs.columns, "baskets / holding AS confidence")
     return holding.join(rules.selectExpr("*", "type_b AS type"), ["type"]).selectExpr(
         *rules.columns, f"confidence * {totals['baskets'] or 0} / holding AS lift"
     )

@@ -7,6 +7,8 @@ counts differ by more than chance explains.
 
 from __future__ import annotations
 
+from calendar import isleap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,46 +19,40 @@ from blotter.workspace import materialize
 
 # A year counts this much of the year after it.
 _DECAY = 0.75
+
+# Yearly growth is measured over this many years. Outside these limits it shows a change of coverage, not a trend.
 _GROWTH_YEARS = 4
-_GROWTH_LIMITS = (0.8, 1.25)
+_SLOWEST_GROWTH, _FASTEST_GROWTH = 0.8, 1.25
 
 # How many incidents the overall seasons, and a year without seasons, weigh against observed ones.
 _OVERALL_SEASON_WEIGHT = 10_000
 _EVEN_SEASON_WEIGHT = 600
 
+# The parts of a forecast, over a zone's sums and those of all zones.
+_USUAL_LEVEL = "coalesce(try_divide(all_latest * weighted, all_weighted), 0)"
+_OWN_DRIFT = "greatest(0, 1 - try_divide(2 * usual, pow(latest - usual, 2))) * (latest - usual)"
+_PAST_GROWTH = f"coalesce(pow(try_divide(all_latest, all_earlier), 1 / {_GROWTH_YEARS}), 1)"
+_GROWTH = f"if({_PAST_GROWTH} BETWEEN {_SLOWEST_GROWTH} AND {_FASTEST_GROWTH}, {_PAST_GROWTH}, 1)"
+_OVERALL_SHARE = f"(all_seasons[season] + {_EVEN_SEASON_WEIGHT} / 12) / (all_ever + {_EVEN_SEASON_WEIGHT})"
+_OWN_SHARE = f"(seasons[season] + {_OVERALL_SEASON_WEIGHT} * {_OVERALL_SHARE}) / (ever + {_OVERALL_SEASON_WEIGHT})"
+
 
 def zone_forecast(incidents: DataFrame, year: int) -> DataFrame:
     """Twelve rows per zone with incidents before ``year``, learnt from those alone.
 
     ``actual`` and ``year_before`` give the month's real count and that of a year earlier, for comparison.
     """
-    months = monthly_counts(incidents).selectExpr("*", "month % 12 AS season", f"{int(year)} - 1 - month div 12 AS age")
-    past = f"if(age >= 0, incidents * pow({_DECAY}D, age), 0)"
-    history = months.groupBy("zip_code").agg(
-        F.expr(f"{_per_season('age >= 0')} AS seasons"),
-        F.expr(f"{_per_season('age = 0')} AS year_before"),
-        F.expr(f"{_per_season('age = -1')} AS actual"),
-        F.expr("sum(if(age >= 0, incidents, 0)) AS ever"),
-        F.expr("sum(if(age = 0, incidents, 0)) AS latest"),
-        F.expr(f"sum(if(age = {_GROWTH_YEARS}, incidents, 0)) AS earlier"),
-        F.expr(f"sum({past}) AS weighted"),
-    )
-    zones = materialize(history.where("ever > 0"))
+    zones = materialize(_histories(incidents, year))
     overall = {f"all_{name}": F.sum(name) for name in ("ever", "latest", "earlier", "weighted")}
-    all_seasons = F.expr(f"array({', '.join(f'sum(seasons[{season}])' for season in range(12))})")
-    compared = with_totals(zones, zones, all_seasons=all_seasons, **overall).selectExpr(
-        "*", "coalesce(try_divide(all_latest * weighted, all_weighted), 0) AS usual", "explode(sequence(0, 11)) AS season"
+    overall["all_seasons"] = F.array(*(F.expr(f"sum(seasons[{season}])") for season in range(12)))
+    months = with_totals(zones, zones, **overall).selectExpr(
+        "*", f"{_USUAL_LEVEL} AS usual", "explode(sequence(0, 11)) AS season"
     )
-
-    drift = "greatest(0, 1 - try_divide(2 * usual, pow(latest - usual, 2))) * (latest - usual)"
-    slowest, fastest = _GROWTH_LIMITS
-    growth = f"greatest({slowest}D, least({fastest}D, coalesce(pow(try_divide(all_latest, all_earlier), 1 / {_GROWTH_YEARS}), 1)))"
-    overall_share = f"(all_seasons[season] + {_EVEN_SEASON_WEIGHT} / 12) / (all_ever + {_EVEN_SEASON_WEIGHT})"
-    share = f"(seasons[season] + {_OVERALL_SEASON_WEIGHT} * {overall_share}) / (ever + {_OVERALL_SEASON_WEIGHT})"
-    return compared.selectExpr(
+    february_length = f"if(season = 1, {28 + isleap(year)} / 28.25D, 1)"
+    return months.selectExpr(
         "zip_code",
         f"make_date({int(year)}, season + 1, 1) AS month_start",
-        f"(usual + {drift}) * {growth} * {share} AS forecast",
+        f"(usual + {_OWN_DRIFT}) * {_GROWTH} * {_OWN_SHARE} * {february_length} AS forecast",
         "actual[season] AS actual",
         "year_before[season] AS year_before",
     )
@@ -67,5 +63,22 @@ def run_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_forecast(load_table(spark, data_dir, "incidents"), 2020)
 
 
+def _histories(incidents: DataFrame, year: int) -> DataFrame:
+    """One row of sums per zone with incidents before ``year``. The year before it has ``age`` 0."""
+    months = monthly_counts(incidents).selectExpr("*", "month % 12 AS season", f"{int(year) - 1} - month div 12 AS age")
+    zones = months.groupBy("zip_code").agg(
+        F.expr(f"{_per_season('age >= 0')} AS seasons"),
+        F.expr(f"{_per_season('age = 0')} AS year_before"),
+        F.expr(f"{_per_season('age = -1')} AS actual"),
+        F.expr("sum(if(age >= 0, incidents, 0)) AS ever"),
+        F.expr("sum(if(age = 0, incidents, 0)) AS latest"),
+        F.expr(f"sum(if(age = {_GROWTH_YEARS}, incidents, 0)) AS earlier"),
+        F.expr(f"sum(if(age >= 0, incidents * pow({_DECAY}D, age), 0)) AS weighted"),
+    )
+    return zones.where("ever > 0")
+
+
 def _per_season(condition: str) -> str:
-    return "array(" + ", ".join(f"sum(if({condition} AND season = {season}, incidents, 0))" for season in range(12)) + ")"
+    return (
+        "array(" + ", ".join(f"sum(if({condition} AND season = {season}, incidents, 0))" for season in range(12)) + ")"
+    )

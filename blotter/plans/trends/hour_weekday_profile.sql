@@ -5,5 +5,6 @@ slots AS (
 )
 SELECT s.district, day_of_week, hour_of_day, count(occurred_at) AS incidents, count(occurred_at) / total AS share
 FROM slots s LEFT JOIN timed t
-  ON s.district IS NOT DISTINCT FROM t.district AND isodow(occurred_at) = day_of_week AND hour(occurred_at) = hour_of_day
+  ON s.district IS NOT DISTINCT FROM t.district AND isodow(occurred_at) = day_of_week
+ AND hour(occurred_at) = hour_of_day
 GROUP BY s.district, day_of_week, hour_of_day, total

@@ -26,9 +26,20 @@ def zone_type_year_cube(incidents: DataFrame) -> DataFrame:
     dimensions = ["zip_code", "primary_type", "occurred_year"]
     by_case = with_year(incidents).groupBy(*dimensions, "case_number")
     parts = materialize(by_case.agg(F.count("*").alias("incidents"), arrest_count().alias("arrests")))
-    spanning = parts.groupBy("case_number").count().where("count > 1").selectExpr("case_number", "case_number AS spanning_case")
-    figures = lookup_join(parts, spanning, ["case_number"], "left").groupBy(*dimensions, "spanning_case").agg(
-        F.expr("sum(incidents) AS incidents"), F.expr("sum(arrests) AS arrests"), F.expr("count(case_number) - count(spanning_case) AS single")
+    spanning = (
+        parts.groupBy("case_number")
+        .count()
+        .where("count > 1")
+        .selectExpr("case_number", "case_number AS spanning_case")
+    )
+    figures = (
+        lookup_join(parts, spanning, ["case_number"], "left")
+        .groupBy(*dimensions, "spanning_case")
+        .agg(
+            F.expr("sum(incidents) AS incidents"),
+            F.expr("sum(arrests) AS arrests"),
+            F.expr("count(case_number) - count(spanning_case) AS single"),
+        )
     )
     cube = figures.cube(*dimensions).agg(
         F.expr("int(grouping_id()) AS totalled"),
@@ -44,7 +55,8 @@ def top_types_per_zone(incidents: DataFrame, top: int = 5) -> DataFrame:
     counts = materialize(count_incidents(incidents.where("primary_type IS NOT NULL"), "zip_code", "primary_type"))
     place = F.row_number().over(Window.partitionBy("zip_code").orderBy(F.desc("incidents"), "primary_type"))
     leaders = counts.withColumn("type_rank", place).where(F.col("type_rank") <= top)
-    zones, types = (counts.groupBy(key).agg(F.sum("incidents").alias(name)) for key, name in (("zip_code", "in_zone"), ("primary_type", "of_type")))
+    zones = counts.groupBy("zip_code").agg(F.sum("incidents").alias("in_zone"))
+    types = counts.groupBy("primary_type").agg(F.sum("incidents").alias("of_type"))
     compared = lookup_join(leaders.join(zones, "zip_code"), types, ["primary_type"])
     return with_totals(compared, counts, total=F.sum("incidents")).selectExpr(
         "zip_code",
@@ -76,10 +88,17 @@ def zone_profiles(incidents: DataFrame, groups: int = 5, min_incidents: int = 10
     A group is named by its least zone; ``distance`` is from the zone's shares to the group's mean.
     """
     counts = materialize(count_incidents(incidents.where("primary_type IS NOT NULL"), "zip_code", "primary_type"))
-    numbered = WHOLE_TABLE.with_running_totals(counts.select("primary_type").distinct(), ["primary_type"], axis=F.lit(1))
+    numbered = WHOLE_TABLE.with_running_totals(
+        counts.select("primary_type").distinct(), ["primary_type"], axis=F.lit(1)
+    )
     axes, totals = materialize_with_totals(numbered, types=F.count("*"))
-    zones = lookup_join(counts, axes, ["primary_type"]).groupBy("zip_code").agg(
-        F.expr("sum(incidents) AS incidents"), F.expr("map_from_entries(collect_list(struct(axis, incidents))) AS by_axis")
+    zones = (
+        lookup_join(counts, axes, ["primary_type"])
+        .groupBy("zip_code")
+        .agg(
+            F.expr("sum(incidents) AS incidents"),
+            F.expr("map_from_entries(collect_list(struct(axis, incidents))) AS by_axis"),
+        )
     )
     shares = f"transform(sequence(1L, {totals['types']}L), axis -> coalesce(by_axis[axis], 0) / incidents) AS vector"
     profiles = materialize(zones.where(F.col("incidents") >= min_incidents).selectExpr("zip_code", "incidents", shares))
@@ -87,7 +106,9 @@ def zone_profiles(incidents: DataFrame, groups: int = 5, min_incidents: int = 10
     points = profiles.groupBy("vector").agg(F.expr("count(*) AS weight"), F.expr("min(zip_code) AS least_zone"))
     clustered = kmeans(points.withColumn("everywhere", F.lit(0)), ["everywhere"], groups, _PROFILE_TOLERANCE)
     names = F.broadcast(clustered.groupBy("cluster").agg(F.min("least_zone").alias("profile_group")))
-    answers = clustered.join(names, "cluster").selectExpr("vector", "profile_group", "sqrt(squared_distance) AS distance")
+    answers = clustered.join(names, "cluster").selectExpr(
+        "vector", "profile_group", "sqrt(squared_distance) AS distance"
+    )
     return lookup_join(profiles, answers, ["vector"]).drop("vector")
 
 

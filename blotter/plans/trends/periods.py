@@ -45,7 +45,9 @@ def monthly_zone_trend(incidents: DataFrame) -> DataFrame:
 
 def hour_weekday_profile(incidents: DataFrame) -> DataFrame:
     """Each district's incidents in all 168 hours of the week, from Monday (1), and their shares."""
-    slots = count_incidents(dated(incidents), "district", F.expr("24 * weekday(occurred_at) + hour(occurred_at) AS slot"))
+    slots = count_incidents(
+        dated(incidents), "district", F.expr("24 * weekday(occurred_at) + hour(occurred_at) AS slot")
+    )
     weeks = slots.groupBy("district").agg(
         F.expr("map_from_entries(collect_list(struct(slot, incidents))) AS by_slot"), F.expr("sum(incidents) AS total")
     )
@@ -58,7 +60,9 @@ def hour_weekday_profile(incidents: DataFrame) -> DataFrame:
     )
 
 
-def daily_spikes(incidents: DataFrame, baseline_days: int = 28, deviations: int = 3, min_incidents: int = 3) -> DataFrame:
+def daily_spikes(
+    incidents: DataFrame, baseline_days: int = 28, deviations: int = 3, min_incidents: int = 3
+) -> DataFrame:
     """The days on which a zone's count lies more than ``deviations`` Poisson deviations above its recent mean."""
     daily = count_incidents(dated(incidents), "zip_code", F.expr("date(occurred_at) AS occurred_on"))
     series = "PARTITION BY zip_code ORDER BY unix_date(occurred_on)"
@@ -84,7 +88,10 @@ def period_comparison(incidents: DataFrame, report_day: str | dt.date) -> DataFr
     }
     recent = on_days(incidents, DateRange(min(first for first, _ in periods.values()), day))
     counts = recent.groupBy("district", "primary_type").agg(
-        *(F.expr(f"count_if(date(occurred_at) BETWEEN DATE '{first}' AND DATE '{last}') AS {name}") for name, (first, last) in periods.items())
+        *(
+            F.expr(f"count_if(date(occurred_at) BETWEEN DATE '{first}' AND DATE '{last}') AS {name}")
+            for name, (first, last) in periods.items()
+        )
     )
     return counts.where(f"{' + '.join(periods)} > 0").selectExpr(
         "*",

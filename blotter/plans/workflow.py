@@ -65,12 +65,20 @@ class Workflow:
         readers = {
             "prepare_incidents": (parquet_scan, "count(*)"),
             "zone_counts": (read_zone_counts, "sum(total_crimes)"),
-            "category_counts": (functools.partial(read_report, schema="PrimaryType string, count bigint"), "sum(count)"),
-            "range_report": (functools.partial(read_report, schema="X double, Y double, CaseNumber string, CrimeTimestamp string"), "count(X)"),
+            "category_counts": (
+                functools.partial(read_report, schema="PrimaryType string, count bigint"),
+                "sum(count)",
+            ),
+            "range_report": (
+                functools.partial(read_report, schema="X double, Y double, CaseNumber string, CrimeTimestamp string"),
+                "count(X)",
+            ),
             "outcome_prediction": (parquet_scan, "sum(labelled)"),
         }
         rows = [
-            read(spark, self.output_of(job)).selectExpr(f"'{job}' AS job", f"coalesce({incidents}, 0) AS incident_rows", "count(*) AS output_rows")
+            read(spark, self.output_of(job)).selectExpr(
+                f"'{job}' AS job", f"coalesce({incidents}, 0) AS incident_rows", "count(*) AS output_rows"
+            )
             for job, (read, incidents) in readers.items()
         ]
         return functools.reduce(DataFrame.union, rows)
@@ -82,7 +90,9 @@ class Workflow:
             "zone_counts": lambda out: write_zone_counts(spark, prepared, self.zones_path, out),
             "category_counts": lambda out: write_category_counts(spark, prepared, out, *self.category_dates),
             "range_report": lambda out: write_range_report(spark, prepared, out, *self.range_dates, self.range_bounds),
-            "outcome_prediction": lambda out: parquet_sink(outcome_prediction(read_prepared(spark, prepared)).metrics, out),
+            "outcome_prediction": lambda out: parquet_sink(
+                outcome_prediction(read_prepared(spark, prepared)).metrics, out
+            ),
         }
 
     def _fingerprint(self) -> str:

@@ -43,7 +43,9 @@ def replay_archives(zone_files: DataFrame) -> str:
     folder = Folder(zone_files.sparkSession, scratch_path(zone_files.sparkSession, "archives"))
     folder.create()
     files = zone_files.select("file_name", "zip_bytes")
-    files.mapInArrow(functools.partial(_write_files, folder.path), "files long").write.save(format="noop", mode="append")
+    files.mapInArrow(
+        functools.partial(_write_files, folder.path), "files long"
+    ).write.save(format="noop", mode="append")
     return folder.path
 
 

@@ -129,7 +129,9 @@ def encode(attributes: pa.Table) -> bytes:
         descriptors.append(struct.pack(_DESCRIPTOR, name.encode(), kind.encode(), width, decimals))
     records, today = np.hstack(columns), dt.date.today()
     header_bytes = _HEADER_BYTES + _DESCRIPTOR_BYTES * len(descriptors) + len(_END_OF_HEADER)
-    header = struct.pack(_HEADER, _VERSION, today.year - 1900, today.month, today.day, len(records), header_bytes, records.shape[1])
+    header = struct.pack(
+        _HEADER, _VERSION, today.year - 1900, today.month, today.day, len(records), header_bytes, records.shape[1]
+    )
     return b"".join([header, *descriptors, _END_OF_HEADER, records.tobytes(), _END_OF_FILE])
 
 

@@ -34,7 +34,9 @@ _GEOMETRY_COLUMNS = {"point": shp.POINT, "rings": shp.POLYGON}
 _RANGES = "path string, stem string, first long, count long"
 
 
-def shapefile_scan(spark: SparkSession, path: str, schema: str | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def shapefile_scan(
+    spark: SparkSession, path: str, schema: str | None = None, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """Read every ``.zip`` archive and loose ``.shp`` file set at or under ``path``.
 
     Each undeleted record gives a row with ``file_name``, ``record_no`` (from 1, deleted records included)
@@ -143,8 +145,12 @@ def _decode_range(schema: pa.Schema, path: str, stem: str, first: int, count: in
         code_page = members.find(stem, "cpg")
         encoding = dbf.encoding_named(code_page.read().decode("utf-8-sig") if code_page else "")
         layout = dbf.Layout.read(members.open(stem, "dbf"))
-        table = members.read(stem, "dbf", layout.header_bytes + first * layout.record_bytes, count * layout.record_bytes)
-        index = members.read(stem, "shx", shp.HEADER_BYTES + first * shp.INDEX_ENTRY_BYTES, count * shp.INDEX_ENTRY_BYTES)
+        table = members.read(
+            stem, "dbf", layout.header_bytes + first * layout.record_bytes, count * layout.record_bytes
+        )
+        index = members.read(
+            stem, "shx", shp.HEADER_BYTES + first * shp.INDEX_ENTRY_BYTES, count * shp.INDEX_ENTRY_BYTES
+        )
         starts, ends = shp.record_spans(index)
         origin = int(starts.min())
         shapes = members.read(stem, "shp", origin, int(ends.max()) - origin)

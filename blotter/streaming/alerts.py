@@ -25,7 +25,9 @@ class RangeAlerts(StreamingJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         matches = self._requests.match(dated(with_point(self.source)))
-        alerts = first_per_key(matches.select("request_id", "id", "row_id", "received_at", "case_number"), ["request_id", "id"])
+        alerts = first_per_key(
+            matches.select("request_id", "id", "row_id", "received_at", "case_number"), ["request_id", "id"]
+        )
         return {"alerts": alerts.writeStream.outputMode("update").foreachBatch(self.table.write)}
 
     def result(self) -> DataFrame:
@@ -35,4 +37,6 @@ class RangeAlerts(StreamingJob):
 def run_stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the replayed feed raises for the stored requests."""
     feed, waves = archived_feed(spark, data_dir)
-    return RangeAlerts(feed, scratch_path(spark, "stream"), load_table(spark, data_dir, "report_requests")).replay(waves)
+    return RangeAlerts(
+        feed, scratch_path(spark, "stream"), load_table(spark, data_dir, "report_requests")
+    ).replay(waves)

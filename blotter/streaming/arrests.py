@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from blotter.functions.aggregates import sums
 from blotter.ml.classifier import load_model, predict
 from blotter.operators.deliveries import first_delivery
 from blotter.operators.projection import with_totals
@@ -44,18 +45,21 @@ class ArrestFollowups(StreamingJob):
             first_delivery(where="arrest = 'true'").alias("arrested"),
             F.max("received_at").alias("last_seen_at"),
         )
-        rows = states.select("id", "opening.received_at", "opening.arrest", "arrested.row_id", "arrested.received_at", "last_seen_at")
+        rows = states.select(
+            "id", "opening.received_at", "opening.arrest", "arrested.row_id", "arrested.received_at", "last_seen_at"
+        )
         return {"followups": rows.toDF(*self._TYPES).writeStream.outputMode("update").foreachBatch(self.table.write)}
 
     def result(self) -> DataFrame:
         ids = self.table.read()
         waits = with_totals(ids.where("opened_as = 'false'"), ids, now=F.max("last_seen_at"))
-        limit = f"opened_at + INTERVAL {self._days} DAYS"
-        return waits.selectExpr(
+        limited = waits.selectExpr("*", f"opened_at + INTERVAL {self._days} DAYS AS deadline")
+        return limited.selectExpr("*", "arrest_seen_at <= deadline AS in_time").selectExpr(
             "id",
             "opened_at",
-            *(f"if(arrest_seen_at <= {limit}, {name}, NULL) AS {name}" for name in ("arrest_row_id", "arrest_seen_at")),
-            f"CASE WHEN arrest_seen_at <= {limit} THEN 'arrested' WHEN now > {limit} THEN 'expired' ELSE 'open' END AS status",
+            "if(in_time, arrest_row_id, NULL) AS arrest_row_id",
+            "if(in_time, arrest_seen_at, NULL) AS arrest_seen_at",
+            "CASE WHEN in_time THEN 'arrested' WHEN now > deadline THEN 'expired' ELSE 'open' END AS status",
         )
 
 
@@ -82,10 +86,16 @@ class ArrestScores(StreamingJob):
         super().__init__(feed, folder)
         self._model = load_model(model_path)
         self.scores = BatchTable(self.spark, f"{folder}/scores", ddl(self._SCORE_TYPES))
-        self.tally = BatchTable(self.spark, f"{folder}/tally", ddl({"received_on": "date", **dict.fromkeys(self._TALLIES, "bigint")}))
+        self.tally = BatchTable(
+            self.spark, f"{folder}/tally", ddl({"received_on": "date", **dict.fromkeys(self._TALLIES, "bigint")})
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"scores": predict(self._model, self.source).select(*self._SCORE_TYPES).writeStream.foreachBatch(self._record)}
+        return {
+            "scores": predict(self._model, self.source)
+            .select(*self._SCORE_TYPES)
+            .writeStream.foreachBatch(self._record)
+        }
 
     def result(self) -> DataFrame:
         """The tally per day of arrival."""
@@ -94,8 +104,12 @@ class ArrestScores(StreamingJob):
     def _record(self, scores: DataFrame, batch: int) -> None:
         self.scores.write(scores, batch)
         ones = (f"if({test}, 1L, 0L) AS {name}" for name, test in self._TALLIES.items())
-        terms = self.scores.read_last(batch + 1).selectExpr("date(received_at) AS received_on", *ones).union(self.tally.read_last(batch))
-        self.tally.write(terms.groupBy("received_on").agg(*(F.sum(name).alias(name) for name in self._TALLIES)), batch)
+        terms = (
+            self.scores.read_last(batch + 1)
+            .selectExpr("date(received_at) AS received_on", *ones)
+            .union(self.tally.read_last(batch))
+        )
+        self.tally.write(terms.groupBy("received_on").agg(*sums(*self._TALLIES)), batch)
 
 
 def run_stream_arrest_followups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,10 @@ from blotter.streaming.job import StreamingJob, archived_feed
 from blotter.streaming.tables import BatchTable
 from blotter.workspace import materialize, scratch_path
 
-_SPAN_SCHEMA = "block string, started_at timestamp_ntz, ended_at timestamp_ntz, incidents bigint, types array<string>, is_open boolean"
+_SPAN_SCHEMA = (
+    "block string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "incidents bigint, types array<string>, is_open boolean"
+)
 
 
 class BlockBursts(StreamingJob):
@@ -36,7 +39,9 @@ class BlockBursts(StreamingJob):
     def result(self) -> DataFrame:
         """The closed and the still open bursts of at least two incidents."""
         spans = self.spans.read().where("NOT is_open").union(self.spans.read_last().where("is_open"))
-        return spans.where("incidents >= 2").selectExpr("block", "started_at", "ended_at", "incidents", "size(types) AS type_count")
+        return spans.where("incidents >= 2").selectExpr(
+            "block", "started_at", "ended_at", "incidents", "size(types) AS type_count"
+        )
 
     def _extend(self, firsts: DataFrame, batch: int) -> None:
         slot = F.floor(epoch_seconds("received_at") / (self._gap_hours * SECONDS_PER_HOUR))

@@ -42,5 +42,9 @@ class PrepareIncidents(StreamingJob):
 def run_stream_prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the archived exports as they land in waves, stopping after each."""
     waves = replay_exports_in_waves(load_table(spark, data_dir, "incident_lines"), REPLAY_WAVES)
-    job = PrepareIncidents(export_stream(spark, waves.landing), scratch_path(spark, "stream"), load_table(spark, data_dir, "zones"))
-    return job.replay(waves).select("id", "case_number", "date_text", "primary_type", "description", "arrest", "x", "y", "zip_code")
+    job = PrepareIncidents(
+        export_stream(spark, waves.landing), scratch_path(spark, "stream"), load_table(spark, data_dir, "zones")
+    )
+    return job.replay(waves).select(
+        "id", "case_number", "date_text", "primary_type", "description", "arrest", "x", "y", "zip_code"
+    )

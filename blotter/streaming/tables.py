@@ -67,7 +67,11 @@ class KeyedTable(BatchTable):
         if only is not None:
             rows = only.join(rows, self._keys, "left_semi")
         values = [name for name in rows.columns if name not in (*self._keys, "batch")]
-        return rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "batch").alias("row")).select(*self._keys, "row.*")
+        return (
+            rows.groupBy(*self._keys)
+            .agg(F.max_by(F.struct(*values), "batch").alias("row"))
+            .select(*self._keys, "row.*")
+        )
 
     def compact(self) -> None:
         """Store the merged rows, so that later reads skip all batches so far."""

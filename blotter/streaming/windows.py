@@ -34,11 +34,15 @@ class CategoryWindows(StreamingJob):
             WHEN received_at > occurred_at + INTERVAL {self._late_days} DAYS THEN 'late' END AS reason"""
         timed = with_time(self.source).selectExpr("*", reason)
         # Watermarks need an instant, so the wall clock is read as if it were UTC.
-        punctual = timed.where("reason IS NULL").select("id", "primary_type", F.timestamp_seconds(epoch_seconds("occurred_at")).alias("instant"))
+        punctual = timed.where("reason IS NULL").select(
+            "id", "primary_type", F.timestamp_seconds(epoch_seconds("occurred_at")).alias("instant")
+        )
         distinct = punctual.withWatermark("instant", f"{self._late_days} days 1 second").dropDuplicates()
         windows = distinct.groupBy(F.window("instant", f"{self._window_days} days", "1 day"), "primary_type").count()
         counts = windows.selectExpr(
-            f"date_from_unix_date(int(unix_seconds(window.start) div {SECONDS_PER_DAY})) AS window_start", "primary_type", "count"
+            f"date_from_unix_date(int(unix_seconds(window.start) div {SECONDS_PER_DAY})) AS window_start",
+            "primary_type",
+            "count",
         )
         rejected = timed.where("reason IS NOT NULL").drop("occurred_at")
         return {

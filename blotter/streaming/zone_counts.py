@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from blotter.functions.aggregates import sums
 from blotter.operators.deliveries import newest_delivery, with_update_time
 from blotter.operators.incidents import with_point
 from blotter.operators.joins import Lookup
@@ -26,7 +27,9 @@ class ZoneCounts(StreamingJob):
     def __init__(self, feed: DataFrame, folder: str, zones: DataFrame):
         super().__init__(feed, folder)
         self._zones = zone_index(zones)
-        self.placements = KeyedTable(self.spark, f"{folder}/placements", "id bigint, arrested boolean, zip_codes array<string>", ["id"])
+        self.placements = KeyedTable(
+            self.spark, f"{folder}/placements", "id bigint, arrested boolean, zip_codes array<string>", ["id"]
+        )
         self.counts = BatchTable(self.spark, f"{folder}/counts", "zip_code string, total_crimes bigint, arrests bigint")
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -39,9 +42,15 @@ class ZoneCounts(StreamingJob):
         return self.counts.read_last()
 
     def _apply(self, changed: DataFrame, batch: int) -> None:
-        placed = Lookup.of(self._zones.left_join(changed).groupBy("id", "arrested").agg(F.collect_set("zip_code").alias("zip_codes")))
-        terms = _tally(placed.table, 1).union(_tally(self.placements.read(batch, only=placed), -1)).union(self.counts.read_last(batch))
-        counts = terms.groupBy("zip_code").agg(F.sum("total_crimes").alias("total_crimes"), F.sum("arrests").alias("arrests"))
+        placed = Lookup.of(
+            self._zones.left_join(changed).groupBy("id", "arrested").agg(F.collect_set("zip_code").alias("zip_codes"))
+        )
+        terms = (
+            _tally(placed.table, 1)
+            .union(_tally(self.placements.read(batch, only=placed), -1))
+            .union(self.counts.read_last(batch))
+        )
+        counts = terms.groupBy("zip_code").agg(*sums("total_crimes", "arrests"))
         self.placements.write(placed.table, batch)
         self.counts.write(counts.where("total_crimes > 0"), batch)
 
@@ -53,4 +62,6 @@ def run_stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tally(placements: DataFrame, sign: int) -> DataFrame:
-    return placements.selectExpr("explode(zip_codes) AS zip_code", f"{sign}L AS total_crimes", f"{sign}L * int(arrested) AS arrests")
+    return placements.selectExpr(
+        "explode(zip_codes) AS zip_code", f"{sign}L AS total_crimes", f"{sign}L * int(arrested) AS arrests"
+    )

@@ -29,11 +29,28 @@ ARROW_TYPES = {
 
 HOT_POINT = (-87.6305, 41.8805)
 BORDER_POINTS = [(-87.625, 41.88), (-87.64, 41.87), (-87.61, 41.9), (-87.635, 41.892), (-87.6345, 41.8905)]
-FAR_POINTS = [(179.9999, 0.0), (-179.9999, 0.0001), (10.0, 89.9999), (-170.0, 89.9999), (45.0, 35.2643), (45.0001, 35.2645), (0.0, 0.0)]
+FAR_POINTS = [
+    (179.9999, 0.0),
+    (-179.9999, 0.0001),
+    (10.0, 89.9999),
+    (-170.0, 89.9999),
+    (45.0, 35.2643),
+    (45.0001, 35.2645),
+    (0.0, 0.0),
+]
 BAD_POINTS = [(math.nan, 41.88), (-87.63, math.inf), (200.0, 41.88), (41.88, -187.6)]
 
 TYPES = ["THEFT", "THEFT", "ASSAULT", "theft", " THEFT", "ΚΛΟΠΗ", "", None]
-DESCRIPTIONS = ["OVER $100", "UNDER $100", 'SAID "HI", LEFT', "  TWO  SPACES\t", "NO\u00a0BREAK", " ", "窃盗 " * 200, None]
+DESCRIPTIONS = [
+    "OVER $100",
+    "UNDER $100",
+    'SAID "HI", LEFT',
+    "  TWO  SPACES\t",
+    "NO\u00a0BREAK",
+    " ",
+    "窃盗 " * 200,
+    None,
+]
 FLAGS = ["true", "false", "false", "false", "true", "TRUE", " true", None]
 ODD_TIMES = [
     "03/11/2018 02:30:00 AM",
@@ -52,7 +69,24 @@ ODD_TIMES = [
     "01/02/2019 01:00:00 PM\n",
     None,
 ]
-ODD_NUMBERS = ["12.7", "-12.7", "+7", "007", " 8 ", "1e3", "abc", "", "3000000000", "\t9", "NaN", "Infinity", "41,8", "1e999", "1d", None]
+ODD_NUMBERS = [
+    "12.7",
+    "-12.7",
+    "+7",
+    "007",
+    " 8 ",
+    "1e3",
+    "abc",
+    "",
+    "3000000000",
+    "\t9",
+    "NaN",
+    "Infinity",
+    "41,8",
+    "1e999",
+    "1d",
+    None,
+]
 
 ZONES = [
     ("00808", "Hot", 1000, [rectangle(-87.64, 41.87, -87.625, 41.9), rectangle(-87.635, 41.89, -87.63, 41.895)[::-1]]),
@@ -82,17 +116,38 @@ def write_awkward_tables(folder: Path) -> Path:
 
     write("incidents", PREPARED_TYPES, _incidents(draw, points))
     write("incident_feed", FEED_TYPES, _feed(draw, points))
-    write("incident_lines", {"line_id": "bigint", "file_name": "string", "line_text": "string"}, numbered(_lines(draw, points)))
-    zone_types = {"zone_id": "bigint", "zcta5ce10": "string", "zone_name": "string", "population": "int", "rings": "rings"}
+    write(
+        "incident_lines",
+        {"line_id": "bigint", "file_name": "string", "line_text": "string"},
+        numbered(_lines(draw, points)),
+    )
+    zone_types = {
+        "zone_id": "bigint",
+        "zcta5ce10": "string",
+        "zone_name": "string",
+        "population": "int",
+        "rings": "rings",
+    }
     write("zones", zone_types, numbered(ZONES))
     write("zone_files", {"file_name": "string", "zip_bytes": "binary"}, _archives())
-    write("areas", {"area_id": "bigint", "layer": "string", "area_code": "string", "rings": "rings"}, numbered(_areas()))
+    write(
+        "areas", {"area_id": "bigint", "layer": "string", "area_code": "string", "rings": "rings"}, numbered(_areas())
+    )
     premises_types = {"premises_id": "bigint", "kind": "string", "x": "double", "y": "double", "rings": "rings"}
     write("premises", premises_types, numbered(_premises(draw, addresses)))
-    codes = [("0100", "THEFT", "OVER $100", "06"), ("100", None, None, None), ("0200", "ASSAULT", None, "04"), ("0999", "X", "Y", "26")]
+    codes = [
+        ("0100", "THEFT", "OVER $100", "06"),
+        ("100", None, None, None),
+        ("0200", "ASSAULT", None, "04"),
+        ("0999", "X", "Y", "26"),
+    ]
     write("offense_codes", dict.fromkeys(("iucr", "primary_type", "description", "fbi_code"), "string"), codes)
     bounds = dict.fromkeys(("x_min", "y_min", "x_max", "y_max"), "double")
-    write("report_requests", {"request_id": "bigint", "start_date": "string", "end_date": "string", **bounds}, numbered(_requests()))
+    write(
+        "report_requests",
+        {"request_id": "bigint", "start_date": "string", "end_date": "string", **bounds},
+        numbered(_requests()),
+    )
     return folder
 
 
@@ -133,9 +188,20 @@ def _incident(draw, points, number):
 
 
 def _incidents(draw, points):
-    rows = [{**_incident(draw, points, number), "zip_code": draw.choice([zone[0] for zone in ZONES[:6]] + ["808"])} for number in range(1200)]
+    rows = [
+        {**_incident(draw, points, number), "zip_code": draw.choice([zone[0] for zone in ZONES[:6]] + ["808"])}
+        for number in range(1200)
+    ]
     for row in rows[::3]:
-        row.update(x=HOT_POINT[0], y=HOT_POINT[1], block="1 MAIN ST", primary_type="THEFT", zip_code="00808", beat="01", district="01")
+        row.update(
+            x=HOT_POINT[0],
+            y=HOT_POINT[1],
+            block="1 MAIN ST",
+            primary_type="THEFT",
+            zip_code="00808",
+            beat="01",
+            district="01",
+        )
     later_versions = [{**row, "date_text": _some_time(draw)} for row in rows[:150]]
     return rows + later_versions + [rows[1]] * 100
 
@@ -150,13 +216,17 @@ def _as_text(draw, row):
 def _feed(draw, points):
     rows = []
     for number in range(900):
-        received_at = dt.datetime(2021, 2, 20) + dt.timedelta(hours=12 * draw.randrange(150), microseconds=draw.choice([0, 0, 0, 1]))
+        received_at = dt.datetime(2021, 2, 20) + dt.timedelta(
+            hours=12 * draw.randrange(150), microseconds=draw.choice([0, 0, 0, 1])
+        )
         row = {**_as_text(draw, _incident(draw, points, number)), "received_at": received_at}
         row["id"] = 5 if number % 3 == 0 else draw.randrange(1000, 1400)
         if draw.random() < 0.7:
             row["date_text"] = _time_text(received_at - dt.timedelta(hours=draw.choice([-1, 0, 9.5, 30, 168, 169])))
         rows.append(row)
-    redelivered = [{**row, "received_at": row["received_at"] + dt.timedelta(days=draw.choice([0, 1, 30]))} for row in rows[:120]]
+    redelivered = [
+        {**row, "received_at": row["received_at"] + dt.timedelta(days=draw.choice([0, 1, 30]))} for row in rows[:120]
+    ]
     return [{**row, "row_id": row_id} for row, row_id in zip(rows + redelivered, draw.sample(range(10_000), 1020))]
 
 
@@ -165,10 +235,23 @@ def _lines(draw, points):
     lines = [(name, EXPORT_HEADER) for name in [*names[:4], "only header.csv"]]
     for number in range(400):
         row, text = _as_text(draw, _incident(draw, points, number)), io.StringIO()
-        fields = [row[name] for name in INCIDENT_TYPES if name not in ("x", "y")] + [row["y"], row["x"], "desk, walk-in"]
+        fields = (
+            [row[name] for name in INCIDENT_TYPES if name not in ("x", "y")] + [row["y"], row["x"], "desk, walk-in"]
+        )
         csv.writer(text, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
         line = "".join(text.getvalue().splitlines())
-        corrupted = [line[:-1], line + ",", line + line, line.replace(",", ";"), line[:40], 'a"b' + line, "", "  ", "\t", EXPORT_HEADER]
+        corrupted = [
+            line[:-1],
+            line + ",",
+            line + line,
+            line.replace(",", ";"),
+            line[:40],
+            'a"b' + line,
+            "",
+            "  ",
+            "\t",
+            EXPORT_HEADER,
+        ]
         lines += [(draw.choice(names), draw.choice([line] * 50 + corrupted))] * draw.choice([1, 1, 1, 2])
     return lines
 
@@ -178,23 +261,45 @@ def _archives():
     shapes = [zone[3] for zone in ZONES]
     records = [(code, name or "", "" if people is None else str(people)) for code, name, people, _ in ZONES]
     first = plain_shapefiles.members(shapes[:4], records[:4], fields, deleted=[2])
-    second = {**plain_shapefiles.members(shapes[3:], records[3:], fields, encoding="utf-8"), "cpg": b"UTF-8", "txt": b"unrelated"}
-    return [("north.zip", plain_shapefiles.zipped(first)), ("_south +1/b.zip", plain_shapefiles.zipped(second, "inner/zones", 0))]
+    second = {
+        **plain_shapefiles.members(shapes[3:], records[3:], fields, encoding="utf-8"),
+        "cpg": b"UTF-8",
+        "txt": b"unrelated",
+    }
+    return [
+        ("north.zip", plain_shapefiles.zipped(first)),
+        ("_south +1/b.zip", plain_shapefiles.zipped(second, "inner/zones", 0)),
+    ]
 
 
 def _areas():
     west, east = [rectangle(-87.645, 41.86, -87.625, 41.905)], [rectangle(-87.625, 41.86, -87.605, 41.905)]
     ring_road = [star(-87.625, 41.88, [0.02] * 9), star(-87.625, 41.88, [0.006] * 5)[::-1]]
-    layers = [(layer, code, shape) for layer in ("beat", "district", "ward") for code, shape in (("01", west), ("02", east), ("03", None))]
-    return [*layers, ("community", "1", west), ("community", "01", east), ("ward", "02", ring_road), ("ward", "09", ZONES[0][3]), ("Ward", "01", west)]
+    layers = [
+        (layer, code, shape)
+        for layer in ("beat", "district", "ward")
+        for code, shape in (("01", west), ("02", east), ("03", None))
+    ]
+    return [
+        *layers,
+        ("community", "1", west),
+        ("community", "01", east),
+        ("ward", "02", ring_road),
+        ("ward", "09", ZONES[0][3]),
+        ("Ward", "01", west),
+    ]
 
 
 def _premises(draw, addresses):
     rows = [("bar", *HOT_POINT, [star(*HOT_POINT, [0.0002] * 4)]) for _ in range(30)]
     for x, y in addresses[:50] + FAR_POINTS[1:3]:
         courtyard = [rectangle(x - 0.001, y - 0.001, x + 0.001, y + 0.001), star(x, y, [0.0003] * 5)[::-1]]
-        footprint = draw.choice([[rectangle(x, y, x + 0.0004, y + 0.0003)], courtyard, [star(x, y, [0.0004, 0.0001] * 4)], None, []])
-        rows.append((draw.choice(["bar", "school", "station", "home", "BAR", None]), x + draw.uniform(0, 0.001), y, footprint))
+        footprint = draw.choice(
+            [[rectangle(x, y, x + 0.0004, y + 0.0003)], courtyard, [star(x, y, [0.0004, 0.0001] * 4)], None, []]
+        )
+        rows.append(
+            (draw.choice(["bar", "school", "station", "home", "BAR", None]), x + draw.uniform(0, 0.001), y, footprint)
+        )
     campus = ("school", -87.62, 41.88, [rectangle(-87.7, 41.8, -87.625, 41.89)])
     return [*rows, campus, ("bar", None, 41.88, None), ("bar", math.nan, 41.88, None), ("bar", -87.625, 41.88, None)]
 

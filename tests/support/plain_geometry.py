@@ -36,7 +36,10 @@ def covers(shape, x, y):
         if y1 == y2 == y and min(x1, x2) <= x <= max(x1, x2):
             return True
         if y1 != y2 and min(y1, y2) <= y <= max(y1, y2):
-            crossing = Fraction(x1) + (Fraction(x2) - Fraction(x1)) * (Fraction(y) - Fraction(y1)) / (Fraction(y2) - Fraction(y1))
+            crossing = (
+                Fraction(x1)
+                + (Fraction(x2) - Fraction(x1)) * (Fraction(y) - Fraction(y1)) / (Fraction(y2) - Fraction(y1))
+            )
             if crossing == x:
                 return True
             inside ^= crossing > x and y != min(y1, y2)
@@ -45,7 +48,9 @@ def covers(shape, x, y):
 
 def area(shape):
     """Clockwise rings count positive."""
-    return float(sum(Fraction(x2) * Fraction(y1) - Fraction(x1) * Fraction(y2) for (x1, y1), (x2, y2) in edges(shape)) / 2)
+    return float(
+        sum(Fraction(x2) * Fraction(y1) - Fraction(x1) * Fraction(y2) for (x1, y1), (x2, y2) in edges(shape)) / 2
+    )
 
 
 def common_area(first, second):
@@ -86,11 +91,14 @@ def components(links):
     """Each linked node's least connected node."""
     groups = {}
     for a, b in links:
-        merged = groups.get(a, {a}) | groups.get(b, {b})
-        groups.update(dict.fromkeys(merged, merged))
+        if b not in groups.get(a, ()):
+            merged = groups.get(a, {a}) | groups.get(b, {b})
+            groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
 
 
 def _covered_heights(shape, x):
-    heights = sorted(y1 + (y2 - y1) * (x - x1) / (x2 - x1) for (x1, y1), (x2, y2) in edges(shape) if (x1 < x) != (x2 < x))
+    heights = sorted(
+        y1 + (y2 - y1) * (x - x1) / (x2 - x1) for (x1, y1), (x2, y2) in edges(shape) if (x1 < x) != (x2 < x)
+    )
     return list(zip(heights[::2], heights[1::2]))

@@ -23,10 +23,19 @@ def members(shapes, records, fields, shape_type=5, encoding="latin-1", deleted=(
         shp += struct.pack(">2i", number, len(content) // 2) + content
 
     def headed(body):
-        return struct.pack(">7i", 9994, 0, 0, 0, 0, 0, (100 + len(body)) // 2) + struct.pack("<2i64x", 1000, shape_type) + body
-
-    dbf = struct.pack("<4BIHH20x", 3, 121, 1, 1, len(records), 33 + 32 * len(fields), 1 + sum(field[2] for field in fields))
-    dbf += b"".join(struct.pack("<11sc4xB15x", name.encode(), kind.encode(), width) for name, kind, width in fields) + b"\r"
+        return (
+            struct.pack(">7i", 9994, 0, 0, 0, 0, 0, (100 + len(body)) // 2)
+            + struct.pack("<2i64x", 1000, shape_type)
+            + body
+        )
+
+    dbf = struct.pack(
+        "<4BIHH20x", 3, 121, 1, 1, len(records), 33 + 32 * len(fields), 1 + sum(field[2] for field in fields)
+    )
+    dbf += (
+        b"".join(struct.pack("<11sc4xB15x", name.encode(), kind.encode(), width) for name, kind, width in fields)
+        + b"\r"
+    )
     for number, record in enumerate(records, start=1):
         dbf += b"*" if number in deleted else b" "
         for text, (_, kind, width) in zip(record, fields):
@@ -49,7 +58,10 @@ def unzipped(content):
 
 def sets_in(folder):
     """The file sets in a folder, each as its bytes by suffix."""
-    return [{file.suffix[1:]: file.read_bytes() for file in main.parent.glob(f"{main.stem}.*")} for main in Path(folder.removeprefix("file:")).glob("*.shp")]
+    return [
+        {file.suffix[1:]: file.read_bytes() for file in main.parent.glob(f"{main.stem}.*")}
+        for main in Path(folder.removeprefix("file:")).glob("*.shp")
+    ]
 
 
 def records(files):
@@ -64,7 +76,10 @@ def records(files):
         assert (stored_number, at // 2, words) == (number, *struct.unpack_from(">2i", shx, 92 + 8 * number))
         row = io.BytesIO(dbf[header_bytes + (number - 1) * record_bytes :][:record_bytes])
         if row.read(1) != b"*":
-            values = {name: row.read(width).decode(files.get("cpg", b"latin-1").decode()).rstrip(" ") or None for name, width in fields}
+            values = {
+                name: row.read(width).decode(files.get("cpg", b"latin-1").decode()).rstrip(" ") or None
+                for name, width in fields
+            }
             found.append(SimpleNamespace(number=number, shape=_shape(shp[at + 8 : at + 8 + 2 * words]), **values))
         at += 8 + 2 * words
     assert at == len(shp)

@@ -57,7 +57,9 @@ def majority_accuracy(train, test):
 
 
 def roc_area(scores, truths):
-    positives, negatives = (Counter(score for score, truth in zip(scores, truths, strict=True) if truth == side) for side in (1, 0))
+    positives, negatives = (
+        Counter(score for score, truth in zip(scores, truths, strict=True) if truth == side) for side in (1, 0)
+    )
     below = wins = 0
     for score in sorted(positives | negatives):
         wins += positives[score] * (below + negatives[score] / 2)

@@ -66,8 +66,13 @@ def plan_of(df):
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often, in any order; doubles may differ by rounding."""
     actual = actual.collect() if hasattr(actual, "collect") else actual
-    actual, expected = (Counter(tuple("NaN" if value != value else value for value in row) for row in rows) for rows in (actual, expected))
-    extra, missing = (sorted((one - other).elements(), key=_order) for one, other in ((actual, expected), (expected, actual)))
+    actual, expected = (
+        Counter(tuple("NaN" if value != value else value for value in row) for row in rows)
+        for rows in (actual, expected)
+    )
+    extra, missing = (
+        sorted((one - other).elements(), key=_order) for one, other in ((actual, expected), (expected, actual))
+    )
     assert len(extra) == len(missing), f"unexpected {extra[:3]}, missing {missing[:3]}"
     for ours, theirs in zip(extra, missing):
         assert len(ours) == len(theirs) and all(map(_close, ours, theirs)), f"{ours} is not {theirs}"

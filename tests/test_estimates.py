@@ -40,7 +40,9 @@ def test_delay_quantiles_are_within_half_a_percent_of_rank(spark, tables):
         )
     )
     estimates = sketches.run_approx_reporting_delay(spark, tables.path).collect()
-    assert {row.primary_type: row.incidents for row in estimates} == {kind: len(delays) for kind, delays in exact.items()}
+    assert (
+        {row.primary_type: row.incidents for row in estimates} == {kind: len(delays) for kind, delays in exact.items()}
+    )
     for kind, n, *quantiles in estimates:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             low, high = max(1, math.floor((share - 0.005) * n)), min(n, math.ceil((share + 0.005) * n) + 1)
@@ -51,7 +53,11 @@ def check_busiest_blocks(reported, exact):
     totals = Counter()
     for (year, _), count in exact.items():
         totals[year] += count
-    assert {key for key, count in exact.items() if count >= 0.002 * totals[key[0]]} <= {row[:2] for row in reported} != set()
+    assert (
+        {key for key, count in exact.items() if count >= 0.002 * totals[key[0]]}
+        <= {row[:2] for row in reported}
+        != set()
+    )
     for year, block, estimate, total in reported:
         assert total == totals[year] and exact[year, block] >= 0.001 * total >= abs(estimate - exact[year, block])
 
@@ -62,7 +68,8 @@ def test_all_busy_blocks_and_no_quiet_ones_are_reported(spark, tables):
 
 
 def test_busy_blocks_are_found_among_far_more_blocks_than_the_sketch_tracks(spark):
-    block = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 = 1 THEN concat('busy', int(sqrt(id % 997))) ELSE string(id) END AS block"
+    busy = "concat('busy', int(sqrt(id % 997)))"
+    block = f"CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 = 1 THEN {busy} ELSE string(id) END AS block"
     incidents = spark.range(0, 400_000, numPartitions=4).selectExpr(block, "TIMESTAMP_NTZ '2019-01-01' AS occurred_at")
     exact = Counter((2019, name) for name in incidents.toArrow()["block"].to_pylist())
     check_busiest_blocks(sketches.approx_busiest_blocks(incidents).collect(), exact)
@@ -74,8 +81,10 @@ def test_range_bounds_enclose_the_truth_and_are_tight(spark, tables):
         span = f"occurred_at BETWEEN start_at - {sign} * INTERVAL 31 DAY AND end_at + {sign} * INTERVAL 31 DAY"
         return dict(
             tables.query(
-                f"""SELECT request_id, count(occurred_at) FILTER (x_min <= x_max AND y_min <= y_max AND start_at <= end_at)
-                FROM ({statement("read_requests")}) LEFT JOIN {TIMED} ON {box} AND {span} WHERE is_valid GROUP BY request_id"""
+                f"""SELECT request_id,
+                    count(occurred_at) FILTER (x_min <= x_max AND y_min <= y_max AND start_at <= end_at)
+                FROM ({statement("read_requests")}) LEFT JOIN {TIMED} ON {box} AND {span}
+                WHERE is_valid GROUP BY request_id"""
             )
         )
 
@@ -94,19 +103,31 @@ def test_the_forecast_beats_repeating_last_year(spark, request, name):
     rows = forecast.run_zone_forecast(spark, tables.path).collect()
     assert len(rows) == 12 * len({zone for zone, year, _ in counts if year < 2020})
     for zone, month_start, expected, actual, year_before in rows:
-        assert expected >= 0 and (actual, year_before) == (counts[zone, 2020, month_start.month], counts[zone, 2019, month_start.month])
-    assert sum((row.forecast - row.actual) ** 2 for row in rows) < 0.75 * sum((row.year_before - row.actual) ** 2 for row in rows)
+        assert expected >= 0 and (actual, year_before) == (
+            counts[zone, 2020, month_start.month],
+            counts[zone, 2019, month_start.month],
+        )
+    assert sum((row.forecast - row.actual) ** 2 for row in rows) < 0.75 * sum(
+        (row.year_before - row.actual) ** 2 for row in rows
+    )
 
 
 def test_later_rows_do_not_change_a_forecast(spark, awkward):
     incidents = load_table(spark, awkward.path, "incidents")
-    with_later, without = (forecast.zone_forecast(rows, 2019).drop("actual") for rows in (incidents, incidents.where("date_text NOT LIKE '%/2019 %'")))
+    with_later, without = (
+        forecast.zone_forecast(rows, 2019).drop("actual")
+        for rows in (incidents, incidents.where("date_text NOT LIKE '%/2019 %'"))
+    )
     assert_same_rows(with_later, without.collect())
 
 
 def test_every_zone_is_nearest_to_the_mean_profile_of_its_own_group(spark, tables):
     typed = [row for row in tables.rows("incidents") if row.primary_type is not None]
-    mixes = {zone: Counter(row.primary_type for row in rows) for zone, rows in grouped(typed, lambda row: row.zip_code).items() if len(rows) >= 10}
+    mixes = {
+        zone: Counter(row.primary_type for row in rows)
+        for zone, rows in grouped(typed, lambda row: row.zip_code).items()
+        if len(rows) >= 10
+    }
     types = sorted({row.primary_type for row in typed})
     profiles = {zone: np.array([counts[kind] for kind in types]) / counts.total() for zone, counts in mixes.items()}
 

@@ -60,7 +60,12 @@ def test_time_text_is_read_strictly(spark, any_ansi_mode):
         "03/11/2018 02:30:00 AM": dt.datetime(2018, 3, 11, 2, 30),
     }
     near_misses = ["1/2/2019 1:00:00 PM", "02/29/2019 01:00:00 AM", "01/02/2019 13:00:00 PM", "01/02/2019 00:10:00 AM"]
-    near_misses += ["01/02/2019 01:00:60 PM", "01/02/0000 01:00:00 PM", " 01/02/2019 01:00:00 PM", "01/02/2019 01:00:00 PM\n"]
+    near_misses += [
+        "01/02/2019 01:00:60 PM",
+        "01/02/0000 01:00:00 PM",
+        " 01/02/2019 01:00:00 PM",
+        "01/02/2019 01:00:00 PM\n",
+    ]
     expected |= dict.fromkeys([*near_misses, "01/02/2019", "junk", None])
     assert evaluate(spark, expected, times.parse_timestamp("text")) == expected
 
@@ -68,7 +73,9 @@ def test_time_text_is_read_strictly(spark, any_ansi_mode):
 def test_times_that_daylight_saving_skips_are_written_and_counted_unchanged(spark):
     texts = ["03/11/2018 02:30:00 AM", "01/01/0001 12:00:00 AM", "07/04/2019 12:05:09 PM"]
     timed = frame(spark, [(text,) for text in texts], "text string").withColumn("at", times.parse_timestamp("text"))
-    for text, at, written, seconds in timed.select("*", times.format_timestamp("at"), times.epoch_seconds("at")).collect():
+    for text, at, written, seconds in timed.select(
+        "*", times.format_timestamp("at"), times.epoch_seconds("at")
+    ).collect():
         assert (written, seconds) == (text, (at - dt.datetime(1970, 1, 1)).total_seconds())
 
 
@@ -80,7 +87,9 @@ def test_unreadable_date_arguments_are_refused(value):
 
 def test_a_day_range_holds_its_whole_last_day_and_an_instant_range_only_its_midnight(spark):
     clocks = ["12:00:00 AM", "12:00:01 AM", "11:59:59 PM"]
-    rows = frame(spark, [(f"03/15/2019 {clock}",) for clock in clocks] + [("03/16/2019 12:00:00 AM",)], "date_text string")
+    rows = frame(
+        spark, [(f"03/15/2019 {clock}",) for clock in clocks] + [("03/16/2019 12:00:00 AM",)], "date_text string"
+    )
     days = filters.DateRange.of("03/15/2018", "03/15/2019")
     assert (on_days(rows, days).count(), between_midnights(rows, days).count()) == (3, 1)
     assert on_days(rows, filters.DateRange(days.end, days.start)).isEmpty()
@@ -94,30 +103,56 @@ def test_a_box_includes_its_edges_and_an_inverted_one_is_empty(spark):
 
 
 def test_header_spellings_map_to_stored_names(spark):
-    headers = frame(spark, [], "`Case Number` string, PrimaryType string, Date string, ZIPCode string, X double, `Other one` string")
-    assert normalize_columns(headers).columns == ["case_number", "primary_type", "date_text", "zip_code", "x", "Other one"]
+    headers = frame(
+        spark, [], "`Case Number` string, PrimaryType string, Date string, ZIPCode string, X double, `Other one` string"
+    )
+    assert normalize_columns(headers).columns == [
+        "case_number",
+        "primary_type",
+        "date_text",
+        "zip_code",
+        "x",
+        "Other one",
+    ]
 
 
 def test_columns_are_added_renamed_and_dropped(spark):
-    derived = derive_columns(spark.range(1), add={"next": F.col("id") + 1}, keep={"next": "n", "id": "helper"}, drop=["helper"])
+    derived = derive_columns(
+        spark.range(1), add={"next": F.col("id") + 1}, keep={"next": "n", "id": "helper"}, drop=["helper"]
+    )
     assert derived.first().asDict() == {"n": 1}
 
 
 def test_edges_and_vertices_are_covered_but_the_inside_of_a_hole_is_not(spark):
-    expected = {(3, 3): True, (0, 2): True, (4, 4): True, (1, 1.5): True, (2, 4): True, (1.5, 1.5): False, (5, 4): False, (-1, 4): False}
+    expected = {
+        (3, 3): True,
+        (0, 2): True,
+        (4, 4): True,
+        (1, 1.5): True,
+        (2, 4): True,
+        (1.5, 1.5): False,
+        (5, 4): False,
+        (-1, 4): False,
+    }
     points = frame(spark, [(x, y, FRAMED_SQUARE) for x, y in expected], f"x double, y double, {RINGS}")
     assert {(x, y): covered for x, y, covered in points.select("x", "y", geometry.covers()).collect()} == expected
 
 
 def test_shapes_are_measured_with_holes_subtracted(spark):
     shapes = frame(spark, [(FRAMED_SQUARE,), (None,), ([],)], RINGS)
-    measures = shapes.select(geometry.area(), geometry.ring_count(), geometry.vertex_count(), sphere.area_km2() > 0).collect()
+    measures = shapes.select(
+        geometry.area(), geometry.ring_count(), geometry.vertex_count(), sphere.area_km2() > 0
+    ).collect()
     assert list(map(tuple, measures)) == [(15.0, 2, 10, True), (0.0, 0, 0, False), (0.0, 0, 0, False)]
 
 
 def test_sql_functions_can_be_registered_twice_and_take_nulls(spark):
     register_spatial_sql(spark)
     register_spatial_sql(spark)
-    rows = frame(spark, [(3.0, FRAMED_SQUARE), (math.inf, FRAMED_SQUARE), (None, FRAMED_SQUARE), (3.0, None)], f"x double, {RINGS}")
+    rows = frame(
+        spark,
+        [(3.0, FRAMED_SQUARE), (math.inf, FRAMED_SQUARE), (None, FRAMED_SQUARE), (3.0, None)],
+        f"x double, {RINGS}",
+    )
     answers = rows.selectExpr("ST_CreatePoint(x, 3).y", "ST_Covers(rings, ST_CreatePoint(x, 3))").collect()
     assert list(map(tuple, answers)) == [(3.0, True), (None, False), (None, False), (3.0, False)]

@@ -29,7 +29,9 @@ def test_the_ward_overlay_equals_brute_force(spark, awkward):
 @pytest.mark.parametrize("name", ["medium", "awkward"])
 def test_beat_hulls_equal_brute_force(spark, request, name):
     tables = request.getfixturevalue(name)
-    usable = [row for row in tables.dated_incidents() if row.beat is not None and abs(row.x) <= 180 and abs(row.y) <= 90]
+    usable = [
+        row for row in tables.dated_incidents() if row.beat is not None and abs(row.x) <= 180 and abs(row.y) <= 90
+    ]
     expected = []
     for key, rows in grouped(usable, lambda row: (row.beat, row.at.year)).items():
         points = [(row.x, row.y) for row in rows]
@@ -67,7 +69,9 @@ def test_the_thinning_report_covers_every_zone(spark, awkward, as_if_huge):
 
 def test_new_districts_are_more_even_than_the_present_ones(spark, medium):
     beats = districts.run_balanced_districts(spark, medium.path).where("load_ratio IS NOT NULL").collect()
-    present = [sum(beat.incidents for beat in members) for members in grouped(beats, lambda beat: beat.beat[:-1]).values()]
+    present = [
+        sum(beat.incidents for beat in members) for members in grouped(beats, lambda beat: beat.beat[:-1]).values()
+    ]
     proposed = [members[0].district_incidents for members in grouped(beats, lambda beat: beat.district_id).values()]
     assert sum(proposed) == sum(present) and len(proposed) == len(present)
     assert statistics.pstdev(proposed) < statistics.pstdev(present) / 2
@@ -76,10 +80,16 @@ def test_new_districts_are_more_even_than_the_present_ones(spark, medium):
 @pytest.mark.parametrize("max_beats", [400, 20])
 def test_districts_are_connected_also_where_a_territory_must_be_halved(spark, max_beats):
     squares = [(column, row) for column in range(8) for row in range(4)] + [(20, 20)]
-    beats = [(number, "beat", str(number), [plain.rectangle(x, y, x + 1, y + 1)]) for number, (x, y) in enumerate(squares)]
-    areas = frame(spark, [*beats, (99, "beat", "99", None)], f"area_id bigint, layer string, area_code string, rings {RINGS_TYPE}")
+    beats = [
+        (number, "beat", str(number), [plain.rectangle(x, y, x + 1, y + 1)]) for number, (x, y) in enumerate(squares)
+    ]
+    areas = frame(
+        spark, [*beats, (99, "beat", "99", None)], f"area_id bigint, layer string, area_code string, rings {RINGS_TYPE}"
+    )
     points = [(x + 0.5, y + 0.5, None) for x, y in squares for _ in range(1 + x)] + [(1.0, 1.0, None)]
-    result = districts.balanced_districts(frame(spark, points, "x double, y double, arrest string"), areas, 4, max_beats).collect()
+    result = districts.balanced_districts(
+        frame(spark, points, "x double, y double, arrest string"), areas, 4, max_beats
+    ).collect()
 
     assert sorted(beat.area_id for beat in result) == list(range(len(squares)))
     assert sum(beat.incidents for beat in result) == len(points)

@@ -19,8 +19,12 @@ START = dt.datetime(2018, 1, 1)
 @pytest.mark.parametrize("name", ["medium", "awkward"])
 def test_posts_lie_at_the_mean_of_their_incidents_and_beat_quadrants(spark, request, name):
     tables = request.getfixturevalue(name)
-    usable = [row for row in tables.rows("incidents") if row.district is not None and abs(row.x) <= 180 and abs(row.y) <= 90]
-    posts = grouped(patrol.run_patrol_posts(spark, tables.path).orderBy("post_no").collect(), lambda post: post.district)
+    usable = [
+        row for row in tables.rows("incidents") if row.district is not None and abs(row.x) <= 180 and abs(row.y) <= 90
+    ]
+    posts = grouped(
+        patrol.run_patrol_posts(spark, tables.path).orderBy("post_no").collect(), lambda post: post.district
+    )
     districts = grouped(usable, lambda row: row.district)
     assert posts.keys() == districts.keys()
     for district, rows in districts.items():
@@ -33,7 +37,9 @@ def test_posts_lie_at_the_mean_of_their_incidents_and_beat_quadrants(spark, requ
             assert post.cost == pytest.approx(squared[own, number].sum(), rel=1e-12)
             assert math.dist(points[own].mean(axis=0), places[number]) <= 0.0005
         quadrant = (points >= points.mean(axis=0)) @ [1, 2]
-        quadrant_cost = sum(points[quadrant == part].var(axis=0).sum() * (quadrant == part).sum() for part in set(quadrant))
+        quadrant_cost = sum(
+            points[quadrant == part].var(axis=0).sum() * (quadrant == part).sum() for part in set(quadrant)
+        )
         assert sum(post.cost for post in posts[district]) <= quadrant_cost + 1e-9
 
 
@@ -49,16 +55,28 @@ def test_crowded_cubes_are_linked_by_their_only_close_pair(spark):
         for sign, (tip_x, tip_y) in ((-1, (x, y)), (1, (x + gap, y + gap))):
             spots = [(0, 0)] + [(draw.uniform(2e-5, 5e-5), draw.uniform(-6e-5, 6e-5)) for _ in range(200)]
             points += [(tip_x + sign * back + side, tip_y + sign * back - side) for back, side in spots]
-    found = clusters.density_clusters(frame(spark, [(*point, None) for point in points], "x double, y double, arrest string"))
+    found = clusters.density_clusters(
+        frame(spark, [(*point, None) for point in points], "x double, y double, arrest string")
+    )
     assert plain.metres(points[0], points[201]) < 50 < plain.metres(points[402], points[603])
-    assert sorted(row["count"] for row in found.groupBy("cluster_x", "cluster_y").count().collect()) == [201] * 12 + [402] * 6
+    assert (
+        sorted(row["count"] for row in found.groupBy("cluster_x", "cluster_y").count().collect())
+        == [201] * 12 + [402] * 6
+    )
 
 
 def test_a_planted_outbreak_is_the_only_significant_one(spark):
     draw = random.Random(8)
 
     def events(count, west, width, first_day, days):
-        return [(west + draw.random() * width, west + draw.random() * width, START + dt.timedelta(first_day + draw.random() * days)) for _ in range(count)]
+        return [
+            (
+                west + draw.random() * width,
+                west + draw.random() * width,
+                START + dt.timedelta(first_day + draw.random() * days),
+            )
+            for _ in range(count)
+        ]
 
     always_busy_place, busy_week_everywhere = events(1500, 0.01, 0.004, 0, 700), events(400, 0, 0.1, 70, 7)
     rows = events(4000, 0, 0.1, 0, 700) + always_busy_place + busy_week_everywhere + events(20, 0.0605, 0.004, 350, 14)
@@ -70,13 +88,17 @@ def test_a_planted_outbreak_is_the_only_significant_one(spark):
 
 def test_the_risk_model_recovers_planted_contagion(spark):
     draw = random.Random(9)
-    rows = [(draw.random() * 0.08, draw.random() * 0.08, START + dt.timedelta(draw.randrange(1500))) for _ in range(5000)]
+    rows = [
+        (draw.random() * 0.08, draw.random() * 0.08, START + dt.timedelta(draw.randrange(1500))) for _ in range(5000)
+    ]
     for x, y, at in rows:
         if draw.random() < 0.4:
             rows.append((x, y, at + dt.timedelta(draw.randint(1, 7))))
     as_of = (START + dt.timedelta(1500)).date()
     fresh = (0.5001, 0.5001, START + dt.timedelta(1499))
-    ranking = risk.self_exciting_forecast(frame(spark, [*rows, fresh], EVENTS), as_of=as_of).orderBy("risk_rank").collect()
+    ranking = (
+        risk.self_exciting_forecast(frame(spark, [*rows, fresh], EVENTS), as_of=as_of).orderBy("risk_rank").collect()
+    )
 
     assert [cell.risk_rank for cell in ranking] == list(range(1, len(ranking) + 1))
     assert [cell.expected for cell in ranking] == sorted((cell.expected for cell in ranking), reverse=True)
@@ -94,4 +116,6 @@ def test_the_riskiest_cells_catch_far_more_than_their_share_of_the_next_week(spa
 @pytest.mark.parametrize("job", [outbreaks.run_space_time_scan, risk.run_self_exciting_forecast])
 def test_odd_rows_give_finite_figures(spark, awkward, job):
     rows = job(spark, awkward.path).collect()
-    assert rows and all(value is not None and (not isinstance(value, float) or math.isfinite(value)) for row in rows for value in row)
+    assert rows and all(
+        value is not None and (not isinstance(value, float) or math.isfinite(value)) for row in rows for value in row
+    )

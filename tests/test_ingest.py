@@ -21,7 +21,10 @@ from tests.support import plain_geometry, plain_shapefiles
 from tests.support.tables import assert_same_rows, plan_of, read_time
 
 # Made up for the test.
-RECORD = "1,C1,01/02/2019 01:00:00 PM,1 MAIN ST,0100,THEFT,OVER $100,STREET,true,false,1,1,1,1,06,1,1,2019,,41.88,-87.63,desk"
+RECORD = (
+    "1,C1,01/02/2019 01:00:00 PM,1 MAIN ST,0100,THEFT,OVER $100,STREET,true,false,"
+    "1,1,1,1,06,1,1,2019,,41.88,-87.63,desk"
+)
 
 
 @pytest.fixture(params=["small", "awkward"])
@@ -31,7 +34,11 @@ def tables(request):
 
 def zone_records(tables):
     archives = tables.rows("zone_files")
-    return [(file.file_name, record) for file in archives for record in plain_shapefiles.records(plain_shapefiles.unzipped(file.zip_bytes))]
+    return [
+        (file.file_name, record)
+        for file in archives
+        for record in plain_shapefiles.records(plain_shapefiles.unzipped(file.zip_bytes))
+    ]
 
 
 def code_finder(tables):
@@ -53,7 +60,16 @@ def whole_number(text, bits):
 def prepared_by_hand(tables):
     codes_at = code_finder(tables)
     for f, x, y in tables.query(f"SELECT f, x, y FROM ({statement('split_lines')}) WHERE x + y IS NOT NULL"):
-        typed = (x, y, whole_number(f[0], 64), *f[1:13], whole_number(f[13], 32), f[14], whole_number(f[15], 32), *f[16:19])
+        typed = (
+            x,
+            y,
+            whole_number(f[0], 64),
+            *f[1:13],
+            whole_number(f[13], 32),
+            f[14],
+            whole_number(f[15], 32),
+            *f[16:19],
+        )
         yield from ((*typed, code) for code in codes_at(x, y))
 
 
@@ -64,7 +80,9 @@ def test_preparation_equals_brute_force(spark, tables):
 
 
 def test_exports_are_read_by_header_name_and_must_agree_in_it(spark, tmp_path):
-    (tmp_path / "reversed.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in (EXPORT_HEADER, RECORD)))
+    (tmp_path / "reversed.csv").write_text(
+        "\n".join(",".join(line.split(",")[::-1]) for line in (EXPORT_HEADER, RECORD))
+    )
     typed = prepare.typed_incidents(prepare.read_exports(spark, str(tmp_path)))
     assert typed.select("x", "y", "id", "primary_type").collect() == [(-87.63, 41.88, 1, "THEFT")]
     (tmp_path / "standard.csv").write_text(f"{EXPORT_HEADER}\n{RECORD}")
@@ -81,7 +99,10 @@ def test_every_ring_of_a_release_is_imported(spark, tables):
     expected = []
     for name, record in zone_records(tables):
         fields = (record.ZCTA5CE10, record.NAME, record.POP and int(record.POP))
-        rings = [(place, *fields, len(ring), *ring[0], plain_geometry.area([ring])) for place, ring in enumerate(record.shape or [], start=1)]
+        rings = [
+            (place, *fields, len(ring), *ring[0], plain_geometry.area([ring]))
+            for place, ring in enumerate(record.shape or [], start=1)
+        ]
         expected += [(name, record.number, *ring) for ring in rings or [(0, *fields, 0, None, None, None)]]
     assert_same_rows(releases.run_shapefile_scan(spark, tables.path), expected)
 
@@ -90,14 +111,21 @@ def test_retagging_equals_brute_force(spark, tables):
     codes_at = code_finder(tables)
     pairs = [(row.zip_code, code) for row in tables.rows("incidents") for code in codes_at(row.x, row.y) or [None]]
     totals = Counter(old for old, _ in pairs)
-    expected = [(old, new, {None: "lost", old: "kept"}.get(new, "moved"), n, n / totals[old]) for (old, new), n in Counter(pairs).items()]
+    expected = [
+        (old, new, {None: "lost", old: "kept"}.get(new, "moved"), n, n / totals[old])
+        for (old, new), n in Counter(pairs).items()
+    ]
     assert_same_rows(releases.run_retag_zones(spark, tables.path), expected)
 
 
 def test_the_zone_map_holds_each_record_with_its_count_and_whole_shape(spark, tables):
     counts = Counter(row.zip_code for row in tables.rows("incidents"))
-    shapes = [(record.ZCTA5CE10, record.shape or []) for _, record in zone_records(tables) if record.ZCTA5CE10 in counts]
-    expected = [(code, counts[code], len(shape), sum(map(len, shape)), plain_geometry.area(shape)) for code, shape in shapes]
+    shapes = [
+        (record.ZCTA5CE10, record.shape or []) for _, record in zone_records(tables) if record.ZCTA5CE10 in counts
+    ]
+    expected = [
+        (code, counts[code], len(shape), sum(map(len, shape)), plain_geometry.area(shape)) for code, shape in shapes
+    ]
     assert_same_rows(run_zone_counts(spark, tables.path), expected)
 
 
@@ -113,7 +141,11 @@ def test_exported_points_come_back_exactly_with_text_cut_to_the_format(spark, ta
 def test_every_record_line_is_accepted_or_quarantined(spark, awkward, tmp_path):
     quarantined = quarantine.quarantine_lines(load_table(spark, awkward.path, "incident_lines"), str(tmp_path))
     accepted = spark.read.parquet(f"{tmp_path}/outcome=accepted")
-    records = [(line.line_id,) for line in awkward.rows("incident_lines") if line.line_text.strip(" ") not in ("", EXPORT_HEADER)]
+    records = [
+        (line.line_id,)
+        for line in awkward.rows("incident_lines")
+        if line.line_text.strip(" ") not in ("", EXPORT_HEADER)
+    ]
     assert_same_rows(accepted.select("line_id").union(quarantined.select("line_id")), records)
     assert accepted.select("Channel").distinct().collect() == [("desk, walk-in",)]
 
@@ -121,12 +153,18 @@ def test_every_record_line_is_accepted_or_quarantined(spark, awkward, tmp_path):
 def test_every_delivery_is_clean_or_quarantined(spark, medium, tmp_path):
     feed = load_table(spark, medium.path, "incident_feed")
     breaches = validate_feed(feed, load_table(spark, medium.path, "offense_codes"), str(tmp_path))
-    clean, quarantined = (spark.read.parquet(f"{tmp_path}/rows/outcome={outcome}") for outcome in ("clean", "quarantined"))
+    clean, quarantined = (
+        spark.read.parquet(f"{tmp_path}/rows/outcome={outcome}") for outcome in ("clean", "quarantined")
+    )
     assert_same_rows(clean.union(quarantined).drop("broken_rules"), feed.collect())
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/failures").where("failures > 0"), breaches.groupBy("rule").count().collect())
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/failures").where("failures > 0"), breaches.groupBy("rule").count().collect()
+    )
 
 
-def test_a_load_that_stops_before_its_ledger_is_redone_and_no_file_is_loaded_twice(spark, awkward, tmp_path, monkeypatch):
+def test_a_load_that_stops_before_its_ledger_is_redone_and_no_file_is_loaded_twice(
+    spark, awkward, tmp_path, monkeypatch
+):
     landing = tmp_path / "land ing"
     (landing / "2019").mkdir(parents=True)
     (landing / "2019" / "a+b%[1].csv").write_text(f"{EXPORT_HEADER}\n{RECORD}\n{RECORD}\nshort\n")

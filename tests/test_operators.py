@@ -11,6 +11,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.hull import convex_hulls
 from blotter.operators.joins import Lookup, has_hot_key, lookup_join
 from blotter.operators.kmeans import kmeans
+from blotter.operators.linkage import Closeness
 from blotter.operators.nearest import nearest_neighbours
 from blotter.operators.ordered import WHOLE_TABLE, Groups
 from blotter.operators.overlay import overlap_areas
@@ -64,7 +65,9 @@ def test_running_totals_and_previous_rows_within_groups(spark, sliced):
     for key, members in grouped(SKEWED, lambda row: row[0]).items():
         numbers = [n for _, n in members]
         befores = [None] + [None if n % 2 else n for n in numbers]
-        expected += [(key, n, len(numbers) - place, sum(numbers[place:]), befores[place]) for place, n in enumerate(numbers)]
+        expected += [
+            (key, n, len(numbers) - place, sum(numbers[place:]), befores[place]) for place, n in enumerate(numbers)
+        ]
     assert_same_rows(result, expected)
 
 
@@ -79,14 +82,19 @@ def test_components_of_chains_stars_and_loose_links(spark, any_size):
     chain = list(itertools.pairwise(draw.sample(range(-150, 150), 300)))
     links = chain + [(2**62, node) for node in range(1000, 1200)] + [(7000, 7000), (8001, 8000), (8000, 8001)]
     links += [(draw.randrange(2000, 2200), draw.randrange(2000, 2200)) for _ in range(100)]
-    assert_same_rows(connected_components(frame(spark, links, "a bigint, b bigint").repartition(5)), plain.components(links).items())
+    assert_same_rows(
+        connected_components(frame(spark, links, "a bigint, b bigint").repartition(5)), plain.components(links).items()
+    )
 
 
 def scattered(draw, count):
     """Points in clumps at a town, the date line, a pole, the equator and a corner of the cube around the earth."""
     centres = [(-87.6, 41.8, 0.004), (180, -20, 0.004), (0, 90, 180), (0, 0, 0.004), (45, 35.2644, 0.004)]
     picks = (draw.choice(centres) for _ in range(count))
-    return [((x + draw.uniform(-dx, dx) + 180) % 360 - 180, min(y + 0.002, 90) - draw.uniform(0, 0.004)) for x, y, dx in picks]
+    return [
+        ((x + draw.uniform(-dx, dx) + 180) % 360 - 180, min(y + 0.002, 90) - draw.uniform(0, 0.004))
+        for x, y, dx in picks
+    ]
 
 
 def test_a_distance_search_finds_every_pair_once_anywhere_on_the_earth(spark, any_size):
@@ -96,16 +104,42 @@ def test_a_distance_search_finds_every_pair_once_anywhere_on_the_earth(spark, an
     assert_same_rows(PointIndex.build(places, 120).search(places).select("x", "y", "near_x", "near_y"), expected)
 
 
+def test_links_among_crowded_points_connect_what_all_close_pairs_would_and_are_few(spark):
+    draw, rows = random.Random(11), []
+    for _ in range(30):
+        x, y, start, kind = draw.uniform(0, 0.004), draw.uniform(0, 0.001), draw.randrange(600), draw.choice("ab")
+        for _ in range(draw.choice([2, 120])):
+            second = start + draw.randrange(30)
+            rows.append((len(rows), kind, draw.gauss(x, 3e-5), draw.gauss(y, 3e-5), second, second, second // 100))
+    close = [
+        (a[0], b[0])
+        for a, b in itertools.combinations_with_replacement(rows, 2)
+        if a[1] == b[1] and abs(a[4] - b[4]) <= 100 and plain.metres(a[2:4], b[2:4]) <= 100
+    ]
+    points = frame(spark, rows, "node bigint, kind string, x double, y double, first int, last int, period int")
+    links = Closeness(100, ["kind"], 100).links(points).collect()
+    assert plain.components(links) == plain.components(close)
+    assert len(links) < len(close) / 4
+
+
 @pytest.mark.parametrize("available", [0, 2, 2500])
 def test_nearest_neighbours_are_exact_however_far_away(spark, as_if_huge, available):
     draw = random.Random(5)
-    candidates = [(number, *place) for number, place in enumerate([(-87.6, 41.8)] * 6 + scattered(draw, available))][:available]
-    points = scattered(draw, 20) + [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(40)] + [(-87.6, 41.8)]
-    found = nearest_neighbours(frame(spark, points, "x double, y double"), frame(spark, candidates, "n bigint, x double, y double"), 3, "n")
+    candidates = [
+        (number, *place) for number, place in enumerate([(-87.6, 41.8)] * 6 + scattered(draw, available))
+    ][:available]
+    points = (
+        scattered(draw, 20) + [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(40)] + [(-87.6, 41.8)]
+    )
+    found = nearest_neighbours(
+        frame(spark, points, "x double, y double"), frame(spark, candidates, "n bigint, x double, y double"), 3, "n"
+    )
     expected = [
         (*point, nearness, number, distance)
         for point in points
-        for nearness, (distance, number) in enumerate(sorted((plain.metres(point, row[1:]), row[0]) for row in candidates)[:3], start=1)
+        for nearness, (distance, number) in enumerate(
+            sorted((plain.metres(point, row[1:]), row[0]) for row in candidates)[:3], start=1
+        )
     ]
     assert_same_rows(found.select("x", "y", "nearness", "near_n", "distance_m"), expected)
 
@@ -118,10 +152,17 @@ def test_convex_hulls_of_clouds_lines_and_single_points(spark, any_size):
         "upright": [(1.0, float(y)) for y in range(9)],
         "single": [(2.0, 3.0)] * 4,
     }
-    points = frame(spark, [(key, *point) for key, members in groups.items() for point in members], "key string, x double, y double")
+    points = frame(
+        spark, [(key, *point) for key, members in groups.items() for point in members], "key string, x double, y double"
+    )
     hulls = {key: plain.as_tuples(rings) for key, rings in convex_hulls(points.repartition(6), ["key"]).collect()}
-    assert {key: set(shape[0]) for key, shape in hulls.items()} == {key: set(plain.convex_hull(group)) for key, group in groups.items()}
-    assert all(plain.area(hulls[key]) == pytest.approx(abs(plain.area([plain.convex_hull(group)]))) for key, group in groups.items())
+    assert {key: set(shape[0]) for key, shape in hulls.items()} == {
+        key: set(plain.convex_hull(group)) for key, group in groups.items()
+    }
+    assert all(
+        plain.area(hulls[key]) == pytest.approx(abs(plain.area([plain.convex_hull(group)])))
+        for key, group in groups.items()
+    )
 
 
 def test_overlap_areas_with_holes_shared_borders_and_very_uneven_sizes(spark, any_size):
@@ -131,8 +172,16 @@ def test_overlap_areas_with_holes_shared_borders_and_very_uneven_sizes(spark, an
         [plain.rectangle(-5000, -5000, 2.5, 5000)],
         None,
     ]
-    second = [first[0], [plain.rectangle(4, 0, 8, 4)], [plain.star(2, 2.5, [2.5, 1] * 25)], [plain.rectangle(1, -4000, 4000, 9)]]
-    layers = [frame(spark, enumerate(shapes), f"{name} bigint, rings {RINGS_TYPE}") for name, shapes in (("a", first), ("b", second))]
+    second = [
+        first[0],
+        [plain.rectangle(4, 0, 8, 4)],
+        [plain.star(2, 2.5, [2.5, 1] * 25)],
+        [plain.rectangle(1, -4000, 4000, 9)],
+    ]
+    layers = [
+        frame(spark, enumerate(shapes), f"{name} bigint, rings {RINGS_TYPE}")
+        for name, shapes in (("a", first), ("b", second))
+    ]
     found = {(a, b): area for a, b, area in overlap_areas(layers[0], "a", layers[1], "b").collect()}
     for (a, ours), (b, theirs) in itertools.product(enumerate(first[:-1]), enumerate(second)):
         assert found.get((a, b), 0) == pytest.approx(plain.common_area(ours, theirs), abs=1e-8)
@@ -141,8 +190,13 @@ def test_overlap_areas_with_holes_shared_borders_and_very_uneven_sizes(spark, an
 def test_kmeans_settles_with_every_point_at_its_nearest_mean(spark, any_size):
     draw = np.random.default_rng(7)
     clumps = np.concatenate([draw.normal(centre, 0.4, (150, 2)) for centre in ((0, 0), (5, 0), (0, 5))])
-    rows = [("large", vector.tolist(), int(draw.integers(1, 9))) for vector in clumps] + [("small", [1.0, 1.0], 3), ("small", [2.0, 1.0], 1)]
-    clustered = kmeans(frame(spark, rows, "key string, vector array<double>, weight bigint"), ["key"], 3, 1e-9).collect()
+    rows = (
+        [("large", vector.tolist(), int(draw.integers(1, 9))) for vector in clumps]
+        + [("small", [1.0, 1.0], 3), ("small", [2.0, 1.0], 1)]
+    )
+    clustered = kmeans(
+        frame(spark, rows, "key string, vector array<double>, weight bigint"), ["key"], 3, 1e-9
+    ).collect()
     clusters = grouped(clustered, lambda row: (row.key, row.cluster))
     assert sorted(map(len, clusters.values())) == [1, 1, 150, 150, 150]
     for members in clusters.values():

@@ -27,7 +27,11 @@ def split_at(tables, year):
 
 def test_hashed_counts_equal_an_independent_murmur_hash(spark, awkward):
     assert [scores.murmur3(token) % 1000 for token in (b"under", b"over", b"$100")] == [734, 352, 119]
-    buckets = Counter((row.row_id, scores.murmur3(token.encode()) % 1000) for row in awkward.rows("incident_feed") for token in scores.tokens(row))
+    buckets = Counter(
+        (row.row_id, scores.murmur3(token.encode()) % 1000)
+        for row in awkward.rows("incident_feed")
+        for token in scores.tokens(row)
+    )
     assert_same_rows(inputs.run_hash_features(spark, awkward.path), [(*key, count) for key, count in buckets.items()])
 
 
@@ -37,11 +41,18 @@ def test_the_split_goes_by_id_alone_and_holds_out_a_fifth_of_every_type_and_year
     assert Counter(row[:3] for row in split) == Counter((row.id, row.case_number, row.arrest) for row in rows)
     held_out, trained = ({row.id for row in split if row.split == side} for side in ("test", "train"))
     assert not held_out & trained and None in trained
-    for members in (rows, *grouped(rows, lambda row: row.primary_type).values(), *grouped(rows, lambda row: row.year_text).values()):
+    for members in (
+        rows,
+        *grouped(rows, lambda row: row.primary_type).values(),
+        *grouped(rows, lambda row: row.year_text).values(),
+    ):
         if ids := {row.id for row in members} - {None}:
             assert abs(len(ids & held_out) / len(ids) - 0.2) <= 2 / math.sqrt(len(ids))
     arrests = load_table(spark, medium.path, "incidents").where("arrest = 'true'").repartition(7)
-    assert {row.id for row in splits.train_test_split(arrests)[1].collect()} == held_out & {row.id for row in rows if row.arrest == "true"}
+    assert (
+        {row.id for row in splits.train_test_split(arrests)[1].collect()}
+        == held_out & {row.id for row in rows if row.arrest == "true"}
+    )
 
 
 def test_a_split_without_a_key_divides_all_rows(spark):
@@ -51,14 +62,18 @@ def test_a_split_without_a_key_divides_all_rows(spark):
 
 def test_training_on_weighted_wordings_equals_training_on_all_rows(spark, medium):
     rows = features.labelled(load_table(spark, medium.path, "incidents"))
-    plain = Pipeline(stages=[features.tokenizer(), features.hasher(), LogisticRegression(maxIter=10)]).fit(features.with_text(rows))
+    plain = Pipeline(
+        stages=[features.tokenizer(), features.hasher(), LogisticRegression(maxIter=10)]
+    ).fit(features.with_text(rows))
     ours, theirs = classifier.fit_text_model(rows).stages[-1], plain.stages[-1]
     assert ours.coefficients.toArray() == pytest.approx(theirs.coefficients.toArray(), abs=1e-6)
 
 
 def test_a_wording_with_a_third_of_the_rows_does_not_change_the_penalty(spark):
     wording = "if(id % 3 = 0, 'THEFT', concat('TYPE', id % 20)) AS primary_type"
-    rows = spark.range(60_000).selectExpr(wording, "'' AS description", "double(id % 3 = 0 OR id % 23 < id % 20) AS label")
+    rows = spark.range(60_000).selectExpr(
+        wording, "'' AS description", "double(id % 3 = 0 OR id % 23 < id % 20) AS label"
+    )
     stages = [features.tokenizer(), features.hasher(), LogisticRegression(maxIter=10, regParam=0.1)]
     theirs = Pipeline(stages=stages).fit(features.with_text(rows)).stages[-1]
     ours = classifier.fit_text_model(rows, classifier.Settings(penalty=0.1)).stages[-1]
@@ -67,16 +82,23 @@ def test_a_wording_with_a_third_of_the_rows_does_not_change_the_penalty(spark):
 
 def test_outcome_prediction_reports_the_metrics_of_its_own_test_rows(spark, medium):
     rows = outcome.run_outcome_prediction(spark, medium.path).collect()
-    assert Counter(row[:4] for row in rows) == Counter((row.id, row.primary_type, row.description, row.arrest) for row in scores.labelled(medium.rows("incidents")))
+    assert Counter(row[:4] for row in rows) == Counter(
+        (row.id, row.primary_type, row.description, row.arrest) for row in scores.labelled(medium.rows("incidents"))
+    )
     train, test = ([row for row in rows if row.split == side] for side in ("train", "test"))
     assert 0.17 < len(test) / len(rows) < 0.23 and all(row.prediction is None for row in train)
     hits = sum(row.label * row.prediction for row in test)
-    assert {row[-2:] for row in rows} == {(hits / sum(row.prediction for row in test), hits / sum(row.label for row in test))}
+    assert {row[-2:] for row in rows} == {
+        (hits / sum(row.prediction for row in test), hits / sum(row.label for row in test))
+    }
     assert fmean(row.label == row.prediction for row in test) >= scores.majority_accuracy(train, test)
 
 
 def test_an_arrest_stays_class_one_where_it_is_the_majority(spark):
-    rows = [(n, "DRUGS", None, "true") if n % 4 else (n, None, "Theft", "false") for n in range(200)] + [(None, None, None, "TRUE")]
+    rows = (
+        [(n, "DRUGS", None, "true") if n % 4 else (n, None, "Theft", "false") for n in range(200)]
+        + [(None, None, None, "TRUE")]
+    )
     metrics = outcome.outcome_prediction(frame(spark, rows, WORDINGS)).metrics.first()
     assert metrics.tp == metrics.positives > metrics.negatives > metrics.fp == 0 and metrics.labelled == 200
 
@@ -95,10 +117,16 @@ def test_the_reloaded_model_ranks_the_feed_better_than_type_rates(spark, medium)
     scored = {row.row_id: row for row in outcome.run_score_feed(spark, medium.path).collect()}
     feed = medium.rows("incident_feed")
     assert len(scored) == len(feed) and all(row.prediction == (row.probability > 0.5) for row in scored.values())
-    assert all(len({scored[row.row_id].probability for row in rows}) == 1 for rows in grouped(feed, lambda row: tuple(scores.tokens(row))).values())
+    assert all(
+        len({scored[row.row_id].probability for row in rows}) == 1
+        for rows in grouped(feed, lambda row: tuple(scores.tokens(row))).values()
+    )
     test = scores.labelled(feed)
     baseline = scores.type_rates(scores.labelled(medium.rows("incidents")), test)
-    assert scores.roc_area([scored[row.row_id].probability for row in test], scores.labels(test)) > scores.roc_area(baseline, scores.labels(test))
+    assert (
+        scores.roc_area([scored[row.row_id].probability for row in test], scores.labels(test))
+        > scores.roc_area(baseline, scores.labels(test))
+    )
 
 
 @pytest.mark.parametrize("name", ["medium", "awkward"])
@@ -108,16 +136,24 @@ def test_token_weights_minimise_the_penalised_loss(spark, request, name):
     present = [set(scores.tokens(row)) - {""} | {None} for row in rows]
     result = explanation.run_arrest_token_weights(spark, tables.path).collect()
     counts = Counter(token for tokens in present for token in tokens)
-    assert {row.token: row.incidents for row in result} == {token: count for token, count in counts.items() if count >= 5}
-
-    design, truth = np.array([[row.token in tokens for row in result] for tokens in present], float), scores.labels(rows)
+    assert {row.token: row.incidents for row in result} == {
+        token: count for token, count in counts.items() if count >= 5
+    }
+
+    design, truth = (
+        np.array([[row.token in tokens for row in result] for tokens in present], float),
+        scores.labels(rows),
+    )
     penalty = np.array([0.0005 * (row.token is not None) for row in result])
     best = np.zeros(len(result))
     for _ in range(12):
         chance = 1 / (1 + np.exp(-design @ best))
         curvature = design.T * (chance * (1 - chance)) @ design / len(rows) + np.diag(2 * penalty)
         best -= np.linalg.solve(curvature, design.T @ (chance - truth) / len(rows) + 2 * penalty * best)
-    ours, least = (np.mean(np.logaddexp(0, design @ w) - truth * (design @ w)) + penalty @ w**2 for w in (np.array([row.weight for row in result]), best))
+    ours, least = (
+        np.mean(np.logaddexp(0, design @ w) - truth * (design @ w)) + penalty @ w**2
+        for w in (np.array([row.weight for row in result]), best)
+    )
     assert ours - least < 1e-4
 
 
@@ -125,8 +161,14 @@ def test_model_selection_chooses_and_saves_the_best_setting(spark, medium, tmp_p
     rows = scores.labelled(medium.rows("incidents"))
     results = selection.model_selection(load_table(spark, medium.path, "incidents"), str(tmp_path / "model")).collect()
     (chosen,) = [row for row in results if row.chosen]
-    assert len(results) == 9 and all(row.labelled == len(rows) and row.min_auc <= row.mean_auc <= row.max_auc for row in results)
-    assert chosen.mean_auc == max(row.mean_auc for row in results) > scores.roc_area(scores.type_rates(rows, rows), scores.labels(rows))
+    assert len(results) == 9 and all(
+        row.labelled == len(rows) and row.min_auc <= row.mean_auc <= row.max_auc for row in results
+    )
+    assert (
+        chosen.mean_auc
+        == max(row.mean_auc for row in results)
+        > scores.roc_area(scores.type_rates(rows, rows), scores.labels(rows))
+    )
     saved = classifier.load_model(str(tmp_path / "model")).stages[-1]
     assert (saved.numFeatures, saved.getRegParam()) == (chosen.buckets, chosen.penalty)
 
@@ -155,8 +197,12 @@ def test_errors_by_zone_account_for_every_test_row(spark, medium):
     train, test = split_at(medium, 2018)
     zones = validation.run_model_errors_by_zone(spark, medium.path).collect()
     truths = {zone: scores.labels(rows) for zone, rows in grouped(test, lambda row: row.zip_code).items()}
-    assert_same_rows([zone[:3] for zone in zones], [(zone, truth.sum(), (~truth).sum()) for zone, truth in truths.items()])
-    assert sum(zone.tp + zone.negatives - zone.fp for zone in zones) / len(test) >= scores.majority_accuracy(train, test)
+    assert_same_rows(
+        [zone[:3] for zone in zones], [(zone, truth.sum(), (~truth).sum()) for zone, truth in truths.items()]
+    )
+    assert (
+        sum(zone.tp + zone.negatives - zone.fp for zone in zones) / len(test) >= scores.majority_accuracy(train, test)
+    )
 
 
 def test_context_improves_on_text_which_improves_on_type_rates(spark, large):
@@ -164,33 +210,63 @@ def test_context_improves_on_text_which_improves_on_type_rates(spark, large):
     rows = context.run_context_arrest_model(spark, large.path).collect()
     assert Counter(row[:3] for row in rows) == Counter((row.id, row.date_text, row.arrest == "true") for row in test)
     _, _, truths, by_text, by_context = zip(*rows)
-    assert scores.roc_area(by_context, truths) > scores.roc_area(by_text, truths) > scores.roc_area(scores.type_rates(train, test), scores.labels(test))
+    assert (
+        scores.roc_area(by_context, truths)
+        > scores.roc_area(by_text, truths)
+        > scores.roc_area(scores.type_rates(train, test), scores.labels(test))
+    )
 
 
 def test_suggested_types_are_as_accurate_as_a_lookup_of_descriptions(spark, medium):
-    train = [row for row in medium.dated_incidents() if row.at.year < 2018 and None not in (row.primary_type, row.description)]
-    lookup = {text: Counter(row.primary_type for row in rows).most_common(1)[0][0] for text, rows in grouped(train, lambda row: row.description).items()}
+    train = [
+        row
+        for row in medium.dated_incidents()
+        if row.at.year < 2018 and None not in (row.primary_type, row.description)
+    ]
+    lookup = {
+        text: Counter(row.primary_type for row in rows).most_common(1)[0][0]
+        for text, rows in grouped(train, lambda row: row.description).items()
+    }
     roles = grouped(imputation.run_impute_primary_type(spark, medium.path).collect(), lambda row: row.row_role)
-    assert len(roles["fill"]) == sum(row.primary_type is None and row.description is not None for row in medium.rows("incidents"))
+    assert len(roles["fill"]) == sum(
+        row.primary_type is None and row.description is not None for row in medium.rows("incidents")
+    )
     ours = fmean(row.predicted_type == row.primary_type for row in roles["test"])
     assert ours >= 0.97 * fmean(lookup.get(row.description) == row.primary_type for row in roles["test"])
 
 
 def test_unseen_descriptions_fall_back_to_their_words_and_then_to_the_commonest_type(spark, any_size):
     old, new = "01/01/2010 01:00:00 AM", "01/01/2019 01:00:00 AM"
-    rows = [(1, "THEFT", "stolen bike", old)] * 3 + [(2, "ARSON", "burnt shed", old)] * 2 + [(3, "NEW", "burnt shed", "junk")] * 5
+    rows = (
+        [(1, "THEFT", "stolen bike", old)] * 3
+        + [(2, "ARSON", "burnt shed", old)] * 2
+        + [(3, "NEW", "burnt shed", "junk")] * 5
+    )
     rows += [(4, None, "BURNT SHED", None), (5, "NEW", "burnt car", new), (6, None, "", old), (7, None, None, new)]
-    suggested = imputation.impute_primary_type(frame(spark, rows, "id bigint, primary_type string, description string, date_text string"))
-    assert_same_rows(suggested.select("id", "row_role", "predicted_type"), [(4, "fill", "ARSON"), (5, "test", "ARSON"), (6, "fill", "THEFT")])
+    suggested = imputation.impute_primary_type(
+        frame(spark, rows, "id bigint, primary_type string, description string, date_text string")
+    )
+    assert_same_rows(
+        suggested.select("id", "row_role", "predicted_type"),
+        [(4, "fill", "ARSON"), (5, "test", "ARSON"), (6, "fill", "THEFT")],
+    )
 
 
 def test_the_single_stages_agree_with_each_other(spark, awkward):
     weights = dict(learning.run_fit_logistic(spark, awkward.path).collect())
-    used = {scores.murmur3(token.encode()) % 1000 for row in scores.labelled(awkward.rows("incidents")) for token in scores.tokens(row)}
+    used = {
+        scores.murmur3(token.encode()) % 1000
+        for row in scores.labelled(awkward.rows("incidents"))
+        for token in scores.tokens(row)
+    }
     assert {bucket for bucket, weight in weights.items() if weight} == used | {None}
 
     chances = {row[:2]: row.probability for row in learning.run_fit_text_model(spark, awkward.path).collect()}
     scored = learning.run_predict(spark, awkward.path).collect()
-    assert [row.probability for row in scored] == pytest.approx([chances[row.primary_type, row.description] for row in scored])
-    assert learning.run_precision_recall(spark, awkward.path).first().tp == sum(row.label * row.prediction for row in scored)
+    assert [row.probability for row in scored] == pytest.approx(
+        [chances[row.primary_type, row.description] for row in scored]
+    )
+    assert learning.run_precision_recall(spark, awkward.path).first().tp == sum(
+        row.label * row.prediction for row in scored
+    )
     assert learning.run_prediction_preview(spark, awkward.path).count() == 10

@@ -28,11 +28,16 @@ def test_the_range_report_is_one_file_with_the_stated_rows(spark, awkward, tmp_p
     cli.main(["range-report", table_path(awkward.path, "incidents"), str(tmp_path), "01/01/2000", "01/01/2010", *BOX])
     header, *rows = report_in(tmp_path)
     assert header == ["X", "Y", "CaseNumber", "CrimeTimestamp"]
-    assert_same_rows([(float(x), float(y), case or None, time) for x, y, case, time in rows], awkward.query(statement("range_report")))
+    assert_same_rows(
+        [(float(x), float(y), case or None, time) for x, y, case, time in rows],
+        awkward.query(statement("range_report")),
+    )
 
 
 def test_category_counts_read_a_table_with_joined_column_names(spark, small, tmp_path):
-    incidents = load_table(spark, small.path, "incidents").selectExpr("primary_type AS PrimaryType", "date_text AS Date")
+    incidents = load_table(spark, small.path, "incidents").selectExpr(
+        "primary_type AS PrimaryType", "date_text AS Date"
+    )
     incidents.write.parquet(str(tmp_path / "table"))
     cli.main(["category-counts", str(tmp_path / "table"), str(tmp_path / "report"), "03/15/2018", "03/15/2019"])
     header, *rows = report_in(tmp_path / "report")
@@ -48,13 +53,23 @@ def test_empty_reports_still_have_their_header(spark, small, tmp_path):
     assert report_in(tmp_path / "range") == [list(ranges.REPORT_HEADER)]
 
 
-@pytest.mark.parametrize("start, bounds", [("1/1/2000", BOX), (None, BOX), ("01/01/2000", BOX[:3]), ("01/01/2000", ["nan", *BOX[1:]])])
+@pytest.mark.parametrize(
+    "start, bounds", [("1/1/2000", BOX), (None, BOX), ("01/01/2000", BOX[:3]), ("01/01/2000", ["nan", *BOX[1:]])]
+)
 def test_bad_arguments_are_rejected_before_any_data_is_read(start, bounds):
     with pytest.raises(ValueError):
         ranges.write_range_report(None, "missing", "unused", start, "01/01/2010", bounds)
 
 
-@pytest.mark.parametrize("arguments", [[], ["category-counts", "in", "out", "03/15/2018"], ["category-counts", "in", "out", "x", "y"], ["run", "nothing", "in"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        [],
+        ["category-counts", "in", "out", "03/15/2018"],
+        ["category-counts", "in", "out", "x", "y"],
+        ["run", "nothing", "in"],
+    ],
+)
 def test_the_command_line_refuses_incomplete_commands(arguments):
     with pytest.raises(SystemExit) as stop:
         cli.main(arguments)
@@ -78,7 +93,9 @@ def test_the_core_commands_chain_from_raw_files(spark, small, tmp_path, capsys):
 
 
 def test_the_range_report_pushes_its_box_down_and_parses_each_time_once(spark, small):
-    report = ranges.range_report(load_table(spark, small.path, "incidents"), DateRange.of("01/01/2000", "01/01/2010"), Box.of(*BOX))
+    report = ranges.range_report(
+        load_table(spark, small.path, "incidents"), DateRange.of("01/01/2000", "01/01/2010"), Box.of(*BOX)
+    )
     plan = plan_of(report)
     assert "GreaterThanOrEqual(x,-87.64)" in plan
     assert "ReadSchema: struct<x:double,y:double,case_number:string,date_text:string>" in plan

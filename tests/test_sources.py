@@ -21,7 +21,19 @@ from tests.support.plain_geometry import rectangle
 from tests.support.tables import assert_same_rows, frame
 
 # Made up for the test: three good records among deliberately corrupted lines.
-CSV_TEXT = 'a,b c,d\n1,"say ""hi"", ok", x \nshort,2\n1,2,3,4\n1,2,"open\n1,b"c,3\n\na,b c,d\n,"",#\\\r\n"""",\\",3\n#é,"\\",""""\n'
+CSV_TEXT = (
+    "a,b c,d\n"
+    '1,"say ""hi"", ok", x \n'
+    "short,2\n"
+    "1,2,3,4\n"
+    '1,2,"open\n'
+    '1,b"c,3\n'
+    "\n"
+    "a,b c,d\n"
+    ',"",#\\\r\n'
+    '"""",\\",3\n'
+    '#é,"\\",""""\n'
+)
 CSV_RECORDS = [("1", 'say "hi", ok', " x "), (None, None, "#\\"), ("#é", "\\", '"')]
 
 FIELDS = [("CODE", "C", 5), ("NAME", "C", 12), ("POP", "N", 9)]
@@ -55,7 +67,10 @@ def test_a_report_replaces_the_last_one_and_keeps_spaces_and_quotes(spark, tmp_p
 @pytest.mark.parametrize("range_bytes", [1, 1 << 20])
 @pytest.mark.parametrize("code_page, encoding", [(None, "latin-1"), (b"UTF-8\r\n", "utf-8")])
 def test_archives_are_read_in_their_encoding_whatever_the_ranges(spark, tmp_path, code_page, encoding, range_bytes):
-    files = plain.members(SHAPES, RECORDS, FIELDS, encoding=encoding, deleted=[2]) | ({"cpg": code_page} if code_page else {})
+    files = (
+        plain.members(SHAPES, RECORDS, FIELDS, encoding=encoding, deleted=[2])
+        | ({"cpg": code_page} if code_page else {})
+    )
     (tmp_path / "a b%.zip").write_bytes(plain.zipped({**files, "shp.xml": b"unrelated"}, "sub/folder/zones"))
     records = shapefile_scan(spark, str(tmp_path), range_bytes=range_bytes)
     assert records.columns == ["file_name", "record_no", "CODE", "NAME", "POP", "rings"]
@@ -68,7 +83,9 @@ def test_loose_files_with_upper_case_suffixes_are_read(spark, tmp_path):
     assert sorted(map(tuple, shapefile_scan(spark, str(tmp_path / "ZONES.SHP")).drop("file_name").collect())) == ROWS
 
 
-@pytest.mark.parametrize("name, codec", [("", "iso8859-1"), ("88591", "iso8859-1"), ("ANSI 1252", "cp1252"), ("65001", "utf-8")])
+@pytest.mark.parametrize(
+    "name, codec", [("", "iso8859-1"), ("88591", "iso8859-1"), ("ANSI 1252", "cp1252"), ("65001", "utf-8")]
+)
 def test_code_page_names(name, codec):
     assert dbf.encoding_named(name) == codec
 
@@ -92,16 +109,26 @@ def test_a_folder_without_shapefiles_is_an_error(spark, tmp_path):
 
 
 def test_exported_rings_are_oriented_by_nesting_and_names_are_cut(spark, tmp_path):
-    shell, island, hole = rectangle(0.0, 0.0, 9.0, 9.0), rectangle(3.0, 3.0, 3.5, 3.5), [(0.0, 0.0), (8.0, 2.0), (2.0, 8.0), (0.0, 0.0)]
+    shell, island, hole = (
+        rectangle(0.0, 0.0, 9.0, 9.0),
+        rectangle(3.0, 3.0, 3.5, 3.5),
+        [(0.0, 0.0), (8.0, 2.0), (2.0, 8.0), (0.0, 0.0)],
+    )
     rows = [("00601", [hole[::-1], shell[::-1], island[::-1]], 2**62 + 1), ("00602", None, None)]
-    folder = shapefile_sink(frame(spark, rows, f"ZIPCode string, rings {RINGS_TYPE}, TotalCrimes bigint"), str(tmp_path))
+    folder = shapefile_sink(
+        frame(spark, rows, f"ZIPCode string, rings {RINGS_TYPE}, TotalCrimes bigint"), str(tmp_path)
+    )
     (files,) = plain.sets_in(folder)
     written = sorted((record.ZIPCode, record.shape, record.TotalCrime) for record in plain.records(files))
     assert written == [("00601", [hole, shell, island], str(2**62 + 1)), ("00602", None, None)]
 
 
 def test_all_attribute_types_come_back_from_an_export(spark, tmp_path):
-    rows = [((1.5, -2.25), " é\t", -(2**63), 0.1 + 0.2, True, dt.date(2019, 3, 15)), ((0.0, 0.0), "b", 0, -1.2345678901234567e-300, False, None), (None,) * 6]
+    rows = [
+        ((1.5, -2.25), " é\t", -(2**63), 0.1 + 0.2, True, dt.date(2019, 3, 15)),
+        ((0.0, 0.0), "b", 0, -1.2345678901234567e-300, False, None),
+        (None,) * 6,
+    ]
     table = frame(spark, rows, f"point {POINT_TYPE}, text string, whole bigint, real double, flag boolean, day date")
     stored = shapefile_scan(spark, shapefile_sink(table, str(tmp_path))).select(table.columns)
     assert stored.dtypes == table.dtypes

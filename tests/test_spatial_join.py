@@ -32,7 +32,11 @@ def brute_force(points, shapes):
 @pytest.fixture(scope="module")
 def varied():
     draw = random.Random(1)
-    comb = [(-8.0, -8.0)] + [(step / 2 - 8 + end / 2, -7.0 + 6 * (step % 2)) for step in range(32) for end in (0, 1)] + [(8.0, -8.0), (-8.0, -8.0)]
+    comb = (
+        [(-8.0, -8.0)]
+        + [(step / 2 - 8 + end / 2, -7.0 + 6 * (step % 2)) for step in range(32) for end in (0, 1)]
+        + [(8.0, -8.0), (-8.0, -8.0)]
+    )
     shapes = [
         [rectangle(0, 0, 4, 4), rectangle(1, 1, 3, 3)[::-1], rectangle(1.5, 1.5, 2, 2)],
         [rectangle(4, 0, 8, 4)],
@@ -49,7 +53,9 @@ def varied():
 @pytest.mark.parametrize("cell_size", [None, 0.25, 3, 4000])
 def test_the_join_equals_brute_force_for_any_cell_size(spark, varied, cell_size):
     shapes, expected = varied
-    assert_same_rows(spatial_join(frame(spark, LATTICE, POINTS), frame(spark, enumerate(shapes), SHAPES), cell_size), expected)
+    assert_same_rows(
+        spatial_join(frame(spark, LATTICE, POINTS), frame(spark, enumerate(shapes), SHAPES), cell_size), expected
+    )
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

@@ -19,7 +19,9 @@ def check(spark, tables, job):
     rows = result.collect()
     assert result.columns == expected.columns
     assert_same_rows(rows, expected.fetchall())
-    assert not any(operator in plan_of(result) for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert not any(
+        operator in plan_of(result) for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+    )
     return rows
 
 

@@ -44,7 +44,9 @@ def test_a_crash_before_or_after_a_write_neither_loses_nor_doubles_rows(spark, a
     monkeypatch.setattr(BatchTable, "write", crash_once_per_batch)
     kind, inputs = JOBS[name]
     waves = replay_feed(load_table(spark, awkward.path, "incident_feed"), 4)
-    job = kind(feed_stream(spark, waves.landing), str(tmp_path), *(load_table(spark, awkward.path, table) for table in inputs))
+    job = kind(
+        feed_stream(spark, waves.landing), str(tmp_path), *(load_table(spark, awkward.path, table) for table in inputs)
+    )
     for _ in waves:
         with pytest.raises(StreamingQueryException, match="crashed"):
             job.catch_up()
@@ -73,11 +75,15 @@ def test_streamed_scores_and_their_tally_equal_batch_scoring(spark, small, tmp_p
     job = ArrestScores(feed_stream(spark, waves.landing), str(tmp_path / "job"), model_path)
     tally, scored = job.replay(waves), predict(load_model(model_path), feed).collect()
 
-    assert_same_rows(job.scores.read().select("row_id", "probability"), [(row.row_id, row.probability) for row in scored])
+    assert_same_rows(
+        job.scores.read().select("row_id", "probability"), [(row.row_id, row.probability) for row in scored]
+    )
     expected = []
     for day, rows in grouped(scored, lambda row: row.received_at.date()).items():
         flags, flagged = Counter(row.arrest for row in rows), Counter(row.arrest for row in rows if row.prediction)
-        expected.append((day, len(rows), flags["true"] + flags["false"], flags["true"], flagged["true"], flagged["false"]))
+        expected.append(
+            (day, len(rows), flags["true"] + flags["false"], flags["true"], flagged["true"], flagged["false"])
+        )
     assert_same_rows(tally, expected)
 
 
