@@ -48,7 +48,7 @@ def test_posts_do_not_depend_on_partitioning(spark, small):
     assert_same_rows(patrol.patrol_posts(incidents.repartition(5)), patrol.patrol_posts(incidents).collect())
 
 
-def test_crowded_cubes_are_linked_by_their_only_close_pair(spark):
+def test_dense_clumps_form_one_cluster_only_if_their_nearest_points_are_close(spark):
     draw, points = random.Random(2), []
     for clump in range(12):
         x, y, gap = 0.02 * clump, 0.013 * clump, [49.0, 51.0][clump % 2] / 111_195 / math.sqrt(2)

@@ -139,8 +139,8 @@ def test_exported_points_come_back_exactly_with_text_cut_to_the_format(spark, ta
 
 
 def test_every_record_line_is_accepted_or_quarantined(spark, awkward, tmp_path):
-    quarantined = quarantine.quarantine_lines(load_table(spark, awkward.path, "incident_lines"), str(tmp_path))
-    accepted = spark.read.parquet(f"{tmp_path}/outcome=accepted")
+    quarantined = quarantine.quarantine_lines(load_table(spark, awkward.path, "incident_lines"), f"{tmp_path}/new")
+    accepted = spark.read.parquet(f"{tmp_path}/new/outcome=accepted")
     records = [
         (line.line_id,)
         for line in awkward.rows("incident_lines")

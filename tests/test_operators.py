@@ -122,6 +122,16 @@ def test_links_among_crowded_points_connect_what_all_close_pairs_would_and_are_f
     assert len(links) < len(close) / 4
 
 
+@pytest.mark.parametrize("tip, groups", [(50.0, 1), (49.0, 2)])
+def test_crowded_cubes_are_linked_where_only_inner_points_are_close(spark, any_size, tip, groups):
+    lower = [(tip, tip), (55.0, 1.0), (1.0, 55.0)] + [(2 + step / 10, 2.0) for step in range(40)]
+    upper = [(120.0, 120.0), (116.0, 170.0), (170.0, 116.0)] + [(160 + step / 10, 160.0) for step in range(40)]
+    depths = [1.0, 0.9, 1.1] + [1.0] * 40
+    rows = [(node, depth, *place) for node, (depth, place) in enumerate(zip(2 * depths, lower + upper))]
+    links = Closeness(100).links(frame(spark, rows, "node bigint, sx double, sy double, sz double"))
+    assert len(set(plain.components(links.collect()).values())) == groups
+
+
 @pytest.mark.parametrize("available", [0, 2, 2500])
 def test_nearest_neighbours_are_exact_however_far_away(spark, as_if_huge, available):
     draw = random.Random(5)
