@@ -49,10 +49,6 @@ class Settings:
     max_iterations: int = 10
 
 
-# A light penalty keeps rare words from deciding alone, which matters on years that the model hasn't seen.
-STEADY = Settings(penalty=0.01)
-
-
 def weighted_examples(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct texts, labels and further ``columns`` of labelled rows, each with its count as ``weight``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.operators.batches import coordinates, list_array, point_array
-from blotter.operators.joins import lookup_join, spread
+from blotter.operators.joins import Lookup, lookup_join, spread
 
 # A ring that would lose or gain more than this share of its area is thinned less.
 _AREA_CHANGE = 0.25
@@ -29,8 +29,8 @@ def shared_borders(shapes: DataFrame, key: str) -> DataFrame:
         key, "stack(2, vertex.x, vertex.y, vertex.x, vertex.y, low.x, low.y, high.x, high.y) AS (x1, y1, x2, y2)"
     )
     place = ["x1", "y1", "x2", "y2"]
-    owners = pieces.distinct()
-    contacts = owners.toDF("a", *place).join(owners.toDF("b", *place).hint("merge"), place).where("a < b")
+    owners = Lookup.of(pieces.distinct().toDF("b", *place))
+    contacts = owners.join(owners.table.toDF("a", *place), place, condition=F.expr("a < b"))
     return contacts.groupBy("a", "b").agg(
         F.expr("count_if(x1 = x2 AND y1 = y2) AS shared_vertices"),
         F.expr("sum(hypot(x2 - x1, y2 - y1)) AS shared_length"),

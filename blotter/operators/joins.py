@@ -93,8 +93,12 @@ def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows evenly over all tasks by ``columns``, ahead of a step that does much work per row."""
-    return df.repartition(limits.shuffle_partitions(df.sparkSession), *columns)
+    """Deal rows evenly over all cores by ``columns``, ahead of a step that does much work per row.
+
+    Adaptive execution sizes tasks by their bytes, and would leave few such rows to a single task.
+    """
+    spark = df.sparkSession
+    return df.repartition(min(limits.shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism), *columns)
 
 
 def _fair_load(df: DataFrame, total: Column) -> Column:

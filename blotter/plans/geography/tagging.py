@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
+from blotter.functions.aggregates import sums
 from blotter.functions.sphere import on_globe
 from blotter.operators.filters import require_coordinates
 from blotter.operators.grid import BoxIndex
-from blotter.operators.incidents import with_point
-from blotter.operators.joins import lookup_join
+from blotter.operators.incidents import count_incidents, with_point
+from blotter.operators.joins import Lookup, lookup_join
+from blotter.operators.overlay import overlap_areas
 from blotter.operators.spatial_join import ShapeIndex, spatial_join
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize
@@ -58,6 +60,25 @@ def nearest_zone_for_unmatched(feed: DataFrame, zones: DataFrame, reach: float =
     return lookup_join(located, answers, ["x", "y"]).select("row_id", "zone_id", "zip_code", "distance")
 
 
+def zone_overlaps(incidents: DataFrame, zones: DataFrame, least_area: float = 1e-10) -> DataFrame:
+    """The pairs of zone records that overlap by ``least_area`` square degrees, and the incidents that both cover.
+
+    Tagging counts those incidents twice, so these are the borders to mend first.
+    """
+    layers = [zones.selectExpr(f"zone_id AS {name}", "rings") for name in ("zone_a", "zone_b")]
+    areas = overlap_areas(layers[0], "zone_a", layers[1], "zone_b").where("zone_a < zone_b")
+    covering = Lookup.of(spatial_join(count_incidents(incidents, "x", "y"), layers[0]))
+    others = covering.table.selectExpr("x", "y", "zone_a AS zone_b")
+    twice = covering.join(others, ["x", "y"], condition=F.expr("zone_a < zone_b"))
+    counts = twice.groupBy("zone_a", "zone_b").agg(*sums("incidents"))
+    return areas.where(F.col("overlap_area") >= least_area).join(counts, ["zone_a", "zone_b"], "left").fillna(0)
+
+
+def run_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlaps among all zones."""
+    return zone_overlaps(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones"))
+
+
 def run_tag_with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones of all deliveries."""
     return zones_of_deliveries(load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "zones"))

@@ -23,7 +23,7 @@ def merge_deliveries(stored: DataFrame, feed: DataFrame, zones: DataFrame) -> Da
     newest = materialize(versions.select("id", "newest.*"))
     rivals = lookup_join(stored.select("id", "updated_on"), newest.selectExpr("id", "updated_at AS offered_at"), ["id"])
     outdated = with_update_time(rivals).where("offered_at IS NULL OR offered_at <= updated_at").select("id").distinct()
-    applying = materialize(newest.join(outdated, "id", "left_anti"))
+    applying = lookup_join(newest, outdated, ["id"], "left_anti")
     untouched = lookup_join(stored, applying.select("id"), ["id"], "left_anti")
     return untouched.unionByName(prepare_incidents(applying, zones))
 

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.ml.classifier import STEADY, Settings, fit_logistic, fit_text_model, predict, weighted_examples
+from blotter.ml.classifier import Settings, fit_logistic, fit_text_model, predict, weighted_examples
 from blotter.ml.features import hasher, labelled
 from blotter.operators.incidents import dated
 from blotter.plans.prediction.validation import FIRST_TEST_YEAR
@@ -36,7 +36,7 @@ def context_arrest_model(incidents: DataFrame, first_test_year: int = FIRST_TEST
     rows = dated(labelled(incidents)).selectExpr("*", *(f"{value} AS {name}" for name, value in CONTEXT.items()))
     is_test = F.col("occurred_year") >= first_test_year
     examples = weighted_examples(rows.where(~is_test), *CONTEXT)
-    text_model = fit_text_model(examples, STEADY)
+    text_model = fit_text_model(examples)
 
     stages = [
         hasher("context", "context_counts", _CONTEXT_BUCKETS),

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.ml.classifier import STEADY, concurrently, fit_weighted, predict, weighted_examples
+from blotter.ml.classifier import concurrently, fit_weighted, predict, weighted_examples
 from blotter.ml.evaluation import confusion_counts, rate, with_precision_and_recall
 from blotter.ml.features import TEXT_COLUMNS, labelled
 from blotter.operators.incidents import dated
@@ -25,7 +25,7 @@ def scored_later_years(incidents: DataFrame, first_test_year: int, *columns: str
     rows = dated(labelled(incidents)).withColumn("is_test", F.col("occurred_year") >= first_test_year)
     test_only = (f"if(is_test, {name}, NULL) AS {name}" for name in columns)
     examples = weighted_examples(rows.selectExpr(*TEXT_COLUMNS, "label", "is_test", *test_only), "is_test", *columns)
-    return predict(fit_weighted(examples.where("NOT is_test"), STEADY), examples.where("is_test"))
+    return predict(fit_weighted(examples.where("NOT is_test")), examples.where("is_test"))
 
 
 def threshold_curve(incidents: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
@@ -53,13 +53,26 @@ def model_errors_by_zone(incidents: DataFrame, first_test_year: int = FIRST_TEST
     return counts.select(*counts.columns[:-1], *rates, "mean_probability")
 
 
+def model_calibration(incidents: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+    """Per tenth of the probability scale, the mean stated chance beside the real arrest rate.
+
+    Where the two agree, a score may be read as a chance and not just as a rank.
+    """
+    tenth = F.expr("10 * least(int(probability * 10), 9) AS from_pct")
+    return scored_later_years(incidents, first_test_year).groupBy(tenth).agg(
+        F.expr("sum(weight) AS test_rows"),
+        F.expr("sum(weight * probability) / sum(weight) AS mean_probability"),
+        F.expr("sum(weight * label) / sum(weight) AS arrest_rate"),
+    )
+
+
 def yearly_backtest(incidents: DataFrame, test_years: Sequence[int] = range(2016, 2021)) -> DataFrame:
     """Per test year with rows in and before it, how a model of all earlier years fares on it."""
     examples = weighted_examples(dated(labelled(incidents)), "occurred_year")
     rows_by_year = dict(examples.groupBy("occurred_year").sum("weight").collect())
 
     def test(year: int) -> DataFrame:
-        model = fit_weighted(examples.where(F.col("occurred_year") < year), STEADY)
+        model = fit_weighted(examples.where(F.col("occurred_year") < year))
         counts = predict(model, examples.where(F.col("occurred_year") == year)).agg(*confusion_counts("weight"))
         earlier = sum(rows for other, rows in rows_by_year.items() if other < year)
         return counts.selectExpr(str(year), f"{earlier}L", "positives + negatives", "positives", "tp", "fp")
@@ -81,6 +94,11 @@ def run_model_errors_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_errors_by_zone(load_table(spark, data_dir, "incidents"))
 
 
+def run_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibration on the stored incidents from 2018 on."""
+    return model_calibration(load_table(spark, data_dir, "incidents"))
+
+
 def run_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest over 2016 to 2020."""
     return yearly_backtest(load_table(spark, data_dir, "incidents"))

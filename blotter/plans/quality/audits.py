@@ -1,11 +1,11 @@
-"""Checking the codes on stored incidents against the code list and the boundaries."""
+"""Checking the codes and times on stored incidents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.incidents import count_incidents
+from blotter.operators.incidents import count_incidents, with_time
 from blotter.operators.joins import lookup_join
 from blotter.operators.spatial_join import ShapeIndex
 from blotter.sources.parquet import load_table
@@ -57,6 +57,26 @@ def area_code_audit(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     return by_layer.groupBy("layer", "reported_code", F.expr(status)).agg(F.sum("incidents").alias("incidents"))
 
 
+def time_rounding_audit(incidents: DataFrame) -> DataFrame:
+    """Per type, how many times fall exactly on the start of a year, month, day or hour, by the largest such ``unit``.
+
+    Unknown times get entered that way. A type with many of them shows false peaks at midnight and on 1 January.
+    """
+    unit = """CASE WHEN occurred_at IS NULL THEN 'unreadable'
+        WHEN minute(occurred_at) + second(occurred_at) > 0 THEN 'finer'
+        WHEN hour(occurred_at) > 0 THEN 'hour'
+        WHEN day(occurred_at) > 1 THEN 'day'
+        WHEN month(occurred_at) > 1 THEN 'month'
+        ELSE 'year' END AS unit"""
+    counts = count_incidents(with_time(incidents), "primary_type", F.expr(unit))
+    return counts.selectExpr("*", "incidents / sum(incidents) OVER (PARTITION BY primary_type) AS share")
+
+
+def run_time_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored incidents' times."""
+    return time_rounding_audit(load_table(spark, data_dir, "incidents"))
+
+
 def run_offense_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored incidents' offense codes."""
     return offense_code_audit(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "offense_codes"))

@@ -1,4 +1,4 @@
-"""How each incident's type, description and arrest flag changed, so that past reports can be explained."""
+"""The versions of an incident: how it changed, so that past reports can be explained, and which is current."""
 
 from __future__ import annotations
 
@@ -32,6 +32,24 @@ def incident_history(feed: DataFrame) -> DataFrame:
     return closed.selectExpr("id", "int(version_no) AS version_no", "state.*", "valid_from", "valid_to")
 
 
+def current_incidents(incidents: DataFrame) -> DataFrame:
+    """One row per stored incident, for counts that repeats, second zones and older versions mustn't inflate.
+
+    An id keeps its row with the latest update time, and of equals the one with the greatest fields. Rows without
+    an id merge only with exact copies. ``stored_rows`` tells how many rows each stands for.
+    """
+    rows = with_update_time(incidents).withColumn("row", F.struct(*incidents.columns))
+    kept = rows.groupBy("id", F.expr("if(id IS NULL, row, NULL)")).agg(
+        F.expr("max(struct(updated_at, row)).row AS newest"), F.expr("count(*) AS stored_rows")
+    )
+    return kept.select("newest.*", "stored_rows")
+
+
+def run_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every stored incident."""
+    return current_incidents(load_table(spark, data_dir, "incidents"))
+
+
 def run_incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of the whole feed as a table and return it."""
     return create_table(incident_history(load_table(spark, data_dir, "incident_feed")), scratch_path(spark, "history"))

@@ -43,13 +43,14 @@ def write_range_report(
 
 
 def batch_range_reports(incidents: DataFrame, requests: DataFrame, output_path: str) -> DataFrame:
-    """Answer a table of requests at once. All tasks write their matches as CSV, with the request's id.
+    """Answer a table of requests at once. All tasks write their matches to a new CSV folder, with the request's id.
 
     One row per request comes back, with the number and time span of its matches. A request with an unreadable
     date or bound is ``rejected`` and doesn't affect the others.
     """
     matches = RequestIndex(requests).match(dated(incidents))
-    csv_sink(_listing(matches, "request_id").toDF("RequestId", *REPORT_HEADER), output_path, single_file=False)
+    listing = _listing(matches, "request_id").toDF("RequestId", *REPORT_HEADER)
+    csv_sink(listing, output_path, single_file=False, mode="errorifexists")
     figures = matches.groupBy("request_id").agg(
         F.count("*").alias("matches"), F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")
     )

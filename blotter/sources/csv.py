@@ -68,7 +68,7 @@ def csv_scan(spark: SparkSession, path: str, header: str | None = None) -> DataF
     return parse_records(lines, header)
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = True) -> None:
+def csv_sink(df: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> None:
     """Overwrite the folder ``path`` with CSV under a header, which an empty result has too.
 
     For ``single_file`` the rows are still computed in parallel; only the finished ones meet in the task
@@ -76,7 +76,7 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = True) -> None:
     """
     (df.repartition(1) if single_file else df).write.csv(
         path,
-        mode="overwrite",
+        mode=mode,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

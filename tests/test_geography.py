@@ -3,10 +3,11 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
-from blotter.plans.geography import districts, outlines, zone_statistics
+from blotter.plans.geography import districts, outlines, tagging, zone_statistics
 from blotter.schema import RINGS_TYPE
 from blotter.sources.parquet import load_table
 from tests.support import plain_geometry as plain
@@ -26,6 +27,19 @@ def test_the_ward_overlay_equals_brute_force(spark, awkward):
     assert_same_rows(zone_statistics.run_zone_ward_overlay(spark, awkward.path), expected)
 
 
+def test_zone_overlaps_equal_brute_force(spark, awkward):
+    points = Counter((row.x, row.y) for row in awkward.rows("incidents") if math.isfinite(row.x + row.y))
+    shapes = {zone.zone_id: plain.as_tuples(zone.rings) for zone in awkward.rows("zones")}
+    covered = {zone: {point for point in points if plain.covers(shape, *point)} for zone, shape in shapes.items()}
+    expected = [
+        (a, b, common, sum(points[point] for point in covered[a] & covered[b]))
+        for a, b in combinations(shapes, 2)
+        if (common := plain.common_area(shapes[a], shapes[b])) >= 1e-10
+    ]
+    assert any(incidents for *_, incidents in expected)
+    assert_same_rows(tagging.run_zone_overlaps(spark, awkward.path), expected)
+
+
 @pytest.mark.parametrize("name", ["medium", "awkward"])
 def test_beat_hulls_equal_brute_force(spark, request, name):
     tables = request.getfixturevalue(name)

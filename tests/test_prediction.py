@@ -205,6 +205,15 @@ def test_errors_by_zone_account_for_every_test_row(spark, medium):
     )
 
 
+def test_stated_chances_match_held_out_arrest_rates(spark, large):
+    _, test = split_at(large, 2018)
+    tenths = validation.run_model_calibration(spark, large.path).collect()
+    assert sum(tenth.test_rows for tenth in tenths) == len(test)
+    assert sum(tenth.test_rows * tenth.arrest_rate for tenth in tenths) == pytest.approx(scores.labels(test).sum())
+    for from_pct, rows, stated, real in tenths:
+        assert from_pct <= 100 * stated <= from_pct + 10 and abs(stated - real) < 2 / math.sqrt(rows)
+
+
 def test_context_improves_on_text_which_improves_on_type_rates(spark, large):
     train, test = split_at(large, 2018)
     rows = context.run_context_arrest_model(spark, large.path).collect()

@@ -104,8 +104,8 @@ def test_the_range_report_pushes_its_box_down_and_parses_each_time_once(spark, s
 
 def test_batch_reports_list_every_match(spark, awkward, tmp_path):
     incidents, requests = (load_table(spark, awkward.path, name) for name in ("incidents", "report_requests"))
-    answers = ranges.batch_range_reports(incidents, requests, str(tmp_path))
-    listed = spark.read.csv(str(tmp_path), header=True).groupBy(F.col("RequestId").cast("bigint")).count()
+    answers = ranges.batch_range_reports(incidents, requests, f"{tmp_path}/new")
+    listed = spark.read.csv(f"{tmp_path}/new", header=True).groupBy(F.col("RequestId").cast("bigint")).count()
     assert_same_rows(listed, answers.where("matches > 0").select("request_id", "matches").collect())
 
 

@@ -157,6 +157,16 @@ def test_an_export_supersedes_the_last_and_a_failed_one_publishes_nothing(spark,
     assert plain.records(empty) == [] and shapefile_scan(spark, str(tmp_path)).isEmpty()
 
 
+def test_what_a_lost_task_attempt_wrote_is_not_published(spark, tmp_path):
+    def leave_half_a_set(batches):
+        (next(tmp_path.glob("_pending-*")) / "part-00000-lost.shp").write_bytes(b"cut short")
+        yield from batches
+
+    points = spark.range(0, 8, numPartitions=2).selectExpr("named_struct('x', 0D, 'y', 0D) AS point", "id")
+    folder = shapefile_sink(points.mapInArrow(leave_half_a_set, points.schema), str(tmp_path), single_file=False)
+    assert [len(plain.records(files)) for files in plain.sets_in(folder)] == [4, 4]
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace(spark.range(8))
