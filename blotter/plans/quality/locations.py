@@ -14,21 +14,21 @@ from blotter.operators.joins import lookup_join
 from blotter.sources.parquet import load_table
 
 
-def stray_points(incidents: DataFrame, zones: DataFrame, margin: float = 0.25) -> DataFrame:
-    """The points whose incidents lie more than ``margin`` degrees outside the box around their own zone.
+def stray_points(incidents: DataFrame, areas: DataFrame, margin: float = 0.25) -> DataFrame:
+    """The points whose incidents lie more than ``margin`` degrees outside the box around their reported district.
 
     A geocoder puts all addresses that it can't find on one such point, where they pass for a hot spot.
     """
-    shapes = zones.where(geometry.has_shape()).withColumns(geometry.bounds())
+    shapes = areas.where("layer = 'district'").where(geometry.has_shape()).withColumns(geometry.bounds())
     sides = (F.expr(f"{pick}({axis}_{pick}) AS {axis}_{pick}") for axis in "xy" for pick in ("min", "max"))
-    boxes = shapes.groupBy(F.col("zcta5ce10").alias("zip_code")).agg(*sides)
-    places = count_incidents(require_coordinates(incidents), "zip_code", "x", "y")
+    boxes = shapes.groupBy(F.col("area_code").alias("district")).agg(*sides)
+    places = count_incidents(require_coordinates(incidents), "district", "x", "y")
     return (
-        lookup_join(places, boxes, ["zip_code"])
+        lookup_join(places, boxes, ["district"])
         .selectExpr("*", "greatest(x_min - x, x - x_max, y_min - y, y - y_max) AS gap")
         .where(F.col("gap") > margin)
         .groupBy("x", "y")
-        .agg(*sums("incidents"), F.count("*").alias("zones"), F.min("gap").alias("degrees_off"))
+        .agg(*sums("incidents"), F.count("*").alias("districts"), F.min("gap").alias("degrees_off"))
     )
 
 
@@ -48,7 +48,7 @@ def recover_points(feed: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def run_stray_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspect points among the stored incidents."""
-    return stray_points(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones"))
+    return stray_points(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "areas"))
 
 
 def run_recover_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
-WITH shapes AS (SELECT zcta5ce10 AS shape_id, rings FROM zones),
+WITH shapes AS (SELECT area_code AS shape_id, rings FROM areas WHERE layer = 'district'),
 boxes AS (
-    SELECT shape_id AS zip_code, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
+    SELECT shape_id AS district, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
     FROM {{shape_edges}} GROUP BY shape_id
 ),
 gaps AS (
-    SELECT x, y, zip_code, greatest(west - x, x - east, south - y, y - north) AS gap
-    FROM incidents JOIN boxes USING (zip_code)
+    SELECT x, y, district, greatest(west - x, x - east, south - y, y - north) AS gap
+    FROM incidents JOIN boxes USING (district)
     WHERE isfinite(x) AND isfinite(y)
 )
-SELECT x, y, count(*) AS incidents, count(DISTINCT zip_code) AS zones, min(gap) AS degrees_off
+SELECT x, y, count(*) AS incidents, count(DISTINCT district) AS districts, min(gap) AS degrees_off
 FROM gaps
 WHERE gap > 0.25
 GROUP BY x, y
