@@ -6,6 +6,8 @@ once and needs no de-duplication (Patel and DeWitt, "Partition Based Spatial-Mer
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -52,12 +54,17 @@ class Grid:
 
     @classmethod
     def fit(cls, boxes: DataFrame, cell_size: float | None = None) -> Grid:
-        """Choose the levels from a histogram of box extents, which has one row per power of two."""
-        bits = f"ceil(least(log2(greatest({_EXTENT}, pow(2, {_FINEST_BITS}))), {_COARSEST_BITS + 2}))"
+        """Choose the levels from a histogram of box extents, which has one row per power of two.
+
+        Each level suits the typical box among those too large for the finer levels. It leans to the small ones
+        where they are many, since a cell that held thousands of boxes would cost every point in it as many tests.
+        """
+        bits = f"ceil(least(log2(greatest({_EXTENT}, pow(2, {_FINEST_BITS}))), {_COARSEST_BITS}))"
         histogram = dict(boxes.groupBy(F.expr(bits)).count().collect()) or {0: 1}
-        base = math.ceil(math.log2(cell_size)) if cell_size else _median(histogram)
-        levels = {base + _SPAN_BITS * max(0, math.ceil((bits - base) / _SPAN_BITS) - 1) for bits in histogram}
-        return cls(tuple(2.0 ** min(level, _COARSEST_BITS) for level in sorted(levels)))
+        levels = [math.ceil(math.log2(cell_size))] if cell_size else []
+        while larger := {size: n for size, n in histogram.items() if not levels or size > levels[-1] + _SPAN_BITS}:
+            levels.append(min(_quantile(larger, 0.5), _quantile(larger, 0.1) + 2))
+        return cls(tuple(2.0**level for level in levels))
 
     @property
     def sizes_sql(self) -> str:
@@ -127,10 +134,7 @@ def _in_touched_cells(boxes: DataFrame) -> DataFrame:
     return with_cell_key(boxes)
 
 
-def _median(histogram: dict[int, int]) -> int:
-    remaining = sum(histogram.values()) / 2
-    for value in sorted(histogram):
-        remaining -= histogram[value]
-        if remaining <= 0:
-            break
-    return value
+def _quantile(histogram: dict[int, int], share: float) -> int:
+    values = sorted(histogram)
+    so_far = list(itertools.accumulate(histogram[value] for value in values))
+    return values[bisect.bisect_left(so_far, share * so_far[-1])]

@@ -59,7 +59,7 @@ class Lookup:
         if self.fits_broadcast:
             return _equi_join(rows, F.broadcast(self.table), keys, how, condition)
         share = min(1.0, _COUNTED_ROWS_PER_TASK / limits.rows_per_task(rows.sparkSession))
-        hot = None if rows.isStreaming else _hot_keys(_join_loads(rows, self.table, keys, share))
+        hot = None if rows.isStreaming else _hot_keys(_key_sizes(rows, self.table, keys, share), how)
         return _shuffle_join(rows, self.table, keys, how, condition, hot)
 
     def join_used_part(
@@ -71,11 +71,11 @@ class Lookup:
         """
         if self.fits_broadcast or rows.isStreaming:
             return self.join(rows, keys, how, condition)
-        loads = materialize(_join_loads(rows, self.table, keys, share=1.0).where("_load > 0"))
-        used = Lookup.of(self.table.join(loads, list(keys), "left_semi").select(self.table.columns))
+        sizes = materialize(_key_sizes(rows, self.table, keys, share=1.0).where("_rows > 0"))
+        used = Lookup.of(self.table.join(sizes, list(keys), "left_semi").select(self.table.columns))
         if used.fits_broadcast:
             return used.join(rows, keys, how, condition)
-        return _shuffle_join(rows, used.table, keys, how, condition, _hot_keys(loads))
+        return _shuffle_join(rows, used.table, keys, how, condition, _hot_keys(sizes, how))
 
 
 def lookup_join(
@@ -107,20 +107,31 @@ def _fair_load(df: DataFrame, total: Column) -> Column:
     return F.greatest(F.lit(limits.rows_per_task(spark)), total / (2 * limits.shuffle_partitions(spark)))
 
 
-def _join_loads(rows: DataFrame, table: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    """Per key, how many row pairs the join has to look at, scaled up from a ``share`` of both sides.
+def _key_sizes(rows: DataFrame, table: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """Per key, its ``_rows`` and its ``_entries`` in the table (at least 1), scaled up from a ``share`` of both.
 
-    The figure only decides how work is divided among tasks. The join itself always sees every row.
+    The figures only decide how work is divided among tasks. The join itself always sees every row.
     """
-    sides = rows.selectExpr(*keys, "true AS _left").unionByName(table.selectExpr(*keys, "false AS _left"))
-    load = f"count_if(_left) / {share!r}D * greatest(count_if(NOT _left) / {share!r}D, 1) AS _load"
-    return sides.sample(share, seed=0).groupBy(*keys).agg(F.expr(load))
+    sides = rows.selectExpr(*keys, "true AS _is_row").unionByName(table.selectExpr(*keys, "false AS _is_row"))
+    return sides.sample(share, seed=0).groupBy(*keys).agg(
+        F.expr(f"count_if(_is_row) / {share!r}D AS _rows"),
+        F.expr(f"greatest(count_if(NOT _is_row) / {share!r}D, 1) AS _entries"),
+    )
 
 
-def _hot_keys(loads: DataFrame) -> DataFrame | None:
-    """The keys with more than a fair load and the ``_parts`` each needs, or ``None`` if there are none."""
-    fair = with_totals(loads, loads, _fair=_fair_load(loads, F.sum("_load")))
-    hot = fair.where("_load > _fair").withColumn("_parts", F.expr("ceil(_load / _fair)")).drop("_load", "_fair")
+def _hot_keys(sizes: DataFrame, how: str) -> DataFrame | None:
+    """The keys with more than a fair load of pairs, and into how many parts to cut each side; ``None`` if none.
+
+    Only an inner join can cut the table's side too. The others need all matches of a row in one task.
+    """
+    loads = with_totals(sizes, sizes, _fair=_fair_load(sizes, F.expr("sum(_rows * _entries)")))
+    table_parts = "least(_tasks, ceil(sqrt(_tasks * _entries / _rows)))" if how == "inner" else "1L"
+    hot = (
+        loads.selectExpr("*", "ceil(_rows * _entries / _fair) AS _tasks")
+        .where("_tasks > 1")
+        .selectExpr("*", f"{table_parts} AS _table_parts", f"ceil(_tasks / {table_parts}) AS _row_parts")
+        .drop("_rows", "_entries", "_fair", "_tasks")
+    )
     stored, totals = materialize_with_totals(hot, keys=F.count("*"))
     return stored if totals["keys"] else None
 
@@ -128,21 +139,27 @@ def _hot_keys(loads: DataFrame) -> DataFrame | None:
 def _shuffle_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None, hot: DataFrame | None
 ) -> DataFrame:
-    """Deal the rows of each ``hot`` key into parts, and give every part a copy of the table's rows for that key."""
+    """Join by shuffle. Each part of a ``hot`` key's rows meets each part of its entries in a task of its own."""
     if hot is None:
         return _equi_join(rows, table.hint("merge"), keys, how, condition)
-    # The partition id spreads exact copies too, and unlike a random salt it is the same on a retry.
-    row_hash = F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id())
-    salt = F.when(F.col("_parts") > 1, F.pmod(row_hash, "_parts")).otherwise(0)
-    every_salt = F.expr("explode(sequence(0, _parts - 1))")
-    salted = _with_parts(rows, hot, keys).withColumn("_salt", salt).drop("_parts")
-    copied = _with_parts(table, hot, keys).withColumn("_salt", every_salt).drop("_parts")
-    return _equi_join(salted, copied.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
-
-
-def _with_parts(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    joined = _equi_join(df, F.broadcast(hot), keys, "left", equals="<=>")
-    return joined.withColumn("_parts", F.expr("coalesce(_parts, 1)"))
+    salts = ["_row_part", "_table_part"]
+    rows, table = _salted(rows, hot, keys, *salts), _salted(table, hot, keys, *reversed(salts))
+    return _equi_join(rows, table.hint("merge"), [*keys, *salts], how, condition).drop(*salts)
+
+
+def _salted(side: DataFrame, hot: DataFrame, keys: Sequence[str], own_part: str, other_part: str) -> DataFrame:
+    """Deal each row into one part of its own side, and copy it for every part of the other side.
+
+    ``hot`` is bounded by :func:`_fair_load`. The partition id spreads exact copies too, and unlike a random salt
+    it is the same when a lost task runs again.
+    """
+    draw = f"pmod(xxhash64({', '.join(map(quoted, side.columns))}, spark_partition_id()), {own_part}s)"
+    return (
+        _equi_join(side, F.broadcast(hot), keys, "left", equals="<=>")
+        .selectExpr("*", f"if({own_part}s > 1, {draw}, 0) AS {own_part}")
+        .selectExpr("*", f"explode(sequence(0, coalesce({other_part}s - 1, 0))) AS {other_part}")
+        .drop("_row_parts", "_table_parts")
+    )
 
 
 def _equi_join(

@@ -86,14 +86,14 @@ def _first_frontier(points: DataFrame, cubes: Lookup, count: int) -> DataFrame:
 
 
 def _narrowed(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
-    """Split crowded cubes, tightening each point's reach, until few comparisons per cube are left."""
-    allowance = limits.rows_per_task(frontier.sparkSession)
+    """Split crowded cubes, tightening each point's reach, until little work is left and no cube is huge."""
+    task_rows = limits.rows_per_task(frontier.sparkSession)
     crowded = F.expr(f"_members > {_COMPARISONS_PER_CUBE} AND _level >= {_FINEST + _LEVELS_PER_SPLIT}")
+    work = F.when(crowded, F.col("_members"))
     while True:
-        frontier, totals = materialize_with_totals(
-            frontier, cubes=F.count("*"), work=F.sum(F.when(crowded, F.col("_members")))
-        )
-        if (totals["work"] or 0) <= max(allowance, _COMPARISONS_PER_CUBE * totals["cubes"]):
+        frontier, totals = materialize_with_totals(frontier, cubes=F.count("*"), work=F.sum(work), most=F.max(work))
+        allowance = max(task_rows, _COMPARISONS_PER_CUBE * totals["cubes"])
+        if totals["work"] is None or (totals["work"] <= allowance and totals["most"] <= task_rows):
             return frontier
         frontier = frontier.where(~crowded).unionByName(_split(frontier.where(crowded), cubes, count))
 

@@ -9,6 +9,7 @@ from blotter.functions.times import hours_between
 from blotter.operators.incidents import count_incidents, dated
 from blotter.operators.joins import Lookup
 from blotter.operators.ordered import WHOLE_TABLE, Groups
+from blotter.operators.projection import with_totals
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize_with_totals
 
@@ -34,18 +35,16 @@ def repeat_blocks(incidents: DataFrame, quick_hours: int = 720) -> DataFrame:
 
 def block_concentration(incidents: DataFrame) -> DataFrame:
     """All blocks ranked by incidents, with their cumulative share and whether they help make up the first half."""
-    counts = count_incidents(incidents.where("block IS NOT NULL"), "block")
-    blocks, totals = materialize_with_totals(counts, rows=F.sum("incidents"))
+    used = incidents.where("block IS NOT NULL")
     ranked = WHOLE_TABLE.with_running_totals(
-        blocks, [F.desc("incidents"), "block"], block_rank=F.lit(1), so_far=F.col("incidents")
+        count_incidents(used, "block"), [F.desc("incidents"), "block"], block_rank=F.lit(1), so_far=F.col("incidents")
     )
-    total = totals["rows"] or 1
-    return ranked.selectExpr(
+    return with_totals(ranked, used, total=F.count("*")).selectExpr(
         "block",
         "incidents",
         "block_rank",
-        f"so_far / {total} AS cumulative_share",
-        f"2 * (so_far - incidents) < {total} AS in_top_half",
+        "so_far / total AS cumulative_share",
+        "2 * (so_far - incidents) < total AS in_top_half",
     )
 
 

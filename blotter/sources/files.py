@@ -30,11 +30,10 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of all entries; none if the folder is missing."""
-        if not self._fs.exists(self._root):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+    def names(self, prefix: str = "") -> list[str]:
+        """The names of the entries that start with ``prefix``; none if the folder is missing."""
+        pattern = self._new_path(f"{literal_path(self.child(prefix))}*")
+        return sorted(status.getPath().getName() for status in self._fs.globStatus(pattern) or ())
 
     def create(self) -> None:
         """Make the folder and its parents."""

@@ -32,7 +32,7 @@ class Waves:
         landing.create()
 
     def __iter__(self) -> Iterator[int]:
-        numbers = sorted(int(name.removeprefix("wave=")) for name in self._held.names() if name.startswith("wave="))
+        numbers = sorted(int(name.removeprefix("wave=")) for name in self._held.names("wave="))
         for number in numbers:
             self._landing.adopt(self._held.child(f"wave={number}"), f"wave-{number:04d}")
             yield number

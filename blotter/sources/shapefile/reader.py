@@ -49,9 +49,10 @@ def shapefile_scan(
         source, recursiveFileLookup=True, pathGlobFilter="*.{[zZ][iI][pP],[sS][hH][pP]}"
     )
     files = listing.select("path")
-    if not files.inputFiles():
+    any_file = files.first()
+    if any_file is None:
         raise FileNotFoundError(f"no shapefiles in {path}")
-    columns = T.StructType.fromDDL(f"file_name string, record_no int, {schema or _stored_schema(files.first().path)}")
+    columns = T.StructType.fromDDL(f"file_name string, record_no int, {schema or _stored_schema(any_file.path)}")
     ranges = files.mapInArrow(functools.partial(_plan_ranges, range_bytes), _RANGES)
     decode = functools.partial(_decode_ranges, to_arrow_schema(columns))
     return spread(ranges, "path", "stem", "first").mapInArrow(decode, columns)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,14 +50,13 @@ def shapefile_sink(df: DataFrame, path: str, single_file: bool = True, part_byte
 
     versions = NumberedParts(df.sparkSession, path, "version")
     with versions.publishing() as pending:
-        staging = Folder(df.sparkSession, pending)
-        staging.create()
+        Folder(df.sparkSession, pending).create()
         writer = _SetWriter(pending, geometry[0], shape_type, limit, single_file)
         written = (sized.repartition(1) if single_file else sized).mapInArrow(writer.write_partition, "stem string")
         stems = {row.stem for row in written.collect()}
         if not stems:
             stems.add(writer.write_set(to_arrow_schema(df.schema).empty_table(), partition=0))
-        writer.discard([name for name in staging.names() if name.split(".")[0] not in stems])
+        writer.discard_all_but(stems)
     return versions.latest_path()
 
 
@@ -87,11 +87,12 @@ class _SetWriter:
                 stream.write(content)
         return stem
 
-    def discard(self, names: list[str]) -> None:
-        """Remove what lost or repeated task attempts of this export left behind."""
-        for name in names:
-            fs, file = task_file_system(f"{self.folder}/{name}")
-            fs.delete_file(file)
+    def discard_all_but(self, stems: set[str]) -> None:
+        """Remove what lost or repeated task attempts left in this export's own hidden folder."""
+        fs, folder = task_file_system(self.folder)
+        for file in fs.get_file_info(FileSelector(folder)):
+            if file.base_name.split(".")[0] not in stems:
+                fs.delete_file(file.path)
 
     def _sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
         """Cut a task's rows into runs that fit the size limit."""

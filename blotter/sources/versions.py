@@ -12,7 +12,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.files import Folder
+from blotter.sources.files import Folder, literal_path
 
 
 class NumberedParts:
@@ -25,7 +25,7 @@ class NumberedParts:
 
     def numbers(self) -> list[int]:
         """The numbers of the published parts, rising."""
-        matches = (re.fullmatch(rf"{self.label}=(\d+)", name) for name in self.folder.names())
+        matches = (re.fullmatch(rf"{self.label}=(\d+)", name) for name in self.folder.names(self.label))
         return sorted(int(match[1]) for match in matches if match)
 
     def path_of(self, number: int) -> str:
@@ -46,7 +46,7 @@ class NumberedParts:
     def read(self, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:
         """The Parquet rows of some or all parts, with the part's number in a column named after the label."""
         numbered = f"{schema}, `{self.label}` bigint"
-        paths = [self.path_of(number) for number in (self.numbers() if numbers is None else numbers)]
+        paths = [literal_path(self.path_of(number)) for number in (self.numbers() if numbers is None else numbers)]
         if not paths:
             return empty_table(self.spark, numbered)
         return self.spark.read.schema(numbered).option("basePath", self.folder.path).parquet(*paths)
@@ -67,7 +67,7 @@ class SnapshotTable:
         current = self._versions.latest_path()
         if current is None:
             raise FileNotFoundError(f"no version was published in {self._versions.folder.path}")
-        return self._versions.spark.read.parquet(current)
+        return self._versions.spark.read.parquet(literal_path(current))
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which may be derived from the current version, as the next one."""

@@ -41,6 +41,15 @@ def test_exact_copies_of_one_row_are_joined_in_several_tasks(spark, as_if_huge):
     assert max(task.hot for task in per_task) < 6_000
 
 
+def test_a_key_that_is_hot_in_the_table_is_joined_in_several_tasks(spark, as_if_huge):
+    table = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS entry")
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(spark.range(2).toDF("key"), table, ["key"]).withColumn("task", F.spark_partition_id())
+        per_task = grouped(joined.collect(), lambda row: row.task).values()
+    assert sorted(row.entry for rows in per_task for row in rows) == [0, 1, *range(3, 30_000, 3)]
+    assert max(map(len, per_task)) < 5_000
+
+
 def test_only_a_table_of_measured_small_size_is_broadcast(spark):
     def wide(rows):
         return spark.range(rows).selectExpr("id", "array(named_struct('text', repeat('x', 1000))) AS nested")

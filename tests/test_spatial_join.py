@@ -70,7 +70,7 @@ def test_copies_of_a_point_stay_copies_when_both_sides_are_shuffled(spark, varie
     shapes, expected = varied
     joined = spatial_join(frame(spark, LATTICE + [(4.0, 2.0)] * 2500, POINTS), frame(spark, enumerate(shapes), SHAPES))
     assert_same_rows(joined, expected + brute_force([(4.0, 2.0)], shapes) * 2500)
-    assert "SortMergeJoin" in plan_of(joined) and "_salt" in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined) and "_row_part" in plan_of(joined)
 
 
 def test_a_large_layer_is_cut_down_to_the_occupied_cells_and_then_broadcast(spark):
@@ -92,6 +92,11 @@ def test_a_left_join_keeps_each_uncovered_point_once(spark, varied, cell_size):
     assert_same_rows(index.left_join(frame(spark, LATTICE + strays, POINTS)), expected + uncovered)
 
 
+def test_many_small_shapes_among_more_large_ones_get_a_level_of_their_own(spark):
+    shapes = [[rectangle(0, 0, side, side)] for side in [0.001] * 40 + [1] * 60]
+    assert ShapeIndex.build(frame(spark, enumerate(shapes), SHAPES)).grid.sizes == (2**-7, 1)
+
+
 def test_a_layer_without_shapes_matches_nothing(spark):
     assert spatial_join(frame(spark, LATTICE, POINTS), frame(spark, [(1, None)], SHAPES)).isEmpty()
 
