@@ -41,10 +41,13 @@ def with_computed(df: DataFrame, **values: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that uses it. The output of a one-row generator
     is evaluated once instead, while filters on the other columns still reach the scan.
     """
-    fields = [value.alias(f"_new_{name}") for name, value in values.items()]
+    replaced = {name: f"_new_{name}" for name in values if name in df.columns}
+    fields = [value.alias(replaced.get(name, name)) for name, value in values.items()]
     generated = df.select("*", F.inline(F.array(F.struct(*fields))))
+    if not replaced:
+        return generated
     names = dict.fromkeys([*df.columns, *values])
-    return generated.selectExpr(*(f"_new_{name} AS {name}" if name in values else quoted(name) for name in names))
+    return generated.selectExpr(*(f"{quoted(replaced.get(name, name))} AS {quoted(name)}" for name in names))
 
 
 def typed_projection(df: DataFrame, types: Mapping[str, str] = INCIDENT_TYPES) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from blotter.functions import geometry
 from blotter.operators.grid import BOX_COLUMNS, CELL, Grid, in_box, with_cell_key
 from blotter.operators.joins import Lookup, lookup_join
 from blotter.operators.patches import PIECE_SCHEMA, cut_shapes
+from blotter.operators.projection import with_computed
 
 _INDEX_COLUMNS = (CELL, *BOX_COLUMNS, "_side", "_width", "_origin", "_patches")
 
@@ -43,22 +44,23 @@ class ShapeIndex:
 
         Edges and vertices count as covered; the inside of a hole doesn't. Repeated points stay repeated.
         """
-        return self._join(points, x, y, "inner")
+        # The edge test can't be compiled. As part of the join's condition it would keep the join from being
+        # compiled too, and every output row would then carry a copy of all patches of its cell.
+        patch = F.expr(_patch_sql(x, y))
+        candidates = self._probe(points, x, y, "inner", patch.isNotNull())
+        tested = with_computed(candidates, _patch=patch).where(_patch_covers("_patch", x, y))
+        return tested.drop("_patch", *_INDEX_COLUMNS)
 
     def left_join(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """Like :meth:`join`, but a point that nothing covers keeps one row, with null attributes."""
         if len(self.grid.sizes) == 1:
-            return self._join(points, x, y, "left")
+            return self._probe(points, x, y, "left", _patch_covers(_patch_sql(x, y), x, y)).drop(*_INDEX_COLUMNS)
         # With several levels a point probes several cells, so its matches are gathered by place first.
         return lookup_join(points, self.join(points.select(x, y).distinct(), x, y), [x, y], "left")
 
-    def _join(self, points: DataFrame, x: str, y: str, how: str) -> DataFrame:
-        patch = f"_patches[floor({y} / _side) * _width + floor({x} / _side) - _origin]"
-        in_patch = f"array_size({patch}) = 0 OR {geometry.edges_cover_sql(patch, x, y)}"
-        covered = F.when(in_box(x, y), F.expr(in_patch))
-        return self.cells.join_used_part(
-            self.grid.point_cells(points, x, y), [CELL], how, covered
-        ).drop(*_INDEX_COLUMNS)
+    def _probe(self, points: DataFrame, x: str, y: str, how: str, test: Column) -> DataFrame:
+        """Join each point to the shapes of its cell whose box holds it and that pass ``test``."""
+        return self.cells.join_used_part(self.grid.point_cells(points, x, y), [CELL], how, F.when(in_box(x, y), test))
 
 
 def spatial_join(points: DataFrame, shapes: DataFrame, cell_size: float | None = None) -> DataFrame:
@@ -79,3 +81,12 @@ def tag_with_zone(points: DataFrame, zones: DataFrame, code: str = "zcta5ce10",
 def attach_geometry(figures: DataFrame, zones: DataFrame, key: str = "zip_code", code: str = "zcta5ce10") -> DataFrame:
     """Join per-zone figures to the zone records of that code. Codes on one side only give no row."""
     return figures.join(zones.withColumnRenamed(code, key), key)
+
+
+def _patch_sql(x: str, y: str) -> str:
+    """The patch of an index row that holds a point of its box."""
+    return f"_patches[floor({y} / _side) * _width + floor({x} / _side) - _origin]"
+
+
+def _patch_covers(patch: str, x: str, y: str) -> Column:
+    return F.expr(f"array_size({patch}) = 0 OR {geometry.edges_cover_sql(patch, x, y)}")

@@ -227,7 +227,17 @@ def _feed(draw, points):
     redelivered = [
         {**row, "received_at": row["received_at"] + dt.timedelta(days=draw.choice([0, 1, 30]))} for row in rows[:120]
     ]
-    return [{**row, "row_id": row_id} for row, row_id in zip(rows + redelivered, draw.sample(range(10_000), 1020))]
+    deliveries = rows + redelivered + _last_weeks(rows[120:200])
+    return [{**row, "row_id": row_id} for row, row_id in zip(deliveries, draw.sample(range(10_000), len(deliveries)))]
+
+
+def _last_weeks(templates):
+    """New incidents from the weeks in which the feed otherwise holds only redeliveries."""
+    arrivals = (dt.datetime(2021, 5, 6) + dt.timedelta(hours=8 * number) for number in range(len(templates)))
+    return [
+        {**row, "id": 2000 + number, "received_at": at, "date_text": _time_text(at - dt.timedelta(days=number % 9))}
+        for number, (row, at) in enumerate(zip(templates, arrivals))
+    ]
 
 
 def _lines(draw, points):
