@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.blotter.broadcastBytes"
 ROWS_PER_TASK = "spark.blotter.rowsPerTask"
 
+_TASKS_PER_CORE = 4
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is sent to every executor."""
@@ -20,4 +22,12 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for_all_cores(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy. A cluster that grows on demand may have few cores yet."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return shuffle_partitions(spark)
+    return min(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -97,8 +97,7 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their bytes, and would leave few such rows to a single task.
     """
-    spark = df.sparkSession
-    return df.repartition(min(limits.shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism), *columns)
+    return df.repartition(limits.tasks_for_all_cores(df.sparkSession), *columns)
 
 
 def _fair_load(df: DataFrame, total: Column) -> Column:

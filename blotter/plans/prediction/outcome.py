@@ -17,6 +17,9 @@ from blotter.operators.projection import with_totals
 from blotter.sources.parquet import create_table, load_table, read_prepared, table_path
 from blotter.workspace import materialize, scratch_path
 
+_PREVIEW_COLUMNS = ("primary_type", "description", "arrest", "label", "prediction")
+_PREVIEW_ROWS = 10
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -43,16 +46,15 @@ def outcome_prediction(incidents: DataFrame) -> Outcome:
     return Outcome(model, seconds, scored, metrics)
 
 
-def prediction_preview(scored: DataFrame, rows: int = 10) -> DataFrame:
-    """The first few scored incidents by id, to look at."""
-    shown = ["primary_type", "description", "arrest", "label", "prediction"]
-    return scored.orderBy("id", *shown[:3]).limit(rows).select(*shown)
+def prediction_preview(scored: DataFrame, rows: int = _PREVIEW_ROWS) -> DataFrame:
+    """The first few scored incidents by id, so that every run shows the same ones."""
+    return scored.orderBy("id", "primary_type", "description", "arrest").limit(rows).select(*_PREVIEW_COLUMNS)
 
 
 def report_outcome_prediction(spark: SparkSession, incidents_path: str) -> Outcome:
     """Run :func:`outcome_prediction` on a prepared table and print ten test rows, the time and the metrics."""
     outcome = outcome_prediction(read_prepared(spark, incidents_path))
-    prediction_preview(outcome.scored.where("split = 'test'")).show(truncate=False)
+    outcome.scored.where("split = 'test'").select(*_PREVIEW_COLUMNS).show(_PREVIEW_ROWS, truncate=False)
     metrics = outcome.metrics.first()
     print(
         f"Trained in {outcome.training_seconds:.1f} s;",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.functions.aggregates import sums
 from blotter.ml.classifier import load_model, predict
 from blotter.operators.deliveries import first_delivery
 from blotter.operators.projection import with_totals
@@ -14,7 +13,7 @@ from blotter.plans.prediction.outcome import train_and_save
 from blotter.schema import ddl
 from blotter.sources.parquet import load_table
 from blotter.streaming.job import StreamingJob, archived_feed
-from blotter.streaming.tables import BatchTable, KeyedTable
+from blotter.streaming.tables import BatchTable, KeyedTable, TotalsTable
 from blotter.workspace import scratch_path
 
 
@@ -86,30 +85,22 @@ class ArrestScores(StreamingJob):
         super().__init__(feed, folder)
         self._model = load_model(model_path)
         self.scores = BatchTable(self.spark, f"{folder}/scores", ddl(self._SCORE_TYPES))
-        self.tally = BatchTable(
-            self.spark, f"{folder}/tally", ddl({"received_on": "date", **dict.fromkeys(self._TALLIES, "bigint")})
-        )
+        self.tally = TotalsTable(self.spark, f"{folder}/tally", {"received_on": "date"}, list(self._TALLIES))
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {
-            "scores": predict(self._model, self.source)
-            .select(*self._SCORE_TYPES)
-            .writeStream.foreachBatch(self._record)
-        }
+        scores = predict(self._model, self.source).select(*self._SCORE_TYPES)
+        return {"scores": scores.writeStream.foreachBatch(self._record)}
 
     def result(self) -> DataFrame:
         """The tally per day of arrival."""
-        return self.tally.read_last()
+        return self.tally.read()
 
     def _record(self, scores: DataFrame, batch: int) -> None:
+        """Store a batch's scores, and tally them from what was stored so that they are computed once."""
         self.scores.write(scores, batch)
+        stored = self.scores.read_last(before=batch + 1)
         ones = (f"if({test}, 1L, 0L) AS {name}" for name, test in self._TALLIES.items())
-        terms = (
-            self.scores.read_last(batch + 1)
-            .selectExpr("date(received_at) AS received_on", *ones)
-            .union(self.tally.read_last(batch))
-        )
-        self.tally.write(terms.groupBy("received_on").agg(*sums(*self._TALLIES)), batch)
+        self.tally.add(stored.selectExpr("date(received_at) AS received_on", *ones), batch)
 
 
 def run_stream_arrest_followups(spark: SparkSession, data_dir: str) -> DataFrame:

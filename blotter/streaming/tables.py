@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sums
 from blotter.operators.joins import Lookup
+from blotter.schema import ddl
 from blotter.sources.versions import NumberedParts
 
 _BATCHES_PER_COMPACTION = 32
@@ -67,11 +69,8 @@ class KeyedTable(BatchTable):
         if only is not None:
             rows = only.join(rows, self._keys, "left_semi")
         values = [name for name in rows.columns if name not in (*self._keys, "batch")]
-        return (
-            rows.groupBy(*self._keys)
-            .agg(F.max_by(F.struct(*values), "batch").alias("row"))
-            .select(*self._keys, "row.*")
-        )
+        latest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+        return latest.select(*self._keys, "row.*")
 
     def compact(self) -> None:
         """Store the merged rows, so that later reads skip all batches so far."""
@@ -81,5 +80,22 @@ class KeyedTable(BatchTable):
                 self.read(before=numbers[-1] + 1).write.parquet(pending)
 
 
+class TotalsTable:
+    """Running totals per key. Each batch stores all of them anew, which suits keys such as zones or days."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, str], amounts: Sequence[str]):
+        self._keys, self._amounts = list(keys), list(amounts)
+        self._totals = BatchTable(spark, path, ddl({**keys, **dict.fromkeys(amounts, "bigint")}))
+
+    def add(self, terms: DataFrame, batch: int) -> None:
+        """Add a batch's amounts, which may be negative. A key whose totals all come to 0 loses its row."""
+        totals = terms.unionByName(self._totals.read_last(batch)).groupBy(*self._keys).agg(*sums(*self._amounts))
+        self._totals.write(totals.where(" OR ".join(f"{amount} != 0" for amount in self._amounts)), batch)
+
+    def read(self) -> DataFrame:
+        """The totals after the latest batch."""
+        return self._totals.read_last()
+
+
 def _earlier(parts: NumberedParts, before: int | None) -> list[int]:
     return [number for number in parts.numbers() if before is None or number < before]

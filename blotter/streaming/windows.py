@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from blotter.functions.times import SECONDS_PER_DAY, epoch_seconds
 from blotter.operators.incidents import with_time
 from blotter.schema import FEED_TYPES, ddl
+from blotter.streaming.firsts import first_per_key
 from blotter.streaming.job import StreamingJob, archived_feed
-from blotter.streaming.tables import BatchTable, KeyedTable
+from blotter.streaming.tables import BatchTable, TotalsTable
 from blotter.workspace import scratch_path
 
 
@@ -19,40 +20,48 @@ class CategoryWindows(StreamingJob):
 
     Deliveries that are ``late``, ``future`` or ``unreadable`` go to the table ``set_aside``. Lateness is measured
     against each delivery's own arrival, so batch boundaries don't change it. The watermark then drops no row;
-    it only frees the state of windows that no punctual delivery can reach any more.
+    it only frees the state of incidents that no punctual delivery can repeat any more.
     """
 
     def __init__(self, feed: DataFrame, folder: str, window_days: int = 7, late_days: int = 7):
         super().__init__(feed, folder)
         self._window_days, self._late_days = int(window_days), int(late_days)
-        schema = "window_start date, primary_type string, count bigint"
-        self.counts = KeyedTable(self.spark, f"{folder}/counts", schema, ["window_start", "primary_type"])
+        keys = {"window_start": "date", "primary_type": "string"}
+        self.counts = TotalsTable(self.spark, f"{folder}/counts", keys, ["count"])
         self.set_aside = BatchTable(self.spark, f"{folder}/set_aside", ddl({**FEED_TYPES, "reason": "string"}))
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        reason = f"""CASE WHEN occurred_at IS NULL THEN 'unreadable' WHEN occurred_at > received_at THEN 'future'
-            WHEN received_at > occurred_at + INTERVAL {self._late_days} DAYS THEN 'late' END AS reason"""
-        timed = with_time(self.source).selectExpr("*", reason)
-        # Watermarks need an instant, so the wall clock is read as if it were UTC.
-        punctual = timed.where("reason IS NULL").select(
-            "id", "primary_type", F.timestamp_seconds(epoch_seconds("occurred_at")).alias("instant")
-        )
-        distinct = punctual.withWatermark("instant", f"{self._late_days} days 1 second").dropDuplicates()
-        windows = distinct.groupBy(F.window("instant", f"{self._window_days} days", "1 day"), "primary_type").count()
-        counts = windows.selectExpr(
-            f"date_from_unix_date(int(unix_seconds(window.start) div {SECONDS_PER_DAY})) AS window_start",
-            "primary_type",
-            "count",
+        occurred_at, received_at = F.col("occurred_at"), F.col("received_at")
+        reason = (
+            F.when(occurred_at.isNull(), "unreadable")
+            .when(occurred_at > received_at, "future")
+            .when(received_at > occurred_at + F.expr(f"INTERVAL {self._late_days} DAYS"), "late")
         )
-        rejected = timed.where("reason IS NOT NULL").drop("occurred_at")
+        judged = with_time(self.source).withColumn("reason", reason)
+        rejected = judged.where("reason IS NOT NULL").drop("occurred_at")
+
+        # Watermarks need an instant, so the wall clock is read as if it were UTC.
+        instant = F.timestamp_seconds(epoch_seconds("occurred_at")).alias("instant")
+        punctual = judged.where("reason IS NULL").select("row_id", "received_at", "id", "primary_type", instant)
+        watermarked = punctual.withWatermark("instant", f"{self._late_days} days 1 second")
+        incidents = first_per_key(watermarked, ["id", "primary_type", "instant"])
         return {
-            "counts": counts.writeStream.outputMode("update").foreachBatch(self.counts.write),
+            "counts": incidents.writeStream.outputMode("update").foreachBatch(self._count),
             "set_aside": rejected.writeStream.foreachBatch(self.set_aside.write),
         }
 
     def result(self) -> DataFrame:
+        """The count of every window and type, open windows included."""
         return self.counts.read()
 
+    def _count(self, incidents: DataFrame, batch: int) -> None:
+        """Count a batch's new incidents per day, and add each day to the windows that hold it."""
+        day = F.floor(F.unix_seconds("instant") / SECONDS_PER_DAY).cast("int")
+        daily = incidents.groupBy(day.alias("day"), "primary_type").count()
+        windows = daily.withColumn("start", F.explode(F.sequence(F.col("day") - self._window_days + 1, "day")))
+        terms = windows.select(F.date_from_unix_date("start").alias("window_start"), "primary_type", "count")
+        self.counts.add(terms, batch)
+
 
 def run_stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-day counts at the end of the replayed feed, open windows included."""

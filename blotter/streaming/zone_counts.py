@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.functions.aggregates import sums
 from blotter.operators.deliveries import newest_delivery, with_update_time
 from blotter.operators.incidents import with_point
 from blotter.operators.joins import Lookup
 from blotter.operators.spatial_join import zone_index
 from blotter.sources.parquet import load_table
 from blotter.streaming.job import StreamingJob, archived_feed
-from blotter.streaming.tables import BatchTable, KeyedTable
+from blotter.streaming.tables import KeyedTable, TotalsTable
 from blotter.workspace import scratch_path
 
+_PLACEMENT_SCHEMA = "id bigint, arrested boolean, zip_codes array<string>"
+
 
 class ZoneCounts(StreamingJob):
     """Counts each incident in the zones that cover its newest delivery.
@@ -27,32 +28,25 @@ class ZoneCounts(StreamingJob):
     def __init__(self, feed: DataFrame, folder: str, zones: DataFrame):
         super().__init__(feed, folder)
         self._zones = zone_index(zones)
-        self.placements = KeyedTable(
-            self.spark, f"{folder}/placements", "id bigint, arrested boolean, zip_codes array<string>", ["id"]
-        )
-        self.counts = BatchTable(self.spark, f"{folder}/counts", "zip_code string, total_crimes bigint, arrests bigint")
+        self.placements = KeyedTable(self.spark, f"{folder}/placements", _PLACEMENT_SCHEMA, ["id"])
+        self.counts = TotalsTable(self.spark, f"{folder}/counts", {"zip_code": "string"}, ["total_crimes", "arrests"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         deliveries = with_point(with_update_time(self.source)).selectExpr("*", "arrest <=> 'true' AS arrested")
         states = deliveries.groupBy("id").agg(newest_delivery("x", "y", "arrested").alias("newest"))
         changed = states.select("id", "newest.x", "newest.y", "newest.arrested")
-        return {"counts": changed.writeStream.outputMode("update").foreachBatch(self._apply)}
+        return {"counts": changed.writeStream.outputMode("update").foreachBatch(self._move)}
 
     def result(self) -> DataFrame:
-        return self.counts.read_last()
+        """The current counts of every zone code that has incidents."""
+        return self.counts.read()
 
-    def _apply(self, changed: DataFrame, batch: int) -> None:
-        placed = Lookup.of(
-            self._zones.left_join(changed).groupBy("id", "arrested").agg(F.collect_set("zip_code").alias("zip_codes"))
-        )
-        terms = (
-            _tally(placed.table, 1)
-            .union(_tally(self.placements.read(batch, only=placed), -1))
-            .union(self.counts.read_last(batch))
-        )
-        counts = terms.groupBy("zip_code").agg(*sums("total_crimes", "arrests"))
+    def _move(self, changed: DataFrame, batch: int) -> None:
+        tagged = self._zones.left_join(changed)
+        placed = Lookup.of(tagged.groupBy("id", "arrested").agg(F.collect_set("zip_code").alias("zip_codes")))
+        vacated = self.placements.read(before=batch, only=placed)
         self.placements.write(placed.table, batch)
-        self.counts.write(counts.where("total_crimes > 0"), batch)
+        self.counts.add(_tally(placed.table, 1).union(_tally(vacated, -1)), batch)
 
 
 def run_stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
