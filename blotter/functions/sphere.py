@@ -14,6 +14,9 @@ EARTH_RADIUS_M = 6_371_000.0
 # Earth-centred coordinates in metres. Grids over them have no seam at the poles or the date line.
 AXES = ("sx", "sy", "sz")
 
+# The Z-order curve tells points apart down to about half a metre.
+_CURVE_BITS = 26
+
 
 def on_globe(x: str = "x", y: str = "y") -> Column:
     """Whether the columns hold a valid longitude and latitude."""
@@ -50,3 +53,14 @@ def area_km2(rings: str = "rings") -> Column:
     vertex = f"named_struct('x', {radius}D * radians(v.x), 'y', {radius}D * sin(radians(v.y)))"
     projected = f"transform({rings}, outline -> transform(outline, v -> {vertex}))"
     return F.expr(f"transform(array({projected}), flat -> {area_sql('flat')})[0]")
+
+
+def z_order(x: str = "x", y: str = "y") -> Column:
+    """A valid point's place on the Z-order curve, which mostly keeps near points together; null for other points."""
+
+    def on_even_bits(share: Column) -> Column:
+        # Binary digits that are read in base four land on every second bit.
+        return F.conv(F.bin(F.floor(share * 2**_CURVE_BITS)), 4, 10).cast("bigint")
+
+    column, row = on_even_bits((F.col(x) + 180) / 360), on_even_bits((F.col(y) + 90) / 360)
+    return F.when(on_globe(x, y), column + 2 * row)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.casts import parse_decimal
@@ -89,6 +89,11 @@ def count_incidents(incidents: DataFrame, *keys: str | Column) -> DataFrame:
     return incidents.groupBy(*keys).agg(F.expr("count(*) AS incidents"))
 
 
+def with_share(counts: DataFrame, *keys: str) -> DataFrame:
+    """Add each row's ``share`` of the ``incidents`` of its group, for groups that were counted down to few rows."""
+    return counts.withColumn("share", F.col("incidents") / F.sum("incidents").over(Window.partitionBy(*keys)))
+
+
 def count_by_zone(incidents: DataFrame, key: str = "zip_code") -> DataFrame:
     """Rows per zone, as ``total_crimes``."""
     return incidents.groupBy(key).agg(F.count("*").alias("total_crimes"))

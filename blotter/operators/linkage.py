@@ -53,10 +53,10 @@ class Closeness:
         """Links ``a``, ``b`` between the points' ``node`` values that connect exactly what all close pairs would."""
         index = PointIndex.build(points, self.radius_m, self.keys)
         cube = F.struct(*self.keys, *(["period"] if self.seconds else []), small_cube(self.radius_m))
-        placed = index.points.table.withColumn("cube", cube)
+        placed = index.table.withColumn("cube", cube)
         crowded = Lookup.of(placed.groupBy("cube").count().where(F.col("count") > CROWDED_POINTS))
         if crowded.is_empty:
-            return _as_links(self._search(index, index.points.table, "node <= near_node"))
+            return _as_links(self._search(index, index.table, "node <= near_node"))
 
         loose = crowded.join(placed, ["cube"], "left_anti").drop("cube")
         packed = materialize(crowded.join(placed, ["cube"], "left_semi"))
@@ -75,7 +75,7 @@ class Closeness:
     def _hub_links(self, packed: DataFrame) -> DataFrame:
         """The links between crowded cubes. Their outermost points find nearly all; a full search decides the rest."""
         index = PointIndex.build(packed, self.radius_m, self.keys)
-        packed, times = index.points.table, {"first": F.min, "last": F.max} if self.seconds else {}
+        packed, times = index.table, {"first": F.min, "last": F.max} if self.seconds else {}
         outermost = [pick(F.struct(*packed.columns), by) for by in (*AXES, *times) for pick in (F.min_by, F.max_by)]
         extents = [*box_corners(), *(pick(name).alias(name) for name, pick in times.items())]
         cubes = materialize(packed.groupBy("cube").agg(F.array(*outermost).alias("outermost"), *extents))

@@ -94,6 +94,11 @@ class PointIndex:
         """
         return cls(radius_m, tuple(keys), Lookup.of(with_space_coordinates(points)))
 
+    @property
+    def table(self) -> DataFrame:
+        """The indexed points, with their earth-centred coordinates."""
+        return self.points.table
+
     def search(self, centres: DataFrame, condition: Column | None = None, lag: Lag | None = None) -> DataFrame:
         """One row per centre and indexed point within the radius, whose columns start with ``near_``."""
         reach = chord_length(self.radius_m)
@@ -101,7 +106,7 @@ class PointIndex:
         if self.points.fits_broadcast:
             centres = spread(centres, *centres.columns)
         keys, test = [_TILE, *self.keys], within_sql(self.radius_m)
-        tiles = _in_own_tile(self.points.table, side)
+        tiles = _in_own_tile(self.table, side)
         probes = _in_tiles_within(with_space_coordinates(centres), reach, side)
         if lag:
             eras = f"sequence({lag.era_sql(lag.least)}, {lag.era_sql(lag.most)})"

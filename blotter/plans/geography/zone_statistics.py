@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
+from blotter.functions.aggregates import sums
 from blotter.functions.sphere import area_km2
 from blotter.operators.borders import in_both_directions, shared_borders
 from blotter.operators.incidents import count_incidents
 from blotter.operators.ordered import WHOLE_TABLE
 from blotter.operators.overlay import overlap_areas
+from blotter.operators.projection import with_totals
 from blotter.sources.parquet import load_table
-from blotter.workspace import materialize_with_totals
+from blotter.workspace import materialize, materialize_with_totals
 
 
 def zone_rate_classes(incidents: DataFrame, zones: DataFrame, classes: int = 5) -> DataFrame:
@@ -40,6 +42,28 @@ def zone_rate_classes(incidents: DataFrame, zones: DataFrame, classes: int = 5)
     return rates.join(ranked, "per_1000", "left").selectExpr(*rates.columns, rate_class)
 
 
+def smoothed_zone_rates(incidents: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rates per 1,000 residents, drawn towards the overall rate where few residents make them erratic.
+
+    One row per code with incidents and residents. ``own_weight`` is how much its own rate counts, by the empirical
+    Bayes estimate of Marshall (1991). Unsmoothed, the smallest zones take both ends of a map's colour scale.
+    """
+    residents = zones.groupBy(F.col("zcta5ce10").alias("zip_code")).agg(*sums("population")).where("population > 0")
+    counted = count_incidents(incidents, "zip_code").join(residents, "zip_code")
+    rates = materialize(counted.withColumn("rate", F.col("incidents") / F.col("population")))
+    rate, population = F.col("rate"), F.col("population")
+    overall = F.sum("incidents") / F.sum(population)
+    # How much the true rates vary: the variance of the observed ones, less what chance alone would add.
+    variance = F.sum(population * rate**2) / F.sum(population) - overall**2 - overall / F.avg(population)
+    compared = with_totals(rates, rates, overall=overall, variance=F.greatest(variance, F.lit(0.0)))
+    return compared.withColumn("own_weight", F.expr("variance / (variance + overall / population)")).selectExpr(
+        *counted.columns,
+        "1000 * rate AS per_1000",
+        "own_weight",
+        "1000 * (overall + own_weight * (rate - overall)) AS smoothed_per_1000",
+    )
+
+
 def zone_adjacency(zones: DataFrame) -> DataFrame:
     """The pairs of zone records that have a vertex in common, and the length of their common border."""
     return shared_borders(zones, "zone_id").withColumnsRenamed({"a": "zone_a", "b": "zone_b"})
@@ -98,6 +122,11 @@ def run_zone_rate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_rate_classes(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones"))
 
 
+def run_smoothed_zone_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed rates of all zones with incidents."""
+    return smoothed_zone_rates(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones"))
+
+
 def run_zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours among all zones."""
     return zone_adjacency(load_table(spark, data_dir, "zones"))

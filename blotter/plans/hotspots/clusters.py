@@ -33,7 +33,7 @@ def density_clusters(incidents: DataFrame, radius_m: float = 50, min_incidents:
 
     others = marked.where("NOT is_core")
     reached = cores.search(others).selectExpr(*_LOCATION, "is_core", "near_cluster AS cluster")
-    known = cores.points.table.unionByName(others, allowMissingColumns=True).select(reached.columns)
+    known = cores.table.unionByName(others, allowMissingColumns=True).select(reached.columns)
     named = known.union(reached).groupBy(*_LOCATION, "is_core").agg(F.min("cluster").alias("cluster"))
     role = "CASE WHEN is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS point_role"
     return named.selectExpr(*_LOCATION, role, "cluster.x AS cluster_x", "cluster.y AS cluster_y")
@@ -49,7 +49,7 @@ def _with_core_flag(places: PointIndex, min_incidents: int) -> DataFrame:
 
     Only places in poorly filled cubes count their neighbours, and few of those are near any one point.
     """
-    placed = places.points.table.withColumn("cube", small_cube(places.radius_m))
+    placed = places.table.withColumn("cube", small_cube(places.radius_m))
     cubes = placed.groupBy("cube").agg((F.sum("incidents") >= min_incidents).alias("is_core"))
     flagged = lookup_join(placed, cubes.withColumn("node", F.monotonically_increasing_id()), ["cube"]).drop("cube")
     doubtful = flagged.where("NOT is_core").drop("is_core")

@@ -16,7 +16,7 @@ from blotter.workspace import materialize
 _CELL = ["cell_x", "cell_y"]
 
 # The two-sided 5% point of the normal distribution.
-_HOT_Z = 1.96
+SIGNIFICANT_Z = 1.96
 
 
 def hotspot_scores(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
@@ -33,7 +33,7 @@ def hotspot_scores(incidents: DataFrame, cells_per_degree: int = 200) -> DataFra
     scored = moments.selectExpr(
         *_CELL, "incidents", "nearby", "try_divide(nearby - m * w, s * sqrt(w * (n - w) / (n - 1))) AS z_score"
     )
-    return scored.selectExpr("*", f"coalesce(z_score >= {_HOT_Z}D, false) AS is_hot")
+    return scored.selectExpr("*", f"coalesce(z_score >= {SIGNIFICANT_Z}D, false) AS is_hot")
 
 
 def hotspot_persistence(incidents: DataFrame, cells_per_degree: int = 200, one_in: int = 20) -> DataFrame:

@@ -1,6 +1,6 @@
 """Incidents of one type that follow each other closely in space and time.
 
-Neither job lists pairs of incidents. Rows are merged per address and day, or week, and only those merged rows
+No job here lists pairs of incidents. Rows are merged per address and day, or week, and only those merged rows
 meet in the distance join, so an address with a million incidents costs no more pairs than one with an incident
 a day.
 """
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sums
 from blotter.functions.sphere import on_globe
 from blotter.functions.times import SECONDS_PER_DAY, epoch_seconds
 from blotter.operators.components import sized_components
@@ -49,13 +50,42 @@ def near_repeat_table(
     keys = ["primary_type", "sign", "scope"]
     days = PointIndex.build(_address_days(added.unionByName(subtracted), keys), distance_bands[-1], keys)
     each_pair_once = F.expr("day < near_day OR x < near_x OR (x = near_x AND y <= near_y)")
-    day_pairs = days.search(days.points.table, each_pair_once, Lag("day", 0, day_bands[-1]))
+    day_pairs = days.search(days.table, each_pair_once, Lag("day", 0, day_bands[-1]))
 
     banded = _by_day_band(_with_distance_band(day_pairs, distance_bands), day_bands)
     table = banded.groupBy("primary_type", "distance_band", "day_band").agg(F.expr("sum(sign * pairs) AS pairs"))
     return table.where("pairs > 0")
 
 
+def near_repeat_ratios(incidents: DataFrame, radius_m: float = 200, days: int = 7) -> DataFrame:
+    """Per type, how many more pairs of incidents are close in both space and time than chance explains (Knox, 1964).
+
+    ``expected`` is what the pairs that are close in space and those within ``days`` calendar days would have in
+    common if place and time were unrelated. A ``ratio`` well above 1 marks a type whose risk spreads. An id counts
+    once per type, at its earliest time. Pairs are counted in doubles, since they can outgrow 64 bits.
+    """
+    firsts = _events(incidents).groupBy("id", "primary_type").agg(F.min(F.struct("second", "x", "y")).alias("first"))
+    day = F.floor(F.col("first.second") / SECONDS_PER_DAY).alias("day")
+    counts = firsts.groupBy("primary_type", "first.x", "first.y", day).agg(F.count("*").cast("double").alias("n"))
+    visits = PointIndex.build(counts, radius_m, ["primary_type"])
+    places = PointIndex.build(visits.table.groupBy("primary_type", "x", "y").agg(*sums("n")), radius_m, visits.keys)
+    daily = visits.table.groupBy("primary_type", "day").agg(*sums("n"))
+    days_around = Window.partitionBy("primary_type").orderBy("day").rangeBetween(-days, days)
+
+    meetings = {
+        "close_in_space": places.search(places.table),
+        "close_in_time": daily.withColumn("near_n", F.sum("n").over(days_around)),
+        "close_in_both": visits.search(visits.table, lag=Lag("day", -days, days)),
+    }
+    types = daily.groupBy("primary_type").agg(F.sum("n").cast("bigint").alias("incidents"))
+    for name, met in meetings.items():
+        # Every incident meets itself, and every pair meets from both ends.
+        ordered_pairs = met.groupBy("primary_type").agg(F.sum(F.col("n") * F.col("near_n")).alias(name))
+        types = types.join(ordered_pairs, "primary_type").withColumn(name, (F.col(name) - F.col("incidents")) / 2)
+    expected = F.expr("try_divide(close_in_space * close_in_time, incidents / 2 * (incidents - 1))")
+    return types.withColumns({"expected": expected, "ratio": F.try_divide("close_in_both", expected)})
+
+
 def near_repeat_chains(incidents: DataFrame, radius_m: float = 200, days: int = 7) -> DataFrame:
     """The series that same-type incidents form when each is within the distance and time of another.
 
@@ -77,6 +107,11 @@ def run_near_repeat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_repeat_table(load_table(spark, data_dir, "incidents"))
 
 
+def run_near_repeat_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-repeat ratios of all types."""
+    return near_repeat_ratios(load_table(spark, data_dir, "incidents"))
+
+
 def run_near_repeat_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series among all incidents."""
     return near_repeat_chains(load_table(spark, data_dir, "incidents"))

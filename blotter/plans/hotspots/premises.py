@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sums
 from blotter.functions.sphere import on_globe
-from blotter.operators.incidents import sites
+from blotter.operators.incidents import count_incidents, sites, to_cells_around, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import nearest_neighbours
 from blotter.operators.proximity import PointIndex, within_sql
 from blotter.sources.parquet import load_table
 
+PUBLIC_KINDS = ("bar", "school", "station")
+
 
 def premises_radius_counts(
     incidents: DataFrame, premises: DataFrame, inner_m: int = 50, outer_m: int = 200
@@ -30,7 +33,7 @@ def premises_radius_counts(
 
 
 def nearest_premises(
-    incidents: DataFrame, premises: DataFrame, kinds: Sequence[str] = ("bar", "school", "station"), count: int = 3
+    incidents: DataFrame, premises: DataFrame, kinds: Sequence[str] = PUBLIC_KINDS, count: int = 3
 ) -> DataFrame:
     """For each incident location, the ``count`` nearest premises of the given kinds, however far away."""
     candidates = premises.where(on_globe() & F.col("kind").isin(*kinds)).select("premises_id", "kind", "x", "y")
@@ -40,6 +43,39 @@ def nearest_premises(
     )
 
 
+def premises_risk_ratios(
+    incidents: DataFrame, premises: DataFrame, kinds: Sequence[str] = PUBLIC_KINDS, cells_per_degree: int = 1000
+) -> DataFrame:
+    """Per kind, how many times more incidents the grid cells in and around such premises have than other cells.
+
+    Bars and stations stand together, so cells are compared only with cells that have the same other ``kinds``
+    nearby, and the comparisons are pooled into ``risk_ratio`` (Mantel and Haenszel, 1959). Only built-up cells count,
+    which have premises of any kind nearby. ``cells`` and ``incidents`` are those near the kind.
+    """
+    cell = ["cell_x", "cell_y"]
+    surroundings = to_cells_around(with_cell(premises, cells_per_degree).select(*cell, "kind").distinct())
+    listed = F.when(F.col("kind").isin(*kinds), F.col("kind"))
+    built_up = surroundings.groupBy(*cell).agg(F.sort_array(F.collect_set(listed)).alias("nearby"))
+    counted = built_up.join(count_incidents(with_cell(incidents, cells_per_degree), *cell), cell, "left").fillna(0)
+    mixes = counted.groupBy("nearby").agg(F.count("*").alias("cells"), *sums("incidents"))
+
+    is_near = F.array_contains("nearby", F.col("kind"))
+    by_side = (
+        F.sum(F.when(is_side, F.col(amount)).otherwise(0)).alias(f"{side}_{amount}")
+        for side, is_side in (("near", is_near), ("far", ~is_near))
+        for amount in ("cells", "incidents")
+    )
+    per_kind = mixes.withColumn("kind", F.explode(F.lit(list(kinds))))
+    comparisons = per_kind.groupBy("kind", F.array_remove("nearby", F.col("kind"))).agg(*by_side)
+    near_rate = F.expr("sum(near_incidents / (near_cells + far_cells) * far_cells)")
+    far_rate = F.expr("sum(far_incidents / (near_cells + far_cells) * near_cells)")
+    return comparisons.groupBy("kind").agg(
+        F.sum("near_cells").alias("cells"),
+        F.sum("near_incidents").alias("incidents"),
+        F.try_divide(near_rate, far_rate).alias("risk_ratio"),
+    )
+
+
 def run_premises_radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents within 50 and 200 metres of all premises."""
     return premises_radius_counts(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "premises"))
@@ -48,3 +84,8 @@ def run_premises_radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_nearest_premises(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three nearest bars, schools or stations of all incident locations."""
     return nearest_premises(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "premises"))
+
+
+def run_premises_risk_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk around bars, schools and stations."""
+    return premises_risk_ratios(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "premises"))

@@ -1,11 +1,14 @@
-"""A layout by year with a stored timestamp, on which date reports neither parse nor read other years."""
+"""A layout by year and place with a stored timestamp, on which reports read only the rows they may need."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.sphere import z_order
+from blotter.operators.filters import Box, DateRange
 from blotter.operators.incidents import in_years, with_year
+from blotter.plans.reports.ranges import DOWNTOWN, RANGE_DATES, range_report
 from blotter.schema import PREPARED_TYPES, ddl
 from blotter.sources.parquet import load_table
 from blotter.workspace import scratch_path
@@ -13,13 +16,15 @@ from blotter.workspace import scratch_path
 _YEARLY_TYPES = {**PREPARED_TYPES, "occurred_at": "timestamp_ntz", "occurred_year": "int"}
 
 
-def write_years(incidents: DataFrame, path: str) -> None:
+def write_years(incidents: DataFrame, path: str, by_place: bool = False) -> None:
     """Replace the years that ``incidents`` has rows for and leave the others untouched.
 
-    Rows with an unreadable time form a partition of their own. Rebalancing splits a large year over many
-    files and keeps a small one in few.
+    Rows with an unreadable time form a partition of their own. A large year is split over many files and a small
+    one kept in few. ``by_place`` costs a sort, after which each file covers a small region, so that reports on a
+    box skip most files by their Parquet statistics.
     """
-    rows = with_year(incidents).hint("rebalance", "occurred_year")
+    timed = with_year(incidents)
+    rows = _sorted_by_place(timed) if by_place else timed.hint("rebalance", "occurred_year")
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="occurred_year", compression="snappy")
 
@@ -46,3 +51,17 @@ def run_partition_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     write_years(incidents, path)
     write_years(in_years(incidents, 2018, 2018), path)
     return yearly_figures(read_years(spark, path))
+
+
+def run_clustered_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stored incidents out by year and place, and answer the standard range report from there."""
+    path = scratch_path(spark, "clustered")
+    write_years(load_table(spark, data_dir, "incidents"), path, by_place=True)
+    return range_report(read_years(spark, path), DateRange.of(*RANGE_DATES), Box.of(*DOWNTOWN))
+
+
+def _sorted_by_place(incidents: DataFrame) -> DataFrame:
+    """Sort by year and along the Z-order curve. Time and input partition break ties, so a busy point is split too."""
+    keyed = incidents.withColumns({"_place": z_order(), "_origin": F.spark_partition_id()})
+    order = ("occurred_year", "_place", "occurred_at", "_origin")
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place", "_origin")

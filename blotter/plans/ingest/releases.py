@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
-from blotter.operators.incidents import count_incidents
+from blotter.operators.incidents import count_incidents, with_share
 from blotter.operators.spatial_join import zone_index
 from blotter.sources.parquet import create_table, load_table
 from blotter.sources.replay import archive_name, replay_archives
@@ -40,8 +40,7 @@ def retag_zones(incidents: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_moves(retagged: DataFrame) -> DataFrame:
     """How many rows went from each old code to each new one, and what share of the old code they are."""
-    moves = count_incidents(retagged, "old_zip_code", "new_zip_code", "outcome")
-    return moves.selectExpr("*", "incidents / sum(incidents) OVER (PARTITION BY old_zip_code) AS share")
+    return with_share(count_incidents(retagged, "old_zip_code", "new_zip_code", "outcome"), "old_zip_code")
 
 
 def write_retagged(incidents: DataFrame, zones_path: str, output_path: str) -> DataFrame:

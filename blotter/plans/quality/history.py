@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import epoch_seconds
-from blotter.operators.deliveries import with_update_time
+from blotter.operators.deliveries import first_delivery, newest_delivery, with_update_time
+from blotter.operators.incidents import count_incidents, with_share
 from blotter.operators.ordered import Groups
 from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
@@ -32,6 +33,19 @@ def incident_history(feed: DataFrame) -> DataFrame:
     return closed.selectExpr("id", "int(version_no) AS version_no", "state.*", "valid_from", "valid_to")
 
 
+def type_reclassifications(feed: DataFrame) -> DataFrame:
+    """How many incidents that were first reported as one type now stand as another, and their share of the first.
+
+    Unchanged incidents have a row too. A steady flow from a grave type to a lesser one bends the category counts.
+    """
+    ids = with_update_time(feed).groupBy("id")
+    types = ids.agg(
+        first_delivery("primary_type").primary_type.alias("first_type"),
+        newest_delivery("primary_type").primary_type.alias("current_type"),
+    )
+    return with_share(count_incidents(types, "first_type", "current_type"), "first_type")
+
+
 def current_incidents(incidents: DataFrame) -> DataFrame:
     """One row per stored incident, for counts that repeats, second zones and older versions mustn't inflate.
 
@@ -45,6 +59,11 @@ def current_incidents(incidents: DataFrame) -> DataFrame:
     return kept.select("newest.*", "stored_rows")
 
 
+def run_type_reclassifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of type in the whole feed."""
+    return type_reclassifications(load_table(spark, data_dir, "incident_feed"))
+
+
 def run_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every stored incident."""
     return current_incidents(load_table(spark, data_dir, "incidents"))

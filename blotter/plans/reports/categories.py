@@ -13,6 +13,9 @@ from blotter.sources.csv import csv_sink
 from blotter.sources.parquet import load_table, read_prepared, table_path
 from blotter.workspace import materialize, scratch_path
 
+# The standard report covers the year to 15 March 2019.
+CATEGORY_DATES = ("03/15/2018", "03/15/2019")
+
 # Days are summed into runs of 8, 64, 512 and 4096 days.
 _RUN_BITS = (0, 3, 6, 9, 12)
 _RUNS_PER_LONGER_RUN = 8
@@ -49,7 +52,7 @@ def batch_category_counts(incidents: DataFrame, requests: DataFrame) -> DataFram
 def run_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts over the year to 15 March 2019."""
     output = scratch_path(spark, "category-counts")
-    return write_category_counts(spark, table_path(data_dir, "incidents"), output, "03/15/2018", "03/15/2019")
+    return write_category_counts(spark, table_path(data_dir, "incidents"), output, *CATEGORY_DATES)
 
 
 def run_batch_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

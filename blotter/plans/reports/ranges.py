@@ -20,6 +20,10 @@ from blotter.workspace import materialize, scratch_path
 
 REPORT_HEADER = ("X", "Y", "CaseNumber", "CrimeTimestamp")
 
+# The standard report covers the downtown box in the years 2000 to 2009.
+RANGE_DATES = ("01/01/2000", "01/01/2010")
+DOWNTOWN = (-87.64, 41.87, -87.61, 41.90)
+
 
 def range_report(incidents: DataFrame, days: DateRange, box: Box) -> DataFrame:
     """The point, case number and time text of each incident in the box and the range."""
@@ -67,7 +71,7 @@ def batch_range_reports(incidents: DataFrame, requests: DataFrame, output_path:
 def run_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downtown incidents of the years 2000 to 2009."""
     incidents, output = table_path(data_dir, "incidents"), scratch_path(spark, "range-report")
-    return write_range_report(spark, incidents, output, "01/01/2000", "01/01/2010", (-87.64, 41.87, -87.61, 41.90))
+    return write_range_report(spark, incidents, output, *RANGE_DATES, DOWNTOWN)
 
 
 def run_batch_range_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.filters import Box, DateRange
 from blotter.plans.ingest.prepare import write_prepared
 from blotter.plans.prediction.outcome import outcome_prediction
-from blotter.plans.reports.categories import write_category_counts
-from blotter.plans.reports.ranges import write_range_report
+from blotter.plans.reports.categories import CATEGORY_DATES, write_category_counts
+from blotter.plans.reports.ranges import DOWNTOWN, RANGE_DATES, write_range_report
 from blotter.plans.reports.zone_maps import read_zone_counts, write_zone_counts
 from blotter.schema import EXPORT_HEADER
 from blotter.sources.csv import read_report
@@ -33,9 +33,9 @@ class Workflow:
     csv_path: str
     zones_path: str
     output_path: str
-    category_dates: tuple[str, str] = ("03/15/2018", "03/15/2019")
-    range_dates: tuple[str, str] = ("01/01/2000", "01/01/2010")
-    range_bounds: tuple[float, float, float, float] = (-87.64, 41.87, -87.61, 41.90)
+    category_dates: tuple[str, str] = CATEGORY_DATES
+    range_dates: tuple[str, str] = RANGE_DATES
+    range_bounds: tuple[float, float, float, float] = DOWNTOWN
     header: str | None = None
 
     def run(self, spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.support.tables import assert_same_rows, plan_of
 JOBS = table_jobs()
 STATED = {
     **{name: name for name in JOBS if name in statement_names()},
+    "clustered_range_report": "range_report",
     "parquet_scan": "stored_incidents",
     "parquet_sink": "stored_incidents",
 }
