@@ -19,3 +19,8 @@ def leading_amount(value: str, amount: str) -> Column:
 def sums(*amounts: str) -> list[Column]:
     """The sum of each column, under that column's name."""
     return [F.expr(f"sum({amount}) AS {amount}") for amount in amounts]
+
+
+def sum_where(condition: Column, amount: str | Column) -> Column:
+    """The sum of ``amount`` over the rows that meet ``condition``; 0 if none of a group's rows does."""
+    return F.sum(F.when(condition, F.col(amount) if isinstance(amount, str) else amount).otherwise(0))

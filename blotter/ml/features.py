@@ -62,8 +62,7 @@ def index_labels(df: DataFrame, outputs: Mapping[str, str], learn_from: DataFram
     ranked = Groups.of(counts, "_field").with_running_totals(counts, [F.desc("count"), "_label"], _rank=F.lit(1))
     numbers = Lookup.of(ranked.drop("count"))
     for column, out in outputs.items():
-        found = numbers.join(
-            df.withColumns({"_field": F.lit(column), "_label": F.col(column)}), ["_field", "_label"], "left"
-        )
-        df = found.selectExpr(*df.columns, f"int(coalesce(_rank - 1, {unseen[column]})) AS {out}")
+        keyed = df.withColumns({"_field": F.lit(column), "_label": F.col(column)})
+        number = F.coalesce(F.col("_rank") - 1, F.lit(unseen[column])).cast("int")
+        df = numbers.join(keyed, ["_field", "_label"], "left").select(*df.columns, number.alias(out))
     return df

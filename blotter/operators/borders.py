@@ -50,9 +50,8 @@ def simplify_shapes(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     stays in all rings, so both sides of a border end with the same vertices.
     """
     rings = spread(shapes.select(key, "rings"), key).selectExpr(key, "posexplode(rings) AS (ring_no, ring)")
-    vertices = rings.selectExpr(
-        key, "ring_no", "posexplode(ring) AS (place, vertex)"
-    ).selectExpr(key, "ring_no", "place", "vertex.*")
+    listed = rings.selectExpr(key, "ring_no", "posexplode(ring) AS (place, vertex)")
+    vertices = listed.select(key, "ring_no", "place", "vertex.*")
 
     marked = lookup_join(vertices, _junctions(shapes), ["x", "y"], "left")
     in_order = F.expr("sort_array(collect_list(struct(place, x, y, pinned IS NOT NULL AS pinned))) AS outline")

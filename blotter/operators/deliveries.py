@@ -22,6 +22,11 @@ def first_delivery(*columns: str, where: str = "true") -> Column:
     return F.min(F.when(F.expr(where), F.struct("received_at", "row_id", *columns)))
 
 
+def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``id``, with ``received_at``, ``row_id`` and ``columns`` from its earliest delivery."""
+    return feed.groupBy("id").agg(first_delivery(*columns).alias("first")).select("id", "first.*")
+
+
 def newest_delivery(*columns: str) -> Column:
     """Like :func:`first_delivery`, from the delivery with the latest ``updated_at``, then the latest arrival.
 

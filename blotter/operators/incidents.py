@@ -12,11 +12,6 @@ from blotter.operators.filters import DateRange, day_range_filter, instant_range
 from blotter.operators.projection import with_computed
 
 
-def arrest_count() -> Column:
-    """The aggregate number of rows whose arrest flag is exactly ``true``."""
-    return F.expr("count_if(arrest = 'true')")
-
-
 def with_time(incidents: DataFrame) -> DataFrame:
     """Add ``occurred_at``, null where the time is unreadable. A table that stores it isn't parsed again."""
     if "occurred_at" in incidents.columns:
@@ -66,8 +61,7 @@ def sites(incidents: DataFrame, *keys: str) -> DataFrame:
 
     Many incidents share an address, so geometry on sites does far less work and has no hot point.
     """
-    located = incidents.where(on_globe())
-    return located.groupBy(*keys, "x", "y").agg(F.count("*").alias("incidents"), arrest_count().alias("arrests"))
+    return count_with_arrests(incidents.where(on_globe()), *keys, "x", "y")
 
 
 def with_cell(incidents: DataFrame, cells_per_degree: int) -> DataFrame:
@@ -86,7 +80,13 @@ def to_cells_around(cells: DataFrame) -> DataFrame:
 
 def count_incidents(incidents: DataFrame, *keys: str | Column) -> DataFrame:
     """Rows per group, as ``incidents``."""
-    return incidents.groupBy(*keys).agg(F.expr("count(*) AS incidents"))
+    return incidents.groupBy(*keys).agg(F.count("*").alias("incidents"))
+
+
+def count_with_arrests(incidents: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows per group as ``incidents``, and those whose arrest flag is exactly ``true`` as ``arrests``."""
+    arrests = F.count_if(F.col("arrest") == "true")
+    return incidents.groupBy(*keys).agg(F.count("*").alias("incidents"), arrests.alias("arrests"))
 
 
 def with_share(counts: DataFrame, *keys: str) -> DataFrame:

@@ -67,7 +67,7 @@ def _moved_centres(assigned: DataFrame, keys: Sequence[str], width: int) -> Data
         F.expr(f"array({means}) AS mean"), F.expr("max(struct(squared_distance, vector)) AS outlier")
     )
     groups = clusters.groupBy(*keys, "_wanted").agg(
-        F.expr("collect_list(mean) AS means"),
+        F.collect_list("mean").alias("means"),
         F.expr("sort_array(collect_list(outlier), false).vector AS outliers"),
         F.expr(f"sqrt(max({_squared_distance_sql('centre', 'mean')})) AS shift"),
     )
@@ -81,16 +81,12 @@ def _starting_centres(points: DataFrame, keys: Sequence[str], k: int) -> DataFra
     """Cluster a draw from each group in one task. Heavy points are certain to be drawn, as are all of a small group."""
     numbers = min(_DRAWN_NUMBERS, limits.rows_per_task(points.sparkSession))
     draws = f"greatest({32 * k}, {numbers} / size(vector))"
-    totals = points.groupBy(*keys).agg(F.expr("count(*) AS _points"), F.expr("sum(weight) AS _weight"))
-    chances = lookup_join(points, totals, keys).selectExpr(
-        "*", f"if(_points <= {draws}, 1D, least(1D, {draws} * (weight / _weight + 1 / _points) / 2)) AS _chance"
-    )
+    totals = points.groupBy(*keys).agg(F.count("*").alias("_points"), F.sum("weight").alias("_weight"))
+    chance = f"if(_points <= {draws}, 1D, least(1D, {draws} * (weight / _weight + 1 / _points) / 2))"
+    chances = lookup_join(points, totals, keys).withColumn("_chance", F.expr(chance))
     drawn = chances.where("pmod(xxhash64(vector), 1000000000000) < _chance * 1e12")
-    samples = (
-        spread(drawn, *keys)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(vector, weight / _chance AS weight))) AS sample"))
-    )
+    member = F.struct("vector", (F.col("weight") / F.col("_chance")).alias("weight"))
+    samples = spread(drawn, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(member)).alias("sample"))
     return samples.select(*keys, F.sort_array(_best_centres(k, F.col("sample"))).alias("_centres"))
 
 
@@ -113,6 +109,7 @@ def _fit(vectors: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     random = np.random.default_rng(0)
     starts = [_spread_start(vectors, weights, k, random) for _ in range(_RESTARTS)]
     if 2 ** vectors.shape[1] == k:
+        # With this start, the result is never worse than cutting the points into quadrants at their mean.
         sides = vectors >= np.average(vectors, axis=0, weights=weights)
         starts.append(sides @ 2 ** np.arange(vectors.shape[1]))
     return min((_settle(vectors, weights, labels, k) for labels in starts), key=lambda outcome: outcome[0])[1]

@@ -75,7 +75,8 @@ class Closeness:
     def _hub_links(self, packed: DataFrame) -> DataFrame:
         """The links between crowded cubes. Their outermost points find nearly all; a full search decides the rest."""
         index = PointIndex.build(packed, self.radius_m, self.keys)
-        packed, times = index.table, {"first": F.min, "last": F.max} if self.seconds else {}
+        packed = index.table
+        times = {"first": F.min, "last": F.max} if self.seconds else {}
         outermost = [pick(F.struct(*packed.columns), by) for by in (*AXES, *times) for pick in (F.min_by, F.max_by)]
         extents = [*box_corners(), *(pick(name).alias(name) for name, pick in times.items())]
         cubes = materialize(packed.groupBy("cube").agg(F.array(*outermost).alias("outermost"), *extents))

@@ -43,14 +43,12 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, count: int, can
     located = _with_shifted_coordinates(points)
     frontier = _narrowed(_first_frontier(located, cubes, count), cubes, count)
     needed = members.join(frontier.select(*_CUBE).distinct(), list(_CUBE), "left_semi")
-    close = lookup_join(
-        frontier, as_partner(needed, _CUBE), _CUBE, condition=F.expr(f"{gap_squared_sql()} <= _reach * _reach")
-    )
+    in_reach = F.expr(f"{gap_squared_sql()} <= _reach * _reach")
+    close = lookup_join(frontier, as_partner(needed, _CUBE), _CUBE, condition=in_reach)
 
     partner_columns = [f"near_{name}" for name in candidates.columns]
-    measured = close.select(
-        *points.columns, *partner_columns, great_circle_m("x", "y", "near_x", "near_y").alias("distance_m")
-    )
+    distance = great_circle_m("x", "y", "near_x", "near_y")
+    measured = close.select(*points.columns, *partner_columns, distance.alias("distance_m"))
     nearness = F.row_number().over(Window.partitionBy("x", "y").orderBy("distance_m", f"near_{candidate_id}"))
     return measured.withColumn("nearness", nearness).where(F.col("nearness") <= count)
 
@@ -103,9 +101,8 @@ def _split(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
     fan = 2**_LEVELS_PER_SPLIT
     children = frontier.drop(*(name for name in cubes.table.columns if name not in _CUBE))
     for number in _CUBE[1:]:
-        children = children.withColumn(
-            number, F.expr(f"explode(sequence({number} * {fan}, {number} * {fan} + {fan - 1}))")
-        )
+        first_child = F.col(number) * fan
+        children = children.withColumn(number, F.explode(F.sequence(first_child, first_child + fan - 1)))
     occupied = _occupied_in_reach(children.withColumn("_level", F.col("_level") - _LEVELS_PER_SPLIT), cubes)
     tightest = F.min(F.expr(_certain_reach_sql(count))).over(Window.partitionBy("x", "y"))
     return occupied.withColumn("_reach", F.least("_reach", tightest)).where(_CUBE_IN_REACH)

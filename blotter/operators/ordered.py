@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import has_hot_key
@@ -39,6 +39,8 @@ class Groups:
         slices = self._slices(df, order)
         in_slice = _up_to_row(Window.partitionBy("_slice", "_group").orderBy(*order))
         local = slices.withColumns({name: F.sum(amount).over(in_slice) for name, amount in amounts.items()})
+
+        # Only a slice's last group can go on in the next slice.
         last_groups = slices.groupBy("_slice").agg(F.max("_group").alias("_group"))
         subtotals = (
             slices.join(F.broadcast(last_groups), ["_slice", "_group"])
@@ -58,9 +60,8 @@ class Groups:
             return df.withColumns({name: F.lag(value).over(ordered) for name, value in values.items()})
         packed = F.struct(*(value.alias(name) for name, value in values.items()))
         slices = self._slices(df, order).withColumn("_values", packed)
-        local = slices.withColumn(
-            "_before", F.lag("_values").over(Window.partitionBy("_slice", "_group").orderBy(*order))
-        )
+        in_slice = Window.partitionBy("_slice", "_group").orderBy(*order)
+        local = slices.withColumn("_before", F.lag("_values").over(in_slice))
         last_rows = slices.groupBy("_slice").agg(F.max(F.struct("_group", *order, "_values")).alias("_last"))
         joined = _with_carry(local, last_rows.selectExpr("_slice", "_last._group", "_last._values AS _carry"))
         previous = {name: F.expr(f"coalesce(_before, _carry).{name}") for name in values}
@@ -76,7 +77,7 @@ class Groups:
 WHOLE_TABLE = Groups(())
 
 
-def _up_to_row(window):
+def _up_to_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -53,14 +53,10 @@ def _in_slabs(pairs: DataFrame) -> DataFrame:
 
 def _facing_edges(slabs: DataFrame) -> DataFrame:
     """The edges ``e`` and ``f`` of the two shapes that lie above one another, from ``west`` to ``east``."""
-    combined = slabs.selectExpr("*", "explode_outer(first_edges) AS e").selectExpr(
-        "*", "explode_outer(second_edges) AS f"
-    )
-    return combined.selectExpr(
-        "*",
-        "greatest(slab_west, least(e.x1, e.x2), least(f.x1, f.x2)) AS west",
-        "least(slab_east, greatest(e.x1, e.x2), greatest(f.x1, f.x2)) AS east",
-    ).where("west < east")
+    combined = slabs.withColumn("e", F.explode_outer("first_edges")).withColumn("f", F.explode_outer("second_edges"))
+    west = F.greatest("slab_west", F.least("e.x1", "e.x2"), F.least("f.x1", "f.x2"))
+    east = F.least("slab_east", F.greatest("e.x1", "e.x2"), F.greatest("f.x1", "f.x2"))
+    return combined.withColumns({"west": west, "east": east}).where("west < east")
 
 
 def _height(edge: str, x: str) -> str:

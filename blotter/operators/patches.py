@@ -40,7 +40,10 @@ def cut_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class _Raster:
-    """The patches over the boxes of several shapes, numbered shape by shape and row by row."""
+    """The patches over the boxes of several shapes, numbered shape by shape and row by row.
+
+    Per shape, ``side`` is its patches' side, and ``first`` and ``last`` are the column and row of its corner patches.
+    """
 
     side: np.ndarray
     first: np.ndarray
@@ -61,12 +64,11 @@ def _cut(shapes: pa.RecordBatch) -> pa.RecordBatch:
     raster = _Raster(side, _floor(low, side), _floor(high, side))
     patches = _patch_edges(raster, owner, edges)
 
+    # A piece is the part of one shape's box in one cell.
     shape, cell = _places_between(_floor(low, size), _floor(high, size))
     per_cell = (size / side).astype(np.int64)[shape, None]
-    first, last = (
-        np.maximum(cell * per_cell, raster.first[shape]),
-        np.minimum((cell + 1) * per_cell - 1, raster.last[shape]),
-    )
+    first = np.maximum(cell * per_cell, raster.first[shape])
+    last = np.minimum((cell + 1) * per_cell - 1, raster.last[shape])
     piece, place = _places_between(first, last)
     by_cell = patches.take(raster.number(shape[piece], place))
     width = last[:, 0] - first[:, 0] + 1
@@ -80,7 +82,8 @@ def _cut(shapes: pa.RecordBatch) -> pa.RecordBatch:
     }
     attributes = shapes.drop_columns("rings").take(shape)
     pieces = pa.record_batch({**dict(zip(attributes.column_names, attributes.columns)), **columns})
-    return pieces.filter(np.bincount(piece, by_cell.is_valid().to_numpy(zero_copy_only=False)) > 0)
+    touches_shape = np.bincount(piece, by_cell.is_valid().to_numpy(zero_copy_only=False)) > 0
+    return pieces.filter(touches_shape)
 
 
 def _upward_edges(shapes: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +116,7 @@ def _patch_edges(raster: _Raster, owner: np.ndarray, edges: np.ndarray) -> pa.Li
     crosses_top = (place[:, 0] == ends[:, :, 0].min(axis=1)) & (place[:, 1] < ends[:, 1, 1])
     odd = np.cumsum(np.bincount(patch[crosses_top], minlength=total)) % 2 == 1
 
+    # Stand-ins rise from the patch's floor: to each end that lies to its right, and to its top if the rest is odd.
     loose, end = np.nonzero((ends[:, :, 0] > place[:, :1]) & (ends[:, :, 1] == place[:, 1:]))
     listed, sample = np.unique(patch, return_index=True)
     whole = sample[odd[listed]]

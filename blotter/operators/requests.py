@@ -17,12 +17,9 @@ def read_requests(requests: DataFrame) -> DataFrame:
     A request is valid if both dates are readable and all bounds are finite, even if a range is inverted.
     """
     days = with_computed(requests, start_on=parse_date("start_date"), end_on=parse_date("end_date"))
-    instants = days.selectExpr(
-        "*", "CAST(start_on AS TIMESTAMP_NTZ) AS start_at", "CAST(end_on AS TIMESTAMP_NTZ) AS end_at"
-    )
-    return instants.withColumn(
-        "is_valid", F.expr("start_on IS NOT NULL AND end_on IS NOT NULL") & is_finite(*BOX_COLUMNS)
-    )
+    midnights = {f"{end}_at": F.col(f"{end}_on").cast("timestamp_ntz") for end in ("start", "end")}
+    is_valid = F.col("start_on").isNotNull() & F.col("end_on").isNotNull() & is_finite(*BOX_COLUMNS)
+    return days.withColumns({**midnights, "is_valid": is_valid})
 
 
 class RequestIndex:

@@ -10,7 +10,7 @@ from blotter.operators.filters import require_coordinates
 from blotter.operators.grid import BoxIndex
 from blotter.operators.incidents import dated
 from blotter.operators.requests import read_requests
-from blotter.sources.parquet import create_table, load_table
+from blotter.sources.parquet import create_table, load_tables
 from blotter.workspace import scratch_path
 
 CELL_DEGREES = 1 / 128
@@ -52,17 +52,16 @@ def approx_range_counts(summary: DataFrame, requests: DataFrame) -> DataFrame:
     figures = cells.groupBy("request_id").agg(
         F.expr(f"sum(if({_for_all_axes('{0}_low >= {0}_from AND {0}_high <= {0}_to')}, incidents, 0)) AS at_least"),
         F.expr(f"bigint(rint(sum(incidents * {' * '.join(map(overlap.format, _CELL_SIDES))}))) AS estimate"),
-        F.expr("sum(incidents) AS at_most"),
+        F.sum("incidents").alias("at_most"),
     )
     return valid.select("request_id").join(figures, "request_id", "left").fillna(0)
 
 
 def run_approx_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of all incidents and answer the stored requests from it."""
-    summary = create_table(
-        range_summary(load_table(spark, data_dir, "incidents")), scratch_path(spark, "range-summary")
-    )
-    return approx_range_counts(summary, load_table(spark, data_dir, "report_requests"))
+    incidents, requests = load_tables(spark, data_dir, "incidents", "report_requests")
+    summary = create_table(range_summary(incidents), scratch_path(spark, "range-summary"))
+    return approx_range_counts(summary, requests)
 
 
 def _for_all_axes(test: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.deliveries import first_delivery
+from blotter.operators.deliveries import first_deliveries
 from blotter.operators.incidents import count_incidents, dated
 from blotter.operators.projection import with_totals
 from blotter.sources.parquet import load_table
@@ -20,10 +20,8 @@ def delay_adjusted_counts(feed: DataFrame, horizon_days: int = 28) -> DataFrame:
 
     ``completeness`` is the share that had arrived by the same age, on the days whose whole horizon the feed covers.
     """
-    firsts = feed.groupBy("id").agg(first_delivery("date_text", "primary_type").alias("first")).select("first.*")
-    lags = dated(firsts).selectExpr(
-        "*", "date(occurred_at) AS occurred_on", "datediff(received_at, occurred_at) AS lag"
-    )
+    firsts = dated(first_deliveries(feed, "date_text", "primary_type"))
+    lags = firsts.selectExpr("*", "date(occurred_at) AS occurred_on", "datediff(received_at, occurred_at) AS lag")
     counts = count_incidents(lags.where(F.col("lag").between(0, horizon_days)), "primary_type", "occurred_on", "lag")
     spanned = with_totals(counts, feed, opened=F.expr("date(min(received_at))"), today=F.expr("date(max(received_at))"))
     aged = materialize(spanned.where("occurred_on >= opened").selectExpr("*", "datediff(today, occurred_on) AS age"))

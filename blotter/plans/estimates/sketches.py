@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import hours_between
-from blotter.operators.deliveries import first_delivery
+from blotter.operators.deliveries import first_deliveries
 from blotter.operators.incidents import dated
 from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
@@ -44,16 +44,9 @@ def approx_reporting_delay(feed: DataFrame) -> DataFrame:
 
     They tell how long after a period its counts can be taken as complete.
     """
-    firsts = feed.groupBy("id").agg(first_delivery("date_text", "primary_type").alias("first")).select("first.*")
-    delays = (
-        dated(firsts)
-        .where("received_at >= occurred_at")
-        .withColumn("hours", hours_between("occurred_at", "received_at"))
-    )
-    figures = delays.groupBy("primary_type").agg(
-        F.expr("count(*) AS incidents"),
-        F.expr(f"percentile_approx(hours, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS p"),
-    )
+    firsts = dated(first_deliveries(feed, "date_text", "primary_type")).where("received_at >= occurred_at")
+    quantiles = F.percentile_approx(hours_between("occurred_at", "received_at"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    figures = firsts.groupBy("primary_type").agg(F.count("*").alias("incidents"), quantiles.alias("p"))
     return figures.selectExpr("primary_type", "incidents", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
 
 
@@ -64,9 +57,9 @@ def approx_busiest_blocks(incidents: DataFrame, share: float = 0.002) -> DataFra
     less than a quarter of ``share``, and it never undercounts.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    years = dated(incidents.where("block IS NOT NULL")).groupBy("occurred_year").agg(
-        F.expr("count(*) AS year_incidents"), F.expr(f"approx_top_k(block, {reported}, {tracked}) AS top")
-    )
+    top = F.expr(f"approx_top_k(block, {reported}, {tracked})")
+    used = dated(incidents.where("block IS NOT NULL"))
+    years = used.groupBy("occurred_year").agg(F.count("*").alias("year_incidents"), top.alias("top"))
     blocks = years.selectExpr("occurred_year", "inline(top) AS (block, estimate)", "year_incidents")
     return blocks.where(F.col("estimate") >= 0.75 * share * F.col("year_incidents"))
 

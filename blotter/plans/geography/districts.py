@@ -19,7 +19,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.incidents import sites
 from blotter.operators.joins import lookup_join, spread
 from blotter.operators.spatial_join import spatial_join
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_tables
 from blotter.workspace import materialize, materialize_with_totals
 
 MAX_TERRITORY_BEATS = 400
@@ -50,11 +50,8 @@ def balanced_districts(
         "area_id", "area_code AS beat", "(x_min + x_max) / 2 AS x", "(y_min + y_max) / 2 AS y"
     )
     borders = materialize(shared_borders(beats, "area_id").where("shared_length > 0").select("a", "b"))
-    neighbours = (
-        in_both_directions(borders, "area_id", "other")
-        .groupBy("area_id")
-        .agg(F.collect_list("other").alias("neighbours"))
-    )
+    sides = in_both_directions(borders, "area_id", "other")
+    neighbours = sides.groupBy("area_id").agg(F.collect_list("other").alias("neighbours"))
     described = (
         centres.join(_territories(centres, borders, max_territory_beats), "area_id")
         .join(neighbours, "area_id", "left")
@@ -70,7 +67,7 @@ def balanced_districts(
 
 def run_balanced_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts of about four beats each, balanced by the stored incidents."""
-    return balanced_districts(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "areas"))
+    return balanced_districts(*load_tables(spark, data_dir, "incidents", "areas"))
 
 
 def _territories(centres: DataFrame, borders: DataFrame, max_beats: int) -> DataFrame:
@@ -80,7 +77,7 @@ def _territories(centres: DataFrame, borders: DataFrame, max_beats: int) -> Data
         territories = connected_components(links).toDF("area_id", "territory_id")
         members = territories.join(centres, "area_id")
         extents = members.groupBy("territory_id").agg(
-            F.expr("count(*) AS beats"),
+            F.count("*").alias("beats"),
             F.expr("max(x) - min(x) AS width"),
             F.expr("max(y) - min(y) AS height"),
             *(F.expr(f"(min({name}) + max({name})) / 2 AS mid_{name}") for name in ("x", "y", "area_id")),
@@ -131,14 +128,15 @@ class _Districting:
         """Each beat's district: merge the cheapest neighbours until few enough are left, then move single beats."""
         for _ in range(len(self._adjacent) - self._wanted):
             pairs = ((self._district_of[beat], other) for beat, other in self._frontier())
-            first, second = min(
-                pairs, key=lambda pair: self._cost(pair[0] | pair[1]) - self._cost(pair[0]) - self._cost(pair[1])
-            )
+            first, second = min(pairs, key=lambda pair: self._merging_cost(*pair))
             self._place(first | second)
         while sum(self._try_move(beat, min(other)) for beat, other in self._frontier()):
             pass
         return self._district_of
 
+    def _merging_cost(self, first: frozenset, second: frozenset) -> float:
+        return self._cost(first | second) - self._cost(first) - self._cost(second)
+
     def _frontier(self) -> list[tuple[int, frozenset]]:
         """Each beat with each other district that it borders."""
         return [
@@ -153,10 +151,8 @@ class _Districting:
         rest, grown = source - {beat}, target | {beat}
         if source == target or not rest or not self._adjacent[beat] & target:
             return False
-        if (
-            self._cost(rest) + self._cost(grown) >= self._cost(source) + self._cost(target) - 1e-12
-            or not self._is_connected(rest)
-        ):
+        is_cheaper = self._cost(rest) + self._cost(grown) < self._cost(source) + self._cost(target) - 1e-12
+        if not (is_cheaper and self._is_connected(rest)):
             return False
         self._place(rest)
         self._place(grown)

@@ -19,7 +19,7 @@ def beat_hulls(incidents: DataFrame) -> DataFrame:
     keys = ["beat", "occurred_year"]
     places = materialize(sites(dated(incidents.where("beat IS NOT NULL")), *keys).drop("arrests"))
     centres = places.groupBy(*keys).agg(
-        F.expr("sum(incidents) AS incidents"),
+        F.sum("incidents").alias("incidents"),
         *(F.expr(f"sum({axis} * incidents) / sum(incidents) AS center_{axis}") for axis in "xy"),
     )
     hulls = convex_hulls(places, keys).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
@@ -14,7 +14,7 @@ from blotter.operators.incidents import count_incidents, with_point
 from blotter.operators.joins import Lookup, lookup_join
 from blotter.operators.overlay import overlap_areas
 from blotter.operators.spatial_join import ShapeIndex, spatial_join
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_tables
 from blotter.workspace import materialize
 
 _TIE_DEGREES = 1e-12
@@ -30,9 +30,8 @@ def zones_of_deliveries(feed: DataFrame, zones: DataFrame) -> DataFrame:
 
 def incidents_on_premises(incidents: DataFrame, premises: DataFrame) -> DataFrame:
     """One row per incident and building footprint that covers it."""
-    pairs = spatial_join(
-        incidents.select("id", "case_number", "x", "y"), premises.select("premises_id", "kind", "rings")
-    )
+    footprints = premises.select("premises_id", "kind", "rings")
+    pairs = spatial_join(incidents.select("id", "case_number", "x", "y"), footprints)
     return pairs.select("premises_id", "kind", "id", "case_number", "x", "y")
 
 
@@ -46,15 +45,14 @@ def nearest_zone_for_unmatched(feed: DataFrame, zones: DataFrame, reach: float =
     uncovered = materialize(places.where("zone_id IS NULL").select("x", "y"))
 
     edges = BoxIndex.build(_border_stretches(zones, reach)).join(uncovered).selectExpr("*", "explode(stretch) AS edge")
-    distances = edges.groupBy("x", "y", "zone_id", "zip_code").agg(
-        F.min(geometry.distance_to_edge("edge")).alias("distance")
-    )
-    ranked = distances.selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS least_distance")
+    distance = F.min(geometry.distance_to_edge("edge")).alias("distance")
+    distances = edges.groupBy("x", "y", "zone_id", "zip_code").agg(distance)
+    ranked = distances.withColumn("least_distance", F.min("distance").over(Window.partitionBy("x", "y")))
     tied = ranked.where(f"least_distance <= {reach!r}D AND distance <= least_distance + {_TIE_DEGREES}D")
     nearest = tied.groupBy("x", "y").agg(
-        F.expr("min(zone_id) AS zone_id"),
-        F.expr("min_by(zip_code, zone_id) AS zip_code"),
-        F.expr("min(distance) AS distance"),
+        F.min("zone_id").alias("zone_id"),
+        F.min_by("zip_code", "zone_id").alias("zip_code"),
+        F.min("distance").alias("distance"),
     )
     answers = uncovered.join(nearest, ["x", "y"], "left")
     return lookup_join(located, answers, ["x", "y"]).select("row_id", "zone_id", "zip_code", "distance")
@@ -76,24 +74,22 @@ def zone_overlaps(incidents: DataFrame, zones: DataFrame, least_area: float = 1e
 
 def run_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlaps among all zones."""
-    return zone_overlaps(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones"))
+    return zone_overlaps(*load_tables(spark, data_dir, "incidents", "zones"))
 
 
 def run_tag_with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones of all deliveries."""
-    return zones_of_deliveries(load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "zones"))
+    return zones_of_deliveries(*load_tables(spark, data_dir, "incident_feed", "zones"))
 
 
 def run_spatial_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored incidents that lie inside a building."""
-    return incidents_on_premises(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "premises"))
+    return incidents_on_premises(*load_tables(spark, data_dir, "incidents", "premises"))
 
 
 def run_nearest_zone_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that zone tagging loses, and where each could go."""
-    return nearest_zone_for_unmatched(
-        load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "zones")
-    )
+    return nearest_zone_for_unmatched(*load_tables(spark, data_dir, "incident_feed", "zones"))
 
 
 def _border_stretches(zones: DataFrame, reach: float) -> DataFrame:

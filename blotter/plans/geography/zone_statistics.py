@@ -13,7 +13,7 @@ from blotter.operators.incidents import count_incidents
 from blotter.operators.ordered import WHOLE_TABLE
 from blotter.operators.overlay import overlap_areas
 from blotter.operators.projection import with_totals
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_table, load_tables
 from blotter.workspace import materialize, materialize_with_totals
 
 
@@ -78,11 +78,10 @@ def zone_autocorrelation(incidents: DataFrame, zones: DataFrame) -> DataFrame:
     shapes = zones.selectExpr("zcta5ce10 AS zip_code", "rings")
     known = count_incidents(incidents, "zip_code").join(shapes, "zip_code", "left_semi")
     counts, moments = materialize_with_totals(known, mean=F.avg("incidents"), variance=F.var_pop("incidents"))
-    pairs = in_both_directions(
-        shared_borders(shapes.join(counts, "zip_code", "left_semi"), "zip_code"), "own", "zip_code"
-    )
-    around = pairs.join(counts, "zip_code").groupBy(F.col("own").alias("zip_code")).agg(
-        F.expr("int(count(*)) AS neighbours"), F.expr("avg(incidents) AS neighbour_mean")
+    borders = shared_borders(shapes.join(counts, "zip_code", "left_semi"), "zip_code")
+    neighbours = in_both_directions(borders, "own", "zip_code").join(counts, "zip_code")
+    around = neighbours.groupBy(F.col("own").alias("zip_code")).agg(
+        F.count("*").cast("int").alias("neighbours"), F.avg("incidents").alias("neighbour_mean")
     )
     own, others = (F.col(name) - F.lit(moments["mean"]) for name in ("incidents", "neighbour_mean"))
     letters = [F.when(excess > 0, "H").when(excess <= 0, "L") for excess in (own, others)]
@@ -105,7 +104,8 @@ def zone_ward_overlay(
     records = zones.select("zone_id", F.col("zcta5ce10").alias("zip_code"), geometry.area().alias("zone_area"))
     codes = records.groupBy("zip_code").agg(F.sum("zone_area").alias("code_area"))
     totals = records.join(codes.join(count_incidents(incidents, "zip_code"), "zip_code", "left"), "zip_code")
-    shares = overlaps.join(totals, "zone_id").join(wards, "area_id").selectExpr(
+    described = overlaps.join(totals, "zone_id").join(wards, "area_id")
+    shares = described.selectExpr(
         "zone_id",
         "area_id",
         "zip_code",
@@ -119,12 +119,12 @@ def zone_ward_overlay(
 
 def run_zone_rate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates and classes of all zones."""
-    return zone_rate_classes(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones"))
+    return zone_rate_classes(*load_tables(spark, data_dir, "incidents", "zones"))
 
 
 def run_smoothed_zone_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed rates of all zones with incidents."""
-    return smoothed_zone_rates(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones"))
+    return smoothed_zone_rates(*load_tables(spark, data_dir, "incidents", "zones"))
 
 
 def run_zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +134,9 @@ def run_zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_zone_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each zone's count relates to its neighbours'."""
-    return zone_autocorrelation(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones"))
+    return zone_autocorrelation(*load_tables(spark, data_dir, "incidents", "zones"))
 
 
 def run_zone_ward_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone counts restated for wards."""
-    return zone_ward_overlay(*(load_table(spark, data_dir, name) for name in ("incidents", "zones", "areas")))
+    return zone_ward_overlay(*load_tables(spark, data_dir, "incidents", "zones", "areas"))

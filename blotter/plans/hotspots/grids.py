@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sums
-from blotter.operators.incidents import arrest_count, count_incidents, sites
+from blotter.operators.incidents import count_incidents, count_with_arrests, sites
 from blotter.operators.joins import spread
 from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
@@ -20,9 +20,7 @@ def tile_pyramid(incidents: DataFrame, min_zoom: int = 6, max_zoom: int = 16) ->
     column = f"int(floor({side} * (x + 180) / 360))"
     row = f"int(floor({side} * (1 - ln(tan(radians(y)) + 1 / cos(radians(y))) / pi()) / 2))"
     mapped = incidents.where("x >= -180 AND x < 180 AND y >= -85 AND y <= 85")
-    finest = mapped.groupBy(F.expr(f"{column} AS tile_x"), F.expr(f"{row} AS tile_y")).agg(
-        F.count("*").alias("incidents"), arrest_count().alias("arrests")
-    )
+    finest = count_with_arrests(mapped, F.expr(column).alias("tile_x"), F.expr(row).alias("tile_y"))
     return _roll_up(finest, "zoom", min_zoom, max_zoom, "tile", "incidents", "arrests")
 
 
@@ -35,9 +33,10 @@ def adaptive_map_cells(incidents: DataFrame, capacity: int = 100, max_depth: int
     mapped = incidents.where("x >= -180 AND x < 180 AND y >= -90 AND y < 90")
     column, row = f"int(floor((x + 180) / 360 * {side})) AS cell_x", f"int(floor((y + 90) / 180 * {side})) AS cell_y"
     cells = _roll_up(count_incidents(mapped, F.expr(column), F.expr(row)), "depth", 0, max_depth, "cell", "incidents")
-    parent = "sum(incidents) OVER (PARTITION BY depth, shiftright(cell_x, 1), shiftright(cell_y, 1)) AS in_parent"
-    is_leaf = f"(depth = 0 OR in_parent > {int(capacity)}) AND (depth = {max_depth} OR incidents <= {int(capacity)})"
-    return cells.selectExpr("*", parent).where(is_leaf).drop("in_parent")
+    siblings = Window.partitionBy("depth", F.shiftright("cell_x", 1), F.shiftright("cell_y", 1))
+    exists = (F.col("depth") == 0) | (F.col("in_parent") > capacity)
+    is_split = (F.col("depth") < max_depth) & (F.col("incidents") > capacity)
+    return cells.withColumn("in_parent", F.sum("incidents").over(siblings)).where(exists & ~is_split).drop("in_parent")
 
 
 def kernel_density(
@@ -47,13 +46,11 @@ def kernel_density(
     reach = math.floor(bandwidth * cells_per_degree + 0.5)
     near = spread(sites(incidents), "x", "y")
     for axis in "xy":
-        own = f"int(floor({axis} * {int(cells_per_degree)}))"
-        near = near.selectExpr("*", f"explode(sequence({own} - {reach}, {own} + {reach})) AS cell_{axis}")
-    dx, dy = (f"((cell_{axis} + 0.5D) / {int(cells_per_degree)} - {axis})" for axis in "xy")
-    closeness = near.selectExpr(
-        "*", f"1 - ({dx} * {dx} + {dy} * {dy}) / {bandwidth**2!r}D AS closeness"
-    ).where("closeness > 0")
-    surface = closeness.groupBy("cell_x", "cell_y").agg(F.expr("sum(incidents * closeness * closeness) AS density"))
+        own = F.floor(F.col(axis) * cells_per_degree).cast("int")
+        near = near.withColumn(f"cell_{axis}", F.explode(F.sequence(own - reach, own + reach)))
+    dx, dy = ((F.col(f"cell_{axis}") + 0.5) / cells_per_degree - F.col(axis) for axis in "xy")
+    reached = near.withColumn("closeness", 1 - (dx * dx + dy * dy) / bandwidth**2).where("closeness > 0")
+    surface = reached.groupBy("cell_x", "cell_y").agg(F.expr("sum(incidents * closeness * closeness) AS density"))
     return surface.where(F.col("density") >= least)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sum_where
 from blotter.operators.components import connected_components
 from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
 from blotter.operators.joins import Lookup
@@ -22,18 +23,17 @@ SIGNIFICANT_Z = 1.96
 def hotspot_scores(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """The Getis-Ord statistic of each occupied cell and each cell next to one, over its 3 by 3 neighbourhood."""
     occupied = count_incidents(with_cell(incidents, cells_per_degree), *_CELL)
-    own_count = F.expr("sum(if(is_own, incidents, 0)) AS incidents")
+    own_count = sum_where(F.col("is_own"), "incidents").alias("incidents")
     study = materialize(to_cells_around(occupied).groupBy(*_CELL).agg(own_count))
-    sums = to_cells_around(study).groupBy(*_CELL).agg(
-        own_count, F.expr("sum(incidents) AS nearby"), F.expr("count(*) AS w"), F.expr("bool_or(is_own) AS is_studied")
+    around = to_cells_around(study).groupBy(*_CELL)
+    neighbourhoods = around.agg(
+        own_count, F.sum("incidents").alias("nearby"), F.count("*").alias("w"), F.bool_or("is_own").alias("is_studied")
     )
-    moments = with_totals(
-        sums.where("is_studied"), study, n=F.count("*"), m=F.avg("incidents"), s=F.stddev_pop("incidents")
-    )
-    scored = moments.selectExpr(
-        *_CELL, "incidents", "nearby", "try_divide(nearby - m * w, s * sqrt(w * (n - w) / (n - 1))) AS z_score"
-    )
-    return scored.selectExpr("*", f"coalesce(z_score >= {SIGNIFICANT_Z}D, false) AS is_hot")
+    moments = {"n": F.count("*"), "m": F.avg("incidents"), "s": F.stddev_pop("incidents")}
+    compared = with_totals(neighbourhoods.where("is_studied"), study, **moments)
+    z_score = F.expr("try_divide(nearby - m * w, s * sqrt(w * (n - w) / (n - 1)))")
+    is_hot = F.coalesce(z_score >= SIGNIFICANT_Z, F.lit(False))
+    return compared.select(*_CELL, "incidents", "nearby", z_score.alias("z_score"), is_hot.alias("is_hot"))
 
 
 def hotspot_persistence(incidents: DataFrame, cells_per_degree: int = 200, one_in: int = 20) -> DataFrame:
@@ -42,22 +42,17 @@ def hotspot_persistence(incidents: DataFrame, cells_per_degree: int = 200, one_i
     It tells how much patrolling last year's hot spots would have caught.
     """
     keys = ["primary_type", "occurred_year"]
-    typed = dated(incidents.where("primary_type IS NOT NULL"))
-    cells = materialize(
-        count_incidents(with_cell(typed, cells_per_degree), *keys, *_CELL).withColumnRenamed("incidents", "n")
-    )
-    years = Lookup.of(
-        cells.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {int(one_in)}) AS hot_cells"), F.expr("sum(n) AS incidents"))
-    )
-    ranked = Groups.of(cells, *keys).with_running_totals(cells, [F.desc("n"), *_CELL], place=F.lit(1))
-    next_year = ("primary_type", "occurred_year + 1 AS occurred_year")
-    hot = years.join(ranked, keys).where("place <= hot_cells").selectExpr(*next_year, *_CELL, "hot_cells")
-    hits = (
-        hot.join(cells, [*keys, *_CELL], "left").groupBy(*keys, "hot_cells").agg(F.expr("coalesce(sum(n), 0) AS hits"))
-    )
-    return hits.join(years.table.drop("hot_cells"), keys).selectExpr(
-        *keys, "hot_cells", "incidents", "hits", "hits / incidents AS hit_rate"
-    )
+    placed = with_cell(dated(incidents.where("primary_type IS NOT NULL")), cells_per_degree)
+    cells = materialize(placed.groupBy(*keys, *_CELL).count())
+    hot_cells = F.ceil(F.count("*") / one_in).alias("hot_cells")
+    years = Lookup.of(cells.groupBy(*keys).agg(hot_cells, F.sum("count").alias("incidents")))
+
+    ranked = Groups.of(cells, *keys).with_running_totals(cells, [F.desc("count"), *_CELL], place=F.lit(1))
+    hot = years.join(ranked, keys).where("place <= hot_cells").select(*keys, *_CELL, "hot_cells")
+    a_year_on = hot.withColumn("occurred_year", F.col("occurred_year") + 1).join(cells, [*keys, *_CELL], "left")
+    hits = a_year_on.groupBy(*keys, "hot_cells").agg(F.zeroifnull(F.sum("count")).alias("hits"))
+    compared = hits.join(years.table.drop("hot_cells"), keys)
+    return compared.selectExpr(*keys, "hot_cells", "incidents", "hits", "hits / incidents AS hit_rate")
 
 
 def hotspot_regions(incidents: DataFrame, cells_per_degree: int = 400, times_mean: int = 2) -> DataFrame:
@@ -66,17 +61,17 @@ def hotspot_regions(incidents: DataFrame, cells_per_degree: int = 400, times_mea
     compared = with_totals(cells, cells, occupied=F.count("*"), total=F.sum("incidents"))
     busy = compared.where(f"incidents >= {int(times_mean)} * total / occupied")
     numbered = materialize(busy.selectExpr(*cells.columns, "shiftleft(bigint(cell_x), 32) + cell_y AS node"))
-    touching = to_cells_around(numbered.selectExpr(*_CELL, "node AS a")).join(
-        numbered.selectExpr(*_CELL, "node AS b"), _CELL
+    nodes = numbered.select(*_CELL, "node")
+    touching = to_cells_around(nodes.withColumnRenamed("node", "a")).join(nodes.withColumnRenamed("node", "b"), _CELL)
+    members = numbered.join(connected_components(touching.where("a <= b")), "node")
+    regions = members.groupBy("component").agg(
+        F.min_by("cell_x", "node").alias("region_x"),
+        F.min_by("cell_y", "node").alias("region_y"),
+        F.count("*").alias("cells"),
+        F.sum("incidents").alias("incidents"),
+        F.max("incidents").alias("peak"),
     )
-    regions = numbered.join(connected_components(touching.where("a <= b")), "node").groupBy("component")
-    return regions.agg(
-        F.expr("min_by(cell_x, node) AS region_x"),
-        F.expr("min_by(cell_y, node) AS region_y"),
-        F.expr("count(*) AS cells"),
-        F.expr("sum(incidents) AS incidents"),
-        F.expr("max(incidents) AS peak"),
-    ).drop("component")
+    return regions.drop("component")
 
 
 def run_hotspot_scores(spark: SparkSession, data_dir: str) -> DataFrame:

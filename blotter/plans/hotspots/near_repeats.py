@@ -129,7 +129,12 @@ def _address_days(events: DataFrame, keys: list[str]) -> DataFrame:
         *keys, "x", "y", f"floor(second / {SECONDS_PER_DAY}) AS day", f"int(pmod(second, {SECONDS_PER_DAY})) AS second"
     )
     moments = timed.groupBy(*address_day, "second").agg(F.count("*").alias("n"))
-    return moments.groupBy(*address_day).agg(F.expr("sum(n) AS n"), F.expr("collect_list(struct(second, n)) AS clock"))
+    return moments.groupBy(*address_day).agg(
+        *sums("n"),
+        F.collect_list(F.struct("second", "n")).alias("clock"),
+        F.min("second").alias("earliest"),
+        F.max("second").alias("latest"),
+    )
 
 
 def _with_distance_band(pairs: DataFrame, limits: Sequence[int]) -> DataFrame:
@@ -146,11 +151,15 @@ def _by_day_band(day_pairs: DataFrame, limits: Sequence[int]) -> DataFrame:
     def band(days: str) -> str:
         return "CASE " + " ".join(f"WHEN {days} <= {limit} THEN {limit}" for limit in limits) + " END"
 
-    at_limit = f"gap IN ({', '.join(map(str, limits))})"
+    sooner = (
+        F.when(~F.col("gap").isin(*limits) | (F.col("near_latest") <= F.col("earliest")), F.col("total"))
+        .when(F.col("near_earliest") > F.col("latest"), 0)
+        .otherwise(F.expr(_NO_LATER_ON_THE_CLOCK))
+    )
     return (
         day_pairs.selectExpr("*", "near_day - day AS gap")
         .selectExpr("*", "if(distance_band = 0 AND gap = 0, n * (n - 1) div 2, n * near_n) AS total")
-        .selectExpr("*", f"if({at_limit}, {_NO_LATER_ON_THE_CLOCK}, total) AS sooner")
+        .withColumn("sooner", sooner)
         .selectExpr("*", f"stack(2, {band('gap')}, sooner, {band('gap + 1')}, total - sooner) AS (day_band, pairs)")
         .where("day_band IS NOT NULL")
     )

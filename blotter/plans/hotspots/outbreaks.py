@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sums
 from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.projection import with_totals
@@ -44,10 +45,10 @@ def space_time_scan(
     week = F.expr(f"int(floor(datediff(occurred_at, {_FIRST_MONDAY}) / 7)) AS week")
     counts = materialize(count_incidents(with_cell(dated(incidents), cells_per_degree), "cell_x", "cell_y", week))
     windows = lookup_join(_busy_windows(counts, lengths), _period_totals(counts, lengths), ["week", "weeks"])
-    scanned = F.expr(f"10D * count(DISTINCT cell_x, cell_y) * (max(week) - min(week) + 1) * {len(lengths)}")
-    expected = with_totals(windows, counts, total=F.sum("incidents"), scanned=scanned).selectExpr(
-        "*", "double(place_total) * period_total / total AS expected"
-    )
+    # An occupied cell has one window of its own and lies in nine blocks.
+    scanned = 10.0 * F.count_distinct("cell_x", "cell_y") * (F.max("week") - F.min("week") + 1) * len(lengths)
+    compared = with_totals(windows, counts, total=F.sum("incidents"), scanned=scanned)
+    expected = compared.selectExpr("*", "double(place_total) * period_total / total AS expected")
     tested = expected.selectExpr("*", f"if(incidents > expected, least(1D, {_TAIL_BOUND}), 1D) AS p_value")
     signals = tested.where(F.col("p_value") <= signal_p).selectExpr(
         *_WINDOW, "incidents", "expected", "p_value", "least(1D, p_value * scanned) AS adjusted_p_value"
@@ -75,32 +76,28 @@ def _busy_windows(counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The windows that end in a week with incidents. A place has one row per week, so its group stays small."""
     blocks = to_cells_around(counts).selectExpr("*", "explode(if(is_own, array(0, 1), array(1))) AS radius")
     weekly = blocks.groupBy("cell_x", "cell_y", "radius", "week").agg(F.sum("incidents").alias("n"))
-    place = "PARTITION BY cell_x, cell_y, radius"
-    sums = weekly.selectExpr(
-        "*",
-        f"sum(n) OVER ({place} ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS place_total",
-        *(f"sum(n) OVER ({place} ORDER BY week RANGE {length - 1} PRECEDING) AS last_{length}" for length in lengths),
-    )
+    place = Window.partitionBy("cell_x", "cell_y", "radius").orderBy("week")
+    ever = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    recent = {f"last_{length}": F.sum("n").over(place.rangeBetween(1 - length, 0)) for length in lengths}
+    summed = weekly.withColumns({"place_total": F.sum("n").over(ever), **recent})
     pairs = ", ".join(f"{length}, last_{length}" for length in lengths)
     by_length = f"stack({len(lengths)}, {pairs}) AS (weeks, incidents)"
-    return sums.selectExpr(*_WINDOW[:-1], "place_total", by_length).where(F.col("incidents") >= _LEAST_INCIDENTS)
+    return summed.selectExpr(*_WINDOW[:-1], "place_total", by_length).where(F.col("incidents") >= _LEAST_INCIDENTS)
 
 
 def _period_totals(counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    weekly = (
-        counts.groupBy("week").agg(F.sum("incidents").alias("n")).withColumn("weeks", F.explode(F.lit(list(lengths))))
-    )
-    ends = weekly.selectExpr("n", "weeks", "explode(sequence(week, week + weeks - 1)) AS week")
-    return ends.groupBy("week", "weeks").agg(F.sum("n").alias("period_total"))
+    """The incidents of all places in the ``weeks`` that end with ``week``."""
+    weekly = counts.groupBy("week").agg(*sums("incidents")).withColumn("weeks", F.explode(F.lit(list(lengths))))
+    ends = weekly.selectExpr("incidents", "weeks", "explode(sequence(week, week + weeks - 1)) AS week")
+    return ends.groupBy("week", "weeks").agg(F.sum("incidents").alias("period_total"))
 
 
 def _strongest(signals: DataFrame) -> DataFrame:
     """The signals that are the least likely one in every cell and week that they cover."""
-    ranked = signals.selectExpr(
-        "struct(*) AS signal", f"struct(p_value, {', '.join(_WINDOW)}) AS strength", "cell_x", "cell_y"
-    )
-    covered = to_cells_around(ranked).where("is_own OR signal.radius = 1").selectExpr(
-        "*", "explode(sequence(signal.week - signal.weeks + 1, signal.week)) AS week"
-    )
-    wins = covered.selectExpr("signal", "strength = min(strength) OVER (PARTITION BY cell_x, cell_y, week) AS wins")
-    return wins.groupBy("signal").agg(F.bool_and("wins").alias("wins")).where("wins").select("signal.*")
+    strength = F.struct("p_value", *_WINDOW).alias("strength")
+    ranked = signals.select(F.struct("*").alias("signal"), strength, "cell_x", "cell_y")
+    in_cells = to_cells_around(ranked).where("is_own OR signal.radius = 1")
+    covered = in_cells.selectExpr("*", "explode(sequence(signal.week - signal.weeks + 1, signal.week)) AS week")
+    wins = F.col("strength") == F.min("strength").over(Window.partitionBy("cell_x", "cell_y", "week"))
+    contests = covered.select("signal", wins.alias("wins"))
+    return contests.groupBy("signal").agg(F.bool_and("wins").alias("wins")).where("wins").select("signal.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.incidents import sites
@@ -19,16 +19,11 @@ def patrol_posts(incidents: DataFrame, posts: int = 4) -> DataFrame:
     """
     places = sites(incidents.where("district IS NOT NULL"), "district")
     points = places.selectExpr("district", "array(x, y) AS vector", "incidents AS weight")
-    served = kmeans(points, ["district"], posts, _TOLERANCE_DEGREES).groupBy("district", "cluster", "centre")
-    return served.agg(F.expr("sum(weight) AS incidents"), F.expr("sum(weight * squared_distance) AS cost")).selectExpr(
-        "district",
-        "cluster AS post_no",
-        "centre[0] AS x",
-        "centre[1] AS y",
-        "incidents",
-        "cost",
-        "sum(incidents) OVER (PARTITION BY district) AS district_incidents",
-    )
+    served = kmeans(points, ["district"], posts, _TOLERANCE_DEGREES)
+    cost = F.sum(F.col("weight") * F.col("squared_distance"))
+    loads = served.groupBy("district", "cluster", "centre").agg(F.sum("weight").alias("incidents"), cost.alias("cost"))
+    placed = loads.selectExpr("district", "cluster AS post_no", "centre[0] AS x", "centre[1] AS y", "incidents", "cost")
+    return placed.withColumn("district_incidents", F.sum("incidents").over(Window.partitionBy("district")))
 
 
 def run_patrol_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.aggregates import sums
+from blotter.functions.aggregates import sum_where, sums
 from blotter.functions.sphere import on_globe
 from blotter.operators.incidents import count_incidents, sites, to_cells_around, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import nearest_neighbours
 from blotter.operators.proximity import PointIndex, within_sql
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_tables
 
 PUBLIC_KINDS = ("bar", "school", "station")
 
@@ -25,9 +25,9 @@ def premises_radius_counts(
     located = premises.where(on_globe()).select("premises_id", "kind", "x", "y")
     near = PointIndex.build(located.select("x", "y").distinct(), outer_m).search(sites(incidents))
     counts = near.groupBy(F.col("near_x").alias("x"), F.col("near_y").alias("y")).agg(
-        F.expr(f"sum(if({within_sql(inner_m)}, incidents, 0)) AS within_{inner_m}"),
-        F.expr(f"sum(incidents) AS within_{outer_m}"),
-        F.expr(f"sum(arrests) AS arrests_{outer_m}"),
+        sum_where(F.expr(within_sql(inner_m)), "incidents").alias(f"within_{inner_m}"),
+        F.sum("incidents").alias(f"within_{outer_m}"),
+        F.sum("arrests").alias(f"arrests_{outer_m}"),
     )
     return lookup_join(located, counts, ["x", "y"], "left").drop("x", "y").fillna(0)
 
@@ -61,7 +61,7 @@ def premises_risk_ratios(
 
     is_near = F.array_contains("nearby", F.col("kind"))
     by_side = (
-        F.sum(F.when(is_side, F.col(amount)).otherwise(0)).alias(f"{side}_{amount}")
+        sum_where(is_side, amount).alias(f"{side}_{amount}")
         for side, is_side in (("near", is_near), ("far", ~is_near))
         for amount in ("cells", "incidents")
     )
@@ -78,14 +78,14 @@ def premises_risk_ratios(
 
 def run_premises_radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents within 50 and 200 metres of all premises."""
-    return premises_radius_counts(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "premises"))
+    return premises_radius_counts(*load_tables(spark, data_dir, "incidents", "premises"))
 
 
 def run_nearest_premises(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three nearest bars, schools or stations of all incident locations."""
-    return nearest_premises(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "premises"))
+    return nearest_premises(*load_tables(spark, data_dir, "incidents", "premises"))
 
 
 def run_premises_risk_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk around bars, schools and stations."""
-    return premises_risk_ratios(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "premises"))
+    return premises_risk_ratios(*load_tables(spark, data_dir, "incidents", "premises"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sums
@@ -41,9 +41,9 @@ def self_exciting_forecast(
     ``expected`` is ``background`` plus what recent incidents have ``triggered``. The week starts on ``as_of``,
     from which day on no incident is looked at, or else on the day after the last incident.
     """
-    known = (
-        dated(incidents) if as_of is None else dated(incidents).where(F.col("occurred_at") < midnight(as_day(as_of)))
-    )
+    known = dated(incidents)
+    if as_of is not None:
+        known = known.where(F.col("occurred_at") < midnight(as_day(as_of)))
     daily = count_incidents(with_cell(known, cells_per_degree), *_CELL, F.expr("unix_date(date(occurred_at)) AS day"))
     counts, history = materialize_with_totals(daily, first=F.min("day"), last=F.max("day"), total=F.sum("incidents"))
     start = (history["last"] or 0) + 1 if as_of is None else (as_day(as_of) - dt.date(1970, 1, 1)).days
@@ -78,20 +78,17 @@ def _occupied_days(felt: DataFrame, even_level: float, days: int) -> DataFrame:
     Over all cells and days, every term adds up to about the number of incidents.
     """
     daily = felt.groupBy(*_CELL, "day").agg(*sums(*_REACHES))
-    cell = "PARTITION BY cell_x, cell_y ORDER BY day"
-    ever = f"{cell} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    recent = (
-        f"coalesce(sum({reach}) OVER ({cell} RANGE BETWEEN {last} PRECEDING AND {first} PRECEDING), 0)"
-        f" / {_REACHES[reach] * (last - first + 1)} AS {reach}_{first}"
-        for reach, first, last in _TRIGGERS
-    )
-    return daily.selectExpr(
-        "own",
-        f"{even_level!r}D AS usual_anywhere",
-        f"(sum(own) OVER ({ever}) - own) / {days} AS usual_own",
-        f"sum(around) OVER ({ever}) / {_REACHES['around'] * days} AS usual_around",
-        *recent,
-    ).where("own > 0")
+    cell = Window.partitionBy(*_CELL).orderBy("day")
+    ever = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    terms = {
+        "usual_anywhere": F.lit(even_level),
+        "usual_own": (F.sum("own").over(ever) - F.col("own")) / days,
+        "usual_around": F.sum("around").over(ever) / (_REACHES["around"] * days),
+    }
+    for reach, first, last in _TRIGGERS:
+        recent = F.zeroifnull(F.sum(reach).over(cell.rangeBetween(-last, -first)))
+        terms[f"{reach}_{first}"] = recent / (_REACHES[reach] * (last - first + 1))
+    return daily.withColumns(terms).where("own > 0").select("own", *terms)
 
 
 def _next_week(felt: DataFrame, start: int, days: int) -> DataFrame:
@@ -110,22 +107,24 @@ def _fit(occupied: DataFrame, total: int) -> np.ndarray:
     """The share of the incidents that each term explains, by Newton steps that keep all shares positive."""
     weights = np.full(len(_TERMS), 1 / len(_TERMS))
     for _ in range(_MAX_STEPS if total else 0):
-        rate = " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(weights, _TERMS))
-        shares = occupied.selectExpr("*", f"{rate} AS rate").selectExpr(
-            "own", *(f"{term} / rate AS {term}" for term in _TERMS)
-        )
-        slopes = ", ".join(f"sum(own * {term})" for term in _TERMS)
-        curvatures = ", ".join(f"sum(own * {min(a, b)} * {max(a, b)})" for a in _TERMS for b in _TERMS)
-        slope, curvature = (
-            np.array(sums) / total for sums in shares.selectExpr(f"array({slopes})", f"array({curvatures})").first()
-        )
-        updated = _newton_step(weights, slope - 1, curvature.reshape(len(_TERMS), -1))
+        updated = _newton_step(weights, *_likelihood_outline(occupied, weights, total))
         weights, change = updated, np.abs(updated - weights).max()
         if change < 1e-3:
             break
     return weights
 
 
+def _likelihood_outline(occupied: DataFrame, weights: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slope and the curvature of the log likelihood per incident at ``weights``, from one aggregate."""
+    rate = " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(weights, _TERMS))
+    rated = occupied.withColumn("rate", F.expr(rate))
+    shares = rated.selectExpr("own", *(f"{term} / rate AS {term}" for term in _TERMS))
+    slopes = ", ".join(f"sum(own * {term})" for term in _TERMS)
+    curvatures = ", ".join(f"sum(own * {min(a, b)} * {max(a, b)})" for a in _TERMS for b in _TERMS)
+    slope, curvature = shares.selectExpr(f"array({slopes})", f"array({curvatures})").first()
+    return np.array(slope) / total - 1, np.reshape(curvature, (len(_TERMS), -1)) / total
+
+
 def _newton_step(weights: np.ndarray, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     """The best weights under the likelihood's quadratic outline, none falling below a twentieth of its value."""
     updated = weights.copy()

@@ -25,8 +25,17 @@ from blotter.workspace import materialize, scratch_path
 
 EXPORTS_PER_LOAD = 10_000
 
-_COUNTS = ("records", "malformed", "no_point", "no_zone", "loaded", "rows_written")
+# The ledger's counts, and what one record adds to each. ``zones`` is the number of zones that cover its point.
+_COUNTS = {
+    "records": "1",
+    "malformed": "int(NOT well_formed)",
+    "no_point": "int(well_formed AND (x IS NULL OR y IS NULL))",
+    "no_zone": "int(x IS NOT NULL AND y IS NOT NULL AND zones = 0)",
+    "loaded": "int(zones > 0)",
+    "rows_written": "zones",
+}
 _LEDGER_SCHEMA = ddl({"file_name": "string", **dict.fromkeys(_COUNTS, "bigint")})
+_RECORD_TYPES = {"file_name": "string", "well_formed": "boolean", **INCIDENT_TYPES}
 
 
 class IncrementalTable:
@@ -48,17 +57,14 @@ class IncrementalTable:
     def ledger(self) -> DataFrame:
         """One row per loaded export. Its ``records`` are ``malformed``, ``no_point``, ``no_zone`` or ``loaded``."""
         paths = [f"{self._loads.path_of(number)}/_ledger/entries" for number in self._loads.numbers()]
-        return (
-            self._spark.read.schema(_LEDGER_SCHEMA).parquet(*paths)
-            if paths
-            else empty_table(self._spark, _LEDGER_SCHEMA)
-        )
+        if not paths:
+            return empty_table(self._spark, _LEDGER_SCHEMA)
+        return self._spark.read.schema(_LEDGER_SCHEMA).parquet(*map(literal_path, paths))
 
     def load_new_exports(self, landing_path: str, exports_per_load: int = EXPORTS_PER_LOAD) -> int:
         """Load all exports that the ledger lacks, in loads of bounded size, and return their number."""
         landing = Folder(self._spark, landing_path).path
-        listing = self._spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
-        files = listing.select("path", _export_name(F.col("path"), landing).alias("file_name"))
+        files = self._list_files([landing], landing)
         total = 0
         while True:
             unknown = files.join(self.ledger(), "file_name", "left_anti").groupBy("file_name")
@@ -73,37 +79,29 @@ class IncrementalTable:
     def _index(self) -> ShapeIndex:
         return zone_index(self._zones)
 
+    def _list_files(self, paths: list[str], landing: str) -> DataFrame:
+        """The ``path`` of every file at or under ``paths``, with the ``file_name`` of its export."""
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([literal_path(path) for path in paths])
+        return listing.select("path", _export_name(F.col("path"), landing))
+
     def _load(self, paths: list[str], landing: str) -> None:
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        """Publish the rows and ledger entries of some files, which are read once so that the two agree."""
         raw = read_lines(self._spark, [literal_path(path) for path in paths])
-        split = split_export_lines(raw.select(_export_name(path, landing).alias("file_name"), LINE), self._header)
-        records = materialize(
-            typed_projection(split, {"file_name": "string", "well_formed": "boolean", **INCIDENT_TYPES})
-        )
-        listing = self._spark.read.format("binaryFile").load(
-            [literal_path(path) for path in paths], recursiveFileLookup=True
-        )
-        exports = listing.select(_export_name(F.col("path"), landing).alias("file_name"))
+        lines = raw.select(_export_name(_percent_decoded(F.col("_metadata.file_path")), landing), LINE)
+        records = materialize(typed_projection(split_export_lines(lines, self._header), _RECORD_TYPES))
+        prepared = self._index.join(require_coordinates(records.select(*INCIDENT_TYPES)))
+        entries = self._account(records, self._list_files(paths, landing).select("file_name"))
         with self._loads.publishing() as pending:
-            self._index.join(
-                require_coordinates(records.select(*INCIDENT_TYPES))
-            ).write.parquet(pending, compression="snappy")
-            self._account(records, exports).write.parquet(f"{pending}/_ledger/entries")
+            prepared.write.parquet(pending, compression="snappy")
+            entries.write.parquet(f"{pending}/_ledger/entries")
 
     def _account(self, records: DataFrame, exports: DataFrame) -> DataFrame:
         """The ledger entries of one load. Exports without records get one too, so they aren't read again."""
-        places = records.groupBy("file_name", "well_formed", "x", "y").agg(F.expr("count(*) AS lines"))
-        covered = self._index.left_join(places).groupBy(*places.columns).agg(F.expr("count(zip_code) AS zones"))
-        weights = (
-            "1",
-            "int(NOT well_formed)",
-            "int(well_formed AND x + y IS NULL)",
-            "int(x + y IS NOT NULL AND zones = 0)",
-            "int(zones > 0)",
-            "zones",
-        )
-        sums = [F.expr(f"coalesce(sum(lines * {weight}), 0) AS {name}") for name, weight in zip(_COUNTS, weights)]
-        return covered.unionByName(exports, allowMissingColumns=True).groupBy("file_name").agg(*sums)
+        places = records.groupBy("file_name", "well_formed", "x", "y").agg(F.count("*").alias("lines"))
+        covered = self._index.left_join(places).groupBy(*places.columns).agg(F.count("zip_code").alias("zones"))
+        counts = (F.expr(f"coalesce(sum(lines * {weight}), 0) AS {name}") for name, weight in _COUNTS.items())
+        return covered.unionByName(exports, allowMissingColumns=True).groupBy("file_name").agg(*counts)
 
 
 def run_incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +117,9 @@ def run_incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _export_name(path: Column, landing: str) -> Column:
     inside = F.substr(path, F.lit(len(landing) + 2))
     folder = F.regexp_extract(inside, "(?:^|/)file_name=([^/]+)/", 1)
-    return F.when(folder == "", inside).otherwise(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
+    return F.when(folder == "", inside).otherwise(_percent_decoded(folder)).alias("file_name")
+
+
+def _percent_decoded(text: Column) -> Column:
+    """In paths, unlike in the web forms that ``url_decode`` is for, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.filters import require_coordinates
 from blotter.operators.projection import normalize_columns, stored_name, typed_projection
 from blotter.operators.spatial_join import tag_with_zone
 from blotter.schema import EXPORT_HEADER, INCIDENT_TYPES, PREPARED_TYPES
-from blotter.sources.csv import LINE, first_line, header_names, parse_records, read_lines
+from blotter.sources.csv import first_line, header_names, parse_records, read_lines, same_field_order
 from blotter.sources.parquet import load_table, parquet_scan, parquet_sink, verify_schema
 from blotter.sources.replay import replay_archives, replay_exports
 from blotter.sources.shapefile import read_zone_release
@@ -24,11 +23,7 @@ def read_exports(spark: SparkSession, path: str, header: str | None = None) -> D
     """
     lines = read_lines(spark, path)
     header = header or _own_header(lines) or EXPORT_HEADER
-    names = sorted(header.split(","))
-    reordered = (F.octet_length(LINE) == len(header.encode())) & (F.col(LINE) != header)
-    reordered &= F.array_join(F.sort_array(F.split(LINE, ",")), ",") == ",".join(names)
-    complaint = F.raise_error(F.concat(F.lit("the exports differ in field order: "), F.col(LINE)))
-    return parse_records(lines.where(F.when(reordered, complaint).otherwise(True)), header)
+    return parse_records(lines.where(same_field_order(header)), header)
 
 
 def typed_incidents(records: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def describe_rings(records: DataFrame) -> DataFrame:
 def retag_zones(incidents: DataFrame, zones: DataFrame) -> DataFrame:
     """The incidents with ``old_zip_code``, each covering ``new_zip_code`` and ``outcome``: kept, moved or lost."""
     tagged = zone_index(zones, out="new_zip_code").left_join(incidents.withColumnRenamed("zip_code", "old_zip_code"))
-    outcome = "CASE WHEN new_zip_code IS NULL THEN 'lost' WHEN new_zip_code = old_zip_code THEN 'kept' ELSE 'moved' END"
-    return tagged.withColumn("outcome", F.expr(outcome))
+    old, new = F.col("old_zip_code"), F.col("new_zip_code")
+    return tagged.withColumn("outcome", F.when(new.isNull(), "lost").when(new == old, "kept").otherwise("moved"))
 
 
 def zone_moves(retagged: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.deliveries import newest_delivery, with_update_time
 from blotter.operators.joins import lookup_join
 from blotter.plans.ingest.prepare import prepare_incidents
 from blotter.schema import FEED_TEXT_COLUMNS
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_table, load_tables
 from blotter.sources.versions import SnapshotTable
 from blotter.workspace import materialize, scratch_path
 
@@ -21,9 +22,7 @@ def merge_deliveries(stored: DataFrame, feed: DataFrame, zones: DataFrame) -> Da
     """
     versions = with_update_time(feed).groupBy("id").agg(newest_delivery(*FEED_TEXT_COLUMNS).alias("newest"))
     newest = materialize(versions.select("id", "newest.*"))
-    rivals = lookup_join(stored.select("id", "updated_on"), newest.selectExpr("id", "updated_at AS offered_at"), ["id"])
-    outdated = with_update_time(rivals).where("offered_at IS NULL OR offered_at <= updated_at").select("id").distinct()
-    applying = lookup_join(newest, outdated, ["id"], "left_anti")
+    applying = lookup_join(newest, _already_current(stored, newest), ["id"], "left_anti")
     untouched = lookup_join(stored, applying.select("id"), ["id"], "left_anti")
     return untouched.unionByName(prepare_incidents(applying, zones))
 
@@ -38,5 +37,12 @@ def run_upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into a working copy of the stored incidents."""
     table = SnapshotTable(spark, scratch_path(spark, "incidents"))
     table.replace(load_table(spark, data_dir, "incidents"))
-    merged = upsert_incidents(table, load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "zones"))
+    merged = upsert_incidents(table, *load_tables(spark, data_dir, "incident_feed", "zones"))
     return merged.select("id", "case_number", "date_text", "primary_type", "arrest", "updated_on", "x", "y", "zip_code")
+
+
+def _already_current(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The ids with a stored row that is no older than their ``newest`` delivery. An unreadable time is earliest."""
+    offers = newest.select("id", F.col("updated_at").alias("offered_at"))
+    rivals = with_update_time(lookup_join(stored.select("id", "updated_on"), offers, ["id"]))
+    return rivals.where("offered_at IS NULL OR offered_at <= updated_at").select("id").distinct()

@@ -44,9 +44,8 @@ def context_arrest_model(incidents: DataFrame, first_test_year: int = FIRST_TEST
     ]
     features = PipelineModel(stages).transform(_with_text_odds(text_model, examples))
     training_rows = examples.agg(F.sum("weight")).first()[0] or 1
-    regression = fit_logistic(
-        features, Settings(penalty=_SHRINKAGE / training_rows, max_iterations=25), standardization=False
-    )
+    settings = Settings(penalty=_SHRINKAGE / training_rows, max_iterations=25)
+    regression = fit_logistic(features, settings, standardization=False)
 
     scored = predict(PipelineModel([*stages, regression]), _with_text_odds(text_model, rows.where(is_test)))
     return scored.selectExpr("id", "date_text", "label", "text_probability", "probability AS context_probability")

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.aggregates import leading_value
+from blotter.functions.aggregates import leading_value, sum_where
 from blotter.operators.joins import lookup_join
 from blotter.operators.projection import with_totals
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_tables
 
 MODEL_FIELDS = ("primary_type", "description", "location_description", "district", "arrest")
 
@@ -31,15 +31,15 @@ def feed_drift(feed: DataFrame, incidents: DataFrame, fields: Sequence[str] = MO
     share = F.col("count") / F.col("deliveries")
     gains = compared.withColumn("gain", share - F.zeroifnull(F.try_divide("stored", "stored_rows")))
     return gains.groupBy("month_start", "entry.field", "deliveries").agg(
-        F.sum(F.greatest("gain", F.lit(0.0))).alias("distance"),
-        F.sum(F.when(F.col("stored").isNull(), share).otherwise(0.0)).alias("unseen_share"),
+        sum_where(F.col("gain") > 0, "gain").alias("distance"),
+        sum_where(F.col("stored").isNull(), share).alias("unseen_share"),
         leading_value("entry.value", "gain").alias("grown_value"),
     )
 
 
 def run_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of the models' inputs and label over the whole feed."""
-    return feed_drift(load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "incidents"))
+    return feed_drift(*load_tables(spark, data_dir, "incident_feed", "incidents"))
 
 
 def _value_counts(rows: DataFrame, fields: Sequence[str], *keys: str) -> DataFrame:

@@ -24,13 +24,10 @@ def arrest_token_weights(incidents: DataFrame, min_incidents: int = 5, penalty:
     """
     examples = tokenize(with_text(weighted_examples(labelled(incidents))))
     # Every row holds the null token, so its count is that of the intercept.
-    present = examples.selectExpr(
-        "weight", "explode(array_append(array_distinct(array_remove(tokens, '')), NULL)) AS token"
-    )
-    counts = present.groupBy("token").agg(F.sum("weight").alias("incidents"))
-    kept, totals = materialize_with_totals(
-        counts.where(f"token IS NULL OR incidents >= {int(min_incidents)}"), tokens=F.count("token")
-    )
+    present = F.array_append(F.array_distinct(F.array_remove("tokens", "")), None)
+    counts = examples.withColumn("token", F.explode(present)).groupBy("token").agg(F.sum("weight").alias("incidents"))
+    frequent = counts.where(F.col("token").isNull() | (F.col("incidents") >= min_incidents))
+    kept, totals = materialize_with_totals(frequent, tokens=F.count("token"))
     if totals["tokens"] > MAX_VOCABULARY:
         raise ValueError(f"{totals['tokens']} tokens are too many for one model; raise min_incidents")
 

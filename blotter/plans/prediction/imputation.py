@@ -24,12 +24,15 @@ def impute_primary_type(incidents: DataFrame, first_test_year: int = FIRST_TEST_
 
     Only typed incidents from before ``first_test_year`` are learnt from.
     """
-    role = f"""CASE WHEN primary_type IS NULL THEN 'fill' WHEN occurred_year >= {int(first_test_year)} THEN 'test'
-        WHEN occurred_year IS NOT NULL THEN 'train' END AS row_role"""
-    rows = with_year(incidents.where("description IS NOT NULL")).selectExpr("*", role, "lower(description) AS wording")
-    wordings = materialize(
-        rows.groupBy("wording", F.expr("if(row_role = 'train', primary_type, NULL) AS type")).count()
+    role = (
+        F.when(F.col("primary_type").isNull(), "fill")
+        .when(F.col("occurred_year") >= first_test_year, "test")
+        .when(F.col("occurred_year") < first_test_year, "train")
     )
+    described = with_year(incidents.where("description IS NOT NULL"))
+    rows = described.withColumns({"row_role": role, "wording": F.lower("description")})
+    training_type = F.when(F.col("row_role") == "train", F.col("primary_type")).alias("type")
+    wordings = materialize(rows.groupBy("wording", training_type).count())
     scored = lookup_join(rows.where("row_role != 'train'"), _suggestions(wordings), ["wording"])
     return scored.select("id", "description", "primary_type", "row_role", "predicted_type")
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sum_where
 from blotter.ml.features import TEXT_COLUMNS, hash_features, index_labels, tokenize, with_text
 from blotter.ml.splits import split_side
 from blotter.operators.filters import valid_label_filter
-from blotter.operators.incidents import arrest_count
+from blotter.operators.incidents import count_with_arrests
 from blotter.sources.parquet import load_table
 
 
@@ -17,17 +18,14 @@ def token_arrest_counts(incidents: DataFrame) -> DataFrame:
 
     Each distinct wording is tokenized once.
     """
-    wordings = (
-        valid_label_filter(incidents)
-        .groupBy(*TEXT_COLUMNS)
-        .agg(F.count("*").alias("n"), arrest_count().alias("arrests"))
-    )
-    both = "stack(2, tokens, false, array_distinct(tokens), true) AS (listed, once)"
-    tokens = tokenize(with_text(wordings)).selectExpr("n", "arrests", both).selectExpr("*", "explode(listed) AS token")
+    wordings = tokenize(with_text(count_with_arrests(valid_label_filter(incidents), *TEXT_COLUMNS)))
+    # A wording's tokens are listed twice: all of them for the occurrences, and each ``once`` for the rows.
+    both_lists = "stack(2, tokens, false, array_distinct(tokens), true) AS (listed, once)"
+    tokens = wordings.selectExpr("incidents", "arrests", both_lists).withColumn("token", F.explode("listed"))
     return tokens.groupBy("token").agg(
-        F.expr("sum(if(once, 0, n)) AS occurrences"),
-        F.expr("sum(if(once, n, 0)) AS incidents"),
-        F.expr("sum(if(once, arrests, 0)) AS arrests"),
+        sum_where(~F.col("once"), "incidents").alias("occurrences"),
+        sum_where(F.col("once"), "incidents").alias("incidents"),
+        sum_where(F.col("once"), "arrests").alias("arrests"),
     )
 
 

@@ -14,7 +14,7 @@ from blotter.ml.evaluation import precision_recall
 from blotter.ml.features import labelled
 from blotter.ml.splits import split_side
 from blotter.operators.projection import with_totals
-from blotter.sources.parquet import create_table, load_table, read_prepared, table_path
+from blotter.sources.parquet import create_table, load_table, parquet_sink, read_prepared, table_path
 from blotter.workspace import materialize, scratch_path
 
 _PREVIEW_COLUMNS = ("primary_type", "description", "arrest", "label", "prediction")
@@ -63,6 +63,11 @@ def report_outcome_prediction(spark: SparkSession, incidents_path: str) -> Outco
     return outcome
 
 
+def write_outcome_metrics(spark: SparkSession, incidents_path: str, output_path: str) -> DataFrame:
+    """Run :func:`outcome_prediction` on a prepared table and overwrite ``output_path`` with its metrics."""
+    return parquet_sink(outcome_prediction(read_prepared(spark, incidents_path)).metrics, output_path)
+
+
 def train_and_save(incidents: DataFrame, model_path: str) -> None:
     """Fit the text model to all labelled incidents and store it."""
     save_model(fit_text_model(labelled(incidents)), model_path)

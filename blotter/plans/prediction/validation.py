@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sums
 from blotter.ml.classifier import concurrently, fit_weighted, predict, weighted_examples
 from blotter.ml.evaluation import confusion_counts, rate, with_precision_and_recall
 from blotter.ml.features import TEXT_COLUMNS, labelled
@@ -30,15 +31,13 @@ def scored_later_years(incidents: DataFrame, first_test_year: int, *columns: str
 
 def threshold_curve(incidents: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """The confusion counts, precision and recall when arrest is predicted from each whole percentage upward."""
-    nearest = "rint(probability * 100)"
-    reached = F.expr(f"int({nearest}) - int(probability < {nearest} / 100) AS reached")
-    steps = (
-        scored_later_years(incidents, first_test_year).groupBy(reached, "label").agg(F.sum("weight").alias("weight"))
-    )
-    histogram = steps.agg(F.expr("collect_list(struct(reached, label, weight)) AS steps"))
-    thresholds = histogram.selectExpr(
-        "steps", "explode(sequence(0, 100)) AS threshold_pct"
-    ).selectExpr("threshold_pct", "inline_outer(steps)")
+    # The highest threshold that a row reaches. Flooring the product could be off by one through rounding.
+    nearest = F.rint(F.col("probability") * 100)
+    reached = F.when(F.col("probability") < nearest / 100, nearest - 1).otherwise(nearest).alias("reached")
+    steps = scored_later_years(incidents, first_test_year).groupBy(reached, "label").agg(*sums("weight"))
+    histogram = steps.agg(F.collect_list(F.struct("reached", "label", "weight")).alias("steps"))
+    copies = histogram.selectExpr("steps", "explode(sequence(0, 100)) AS threshold_pct")
+    thresholds = copies.select("threshold_pct", F.inline_outer("steps"))
     decided = thresholds.selectExpr("*", "double(reached >= threshold_pct) AS prediction")
     return with_precision_and_recall(decided.groupBy("threshold_pct").agg(*confusion_counts("weight")))
 
@@ -59,8 +58,9 @@ def model_calibration(incidents: DataFrame, first_test_year: int = FIRST_TEST_YE
     Where the two agree, a score may be read as a chance and not just as a rank.
     """
     tenth = F.expr("10 * least(int(probability * 10), 9) AS from_pct")
-    return scored_later_years(incidents, first_test_year).groupBy(tenth).agg(
-        F.expr("sum(weight) AS test_rows"),
+    scored = scored_later_years(incidents, first_test_year)
+    return scored.groupBy(tenth).agg(
+        F.sum("weight").alias("test_rows"),
         F.expr("sum(weight * probability) / sum(weight) AS mean_probability"),
         F.expr("sum(weight * label) / sum(weight) AS arrest_rate"),
     )
@@ -78,9 +78,8 @@ def yearly_backtest(incidents: DataFrame, test_years: Sequence[int] = range(2016
         return counts.selectExpr(str(year), f"{earlier}L", "positives + negatives", "positives", "tp", "fp")
 
     spark = incidents.sparkSession
-    results = concurrently(
-        spark, test, [year for year in test_years if year in rows_by_year and year > min(rows_by_year)]
-    )
+    testable = [year for year in test_years if year in rows_by_year and year > min(rows_by_year)]
+    results = concurrently(spark, test, testable)
     return with_precision_and_recall(functools.reduce(DataFrame.union, results, empty_table(spark, _BACKTEST_COUNTS)))
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.incidents import count_incidents, with_time
+from blotter.functions.aggregates import sums
+from blotter.operators.incidents import count_incidents, with_share, with_time
 from blotter.operators.joins import lookup_join
 from blotter.operators.spatial_join import ShapeIndex
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_table, load_tables
 
 # The column in which incidents report their area of each boundary layer.
 LAYER_COLUMNS = {"beat": "beat", "district": "district", "ward": "ward", "community": "community_area"}
@@ -20,19 +21,17 @@ def offense_code_audit(incidents: DataFrame, offense_codes: DataFrame) -> DataFr
     ``status`` is ``unknown_code``, ``type_differs``, ``description_differs``, ``agrees`` or ``unused``.
     """
     wordings = count_incidents(incidents, "iucr", "primary_type", "description")
-    listed = offense_codes.selectExpr("iucr", "struct(primary_type, description) AS listed")
-    status = """CASE WHEN listed IS NULL THEN 'unknown_code'
-        WHEN NOT primary_type <=> listed.primary_type THEN 'type_differs'
-        WHEN NOT description <=> listed.description THEN 'description_differs'
-        ELSE 'agrees' END AS status"""
-    used = (
-        lookup_join(wordings, listed, ["iucr"], "left")
-        .groupBy("iucr", F.expr(status))
-        .agg(F.sum("incidents").alias("incidents"), F.count("*").alias("wordings"))
-    )
-    return used.join(offense_codes.select("iucr"), "iucr", "full").fillna(
-        {"status": "unused", "incidents": 0, "wordings": 0}
+    listed = offense_codes.select("iucr", F.struct("primary_type", "description").alias("listed"))
+    status = (
+        F.when(F.col("listed").isNull(), "unknown_code")
+        .when(~F.equal_null("primary_type", "listed.primary_type"), "type_differs")
+        .when(~F.equal_null("description", "listed.description"), "description_differs")
+        .otherwise("agrees")
     )
+    judged = lookup_join(wordings, listed, ["iucr"], "left").withColumn("status", status)
+    used = judged.groupBy("iucr", "status").agg(*sums("incidents"), F.count("*").alias("wordings"))
+    all_codes = used.join(offense_codes.select("iucr"), "iucr", "full")
+    return all_codes.fillna({"status": "unused", "incidents": 0, "wordings": 0})
 
 
 def area_code_audit(incidents: DataFrame, areas: DataFrame) -> DataFrame:
@@ -49,12 +48,15 @@ def area_code_audit(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     ]
     checked = index.left_join(reports).groupBy(*reports.columns).agg(*agreement)
     triples = ", ".join(f"'{layer}', {layer}_code, {layer}_agrees" for layer in LAYER_COLUMNS)
-    by_layer = checked.selectExpr(
-        "incidents", f"stack({len(LAYER_COLUMNS)}, {triples}) AS (layer, reported_code, agrees)"
+    per_layer = f"stack({len(LAYER_COLUMNS)}, {triples}) AS (layer, reported_code, agrees)"
+    status = (
+        F.when(F.col("reported_code").isNull(), "missing")
+        .when(F.col("agrees").isNull(), "uncovered")
+        .when(F.col("agrees"), "agrees")
+        .otherwise("differs")
     )
-    status = """CASE WHEN reported_code IS NULL THEN 'missing' WHEN agrees IS NULL THEN 'uncovered'
-        WHEN agrees THEN 'agrees' ELSE 'differs' END AS status"""
-    return by_layer.groupBy("layer", "reported_code", F.expr(status)).agg(F.sum("incidents").alias("incidents"))
+    judged = checked.selectExpr("incidents", per_layer).withColumn("status", status)
+    return judged.groupBy("layer", "reported_code", "status").agg(*sums("incidents"))
 
 
 def time_rounding_audit(incidents: DataFrame) -> DataFrame:
@@ -62,14 +64,16 @@ def time_rounding_audit(incidents: DataFrame) -> DataFrame:
 
     Unknown times get entered that way. A type with many of them shows false peaks at midnight and on 1 January.
     """
-    unit = """CASE WHEN occurred_at IS NULL THEN 'unreadable'
-        WHEN minute(occurred_at) + second(occurred_at) > 0 THEN 'finer'
-        WHEN hour(occurred_at) > 0 THEN 'hour'
-        WHEN day(occurred_at) > 1 THEN 'day'
-        WHEN month(occurred_at) > 1 THEN 'month'
-        ELSE 'year' END AS unit"""
-    counts = count_incidents(with_time(incidents), "primary_type", F.expr(unit))
-    return counts.selectExpr("*", "incidents / sum(incidents) OVER (PARTITION BY primary_type) AS share")
+    time = F.col("occurred_at")
+    unit = (
+        F.when(time.isNull(), "unreadable")
+        .when(F.minute(time) + F.second(time) > 0, "finer")
+        .when(F.hour(time) > 0, "hour")
+        .when(F.day(time) > 1, "day")
+        .when(F.month(time) > 1, "month")
+        .otherwise("year")
+    )
+    return with_share(count_incidents(with_time(incidents), "primary_type", unit.alias("unit")), "primary_type")
 
 
 def run_time_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +83,9 @@ def run_time_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_offense_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored incidents' offense codes."""
-    return offense_code_audit(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "offense_codes"))
+    return offense_code_audit(*load_tables(spark, data_dir, "incidents", "offense_codes"))
 
 
 def run_area_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored incidents' beats, districts, wards and community areas."""
-    return area_code_audit(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "areas"))
+    return area_code_audit(*load_tables(spark, data_dir, "incidents", "areas"))

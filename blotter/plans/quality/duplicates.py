@@ -32,7 +32,7 @@ def duplicate_reports(incidents: DataFrame) -> DataFrame:
     by_case = _matching_ids(_cases(incidents), ["case_key"], "true")
     matches = by_case.selectExpr("*", "true AS by_case").union(by_scene.selectExpr("*", "false"))
     return matches.groupBy("id_a", "id_b").agg(
-        F.expr("bool_or(by_case) AS same_case"), F.expr("bool_or(NOT by_case) AS same_scene")
+        F.bool_or("by_case").alias("same_case"), F.expr("bool_or(NOT by_case) AS same_scene")
     )
 
 
@@ -86,8 +86,8 @@ def _contested(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _matching_ids(rows: DataFrame, keys: Sequence[str], test: str) -> DataFrame:
+    """The pairs of ids with equal ``keys`` that pass ``test``, in which the second id's columns start ``other_``."""
     rivals = Lookup.of(lookup_join(rows, _contested(rows, keys), keys, "left_semi").distinct())
     others = rivals.table.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
-    return rivals.join(
-        others, keys, condition=F.expr(f"id < other_id AND {test}")
-    ).selectExpr("id AS id_a", "other_id AS id_b")
+    pairs = rivals.join(others, keys, condition=F.expr(f"id < other_id AND {test}"))
+    return pairs.selectExpr("id AS id_a", "other_id AS id_b")

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import leading_amount, leading_value
 from blotter.functions.casts import parse_decimal
+from blotter.functions.text import is_blank
 from blotter.operators.deliveries import with_update_time
 from blotter.operators.incidents import with_time
 from blotter.operators.joins import lookup_join
 from blotter.operators.projection import typed_projection, with_computed
 from blotter.schema import FEED_TEXT_COLUMNS, INCIDENT_TYPES
-from blotter.sources.parquet import create_table, load_table
+from blotter.sources.parquet import create_table, load_table, load_tables
 from blotter.workspace import scratch_path
 
 # What breaks each rule. A test that comes out null isn't a breach.
 RULES = {
-    "bad_point": "lon + lat IS NULL OR abs(lon) > 180 OR abs(lat) > 90 OR (lon = 0 AND lat = 0)",
+    "bad_point": "lon IS NULL OR lat IS NULL OR abs(lon) > 180 OR abs(lat) > 90 OR (lon = 0 AND lat = 0)",
     "bad_time": "occurred_at IS NULL",
     "updated_before_time": "updated_at < occurred_at",
     "year_mismatch": "occurred_at IS NOT NULL AND NOT year_text <=> substr(date_text, 7, 4)",
@@ -63,9 +64,7 @@ def validate_feed(feed: DataFrame, offense_codes: DataFrame, output_path: str) -
     checked = with_broken_rules(feed, offense_codes)
     routed = checked.selectExpr("*", "if(size(broken_rules) = 0, 'clean', 'quarantined') AS outcome")
     quarantined = create_table(routed, f"{output_path}/rows", ["outcome"]).where("outcome = 'quarantined'")
-    failures = quarantined.selectExpr(
-        *(f"count_if(array_contains(broken_rules, '{rule}')) AS {rule}" for rule in RULES)
-    )
+    failures = quarantined.select(*(F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in RULES))
     create_table(failures.unpivot([], list(RULES), "rule", "failures"), f"{output_path}/failures")
     return quarantined.selectExpr("row_id", "explode(broken_rules) AS rule", "id")
 
@@ -73,18 +72,16 @@ def validate_feed(feed: DataFrame, offense_codes: DataFrame, output_path: str) -
 def column_profile(df: DataFrame, columns: Sequence[str] = FEED_TEXT_COLUMNS) -> DataFrame:
     """Per text column: its nulls, blanks, distinct values, greatest length and commonest value, from one scan."""
     values = df.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    # A row without value or count per column gives even an empty table its profile.
     names = df.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    return (
-        values.unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.expr("coalesce(sum(if(value IS NULL, count, 0)), 0) AS nulls"),
-            F.expr("sum(if(trim(value) = '', count, 0)) AS blanks"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("max(length(value)) AS max_length"),
-            leading_value("value", "count").alias("top_value"),
-            leading_amount("value", "count").alias("top_count"),
-        )
+    by_column = values.unionByName(names, allowMissingColumns=True).groupBy("column_name")
+    return by_column.agg(
+        F.zeroifnull(F.sum(F.when(F.col("value").isNull(), F.col("count")))).alias("nulls"),
+        F.zeroifnull(F.sum(F.when(is_blank("value"), F.col("count")))).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.length("value")).alias("max_length"),
+        leading_value("value", "count").alias("top_value"),
+        leading_amount("value", "count").alias("top_count"),
     )
 
 
@@ -95,7 +92,7 @@ def run_typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule breaches of the whole feed."""
-    feed, codes = load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "offense_codes")
+    feed, codes = load_tables(spark, data_dir, "incident_feed", "offense_codes")
     return validate_feed(feed, codes, scratch_path(spark, "validated"))
 
 

@@ -54,7 +54,7 @@ def current_incidents(incidents: DataFrame) -> DataFrame:
     """
     rows = with_update_time(incidents).withColumn("row", F.struct(*incidents.columns))
     kept = rows.groupBy("id", F.expr("if(id IS NULL, row, NULL)")).agg(
-        F.expr("max(struct(updated_at, row)).row AS newest"), F.expr("count(*) AS stored_rows")
+        F.expr("max(struct(updated_at, row)).row AS newest"), F.count("*").alias("stored_rows")
     )
     return kept.select("newest.*", "stored_rows")
 

@@ -11,7 +11,7 @@ from blotter.functions.sphere import on_globe
 from blotter.operators.filters import require_coordinates
 from blotter.operators.incidents import count_incidents, sites, with_point
 from blotter.operators.joins import lookup_join
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_tables
 
 
 def stray_points(incidents: DataFrame, areas: DataFrame, margin: float = 0.25) -> DataFrame:
@@ -48,9 +48,9 @@ def recover_points(feed: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def run_stray_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspect points among the stored incidents."""
-    return stray_points(load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "areas"))
+    return stray_points(*load_tables(spark, data_dir, "incidents", "areas"))
 
 
 def run_recover_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested points for the whole feed."""
-    return recover_points(load_table(spark, data_dir, "incident_feed"), load_table(spark, data_dir, "incidents"))
+    return recover_points(*load_tables(spark, data_dir, "incident_feed", "incidents"))

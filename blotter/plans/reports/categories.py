@@ -9,13 +9,16 @@ from blotter.operators.filters import DateRange
 from blotter.operators.incidents import count_by_category, count_incidents, dated, on_days
 from blotter.operators.joins import lookup_join
 from blotter.operators.requests import read_requests
-from blotter.sources.csv import csv_sink
-from blotter.sources.parquet import load_table, read_prepared, table_path
+from blotter.schema import ddl
+from blotter.sources.csv import csv_sink, read_report
+from blotter.sources.parquet import load_tables, read_prepared, table_path
 from blotter.workspace import materialize, scratch_path
 
 # The standard report covers the year to 15 March 2019.
 CATEGORY_DATES = ("03/15/2018", "03/15/2019")
 
+_REPORT_TYPES = {"PrimaryType": "string", "count": "bigint"}
+
 # Days are summed into runs of 8, 64, 512 and 4096 days.
 _RUN_BITS = (0, 3, 6, 9, 12)
 _RUNS_PER_LONGER_RUN = 8
@@ -32,10 +35,15 @@ def write_category_counts(
     """Deliver the counts between two ``MM/dd/yyyy`` dates as one CSV file, and return them."""
     days = DateRange.of(start, end)
     counts = materialize(category_counts(read_prepared(spark, incidents_path), days))
-    csv_sink(counts.toDF("PrimaryType", "count"), output_path)
+    csv_sink(counts.toDF(*_REPORT_TYPES), output_path)
     return counts
 
 
+def read_category_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The report that :func:`write_category_counts` delivered."""
+    return read_report(spark, path, ddl(_REPORT_TYPES))
+
+
 def batch_category_counts(incidents: DataFrame, requests: DataFrame) -> DataFrame:
     """:func:`category_counts` for every request with readable dates, from one scan of the incidents.
 
@@ -57,9 +65,7 @@ def run_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_batch_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts for all stored requests."""
-    return batch_category_counts(
-        load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "report_requests")
-    )
+    return batch_category_counts(*load_tables(spark, data_dir, "incidents", "report_requests"))
 
 
 def _per_run_length(df: DataFrame) -> DataFrame:

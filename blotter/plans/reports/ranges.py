@@ -14,11 +14,12 @@ from blotter.functions.times import format_timestamp
 from blotter.operators.filters import Box, DateRange, bbox_filter
 from blotter.operators.incidents import between_midnights, dated
 from blotter.operators.requests import RequestIndex, read_requests
-from blotter.sources.csv import csv_sink
-from blotter.sources.parquet import load_table, read_prepared, table_path
+from blotter.schema import ddl
+from blotter.sources.csv import csv_sink, read_report
+from blotter.sources.parquet import load_tables, read_prepared, table_path
 from blotter.workspace import materialize, scratch_path
 
-REPORT_HEADER = ("X", "Y", "CaseNumber", "CrimeTimestamp")
+_REPORT_TYPES = {"X": "double", "Y": "double", "CaseNumber": "string", "CrimeTimestamp": "string"}
 
 # The standard report covers the downtown box in the years 2000 to 2009.
 RANGE_DATES = ("01/01/2000", "01/01/2010")
@@ -42,10 +43,15 @@ def write_range_report(
     """Deliver the report for two ``MM/dd/yyyy`` dates and ``x_min, y_min, x_max, y_max`` as CSV, and return it."""
     days, box = DateRange.of(start, end), Box.of(*bounds)
     report = materialize(range_report(read_prepared(spark, incidents_path), days, box))
-    csv_sink(report.toDF(*REPORT_HEADER), output_path, single_file)
+    csv_sink(report.toDF(*_REPORT_TYPES), output_path, single_file)
     return report
 
 
+def read_range_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report that :func:`write_range_report` delivered."""
+    return read_report(spark, path, ddl(_REPORT_TYPES))
+
+
 def batch_range_reports(incidents: DataFrame, requests: DataFrame, output_path: str) -> DataFrame:
     """Answer a table of requests at once. All tasks write their matches to a new CSV folder, with the request's id.
 
@@ -53,7 +59,7 @@ def batch_range_reports(incidents: DataFrame, requests: DataFrame, output_path:
     date or bound is ``rejected`` and doesn't affect the others.
     """
     matches = RequestIndex(requests).match(dated(incidents))
-    listing = _listing(matches, "request_id").toDF("RequestId", *REPORT_HEADER)
+    listing = _listing(matches, "request_id").toDF("RequestId", *_REPORT_TYPES)
     csv_sink(listing, output_path, single_file=False, mode="errorifexists")
     figures = matches.groupBy("request_id").agg(
         F.count("*").alias("matches"), F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")
@@ -76,7 +82,7 @@ def run_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_batch_range_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all stored requests."""
-    incidents, requests = load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "report_requests")
+    incidents, requests = load_tables(spark, data_dir, "incidents", "report_requests")
     return batch_range_reports(incidents, requests, scratch_path(spark, "range-reports"))
 
 

@@ -10,8 +10,9 @@ from blotter.functions.aggregates import leading_amount, leading_value
 from blotter.operators.filters import Box, DateRange, bbox_filter
 from blotter.operators.incidents import count_by_zone, count_incidents, on_days
 from blotter.operators.spatial_join import attach_geometry
+from blotter.plans.reports.categories import CATEGORY_DATES
 from blotter.schema import RINGS_TYPE
-from blotter.sources.parquet import load_table, read_prepared, table_path
+from blotter.sources.parquet import load_table, load_tables, read_prepared, table_path
 from blotter.sources.replay import replay_archives
 from blotter.sources.shapefile import read_zone_release, shapefile_scan, shapefile_sink
 from blotter.workspace import materialize, scratch_path
@@ -44,7 +45,7 @@ def filtered_zone_map(incidents: DataFrame, zones: DataFrame, days: DateRange, b
     """Per zone record, its polygon and the count and commonest type of its incidents in a box on some days."""
     by_type = count_incidents(on_days(bbox_filter(incidents, box), days), "zip_code", "primary_type")
     figures = by_type.groupBy("zip_code").agg(
-        F.expr("sum(incidents) AS total_crimes"),
+        F.sum("incidents").alias("total_crimes"),
         leading_value("primary_type", "incidents").alias("top_type"),
         leading_amount("primary_type", "incidents").alias("top_count"),
     )
@@ -69,6 +70,6 @@ def run_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_filtered_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the inner city over the year to 15 March 2019."""
-    incidents, zones = load_table(spark, data_dir, "incidents"), load_table(spark, data_dir, "zones")
-    days, box = DateRange.of("03/15/2018", "03/15/2019"), Box(-87.8, 41.7, -87.6, 41.9)
+    incidents, zones = load_tables(spark, data_dir, "incidents", "zones")
+    days, box = DateRange.of(*CATEGORY_DATES), Box(-87.8, 41.7, -87.6, 41.9)
     return write_filtered_zone_map(incidents, zones, days, box, scratch_path(spark, "zone-map"))

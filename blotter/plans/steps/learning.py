@@ -25,9 +25,8 @@ def run_fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = weighted_examples(labelled(load_table(spark, data_dir, "incidents")))
     model = fit_logistic(hash_features(tokenize(with_text(examples))))
     buckets = pa.array([*range(model.numFeatures), None], pa.int32())
-    return spark.createDataFrame(
-        pa.table({"bucket": buckets, "weight": [*model.coefficients.toArray(), model.intercept]})
-    )
+    weights = [*model.coefficients.toArray(), model.intercept]
+    return spark.createDataFrame(pa.table({"bucket": buckets, "weight": weights}))
 
 
 def run_fit_text_model(spark: SparkSession, data_dir: str) -> DataFrame:

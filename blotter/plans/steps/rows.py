@@ -13,33 +13,29 @@ from blotter.operators.incidents import count_by_category, count_by_zone, count_
 from blotter.operators.joins import lookup_join
 from blotter.operators.projection import derive_columns
 from blotter.operators.spatial_join import attach_geometry
+from blotter.plans.reports.ranges import DOWNTOWN
 from blotter.sources.parquet import load_table
 
 _DAYS = filters.DateRange.of("01/01/2008", "01/01/2018")
-_DOWNTOWN = filters.Box(-87.64, 41.87, -87.61, 41.90)
 
 
 def run_lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers in every delivery's raw text."""
     kinds = {"x": "double", "y": "double", "community_area": "int", "x_coordinate": "int"}
-    return load_table(spark, data_dir, "incident_feed").select(
-        "row_id", *(lenient_cast(name, kind).alias(name) for name, kind in kinds.items())
-    )
+    numbers = (lenient_cast(name, kind).alias(name) for name, kind in kinds.items())
+    return load_table(spark, data_dir, "incident_feed").select("row_id", *numbers)
 
 
 def run_parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's time text and what it reads as."""
-    return load_table(spark, data_dir, "incidents").select(
-        "id", "date_text", parse_timestamp("date_text").alias("occurred_at")
-    )
+    incidents = load_table(spark, data_dir, "incidents")
+    return incidents.select("id", "date_text", parse_timestamp("date_text").alias("occurred_at"))
 
 
 def run_parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's two days, and the incidents on the last of them, where day and instant ranges differ."""
     requests = load_table(spark, data_dir, "report_requests")
-    days = requests.select(
-        "request_id", parse_date("start_date").alias("start_on"), parse_date("end_date").alias("end_on")
-    )
+    days = requests.select("request_id", *(parse_date(f"{end}_date").alias(f"{end}_on") for end in ("start", "end")))
     daily = count_incidents(_times(spark, data_dir), timestamp_to_date("occurred_at").alias("end_on"))
     counted = lookup_join(days, daily, ["end_on"], "left")
     return counted.selectExpr(*days.columns, "coalesce(incidents, 0) AS last_day_incidents")
@@ -57,9 +53,8 @@ def run_format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_combine_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's type and description as one text."""
-    return load_table(spark, data_dir, "incidents").select(
-        "id", combine_text("primary_type", "description").alias("text")
-    )
+    incidents = load_table(spark, data_dir, "incidents")
+    return incidents.select("id", combine_text("primary_type", "description").alias("text"))
 
 
 def run_make_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,16 +66,14 @@ def run_make_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's point, case and parsed time, under the names that the reports use."""
     names = {"x": "X", "y": "Y", "case_number": "CaseNumber", "occurred_at": "CrimeTimestamp"}
-    return derive_columns(
-        load_table(spark, data_dir, "incidents"), add={"occurred_at": parse_timestamp("date_text")}, keep=names
-    )
+    incidents = load_table(spark, data_dir, "incidents")
+    return derive_columns(incidents, add={"occurred_at": parse_timestamp("date_text")}, keep=names)
 
 
 def run_require_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that have a point."""
-    return filters.require_coordinates(
-        with_point(load_table(spark, data_dir, "incident_feed").select("row_id", "x", "y"))
-    )
+    feed = load_table(spark, data_dir, "incident_feed")
+    return filters.require_coordinates(with_point(feed.select("row_id", "x", "y")))
 
 
 def run_day_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +88,7 @@ def run_instant_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_bbox_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downtown incidents."""
-    return filters.bbox_filter(load_table(spark, data_dir, "incidents"), _DOWNTOWN).select("id", "x", "y")
+    return filters.bbox_filter(load_table(spark, data_dir, "incidents"), filters.Box(*DOWNTOWN)).select("id", "x", "y")
 
 
 def run_valid_label_filter(spark: SparkSession, data_dir: str) -> DataFrame:

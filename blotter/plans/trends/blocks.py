@@ -24,11 +24,12 @@ def repeat_blocks(incidents: DataFrame, quick_hours: int = 720) -> DataFrame:
     usable = incidents.where("id IS NOT NULL AND block IS NOT NULL AND primary_type IS NOT NULL")
     firsts = dated(usable).groupBy(*keys, "id").agg(F.min("occurred_at").alias("occurred_at"))
     following = Groups.of(usable, *keys).with_previous(firsts, ["occurred_at", "id"], before=F.col("occurred_at"))
-    figures = following.withColumn("gap", hours_between("before", "occurred_at")).groupBy(*keys).agg(
-        F.expr("count(*) AS incidents"),
-        F.expr(f"count_if(gap <= {int(quick_hours)}) AS quick_repeats"),
-        F.expr("median(gap) AS median_gap_hours"),
-        F.expr("max(occurred_at) AS last_at"),
+    gaps = following.withColumn("gap", hours_between("before", "occurred_at"))
+    figures = gaps.groupBy(*keys).agg(
+        F.count("*").alias("incidents"),
+        F.count_if(F.col("gap") <= quick_hours).alias("quick_repeats"),
+        F.median("gap").alias("median_gap_hours"),
+        F.max("occurred_at").alias("last_at"),
     )
     return figures.where("incidents >= 2")
 
@@ -55,20 +56,19 @@ def type_associations(incidents: DataFrame) -> DataFrame:
     counted together before their types are paired.
     """
     typed = dated(incidents.where("block IS NOT NULL AND primary_type IS NOT NULL"))
-    baskets = typed.groupBy("block", "occurred_year", F.month("occurred_at")).agg(
-        F.expr("sort_array(collect_set(primary_type)) AS types")
-    )
+    types = F.sort_array(F.collect_set("primary_type")).alias("types")
+    baskets = typed.groupBy("block", "occurred_year", F.month("occurred_at")).agg(types)
     mixes, totals = materialize_with_totals(baskets.groupBy("types").count(), baskets=F.sum("count"))
-    members = mixes.selectExpr("*", "explode(types) AS type_a")
+    members = mixes.withColumn("type_a", F.explode("types"))
     holding = Lookup.of(members.groupBy(F.col("type_a").alias("type")).agg(F.sum("count").alias("holding")))
-    together = members.selectExpr("*", "explode(types) AS type_b").where("type_a != type_b")
+    together = members.withColumn("type_b", F.explode("types")).where("type_a != type_b")
     pairs = together.groupBy("type_a", "type_b").agg(F.sum("count").alias("baskets"))
-    rules = holding.join(
-        pairs.selectExpr("*", "type_a AS type"), ["type"]
-    ).selectExpr(*pairs.columns, "baskets / holding AS confidence")
-    return holding.join(rules.selectExpr("*", "type_b AS type"), ["type"]).selectExpr(
-        *rules.columns, f"confidence * {totals['baskets'] or 0} / holding AS lift"
-    )
+    for side in ("a", "b"):
+        keyed = pairs.withColumn("type", F.col(f"type_{side}"))
+        pairs = holding.join(keyed, ["type"]).withColumnRenamed("holding", f"holding_{side}")
+    confidence = F.col("baskets") / F.col("holding_a")
+    lift = confidence * F.lit(totals["baskets"]) / F.col("holding_b")
+    return pairs.select("type_a", "type_b", "baskets", confidence.alias("confidence"), lift.alias("lift"))
 
 
 def run_repeat_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

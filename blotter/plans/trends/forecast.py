@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from calendar import isleap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sum_where
 from blotter.operators.projection import with_totals
 from blotter.plans.trends.periods import monthly_counts
 from blotter.sources.parquet import load_table
@@ -66,19 +67,18 @@ def run_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _histories(incidents: DataFrame, year: int) -> DataFrame:
     """One row of sums per zone with incidents before ``year``. The year before it has ``age`` 0."""
     months = monthly_counts(incidents).selectExpr("*", "month % 12 AS season", f"{int(year) - 1} - month div 12 AS age")
+    age = F.col("age")
     zones = months.groupBy("zip_code").agg(
-        F.expr(f"{_per_season('age >= 0')} AS seasons"),
-        F.expr(f"{_per_season('age = 0')} AS year_before"),
-        F.expr(f"{_per_season('age = -1')} AS actual"),
-        F.expr("sum(if(age >= 0, incidents, 0)) AS ever"),
-        F.expr("sum(if(age = 0, incidents, 0)) AS latest"),
-        F.expr(f"sum(if(age = {_GROWTH_YEARS}, incidents, 0)) AS earlier"),
-        F.expr(f"sum(if(age >= 0, incidents * pow({_DECAY}D, age), 0)) AS weighted"),
+        _per_season(age >= 0).alias("seasons"),
+        _per_season(age == 0).alias("year_before"),
+        _per_season(age == -1).alias("actual"),
+        sum_where(age >= 0, "incidents").alias("ever"),
+        sum_where(age == 0, "incidents").alias("latest"),
+        sum_where(age == _GROWTH_YEARS, "incidents").alias("earlier"),
+        sum_where(age >= 0, F.col("incidents") * _DECAY**age).alias("weighted"),
     )
     return zones.where("ever > 0")
 
 
-def _per_season(condition: str) -> str:
-    return (
-        "array(" + ", ".join(f"sum(if({condition} AND season = {season}, incidents, 0))" for season in range(12)) + ")"
-    )
+def _per_season(condition: Column) -> Column:
+    return F.array(*(sum_where(condition & (F.col("season") == season), "incidents") for season in range(12)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import sums
 from blotter.operators.filters import valid_label_filter
-from blotter.operators.incidents import arrest_count, count_incidents, with_year
+from blotter.operators.incidents import count_incidents, count_with_arrests, with_year
 from blotter.operators.joins import lookup_join
 from blotter.operators.kmeans import kmeans
 from blotter.operators.ordered import WHOLE_TABLE
@@ -24,28 +25,16 @@ def zone_type_year_cube(incidents: DataFrame) -> DataFrame:
     cube and can simply be added up; only those that span cells go through the eightfold distinct count.
     """
     dimensions = ["zip_code", "primary_type", "occurred_year"]
-    by_case = with_year(incidents).groupBy(*dimensions, "case_number")
-    parts = materialize(by_case.agg(F.count("*").alias("incidents"), arrest_count().alias("arrests")))
-    spanning = (
-        parts.groupBy("case_number")
-        .count()
-        .where("count > 1")
-        .selectExpr("case_number", "case_number AS spanning_case")
-    )
-    figures = (
-        lookup_join(parts, spanning, ["case_number"], "left")
-        .groupBy(*dimensions, "spanning_case")
-        .agg(
-            F.expr("sum(incidents) AS incidents"),
-            F.expr("sum(arrests) AS arrests"),
-            F.expr("count(case_number) - count(spanning_case) AS single"),
-        )
-    )
+    parts = materialize(count_with_arrests(with_year(incidents), *dimensions, "case_number"))
+    in_several_cells = parts.groupBy("case_number").count().where("count > 1")
+    spanning = in_several_cells.select("case_number", F.col("case_number").alias("spanning_case"))
+    marked = lookup_join(parts, spanning, ["case_number"], "left")
+    single_cases = (F.count("case_number") - F.count("spanning_case")).alias("single_cases")
+    figures = marked.groupBy(*dimensions, "spanning_case").agg(*sums("incidents", "arrests"), single_cases)
     cube = figures.cube(*dimensions).agg(
-        F.expr("int(grouping_id()) AS totalled"),
-        F.expr("sum(incidents) AS incidents"),
-        F.expr("sum(arrests) AS arrests"),
-        F.expr("sum(single) + count(DISTINCT spanning_case) AS cases"),
+        F.grouping_id().cast("int").alias("totalled"),
+        *sums("incidents", "arrests"),
+        (F.sum("single_cases") + F.count_distinct("spanning_case")).alias("cases"),
     )
     return cube.select("totalled", *dimensions, "incidents", "arrests", "cases")
 
@@ -70,16 +59,17 @@ def top_types_per_zone(incidents: DataFrame, top: int = 5) -> DataFrame:
 
 def arrest_rates(incidents: DataFrame) -> DataFrame:
     """Each zone's arrests, and those expected if each of its incidents had its type's overall arrest rate."""
-    by_type = valid_label_filter(incidents).groupBy("zip_code", F.struct("primary_type").alias("type"))
-    counts = materialize(by_type.agg(F.count("*").alias("incidents"), arrest_count().alias("arrests")))
-    rates = counts.groupBy("type").agg(F.expr("sum(arrests) / sum(incidents) AS type_rate"))
-    zones = lookup_join(counts, rates, ["type"]).groupBy("zip_code").agg(
-        F.expr("sum(incidents) AS incidents"),
-        F.expr("sum(arrests) AS arrests"),
-        F.expr("sum(arrests) / sum(incidents) AS arrest_rate"),
-        F.expr("sum(incidents * type_rate) AS expected_arrests"),
+    # Inside a struct, a null type joins like any other.
+    type_key = F.struct("primary_type").alias("type")
+    counts = materialize(count_with_arrests(valid_label_filter(incidents), "zip_code", type_key))
+    arrest_rate = F.sum("arrests") / F.sum("incidents")
+    rated = lookup_join(counts, counts.groupBy("type").agg(arrest_rate.alias("type_rate")), ["type"])
+    zones = rated.groupBy("zip_code").agg(
+        *sums("incidents", "arrests"),
+        arrest_rate.alias("arrest_rate"),
+        F.sum(F.col("incidents") * F.col("type_rate")).alias("expected_arrests"),
     )
-    return zones.selectExpr("*", "try_divide(arrests, expected_arrests) AS ratio")
+    return zones.withColumn("ratio", F.try_divide("arrests", "expected_arrests"))
 
 
 def zone_profiles(incidents: DataFrame, groups: int = 5, min_incidents: int = 10) -> DataFrame:
@@ -87,28 +77,12 @@ def zone_profiles(incidents: DataFrame, groups: int = 5, min_incidents: int = 10
 
     A group is named by its least zone; ``distance`` is from the zone's shares to the group's mean.
     """
-    counts = materialize(count_incidents(incidents.where("primary_type IS NOT NULL"), "zip_code", "primary_type"))
-    numbered = WHOLE_TABLE.with_running_totals(
-        counts.select("primary_type").distinct(), ["primary_type"], axis=F.lit(1)
-    )
-    axes, totals = materialize_with_totals(numbered, types=F.count("*"))
-    zones = (
-        lookup_join(counts, axes, ["primary_type"])
-        .groupBy("zip_code")
-        .agg(
-            F.expr("sum(incidents) AS incidents"),
-            F.expr("map_from_entries(collect_list(struct(axis, incidents))) AS by_axis"),
-        )
-    )
-    shares = f"transform(sequence(1L, {totals['types']}L), axis -> coalesce(by_axis[axis], 0) / incidents) AS vector"
-    profiles = materialize(zones.where(F.col("incidents") >= min_incidents).selectExpr("zip_code", "incidents", shares))
-
-    points = profiles.groupBy("vector").agg(F.expr("count(*) AS weight"), F.expr("min(zip_code) AS least_zone"))
+    profiles = materialize(_type_shares(incidents).where(F.col("incidents") >= min_incidents))
+    points = profiles.groupBy("vector").agg(F.count("*").alias("weight"), F.min("zip_code").alias("least_zone"))
     clustered = kmeans(points.withColumn("everywhere", F.lit(0)), ["everywhere"], groups, _PROFILE_TOLERANCE)
-    names = F.broadcast(clustered.groupBy("cluster").agg(F.min("least_zone").alias("profile_group")))
-    answers = clustered.join(names, "cluster").selectExpr(
-        "vector", "profile_group", "sqrt(squared_distance) AS distance"
-    )
+    one_per_group = F.broadcast(clustered.groupBy("cluster").agg(F.min("least_zone").alias("profile_group")))
+    named = clustered.join(one_per_group, "cluster")
+    answers = named.select("vector", "profile_group", F.sqrt("squared_distance").alias("distance"))
     return lookup_join(profiles, answers, ["vector"]).drop("vector")
 
 
@@ -130,3 +104,15 @@ def run_arrest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All zones with ten incidents or more, in five groups."""
     return zone_profiles(load_table(spark, data_dir, "incidents"))
+
+
+def _type_shares(incidents: DataFrame) -> DataFrame:
+    """Per zone, its typed ``incidents`` and the ``vector`` of each type's share of them, in order of the types."""
+    counts = materialize(count_incidents(incidents.where("primary_type IS NOT NULL"), "zip_code", "primary_type"))
+    types = counts.select("primary_type").distinct()
+    numbered = WHOLE_TABLE.with_running_totals(types, ["primary_type"], axis=F.lit(1))
+    axes, totals = materialize_with_totals(numbered, types=F.count("*"))
+    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "incidents"))).alias("by_axis")
+    zones = lookup_join(counts, axes, ["primary_type"]).groupBy("zip_code").agg(*sums("incidents"), by_axis)
+    shares = f"transform(sequence(1L, {totals['types']}L), axis -> coalesce(by_axis[axis], 0) / incidents) AS vector"
+    return zones.selectExpr("zip_code", "incidents", shares)

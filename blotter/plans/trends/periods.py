@@ -9,10 +9,10 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.times import as_day
+from blotter.functions.times import as_day, timestamp_to_date
 from blotter.operators.filters import DateRange
 from blotter.operators.incidents import count_incidents, dated, on_days
 from blotter.sources.parquet import load_table
@@ -27,30 +27,27 @@ def monthly_counts(incidents: DataFrame) -> DataFrame:
 
 def monthly_zone_trend(incidents: DataFrame) -> DataFrame:
     """Every month from each zone's first to its last, with a trailing-year total and the growth on a year before."""
-    series = "PARTITION BY zip_code ORDER BY month"
-    spans = monthly_counts(incidents).selectExpr("*", f"coalesce(lead(month) OVER ({series}) - 1, month) AS until")
-    filled = spans.selectExpr("zip_code", "incidents", "posexplode(sequence(month, until)) AS (step, month)")
-    return (
-        filled.withColumn("incidents", F.expr("if(step = 0, incidents, 0)"))
-        .selectExpr(
-            "zip_code",
-            "make_date(month div 12, month % 12 + 1, 1) AS month_start",
-            "incidents",
-            f"sum(incidents) OVER ({series} ROWS 11 PRECEDING) AS trailing_12",
-            f"lag(incidents, 12) OVER ({series}) AS year_before",
-        )
-        .selectExpr("*", "try_divide(incidents - year_before, year_before) AS growth")
+    series = Window.partitionBy("zip_code").orderBy("month")
+    # Each counted month also supplies the empty ones up to the next.
+    spans = monthly_counts(incidents).withColumn("until", F.coalesce(F.lead("month").over(series) - 1, "month"))
+    months = spans.select("zip_code", "incidents", F.posexplode(F.sequence("month", "until")).alias("step", "month"))
+    filled = months.withColumn("incidents", F.when(F.col("step") == 0, F.col("incidents")).otherwise(0))
+    compared = filled.select(
+        "zip_code",
+        F.expr("make_date(month div 12, month % 12 + 1, 1)").alias("month_start"),
+        "incidents",
+        F.sum("incidents").over(series.rowsBetween(-11, Window.currentRow)).alias("trailing_12"),
+        F.lag("incidents", 12).over(series).alias("year_before"),
     )
+    return compared.withColumn("growth", _change("incidents", "year_before"))
 
 
 def hour_weekday_profile(incidents: DataFrame) -> DataFrame:
     """Each district's incidents in all 168 hours of the week, from Monday (1), and their shares."""
-    slots = count_incidents(
-        dated(incidents), "district", F.expr("24 * weekday(occurred_at) + hour(occurred_at) AS slot")
-    )
-    weeks = slots.groupBy("district").agg(
-        F.expr("map_from_entries(collect_list(struct(slot, incidents))) AS by_slot"), F.expr("sum(incidents) AS total")
-    )
+    slot = 24 * F.weekday("occurred_at") + F.hour("occurred_at")
+    slots = count_incidents(dated(incidents), "district", slot.alias("slot"))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "incidents")))
+    weeks = slots.groupBy("district").agg(by_slot.alias("by_slot"), F.sum("incidents").alias("total"))
     return weeks.selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot").selectExpr(
         "district",
         "int(slot div 24) + 1 AS day_of_week",
@@ -64,14 +61,11 @@ def daily_spikes(
     incidents: DataFrame, baseline_days: int = 28, deviations: int = 3, min_incidents: int = 3
 ) -> DataFrame:
     """The days on which a zone's count lies more than ``deviations`` Poisson deviations above its recent mean."""
-    daily = count_incidents(dated(incidents), "zip_code", F.expr("date(occurred_at) AS occurred_on"))
-    series = "PARTITION BY zip_code ORDER BY unix_date(occurred_on)"
-    before = f"{series} RANGE BETWEEN {int(baseline_days)} PRECEDING AND 1 PRECEDING"
-    compared = daily.selectExpr(
-        "*",
-        f"coalesce(sum(incidents) OVER ({before}), 0) / {int(baseline_days)} AS baseline",
-        f"datediff(occurred_on, first(occurred_on) OVER ({series})) AS age",
-    )
+    daily = count_incidents(dated(incidents), "zip_code", timestamp_to_date("occurred_at").alias("occurred_on"))
+    series = Window.partitionBy("zip_code").orderBy(F.unix_date("occurred_on"))
+    baseline = F.zeroifnull(F.sum("incidents").over(series.rangeBetween(-baseline_days, -1))) / baseline_days
+    age = F.datediff("occurred_on", F.first("occurred_on").over(series))
+    compared = daily.withColumns({"baseline": baseline, "age": age})
     unusual = F.col("incidents") > F.col("baseline") + deviations * F.sqrt("baseline")
     return compared.where(unusual & (F.col("incidents") >= min_incidents) & (F.col("age") >= baseline_days)).drop("age")
 
@@ -87,16 +81,11 @@ def period_comparison(incidents: DataFrame, report_day: str | dt.date) -> DataFr
         "prior_year_to_date": (dt.date(year_ago.year, 1, 1), year_ago),
     }
     recent = on_days(incidents, DateRange(min(first for first, _ in periods.values()), day))
-    counts = recent.groupBy("district", "primary_type").agg(
-        *(
-            F.expr(f"count_if(date(occurred_at) BETWEEN DATE '{first}' AND DATE '{last}') AS {name}")
-            for name, (first, last) in periods.items()
-        )
-    )
-    return counts.where(f"{' + '.join(periods)} > 0").selectExpr(
-        "*",
-        "try_divide(last_28 - prior_28, prior_28) AS change_28",
-        "try_divide(year_to_date - prior_year_to_date, prior_year_to_date) AS change_year",
+    occurred_on = timestamp_to_date("occurred_at")
+    in_periods = (F.count_if(occurred_on.between(*days)).alias(name) for name, days in periods.items())
+    counts = recent.groupBy("district", "primary_type").agg(*in_periods).where(F.greatest(*periods) > 0)
+    return counts.withColumns(
+        {"change_28": _change("last_28", "prior_28"), "change_year": _change("year_to_date", "prior_year_to_date")}
     )
 
 
@@ -118,3 +107,8 @@ def run_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison as of 15 March 2019."""
     return period_comparison(load_table(spark, data_dir, "incidents"), "03/15/2019")
+
+
+def _change(current: str, prior: str) -> Column:
+    """The change as a share of the prior count; null where that is null or 0."""
+    return F.try_divide(F.col(current) - F.col(prior), prior)

@@ -8,18 +8,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.filters import Box, DateRange
 from blotter.plans.ingest.prepare import write_prepared
-from blotter.plans.prediction.outcome import outcome_prediction
-from blotter.plans.reports.categories import CATEGORY_DATES, write_category_counts
-from blotter.plans.reports.ranges import DOWNTOWN, RANGE_DATES, write_range_report
+from blotter.plans.prediction.outcome import write_outcome_metrics
+from blotter.plans.reports.categories import CATEGORY_DATES, read_category_counts, write_category_counts
+from blotter.plans.reports.ranges import DOWNTOWN, RANGE_DATES, read_range_report, write_range_report
 from blotter.plans.reports.zone_maps import read_zone_counts, write_zone_counts
 from blotter.schema import EXPORT_HEADER
-from blotter.sources.csv import read_report
 from blotter.sources.files import Folder
-from blotter.sources.parquet import load_table, parquet_scan, parquet_sink, read_prepared
+from blotter.sources.parquet import load_table, parquet_scan
 from blotter.sources.replay import replay_archives, replay_exports
 from blotter.workspace import scratch_path
 
@@ -62,37 +62,29 @@ class Workflow:
 
     def delivered(self, spark: SparkSession) -> DataFrame:
         """Per job, read from its output: how many prepared rows it accounts for and how many rows it holds."""
-        readers = {
-            "prepare_incidents": (parquet_scan, "count(*)"),
-            "zone_counts": (read_zone_counts, "sum(total_crimes)"),
-            "category_counts": (
-                functools.partial(read_report, schema="PrimaryType string, count bigint"),
-                "sum(count)",
-            ),
-            "range_report": (
-                functools.partial(read_report, schema="X double, Y double, CaseNumber string, CrimeTimestamp string"),
-                "count(X)",
-            ),
-            "outcome_prediction": (parquet_scan, "sum(labelled)"),
-        }
-        rows = [
-            read(spark, self.output_of(job)).selectExpr(
-                f"'{job}' AS job", f"coalesce({incidents}, 0) AS incident_rows", "count(*) AS output_rows"
-            )
-            for job, (read, incidents) in readers.items()
+
+        def tally(job: str, read: Callable[[SparkSession, str], DataFrame], incidents: Column) -> DataFrame:
+            figures = (F.zeroifnull(incidents).alias("incident_rows"), F.count("*").alias("output_rows"))
+            return read(spark, self.output_of(job)).select(F.lit(job).alias("job"), *figures)
+
+        tallies = [
+            tally("prepare_incidents", parquet_scan, F.count("*")),
+            tally("zone_counts", read_zone_counts, F.sum("total_crimes")),
+            tally("category_counts", read_category_counts, F.sum("count")),
+            tally("range_report", read_range_report, F.count("X")),
+            tally("outcome_prediction", parquet_scan, F.sum("labelled")),
         ]
-        return functools.reduce(DataFrame.union, rows)
+        return functools.reduce(DataFrame.union, tallies)
 
     def _jobs(self, spark: SparkSession) -> dict[str, Callable[[str], object]]:
+        """The jobs in order, each as a function of the folder to deliver to."""
         prepared = self.output_of("prepare_incidents")
         return {
             "prepare_incidents": lambda out: write_prepared(spark, self.csv_path, self.zones_path, out, self.header),
             "zone_counts": lambda out: write_zone_counts(spark, prepared, self.zones_path, out),
             "category_counts": lambda out: write_category_counts(spark, prepared, out, *self.category_dates),
             "range_report": lambda out: write_range_report(spark, prepared, out, *self.range_dates, self.range_bounds),
-            "outcome_prediction": lambda out: parquet_sink(
-                outcome_prediction(read_prepared(spark, prepared)).metrics, out
-            ),
+            "outcome_prediction": lambda out: write_outcome_metrics(spark, prepared, out),
         }
 
     def _fingerprint(self) -> str:

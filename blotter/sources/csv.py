@@ -43,6 +43,15 @@ def record_lines(lines: DataFrame, header: str) -> DataFrame:
     return lines.where((F.col(LINE) != header) & ~is_blank(LINE))
 
 
+def same_field_order(header: str) -> Column:
+    """A filter that keeps all lines, but fails the job at one that lists the header's names in another order."""
+    line = F.col(LINE)
+    same_names = F.array_join(F.sort_array(F.split(line, ",")), ",") == ",".join(sorted(header.split(",")))
+    reordered = (F.octet_length(line) == len(header.encode())) & (line != header) & same_names
+    complaint = F.concat(F.lit("the exports differ in field order: "), line)
+    return F.when(reordered, F.raise_error(complaint)).otherwise(True)
+
+
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``well_formed`` and one text column per name. Empty fields, and all of a malformed line, are null."""
     record = F.from_csv(LINE, ", ".join(f"{quoted(name)} string" for name in names), {"escape": '"'})

@@ -24,6 +24,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_scan(spark, table_path(data_dir, name))
 
 
+def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables from a folder of tables."""
+    return [load_table(spark, data_dir, name) for name in names]
+
+
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
     """Read a prepared incident table, whether its columns are spelled ``case_number`` or ``CaseNumber``."""
     return normalize_columns(parquet_scan(spark, path))

@@ -42,10 +42,9 @@ def replay_archives(zone_files: DataFrame) -> str:
     """Write each ``zip_bytes`` value as the file ``file_name`` and return their folder."""
     folder = Folder(zone_files.sparkSession, scratch_path(zone_files.sparkSession, "archives"))
     folder.create()
-    files = zone_files.select("file_name", "zip_bytes")
-    files.mapInArrow(
-        functools.partial(_write_files, folder.path), "files long"
-    ).write.save(format="noop", mode="append")
+    write_files = functools.partial(_write_files, folder.path)
+    written = zone_files.select("file_name", "zip_bytes").mapInArrow(write_files, "files long")
+    written.write.save(format="noop", mode="append")
     return folder.path
 
 

@@ -19,6 +19,7 @@ MAX_NAME_LENGTH = 10
 MAX_TEXT_BYTES = 254
 
 MAX_NUMBER_BYTES = 25
+_DATE_BYTES = 8
 
 _HEADER, _HEADER_BYTES = "<4BI2H20x", 32
 _DESCRIPTOR, _DESCRIPTOR_BYTES = "<11sc4x2B14x", 32
@@ -89,9 +90,7 @@ def is_live(records: np.ndarray) -> np.ndarray:
 
 def decode(records: np.ndarray, field: Field, encoding: str, target: pa.DataType) -> pa.Array:
     """One field of a byte matrix of records, without padding. Blank and unreadable values give null."""
-    cells = np.ascontiguousarray(records[:, field.offset : field.offset + field.width]).view(f"S{field.width}")
-    texts = [cell.rstrip(b" ").decode(encoding, "replace") or None for cell in cells.ravel().tolist()]
-    values = pa.array(texts, pa.string())
+    values = _cell_texts(records[:, field.offset : field.offset + field.width], encoding)
     if field.kind == "C" and pa.types.is_string(target):
         return values
     values = pc.utf8_ltrim(values, " ")
@@ -121,11 +120,10 @@ def encode(attributes: pa.Table) -> bytes:
     descriptors, columns = [], [np.full((attributes.num_rows, 1), ord(" "), np.uint8)]
     for name, values in zip(field_names(attributes.column_names), attributes.columns):
         kind, decimals, texts = _as_text(values)
-        cells = np.array([_cut(cell) for cell in texts.fill_null("").cast(pa.binary()).to_pylist()], np.bytes_)
-        width = MAX_NUMBER_BYTES if decimals else max(cells.itemsize, 8 if kind == "D" else 1)
-        if len(cells):
-            cells = (np.strings.rjust if kind == "N" else np.strings.ljust)(cells, width)
-        columns.append(cells.astype(f"S{width}").view(np.uint8).reshape(-1, width))
+        texts = _cut(texts.fill_null("").combine_chunks())
+        longest = pc.max(pc.binary_length(texts)).as_py() or 1
+        width = MAX_NUMBER_BYTES if decimals else max(longest, _DATE_BYTES if kind == "D" else 1)
+        columns.append(_cells(texts, width, align_right=kind == "N"))
         descriptors.append(struct.pack(_DESCRIPTOR, name.encode(), kind.encode(), width, decimals))
     records, today = np.hstack(columns), dt.date.today()
     header_bytes = _HEADER_BYTES + _DESCRIPTOR_BYTES * len(descriptors) + len(_END_OF_HEADER)
@@ -150,6 +148,25 @@ def _as_text(values: pa.ChunkedArray) -> tuple[str, int, pa.ChunkedArray]:
     return "N" if pa.types.is_integer(values.type) else "C", 0, values.cast(pa.string())
 
 
-def _cut(cell: bytes) -> bytes:
-    """UTF-8 text cut to the longest field, never inside a code point."""
-    return cell if len(cell) <= MAX_TEXT_BYTES else cell[:MAX_TEXT_BYTES].decode(errors="ignore").encode()
+def _cut(texts: pa.StringArray) -> pa.StringArray:
+    """Texts cut to the bytes of the longest field, never inside a code point."""
+    too_long = pc.greater(pc.binary_length(texts), MAX_TEXT_BYTES)
+    shortened = [text.encode()[:MAX_TEXT_BYTES].decode(errors="ignore") for text in texts.filter(too_long).to_pylist()]
+    return pc.replace_with_mask(texts, too_long, pa.array(shortened, pa.string()))
+
+
+def _cells(texts: pa.StringArray, width: int, align_right: bool) -> np.ndarray:
+    """Texts padded with spaces, as a byte matrix with one row each."""
+    padded = (pc.ascii_lpad if align_right else pc.ascii_rpad)(texts, width)
+    _, _, content = padded.buffers()
+    return np.frombuffer(content, np.uint8, len(texts) * width).reshape(-1, width)
+
+
+def _cell_texts(cells: np.ndarray, encoding: str) -> pa.StringArray:
+    """The rows of a byte matrix as text without trailing spaces, or null. Only non-ASCII rows are decoded singly."""
+    raw = np.ascontiguousarray(cells).view(f"S{cells.shape[1]}").ravel()
+    is_foreign = cells.max(axis=1) > 127
+    decoded = pa.array([cell.decode(encoding, "replace") for cell in raw[is_foreign].tolist()], pa.string())
+    texts = pc.replace_with_mask(pa.array(raw, pa.binary(), mask=is_foreign).cast(pa.string()), is_foreign, decoded)
+    trimmed = pc.ascii_rtrim(texts, " ")
+    return pc.if_else(pc.equal(trimmed, ""), None, trimmed)

@@ -7,12 +7,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.operators.incidents import dated, with_point
 from blotter.operators.requests import RequestIndex
+from blotter.schema import ddl
 from blotter.sources.parquet import load_table
 from blotter.streaming.firsts import first_per_key
 from blotter.streaming.job import StreamingJob, archived_feed
 from blotter.streaming.tables import BatchTable
 from blotter.workspace import scratch_path
 
+_ALERT_TYPES = {
+    "request_id": "bigint",
+    "id": "bigint",
+    "row_id": "bigint",
+    "received_at": "timestamp_ntz",
+    "case_number": "string",
+}
+
 
 class RangeAlerts(StreamingJob):
     """Alerts each request once per incident, at the first delivery that falls into its box and time range."""
@@ -20,23 +29,20 @@ class RangeAlerts(StreamingJob):
     def __init__(self, feed: DataFrame, folder: str, requests: DataFrame):
         super().__init__(feed, folder)
         self._requests = RequestIndex(requests)
-        schema = "request_id bigint, id bigint, row_id bigint, received_at timestamp_ntz, case_number string"
-        self.table = BatchTable(self.spark, f"{folder}/alerts", schema)
+        self.table = BatchTable(self.spark, f"{folder}/alerts", ddl(_ALERT_TYPES))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         matches = self._requests.match(dated(with_point(self.source)))
-        alerts = first_per_key(
-            matches.select("request_id", "id", "row_id", "received_at", "case_number"), ["request_id", "id"]
-        )
+        alerts = first_per_key(matches.select(*_ALERT_TYPES), ["request_id", "id"])
         return {"alerts": alerts.writeStream.outputMode("update").foreachBatch(self.table.write)}
 
     def result(self) -> DataFrame:
+        """All alerts so far."""
         return self.table.read()
 
 
 def run_stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the replayed feed raises for the stored requests."""
     feed, waves = archived_feed(spark, data_dir)
-    return RangeAlerts(
-        feed, scratch_path(spark, "stream"), load_table(spark, data_dir, "report_requests")
-    ).replay(waves)
+    requests = load_table(spark, data_dir, "report_requests")
+    return RangeAlerts(feed, scratch_path(spark, "stream"), requests).replay(waves)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,29 +39,44 @@ class BlockBursts(StreamingJob):
     def result(self) -> DataFrame:
         """The closed and the still open bursts of at least two incidents."""
         spans = self.spans.read().where("NOT is_open").union(self.spans.read_last().where("is_open"))
-        return spans.where("incidents >= 2").selectExpr(
-            "block", "started_at", "ended_at", "incidents", "size(types) AS type_count"
-        )
+        bursts = spans.where("incidents >= 2")
+        return bursts.select("block", "started_at", "ended_at", "incidents", F.size("types").alias("type_count"))
+
+    @property
+    def _gap(self) -> Column:
+        return F.expr(f"INTERVAL {self._gap_hours} HOURS")
 
     def _extend(self, firsts: DataFrame, batch: int) -> None:
+        left_open = self.spans.read_last(before=batch).where("is_open").drop("is_open")
+        spans = materialize(self._spans_of(firsts)).union(left_open)
+        bursts = with_totals(self._merged(spans), spans, now=F.max("ended_at"))
+        is_open = F.col("ended_at") + self._gap >= F.col("now")
+        self.spans.write(bursts.withColumn("is_open", is_open).drop("now"), batch)
+
+    def _spans_of(self, firsts: DataFrame) -> DataFrame:
+        """One span per block and slot of the gap's length, within which no burst can end."""
         slot = F.floor(epoch_seconds("received_at") / (self._gap_hours * SECONDS_PER_HOUR))
-        fresh = firsts.where("block IS NOT NULL").groupBy("block", slot.alias("slot")).agg(
-            F.expr("min(received_at) AS started_at"),
-            F.expr("max(received_at) AS ended_at"),
-            F.expr("count(*) AS incidents"),
-            F.expr("collect_set(primary_type) AS types"),
+        slots = firsts.where("block IS NOT NULL").groupBy("block", slot.alias("slot"))
+        spans = slots.agg(
+            F.min("received_at").alias("started_at"),
+            F.max("received_at").alias("ended_at"),
+            F.count("*").alias("incidents"),
+            F.collect_set("primary_type").alias("types"),
         )
-        spans = materialize(fresh.drop("slot")).union(self.spans.read_last(batch).where("is_open").drop("is_open"))
-        gap, in_order = f"INTERVAL {self._gap_hours} HOURS", "OVER (PARTITION BY block ORDER BY started_at, ended_at)"
-        breaks = spans.selectExpr("*", f"started_at > lag(ended_at) {in_order} + {gap} AS after_break")
-        merged = breaks.selectExpr("*", f"count_if(after_break) {in_order} AS burst").groupBy("block", "burst").agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(incidents) AS incidents"),
-            F.expr("array_distinct(flatten(collect_list(types))) AS types"),
+        return spans.drop("slot")
+
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        """Join the spans of a block that follow each other within the gap."""
+        in_order = Window.partitionBy("block").orderBy("started_at", "ended_at")
+        breaks = spans.withColumn("after_break", F.col("started_at") > F.lag("ended_at").over(in_order) + self._gap)
+        numbered = breaks.withColumn("burst", F.count_if("after_break").over(in_order))
+        bursts = numbered.groupBy("block", "burst").agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("incidents").alias("incidents"),
+            F.array_distinct(F.flatten(F.collect_list("types"))).alias("types"),
         )
-        aged = with_totals(merged, spans, now=F.max("ended_at")).selectExpr("*", f"ended_at + {gap} >= now AS is_open")
-        self.spans.write(aged.drop("burst", "now"), batch)
+        return bursts.drop("burst")
 
 
 def run_stream_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

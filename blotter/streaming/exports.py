@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from blotter.operators.spatial_join import zone_index
 from blotter.plans.ingest.prepare import typed_incidents
 from blotter.schema import EXPORT_HEADER, PREPARED_TYPES, ddl
-from blotter.sources.csv import LINE, parse_records
-from blotter.sources.parquet import load_table
+from blotter.sources.csv import LINE, parse_records, same_field_order
+from blotter.sources.parquet import load_tables
 from blotter.sources.replay import replay_exports_in_waves
 from blotter.streaming.job import REPLAY_WAVES, StreamingJob
 from blotter.streaming.tables import BatchTable
@@ -17,8 +17,12 @@ from blotter.workspace import scratch_path
 
 
 def export_stream(spark: SparkSession, landing_path: str, header: str = EXPORT_HEADER) -> DataFrame:
-    """The well-formed records of the CSV files that land under a folder, every field as text."""
-    return parse_records(spark.readStream.schema(f"{LINE} string").text(landing_path, recursiveFileLookup=True), header)
+    """The well-formed records of the CSV files that land under a folder, every field as text.
+
+    A file that lists the fields in another order than ``header`` stops the stream.
+    """
+    lines = spark.readStream.schema(f"{LINE} string").text(landing_path, recursiveFileLookup=True)
+    return parse_records(lines.where(same_field_order(header)), header)
 
 
 class PrepareIncidents(StreamingJob):
@@ -33,6 +37,7 @@ class PrepareIncidents(StreamingJob):
         return {"prepared": typed_incidents(self.source).writeStream.foreachBatch(self._append)}
 
     def result(self) -> DataFrame:
+        """The prepared rows of all files so far."""
         return self.table.read()
 
     def _append(self, incidents: DataFrame, batch: int) -> None:
@@ -41,10 +46,8 @@ class PrepareIncidents(StreamingJob):
 
 def run_stream_prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the archived exports as they land in waves, stopping after each."""
-    waves = replay_exports_in_waves(load_table(spark, data_dir, "incident_lines"), REPLAY_WAVES)
-    job = PrepareIncidents(
-        export_stream(spark, waves.landing), scratch_path(spark, "stream"), load_table(spark, data_dir, "zones")
-    )
-    return job.replay(waves).select(
-        "id", "case_number", "date_text", "primary_type", "description", "arrest", "x", "y", "zip_code"
-    )
+    lines, zones = load_tables(spark, data_dir, "incident_lines", "zones")
+    waves = replay_exports_in_waves(lines, REPLAY_WAVES)
+    job = PrepareIncidents(export_stream(spark, waves.landing), scratch_path(spark, "stream"), zones)
+    shown = ("id", "case_number", "date_text", "primary_type", "description", "arrest", "x", "y", "zip_code")
+    return job.replay(waves).select(*shown)

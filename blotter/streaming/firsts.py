@@ -18,7 +18,7 @@ def first_per_key(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     new exactly if its least and greatest such time are equal.
     """
     carried = [name for name in deliveries.columns if name not in (*keys, "received_at", "row_id")]
-    states = deliveries.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(
-        first_delivery(*carried).alias("_first"), F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
-    )
+    stamped = deliveries.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    states = stamped.groupBy(*keys).agg(first_delivery(*carried).alias("_first"), is_new.alias("_is_new"))
     return states.where("_is_new").select(*keys, "_first.*").select(*deliveries.columns)

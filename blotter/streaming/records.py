@@ -26,6 +26,7 @@ class Deduplicate(StreamingJob):
         return {"records": records.writeStream.outputMode("update").foreachBatch(self.table.write)}
 
     def result(self) -> DataFrame:
+        """The first delivery of every record so far."""
         return self.table.read()
 
 
@@ -46,7 +47,8 @@ class LatestVersions(StreamingJob):
         self.table = KeyedTable(self.spark, f"{folder}/versions", ddl(self._TYPES), ["id"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        states = with_update_time(self.source).groupBy("id").agg(
+        deliveries = with_update_time(self.source)
+        states = deliveries.groupBy("id").agg(
             newest_delivery(*self._FIELDS).alias("newest"),
             F.count("*").alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
@@ -55,6 +57,7 @@ class LatestVersions(StreamingJob):
         return {"versions": versions.writeStream.outputMode("update").foreachBatch(self.table.write)}
 
     def result(self) -> DataFrame:
+        """The current version of every incident."""
         return self.table.read()
 
 

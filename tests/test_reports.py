@@ -50,7 +50,7 @@ def test_empty_reports_still_have_their_header(spark, small, tmp_path):
     categories.write_category_counts(spark, incidents, str(tmp_path / "types"), "01/01/1900", "01/02/1900")
     ranges.write_range_report(spark, incidents, str(tmp_path / "range"), "01/01/2000", "01/01/2010", BOX[::-1])
     assert report_in(tmp_path / "types") == [["PrimaryType", "count"]]
-    assert report_in(tmp_path / "range") == [list(ranges.REPORT_HEADER)]
+    assert report_in(tmp_path / "range") == [["X", "Y", "CaseNumber", "CrimeTimestamp"]]
 
 
 @pytest.mark.parametrize(
