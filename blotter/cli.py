@@ -1,4 +1,4 @@
-"""The command line: ``python -m blotter JOB ARGUMENTS``. Any error ends it with a non-zero status."""
+"""The command line: ``python -m blotter COMMAND ARGUMENTS``. Any error ends it with a non-zero status."""
 
 from __future__ import annotations
 
@@ -13,26 +13,59 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import plans, streaming
 from blotter.functions.times import as_day
 from blotter.operators.grid import BOX_COLUMNS
+from blotter.plans.ingest.export import export_points
 from blotter.plans.ingest.incremental import IncrementalTable
+from blotter.plans.ingest.partitioning import write_years
 from blotter.plans.ingest.prepare import write_prepared
-from blotter.plans.prediction.outcome import report_outcome_prediction
-from blotter.plans.reports.categories import write_category_counts
-from blotter.plans.reports.ranges import write_range_report
+from blotter.plans.ingest.upsert import upsert_incidents
+from blotter.plans.prediction.outcome import report_outcome_prediction, score_feed, train_and_save
+from blotter.plans.reports.categories import CATEGORY_DATES, write_category_counts
+from blotter.plans.reports.ranges import DOWNTOWN, RANGE_DATES, write_range_report
 from blotter.plans.reports.zone_maps import write_zone_counts
 from blotter.plans.workflow import Workflow
+from blotter.schema import PREPARED_TYPES
 from blotter.session import build_session
-from blotter.sources.parquet import create_table
+from blotter.sources.parquet import create_table, parquet_scan, read_prepared
 from blotter.sources.shapefile import read_zone_release
+from blotter.sources.versions import SnapshotTable
+from blotter.streaming.alerts import RangeAlerts
+from blotter.streaming.arrests import ArrestFollowups, ArrestScores
+from blotter.streaming.bursts import BlockBursts
+from blotter.streaming.exports import PrepareIncidents, export_stream
+from blotter.streaming.job import feed_stream
+from blotter.streaming.records import Deduplicate, LatestVersions
+from blotter.streaming.windows import CategoryWindows
+from blotter.streaming.zone_counts import ZoneCounts
 
 TableJob = Callable[[SparkSession, str], DataFrame]
+Work = Callable[[SparkSession, argparse.Namespace], None]
 
 _PATHS = {
     "exports": "CSV file or folder, plain or compressed",
     "zones": "zipped zone shapefile, or a folder of them",
     "incidents": "prepared Parquet table",
+    "table": "folder of a prepared table that is kept in versions",
+    "feed": "Parquet deliveries",
+    "requests": "Parquet table of report requests",
+    "model": "folder of a saved classifier",
+    "landing": "folder in which new files appear",
     "output": "folder to write to",
 }
 
+# Each streaming job with the reader of its landing folder and the names of its further inputs.
+_STREAMS = {
+    "prepare": (PrepareIncidents, export_stream, ["zones"]),
+    "deduplicate": (Deduplicate, feed_stream, []),
+    "latest-versions": (LatestVersions, feed_stream, []),
+    "zone-counts": (ZoneCounts, feed_stream, ["zones"]),
+    "category-windows": (CategoryWindows, feed_stream, []),
+    "range-alerts": (RangeAlerts, feed_stream, ["requests"]),
+    "block-bursts": (BlockBursts, feed_stream, []),
+    "arrest-followups": (ArrestFollowups, feed_stream, []),
+    "arrest-scores": (ArrestScores, feed_stream, ["model"]),
+}
+_STREAM_INPUTS = {"zones": read_zone_release, "requests": parquet_scan, "model": lambda spark, path: path}
+
 
 def table_jobs() -> dict[str, TableJob]:
     """Every ``run_NAME(spark, data_dir)`` function of the library, by name."""
@@ -45,44 +78,32 @@ def table_jobs() -> dict[str, TableJob]:
     return dict(sorted((name.removeprefix("run_"), job) for name, job in members if name.startswith("run_")))
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Bad arguments are rejected before Spark starts."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("blotter").setLevel(logging.INFO)
+    arguments.work(build_session(f"blotter {arguments.command}"), arguments)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser; a parsed command carries the function that does its ``work``."""
     parser = argparse.ArgumentParser(prog="blotter", description="Spatio-temporal analytics of incident records.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(
-        name: str, work: Callable[[SparkSession, argparse.Namespace], None], *paths: str
-    ) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=work.__doc__, description=work.__doc__)
-        subparser.set_defaults(work=work)
-        for path in paths:
-            subparser.add_argument(path, help=_PATHS[path])
-        return subparser
-
-    command("prepare", _prepare, "exports", "zones", "output")
-    command("load-new", _load_new, "exports", "zones", "output")
-    command("zone-counts", _zone_counts, "incidents", "zones", "output")
-    categories = command("category-counts", _category_counts, "incidents", "output")
-    ranges = command("range-report", _range_report, "incidents", "output")
-    for subparser in (categories, ranges):
-        for name in ("start", "end"):
-            subparser.add_argument(name, type=date, help="MM/dd/yyyy")
-    for name in BOX_COLUMNS:
-        ranges.add_argument(name, type=float, help="degrees")
-    ranges.add_argument("--many-files", action="store_true", help="let all tasks write, for very large reports")
-    command("predict-arrests", _predict_arrests, "incidents")
-
-    workflow = command("all", _all, "exports", "zones", "output")
-    workflow.add_argument("--category-dates", nargs=2, type=date, default=Workflow.category_dates, metavar="MM/dd/yyyy")
-    workflow.add_argument("--range-dates", nargs=2, type=date, default=Workflow.range_dates, metavar="MM/dd/yyyy")
-    workflow.add_argument("--range-box", nargs=4, type=float, default=Workflow.range_bounds, metavar=BOX_COLUMNS)
-
-    any_job = command("run", _run)
+    commands = _Commands(parser, "command")
+    _add_loads(commands)
+    _add_reports(commands)
+    _add_models(commands)
+    _add_streams(_Commands(commands.add("stream", _stream), "job"))
+
+    workflow = commands.add("all", _all, "exports", "zones", "output")
+    workflow.add_argument("--category-dates", nargs=2, type=date, default=CATEGORY_DATES, metavar="MM/dd/yyyy")
+    workflow.add_argument("--range-dates", nargs=2, type=date, default=RANGE_DATES, metavar="MM/dd/yyyy")
+    workflow.add_argument("--range-box", nargs=4, type=float, default=DOWNTOWN, metavar=BOX_COLUMNS)
+
+    any_job = commands.add("run", _run)
     any_job.add_argument("job", choices=table_jobs(), metavar="job", help="one of: %(choices)s")
     any_job.add_argument("tables", help="folder that holds each input table as NAME.parquet")
-    any_job.add_argument(
-        "--output", help="write the result to this new Parquet folder instead of showing its first rows"
-    )
+    any_job.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
@@ -92,12 +113,54 @@ def date(text: str) -> str:
     return text
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments are rejected before Spark starts."""
-    arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("blotter").setLevel(logging.INFO)
-    arguments.work(build_session(f"blotter {arguments.command}"), arguments)
+class _Commands:
+    """The subcommands of one parser, whose choice is stored as ``dest``."""
+
+    def __init__(self, parser: argparse.ArgumentParser, dest: str):
+        self._subparsers = parser.add_subparsers(dest=dest, required=True, metavar=dest)
+
+    def add(self, name: str, work: Work, *paths: str, about: str | None = None) -> argparse.ArgumentParser:
+        """Add a command that takes ``paths``. Its help is the first line of ``about`` or of the work's docstring."""
+        summary = (about or work.__doc__).splitlines()[0]
+        command = self._subparsers.add_parser(name, help=summary, description=summary)
+        command.set_defaults(work=work)
+        for path in paths:
+            command.add_argument(path, help=_PATHS[path])
+        return command
+
+
+def _add_loads(commands: _Commands) -> None:
+    commands.add("prepare", _prepare, "exports", "zones", "output")
+    commands.add("load-new", _load_new, "landing", "zones", "output")
+    upsert = commands.add("upsert", _upsert, "table", "feed", "zones")
+    upsert.add_argument("--start-from", metavar="INCIDENTS", help="prepared table to copy if TABLE is still empty")
+    by_year = commands.add("by-year", _by_year, "incidents", "output")
+    by_year.add_argument("--by-place", action="store_true", help="also sort by place, for reports on a box")
+
+
+def _add_reports(commands: _Commands) -> None:
+    commands.add("zone-counts", _zone_counts, "incidents", "zones", "output")
+    categories = commands.add("category-counts", _category_counts, "incidents", "output")
+    ranges = commands.add("range-report", _range_report, "incidents", "output")
+    for command in (categories, ranges):
+        for name in ("start", "end"):
+            command.add_argument(name, type=date, help="MM/dd/yyyy")
+    for name in BOX_COLUMNS:
+        ranges.add_argument(name, type=float, help="degrees")
+    ranges.add_argument("--many-files", action="store_true", help="let all tasks write, for very large reports")
+    commands.add("export-points", _export_points, "incidents", "output")
+
+
+def _add_models(commands: _Commands) -> None:
+    commands.add("predict-arrests", _predict_arrests, "incidents")
+    commands.add("train", _train, "incidents", "model")
+    commands.add("score", _score, "feed", "model", "output")
+
+
+def _add_streams(jobs: _Commands) -> None:
+    for name, (kind, _, inputs) in _STREAMS.items():
+        job = jobs.add(name, _stream, "landing", *inputs, "output", about=kind.__doc__)
+        job.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or the like")
 
 
 def _prepare(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -108,7 +171,20 @@ def _prepare(spark: SparkSession, given: argparse.Namespace) -> None:
 def _load_new(spark: SparkSession, given: argparse.Namespace) -> None:
     """Add the exports that a prepared table's ledger lacks."""
     table = IncrementalTable(given.output, read_zone_release(spark, given.zones))
-    print(f"Loaded {table.load_new_exports(given.exports)} new exports")
+    print(f"Loaded {table.load_new_exports(given.landing)} new exports")
+
+
+def _upsert(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Merge new and corrected incidents into the next version of a prepared table."""
+    table = SnapshotTable(spark, given.table)
+    if given.start_from and not table.exists():
+        table.replace(read_prepared(spark, given.start_from).select(*PREPARED_TYPES))
+    upsert_incidents(table, parquet_scan(spark, given.feed), read_zone_release(spark, given.zones))
+
+
+def _by_year(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Rewrite incidents by year with a stored timestamp, replacing only the years that they cover."""
+    write_years(read_prepared(spark, given.incidents), given.output, given.by_place)
 
 
 def _zone_counts(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -127,16 +203,42 @@ def _range_report(spark: SparkSession, given: argparse.Namespace) -> None:
     write_range_report(spark, given.incidents, given.output, given.start, given.end, bounds, not given.many_files)
 
 
+def _export_points(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Export all incidents as point shapefiles."""
+    print(f"Wrote {export_points(read_prepared(spark, given.incidents), given.output)}")
+
+
 def _predict_arrests(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Train the arrest classifier and report its precision and recall."""
+    """Train the arrest classifier and report its precision and recall on held-out incidents."""
     report_outcome_prediction(spark, given.incidents)
 
 
+def _train(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Train the arrest classifier on all incidents and save it."""
+    train_and_save(read_prepared(spark, given.incidents), given.model)
+
+
+def _score(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Score deliveries with a saved classifier."""
+    score_feed(parquet_scan(spark, given.feed), given.model, given.output)
+
+
+def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Run a streaming job from its saved progress, on what has landed so far or for good."""
+    kind, read_landing, inputs = _STREAMS[given.job]
+    further = (_STREAM_INPUTS[name](spark, getattr(given, name)) for name in inputs)
+    job = kind(read_landing(spark, given.landing), given.output, *further)
+    if given.every:
+        job.keep_up(given.every)
+    else:
+        job.catch_up()
+        job.result().show()
+
+
 def _all(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run preparation and its four consumers, skipping those that an earlier run finished."""
-    Workflow(
-        given.exports, given.zones, given.output, given.category_dates, given.range_dates, given.range_box
-    ).run(spark).show()
+    reports = (given.category_dates, given.range_dates, given.range_box)
+    Workflow(given.exports, given.zones, given.output, *reports).run(spark).show()
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:

@@ -9,6 +9,7 @@ from blotter.operators.projection import normalize_columns, stored_name, typed_p
 from blotter.operators.spatial_join import tag_with_zone
 from blotter.schema import EXPORT_HEADER, INCIDENT_TYPES, PREPARED_TYPES
 from blotter.sources.csv import first_line, header_names, parse_records, read_lines, same_field_order
+from blotter.sources.files import require_apart
 from blotter.sources.parquet import load_table, parquet_scan, parquet_sink, verify_schema
 from blotter.sources.replay import replay_archives, replay_exports
 from blotter.sources.shapefile import read_zone_release
@@ -43,6 +44,7 @@ def write_prepared(
 
     The rows are returned as read back, after their stored schema was checked.
     """
+    require_apart(spark, output_path, csv_path, zones_path)
     prepared = prepare_incidents(read_exports(spark, csv_path, header), read_zone_release(spark, zones_path))
     parquet_sink(prepared, output_path)
     return verify_schema(parquet_scan(spark, output_path), PREPARED_TYPES)

@@ -11,6 +11,7 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.requests import read_requests
 from blotter.schema import ddl
 from blotter.sources.csv import csv_sink, read_report
+from blotter.sources.files import require_apart
 from blotter.sources.parquet import load_tables, read_prepared, table_path
 from blotter.workspace import materialize, scratch_path
 
@@ -34,6 +35,7 @@ def write_category_counts(
 ) -> DataFrame:
     """Deliver the counts between two ``MM/dd/yyyy`` dates as one CSV file, and return them."""
     days = DateRange.of(start, end)
+    require_apart(spark, output_path, incidents_path)
     counts = materialize(category_counts(read_prepared(spark, incidents_path), days))
     csv_sink(counts.toDF(*_REPORT_TYPES), output_path)
     return counts

@@ -16,6 +16,7 @@ from blotter.operators.incidents import between_midnights, dated
 from blotter.operators.requests import RequestIndex, read_requests
 from blotter.schema import ddl
 from blotter.sources.csv import csv_sink, read_report
+from blotter.sources.files import require_apart
 from blotter.sources.parquet import load_tables, read_prepared, table_path
 from blotter.workspace import materialize, scratch_path
 
@@ -42,6 +43,7 @@ def write_range_report(
 ) -> DataFrame:
     """Deliver the report for two ``MM/dd/yyyy`` dates and ``x_min, y_min, x_max, y_max`` as CSV, and return it."""
     days, box = DateRange.of(start, end), Box.of(*bounds)
+    require_apart(spark, output_path, incidents_path)
     report = materialize(range_report(read_prepared(spark, incidents_path), days, box))
     csv_sink(report.toDF(*_REPORT_TYPES), output_path, single_file)
     return report

@@ -67,6 +67,15 @@ class Folder:
         return self._new_path(self.child(name))
 
 
+def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Raise ``ValueError`` if an input and the output lie one in the other, since overwriting would destroy input."""
+    output = Folder(spark, output_path).path.rstrip("/") + "/"
+    for path in input_paths:
+        source = Folder(spark, path).path.rstrip("/") + "/"
+        if source.startswith(output) or output.startswith(source):
+            raise ValueError(f"the output {output_path} overlaps the input {path}")
+
+
 def literal_path(path: str) -> str:
     """``path`` escaped so that Spark's readers don't take any of it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.projection import normalize_columns
+from blotter.sources.versions import current_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,8 +31,11 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
-    """Read a prepared incident table, whether its columns are spelled ``case_number`` or ``CaseNumber``."""
-    return normalize_columns(parquet_scan(spark, path))
+    """Read a prepared incident table, or the current version of one that is kept in versions.
+
+    Its columns may be spelled ``case_number`` or ``CaseNumber``.
+    """
+    return normalize_columns(parquet_scan(spark, current_version(spark, path)))
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:

@@ -23,7 +23,7 @@ from blotter.operators.joins import spread
 from blotter.schema import POINT_TYPE, RINGS_TYPE, ddl
 from blotter.sources.files import task_file_system
 from blotter.sources.shapefile import dbf, shp
-from blotter.sources.versions import NumberedParts
+from blotter.sources.versions import current_version
 
 RANGE_BYTES = 32 << 20
 
@@ -44,9 +44,8 @@ def shapefile_scan(
     Without ``schema`` the columns are those of one of the files. Of a folder that :func:`shapefile_sink`
     wrote to, the current version is read.
     """
-    source = NumberedParts(spark, path, "version").latest_path() or path
     listing = spark.read.format("binaryFile").load(
-        source, recursiveFileLookup=True, pathGlobFilter="*.{[zZ][iI][pP],[sS][hH][pP]}"
+        current_version(spark, path), recursiveFileLookup=True, pathGlobFilter="*.{[zZ][iI][pP],[sS][hH][pP]}"
     )
     files = listing.select("path")
     any_file = files.first()

@@ -75,6 +75,12 @@ class SnapshotTable:
             rows.write.parquet(pending, compression="snappy")
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """What to read for ``path``: its latest version if it is kept in versions, else the path itself."""
+    latest = NumberedParts(spark, path, "version").latest_path()
+    return literal_path(latest) if latest else path
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).where("false")

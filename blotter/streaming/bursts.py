@@ -20,10 +20,10 @@ _SPAN_SCHEMA = (
 
 
 class BlockBursts(StreamingJob):
-    """Groups each block's first deliveries into bursts that end after more than ``gap_hours`` without one.
+    """Groups each block's first deliveries into bursts that a long gap ends.
 
     Spark's session windows show a burst only once it has closed, and sort all rows of a block in one task. Here
-    a batch is first reduced to one span per block and gap length. Those are merged with the spans that the last
+    a batch is first reduced to one span per block and ``gap_hours``. Those are merged with the spans that the last
     batch left open, and each batch stores the spans it closed and the ones still open.
     """
 

@@ -14,6 +14,8 @@ from blotter.sources.replay import Waves, replay_feed
 
 REPLAY_WAVES = 3
 
+_POLL_SECONDS = 5
+
 # State grows with the number of incidents, so it is kept off the heap unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,13 +54,11 @@ class StreamingJob(ABC):
 
     def catch_up(self) -> None:
         """Process all input that has landed, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        _await_all(self.start(availableNow=True))
+
+    def keep_up(self, interval: str) -> None:
+        """Process new input at every ``interval``, such as ``1 minute``, until stopped or a query fails."""
+        _await_all(self.start(processingTime=interval))
 
     def replay(self, waves: Waves) -> DataFrame:
         """Let each wave land, catch up and stop again; then return the result."""
@@ -76,3 +76,14 @@ def archived_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Waves]
     """A stream on which the archived deliveries arrive as the returned waves land."""
     waves = replay_feed(load_table(spark, data_dir, "incident_feed"), REPLAY_WAVES)
     return feed_stream(spark, waves.landing), waves
+
+
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. The failure of any is raised promptly, and stops the others."""
+    running = queries
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()

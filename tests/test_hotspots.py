@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from blotter.plans.hotspots import clusters, outbreaks, patrol, risk
+from blotter.plans.hotspots.emerging import hotspot_trends
+from blotter.plans.hotspots.near_repeats import near_repeat_ratios
 from blotter.sources.parquet import load_table
 from tests.support import plain_geometry as plain
 from tests.support.tables import assert_same_rows, frame, grouped
@@ -119,3 +121,28 @@ def test_odd_rows_give_finite_figures(spark, awkward, job):
     assert rows and all(
         value is not None and (not isinstance(value, float) or math.isfinite(value)) for row in rows for value in row
     )
+
+
+def test_only_a_type_with_planted_follow_ups_has_a_high_near_repeat_ratio(spark):
+    draw = random.Random(5)
+    firsts = [(draw.random() / 40, draw.random() / 40, START + dt.timedelta(draw.randrange(365))) for _ in range(1500)]
+    follow_ups = [(x + 0.0005, y, at + dt.timedelta(2)) for x, y, at in firsts[:300]]
+    typed = [("CHANCE", *row) for row in firsts] + [("SPREADS", *row) for row in firsts[:300] + follow_ups]
+    rows = [(number, *row) for number, row in enumerate(typed)]
+    result = near_repeat_ratios(frame(spark, rows, f"id bigint, primary_type string, {EVENTS}"))
+    ratios = dict(result.select("primary_type", "ratio").collect())
+    assert ratios["CHANCE"] == pytest.approx(1, abs=0.15) and ratios["SPREADS"] > 2.5
+
+
+def test_a_trend_is_found_in_one_growing_cell_but_not_in_growth_everywhere(spark):
+    def trends(yearly_count):
+        cells_and_years = [(cell, year) for cell in range(3) for year in range(10)]
+        rows = [
+            (cell + 0.001, 0.001, dt.datetime(2010 + year, 6, 1))
+            for cell, year in cells_and_years
+            for _ in range(yearly_count(cell, year))
+        ]
+        return [row.trend for row in hotspot_trends(frame(spark, rows, EVENTS), 2006, 2020).sort("cell_x").collect()]
+
+    assert trends(lambda cell, year: (5 + year, 10, 15 - year)[cell]) == ["rising", "steady", "falling"]
+    assert trends(lambda cell, year: (1 + cell) * (5 + year)) == ["steady"] * 3

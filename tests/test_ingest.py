@@ -1,8 +1,10 @@
 """Loading, merging, retagging and exporting, and the workflow that chains the core jobs."""
 
 import math
+import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -13,12 +15,13 @@ from blotter.plans.quality.feed import validate_feed
 from blotter.plans.reports.categories import category_counts
 from blotter.plans.reports.zone_maps import run_zone_counts
 from blotter.schema import EXPORT_HEADER, PREPARED_TYPES
+from blotter.session import overridden
 from blotter.sources.parquet import load_table
 from blotter.sources.replay import replay_archives, replay_exports
 from blotter.sources.versions import SnapshotTable
 from blotter.statements import statement
 from tests.support import plain_geometry, plain_shapefiles
-from tests.support.tables import assert_same_rows, plan_of, read_time
+from tests.support.tables import assert_same_rows, frame, plan_of, read_time
 
 # Made up for the test.
 RECORD = (
@@ -202,6 +205,21 @@ def test_reports_on_the_yearly_layout_skip_other_years_and_parse_nothing(spark,
     assert_same_rows(counts, category_counts(incidents, days).collect())
 
 
+def test_in_the_layout_by_place_a_small_box_touches_few_files_and_a_busy_point_fills_several(spark, tmp_path):
+    draw, time = random.Random(3), "01/01/2018 12:00:00 AM"
+    rows = [(draw.uniform(-88, -87), draw.uniform(41, 42), time) for _ in range(8000)] + [(10.0, 10.0, time)] * 4000
+    with overridden(spark, {"spark.sql.shuffle.partitions": "48", "spark.sql.adaptive.enabled": "false"}):
+        incidents = frame(spark, rows, "x double, y double, date_text string")
+        partitioning.write_years(incidents, str(tmp_path), by_place=True)
+
+    files = [pq.read_table(file).to_pydict() for file in tmp_path.glob("*/*.parquet")]
+    extents = [(min(file["x"]), max(file["x"]), min(file["y"]), max(file["y"])) for file in files]
+    touched = [west <= -87.61 and east >= -87.64 and low <= 41.9 and high >= 41.87 for west, east, low, high in extents]
+    assert 0 < sum(touched) <= len(files) / 8
+    assert max(len(file["x"]) for file in files) < 4000
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select(incidents.columns), rows)
+
+
 def test_the_workflow_resumes_after_a_failing_job_and_accounts_for_all_rows(spark, small, tmp_path, monkeypatch):
     exports = replay_exports(load_table(spark, small.path, "incident_lines"))
     release = replay_archives(load_table(spark, small.path, "zone_files"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from blotter import cli
 from blotter.operators.filters import Box, DateRange
 from blotter.plans.reports import categories, own_sql, ranges
+from blotter.plans.reports.public import masked_incidents
 from blotter.sources.parquet import load_table, table_path
 from blotter.sources.replay import replay_archives, replay_exports
 from blotter.statements import statement
 from tests.support import plain_shapefiles
-from tests.support.tables import assert_same_rows, plan_of
+from tests.support.tables import assert_same_rows, frame, grouped, plan_of
 
 BOX = ["-87.64", "41.87", "-87.61", "41.90"]
 
@@ -115,3 +116,14 @@ def test_a_supplied_value_cannot_alter_a_query(spark):
         assert own_sql.sql_over_views(spark, query, tables, {"text": hostile}).collect() == [(0, hostile)]
     with pytest.raises(TypeError):
         own_sql.sql_over_views(spark, query, tables, {"text": F.expr("id")})
+
+
+@pytest.mark.parametrize("addresses", [7, 8, 100])
+def test_no_public_point_stands_for_fewer_addresses_than_promised(spark, addresses):
+    # Each address has a type of its own, by which its masked rows are traced back.
+    rows = [(place / 1000, place % 7 / 1000, str(place), None, None) for place in range(addresses) for _ in range(3)]
+    incidents = frame(spark, rows, "x double, y double, primary_type string, arrest string, date_text string")
+    shown = grouped(masked_incidents(incidents).collect(), lambda row: (row.x, row.y))
+    sources = {point: len({row.primary_type for row in listed}) for point, listed in shown.items()}
+    assert sum(map(len, shown.values())) == len(rows) and sum(sources.values()) == addresses
+    assert list(sources) == [(None, None)] if addresses < 8 else min(sources.values()) >= 8

@@ -7,14 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.ml.classifier import load_model, predict
 from blotter.plans.prediction.outcome import train_and_save
-from blotter.sources.parquet import load_table
+from blotter.sources.parquet import load_table, load_tables
 from blotter.sources.replay import replay_feed
 from blotter.statements import statement
+from blotter.streaming.alerts import RangeAlerts
 from blotter.streaming.arrests import ArrestScores
 from blotter.streaming.bursts import BlockBursts
 from blotter.streaming.job import feed_stream
 from blotter.streaming.records import Deduplicate, LatestVersions
-from blotter.streaming.tables import BatchTable, KeyedTable
+from blotter.streaming.tables import BatchTable, KeyedTable, TotalsTable
 from blotter.streaming.windows import CategoryWindows
 from blotter.streaming.zone_counts import ZoneCounts
 from tests.support.tables import assert_same_rows, frame, grouped, read_time
@@ -24,6 +25,7 @@ JOBS = {
     "stream_latest_versions": (LatestVersions, []),
     "stream_block_bursts": (BlockBursts, []),
     "stream_zone_counts": (ZoneCounts, ["zones"]),
+    "stream_range_alerts": (RangeAlerts, ["report_requests"]),
 }
 
 
@@ -44,9 +46,7 @@ def test_a_crash_before_or_after_a_write_neither_loses_nor_doubles_rows(spark, a
     monkeypatch.setattr(BatchTable, "write", crash_once_per_batch)
     kind, inputs = JOBS[name]
     waves = replay_feed(load_table(spark, awkward.path, "incident_feed"), 4)
-    job = kind(
-        feed_stream(spark, waves.landing), str(tmp_path), *(load_table(spark, awkward.path, table) for table in inputs)
-    )
+    job = kind(feed_stream(spark, waves.landing), str(tmp_path), *load_tables(spark, awkward.path, *inputs))
     for _ in waves:
         with pytest.raises(StreamingQueryException, match="crashed"):
             job.catch_up()
@@ -99,3 +99,18 @@ def test_a_keyed_table_reads_the_same_after_compaction(spark, tmp_path):
     assert_same_rows(table.read(), [("a", None), (None, 2), ("b", 3)])
     assert_same_rows(table.read(before=1), [("a", 1), (None, 1), ("b", 1)])
     assert not any("/batch=0/" in file for file in table.read().inputFiles())
+
+
+def test_totals_ignore_a_replayed_batch_and_drop_keys_that_come_to_nothing(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), {"key": "string"}, ["amount"])
+    batches = [(0, [("a", 1), ("a", 2), (None, 5), ("b", 1)]), (1, [("b", -1), (None, 1)]), (1, [("b", -1), (None, 1)])]
+    for batch, terms in batches:
+        table.add(frame(spark, terms, "key string, amount bigint"), batch)
+    assert_same_rows(table.read(), [("a", 3), (None, 6)])
+
+
+def test_the_window_counts_forget_incidents_that_can_no_longer_be_repeated(spark, small, tmp_path):
+    waves = replay_feed(load_table(spark, small.path, "incident_feed"), 4)
+    counts = CategoryWindows(feed_stream(spark, waves.landing), str(tmp_path)).replay(waves)
+    counted = sum(row["count"] for row in counts.collect()) / 7
+    assert 0 < spark.read.format("statestore").load(str(tmp_path / "checkpoints" / "counts")).count() < counted / 2
