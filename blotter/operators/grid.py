@@ -9,12 +9,13 @@ from __future__ import annotations
 import bisect
 import itertools
 import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import Lookup
+from blotter.operators.joins import Lookup, lookup_join
 
 CELL = "_cell"
 BOX_COLUMNS = ("x_min", "y_min", "x_max", "y_max")
@@ -24,6 +25,9 @@ _SPAN_BITS = 5
 _FINEST_BITS, _COARSEST_BITS = -20, 1023
 _EXTENT = "greatest(x_max - x_min, y_max - y_min)"
 
+# The least n for which a box fits into a square of side 2**n.
+EXTENT_BITS = f"ceil(least(log2(greatest({_EXTENT}, pow(2, {_FINEST_BITS}))), {_COARSEST_BITS}))"
+
 
 def cell_key_sql(size: str, column: str, row: str) -> str:
     """One number for a cell of the grid whose cells have side ``size``."""
@@ -54,17 +58,20 @@ class Grid:
 
     @classmethod
     def fit(cls, boxes: DataFrame, cell_size: float | None = None) -> Grid:
-        """Choose the levels from a histogram of box extents, which has one row per power of two.
+        """A grid that suits the boxes. ``cell_size`` overrides the side of its finest cells."""
+        return cls.for_extents(dict(boxes.groupBy(F.expr(EXTENT_BITS)).count().collect()), cell_size)
+
+    @classmethod
+    def for_extents(cls, histogram: Mapping[int, int], cell_size: float | None = None) -> Grid:
+        """Choose the levels from the number of boxes per value of :data:`EXTENT_BITS`.
 
         Each level suits the typical box among those too large for the finer levels. It leans to the small ones
         where they are many, since a cell that held thousands of boxes would cost every point in it as many tests.
         """
-        bits = f"ceil(least(log2(greatest({_EXTENT}, pow(2, {_FINEST_BITS}))), {_COARSEST_BITS}))"
-        histogram = dict(boxes.groupBy(F.expr(bits)).count().collect()) or {0: 1}
         levels = [math.ceil(math.log2(cell_size))] if cell_size else []
         while larger := {size: n for size, n in histogram.items() if not levels or size > levels[-1] + _SPAN_BITS}:
             levels.append(min(_quantile(larger, 0.5), _quantile(larger, 0.1) + 2))
-        return cls(tuple(2.0**level for level in levels))
+        return cls(tuple(2.0**level for level in levels or [0]))
 
     @property
     def sizes_sql(self) -> str:
@@ -81,6 +88,28 @@ class Grid:
         keys = [cell_key_sql(f"{s!r}D", f"floor({x} / {s!r}D)", f"floor({y} / {s!r}D)") for s in self.sizes]
         return points.selectExpr("*", f"explode(array({', '.join(keys)})) AS {CELL}")
 
+    def occupied(self, points: DataFrame) -> DataFrame:
+        """One point ``x``, ``y`` in each finest cell that holds any, with their ``count``."""
+        cells = points.groupBy(*(F.floor(F.col(axis) / self.sizes[0]) for axis in "xy"))
+        counted = cells.agg(F.min("x").alias("x"), F.min("y").alias("y"), F.count("*").alias("count"))
+        return counted.select("x", "y", "count")
+
+    def boxes_near(self, boxes: DataFrame, occupied: DataFrame, extent_bits: Iterable[int]) -> DataFrame:
+        """The boxes that may touch an :meth:`occupied` cell, found without copying a box to its cells.
+
+        In a grid of cells larger than the box, its lower left corner lies in the cell of any point that it holds,
+        or one cell to the left or below.
+        """
+        sides = {max(2.0 ** (bits + 1), self.sizes[0]) for bits in extent_bits}
+        corners = [
+            cell_key_sql(f"{s!r}D", f"try_add(floor(x / {s!r}D), {left})", f"try_add(floor(y / {s!r}D), {down})")
+            for s, left, down in itertools.product(sides, (0, -1), (0, -1))
+        ]
+        wanted = occupied.selectExpr(f"explode(array({', '.join(corners)})) AS {CELL}").distinct()
+        side = f"greatest(pow(2, {EXTENT_BITS} + 1), {self.sizes[0]!r}D)"
+        corner = F.expr(cell_key_sql(side, f"floor(x_min / {side})", f"floor(y_min / {side})"))
+        return lookup_join(boxes.withColumn(CELL, corner), wanted, [CELL], "left_semi").drop(CELL)
+
 
 @dataclass(frozen=True)
 class BoxIndex:

@@ -58,21 +58,31 @@ class Lookup:
             raise ValueError(f"unsupported join type {how!r}")
         if self.fits_broadcast:
             return _equi_join(rows, F.broadcast(self.table), keys, how, condition)
+        if rows.isStreaming:
+            return _shuffle_join(rows, self.table, keys, how, condition, hot=None)
         share = min(1.0, _COUNTED_ROWS_PER_TASK / limits.rows_per_task(rows.sparkSession))
-        hot = None if rows.isStreaming else _hot_keys(_key_sizes(rows, self.table, keys, share), how)
-        return _shuffle_join(rows, self.table, keys, how, condition, hot)
+        sizes = _key_sizes(_sampled_keys(rows, keys, share), _sampled_keys(self.table, keys, share), keys)
+        return _shuffle_join(rows, self.table, keys, how, condition, _hot_keys(sizes, how))
 
     def join_used_part(
-        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        condition: Column | None = None,
+        key_counts: DataFrame | None = None,
     ) -> DataFrame:
         """Like :meth:`join`, for many rows that use few of the keys, as one city does of a national layer.
 
         A table too large to broadcast is first cut down to the keys in ``rows``, which often spares their shuffle.
+        That takes a pass over ``rows``, unless their keys are given with a ``count`` as ``key_counts``.
         """
         if self.fits_broadcast or rows.isStreaming:
             return self.join(rows, keys, how, condition)
-        sizes = materialize(_key_sizes(rows, self.table, keys, share=1.0).where("_rows > 0"))
-        used = Lookup.of(self.table.join(sizes, list(keys), "left_semi").select(self.table.columns))
+        if key_counts is None:
+            key_counts = _sampled_keys(rows, keys, share=1.0)
+        sizes = materialize(_key_sizes(key_counts, _sampled_keys(self.table, keys, share=1.0), keys).where("_rows > 0"))
+        used = Lookup.of(lookup_join(self.table, sizes.select(*keys), keys, "left_semi"))
         if used.fits_broadcast:
             return used.join(rows, keys, how, condition)
         return _shuffle_join(rows, used.table, keys, how, condition, _hot_keys(sizes, how))
@@ -106,16 +116,20 @@ def _fair_load(df: DataFrame, total: Column) -> Column:
     return F.greatest(F.lit(limits.rows_per_task(spark)), total / (2 * limits.shuffle_partitions(spark)))
 
 
-def _key_sizes(rows: DataFrame, table: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    """Per key, its ``_rows`` and its ``_entries`` in the table (at least 1), scaled up from a ``share`` of both.
+def _sampled_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """The keys of a ``share`` of the rows, each with the ``count`` of rows that it stands for.
 
-    The figures only decide how work is divided among tasks. The join itself always sees every row.
+    The counts only decide how work is divided among tasks. The join itself always sees every row.
     """
-    sides = rows.selectExpr(*keys, "true AS _is_row").unionByName(table.selectExpr(*keys, "false AS _is_row"))
-    return sides.sample(share, seed=0).groupBy(*keys).agg(
-        F.expr(f"count_if(_is_row) / {share!r}D AS _rows"),
-        F.expr(f"greatest(count_if(NOT _is_row) / {share!r}D, 1) AS _entries"),
-    )
+    return df.select(*keys).sample(share, seed=0).withColumn("count", F.lit(1 / share))
+
+
+def _key_sizes(row_keys: DataFrame, table_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, its ``_rows`` and its ``_entries`` in the table (at least 1), from keys with a ``count``."""
+    of_rows = row_keys.selectExpr(*keys, "double(count) AS _rows", "0D AS _entries")
+    of_table = table_keys.selectExpr(*keys, "0D AS _rows", "double(count) AS _entries")
+    entries = F.greatest(F.sum("_entries"), F.lit(1.0))
+    return of_rows.union(of_table).groupBy(*keys).agg(F.sum("_rows").alias("_rows"), entries.alias("_entries"))
 
 
 def _hot_keys(sizes: DataFrame, how: str) -> DataFrame | None:

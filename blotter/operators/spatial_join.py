@@ -13,14 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter import limits
 from blotter.functions import geometry
-from blotter.operators.grid import BOX_COLUMNS, CELL, Grid, in_box, with_cell_key
+from blotter.operators.grid import BOX_COLUMNS, CELL, EXTENT_BITS, Grid, in_box, with_cell_key
 from blotter.operators.joins import Lookup, lookup_join
 from blotter.operators.patches import PIECE_SCHEMA, cut_shapes
 from blotter.operators.projection import with_computed
+from blotter.workspace import materialize_with_totals
 
 _INDEX_COLUMNS = (CELL, *BOX_COLUMNS, "_side", "_width", "_origin", "_patches")
 
+# About what a vertex adds to an index.
+_BYTES_PER_VERTEX = 100
+
 
 @dataclass(frozen=True)
 class ShapeIndex:
@@ -28,16 +33,30 @@ class ShapeIndex:
 
     grid: Grid
     cells: Lookup
+    occupied: DataFrame | None = None
+    """Where the points lie, if the index was built for certain points and had to look."""
 
     @classmethod
-    def build(cls, shapes: DataFrame, cell_size: float | None = None) -> ShapeIndex:
-        """Index the column ``rings``. All other columns are attributes that joins hand to the points."""
+    def build(
+        cls, shapes: DataFrame, cell_size: float | None = None, for_points: DataFrame | None = None
+    ) -> ShapeIndex:
+        """Index the column ``rings``. All other columns are attributes that joins hand to the points.
+
+        An index that is built ``for_points`` serves only those. Of a large layer it leaves out the shapes that are
+        far from them, so a city's incidents don't pay for the outlines of a whole country.
+        """
         boxed = shapes.where(geometry.has_shape()).withColumns(geometry.bounds())
-        grid = Grid.fit(boxed, cell_size)
-        sized = grid.with_cell_size(boxed)
-        kept = [field for field in sized.schema if field.name != "rings"]
-        pieces = sized.mapInArrow(cut_shapes, StructType([*kept, *StructType.fromDDL(PIECE_SCHEMA)]))
-        return cls(grid, Lookup.of(with_cell_key(pieces).drop("_size")))
+        extents = boxed.groupBy(F.expr(EXTENT_BITS)).agg(F.count("*"), F.sum(geometry.vertex_count())).collect()
+        histogram = {bits: count for bits, count, _ in extents}
+        grid = Grid.for_extents(histogram, cell_size)
+        expected_bytes = _BYTES_PER_VERTEX * sum(vertices for *_, vertices in extents)
+        if for_points is None or expected_bytes <= limits.broadcast_bytes(shapes.sparkSession):
+            return cls(grid, _cut_into_cells(boxed, grid))
+
+        occupied, totals = materialize_with_totals(grid.occupied(for_points), cells=F.count("*"))
+        if totals["cells"] < sum(histogram.values()):
+            boxed = grid.boxes_near(boxed, occupied, histogram)
+        return cls(grid, _cut_into_cells(boxed, grid), occupied)
 
     def join(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and shape that covers it, with the columns of both.
@@ -60,12 +79,14 @@ class ShapeIndex:
 
     def _probe(self, points: DataFrame, x: str, y: str, how: str, test: Column) -> DataFrame:
         """Join each point to the shapes of its cell whose box holds it and that pass ``test``."""
-        return self.cells.join_used_part(self.grid.point_cells(points, x, y), [CELL], how, F.when(in_box(x, y), test))
+        probes = self.grid.point_cells(points, x, y)
+        counts = None if self.occupied is None else self.grid.point_cells(self.occupied)
+        return self.cells.join_used_part(probes, [CELL], how, F.when(in_box(x, y), test), counts)
 
 
 def spatial_join(points: DataFrame, shapes: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Pair each point (``x``, ``y``) with every shape (``rings``) that covers it. Either table may be large."""
-    return ShapeIndex.build(shapes, cell_size).join(points)
+    return ShapeIndex.build(shapes, cell_size, for_points=points).join(points)
 
 
 def zone_index(zones: DataFrame, code: str = "zcta5ce10", out: str = "zip_code") -> ShapeIndex:
@@ -75,12 +96,22 @@ def zone_index(zones: DataFrame, code: str = "zcta5ce10", out: str = "zip_code")
 
 def tag_with_zone(points: DataFrame, zones: DataFrame, code: str = "zcta5ce10", out: str = "zip_code") -> DataFrame:
     """Append the code of the covering zone. No zone gives no row, and two zones give two."""
-    return zone_index(zones, code, out).join(points)
+    return spatial_join(points, zones.select(F.col(code).alias(out), "rings"))
 
 
 def attach_geometry(figures: DataFrame, zones: DataFrame, key: str = "zip_code", code: str = "zcta5ce10") -> DataFrame:
-    """Join per-zone figures to the zone records of that code. Codes on one side only give no row."""
-    return figures.join(zones.withColumnRenamed(code, key), key)
+    """Join per-zone figures to the zone records of that code. Codes on one side only give no row.
+
+    The figures go to the shapes. Left to itself Spark may send the shapes instead, misled by the size of their archive.
+    """
+    return lookup_join(zones.withColumnRenamed(code, key), figures, [key])
+
+
+def _cut_into_cells(boxed: DataFrame, grid: Grid) -> Lookup:
+    sized = grid.with_cell_size(boxed)
+    kept = [field for field in sized.schema if field.name != "rings"]
+    pieces = sized.mapInArrow(cut_shapes, StructType([*kept, *StructType.fromDDL(PIECE_SCHEMA)]))
+    return Lookup.of(with_cell_key(pieces).drop("_size"))
 
 
 def _patch_sql(x: str, y: str) -> str:

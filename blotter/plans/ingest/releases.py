@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.operators.incidents import count_incidents, with_share
-from blotter.operators.spatial_join import zone_index
+from blotter.operators.spatial_join import ShapeIndex
 from blotter.sources.parquet import create_table, load_table
 from blotter.sources.replay import archive_name, replay_archives
 from blotter.sources.shapefile import read_zone_release
@@ -33,7 +33,8 @@ def describe_rings(records: DataFrame) -> DataFrame:
 
 def retag_zones(incidents: DataFrame, zones: DataFrame) -> DataFrame:
     """The incidents with ``old_zip_code``, each covering ``new_zip_code`` and ``outcome``: kept, moved or lost."""
-    tagged = zone_index(zones, out="new_zip_code").left_join(incidents.withColumnRenamed("zip_code", "old_zip_code"))
+    index = ShapeIndex.build(zones.selectExpr("zcta5ce10 AS new_zip_code", "rings"), for_points=incidents)
+    tagged = index.left_join(incidents.withColumnRenamed("zip_code", "old_zip_code"))
     old, new = F.col("old_zip_code"), F.col("new_zip_code")
     return tagged.withColumn("outcome", F.when(new.isNull(), "lost").when(new == old, "kept").otherwise("moved"))
 

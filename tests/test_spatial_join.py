@@ -82,6 +82,18 @@ def test_a_large_layer_is_cut_down_to_the_occupied_cells_and_then_broadcast(spar
     assert_same_rows(joined, brute_force(LATTICE, shapes[:5]))
 
 
+@pytest.mark.parametrize("cell_size", [None, 0.03, 2])
+def test_an_index_for_certain_points_leaves_out_far_shapes_and_loses_no_match(spark, as_if_huge, cell_size):
+    draw = random.Random(2)
+    squares = [(draw.randint(-160, 160) / 4, draw.randint(-16, 16) / 4, 2 ** draw.randint(-2, 2)) for _ in range(900)]
+    shapes = [[rectangle(x, y, x + side, y + side)] for x, y, side in squares] + [[rectangle(-500, -500, -1, -1)]]
+    points = [(x, y) for x, y in LATTICE if max(abs(x), abs(y)) <= 1]
+    table = frame(spark, [*points, (None, 0.0), (math.nan, 0.0), (-math.inf, 1e300)], POINTS)
+    index = ShapeIndex.build(frame(spark, enumerate(shapes), SHAPES), cell_size, for_points=table)
+    assert index.cells.table.select("shape_id").distinct().count() < len(shapes) / 3
+    assert_same_rows(index.join(table), brute_force(points, shapes))
+
+
 @pytest.mark.parametrize("cell_size", [0.25, 4000])
 def test_a_left_join_keeps_each_uncovered_point_once(spark, varied, cell_size):
     shapes, expected = varied
