@@ -84,11 +84,16 @@ def fit_logistic(examples: DataFrame, settings: Settings = Settings(), **options
     return regression.fit(examples.sparkSession.createDataFrame([(blank, 0.0, 1.0)], parts.columns))
 
 
+def text_features(buckets: int = BUCKETS) -> PipelineModel:
+    """The stages from an incident's type and description to its ``features``. They learn nothing from data."""
+    joiner = SQLTransformer(statement=f"SELECT *, concat_ws(' ', {', '.join(TEXT_COLUMNS)}) AS text FROM __THIS__")
+    return PipelineModel([joiner, tokenizer(), hasher(buckets=buckets)])
+
+
 def fit_weighted(examples: DataFrame, settings: Settings = Settings()) -> PipelineModel:
     """Fit the text model to the result of :func:`weighted_examples`."""
-    joiner = SQLTransformer(statement=f"SELECT *, concat_ws(' ', {', '.join(TEXT_COLUMNS)}) AS text FROM __THIS__")
-    stages = [joiner, tokenizer(), hasher(buckets=settings.buckets)]
-    return PipelineModel([*stages, fit_logistic(PipelineModel(stages).transform(examples), settings)])
+    features = text_features(settings.buckets)
+    return PipelineModel([*features.stages, fit_logistic(features.transform(examples), settings)])
 
 
 def fit_text_model(train: DataFrame, settings: Settings = Settings()) -> PipelineModel:

@@ -4,13 +4,12 @@ WITH events AS (
     QUALIFY row_number() OVER (PARTITION BY id, primary_type ORDER BY occurred_at, x, y) = 1
 ), pairs AS (
     SELECT a.primary_type, a.id, abs(a.occurred_on - b.occurred_on) <= 7 AS soon,
-           12742000 * asin(sqrt(least(1, sin(radians(b.y - a.y) / 2) ^ 2
-               + cos(radians(a.y)) * cos(radians(b.y)) * sin(radians(b.x - a.x) / 2) ^ 2))) <= 200 AS near
+           abs(floor(a.x * 1000) - floor(b.x * 1000)) <= 1 AND abs(floor(a.y * 1000) - floor(b.y * 1000)) <= 1 AS near
     FROM events a LEFT JOIN events b ON a.primary_type = b.primary_type AND a.id < b.id
 )
 SELECT primary_type, count(DISTINCT id) AS incidents,
-       CAST(count(*) FILTER (near) AS DOUBLE) AS close_in_space,
        CAST(count(*) FILTER (soon) AS DOUBLE) AS close_in_time,
+       CAST(count(*) FILTER (near) AS DOUBLE) AS close_in_space,
        CAST(count(*) FILTER (near AND soon) AS DOUBLE) AS close_in_both,
        close_in_space * close_in_time / nullif(count(soon), 0) AS expected,
        close_in_both / nullif(expected, 0) AS ratio

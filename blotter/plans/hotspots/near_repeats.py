@@ -9,28 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.aggregates import sums
+from blotter.functions.aggregates import sum_where, sums
 from blotter.functions.sphere import on_globe
 from blotter.functions.times import SECONDS_PER_DAY, epoch_seconds
 from blotter.operators.components import sized_components
-from blotter.operators.incidents import dated
+from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.linkage import Closeness
 from blotter.operators.proximity import Lag, PointIndex, within_sql
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize
 
-# How many pairs of the two days have the later day's incident no later on the clock, by one merge of their times.
+# How many pairs of two days have the second day's incident no later on the clock, by one merge of their times.
 _NO_LATER_ON_THE_CLOCK = """aggregate(
     sort_array(concat(
-        transform(near_clock, t -> named_struct('second', t.second, 'is_own', false, 'n', t.n)),
-        transform(clock, t -> named_struct('second', t.second, 'is_own', true, 'n', t.n)))),
+        transform(second_day.clock, t -> named_struct('second', t.second, 'is_first', false, 'n', t.n)),
+        transform(first_day.clock, t -> named_struct('second', t.second, 'is_first', true, 'n', t.n)))),
     named_struct('passed', 0L, 'pairs', 0L),
     (so_far, t) -> named_struct(
-        'passed', so_far.passed + if(t.is_own, 0, t.n), 'pairs', so_far.pairs + if(t.is_own, t.n * so_far.passed, 0))
+        'passed', so_far.passed + if(t.is_first, 0, t.n),
+        'pairs', so_far.pairs + if(t.is_first, t.n * so_far.passed, 0))
     ).pairs"""
 
 
@@ -49,41 +50,50 @@ def near_repeat_table(
 
     keys = ["primary_type", "sign", "scope"]
     days = PointIndex.build(_address_days(added.unionByName(subtracted), keys), distance_bands[-1], keys)
-    each_pair_once = F.expr("day < near_day OR x < near_x OR (x = near_x AND y <= near_y)")
-    day_pairs = days.search(days.table, each_pair_once, Lag("day", 0, day_bands[-1]))
-
-    banded = _by_day_band(_with_distance_band(day_pairs, distance_bands), day_bands)
-    table = banded.groupBy("primary_type", "distance_band", "day_band").agg(F.expr("sum(sign * pairs) AS pairs"))
-    return table.where("pairs > 0")
+    counted = (
+        _with_distance_band(pairs, distance_bands)
+        .groupBy("primary_type", "distance_band", "days_apart")
+        .agg(F.sum(F.col("sign") * F.col("pairs")).alias("pairs"))
+        for pairs in (_pairs_by_whole_days(days, day_bands[-1]), _clock_corrections(days, day_bands))
+    )
+    day_band = F.coalesce(*(F.when(F.col("days_apart") <= limit, limit) for limit in day_bands)).alias("day_band")
+    table = DataFrame.union(*counted).groupBy("primary_type", "distance_band", day_band).agg(*sums("pairs"))
+    return table.where("day_band IS NOT NULL AND pairs > 0")
 
 
-def near_repeat_ratios(incidents: DataFrame, radius_m: float = 200, days: int = 7) -> DataFrame:
+def near_repeat_ratios(incidents: DataFrame, cells_per_degree: int = 1000, days: int = 7) -> DataFrame:
     """Per type, how many more pairs of incidents are close in both space and time than chance explains (Knox, 1964).
 
-    ``expected`` is what the pairs that are close in space and those within ``days`` calendar days would have in
-    common if place and time were unrelated. A ``ratio`` well above 1 marks a type whose risk spreads. An id counts
-    once per type, at its earliest time. Pairs are counted in doubles, since they can outgrow 64 bits.
+    Close means in the same or touching grid cells, and within ``days`` calendar days. ``expected`` is how many
+    pairs would be both if place and time were unrelated, so a ``ratio`` well above 1 marks a type whose risk spreads.
+    An id counts once per type, at its earliest time. Pairs are counted in doubles, since they can outgrow 64 bits.
     """
     firsts = _events(incidents).groupBy("id", "primary_type").agg(F.min(F.struct("second", "x", "y")).alias("first"))
-    day = F.floor(F.col("first.second") / SECONDS_PER_DAY).alias("day")
-    counts = firsts.groupBy("primary_type", "first.x", "first.y", day).agg(F.count("*").cast("double").alias("n"))
-    visits = PointIndex.build(counts, radius_m, ["primary_type"])
-    places = PointIndex.build(visits.table.groupBy("primary_type", "x", "y").agg(*sums("n")), radius_m, visits.keys)
-    daily = visits.table.groupBy("primary_type", "day").agg(*sums("n"))
-    days_around = Window.partitionBy("primary_type").orderBy("day").rangeBetween(-days, days)
-
-    meetings = {
-        "close_in_space": places.search(places.table),
-        "close_in_time": daily.withColumn("near_n", F.sum("n").over(days_around)),
-        "close_in_both": visits.search(visits.table, lag=Lag("day", -days, days)),
-    }
-    types = daily.groupBy("primary_type").agg(F.sum("n").cast("bigint").alias("incidents"))
-    for name, met in meetings.items():
-        # Every incident meets itself, and every pair meets from both ends.
-        ordered_pairs = met.groupBy("primary_type").agg(F.sum(F.col("n") * F.col("near_n")).alias(name))
-        types = types.join(ordered_pairs, "primary_type").withColumn(name, (F.col(name) - F.col("incidents")) / 2)
+    placed = with_cell(firsts.select("primary_type", "first.*"), cells_per_degree)
+    place = ["primary_type", "cell_x", "cell_y"]
+    counts = materialize(count_incidents(placed, *place, F.floor(F.col("second") / SECONDS_PER_DAY).alias("day")))
+
+    def pairs(partners: str) -> Column:
+        # An incident is among its own partners, and every pair is seen from both ends.
+        return F.sum(F.col("own").cast("double") * (F.col(partners) - 1)) / 2
+
+    own, nearby = sum_where(F.col("is_own"), "incidents").alias("own"), F.sum("nearby")
+    felt = to_cells_around(counts).groupBy(*place, "day").agg(own, F.sum("incidents").alias("nearby"))
+    by_day = Window.partitionBy(*place).orderBy("day")
+    ever = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    around = felt.withColumns({"ever": nearby.over(ever), "soon": nearby.over(by_day.rangeBetween(-days, days))})
+    in_space = around.groupBy("primary_type").agg(
+        pairs("ever").alias("close_in_space"), pairs("soon").alias("close_in_both")
+    )
+
+    daily = counts.groupBy("primary_type", "day").agg(F.sum("incidents").alias("own"))
+    anywhere = F.sum("own").over(Window.partitionBy("primary_type").orderBy("day").rangeBetween(-days, days))
+    types = daily.withColumn("soon", anywhere).groupBy("primary_type")
+    in_time = types.agg(F.sum("own").alias("incidents"), pairs("soon").alias("close_in_time"))
+
     expected = F.expr("try_divide(close_in_space * close_in_time, incidents / 2 * (incidents - 1))")
-    return types.withColumns({"expected": expected, "ratio": F.try_divide("close_in_both", expected)})
+    ratio = F.try_divide("close_in_both", expected)
+    return in_time.join(in_space, "primary_type").withColumns({"expected": expected, "ratio": ratio})
 
 
 def near_repeat_chains(incidents: DataFrame, radius_m: float = 200, days: int = 7) -> DataFrame:
@@ -142,24 +152,35 @@ def _with_distance_band(pairs: DataFrame, limits: Sequence[int]) -> DataFrame:
     return pairs.selectExpr("*", f"CASE WHEN x = near_x AND y = near_y THEN 0 {bands} END AS distance_band")
 
 
-def _by_day_band(day_pairs: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """Divide the incident ``pairs`` of two address-days among the values of ``day_band``.
+def _pairs_by_whole_days(days: PointIndex, most_days: int) -> DataFrame:
+    """Per two close address-days, their incident ``pairs`` and how many ``days_apart`` those are at most.
 
-    They all fall in one band, unless the days are exactly a band's limit apart. Then the clock decides.
+    Nearly all the work is here, so it stays clear of the clocks and compiles as a whole.
     """
+    each_pair_once = F.expr("day < near_day OR x < near_x OR (x = near_x AND y <= near_y)")
+    return days.search(days.table.drop("clock"), each_pair_once, Lag("day", 0, most_days)).selectExpr(
+        "*",
+        "near_day - day + int(near_latest > earliest) AS days_apart",
+        "if(day = near_day AND x = near_x AND y = near_y, n * (n - 1) div 2, n * near_n) AS pairs",
+    )
 
-    def band(days: str) -> str:
-        return "CASE " + " ".join(f"WHEN {days} <= {limit} THEN {limit}" for limit in limits) + " END"
 
-    sooner = (
-        F.when(~F.col("gap").isin(*limits) | (F.col("near_latest") <= F.col("earliest")), F.col("total"))
-        .when(F.col("near_earliest") > F.col("latest"), 0)
-        .otherwise(F.expr(_NO_LATER_ON_THE_CLOCK))
-    )
+def _clock_corrections(days: PointIndex, limits: Sequence[int]) -> DataFrame:
+    """Move ``pairs`` one day closer where two address-days are a band's limit apart and their times interleave.
+
+    One of the two then has several times, which is rare, so only such days are searched for.
+    """
+    busy = PointIndex.build(days.table.where("earliest < latest"), days.radius_m, days.keys)
+    gap = F.abs(F.col("near_day") - F.col("day"))
+    at_limit_once = gap.isin(*limits) & F.expr("day < near_day OR earliest = latest")
+    own = F.struct("earliest", "latest", "clock")
+    other = F.expr("struct(near_earliest AS earliest, near_latest AS latest, near_clock AS clock)")
+    is_first = F.col("day") < F.col("near_day")
     return (
-        day_pairs.selectExpr("*", "near_day - day AS gap")
-        .selectExpr("*", "if(distance_band = 0 AND gap = 0, n * (n - 1) div 2, n * near_n) AS total")
-        .withColumn("sooner", sooner)
-        .selectExpr("*", f"stack(2, {band('gap')}, sooner, {band('gap + 1')}, total - sooner) AS (day_band, pairs)")
-        .where("day_band IS NOT NULL")
+        busy.search(days.table, at_limit_once, Lag("day", -limits[-1], limits[-1]))
+        .withColumn("first_day", F.when(is_first, own).otherwise(other))
+        .withColumn("second_day", F.when(is_first, other).otherwise(own))
+        .where("second_day.latest > first_day.earliest AND second_day.earliest <= first_day.latest")
+        .withColumns({"gap": gap, "sooner": F.expr(_NO_LATER_ON_THE_CLOCK)})
+        .selectExpr("*", "stack(2, gap, sooner, gap + 1, -sooner) AS (days_apart, pairs)")
     )

@@ -10,12 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.ml.classifier import Settings, concurrently, fit_weighted, predict, save_model, weighted_examples
+from blotter.ml.classifier import (
+    Settings,
+    concurrently,
+    fit_logistic,
+    fit_weighted,
+    save_model,
+    text_features,
+    weighted_examples,
+)
 from blotter.ml.evaluation import area_under_roc
 from blotter.ml.features import labelled
 from blotter.ml.splits import fold_number
 from blotter.sources.parquet import load_table
-from blotter.workspace import scratch_path
+from blotter.workspace import materialize, scratch_path
 
 
 def model_selection(
@@ -30,11 +38,13 @@ def model_selection(
     All settings share the folds, which go by id. The greatest mean area wins, and of equals the simpler model.
     """
     examples = weighted_examples(labelled(incidents).withColumn("fold", fold_number(folds)), "fold")
+    trained_on = ("features", "label", "weight", "parts", "fold")
+    hashed = {size: materialize(text_features(size).transform(examples).select(*trained_on)) for size in buckets}
 
     def held_out_area(trial: tuple[Settings, int]) -> float:
         settings, fold = trial
-        model = fit_weighted(examples.where(F.col("fold") != fold), settings)
-        return area_under_roc(predict(model, examples.where(F.col("fold") == fold)))
+        rows, is_held_out = hashed[settings.buckets], F.col("fold") == fold
+        return area_under_roc(fit_logistic(rows.where(~is_held_out), settings).transform(rows.where(is_held_out)))
 
     grid = [Settings(size, penalty) for size in buckets for penalty in penalties]
     results = concurrently(incidents.sparkSession, held_out_area, itertools.product(grid, range(folds)))
