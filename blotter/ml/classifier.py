@@ -15,7 +15,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import IllegalArgumentException
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -101,7 +101,7 @@ def fit_text_model(train: DataFrame, settings: Settings = Settings()) -> Pipelin
     return fit_weighted(weighted_examples(train), settings)
 
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+def predict(model: Model, df: DataFrame) -> DataFrame:
     """Add the ``probability`` of an arrest and the ``prediction``, which is 1 above one half and else 0."""
     scored = model.transform(df).withColumn("probability", vector_to_array("probability")[1])
     return scored.selectExpr(*map(quoted, df.columns), "probability", "double(probability > 0.5) AS prediction")

@@ -15,6 +15,7 @@ from blotter.ml.classifier import (
     concurrently,
     fit_logistic,
     fit_weighted,
+    predict,
     save_model,
     text_features,
     weighted_examples,
@@ -44,7 +45,8 @@ def model_selection(
     def held_out_area(trial: tuple[Settings, int]) -> float:
         settings, fold = trial
         rows, is_held_out = hashed[settings.buckets], F.col("fold") == fold
-        return area_under_roc(fit_logistic(rows.where(~is_held_out), settings).transform(rows.where(is_held_out)))
+        model = fit_logistic(rows.where(~is_held_out), settings)
+        return area_under_roc(predict(model, rows.where(is_held_out)))
 
     grid = [Settings(size, penalty) for size in buckets for penalty in penalties]
     results = concurrently(incidents.sparkSession, held_out_area, itertools.product(grid, range(folds)))

@@ -13,7 +13,7 @@ from blotter.schema import ddl
 from blotter.sources.csv import csv_sink, read_report
 from blotter.sources.files import require_apart
 from blotter.sources.parquet import load_tables, read_prepared, table_path
-from blotter.workspace import materialize, scratch_path
+from blotter.workspace import scratch_path
 
 # The standard report covers the year to 15 March 2019.
 CATEGORY_DATES = ("03/15/2018", "03/15/2019")
@@ -36,9 +36,8 @@ def write_category_counts(
     """Deliver the counts between two ``MM/dd/yyyy`` dates as one CSV file, and return them."""
     days = DateRange.of(start, end)
     require_apart(spark, output_path, incidents_path)
-    counts = materialize(category_counts(read_prepared(spark, incidents_path), days))
-    csv_sink(counts.toDF(*_REPORT_TYPES), output_path)
-    return counts
+    counts = category_counts(read_prepared(spark, incidents_path), days)
+    return csv_sink(counts.toDF(*_REPORT_TYPES), output_path).toDF(*counts.columns)
 
 
 def read_category_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from blotter.schema import ddl
 from blotter.sources.csv import csv_sink, read_report
 from blotter.sources.files import require_apart
 from blotter.sources.parquet import load_tables, read_prepared, table_path
-from blotter.workspace import materialize, scratch_path
+from blotter.workspace import scratch_path
 
 _REPORT_TYPES = {"X": "double", "Y": "double", "CaseNumber": "string", "CrimeTimestamp": "string"}
 
@@ -44,9 +44,8 @@ def write_range_report(
     """Deliver the report for two ``MM/dd/yyyy`` dates and ``x_min, y_min, x_max, y_max`` as CSV, and return it."""
     days, box = DateRange.of(start, end), Box.of(*bounds)
     require_apart(spark, output_path, incidents_path)
-    report = materialize(range_report(read_prepared(spark, incidents_path), days, box))
-    csv_sink(report.toDF(*_REPORT_TYPES), output_path, single_file)
-    return report
+    report = range_report(read_prepared(spark, incidents_path), days, box)
+    return csv_sink(report.toDF(*_REPORT_TYPES), output_path, single_file).toDF(*report.columns)
 
 
 def read_range_report(spark: SparkSession, path: str) -> DataFrame:

@@ -8,13 +8,18 @@ quarantine all agree on what is malformed.
 from __future__ import annotations
 
 import csv
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter import limits
 from blotter.functions.text import is_blank
 from blotter.operators.projection import quoted, with_computed
+from blotter.workspace import materialize_with_totals
+
+log = logging.getLogger(__name__)
 
 LINE = "line_text"
 
@@ -77,20 +82,21 @@ def csv_scan(spark: SparkSession, path: str, header: str | None = None) -> DataF
     return parse_records(lines, header)
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> None:
-    """Overwrite the folder ``path`` with CSV under a header, which an empty result has too.
+def csv_sink(df: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> DataFrame:
+    """Overwrite the folder ``path`` with CSV under a header, which an empty result has too, and return the rows.
 
-    For ``single_file`` the rows are still computed in parallel; only the finished ones meet in the task
-    that writes. Turn it off for results that are too large for one file.
+    For ``single_file`` the rows are computed in parallel and counted, and only then meet in the task that writes.
+    Beyond the limit for one file all tasks write, as they do without ``single_file``, each under its own header.
     """
-    (df.repartition(1) if single_file else df).write.csv(
-        path,
-        mode=mode,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    parts = df
+    if single_file:
+        df, totals = materialize_with_totals(df, rows=F.count("*"))
+        fits = totals["rows"] <= limits.single_file_rows(df.sparkSession)
+        if not fits:
+            log.warning("%s gets several files: its %d rows exceed %s", path, totals["rows"], limits.SINGLE_FILE_ROWS)
+        parts = df.repartition(1) if fits else df
+    parts.write.csv(path, mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return df
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:

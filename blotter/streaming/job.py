@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter import limits
 from blotter.schema import FEED_TYPES, ddl
 from blotter.session import overridden
 from blotter.sources.parquet import load_table
@@ -44,8 +45,12 @@ class StreamingJob(ABC):
         """What the job has delivered so far, read from its tables."""
 
     def start(self, **trigger) -> list[StreamingQuery]:
-        """Start from the saved progress with a trigger such as ``processingTime="1 minute"``."""
-        unset = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        """Start from the saved progress with a trigger such as ``processingTime="1 minute"``.
+
+        The first start fixes the number of state partitions. Unless the session sets it, it follows the cores.
+        """
+        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(limits.tasks_for_all_cores(self.spark))}
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         with overridden(self.spark, unset):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")

@@ -62,9 +62,8 @@ def test_a_split_without_a_key_divides_all_rows(spark):
 
 def test_training_on_weighted_wordings_equals_training_on_all_rows(spark, medium):
     rows = features.labelled(load_table(spark, medium.path, "incidents"))
-    plain = Pipeline(
-        stages=[features.tokenizer(), features.hasher(), LogisticRegression(maxIter=10)]
-    ).fit(features.with_text(rows))
+    stages = [features.tokenizer(), features.hasher(), LogisticRegression(maxIter=10)]
+    plain = Pipeline(stages=stages).fit(features.with_text(rows))
     ours, theirs = classifier.fit_text_model(rows).stages[-1], plain.stages[-1]
     assert ours.coefficients.toArray() == pytest.approx(theirs.coefficients.toArray(), abs=1e-6)
 
@@ -107,6 +106,12 @@ def test_without_labelled_rows_all_metrics_are_zero(spark):
     assert set(outcome.outcome_prediction(frame(spark, [(1, "THEFT", None, "Y")], WORDINGS)).metrics.first()) == {0}
 
 
+def test_model_selection_chooses_a_setting_even_if_no_incident_has_an_arrest(spark, small, tmp_path):
+    incidents = load_table(spark, small.path, "incidents").where("arrest = 'false'")
+    settings = selection.model_selection(incidents, str(tmp_path / "model"), buckets=(10, 20), penalties=(0.0,))
+    assert [row.buckets for row in settings.collect() if row.chosen] == [10]
+
+
 def test_precision_and_recall_and_their_zero_denominators(spark):
     scored = frame(spark, [(1, 1)] * 2 + [(0, 1)] + [(1, 0)] * 2 + [(0, 0)] * 3, "label double, prediction double")
     assert precision_recall(scored).first()[-2:] == (2 / 3, 1 / 2)

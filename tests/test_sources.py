@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from blotter import workspace
+from blotter import limits, workspace
 from blotter.schema import POINT_TYPE, RINGS_TYPE
-from blotter.sources.csv import csv_scan, csv_sink
+from blotter.session import overridden
+from blotter.sources.csv import csv_scan, csv_sink, read_report
 from blotter.sources.parquet import verify_schema
 from blotter.sources.shapefile import dbf, shapefile_scan, shapefile_sink
 from blotter.sources.versions import SnapshotTable
@@ -55,6 +56,14 @@ def test_malformed_records_are_dropped_whichever_columns_are_read(spark, tmp_pat
     assert records.count() == len(records.select("a").collect()) == len(CSV_RECORDS)
 
 
+@pytest.mark.parametrize(("limit", "files"), [(100, 1), (99, 4)])
+def test_a_report_too_large_for_one_task_is_written_whole_by_all(spark, tmp_path, limit, files):
+    with overridden(spark, {limits.SINGLE_FILE_ROWS: str(limit)}):
+        csv_sink(spark.range(100, numPartitions=4), str(tmp_path))
+    assert len(list(tmp_path.glob("*.csv"))) == files
+    assert_same_rows(read_report(spark, str(tmp_path), "id bigint"), [(number,) for number in range(100)])
+
+
 def test_a_report_replaces_the_last_one_and_keeps_spaces_and_quotes(spark, tmp_path):
     rows = frame(spark, [(' a "b", c ',), (" d ",)], "text string")
     csv_sink(rows.repartition(2), str(tmp_path))
