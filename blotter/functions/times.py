@@ -19,14 +19,19 @@ _CLOCK = r"(?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _iso_date(column: str) -> str:
-    return f"concat(substr({column}, 7, 4), '-', substr({column}, 1, 2), '-', substr({column}, 4, 2))"
+def _part(text: str, start: int, length: int) -> str:
+    """Part of a text that is known to be ASCII. Cutting its bytes spares a search for the characters' bounds."""
+    return f"string(substr(binary({text}), {start}, {length}))"
+
+
+def _iso_date(text: str) -> str:
+    return f"concat({_part(text, 7, 4)}, '-', {_part(text, 1, 2)}, '-', {_part(text, 4, 2)})"
 
 
 def timestamp_sql(text: str) -> str:
     """The SQL behind :func:`parse_timestamp`."""
-    hour = f"int(substr({text}, 12, 2)) % 12 + if(substr({text}, 21, 1) IN ('P', 'p'), 12, 0)"
-    iso = f"concat({_iso_date(text)}, ' ', string({hour}), substr({text}, 14, 6))"
+    hour = f"int({_part(text, 12, 2)}) % 12 + if({_part(text, 21, 1)} IN ('P', 'p'), 12, 0)"
+    iso = f"concat({_iso_date(text)}, ' ', string({hour}), {_part(text, 14, 6)})"
     return rf"CASE WHEN {text} RLIKE r'^{_DATE} {_CLOCK}\z' THEN try_cast({iso} AS TIMESTAMP_NTZ) END"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from blotter import limits
 from blotter.operators.projection import quoted, with_totals
 from blotter.workspace import materialize, materialize_with_totals
 
+log = logging.getLogger(__name__)
+
 _WORD_BYTES = 8
 
 # Finding hot keys counts only this many of the rows that would fill a task.
@@ -58,6 +61,7 @@ class Lookup:
             raise ValueError(f"unsupported join type {how!r}")
         if self.fits_broadcast:
             return _equi_join(rows, F.broadcast(self.table), keys, how, condition)
+        self._log_shuffle(keys)
         if rows.isStreaming:
             return _shuffle_join(rows, self.table, keys, how, condition, hot=None)
         share = min(1.0, _COUNTED_ROWS_PER_TASK / limits.rows_per_task(rows.sparkSession))
@@ -85,8 +89,12 @@ class Lookup:
         used = Lookup.of(lookup_join(self.table, sizes.select(*keys), keys, "left_semi"))
         if used.fits_broadcast:
             return used.join(rows, keys, how, condition)
+        used._log_shuffle(keys)
         return _shuffle_join(rows, used.table, keys, how, condition, _hot_keys(sizes, how))
 
+    def _log_shuffle(self, keys: Sequence[str]) -> None:
+        log.info("joining on %s by shuffle: %d bytes exceed %s", list(keys), self.size_bytes, limits.BROADCAST_BYTES)
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
@@ -146,6 +154,7 @@ def _hot_keys(sizes: DataFrame, how: str) -> DataFrame | None:
         .drop("_rows", "_entries", "_fair", "_tasks")
     )
     stored, totals = materialize_with_totals(hot, keys=F.count("*"))
+    log.info("splitting %d hot keys over several tasks", totals["keys"])
     return stored if totals["keys"] else None
 
 

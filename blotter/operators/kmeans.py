@@ -10,12 +10,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import limits
 from blotter.operators.joins import lookup_join, spread
-from blotter.workspace import materialize_with_totals
+from blotter.workspace import materialize, materialize_with_totals
 
 _DRAWN_NUMBERS = 100_000
 _RESTARTS = 8
@@ -29,11 +31,11 @@ def kmeans(points: DataFrame, keys: Sequence[str], k: int, tolerance: float) ->
     ``cluster`` (from 1, by rising centre), that ``centre`` and their ``squared_distance`` to it. Each point
     belongs to its nearest centre, and each centre is within ``tolerance`` of its cluster's weighted mean.
     """
-    points, shape = materialize_with_totals(points, width=F.expr("coalesce(max(size(vector)), 1)"))
+    points = materialize(points)
     centres = _starting_centres(points, keys, k)
     for _ in range(_MAX_PASSES):
         assigned = _assign(points, centres, keys)
-        moved, totals = materialize_with_totals(_moved_centres(assigned, keys, shape["width"]), shift=F.max("_shift"))
+        moved, totals = materialize_with_totals(_moved_centres(assigned, keys), shift=F.max("_shift"))
         if (totals["shift"] or 0) <= tolerance:
             return assigned.drop("_wanted")
         centres = moved.drop("_shift")
@@ -57,15 +59,14 @@ def _assign(points: DataFrame, centres: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
-def _moved_centres(assigned: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+def _moved_centres(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the cluster means as the next ``_centres`` and the greatest ``_shift`` to reach them.
 
     A centre that serves nothing restarts at a point that lies far from its own centre.
     """
-    means = ", ".join(f"sum(weight * vector[{axis}]) / sum(weight)" for axis in range(width))
-    clusters = assigned.groupBy(*keys, "_wanted", "centre").agg(
-        F.expr(f"array({means}) AS mean"), F.expr("max(struct(squared_distance, vector)) AS outlier")
-    )
+    mean = vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("weight").cast("double")))
+    outlier = F.max(F.struct("squared_distance", "vector"))
+    clusters = assigned.groupBy(*keys, "_wanted", "centre").agg(mean.alias("mean"), outlier.alias("outlier"))
     groups = clusters.groupBy(*keys, "_wanted").agg(
         F.collect_list("mean").alias("means"),
         F.expr("sort_array(collect_list(outlier), false).vector AS outliers"),

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", settings)
