@@ -161,6 +161,7 @@ def _add_streams(jobs: _Commands) -> None:
     for name, (kind, _, inputs) in _STREAMS.items():
         job = jobs.add(name, _stream, "landing", *inputs, "output", about=kind.__doc__)
         job.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or the like")
+        job.add_argument("--max-files", type=int, metavar="N", help="work off a backlog in batches of this many files")
 
 
 def _prepare(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -227,7 +228,7 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a streaming job from its saved progress, on what has landed so far or for good."""
     kind, read_landing, inputs = _STREAMS[given.job]
     further = (_STREAM_INPUTS[name](spark, getattr(given, name)) for name in inputs)
-    job = kind(read_landing(spark, given.landing), given.output, *further)
+    job = kind(read_landing(spark, given.landing, given.max_files), given.output, *further)
     if given.every:
         job.keep_up(given.every)
     else:

@@ -1,4 +1,4 @@
-"""Borders that neighbouring shapes share, found through their exactly equal vertices."""
+"""The borders of shapes: how near points are to them, and which are shared, by their exactly equal vertices."""
 
 from __future__ import annotations
 
@@ -9,11 +9,24 @@ from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.operators.batches import coordinates, list_array, point_array
+from blotter.operators.grid import BoxIndex
 from blotter.operators.joins import Lookup, lookup_join, spread
 
 # A ring that would lose or gain more than this share of its area is thinned less.
 _AREA_CHANGE = 0.25
 
+_EDGES_PER_STRETCH = 32
+
+
+def border_distances(points: DataFrame, shapes: DataFrame, reach: float) -> DataFrame:
+    """Per distinct point and shape, with the columns of both, the planar ``distance`` to the shape's nearest ring.
+
+    All pairs within ``reach`` are there, and some beyond it, whose distance may be overstated.
+    """
+    edges = BoxIndex.build(_stretches(shapes, reach)).join(points).withColumn("edge", F.explode("stretch"))
+    pairs = edges.groupBy(*points.columns, *shapes.drop("rings").columns)
+    return pairs.agg(F.min(geometry.distance_to_edge("edge")).alias("distance"))
+
 
 def shared_borders(shapes: DataFrame, key: str) -> DataFrame:
     """One row per pair of ``key`` values, ``a`` less than ``b``, whose shapes have a vertex in common.
@@ -64,6 +77,19 @@ def simplify_shapes(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     return thinned.groupBy(key).agg(F.expr("sort_array(collect_list(struct(ring_no, ring))).ring AS rings"))
 
 
+def _stretches(shapes: DataFrame, reach: float) -> DataFrame:
+    """Each outline cut into short runs of edges, with the box of the places within ``reach`` of the run."""
+    outlines = shapes.where(geometry.has_shape()).withColumn("edges", geometry.edges())
+    starts = outlines.selectExpr("*", f"explode(sequence(1, size(edges), {_EDGES_PER_STRETCH})) AS start")
+    stretches = starts.withColumn("stretch", F.slice("edges", "start", _EDGES_PER_STRETCH))
+    sides = (
+        f"array_{side}(concat(stretch.{axis}1, stretch.{axis}2)) {sign} {reach!r}D AS {axis}_{side}"
+        for side, sign in (("min", "-"), ("max", "+"))
+        for axis in "xy"
+    )
+    return stretches.selectExpr("* EXCEPT (rings, edges, start)", *sides)
+
+
 def _junctions(shapes: DataFrame) -> DataFrame:
     """The vertices from which edges lead to more than two others."""
     edges = shapes.select(F.inline(geometry.edges())).where("x1 != x2 OR y1 != y2")

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.casts import is_finite
@@ -43,6 +43,14 @@ class Box:
             raise ValueError(f"expected x_min, y_min, x_max and y_max as finite numbers, got {sides}")
         return cls(*map(float, sides))
 
+    def holds(self, x: str = "x", y: str = "y") -> Column:
+        """Whether a row's point lies in the box."""
+        return F.col(x).between(self.x_min, self.x_max) & F.col(y).between(self.y_min, self.y_max)
+
+    def grown(self, margin: float) -> Box:
+        """The box with ``margin`` added on every side."""
+        return Box(self.x_min - margin, self.y_min - margin, self.x_max + margin, self.y_max + margin)
+
 
 def require_coordinates(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Keep the rows whose two coordinates are finite numbers."""
@@ -51,7 +59,7 @@ def require_coordinates(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
 
 def bbox_filter(df: DataFrame, box: Box, x: str = "x", y: str = "y") -> DataFrame:
     """Keep the points inside ``box``."""
-    return df.where(F.col(x).between(box.x_min, box.x_max) & F.col(y).between(box.y_min, box.y_max))
+    return df.where(box.holds(x, y))
 
 
 def day_range_filter(df: DataFrame, days: DateRange, time: str = "occurred_at") -> DataFrame:

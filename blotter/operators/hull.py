@@ -26,9 +26,8 @@ def convex_hulls(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     narrow = points.select(*keys, "x", "y")
     thin = functools.partial(_keep_corners, list(keys), limits.rows_per_task(points.sparkSession))
-    corners = (
-        narrow.mapInArrow(thin, narrow.schema).groupBy(*keys).agg(F.collect_set(F.struct("x", "y")).alias("corners"))
-    )
+    thinned = narrow.mapInArrow(thin, narrow.schema)
+    corners = thinned.groupBy(*keys).agg(F.collect_set(F.struct("x", "y")).alias("corners"))
     ring = F.arrow_udf(_hull_rings, f"array<{POINT_TYPE}>")
     return corners.select(*keys, F.array(ring("corners")).alias("rings"))
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import geometry
 from blotter.functions.aggregates import sums
 from blotter.functions.sphere import on_globe
+from blotter.operators.borders import border_distances
 from blotter.operators.filters import require_coordinates
-from blotter.operators.grid import BoxIndex
-from blotter.operators.incidents import count_incidents, with_point
+from blotter.operators.incidents import count_incidents, sites, with_point
 from blotter.operators.joins import Lookup, lookup_join
 from blotter.operators.overlay import overlap_areas
 from blotter.operators.spatial_join import ShapeIndex, spatial_join
@@ -18,7 +17,6 @@ from blotter.sources.parquet import load_tables
 from blotter.workspace import materialize
 
 _TIE_DEGREES = 1e-12
-_EDGES_PER_STRETCH = 32
 
 
 def zones_of_deliveries(feed: DataFrame, zones: DataFrame) -> DataFrame:
@@ -44,9 +42,7 @@ def nearest_zone_for_unmatched(feed: DataFrame, zones: DataFrame, reach: float =
     places = ShapeIndex.build(zones.select("zone_id", "rings")).left_join(located.select("x", "y").distinct())
     uncovered = materialize(places.where("zone_id IS NULL").select("x", "y"))
 
-    edges = BoxIndex.build(_border_stretches(zones, reach)).join(uncovered).selectExpr("*", "explode(stretch) AS edge")
-    distance = F.min(geometry.distance_to_edge("edge")).alias("distance")
-    distances = edges.groupBy("x", "y", "zone_id", "zip_code").agg(distance)
+    distances = border_distances(uncovered, zones.selectExpr("zone_id", "zcta5ce10 AS zip_code", "rings"), reach)
     ranked = distances.withColumn("least_distance", F.min("distance").over(Window.partitionBy("x", "y")))
     tied = ranked.where(f"least_distance <= {reach!r}D AND distance <= least_distance + {_TIE_DEGREES}D")
     nearest = tied.groupBy("x", "y").agg(
@@ -72,6 +68,24 @@ def zone_overlaps(incidents: DataFrame, zones: DataFrame, least_area: float = 1e
     return areas.where(F.col("overlap_area") >= least_area).join(counts, ["zone_a", "zone_b"], "left").fillna(0)
 
 
+def border_incidents(incidents: DataFrame, zones: DataFrame, reach: float = 0.0003) -> DataFrame:
+    """Per stored zone code, the incidents within ``reach`` degrees of the border of any zone, and their share.
+
+    Borders follow streets, so an address placed a few metres off lands in the neighbouring zone. The share tells
+    how much of a zone's count hangs on that.
+    """
+    places = materialize(sites(incidents, "zip_code").drop("arrests"))
+    distances = border_distances(places, zones.select("rings"), reach)
+    near = distances.where(F.col("distance") <= reach).groupBy("zip_code").agg(F.sum("incidents").alias("near_border"))
+    counts = places.groupBy("zip_code").agg(*sums("incidents")).join(near, "zip_code", "left").fillna(0)
+    return counts.withColumn("share", F.col("near_border") / F.col("incidents"))
+
+
+def run_border_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored incidents within about 30 metres of a border."""
+    return border_incidents(*load_tables(spark, data_dir, "incidents", "zones"))
+
+
 def run_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlaps among all zones."""
     return zone_overlaps(*load_tables(spark, data_dir, "incidents", "zones"))
@@ -90,18 +104,3 @@ def run_spatial_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_nearest_zone_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that zone tagging loses, and where each could go."""
     return nearest_zone_for_unmatched(*load_tables(spark, data_dir, "incident_feed", "zones"))
-
-
-def _border_stretches(zones: DataFrame, reach: float) -> DataFrame:
-    """Each outline cut into short runs of edges, with the box of the places within ``reach`` of the run."""
-    outlines = zones.where(geometry.has_shape()).select(
-        "zone_id", F.col("zcta5ce10").alias("zip_code"), geometry.edges().alias("edges")
-    )
-    starts = outlines.selectExpr("*", f"explode(sequence(1, size(edges), {_EDGES_PER_STRETCH})) AS start")
-    stretches = starts.selectExpr("zone_id", "zip_code", f"slice(edges, start, {_EDGES_PER_STRETCH}) AS stretch")
-    sides = (
-        f"array_{side}(concat(stretch.{axis}1, stretch.{axis}2)) {sign} {reach!r}D AS {axis}_{side}"
-        for side, sign in (("min", "-"), ("max", "+"))
-        for axis in "xy"
-    )
-    return stretches.selectExpr("*", *sides)

@@ -9,14 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions import geometry
+from blotter.functions.aggregates import sums
 from blotter.functions.sphere import AXES
 from blotter.operators.components import connected_components
+from blotter.operators.hull import convex_hulls
 from blotter.operators.incidents import sites
 from blotter.operators.joins import lookup_join
 from blotter.operators.linkage import Closeness, small_cube
 from blotter.operators.proximity import PointIndex
 from blotter.sources.parquet import load_table
-from blotter.workspace import materialize
+from blotter.sources.shapefile import shapefile_sink
+from blotter.workspace import materialize, scratch_path
 
 _LOCATION = ("x", "y", "incidents")
 
@@ -39,6 +43,21 @@ def density_clusters(incidents: DataFrame, radius_m: float = 50, min_incidents:
     return named.selectExpr(*_LOCATION, role, "cluster.x AS cluster_x", "cluster.y AS cluster_y")
 
 
+def cluster_outlines(clustered: DataFrame) -> DataFrame:
+    """Per cluster of :func:`density_clusters`, its ``locations`` and ``incidents``, and their hull as ``rings``."""
+    name = ["cluster_x", "cluster_y"]
+    members = materialize(clustered.where("point_role != 'noise'").select(*name, *_LOCATION))
+    sizes = members.groupBy(*name).agg(F.count("*").alias("locations"), *sums("incidents"))
+    return sizes.join(convex_hulls(members, name), name).withColumn("area", F.abs(geometry.area()))
+
+
+def run_cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes of all clusters. Those that enclose an area are also exported as shapefiles."""
+    outlines = materialize(cluster_outlines(run_density_clusters(spark, data_dir)))
+    shapefile_sink(outlines.where("area > 0"), scratch_path(spark, "cluster-outlines"), single_file=False)
+    return outlines.drop("rings")
+
+
 def run_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the locations of all incidents."""
     return density_clusters(load_table(spark, data_dir, "incidents"))

@@ -50,14 +50,14 @@ def near_repeat_table(
 
     keys = ["primary_type", "sign", "scope"]
     days = PointIndex.build(_address_days(added.unionByName(subtracted), keys), distance_bands[-1], keys)
-    counted = (
+    counts, corrections = (
         _with_distance_band(pairs, distance_bands)
         .groupBy("primary_type", "distance_band", "days_apart")
         .agg(F.sum(F.col("sign") * F.col("pairs")).alias("pairs"))
         for pairs in (_pairs_by_whole_days(days, day_bands[-1]), _clock_corrections(days, day_bands))
     )
     day_band = F.coalesce(*(F.when(F.col("days_apart") <= limit, limit) for limit in day_bands)).alias("day_band")
-    table = DataFrame.union(*counted).groupBy("primary_type", "distance_band", day_band).agg(*sums("pairs"))
+    table = counts.union(corrections).groupBy("primary_type", "distance_band", day_band).agg(*sums("pairs"))
     return table.where("day_band IS NOT NULL AND pairs > 0")
 
 

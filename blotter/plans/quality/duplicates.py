@@ -11,7 +11,7 @@ from blotter.functions.text import ascii_upper, is_blank
 from blotter.functions.times import epoch_seconds
 from blotter.operators.components import sized_components
 from blotter.operators.incidents import dated
-from blotter.operators.joins import Lookup, lookup_join
+from blotter.operators.joins import Lookup, lookup_join, spread
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize
 
@@ -89,5 +89,5 @@ def _matching_ids(rows: DataFrame, keys: Sequence[str], test: str) -> DataFrame:
     """The pairs of ids with equal ``keys`` that pass ``test``, in which the second id's columns start ``other_``."""
     rivals = Lookup.of(lookup_join(rows, _contested(rows, keys), keys, "left_semi").distinct())
     others = rivals.table.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
-    pairs = rivals.join(others, keys, condition=F.expr(f"id < other_id AND {test}"))
+    pairs = rivals.join(spread(others, "other_id"), keys, condition=F.expr(f"id < other_id AND {test}"))
     return pairs.selectExpr("id AS id_a", "other_id AS id_b")

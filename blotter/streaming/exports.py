@@ -11,17 +11,19 @@ from blotter.schema import EXPORT_HEADER, PREPARED_TYPES, ddl
 from blotter.sources.csv import LINE, parse_records, same_field_order
 from blotter.sources.parquet import load_tables
 from blotter.sources.replay import replay_exports_in_waves
-from blotter.streaming.job import REPLAY_WAVES, StreamingJob
+from blotter.streaming.job import REPLAY_WAVES, StreamingJob, landing_reader
 from blotter.streaming.tables import BatchTable
 from blotter.workspace import scratch_path
 
 
-def export_stream(spark: SparkSession, landing_path: str, header: str = EXPORT_HEADER) -> DataFrame:
+def export_stream(
+    spark: SparkSession, landing_path: str, max_files: int | None = None, header: str = EXPORT_HEADER
+) -> DataFrame:
     """The well-formed records of the CSV files that land under a folder, every field as text.
 
     A file that lists the fields in another order than ``header`` stops the stream.
     """
-    lines = spark.readStream.schema(f"{LINE} string").text(landing_path, recursiveFileLookup=True)
+    lines = landing_reader(spark, f"{LINE} string", max_files).text(landing_path)
     return parse_records(lines.where(same_field_order(header)), header)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from blotter import limits
 from blotter.schema import FEED_TYPES, ddl
@@ -72,9 +72,15 @@ class StreamingJob(ABC):
         return self.result()
 
 
-def feed_stream(spark: SparkSession, landing_path: str) -> DataFrame:
+def landing_reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
+    """A reader of landing files. ``max_files`` cuts a backlog into batches, oldest files first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
+def feed_stream(spark: SparkSession, landing_path: str, max_files: int | None = None) -> DataFrame:
     """The deliveries in the Parquet files that land under a folder."""
-    return spark.readStream.schema(ddl(FEED_TYPES)).parquet(landing_path, recursiveFileLookup=True)
+    return landing_reader(spark, ddl(FEED_TYPES), max_files).parquet(landing_path)
 
 
 def archived_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Waves]:

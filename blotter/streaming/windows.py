@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,6 +16,9 @@ from blotter.streaming.job import StreamingJob, archived_feed
 from blotter.streaming.tables import BatchTable, TotalsTable
 from blotter.workspace import scratch_path
 
+# Spark's first watermark is the start of 1970. Times are moved on by this much, so that none lies before it.
+_SHIFT_SECONDS = dt.date(1970, 1, 1).toordinal() * SECONDS_PER_DAY
+
 
 class CategoryWindows(StreamingJob):
     """Counts distinct incidents per type in windows that start at every midnight.
@@ -41,7 +46,7 @@ class CategoryWindows(StreamingJob):
         rejected = judged.where("reason IS NOT NULL").drop("occurred_at")
 
         # Watermarks need an instant, so the wall clock is read as if it were UTC.
-        instant = F.timestamp_seconds(epoch_seconds("occurred_at")).alias("instant")
+        instant = F.timestamp_seconds(epoch_seconds("occurred_at") + _SHIFT_SECONDS).alias("instant")
         punctual = judged.where("reason IS NULL").select("row_id", "received_at", "id", "primary_type", instant)
         watermarked = punctual.withWatermark("instant", f"{self._late_days} days 1 second")
         incidents = first_per_key(watermarked, ["id", "primary_type", "instant"])
@@ -56,7 +61,7 @@ class CategoryWindows(StreamingJob):
 
     def _count(self, incidents: DataFrame, batch: int) -> None:
         """Count a batch's new incidents per day, and add each day to the windows that hold it."""
-        day = F.floor(F.unix_seconds("instant") / SECONDS_PER_DAY).cast("int")
+        day = F.floor((F.unix_seconds("instant") - _SHIFT_SECONDS) / SECONDS_PER_DAY).cast("int")
         daily = incidents.groupBy(day.alias("day"), "primary_type").count()
         windows = daily.withColumn("start", F.explode(F.sequence(F.col("day") - self._window_days + 1, "day")))
         terms = windows.select(F.date_from_unix_date("start").alias("window_start"), "primary_type", "count")

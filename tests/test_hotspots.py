@@ -7,10 +7,13 @@ import random
 import numpy as np
 import pytest
 
+from blotter.operators.filters import Box
 from blotter.plans.hotspots import clusters, outbreaks, patrol, risk
 from blotter.plans.hotspots.emerging import hotspot_trends
+from blotter.plans.hotspots.interventions import intervention_effect
 from blotter.plans.hotspots.near_repeats import near_repeat_ratios
 from blotter.sources.parquet import load_table
+from blotter.statements import statement
 from tests.support import plain_geometry as plain
 from tests.support.tables import assert_same_rows, frame, grouped
 
@@ -146,3 +149,29 @@ def test_a_trend_is_found_in_one_growing_cell_but_not_in_growth_everywhere(spark
 
     assert trends(lambda cell, year: (5 + year, 10, 15 - year)[cell]) == ["rising", "steady", "falling"]
     assert trends(lambda cell, year: (1 + cell) * (5 + year)) == ["steady"] * 3
+
+
+def test_cluster_outlines_equal_brute_force(spark, awkward):
+    def hull_of(rows):
+        return plain.convex_hull([row[:2] for row in rows])
+
+    members = [row for row in awkward.query(statement("density_clusters")) if row[3] != "noise"]
+    expected = [
+        (*name, len(rows), sum(row[2] for row in rows), abs(plain.area([hull_of(rows)])))
+        for name, rows in grouped(members, lambda row: row[4:]).items()
+    ]
+    assert any(row[-1] > 0 for row in expected)
+    assert_same_rows(clusters.run_cluster_outlines(spark, awkward.path), expected)
+
+
+def test_incidents_that_move_from_a_box_to_its_buffer_show_as_displacement(spark):
+    yearly_counts = {0.5: (100, 120), 1.005: (50, 180), 5.0: (1000, 2000)}
+    rows = [
+        (x, 0.5, dt.datetime(year, 6, 1), "THEFT")
+        for x, counts in yearly_counts.items()
+        for year, count in zip((2017, 2018), counts)
+        for _ in range(count)
+    ]
+    incidents = frame(spark, rows, f"{EVENTS}, primary_type string")
+    box, buffer = intervention_effect(incidents, Box(0, 0, 1, 1), "01/01/2018").sort("place").collect()
+    assert (box.effect, buffer.effect) == (-80, 80) and box.z_score < -1.96 < 1.96 < buffer.z_score

@@ -1,5 +1,6 @@
 """Streaming jobs across stops, replayed batches and other batch boundaries."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -114,3 +115,14 @@ def test_the_window_counts_forget_incidents_that_can_no_longer_be_repeated(spark
     counts = CategoryWindows(feed_stream(spark, waves.landing), str(tmp_path)).replay(waves)
     counted = sum(row["count"] for row in counts.collect()) / 7
     assert 0 < spark.read.format("statestore").load(str(tmp_path / "checkpoints" / "counts")).count() < counted / 2
+
+
+def test_a_backlog_from_before_1970_is_counted_in_batches_of_the_given_size(spark, tmp_path):
+    for day in (1, 2):
+        delivery = (day, dt.datetime(1965, 3, day, 12), day, f"03/0{day}/1965 09:00:00 AM")
+        rows = frame(spark, [delivery], "row_id bigint, received_at timestamp_ntz, id bigint, date_text string")
+        rows.repartition(1).write.parquet(str(tmp_path / "landing"), mode="append")
+    job = CategoryWindows(feed_stream(spark, str(tmp_path / "landing"), max_files=1), str(tmp_path / "job"), 1)
+    job.catch_up()
+    assert len(list(tmp_path.glob("job/counts/batch=*"))) == 2
+    assert_same_rows(job.result(), [(dt.date(1965, 3, day), None, 1) for day in (1, 2)])
