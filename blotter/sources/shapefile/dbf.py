@@ -167,6 +167,7 @@ def _cell_texts(cells: np.ndarray, encoding: str) -> pa.StringArray:
     raw = np.ascontiguousarray(cells).view(f"S{cells.shape[1]}").ravel()
     is_foreign = cells.max(axis=1) > 127
     decoded = pa.array([cell.decode(encoding, "replace") for cell in raw[is_foreign].tolist()], pa.string())
-    texts = pc.replace_with_mask(pa.array(raw, pa.binary(), mask=is_foreign).cast(pa.string()), is_foreign, decoded)
-    trimmed = pc.ascii_rtrim(texts, " ")
+    plain = pa.array(raw, pa.binary(raw.itemsize), mask=is_foreign).cast(pa.string())
+    # Some writers pad with null bytes instead of spaces.
+    trimmed = pc.ascii_rtrim(pc.ascii_rtrim(pc.replace_with_mask(plain, is_foreign, decoded), "\0"), " ")
     return pc.if_else(pc.equal(trimmed, ""), None, trimmed)

@@ -156,6 +156,13 @@ def test_a_large_export_is_split_into_bounded_sets(spark, tmp_path):
     assert sorted(int(record.id) for files in sets for record in plain.records(files)) == list(range(5000))
 
 
+def test_a_range_with_tens_of_megabytes_of_text_comes_back_whole(spark, tmp_path):
+    text = "lpad(string(id), 240, if(id % 1000 = 0, 'é' || repeat('x', 240), 'x')) AS text"
+    rows = spark.range(100_000).selectExpr("named_struct('x', 1D, 'y', 2D) AS point", text)
+    stored = shapefile_scan(spark, shapefile_sink(rows, str(tmp_path)))
+    assert_same_rows(stored.select("text"), rows.select("text").collect())
+
+
 def test_an_export_supersedes_the_last_and_a_failed_one_publishes_nothing(spark, tmp_path):
     points = spark.range(0, 8, numPartitions=4).selectExpr("named_struct('x', 0D, 'y', 0D) AS point", "id")
     shapefile_sink(points, str(tmp_path))
