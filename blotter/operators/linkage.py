@@ -75,20 +75,26 @@ class Closeness:
     def _hub_links(self, packed: DataFrame) -> DataFrame:
         """The links between crowded cubes. Their outermost points find nearly all; a full search decides the rest."""
         index = PointIndex.build(packed, self.radius_m, self.keys)
-        packed = index.table
+        cubes = materialize(self._cubes(index.table))
+        found = materialize(_as_links(self._search(index, cubes.selectExpr("inline(outermost)"))).distinct())
+        decided = found.selectExpr("least(a, b) AS node", "greatest(a, b) AS near_node")
+        doubtful = self._cubes_in_reach(cubes).join(decided, ["node", "near_node"], "left_anti")
+        return found.union(self._confirmed(doubtful, index.table))
+
+    def _cubes(self, packed: DataFrame) -> DataFrame:
+        """Per cube, the extent of its points in space and time, and its ``outermost`` point in each direction."""
         times = {"first": F.min, "last": F.max} if self.seconds else {}
         outermost = [pick(F.struct(*packed.columns), by) for by in (*AXES, *times) for pick in (F.min_by, F.max_by)]
         extents = [*box_corners(), *(pick(name).alias(name) for name, pick in times.items())]
-        cubes = materialize(packed.groupBy("cube").agg(F.array(*outermost).alias("outermost"), *extents))
-        found = materialize(_as_links(self._search(index, cubes.selectExpr("inline(outermost)"))).distinct())
+        return packed.groupBy("cube").agg(F.array(*outermost).alias("outermost"), *extents)
 
-        # Any point of a cube is within three radii of any point of a cube that it is linked to.
-        any_point = [f"outermost[0].{name} AS {name}" for name in packed.columns if name not in cubes.columns]
+    def _cubes_in_reach(self, cubes: DataFrame) -> DataFrame:
+        """The pairs of cubes whose extents are close. Any points of two such cubes are within three radii."""
+        fields = cubes.schema["outermost"].dataType.elementType.names
+        any_point = [f"outermost[0].{name} AS {name}" for name in fields if name not in cubes.columns]
         boxes = cubes.selectExpr("*", *any_point).drop("outermost")
         in_reach = f"node < near_node AND {within_sql(self.radius_m, BOX, NEAR_BOX)}"
-        possible = self._search(PointIndex.build(boxes, 3 * self.radius_m, self.keys), boxes, in_reach)
-        decided = found.selectExpr("least(a, b) AS node", "greatest(a, b) AS near_node")
-        return found.union(self._confirmed(possible.join(decided, ["node", "near_node"], "left_anti"), packed))
+        return self._search(PointIndex.build(boxes, 3 * self.radius_m, self.keys), boxes, in_reach)
 
     def _confirmed(self, doubtful: DataFrame, packed: DataFrame) -> DataFrame:
         """Per pair of cubes, search among the points that face the other cube, each until its first partner."""

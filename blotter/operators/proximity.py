@@ -133,8 +133,7 @@ def _in_tiles_within(points: DataFrame, reach: float, side: float) -> DataFrame:
 
 
 def _on_all_faces(points: DataFrame) -> DataFrame:
-    views = (("sx", "sy", "sz"), ("sy", "sx", "sz"), ("sz", "sx", "sy"))
-    faces = (
-        f"named_struct('_face', {n}, '_height', abs({up}), '_u', {u}, '_v', {v})" for n, (up, u, v) in enumerate(views)
-    )
+    """One row per point and ``_face``, with its ``_height`` towards that face and its place ``_u``, ``_v`` on it."""
+    face = "named_struct('_face', {}, '_height', abs({}), '_u', {}, '_v', {})"
+    faces = (face.format(0, "sx", "sy", "sz"), face.format(1, "sy", "sx", "sz"), face.format(2, "sz", "sx", "sy"))
     return points.selectExpr("*", f"inline(array({', '.join(faces)}))")

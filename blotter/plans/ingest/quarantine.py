@@ -34,12 +34,10 @@ def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:
     ``outcome=accepted`` holds records split into text fields. ``outcome=quarantined`` holds the other lines
     unchanged, each with its reason.
     """
-    routed = with_rejection_reason(split_export_lines(lines)).withColumns(
-        {
-            LINE: F.expr(f"if(reason IS NULL, NULL, {LINE})"),
-            "outcome": F.expr("if(reason IS NULL, 'accepted', 'quarantined')"),
-        }
-    )
+    is_bad = F.col("reason").isNotNull()
+    outcome = F.when(is_bad, "quarantined").otherwise("accepted")
+    judged = with_rejection_reason(split_export_lines(lines))
+    routed = judged.withColumns({LINE: F.when(is_bad, F.col(LINE)), "outcome": outcome})
     stored = create_table(routed, output_path, ["outcome"]).where("outcome = 'quarantined'")
     return stored.select(*lines.drop(LINE).columns, "reason", LINE)
 

@@ -74,7 +74,11 @@ def _per_run_length(df: DataFrame) -> DataFrame:
 
 
 def _covering_runs(requests: DataFrame) -> DataFrame:
-    """Per request, the runs that lie inside its range while the next longer run around them doesn't."""
+    """Per request, the runs that lie inside its range while the next longer run around them doesn't.
+
+    Of the runs of ``2**bits`` days, those numbered ``low`` to ``high`` lie inside. Except at the longest length,
+    only a few at either end can qualify.
+    """
     whole_runs = _per_run_length(requests.where("start_on <= end_on")).selectExpr(
         "request_id",
         "bits",

@@ -29,14 +29,6 @@ _SLOWEST_GROWTH, _FASTEST_GROWTH = 0.8, 1.25
 _OVERALL_SEASON_WEIGHT = 10_000
 _EVEN_SEASON_WEIGHT = 600
 
-# The parts of a forecast, over a zone's sums and those of all zones.
-_USUAL_LEVEL = "coalesce(try_divide(all_latest * weighted, all_weighted), 0)"
-_OWN_DRIFT = "greatest(0, 1 - try_divide(2 * usual, pow(latest - usual, 2))) * (latest - usual)"
-_PAST_GROWTH = f"coalesce(pow(try_divide(all_latest, all_earlier), 1 / {_GROWTH_YEARS}), 1)"
-_GROWTH = f"if({_PAST_GROWTH} BETWEEN {_SLOWEST_GROWTH} AND {_FASTEST_GROWTH}, {_PAST_GROWTH}, 1)"
-_OVERALL_SHARE = f"(all_seasons[season] + {_EVEN_SEASON_WEIGHT} / 12) / (all_ever + {_EVEN_SEASON_WEIGHT})"
-_OWN_SHARE = f"(seasons[season] + {_OVERALL_SEASON_WEIGHT} * {_OVERALL_SHARE}) / (ever + {_OVERALL_SEASON_WEIGHT})"
-
 
 def zone_forecast(incidents: DataFrame, year: int) -> DataFrame:
     """Twelve rows per zone with incidents before ``year``, learnt from those alone.
@@ -45,17 +37,15 @@ def zone_forecast(incidents: DataFrame, year: int) -> DataFrame:
     """
     zones = materialize(_histories(incidents, year))
     overall = {f"all_{name}": F.sum(name) for name in ("ever", "latest", "earlier", "weighted")}
-    overall["all_seasons"] = F.array(*(F.expr(f"sum(seasons[{season}])") for season in range(12)))
-    months = with_totals(zones, zones, **overall).selectExpr(
-        "*", f"{_USUAL_LEVEL} AS usual", "explode(sequence(0, 11)) AS season"
-    )
-    february_length = f"if(season = 1, {28 + isleap(year)} / 28.25D, 1)"
-    return months.selectExpr(
+    overall["all_seasons"] = F.array(*(F.sum(F.col("seasons")[month]) for month in range(12)))
+    season = F.col("season")
+    months = with_totals(zones, zones, **overall).withColumn("season", F.explode(F.lit(list(range(12)))))
+    return months.select(
         "zip_code",
-        f"make_date({int(year)}, season + 1, 1) AS month_start",
-        f"(usual + {_OWN_DRIFT}) * {_GROWTH} * {_OWN_SHARE} * {february_length} AS forecast",
-        "actual[season] AS actual",
-        "year_before[season] AS year_before",
+        F.make_date(F.lit(year), season + 1, F.lit(1)).alias("month_start"),
+        (_level() * _growth() * _share_of_year(year)).alias("forecast"),
+        F.col("actual")[season].alias("actual"),
+        F.col("year_before")[season].alias("year_before"),
     )
 
 
@@ -64,6 +54,27 @@ def run_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_forecast(load_table(spark, data_dir, "incidents"), 2020)
 
 
+def _level() -> Column:
+    """A zone's usual part of the latest year's incidents, plus as much of its own drift as exceeds chance."""
+    usual = F.zeroifnull(F.try_divide(F.col("all_latest") * F.col("weighted"), "all_weighted"))
+    drift = F.col("latest") - usual
+    return usual + drift * F.greatest(F.lit(0), 1 - F.try_divide(2 * usual, drift**2))
+
+
+def _growth() -> Column:
+    """The yearly growth of all zones, or 1 where it is unknown or not to be believed."""
+    past = F.try_divide("all_latest", "all_earlier") ** (1 / _GROWTH_YEARS)
+    return F.when(past.between(_SLOWEST_GROWTH, _FASTEST_GROWTH), past).otherwise(1)
+
+
+def _share_of_year(year: int) -> Column:
+    """A month's share of its zone's incidents, with February scaled to its length in ``year``."""
+    season = F.col("season")
+    overall = (F.col("all_seasons")[season] + _EVEN_SEASON_WEIGHT / 12) / (F.col("all_ever") + _EVEN_SEASON_WEIGHT)
+    own = (F.col("seasons")[season] + _OVERALL_SEASON_WEIGHT * overall) / (F.col("ever") + _OVERALL_SEASON_WEIGHT)
+    return own * F.when(season == 1, (28 + isleap(year)) / 28.25).otherwise(1)
+
+
 def _histories(incidents: DataFrame, year: int) -> DataFrame:
     """One row of sums per zone with incidents before ``year``. The year before it has ``age`` 0."""
     months = monthly_counts(incidents).selectExpr("*", "month % 12 AS season", f"{int(year) - 1} - month div 12 AS age")

@@ -50,16 +50,14 @@ class ArrestFollowups(StreamingJob):
         return {"followups": rows.toDF(*self._TYPES).writeStream.outputMode("update").foreachBatch(self.table.write)}
 
     def result(self) -> DataFrame:
+        """Every incident that opened without an arrest, with its follow-up and its ``status``."""
         ids = self.table.read()
         waits = with_totals(ids.where("opened_as = 'false'"), ids, now=F.max("last_seen_at"))
-        limited = waits.selectExpr("*", f"opened_at + INTERVAL {self._days} DAYS AS deadline")
-        return limited.selectExpr("*", "arrest_seen_at <= deadline AS in_time").selectExpr(
-            "id",
-            "opened_at",
-            "if(in_time, arrest_row_id, NULL) AS arrest_row_id",
-            "if(in_time, arrest_seen_at, NULL) AS arrest_seen_at",
-            "CASE WHEN in_time THEN 'arrested' WHEN now > deadline THEN 'expired' ELSE 'open' END AS status",
-        )
+        deadline = F.col("opened_at") + F.expr(f"INTERVAL {self._days} DAYS")
+        in_time = F.col("arrest_seen_at") <= deadline
+        follow_up = (F.when(in_time, F.col(name)).alias(name) for name in ("arrest_row_id", "arrest_seen_at"))
+        status = F.when(in_time, "arrested").when(F.col("now") > deadline, "expired").otherwise("open")
+        return waits.select("id", "opened_at", *follow_up, status.alias("status"))
 
 
 class ArrestScores(StreamingJob):
