@@ -7,12 +7,14 @@ far-away points with whole towns, the cubes are first split and pruned until the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import limits
 from blotter.functions.sphere import AXES, EARTH_RADIUS_M, great_circle_m, space_coordinates
-from blotter.operators.joins import Lookup, lookup_join, spread
+from blotter.operators.joins import Lookup, spread
 from blotter.operators.proximity import BOX, POINT, as_partner, box_corners, gap_squared_sql, with_cells_in_reach
 from blotter.workspace import materialize, materialize_with_totals
 
@@ -25,7 +27,9 @@ _CUBE = ("_level", "_sx", "_sy", "_sz")
 
 # Bounds are widened by a millimetre, so rounding can't lose a neighbour.
 _SLACK_M = 0.001
-_COMPARISONS_PER_CUBE = 256
+
+# Candidates per cube: above the first number a cube is split, and above the second the reach is tightened.
+_COMPARISONS_PER_CUBE, _PAIRS_WORTH_SORTING = 256, 24
 
 
 def nearest_neighbours(points: DataFrame, candidates: DataFrame, count: int, candidate_id: str) -> DataFrame:
@@ -41,10 +45,12 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, count: int, can
     cubes = Lookup.of(members.groupBy(*_CUBE).agg(F.count("*").alias("_members"), *box_corners()))
 
     located = _with_shifted_coordinates(points)
-    frontier = _narrowed(_first_frontier(located, cubes, count), cubes, count)
+    frontier, pairs_per_cube = _narrowed(_first_frontier(located, cubes, count), cubes, count)
     needed = members.join(frontier.select(*_CUBE).distinct(), list(_CUBE), "left_semi")
-    in_reach = F.expr(f"{gap_squared_sql()} <= _reach * _reach")
-    close = lookup_join(frontier, as_partner(needed, _CUBE), _CUBE, condition=in_reach)
+    partners = Lookup.of(as_partner(needed, _CUBE))
+    if pairs_per_cube > _PAIRS_WORTH_SORTING:
+        frontier = materialize(_tightened(frontier, partners, count, candidate_id))
+    close = _partners_in_reach(frontier, partners)
 
     partner_columns = [f"near_{name}" for name in candidates.columns]
     distance = great_circle_m("x", "y", "near_x", "near_y")
@@ -83,19 +89,40 @@ def _first_frontier(points: DataFrame, cubes: Lookup, count: int) -> DataFrame:
     return _occupied_in_reach(with_cells_in_reach(levelled, AXES, "_reach", _SIDE), cubes)
 
 
-def _narrowed(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
-    """Split crowded cubes, tightening each point's reach, until little work is left and no cube is huge."""
+def _narrowed(frontier: DataFrame, cubes: Lookup, count: int) -> tuple[DataFrame, float]:
+    """Split crowded cubes, tightening each point's reach, until little work is left and no cube is huge.
+
+    The mean number of candidates in the remaining cubes is returned too.
+    """
     task_rows = limits.rows_per_task(frontier.sparkSession)
     crowded = F.expr(f"_members > {_COMPARISONS_PER_CUBE} AND _level >= {_FINEST + _LEVELS_PER_SPLIT}")
     work = F.when(crowded, F.col("_members"))
+    figures = {"cubes": F.count("*"), "mean": F.avg("_members"), "work": F.sum(work), "most": F.max(work)}
     while True:
-        frontier, totals = materialize_with_totals(frontier, cubes=F.count("*"), work=F.sum(work), most=F.max(work))
+        frontier, totals = materialize_with_totals(frontier, **figures)
         allowance = max(task_rows, _COMPARISONS_PER_CUBE * totals["cubes"])
         if totals["work"] is None or (totals["work"] <= allowance and totals["most"] <= task_rows):
-            return frontier
+            return frontier, totals["mean"] or 0
         frontier = frontier.where(~crowded).unionByName(_split(frontier.where(crowded), cubes, count))
 
 
+def _partners_in_reach(frontier: DataFrame, partners: Lookup) -> DataFrame:
+    return partners.join(frontier, _CUBE, condition=F.expr(f"{gap_squared_sql()} <= _reach * _reach"))
+
+
+def _tightened(frontier: DataFrame, partners: Lookup, count: int, candidate_id: str) -> DataFrame:
+    """Shrink each point's reach to a handful of candidates by an aggregate, which costs far less than sorting all.
+
+    The candidates are dealt into ``count`` lots. A reach that includes the nearest of every lot holds enough of them.
+    """
+    lot, gap = F.pmod(F.xxhash64(f"near_{candidate_id}"), F.lit(count)), F.expr(gap_squared_sql())
+    nearest_of_lots = (F.min(F.when(lot == number, gap).otherwise(math.inf)) for number in range(count))
+    bound = F.sqrt(F.array_max(F.array(*nearest_of_lots))) + _SLACK_M
+    bounds = _partners_in_reach(frontier, partners).groupBy("x", "y").agg(bound.alias("_bound"))
+    bounded = frontier.join(bounds, ["x", "y"]).withColumn("_reach", F.least("_reach", "_bound"))
+    return bounded.where(_CUBE_IN_REACH).drop("_bound")
+
+
 def _split(frontier: DataFrame, cubes: Lookup, count: int) -> DataFrame:
     """Replace each cube by the smaller ones inside it that remain in reach."""
     fan = 2**_LEVELS_PER_SPLIT

@@ -78,7 +78,7 @@ def _with_core_flag(places: PointIndex, min_incidents: int) -> DataFrame:
 
 def _with_cluster(cores: DataFrame, radius_m: float) -> DataFrame:
     """Add ``cluster``, the least core location that each core location is connected to."""
-    components = connected_components(Closeness(radius_m).links(cores.select("node", *AXES)))
-    members = lookup_join(cores, components, ["node"])
+    between_cubes = Closeness(radius_m).links(cores.select("node", *AXES)).distinct()
+    members = lookup_join(cores, connected_components(between_cubes), ["node"])
     names = members.groupBy("component").agg(F.expr("min(struct(x, y)) AS cluster"))
     return lookup_join(members, names, ["component"]).drop("component")

@@ -2,11 +2,13 @@
 
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import nearest
 from blotter.operators.components import connected_components
 from blotter.operators.hull import convex_hulls
 from blotter.operators.joins import Lookup, has_hot_key, lookup_join
@@ -163,6 +165,24 @@ def test_nearest_neighbours_are_exact_however_far_away(spark, as_if_huge, availa
     assert_same_rows(found.select("x", "y", "nearness", "near_n", "distance_m"), expected)
 
 
+@pytest.mark.parametrize("count", [1, 5])
+def test_tightening_the_reach_among_clustered_candidates_loses_no_neighbour(spark, count):
+    draw = random.Random(9)
+    candidates = [(number, number % 3 / 10 + draw.random() / 500, draw.random() / 500) for number in range(600)]
+    points = [(draw.uniform(-0.1, 0.3), draw.uniform(-0.1, 0.1)) for _ in range(60)]
+    tables = frame(spark, points, "x double, y double"), frame(spark, candidates, "id bigint, x double, y double")
+    with mock.patch.object(nearest, "_tightened", wraps=nearest._tightened) as tightened:
+        found = nearest_neighbours(*tables, count, "id")
+
+    tightened.assert_called_once()
+    expected = [
+        (*point, place, candidate[0])
+        for point in points
+        for place, candidate in enumerate(sorted(candidates, key=lambda row: plain.metres(point, row[1:]))[:count], 1)
+    ]
+    assert_same_rows(found.select("x", "y", "nearness", "near_id"), expected)
+
+
 def test_convex_hulls_of_clouds_lines_and_single_points(spark, any_size):
     draw = random.Random(6)
     groups = {
