@@ -8,9 +8,10 @@ aggregate over the cell-days that had incidents.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sums
@@ -27,7 +28,8 @@ _LAGS = ((1, 7), (8, 28))
 _REACHES = {"own": 1, "around": 8}
 _TRIGGERS = [(reach, first, last) for reach in _REACHES for first, last in _LAGS]
 _BACKGROUNDS = ("usual_anywhere", "usual_own", "usual_around")
-_TERMS = [*_BACKGROUNDS, *(f"{reach}_{first}" for reach, first, _ in _TRIGGERS)]
+_EXCITEMENTS = tuple(f"{reach}_{first}" for reach, first, _ in _TRIGGERS)
+_TERMS = _BACKGROUNDS + _EXCITEMENTS
 
 _CELL = ["cell_x", "cell_y"]
 _MAX_STEPS = 50
@@ -53,17 +55,17 @@ def self_exciting_forecast(
         *_CELL, "day", "if(is_own, incidents, 0) AS own", "if(is_own, 0, incidents) AS around"
     )
     outlook, size = materialize_with_totals(_next_week(felt, start, days), cells=F.count("*"))
-    even_level = (history["total"] or 0) / max(size["cells"], 1) / days
-    weights = _fit(materialize(_occupied_days(felt, even_level, days)), history["total"] or 0)
+    total = history["total"] or 0
+    even_level = total / max(size["cells"], 1) / days
+    weights = _fit(materialize(_occupied_days(felt, even_level, days)), total)
 
-    terms = [f"{float(weight)!r}D * {term}" for weight, term in zip(weights, _TERMS)]
-    risks = outlook.withColumn("usual_anywhere", F.lit(HORIZON_DAYS * even_level)).selectExpr(
+    risks = outlook.withColumn("usual_anywhere", F.lit(HORIZON_DAYS * even_level)).select(
         *_CELL,
-        f"date_from_unix_date({start}) AS week_start",
-        f"{' + '.join(terms[: len(_BACKGROUNDS)])} AS background",
-        f"{' + '.join(terms[len(_BACKGROUNDS) :])} AS triggered",
+        F.date_from_unix_date(F.lit(start)).alias("week_start"),
+        _weighted_sum(weights, _BACKGROUNDS).alias("background"),
+        _weighted_sum(weights, _EXCITEMENTS).alias("triggered"),
     )
-    expected = risks.selectExpr("*", "background + triggered AS expected")
+    expected = risks.withColumn("expected", F.col("background") + F.col("triggered"))
     return WHOLE_TABLE.with_running_totals(expected, [F.desc("expected"), *_CELL], risk_rank=F.lit(1))
 
 
@@ -72,6 +74,11 @@ def run_self_exciting_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return self_exciting_forecast(load_table(spark, data_dir, "incidents"))
 
 
+def _weighted_sum(weights: np.ndarray, terms: Sequence[str]) -> Column:
+    """The part of the model's rate that comes from ``terms``."""
+    return sum(float(weight) * F.col(term) for weight, term in zip(weights, _TERMS) if term in terms)
+
+
 def _occupied_days(felt: DataFrame, even_level: float, days: int) -> DataFrame:
     """The model's terms on each cell-day with ``own`` incidents, which are left out of the cell's usual level.
 
@@ -116,8 +123,7 @@ def _fit(occupied: DataFrame, total: int) -> np.ndarray:
 
 def _likelihood_outline(occupied: DataFrame, weights: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
     """The slope and the curvature of the log likelihood per incident at ``weights``, from one aggregate."""
-    rate = " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(weights, _TERMS))
-    rated = occupied.withColumn("rate", F.expr(rate))
+    rated = occupied.withColumn("rate", _weighted_sum(weights, _TERMS))
     shares = rated.selectExpr("own", *(f"{term} / rate AS {term}" for term in _TERMS))
     slopes = ", ".join(f"sum(own * {term})" for term in _TERMS)
     curvatures = ", ".join(f"sum(own * {min(a, b)} * {max(a, b)})" for a in _TERMS for b in _TERMS)

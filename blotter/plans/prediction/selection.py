@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 
 import pyarrow as pa
@@ -55,18 +55,23 @@ def model_selection(
     save_model(fit_weighted(examples, best), model_path)
 
     rows = examples.agg(F.expr("coalesce(sum(weight), 0)")).first()[0]
-    summary = {
-        "buckets": pa.array([settings.buckets for settings in grid], pa.int32()),
-        "penalty": [float(settings.penalty) for settings in grid],
-        "labelled": [rows] * len(grid),
-        "mean_auc": [fmean(values) for values in areas.values()],
-        "min_auc": [min(values) for values in areas.values()],
-        "max_auc": [max(values) for values in areas.values()],
-        "chosen": [settings == best for settings in grid],
-    }
-    return incidents.sparkSession.createDataFrame(pa.table(summary))
+    return incidents.sparkSession.createDataFrame(_comparison(areas, best, rows))
 
 
 def run_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare nine settings on the stored incidents."""
     return model_selection(load_table(spark, data_dir, "incidents"), scratch_path(spark, "model"))
+
+
+def _comparison(areas: Mapping[Settings, Sequence[float]], best: Settings, rows: int) -> pa.Table:
+    return pa.table(
+        {
+            "buckets": pa.array([settings.buckets for settings in areas], pa.int32()),
+            "penalty": [float(settings.penalty) for settings in areas],
+            "labelled": [rows] * len(areas),
+            "mean_auc": [fmean(values) for values in areas.values()],
+            "min_auc": [min(values) for values in areas.values()],
+            "max_auc": [max(values) for values in areas.values()],
+            "chosen": [settings == best for settings in areas],
+        }
+    )

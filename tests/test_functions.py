@@ -73,9 +73,8 @@ def test_time_text_is_read_strictly(spark, any_ansi_mode):
 def test_times_that_daylight_saving_skips_are_written_and_counted_unchanged(spark):
     texts = ["03/11/2018 02:30:00 AM", "01/01/0001 12:00:00 AM", "07/04/2019 12:05:09 PM"]
     timed = frame(spark, [(text,) for text in texts], "text string").withColumn("at", times.parse_timestamp("text"))
-    for text, at, written, seconds in timed.select(
-        "*", times.format_timestamp("at"), times.epoch_seconds("at")
-    ).collect():
+    converted = timed.select("*", times.format_timestamp("at"), times.epoch_seconds("at"))
+    for text, at, written, seconds in converted.collect():
         assert (written, seconds) == (text, (at - dt.datetime(1970, 1, 1)).total_seconds())
 
 
@@ -140,9 +139,8 @@ def test_edges_and_vertices_are_covered_but_the_inside_of_a_hole_is_not(spark):
 
 def test_shapes_are_measured_with_holes_subtracted(spark):
     shapes = frame(spark, [(FRAMED_SQUARE,), (None,), ([],)], RINGS)
-    measures = shapes.select(
-        geometry.area(), geometry.ring_count(), geometry.vertex_count(), sphere.area_km2() > 0
-    ).collect()
+    columns = (geometry.area(), geometry.ring_count(), geometry.vertex_count(), sphere.area_km2() > 0)
+    measures = shapes.select(*columns).collect()
     assert list(map(tuple, measures)) == [(15.0, 2, 10, True), (0.0, 0, 0, False), (0.0, 0, 0, False)]
 
 

@@ -101,9 +101,8 @@ def test_districts_are_connected_also_where_a_territory_must_be_halved(spark, ma
         spark, [*beats, (99, "beat", "99", None)], f"area_id bigint, layer string, area_code string, rings {RINGS_TYPE}"
     )
     points = [(x + 0.5, y + 0.5, None) for x, y in squares for _ in range(1 + x)] + [(1.0, 1.0, None)]
-    result = districts.balanced_districts(
-        frame(spark, points, "x double, y double, arrest string"), areas, 4, max_beats
-    ).collect()
+    incidents = frame(spark, points, "x double, y double, arrest string")
+    result = districts.balanced_districts(incidents, areas, 4, max_beats).collect()
 
     assert sorted(beat.area_id for beat in result) == list(range(len(squares)))
     assert sum(beat.incidents for beat in result) == len(points)

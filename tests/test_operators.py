@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter import limits
 from blotter.operators import nearest
 from blotter.operators.components import connected_components
 from blotter.operators.hull import convex_hulls
@@ -146,22 +147,15 @@ def test_crowded_cubes_are_linked_where_only_inner_points_are_close(spark, any_s
 @pytest.mark.parametrize("available", [0, 2, 2500])
 def test_nearest_neighbours_are_exact_however_far_away(spark, as_if_huge, available):
     draw = random.Random(5)
-    candidates = [
-        (number, *place) for number, place in enumerate([(-87.6, 41.8)] * 6 + scattered(draw, available))
-    ][:available]
-    points = (
-        scattered(draw, 20) + [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(40)] + [(-87.6, 41.8)]
-    )
-    found = nearest_neighbours(
-        frame(spark, points, "x double, y double"), frame(spark, candidates, "n bigint, x double, y double"), 3, "n"
-    )
-    expected = [
-        (*point, nearness, number, distance)
-        for point in points
-        for nearness, (distance, number) in enumerate(
-            sorted((plain.metres(point, row[1:]), row[0]) for row in candidates)[:3], start=1
-        )
-    ]
+    places = [(-87.6, 41.8)] * 6 + scattered(draw, available)
+    candidates = [(number, *place) for number, place in enumerate(places[:available])]
+    points = scattered(draw, 20) + [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(40)]
+    points.append((-87.6, 41.8))
+    tables = frame(spark, points, "x double, y double"), frame(spark, candidates, "n bigint, x double, y double")
+    found, expected = nearest_neighbours(*tables, 3, "n"), []
+    for point in points:
+        ranked = sorted((plain.metres(point, row[1:]), row[0]) for row in candidates)
+        expected += [(*point, nearness, number, distance) for nearness, (distance, number) in enumerate(ranked[:3], 1)]
     assert_same_rows(found.select("x", "y", "nearness", "near_n", "distance_m"), expected)
 
 
@@ -233,11 +227,17 @@ def test_kmeans_settles_with_every_point_at_its_nearest_mean(spark, any_size):
         [("large", vector.tolist(), int(draw.integers(1, 9))) for vector in clumps]
         + [("small", [1.0, 1.0], 3), ("small", [2.0, 1.0], 1)]
     )
-    clustered = kmeans(
-        frame(spark, rows, "key string, vector array<double>, weight bigint"), ["key"], 3, 1e-9
-    ).collect()
+    points = frame(spark, rows, "key string, vector array<double>, weight bigint")
+    clustered = kmeans(points, ["key"], 3, 1e-9).collect()
     clusters = grouped(clustered, lambda row: (row.key, row.cluster))
     assert sorted(map(len, clusters.values())) == [1, 1, 150, 150, 150]
     for members in clusters.values():
         mean = np.average([row.vector for row in members], axis=0, weights=[row.weight for row in members])
         assert members[0].centre == pytest.approx(mean.tolist(), abs=1e-9)
+
+
+def test_limits_follow_the_partitions_that_adaptive_execution_starts_from(spark):
+    assert limits.shuffle_partitions(spark) == 8
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "50000"}):
+        assert limits.shuffle_partitions(spark) == 50000
+        assert spark.sparkContext.defaultParallelism <= limits.tasks_for_all_cores(spark) < 50000

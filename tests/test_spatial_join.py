@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -118,3 +119,10 @@ def test_tagging_neither_shuffles_the_points_nor_sends_them_to_python(spark, sma
     plan = plan_of(tag_with_zone(incidents.select("x", "y"), zones))
     assert "BroadcastHashJoin" in plan
     assert not any(operator in plan for operator in ("hashpartitioning", "Python", "Arrow", "NestedLoop"))
+
+
+def test_the_join_is_compiled_with_its_stage(spark, varied):
+    shapes, _ = varied
+    joined = spatial_join(frame(spark, LATTICE, POINTS), frame(spark, enumerate(shapes), SHAPES))
+    joined.collect()
+    assert re.search(r"\*\(\d+\) BroadcastHashJoin", plan_of(joined))

@@ -12,7 +12,7 @@ from blotter.sources.parquet import load_table, load_tables
 from blotter.sources.replay import replay_feed
 from blotter.statements import statement
 from blotter.streaming.alerts import RangeAlerts
-from blotter.streaming.arrests import ArrestScores
+from blotter.streaming.arrests import ArrestFollowups, ArrestScores
 from blotter.streaming.bursts import BlockBursts
 from blotter.streaming.job import feed_stream
 from blotter.streaming.records import Deduplicate, LatestVersions
@@ -25,6 +25,7 @@ JOBS = {
     "stream_deduplicate": (Deduplicate, []),
     "stream_latest_versions": (LatestVersions, []),
     "stream_block_bursts": (BlockBursts, []),
+    "stream_arrest_followups": (ArrestFollowups, []),
     "stream_zone_counts": (ZoneCounts, ["zones"]),
     "stream_range_alerts": (RangeAlerts, ["report_requests"]),
 }
