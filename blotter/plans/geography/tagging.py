@@ -39,7 +39,8 @@ def nearest_zone_for_unmatched(feed: DataFrame, zones: DataFrame, reach: float =
     Beyond ``reach`` the zone and distance are null. Of zones that are equally near, the least id wins.
     """
     located = with_point(feed.select("row_id", "x", "y")).where(on_globe())
-    places = ShapeIndex.build(zones.select("zone_id", "rings")).left_join(located.select("x", "y").distinct())
+    index = ShapeIndex.build(zones.select("zone_id", "rings"), for_points=located)
+    places = index.left_join(located.select("x", "y").distinct())
     uncovered = materialize(places.where("zone_id IS NULL").select("x", "y"))
 
     distances = border_distances(uncovered, zones.selectExpr("zone_id", "zcta5ce10 AS zip_code", "rings"), reach)

@@ -41,7 +41,8 @@ def area_code_audit(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     """
     reported = [F.col(column).cast("string").alias(f"{layer}_code") for layer, column in LAYER_COLUMNS.items()]
     reports = count_incidents(incidents, "x", "y", *reported)
-    index = ShapeIndex.build(areas.where(F.col("layer").isin(*LAYER_COLUMNS)).select("layer", "area_code", "rings"))
+    layers = areas.where(F.col("layer").isin(*LAYER_COLUMNS)).select("layer", "area_code", "rings")
+    index = ShapeIndex.build(layers, for_points=incidents)
     agreement = [
         F.expr(f"max(if(layer = '{layer}', area_code = {layer}_code, NULL)) AS {layer}_agrees")
         for layer in LAYER_COLUMNS
