@@ -76,11 +76,11 @@ def _contracted(links: DataFrame, leaders: Lookup) -> DataFrame:
 def _link_to_roots(task_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in bounded_tables(batches, task_rows):
         nodes, ends = np.unique(np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
-        yield pa.record_batch({"a": nodes, "b": nodes[_roots(*ends.reshape(2, -1), len(nodes))]})
+        yield pa.record_batch({"a": nodes, "b": nodes[least_connected(*ends.reshape(2, -1), len(nodes))]})
 
 
-def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For nodes numbered from 0, the least node that each is connected to."""
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For ``size`` nodes numbered from 0, the least node that the links from ``a`` to ``b`` connect each to."""
     root = np.arange(size)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
