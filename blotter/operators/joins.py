@@ -175,7 +175,8 @@ def _salted(side: DataFrame, hot: DataFrame, keys: Sequence[str], own_part: str,
     ``hot`` is bounded by :func:`_fair_load`. The partition id spreads exact copies too, and unlike a random salt
     it is the same when a lost task runs again.
     """
-    draw = f"pmod(xxhash64({', '.join(map(quoted, side.columns))}, spark_partition_id()), {own_part}s)"
+    hashable = [quoted(name) for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind]
+    draw = f"pmod(xxhash64({', '.join(hashable)}, spark_partition_id()), {own_part}s)"
     return (
         _equi_join(side, F.broadcast(hot), keys, "left", equals="<=>")
         .selectExpr("*", f"if({own_part}s > 1, {draw}, 0) AS {own_part}")
