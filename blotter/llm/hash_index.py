@@ -44,7 +44,8 @@ class HashIndex:
         if bucket_hashes < 1 or not 1 <= hash_bits <= HASH_BITS:
             raise ValueError(f"bucket_hashes must be positive and hash_bits from 1 to {HASH_BITS}")
         hashed = records.select(_hash(hash_bits), "key", F.lit(1).alias("copies"), F.col("value").alias("least"))
-        loads, totals = materialize_with_totals(hashed.groupBy("hash").count(), hashes=F.count("*"), rows=F.sum("count"))
+        loads = hashed.groupBy("hash").count()
+        loads, totals = materialize_with_totals(loads, hashes=F.count("*"), rows=F.sum("count"))
         directory, depth = _grow_directory(loads, totals["hashes"], bucket_hashes, hash_bits)
         directory.withColumn("hash_bits", F.lit(hash_bits)).write.parquet(f"{path}/directory")
         located = _locate(_combine_hot_keys(hashed, loads, totals["rows"] or 0), directory, depth, hash_bits)
@@ -88,7 +89,7 @@ def _grow_directory(loads: DataFrame, hashes: int, capacity: int, hash_bits: int
     that was not split has no overfull slot, which is why counting by slot finds the overfull buckets.
     """
     depth = max((hashes // capacity).bit_length() - 1, 0)
-    directory = loads.sparkSession.range(1 << depth).select(F.col("id").alias("slot"), F.lit(depth).alias("local_depth"))
+    directory = loads.sparkSession.range(1 << depth).selectExpr("id AS slot", f"{depth} AS local_depth")
     while True:
         overfull = Lookup.of(loads.groupBy(_slot(depth, hash_bits)).count().where(F.col("count") > capacity))
         if overfull.is_empty:

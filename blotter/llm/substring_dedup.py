@@ -121,7 +121,8 @@ def _send_blocks(
         places, hashes = places[distinct], hashes[distinct]
         homes = hashed_slots(rabin_karp(symbols, places, window, MULTIPLIERS[1]), 0, buckets)
         homes, places, hashes = _pack_by(homes, places, hashes)
-        yield pa.record_batch([np.full(len(homes), block), places, pa.nulls(len(homes), _TEXTS), homes, hashes], _PARCELS)
+        sender, no_texts = np.full(len(homes), block), pa.nulls(len(homes), _TEXTS)
+        yield pa.record_batch([sender, places, no_texts, homes, hashes], _PARCELS)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[tuple[pa.StructArray, np.ndarray]]:

@@ -72,7 +72,8 @@ class Words:
 
     def joined(self) -> pa.LargeStringArray:
         """The words of each text, joined by one space."""
-        return pc.binary_join(pa.LargeListArray.from_arrays(self.bounds, self.strings()), pa.scalar(" ", "large_string"))
+        by_text = pa.LargeListArray.from_arrays(self.bounds, self.strings())
+        return pc.binary_join(by_text, pa.scalar(" ", pa.large_string()))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
