@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from blotter import limits
 from blotter.operators.batches import bounded_tables
 from blotter.operators.joins import Lookup, lookup_join
-from blotter.workspace import materialize, materialize_with_totals
+from blotter.workspace import materialize, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     task_rows = limits.rows_per_task(links.sparkSession)
     merges: list[DataFrame] = []
     while True:
-        forest, totals = materialize_with_totals(_forest(links, task_rows), links=F.count("*"))
-        if totals["links"] <= task_rows:
+        forest = store(_forest(links, task_rows), "forest")
+        if forest.count() <= task_rows:
             break
         leaders = Lookup.of(_leaders(forest, seed=len(merges)))
         merges.append(leaders.table)

@@ -45,6 +45,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table, whose readers can skip columns and know its true size.
+
+    A checkpoint inherits its plan's size estimate, which grows beyond all bounds in a loop of self-joins.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Materialize ``df`` and evaluate whole-table aggregates over the stored rows."""
     stored = materialize(df)
