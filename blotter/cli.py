@@ -130,7 +130,9 @@ class _Commands:
 
 
 def _add_loads(commands: _Commands) -> None:
-    commands.add("prepare", _prepare, "exports", "zones", "output")
+    prepare = commands.add("prepare", _prepare, "exports", "zones", "output")
+    prepare.add_argument("--escape", choices=['"', "\\"], default='"', help="what stands before a quote inside quotes")
+    prepare.add_argument("--joined-names", action="store_true", help="store CaseNumber for case_number, and so on")
     commands.add("load-new", _load_new, "landing", "zones", "output")
     upsert = commands.add("upsert", _upsert, "table", "feed", "zones")
     upsert.add_argument("--start-from", metavar="INCIDENTS", help="prepared table to copy if TABLE is still empty")
@@ -166,7 +168,8 @@ def _add_streams(jobs: _Commands) -> None:
 
 def _prepare(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn raw CSV exports into the typed, zone-tagged Parquet table."""
-    write_prepared(spark, given.exports, given.zones, given.output).printSchema()
+    options = {"escape": given.escape, "joined_names": given.joined_names}
+    write_prepared(spark, given.exports, given.zones, given.output, **options).printSchema()
 
 
 def _load_new(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -179,7 +182,7 @@ def _upsert(spark: SparkSession, given: argparse.Namespace) -> None:
     """Merge new and corrected incidents into the next version of a prepared table."""
     table = SnapshotTable(spark, given.table)
     if given.start_from and not table.exists():
-        table.replace(read_prepared(spark, given.start_from).select(*PREPARED_TYPES))
+        table.replace(read_prepared(spark, given.start_from).select(*PREPARED_TYPES).repartitionByRange("id"))
     upsert_incidents(table, parquet_scan(spark, given.feed), read_zone_release(spark, given.zones))
 
 

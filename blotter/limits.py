@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.blotter.broadcastBytes"
 ROWS_PER_TASK = "spark.blotter.rowsPerTask"
-SINGLE_FILE_ROWS = "spark.blotter.singleFileRows"
 
 _TASKS_PER_CORE = 4
 
@@ -21,11 +20,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
-def single_file_rows(spark: SparkSession) -> int:
-    """The most rows of a report that one task writes as one file."""
-    return int(spark.conf.get(SINGLE_FILE_ROWS, "20000000"))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -85,8 +85,11 @@ class Grid:
 
     def point_cells(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and level, with the point's ``_cell`` at that level."""
-        keys = [cell_key_sql(f"{s!r}D", f"floor({x} / {s!r}D)", f"floor({y} / {s!r}D)") for s in self.sizes]
-        return points.selectExpr("*", f"explode(array({', '.join(keys)})) AS {CELL}")
+        return points.selectExpr("*", f"explode(array({', '.join(self.point_cells_sql(x, y))})) AS {CELL}")
+
+    def point_cells_sql(self, x: str, y: str) -> list[str]:
+        """A point's cell at each level."""
+        return [cell_key_sql(f"{s!r}D", f"floor({x} / {s!r}D)", f"floor({y} / {s!r}D)") for s in self.sizes]
 
     def occupied(self, points: DataFrame) -> DataFrame:
         """One point ``x``, ``y`` in each finest cell that holds any, with their ``count``."""

@@ -64,9 +64,7 @@ class Lookup:
         self._log_shuffle(keys)
         if rows.isStreaming:
             return _shuffle_join(rows, self.table, keys, how, condition, hot=None)
-        share = min(1.0, _COUNTED_ROWS_PER_TASK / limits.rows_per_task(rows.sparkSession))
-        sizes = _key_sizes(_sampled_keys(rows, keys, share), _sampled_keys(self.table, keys, share), keys)
-        return _shuffle_join(rows, self.table, keys, how, condition, _hot_keys(sizes, how))
+        return _shuffle_join(rows, self.table, keys, how, condition, self._estimate_hot_keys(rows, keys, how))
 
     def join_used_part(
         self,
@@ -92,6 +90,16 @@ class Lookup:
         used._log_shuffle(keys)
         return _shuffle_join(rows, used.table, keys, how, condition, _hot_keys(sizes, how))
 
+    def hot_key_parts(self, rows: DataFrame, key: str) -> dict:
+        """For a join written by hand, into how many parts to cut the ``rows`` of each hot key; few keys are hot."""
+        hot = None if self.fits_broadcast else self._estimate_hot_keys(rows, [key], "left")
+        return {} if hot is None else dict(hot.select(key, "_row_parts").collect())
+
+    def _estimate_hot_keys(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame | None:
+        share = min(1.0, _COUNTED_ROWS_PER_TASK / limits.rows_per_task(rows.sparkSession))
+        sizes = _key_sizes(_sampled_keys(rows, keys, share), _sampled_keys(self.table, keys, share), keys)
+        return _hot_keys(sizes, how)
+
     def _log_shuffle(self, keys: Sequence[str]) -> None:
         log.info("joining on %s by shuffle: %d bytes exceed %s", list(keys), self.size_bytes, limits.BROADCAST_BYTES)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.casts import lenient_cast
-from blotter.schema import INCIDENT_TYPES, PREPARED_TYPES
+from blotter.schema import EXPORT_HEADER, INCIDENT_TYPES, PREPARED_TYPES
 
 # Stored column names by their spelling without case, spaces or underscores.
 _STORED_NAMES = {
@@ -29,6 +29,12 @@ def stored_name(name: str) -> str:
     return _STORED_NAMES.get(re.sub(r"[ _]", "", name).lower(), name)
 
 
+def joined_name(stored: str) -> str:
+    """The header of a stored column without its spaces, such as ``CaseNumber``."""
+    headers = [*EXPORT_HEADER.split(","), "ZIP Code"]
+    return next(header.replace(" ", "") for header in headers if stored_name(header) == stored)
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename the incident fields that ``df`` has to their stored names."""
     names = [stored_name(name) for name in df.columns]

@@ -19,7 +19,8 @@ from blotter.operators.grid import BOX_COLUMNS, CELL, EXTENT_BITS, Grid, in_box,
 from blotter.operators.joins import Lookup, lookup_join
 from blotter.operators.patches import PIECE_SCHEMA, cut_shapes
 from blotter.operators.projection import with_computed
-from blotter.workspace import materialize_with_totals
+from blotter.schema import POINT_TYPE
+from blotter.workspace import materialize_with_totals, store
 
 _INDEX_COLUMNS = (CELL, *BOX_COLUMNS, "_side", "_width", "_origin", "_patches")
 
@@ -45,18 +46,7 @@ class ShapeIndex:
         An index that is built ``for_points`` serves only those. Of a large layer it leaves out the shapes that are
         far from them, so a city's incidents don't pay for the outlines of a whole country.
         """
-        boxed = shapes.where(geometry.has_shape()).withColumns(geometry.bounds())
-        extents = boxed.groupBy(F.expr(EXTENT_BITS)).agg(F.count("*"), F.sum(geometry.vertex_count())).collect()
-        histogram = {bits: count for bits, count, _ in extents}
-        grid = Grid.for_extents(histogram, cell_size)
-        expected_bytes = _BYTES_PER_VERTEX * sum(vertices for *_, vertices in extents)
-        if for_points is None or expected_bytes <= limits.broadcast_bytes(shapes.sparkSession):
-            return cls(grid, _cut_into_cells(boxed, grid))
-
-        occupied, totals = materialize_with_totals(grid.occupied(for_points), cells=F.count("*"))
-        if totals["cells"] < sum(histogram.values()):
-            boxed = grid.boxes_near(boxed, occupied, histogram)
-        return cls(grid, _cut_into_cells(boxed, grid), occupied)
+        return _Layer.measure(shapes, cell_size).index(for_points)
 
     def join(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and shape that covers it, with the columns of both.
@@ -67,16 +57,47 @@ class ShapeIndex:
         # compiled too, and every output row would then carry a copy of all patches of its cell.
         patch = F.expr(_patch_sql(x, y))
         candidates = self._probe(points, x, y, "inner", patch.isNotNull())
-        tested = with_computed(candidates, _patch=patch).where(_patch_covers("_patch", x, y))
+        tested = with_computed(candidates, _patch=patch).where(_patch_covers_sql("_patch", x, y))
         return tested.drop("_patch", *_INDEX_COLUMNS)
 
     def left_join(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """Like :meth:`join`, but a point that nothing covers keeps one row, with null attributes."""
         if len(self.grid.sizes) == 1:
-            return self._probe(points, x, y, "left", _patch_covers(_patch_sql(x, y), x, y)).drop(*_INDEX_COLUMNS)
+            covers = F.expr(_patch_covers_sql(_patch_sql(x, y), x, y))
+            return self._probe(points, x, y, "left", covers).drop(*_INDEX_COLUMNS)
         # With several levels a point probes several cells, so its matches are gathered by place first.
         return lookup_join(points, self.join(points.select(x, y).distinct(), x, y), [x, y], "left")
 
+    def register(self, name: str, points: DataFrame) -> None:
+        """Offer the index to SQL, for joins with ``points`` (``x``, ``y``), through a view and three functions.
+
+        The view ``NAME`` has the attributes, a ``cell`` and the shape's ``piece`` in that cell. Join it on the exploded
+        ``NAME_cells(point, salt)`` and test ``ST_PatchCovers(ST_Patch(piece, point), point)``. The salt is any number
+        that varies between rows. If the index is too large to broadcast, it spreads a crowded cell over several tasks.
+        """
+        hot = self.cells.hot_key_parts(self.grid.point_cells(points), CELL) or {0: 1}
+        parts = f"coalesce(map({', '.join(f'{cell}L, {count}' for cell, count in hot.items())})[{{}}], 1)".format
+        copies = self.cells.table.selectExpr("*", f"explode(sequence(0L, {parts(CELL)} - 1)) AS _part")
+        piece = F.struct(*_INDEX_COLUMNS[1:]).alias("piece")
+        view = copies.select(*self.cells.table.drop(*_INDEX_COLUMNS), F.xxhash64(CELL, "_part").alias("cell"), piece)
+        view.hint("broadcast" if self.cells.fits_broadcast else "merge").createOrReplaceTempView(name)
+
+        cells = (f"xxhash64({cell}, pmod(salt, {parts(cell)}))" for cell in self.grid.point_cells_sql("at.x", "at.y"))
+        is_near = "at.x BETWEEN piece.x_min AND piece.x_max AND at.y BETWEEN piece.y_min AND piece.y_max"
+        piece_type = view.schema["piece"].dataType
+        patch_type = piece_type["_patches"].dataType.elementType
+        definitions = {
+            f"{name}_cells(at {POINT_TYPE}, salt BIGINT)": f"array({', '.join(cells)})",
+            f"ST_Patch(piece {piece_type.simpleString()}, at {POINT_TYPE})": (
+                f"if({is_near}, {_patch_sql('at.x', 'at.y', 'piece.')}, NULL)"
+            ),
+            f"ST_PatchCovers(patch {patch_type.simpleString()}, at {POINT_TYPE})": (
+                f"coalesce({_patch_covers_sql('patch', 'at.x', 'at.y')}, false)"
+            ),
+        }
+        for signature, body in definitions.items():
+            points.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
     def _probe(self, points: DataFrame, x: str, y: str, how: str, test: Column) -> DataFrame:
         """Join each point to the shapes of its cell whose box holds it and that pass ``test``."""
         probes = self.grid.point_cells(points, x, y)
@@ -84,9 +105,46 @@ class ShapeIndex:
         return self.cells.join_used_part(probes, [CELL], how, F.when(in_box(x, y), test), counts)
 
 
-def spatial_join(points: DataFrame, shapes: DataFrame, cell_size: float | None = None) -> DataFrame:
-    """Pair each point (``x``, ``y``) with every shape (``rings``) that covers it. Either table may be large."""
-    return ShapeIndex.build(shapes, cell_size, for_points=points).join(points)
+@dataclass(frozen=True)
+class _Layer:
+    """Shapes with their boxes, the number of them per extent, and a grid that suits them."""
+
+    boxed: DataFrame
+    histogram: dict[int, int]
+    grid: Grid
+    is_large: bool
+
+    @classmethod
+    def measure(cls, shapes: DataFrame, cell_size: float | None) -> _Layer:
+        boxed = shapes.where(geometry.has_shape()).withColumns(geometry.bounds())
+        extents = boxed.groupBy(F.expr(EXTENT_BITS)).agg(F.count("*"), F.sum(geometry.vertex_count())).collect()
+        histogram = {bits: count for bits, count, _ in extents}
+        expected_bytes = _BYTES_PER_VERTEX * sum(vertices for *_, vertices in extents)
+        is_large = expected_bytes > limits.broadcast_bytes(shapes.sparkSession)
+        return cls(boxed, histogram, Grid.for_extents(histogram, cell_size), is_large)
+
+    def index(self, for_points: DataFrame | None) -> ShapeIndex:
+        if for_points is None or not self.is_large:
+            return ShapeIndex(self.grid, _cut_into_cells(self.boxed, self.grid))
+        occupied, totals = materialize_with_totals(self.grid.occupied(for_points), cells=F.count("*"))
+        is_sparse = totals["cells"] < sum(self.histogram.values())
+        near = self.grid.boxes_near(self.boxed, occupied, self.histogram) if is_sparse else self.boxed
+        return ShapeIndex(self.grid, _cut_into_cells(near, self.grid), occupied)
+
+
+def spatial_join(
+    points: DataFrame, shapes: DataFrame, cell_size: float | None = None, compute_once: bool = False
+) -> DataFrame:
+    """Pair each point (``x``, ``y``) with every shape (``rings``) that covers it. Either table may be large.
+
+    Against a large layer, the coordinates are read twice. ``compute_once`` is for points that are costly to make,
+    such as parsed ones: they are then stored first.
+    """
+    layer = _Layer.measure(shapes, cell_size)
+    whole = None if layer.is_large else layer.index(None)
+    if compute_once and not (whole and whole.cells.fits_broadcast):
+        points = store(points, "points")
+    return (whole or layer.index(points)).join(points)
 
 
 def zone_index(zones: DataFrame, code: str = "zcta5ce10", out: str = "zip_code") -> ShapeIndex:
@@ -114,10 +172,10 @@ def _cut_into_cells(boxed: DataFrame, grid: Grid) -> Lookup:
     return Lookup.of(with_cell_key(pieces).drop("_size"))
 
 
-def _patch_sql(x: str, y: str) -> str:
+def _patch_sql(x: str, y: str, row: str = "") -> str:
     """The patch of an index row that holds a point of its box."""
-    return f"_patches[floor({y} / _side) * _width + floor({x} / _side) - _origin]"
+    return f"{row}_patches[floor({y} / {row}_side) * {row}_width + floor({x} / {row}_side) - {row}_origin]"
 
 
-def _patch_covers(patch: str, x: str, y: str) -> Column:
-    return F.expr(f"array_size({patch}) = 0 OR {geometry.edges_cover_sql(patch, x, y)}")
+def _patch_covers_sql(patch: str, x: str, y: str) -> str:
+    return f"array_size({patch}) = 0 OR {geometry.edges_cover_sql(patch, x, y)}"

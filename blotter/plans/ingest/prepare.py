@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.filters import require_coordinates
-from blotter.operators.projection import normalize_columns, stored_name, typed_projection
-from blotter.operators.spatial_join import tag_with_zone
+from blotter.operators.projection import joined_name, normalize_columns, stored_name, typed_projection
+from blotter.operators.spatial_join import spatial_join
 from blotter.schema import EXPORT_HEADER, INCIDENT_TYPES, PREPARED_TYPES
-from blotter.sources.csv import first_line, header_names, parse_records, read_lines, same_field_order
+from blotter.sources.csv import QUOTE, first_line, header_names, parse_records, read_lines, same_field_order
 from blotter.sources.files import require_apart
 from blotter.sources.parquet import load_table, parquet_scan, parquet_sink, verify_schema
 from blotter.sources.replay import replay_archives, replay_exports
@@ -16,7 +16,7 @@ from blotter.sources.shapefile import read_zone_release
 from blotter.workspace import scratch_path
 
 
-def read_exports(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, header: str | None = None, escape: str = QUOTE) -> DataFrame:
     """The well-formed records of raw exports, as text columns under their header names.
 
     Without ``header``, the input's first line is taken if it names every incident field, in any order, and
@@ -24,7 +24,7 @@ def read_exports(spark: SparkSession, path: str, header: str | None = None) -> D
     """
     lines = read_lines(spark, path)
     header = header or _own_header(lines) or EXPORT_HEADER
-    return parse_records(lines.where(same_field_order(header)), header)
+    return parse_records(lines.where(same_field_order(header)), header, escape)
 
 
 def typed_incidents(records: DataFrame) -> DataFrame:
@@ -33,21 +33,29 @@ def typed_incidents(records: DataFrame) -> DataFrame:
 
 
 def prepare_incidents(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """One prepared row per raw record and zone that covers its point."""
-    return tag_with_zone(typed_incidents(records), zones)
+    """One prepared row per raw record and zone that covers its point. The records are parsed only once."""
+    return spatial_join(typed_incidents(records), zones.selectExpr("zcta5ce10 AS zip_code", "rings"), compute_once=True)
 
 
 def write_prepared(
-    spark: SparkSession, csv_path: str, zones_path: str, output_path: str, header: str | None = None
+    spark: SparkSession,
+    csv_path: str,
+    zones_path: str,
+    output_path: str,
+    header: str | None = None,
+    escape: str = QUOTE,
+    joined_names: bool = False,
 ) -> DataFrame:
     """Prepare CSV exports against zipped zone shapefiles and overwrite ``output_path`` with the result.
 
-    The rows are returned as read back, after their stored schema was checked.
+    ``joined_names`` stores ``CaseNumber`` instead of ``case_number`` and so on, for readers that expect it. The rows
+    are returned as read back, after their stored schema was checked.
     """
     require_apart(spark, output_path, csv_path, zones_path)
-    prepared = prepare_incidents(read_exports(spark, csv_path, header), read_zone_release(spark, zones_path))
-    parquet_sink(prepared, output_path)
-    return verify_schema(parquet_scan(spark, output_path), PREPARED_TYPES)
+    prepared = prepare_incidents(read_exports(spark, csv_path, header, escape), read_zone_release(spark, zones_path))
+    types = {joined_name(name) if joined_names else name: kind for name, kind in PREPARED_TYPES.items()}
+    parquet_sink(prepared.toDF(*types), output_path)
+    return verify_schema(parquet_scan(spark, output_path), types)
 
 
 def run_prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

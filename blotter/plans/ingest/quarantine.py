@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from blotter.functions.casts import parse_decimal
 from blotter.operators.projection import stored_name, with_computed
 from blotter.schema import EXPORT_HEADER
-from blotter.sources.csv import LINE, header_names, record_lines, split_fields
+from blotter.sources.csv import LINE, header_names, record_lines, same_field_order, split_fields
 from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
 
 def split_export_lines(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
-    """The record lines with ``well_formed`` and their text fields under the stored names."""
-    return split_fields(record_lines(lines, header), [stored_name(name) for name in header_names(header)])
+    """The record lines with ``well_formed`` and their text fields under the stored names.
+
+    An export whose header lists the fields in another order fails the job.
+    """
+    records = record_lines(lines.where(same_field_order(header)), header)
+    return split_fields(records, [stored_name(name) for name in header_names(header)])
 
 
 def with_rejection_reason(split: DataFrame) -> DataFrame:

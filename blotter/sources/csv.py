@@ -8,22 +8,18 @@ quarantine all agree on what is malformed.
 from __future__ import annotations
 
 import csv
-import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter import limits
 from blotter.functions.text import is_blank
 from blotter.operators.projection import quoted, with_computed
-from blotter.workspace import materialize_with_totals
-
-log = logging.getLogger(__name__)
+from blotter.workspace import materialize
 
 LINE = "line_text"
-
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+QUOTE = '"'
 
 
 def header_names(header: str) -> list[str]:
@@ -57,44 +53,41 @@ def same_field_order(header: str) -> Column:
     return F.when(reordered, F.raise_error(complaint)).otherwise(True)
 
 
-def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def split_fields(lines: DataFrame, names: Sequence[str], escape: str = QUOTE) -> DataFrame:
     """Add ``well_formed`` and one text column per name. Empty fields, and all of a malformed line, are null."""
-    record = F.from_csv(LINE, ", ".join(f"{quoted(name)} string" for name in names), {"escape": '"'})
-    split = with_computed(lines, _record=F.when(_has_fields(len(names)), record))
+    record = F.from_csv(LINE, ", ".join(f"{quoted(name)} string" for name in names), {"escape": escape})
+    split = with_computed(lines, _record=F.when(_has_fields(len(names), escape), record))
     return split.selectExpr("*", "_record IS NOT NULL AS well_formed", "_record.*").drop("_record")
 
 
-def parse_records(lines: DataFrame, header: str) -> DataFrame:
+def parse_records(lines: DataFrame, header: str, escape: str = QUOTE) -> DataFrame:
     """The well-formed records among ``lines``, as text columns named by ``header``."""
-    split = split_fields(record_lines(lines, header), header_names(header))
+    split = split_fields(record_lines(lines, header), header_names(header), escape)
     return split.where("well_formed").drop(LINE, "well_formed")
 
 
-def csv_scan(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, header: str | None = None, escape: str = QUOTE) -> DataFrame:
     """Read CSV files that share one header, every field as text, and drop malformed records.
 
-    ``header`` defaults to the first line of the input.
+    ``header`` defaults to the first line of the input. ``escape`` is what stands before a quote inside quotes.
     """
     lines = read_lines(spark, path)
     header = header or first_line(lines)
     if not header:
         raise ValueError(f"no CSV header found in {path}")
-    return parse_records(lines, header)
+    return parse_records(lines, header, escape)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> DataFrame:
     """Overwrite the folder ``path`` with CSV under a header, which an empty result has too, and return the rows.
 
-    For ``single_file`` the rows are computed in parallel and counted, and only then meet in the task that writes.
-    Beyond the limit for one file all tasks write, as they do without ``single_file``, each under its own header.
+    ``single_file`` gives one file at any size: the rows are computed and stored in parallel, and one task copies them.
+    Without it all tasks write, each under its own header.
     """
     parts = df
     if single_file:
-        df, totals = materialize_with_totals(df, rows=F.count("*"))
-        fits = totals["rows"] <= limits.single_file_rows(df.sparkSession)
-        if not fits:
-            log.warning("%s gets several files: its %d rows exceed %s", path, totals["rows"], limits.SINGLE_FILE_ROWS)
-        parts = df.repartition(1) if fits else df
+        df = materialize(df)
+        parts = df.coalesce(1)
     parts.write.csv(path, mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return df
 
@@ -104,10 +97,13 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema=schema, header=True, escape='"', multiLine=True)
 
 
-def _has_fields(count: int) -> Column:
+def _has_fields(count: int, escape: str) -> Column:
     """Whether a line is exactly ``count`` correctly quoted fields. Without quotes, counting commas is enough."""
+    mark = re.escape(escape)
+    inside = '[^"]++|""' if escape == QUOTE else f'[^"{mark}]++|{mark}.'
+    field = f'(?:"(?:{inside})*+"|[^",]*+)'
     return F.expr(
         rf"""if(contains({LINE}, '"'),
-            {LINE} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z',
+            {LINE} RLIKE r'^{field}(?:,{field}){{{count - 1}}}\z',
             octet_length({LINE}) - octet_length(replace({LINE}, ',')) = {count - 1})"""
     )
