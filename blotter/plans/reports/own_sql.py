@@ -8,11 +8,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.functions import geometry
 from blotter.functions.sql import register_spatial_sql, register_time_sql
 from blotter.functions.times import as_day
-from blotter.operators.grid import Grid
-from blotter.sources.parquet import load_table
+from blotter.operators.spatial_join import ShapeIndex
+from blotter.sources.parquet import load_table, load_tables
 
 PlainValue = str | int | float | bool | bytes | Decimal | dt.date | None
 
@@ -32,21 +31,17 @@ AREAS_OF_PREMISES = """
     WITH entrances AS (SELECT premises_id, ST_CreatePoint(x, y) AS entrance FROM premises),
     entrance_cells AS (
         SELECT premises_id, entrance, explode(cells) AS cell
-        FROM (SELECT *, ST_PointCells(entrance, :sizes) AS cells FROM entrances)
+        FROM (SELECT *, districts_cells(entrance, xxhash64(premises_id)) AS cells FROM entrances)
     ),
-    area_cells AS (
-        SELECT area_id, area_code, rings, box, explode(cells) AS cell
-        FROM (SELECT *, ST_Envelope(rings) AS box, ST_ShapeCells(rings, :sizes) AS cells FROM areas)
-        WHERE layer = :layer
+    tested AS (
+        SELECT premises_id, entrance, area_id, area_code, ST_PatchCovers(ST_Patch(piece, entrance), entrance) AS covers
+        FROM entrance_cells LEFT JOIN districts USING (cell)
     ),
-    covered AS (
-        SELECT premises_id, area_id, area_code
-        FROM entrance_cells JOIN area_cells USING (cell)
-        WHERE entrance.x BETWEEN box.x_min AND box.x_max AND entrance.y BETWEEN box.y_min AND box.y_max
-          AND ST_Covers(rings, entrance)
+    matched AS (
+        SELECT premises_id, entrance, collect_set(struct(area_id, area_code)) FILTER (WHERE covers) AS areas
+        FROM tested GROUP BY premises_id, entrance
     )
-    SELECT premises_id, area_id, area_code, entrance.x AS point_x, entrance.y AS point_y
-    FROM entrances LEFT JOIN covered USING (premises_id)
+    SELECT premises_id, inline_outer(areas), entrance.x AS point_x, entrance.y AS point_y FROM matched
 """
 
 
@@ -79,7 +74,7 @@ def run_sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_register_spatial_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district of every premises' entrance, looked up in plain SQL."""
     register_spatial_sql(spark)
-    tables = {name: load_table(spark, data_dir, name) for name in ("premises", "areas")}
-    districts = tables["areas"].where("layer = 'district'").where(geometry.has_shape())
-    grid = Grid.fit(districts.withColumns(geometry.bounds()))
-    return sql_over_views(spark, AREAS_OF_PREMISES, tables, {"layer": "district", "sizes": list(grid.sizes)})
+    premises, areas = load_tables(spark, data_dir, "premises", "areas")
+    districts = areas.where("layer = 'district'").select("area_id", "area_code", "rings")
+    ShapeIndex.build(districts, for_points=premises).register("districts", premises)
+    return sql_over_views(spark, AREAS_OF_PREMISES, {"premises": premises})

@@ -18,7 +18,7 @@ from blotter.schema import ddl
 from blotter.sources.csv import csv_sink, read_report
 from blotter.sources.files import require_apart
 from blotter.sources.parquet import load_tables, read_prepared, table_path
-from blotter.workspace import scratch_path
+from blotter.workspace import scratch_path, store
 
 _REPORT_TYPES = {"X": "double", "Y": "double", "CaseNumber": "string", "CrimeTimestamp": "string"}
 
@@ -59,7 +59,8 @@ def batch_range_reports(incidents: DataFrame, requests: DataFrame, output_path:
     One row per request comes back, with the number and time span of its matches. A request with an unreadable
     date or bound is ``rejected`` and doesn't affect the others.
     """
-    matches = RequestIndex(requests).match(dated(incidents))
+    matched = RequestIndex(requests).match(dated(incidents))
+    matches = store(matched.select("request_id", "x", "y", "case_number", "occurred_at"), "matches")
     listing = _listing(matches, "request_id").toDF("RequestId", *_REPORT_TYPES)
     csv_sink(listing, output_path, single_file=False, mode="errorifexists")
     figures = matches.groupBy("request_id").agg(
