@@ -14,29 +14,23 @@ from blotter.sources.versions import SnapshotTable
 from blotter.workspace import materialize, scratch_path
 
 
-def merge_deliveries(stored: DataFrame, feed: DataFrame, zones: DataFrame) -> DataFrame:
-    """The prepared table after each id's newest delivery has replaced the stored rows that are all older.
+def upsert_incidents(table: SnapshotTable, feed: DataFrame, zones: DataFrame) -> DataFrame:
+    """Let each id's newest delivery replace its stored rows if those are all older, and return the new version.
 
-    A delivery without a point, or outside all zones, removes the id. Merging the same feed again changes
-    nothing. While the changed ids fit a broadcast, the stored rows aren't shuffled.
+    A delivery without a point, or outside all zones, removes the id. Merging the same feed again changes nothing,
+    so after a stop just run it again. Of the files without a changed id, only two columns are read.
     """
     versions = with_update_time(feed).groupBy("id").agg(newest_delivery(*FEED_TEXT_COLUMNS).alias("newest"))
     newest = materialize(versions.select("id", "newest.*"))
-    applying = lookup_join(newest, _already_current(stored, newest), ["id"], "left_anti")
-    untouched = lookup_join(stored, applying.select("id"), ["id"], "left_anti")
-    return untouched.unionByName(prepare_incidents(applying, zones))
-
-
-def upsert_incidents(table: SnapshotTable, feed: DataFrame, zones: DataFrame) -> DataFrame:
-    """Publish the merged rows as the table's next version and return them. After a stop, just run it again."""
-    table.replace(merge_deliveries(table.read(), feed, zones))
+    applying = lookup_join(newest, _already_current(table.read(), newest), ["id"], "left_anti")
+    table.replace_keys(applying.select("id"), prepare_incidents(applying, zones))
     return table.read()
 
 
 def run_upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into a working copy of the stored incidents."""
     table = SnapshotTable(spark, scratch_path(spark, "incidents"))
-    table.replace(load_table(spark, data_dir, "incidents"))
+    table.replace(load_table(spark, data_dir, "incidents").repartitionByRange("id"))
     merged = upsert_incidents(table, *load_tables(spark, data_dir, "incident_feed", "zones"))
     return merged.select("id", "case_number", "date_text", "primary_type", "arrest", "updated_on", "x", "y", "zip_code")
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.projection import normalize_columns
-from blotter.sources.versions import current_version
+from blotter.sources.versions import SnapshotTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,7 +35,8 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
 
     Its columns may be spelled ``case_number`` or ``CaseNumber``.
     """
-    return normalize_columns(parquet_scan(spark, current_version(spark, path)))
+    versions = SnapshotTable(spark, path)
+    return normalize_columns(versions.read() if versions.exists() else parquet_scan(spark, path))
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:

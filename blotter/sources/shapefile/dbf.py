@@ -6,7 +6,7 @@ import codecs
 import datetime as dt
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -115,29 +115,37 @@ def field_names(columns: Sequence[str]) -> list[str]:
     return names
 
 
-def encode(attributes: pa.Table) -> bytes:
-    """The complete ``.dbf`` file for a table, in UTF-8. Each field is as wide as its longest value."""
-    descriptors, columns = [], [np.full((attributes.num_rows, 1), ord(" "), np.uint8)]
-    for name, values in zip(field_names(attributes.column_names), attributes.columns):
-        kind, decimals, texts = _as_text(values)
-        texts = _cut(texts.fill_null("").combine_chunks())
-        longest = pc.max(pc.binary_length(texts)).as_py() or 1
-        width = MAX_NUMBER_BYTES if decimals else max(longest, _DATE_BYTES if kind == "D" else 1)
-        columns.append(_cells(texts, width, align_right=kind == "N"))
-        descriptors.append(struct.pack(_DESCRIPTOR, name.encode(), kind.encode(), width, decimals))
-    records, today = np.hstack(columns), dt.date.today()
-    header_bytes = _HEADER_BYTES + _DESCRIPTOR_BYTES * len(descriptors) + len(_END_OF_HEADER)
-    header = struct.pack(
-        _HEADER, _VERSION, today.year - 1900, today.month, today.day, len(records), header_bytes, records.shape[1]
-    )
-    return b"".join([header, *descriptors, _END_OF_HEADER, records.tobytes(), _END_OF_FILE])
+def write(batches: Callable[[], Iterable[pa.RecordBatch]], file: BinaryIO) -> None:
+    """Write the ``.dbf`` file of at least one batch, in UTF-8. Each field is as wide as its longest value.
+
+    The ``batches`` are read twice, first to measure them.
+    """
+    records, fields = 0, {}
+    for batch in batches():
+        records += batch.num_rows
+        for name, (kind, decimals, texts) in zip(field_names(batch.column_names), map(_as_text, batch.columns)):
+            longest = pc.max(pc.binary_length(_cut(texts))).as_py() or 1
+            width = MAX_NUMBER_BYTES if decimals else max(longest, _DATE_BYTES if kind == "D" else 1)
+            fields[name] = max(fields.get(name, ()), (kind.encode(), width, decimals))
+    widths, today = [width for _, width, _ in fields.values()], dt.date.today()
+    header_bytes = _HEADER_BYTES + _DESCRIPTOR_BYTES * len(fields) + len(_END_OF_HEADER)
+    date = (today.year - 1900, today.month, today.day)
+    file.write(struct.pack(_HEADER, _VERSION, *date, records, header_bytes, 1 + sum(widths)))
+    file.write(b"".join(struct.pack(_DESCRIPTOR, name.encode(), *field) for name, field in fields.items()))
+    file.write(_END_OF_HEADER)
+    for batch in batches():
+        columns = [np.full((batch.num_rows, 1), ord(" "), np.uint8)]
+        for width, (kind, _, texts) in zip(widths, map(_as_text, batch.columns)):
+            columns.append(_cells(_cut(texts), width, align_right=kind == "N"))
+        file.write(np.hstack(columns).tobytes())
+    file.write(_END_OF_FILE)
 
 
 def _matching(values: pa.Array, pattern: str) -> pa.Array:
     return pc.if_else(pc.match_substring_regex(values, f"^(?:{pattern})$"), values, None)
 
 
-def _as_text(values: pa.ChunkedArray) -> tuple[str, int, pa.ChunkedArray]:
+def _as_text(values: pa.Array) -> tuple[str, int, pa.StringArray]:
     """The field kind, decimal count and text form of a column."""
     if pa.types.is_boolean(values.type):
         return "L", 0, pc.if_else(values, "T", "F")
@@ -149,7 +157,8 @@ def _as_text(values: pa.ChunkedArray) -> tuple[str, int, pa.ChunkedArray]:
 
 
 def _cut(texts: pa.StringArray) -> pa.StringArray:
-    """Texts cut to the bytes of the longest field, never inside a code point."""
+    """Texts cut to the bytes of the longest field, never inside a code point. Null becomes empty."""
+    texts = texts.fill_null("")
     too_long = pc.greater(pc.binary_length(texts), MAX_TEXT_BYTES)
     shortened = [text.encode()[:MAX_TEXT_BYTES].decode(errors="ignore") for text in texts.filter(too_long).to_pylist()]
     return pc.replace_with_mask(texts, too_long, pa.array(shortened, pa.string()))

@@ -1,13 +1,16 @@
 """Reading shapefiles, zipped or loose, as a table.
 
 Spark lists the files. One stage opens their headers and cuts each into ranges of records, and a second stage
-decodes the ranges, so even a single national file is shared by many tasks.
+decodes the ranges, so even a single national file is shared by many tasks. A zip member can't be entered
+midway, so the first stage unpacks a zipped set of several ranges into the shared folder, once.
 """
 
 from __future__ import annotations
 
 import functools
 import posixpath
+import shutil
+import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -21,9 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.operators.joins import spread
 from blotter.schema import POINT_TYPE, RINGS_TYPE, ddl
-from blotter.sources.files import task_file_system
+from blotter.sources.files import Folder, task_file_system
 from blotter.sources.shapefile import dbf, shp
 from blotter.sources.versions import current_version
+from blotter.workspace import scratch_path
 
 RANGE_BYTES = 32 << 20
 
@@ -31,7 +35,7 @@ RANGE_BYTES = 32 << 20
 _ZONE_FIELDS = f"ZCTA5CE10 string, NAME string, POP int, rings {RINGS_TYPE}"
 
 _GEOMETRY_COLUMNS = {"point": shp.POINT, "rings": shp.POLYGON}
-_RANGES = "path string, stem string, first long, count long"
+_RANGES = "file_name string, path string, stem string, first long, count long"
 
 
 def shapefile_scan(
@@ -52,7 +56,8 @@ def shapefile_scan(
     if any_file is None:
         raise FileNotFoundError(f"no shapefiles in {path}")
     columns = T.StructType.fromDDL(f"file_name string, record_no int, {schema or _stored_schema(any_file.path)}")
-    ranges = files.mapInArrow(functools.partial(_plan_ranges, range_bytes), _RANGES)
+    unpacked = Folder(spark, scratch_path(spark, "unpacked")).path
+    ranges = files.mapInArrow(functools.partial(_plan_ranges, range_bytes, unpacked), _RANGES)
     decode = functools.partial(_decode_ranges, to_arrow_schema(columns))
     return spread(ranges, "path", "stem", "first").mapInArrow(decode, columns)
 
@@ -72,8 +77,8 @@ class _Members(ExitStack):
     def __init__(self, path: str):
         super().__init__()
         self._fs, self._path = task_file_system(path)
-        self._archive = None
-        if path.lower().endswith(".zip"):
+        self._archive, self.is_zipped = None, path.lower().endswith(".zip")
+        if self.is_zipped:
             stream = self.enter_context(self._fs.open_input_file(self._path))
             self._archive = self.enter_context(zipfile.ZipFile(stream))
 
@@ -108,6 +113,20 @@ class _Members(ExitStack):
             raise ValueError(f"{stem}.{suffix} in {self._path} is cut short")
         return data
 
+    def unpack(self, stem: str, folder: str) -> tuple[str, str]:
+        """The path and stem of a set as loose files. A zipped one is inflated into ``folder``, unless it is there."""
+        name = f"{folder}/{uuid.uuid5(uuid.NAMESPACE_URL, f'{self._path}/{stem}').hex}"
+        fs, loose = task_file_system(name)
+        fs.create_dir(posixpath.dirname(loose))
+        for suffix in ("shp", "shx", "dbf", "cpg"):
+            source = self.find(stem, suffix) if suffix == "cpg" else self.open(stem, suffix)
+            if source and not fs.get_file_info(f"{loose}.{suffix}").is_file:
+                attempt = f"{loose}.{uuid.uuid4().hex}"
+                with fs.open_output_stream(attempt) as target:
+                    shutil.copyfileobj(source, target)
+                fs.move(attempt, f"{loose}.{suffix}")
+        return f"{name}.shp", loose
+
 
 def _stored_schema(path: str) -> str:
     with _Members(path) as members:
@@ -120,7 +139,7 @@ def _stored_schema(path: str) -> str:
     return ddl({**{field.name: field.spark_type for field in fields}, **geometry})
 
 
-def _plan_ranges(range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plan_ranges(range_bytes: int, unpacked: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with _Members(path) as members:
             for stem in members.stems():
@@ -129,9 +148,10 @@ def _plan_ranges(range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 layout = dbf.Layout.read(members.open(stem, "dbf"))
                 total_bytes = shp.file_bytes(header) + layout.records * layout.record_bytes
                 step = max(1, layout.records * range_bytes // total_bytes)
+                place = members.unpack(stem, unpacked) if members.is_zipped and step < layout.records else (path, stem)
                 for first in range(0, layout.records, step):
-                    count = min(step, layout.records - first)
-                    yield pa.record_batch({"path": [path], "stem": [stem], "first": [first], "count": [count]})
+                    span = (posixpath.basename(path), *place, first, min(step, layout.records - first))
+                    yield pa.RecordBatch.from_pylist([dict(zip(("file_name", "path", "stem", "first", "count"), span))])
 
 
 def _decode_ranges(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +160,7 @@ def _decode_ranges(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iter
             yield _decode_range(schema, **span)
 
 
-def _decode_range(schema: pa.Schema, path: str, stem: str, first: int, count: int) -> pa.RecordBatch:
+def _decode_range(schema: pa.Schema, file_name: str, path: str, stem: str, first: int, count: int) -> pa.RecordBatch:
     with _Members(path) as members:
         code_page = members.find(stem, "cpg")
         encoding = dbf.encoding_named(code_page.read().decode("utf-8-sig") if code_page else "")
@@ -156,7 +176,7 @@ def _decode_range(schema: pa.Schema, path: str, stem: str, first: int, count: in
         shapes = members.read(stem, "shp", origin, int(ends.max()) - origin)
     records = np.frombuffer(table, np.uint8).reshape(count, layout.record_bytes)
     live = np.flatnonzero(dbf.is_live(records))
-    columns = [pa.repeat(posixpath.basename(path), len(live)), pa.array(first + 1 + live, pa.int32())]
+    columns = [pa.repeat(file_name, len(live)), pa.array(first + 1 + live, pa.int32())]
     for column in list(schema)[len(columns) :]:
         if column.name in _GEOMETRY_COLUMNS:
             columns.append(shp.decode(shapes, starts[live] - origin, _GEOMETRY_COLUMNS[column.name]).cast(column.type))

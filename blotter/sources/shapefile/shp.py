@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -59,18 +60,24 @@ def decode(data: bytes, starts: np.ndarray, kind: int) -> pa.Array:
     return point_array(xy, pa.array(missing))
 
 
-def encode(shapes: pa.Array, kind: int) -> tuple[bytes, bytes]:
-    """The complete ``.shp`` and ``.shx`` files for a geometry column."""
-    body, sizes, vertices = _encode_polygons(shapes) if kind == POLYGON else _encode_points(shapes)
-    box = (*vertices.min(axis=0), *vertices.max(axis=0)) if len(vertices) else (0.0,) * 4
-    offsets = HEADER_BYTES + np.cumsum(sizes) - sizes
-    index = (np.column_stack([offsets, sizes - RECORD_HEADER_BYTES]) // 2).astype(">i4").tobytes()
-
-    def with_header(content: bytes) -> bytes:
-        length = struct.pack(">i20xi", _FILE_CODE, (HEADER_BYTES + len(content)) // 2)
-        return length + struct.pack("<2i4d32x", _VERSION, kind, *box) + content
-
-    return with_header(body), with_header(index)
+def write(batches: Callable[[], Iterable[pa.Array]], kind: int, shapes_file: BinaryIO, index_file: BinaryIO) -> None:
+    """Write the ``.shp`` and ``.shx`` files of a geometry column. Its ``batches`` are read twice, first to measure."""
+    records, length, corners = 0, 0, []
+    for shapes in batches():
+        sizes, vertices = _measure(shapes, kind)
+        records, length = records + len(sizes), length + int(sizes.sum())
+        corners += [vertices.min(axis=0), vertices.max(axis=0)] if len(vertices) else []
+    box = (*np.min(corners, axis=0), *np.max(corners, axis=0)) if corners else (0.0,) * 4
+    for file, size in ((shapes_file, length), (index_file, records * INDEX_ENTRY_BYTES)):
+        file.write(struct.pack(">i20xi", _FILE_CODE, (HEADER_BYTES + size) // 2))
+        file.write(struct.pack("<2i4d32x", _VERSION, kind, *box))
+    number, offset = 1, HEADER_BYTES
+    for shapes in batches():
+        sizes, _ = _measure(shapes, kind)
+        shapes_file.write(_encode_points(shapes, sizes, number) if kind == POINT else _encode_polygons(shapes, number))
+        entries = np.column_stack([offset + np.cumsum(sizes) - sizes, sizes - RECORD_HEADER_BYTES])
+        index_file.write((entries // 2).astype(">i4").tobytes())
+        number, offset = number + len(sizes), offset + int(sizes.sum())
 
 
 def record_bytes_sql(column: str, kind: int) -> str:
@@ -96,22 +103,32 @@ def _decode_polygons(data: bytes, starts: np.ndarray, missing: np.ndarray) -> pa
     return list_array(ring_counts, all_rings, pa.array(missing))
 
 
-def _encode_points(points: pa.StructArray) -> tuple[bytes, np.ndarray, np.ndarray]:
-    xy = coordinates(points)
-    present = points.is_valid().to_numpy(zero_copy_only=False) & np.isfinite(xy).all(axis=1)
-    sizes = np.where(present, _POINT_RECORD.itemsize, _NULL_RECORD_BYTES)
+def _measure(shapes: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each shape's record, and all vertices."""
+    if kind == POINT:
+        xy = coordinates(shapes)
+        present = shapes.is_valid().to_numpy(zero_copy_only=False) & np.isfinite(xy).all(axis=1)
+        return np.where(present, _POINT_RECORD.itemsize, _NULL_RECORD_BYTES), xy[present]
+    counts, rings = shapes.value_lengths().fill_null(0).to_numpy(), shapes.flatten()
+    owners = np.repeat(np.arange(len(counts)), counts)
+    parts = np.bincount(owners, 4 + 16 * rings.value_lengths().to_numpy(), len(counts))
+    sizes = RECORD_HEADER_BYTES + _POLYGON_HEAD_BYTES + parts.astype(np.int64)
+    return np.where(counts > 0, sizes, _NULL_RECORD_BYTES), coordinates(rings.flatten())
+
+
+def _encode_points(points: pa.StructArray, sizes: np.ndarray, first_number: int) -> bytes:
     records = np.zeros(len(points), _POINT_RECORD)
-    records["number"] = np.arange(1, len(points) + 1)
+    records["number"] = first_number + np.arange(len(points))
     records["words"] = (sizes - RECORD_HEADER_BYTES) // 2
-    records["type"] = np.where(present, POINT, NULL_SHAPE)
-    records["xy"] = xy
+    records["type"] = np.where(sizes > _NULL_RECORD_BYTES, POINT, NULL_SHAPE)
+    records["xy"] = coordinates(points)
     raw = records.view(np.uint8).reshape(-1, _POINT_RECORD.itemsize)
-    return raw[np.arange(_POINT_RECORD.itemsize) < sizes[:, None]].tobytes(), sizes, xy[present]
+    return raw[np.arange(_POINT_RECORD.itemsize) < sizes[:, None]].tobytes()
 
 
-def _encode_polygons(shapes: pa.ListArray) -> tuple[bytes, np.ndarray, np.ndarray]:
+def _encode_polygons(shapes: pa.ListArray, first_number: int) -> bytes:
     records = []
-    for number, rings in enumerate(_ring_lists(shapes), start=1):
+    for number, rings in enumerate(_ring_lists(shapes), first_number):
         content = struct.pack("<i", NULL_SHAPE)
         if rings:
             xy = np.concatenate(_oriented(rings))
@@ -119,8 +136,7 @@ def _encode_polygons(shapes: pa.ListArray) -> tuple[bytes, np.ndarray, np.ndarra
             head = struct.pack(_POLYGON_HEAD, POLYGON, *xy.min(axis=0), *xy.max(axis=0), len(rings), len(xy))
             content = head + parts.tobytes() + xy.astype("<f8").tobytes()
         records.append(struct.pack(">2i", number, len(content) // 2) + content)
-    sizes = np.array([len(record) for record in records], np.int64)
-    return b"".join(records), sizes, coordinates(shapes.flatten().flatten())
+    return b"".join(records)
 
 
 def _ring_lists(shapes: pa.ListArray) -> Iterator[list[np.ndarray]]:

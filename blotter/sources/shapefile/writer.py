@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import functools
+import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,10 +30,10 @@ _ATTRIBUTE_TYPES = {"string", "tinyint", "smallint", "int", "bigint", "float", "
 def shapefile_sink(df: DataFrame, path: str, single_file: bool = True, part_bytes: int = PART_BYTES) -> str:
     """Export the one point or rings column of ``df``, with all other columns as attributes.
 
-    The sets appear together in the next ``version=N`` subfolder of ``path``, which supersedes the earlier
-    ones and is returned. A failed run publishes nothing. Field names are cut to ten characters and text to
-    254 bytes. ``single_file`` gives exactly one set and fails beyond the format's 2 GB; otherwise all tasks
-    write, starting a new set whenever a file could pass ``part_bytes``.
+    The sets appear together in the next ``version=N`` subfolder of ``path``, which is returned. Earlier exports
+    then move out of sight, and nothing else there is touched. A failed run publishes nothing. Field names are cut
+    to ten characters and text to 254 bytes. ``single_file`` gives exactly one set and fails beyond the format's
+    2 GB; otherwise all tasks write, starting a new set whenever a file could pass ``part_bytes``.
     """
     geometry = [name for name, kind in df.dtypes if kind in _SHAPE_TYPES]
     attributes = {name: kind for name, kind in df.dtypes if kind not in _SHAPE_TYPES}
@@ -55,8 +55,9 @@ def shapefile_sink(df: DataFrame, path: str, single_file: bool = True, part_byte
         written = (sized.repartition(1) if single_file else sized).mapInArrow(writer.write_partition, "stem string")
         stems = {row.stem for row in written.collect()}
         if not stems:
-            stems.add(writer.write_set(to_arrow_schema(df.schema).empty_table(), partition=0))
+            stems.add(writer.write_set([pa.RecordBatch.from_pylist([], to_arrow_schema(df.schema))], partition=0))
         writer.discard_all_but(stems)
+    versions.retire_earlier()
     return versions.latest_path()
 
 
@@ -72,19 +73,34 @@ class _SetWriter:
 
     def write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write a task's rows and report the names of its sets."""
-        write = functools.partial(self.write_set, partition=TaskContext.get().partitionId())
-        for rows in self._sets(batches):
-            yield pa.record_batch({"stem": [write(pa.Table.from_batches(rows).drop_columns("_bytes"))]})
-
-    def write_set(self, rows: pa.Table, partition: int) -> str:
-        """Write one set under a name that no other attempt of the task uses."""
-        stem = f"part-{partition:05d}-{uuid.uuid4().hex[:12]}"
-        shapes, index = shp.encode(rows[self.geometry].combine_chunks(), self.shape_type)
-        members = {"cpg": b"UTF-8", "dbf": dbf.encode(rows.drop_columns(self.geometry)), "shx": index, "shp": shapes}
+        for _, run in itertools.groupby(self._numbered_by_set(batches), key=lambda pair: pair[0]):
+            stem = self.write_set((batch for _, batch in run), TaskContext.get().partitionId())
+            yield pa.record_batch({"stem": [stem]})
+
+    def write_set(self, batches: Iterable[pa.RecordBatch], partition: int) -> str:
+        """Write one set, a batch at a time, under a name that no other attempt of the task uses.
+
+        Headers state sizes that are known only at the end, so the rows wait in a spool file beside the set.
+        """
+        stem, batches = f"part-{partition:05d}-{uuid.uuid4().hex[:12]}", iter(batches)
         fs, folder = task_file_system(self.folder)
-        for suffix, content in members.items():
-            with fs.open_output_stream(f"{folder}/{stem}.{suffix}") as stream:
-                stream.write(content)
+
+        def create(suffix: str) -> pa.NativeFile:
+            return fs.open_output_stream(f"{folder}/{stem}.{suffix}")
+
+        def spooled() -> Iterator[pa.RecordBatch]:
+            with fs.open_input_stream(f"{folder}/{stem}.spool") as source:
+                yield from pa.ipc.open_stream(source)
+
+        first = next(batches)
+        with create("spool") as sink, pa.ipc.new_stream(sink, first.schema) as spool:
+            for batch in itertools.chain([first], batches):
+                spool.write_batch(batch)
+        with create("cpg") as code_page, create("dbf") as table, create("shx") as index, create("shp") as shapes:
+            code_page.write(b"UTF-8")
+            dbf.write(lambda: (batch.drop_columns(self.geometry) for batch in spooled()), table)
+            shp.write(lambda: (batch[self.geometry] for batch in spooled()), self.shape_type, shapes, index)
+        fs.delete_file(f"{folder}/{stem}.spool")
         return stem
 
     def discard_all_but(self, stems: set[str]) -> None:
@@ -94,21 +110,18 @@ class _SetWriter:
             if file.base_name.split(".")[0] not in stems:
                 fs.delete_file(file.path)
 
-    def _sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-        """Cut a task's rows into runs that fit the size limit."""
-        held, room = [], self.limit
+    def _numbered_by_set(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """Cut a task's rows into runs that fit the size limit, and give each batch the number of its run."""
+        number, used = 0, 0
         for batch in batches:
             while batch.num_rows:
-                needed = np.cumsum(batch["_bytes"].to_numpy())
-                fitting = max(int(np.searchsorted(needed, room, side="right")), 0 if held else 1)
+                needed = used + np.cumsum(batch["_bytes"].to_numpy())
+                fitting = max(int(np.searchsorted(needed, self.limit, side="right")), 0 if used else 1)
                 if fitting:
-                    held.append(batch.slice(0, fitting))
-                    room -= needed[fitting - 1]
+                    yield number, batch.slice(0, fitting).drop_columns("_bytes")
+                    used = needed[fitting - 1]
                 batch = batch.slice(fitting)
                 if batch.num_rows and self.single_file:
                     raise ValueError("the rows don't fit one shapefile; export them with single_file=False")
                 if batch.num_rows:
-                    yield held
-                    held, room = [], self.limit
-        if held:
-            yield held
+                    number, used = number + 1, 0

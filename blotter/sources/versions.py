@@ -7,13 +7,20 @@ Like Spark's streaming checkpoints, this needs a file system whose renames are a
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.joins import Lookup
 from blotter.sources.files import Folder, literal_path
 
+SUPERSEDED = ".superseded"
+
+_MANIFEST = "_manifest/carried"
+
 
 class NumberedParts:
     """The subfolders ``LABEL=0``, ``LABEL=1`` and so on of one folder."""
@@ -28,6 +35,10 @@ class NumberedParts:
         matches = (re.fullmatch(rf"{self.label}=(\d+)", name) for name in self.folder.names(self.label))
         return sorted(int(match[1]) for match in matches if match)
 
+    def has(self, number: int) -> bool:
+        """Whether a part was published. Unlike :meth:`numbers`, this lists nothing."""
+        return self.folder.has(f"{self.label}={number}")
+
     def path_of(self, number: int) -> str:
         """Where a part lies."""
         return self.folder.child(f"{self.label}={number}")
@@ -43,6 +54,12 @@ class NumberedParts:
             number = max(self.numbers(), default=-1) + 1
         return self.folder.publishing(f"{self.label}={number}")
 
+    def retire_earlier(self) -> None:
+        """Move all parts but the latest into a hidden subfolder, which is their owner's to keep or clear."""
+        attic = Folder(self.spark, self.folder.child(SUPERSEDED))
+        for number in self.numbers()[:-1]:
+            attic.adopt(self.path_of(number), f"{self.label}={number}-{uuid.uuid4().hex[:8]}")
+
     def read(self, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:
         """The Parquet rows of some or all parts, with the part's number in a column named after the label."""
         numbered = f"{schema}, `{self.label}` bigint"
@@ -53,9 +70,13 @@ class NumberedParts:
 
 
 class SnapshotTable:
-    """A Parquet table that is replaced as a whole. Readers see the old rows or the new, never a mix."""
+    """A Parquet table that changes in versions. Readers see the old rows or the new, never a mix.
+
+    A version holds the files that were written for it, and a manifest of the earlier files that still count.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._versions = NumberedParts(spark, path, "version")
 
     def exists(self) -> bool:
@@ -67,16 +88,38 @@ class SnapshotTable:
         current = self._versions.latest_path()
         if current is None:
             raise FileNotFoundError(f"no version was published in {self._versions.folder.path}")
-        return self._versions.spark.read.parquet(literal_path(current))
+        paths = [literal_path(current)]
+        if Folder(self._spark, current).has(_MANIFEST):
+            paths += self._paths(row.file for row in self._spark.read.parquet(f"{paths[0]}/{_MANIFEST}").collect())
+        return self._spark.read.parquet(*paths)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which may be derived from the current version, as the next one."""
         with self._versions.publishing() as pending:
             rows.write.parquet(pending, compression="snappy")
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Publish a version in which ``rows`` take the place of all stored rows that match a row of ``keys``.
+
+        Only the files that hold such rows are rewritten. Those are few if the table is laid out by its keys.
+        """
+        doomed, stored, on = Lookup.of(keys), self.read(), keys.columns
+        matches = doomed.join(stored.select(*on, "_metadata.file_path"), on, "left_semi")
+        touched = {_file_name(row.file_path) for row in matches.select("file_path").distinct().collect()}
+        carried = pa.array(sorted(set(map(_file_name, stored.inputFiles())) - touched), pa.string())
+        written = rows.select(stored.columns).repartitionByRange(*on)
+        if touched:
+            written = doomed.join(self._spark.read.parquet(*self._paths(touched)), on, "left_anti").union(written)
+        with self._versions.publishing() as pending:
+            written.write.parquet(pending, compression="snappy")
+            self._spark.createDataFrame(pa.table({"file": carried})).coalesce(1).write.parquet(f"{pending}/{_MANIFEST}")
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [literal_path(self._versions.folder.child(name)) for name in names]
+
 
 def current_version(spark: SparkSession, path: str) -> str:
-    """What to read for ``path``: its latest version if it is kept in versions, else the path itself."""
+    """What to read for ``path``: its latest version if it is kept in whole versions, else the path itself."""
     latest = NumberedParts(spark, path, "version").latest_path()
     return literal_path(latest) if latest else path
 
@@ -84,3 +127,8 @@ def current_version(spark: SparkSession, path: str) -> str:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).where("false")
+
+
+def _file_name(path: str) -> str:
+    """A data file's version and name, which stay valid when the table is moved."""
+    return "/".join(path.split("/")[-2:])

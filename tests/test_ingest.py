@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from blotter.operators.filters import DateRange
 from blotter.plans import workflow
@@ -16,6 +17,7 @@ from blotter.plans.reports.categories import category_counts
 from blotter.plans.reports.zone_maps import run_zone_counts
 from blotter.schema import EXPORT_HEADER, PREPARED_TYPES
 from blotter.session import overridden
+from blotter.sources.csv import parse_records
 from blotter.sources.parquet import load_table
 from blotter.sources.replay import replay_archives, replay_exports
 from blotter.sources.versions import SnapshotTable
@@ -184,6 +186,46 @@ def test_a_load_that_stops_before_its_ledger_is_redone_and_no_file_is_loaded_twi
     assert table.rows().count() == spark.read.parquet(str(tmp_path / "table")).count() == 3
 
 
+def test_an_export_in_another_field_order_is_not_loaded(spark, awkward, tmp_path):
+    (tmp_path / "landing").mkdir()
+    swapped = EXPORT_HEADER.replace("Arrest,Domestic", "Domestic,Arrest")
+    (tmp_path / "landing" / "a.csv").write_text(f"{swapped}\n{RECORD}\n")
+    table = incremental.IncrementalTable(str(tmp_path / "table"), load_table(spark, awkward.path, "zones"))
+    with pytest.raises(PySparkException, match="field order"):
+        table.load_new_exports(str(tmp_path / "landing"))
+    assert table.rows().isEmpty() and table.ledger().isEmpty()
+
+
+def test_raw_lines_are_read_once_whatever_the_size_of_the_zone_layer(spark, awkward, request):
+    lines, zones = (load_table(spark, awkward.path, name) for name in ("incident_lines", "zones"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    records = parse_records(lines.select("line_text").mapInArrow(counted, "line_text string"), EXPORT_HEADER)
+    expected = prepare.prepare_incidents(records, zones).collect()
+    assert expected and seen.value == lines.count()
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(prepare.prepare_incidents(records, zones), expected)
+    assert seen.value == 2 * lines.count()
+
+
+def test_a_small_merge_leaves_the_files_without_its_ids_alone(spark, small, tmp_path):
+    incidents, feed, zones = (load_table(spark, small.path, name) for name in ("incidents", "incident_feed", "zones"))
+    table = SnapshotTable(spark, str(tmp_path / "a table"))
+    table.replace(incidents.repartitionByRange(5, "id"))
+    expected, files = incidents.collect(), set(table.read().inputFiles())
+    for step, gone in enumerate(incidents.selectExpr("min(id)", "max(id)").first(), 1):
+        removal = {"id": F.lit(gone).cast("bigint"), "x": F.lit(""), "updated_on": F.lit("01/01/2099 01:00:00 AM")}
+        merged = upsert.upsert_incidents(table, feed.limit(1).withColumns(removal), zones)
+        expected = [row for row in expected if row.id != gone]
+        assert_same_rows(merged, expected)
+        assert len(files & set(merged.inputFiles())) == 5 - step
+
+
 def test_merging_the_same_feed_again_changes_nothing(spark, awkward, tmp_path):
     incidents, feed, zones = (load_table(spark, awkward.path, name) for name in ("incidents", "incident_feed", "zones"))
     table = SnapshotTable(spark, str(tmp_path))

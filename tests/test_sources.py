@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from blotter import limits, workspace
+from blotter import workspace
 from blotter.schema import POINT_TYPE, RINGS_TYPE
 from blotter.session import overridden
 from blotter.sources.csv import csv_scan, csv_sink, read_report
@@ -56,10 +56,17 @@ def test_malformed_records_are_dropped_whichever_columns_are_read(spark, tmp_pat
     assert records.count() == len(records.select("a").collect()) == len(CSV_RECORDS)
 
 
-@pytest.mark.parametrize(("limit", "files"), [(100, 1), (99, 4)])
-def test_a_report_too_large_for_one_task_is_written_whole_by_all(spark, tmp_path, limit, files):
-    with overridden(spark, {limits.SINGLE_FILE_ROWS: str(limit)}):
-        csv_sink(spark.range(100, numPartitions=4), str(tmp_path))
+def test_a_backslash_may_be_the_escape_character(spark, tmp_path):
+    (tmp_path / "records.csv").write_text('a,b\n1,"say \\"hi\\", \\\\"\n2,"open\\"\n3,plain\n')
+    assert_same_rows(csv_scan(spark, str(tmp_path), escape="\\"), [("1", 'say "hi", \\'), ("3", "plain")])
+
+
+@pytest.mark.parametrize(("single_file", "files"), [(True, 1), (False, 4)])
+def test_only_the_caller_chooses_the_number_of_files_and_all_tasks_compute(
+    spark, as_if_huge, tmp_path, single_file, files
+):
+    rows = spark.range(100, numPartitions=4).selectExpr("id % 25 + 25 * spark_partition_id() AS id")
+    csv_sink(rows, str(tmp_path), single_file)
     assert len(list(tmp_path.glob("*.csv"))) == files
     assert_same_rows(read_report(spark, str(tmp_path), "id bigint"), [(number,) for number in range(100)])
 
@@ -173,6 +180,36 @@ def test_an_export_supersedes_the_last_and_a_failed_one_publishes_nothing(spark,
     assert plain.records(empty) == [] and shapefile_scan(spark, str(tmp_path)).isEmpty()
 
 
+def test_only_the_latest_export_is_in_sight_beside_unrelated_files(spark, tmp_path):
+    points = spark.range(8).selectExpr("named_struct('x', 0D, 'y', 0D) AS point", "id")
+    (tmp_path / "notes.txt").write_text("mine")
+    for rows in (points, points.where("id < 5"), points.where("id < 3")):
+        folder = shapefile_sink(rows, str(tmp_path))
+    assert sorted(entry.name for entry in tmp_path.glob("[!.]*")) == ["notes.txt", "version=2"]
+    assert [len(plain.records(files)) for files in plain.sets_in(folder)] == [3]
+
+
+def test_a_set_that_is_written_in_many_batches_equals_one_written_at_once(spark, tmp_path):
+    rows = [("x" * n, None if n == 3 else [rectangle(-n, 0.0, 1.0, n + 1.0)] * (n % 2 + 1)) for n in range(9)]
+    table = frame(spark, rows, f"name string, rings {RINGS_TYPE}").coalesce(1)
+    at_once = plain.sets_in(shapefile_sink(table, str(tmp_path)))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert plain.sets_in(shapefile_sink(table, str(tmp_path))) == at_once
+    assert sorted(at_once[0]) == ["cpg", "dbf", "shp", "shx"] and len(plain.records(at_once[0])) == 9
+
+
+def test_a_zipped_set_of_many_ranges_is_inflated_once(spark, tmp_path):
+    files = plain.members(SHAPES, RECORDS, FIELDS)
+    (tmp_path / "zones.zip").write_bytes(plain.zipped(files))
+    shared = Path(workspace.shared_folder(spark))
+    earlier = set(shared.glob("unpacked-*/*.shp"))
+    records = shapefile_scan(spark, str(tmp_path / "zones.zip"), range_bytes=1)
+    assert records.count() == 3
+    (loose,) = set(shared.glob("unpacked-*/*.shp")) - earlier
+    written = loose.stat().st_mtime_ns
+    assert records.count() == 3 and loose.stat().st_mtime_ns == written and loose.read_bytes() == files["shp"]
+
+
 def test_what_a_lost_task_attempt_wrote_is_not_published(spark, tmp_path):
     def leave_half_a_set(batches):
         (next(tmp_path.glob("_pending-*")) / "part-00000-lost.shp").write_bytes(b"cut short")
