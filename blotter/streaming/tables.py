@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sums
-from blotter.operators.joins import Lookup
 from blotter.schema import ddl
 from blotter.sources.versions import NumberedParts
 
@@ -27,7 +26,7 @@ class BatchTable:
 
         It is still computed, because that is what makes Spark store the query's state.
         """
-        if batch in self._batches.numbers():
+        if self._batches.has(batch):
             rows.write.save(format="noop", mode="append")
             return
         with self._batches.publishing(batch) as pending:
@@ -39,7 +38,8 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the latest batch, or of the latest one before batch ``before``."""
-        return self._batches.read(self._schema, _earlier(self._batches, before)[-1:]).drop("batch")
+        last = [before - 1] if before and self._batches.has(before - 1) else _earlier(self._batches, before)[-1:]
+        return self._batches.read(self._schema, last).drop("batch")
 
 
 class KeyedTable(BatchTable):
@@ -59,15 +59,13 @@ class KeyedTable(BatchTable):
         if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
             self.compact()
 
-    def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
-        """Each key's current row; optionally as it was before batch ``before``, and ``only`` for some keys."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """Each key's current row; optionally as it was before batch ``before``."""
         base = _earlier(self._compacted, before)[-1:]
         later = [number for number in _earlier(self._batches, before) if not base or number > base[0]]
         rows = self._batches.read(self._schema, later)
         if base:
             rows = rows.union(self._compacted.read(self._schema, base))
-        if only is not None:
-            rows = only.join(rows, self._keys, "left_semi")
         values = [name for name in rows.columns if name not in (*self._keys, "batch")]
         latest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
         return latest.select(*self._keys, "row.*")

@@ -2,51 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blotter.operators.deliveries import newest_delivery, with_update_time
+from blotter.functions.aggregates import sums
+from blotter.operators.deliveries import with_update_time
 from blotter.operators.incidents import with_point
-from blotter.operators.joins import Lookup
 from blotter.operators.spatial_join import zone_index
 from blotter.sources.parquet import load_table
 from blotter.streaming.job import StreamingJob, archived_feed
-from blotter.streaming.tables import KeyedTable, TotalsTable
-from blotter.workspace import scratch_path
+from blotter.streaming.tables import TotalsTable
+from blotter.workspace import materialize, scratch_path
+
+# One state holds the ids that differ only in this many low bits. New ids come in runs, so they share few states.
+_BLOCK_BITS = 8
 
-_PLACEMENT_SCHEMA = "id bigint, arrested boolean, zip_codes array<string>"
+# What is kept of an id's newest delivery. It starts with its sort order, in which null is the least number.
+_ORDER = [("slot", "<i8"), ("updated", "<i8"), ("received", "<i8"), ("row_id", "<i8")]
+_DELIVERY = np.dtype([*_ORDER, ("x", "<f8"), ("y", "<f8"), ("arrested", "i1")])
+_MOVES = "x double, y double, total_crimes bigint, arrests bigint"
+_AMOUNTS = ("total_crimes", "arrests")
 
 
 class ZoneCounts(StreamingJob):
     """Counts each incident in the zones that cover its newest delivery.
 
-    A batch takes its incidents out of the zones where they stood and adds them where they stand now, so the
-    counts are never summed again from all incidents.
+    The state store knows where each incident stands. A newer delivery takes it out there and adds it at its new
+    point, so a batch costs only its own rows. That needs the same ``zones`` for as long as the job's folder is used.
     """
 
     def __init__(self, feed: DataFrame, folder: str, zones: DataFrame):
         super().__init__(feed, folder)
         self._zones = zone_index(zones)
-        self.placements = KeyedTable(self.spark, f"{folder}/placements", _PLACEMENT_SCHEMA, ["id"])
-        self.counts = TotalsTable(self.spark, f"{folder}/counts", {"zip_code": "string"}, ["total_crimes", "arrests"])
+        self.counts = TotalsTable(self.spark, f"{folder}/counts", {"zip_code": "string"}, _AMOUNTS)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        deliveries = with_point(with_update_time(self.source)).selectExpr("*", "arrest <=> 'true' AS arrested")
-        states = deliveries.groupBy("id").agg(newest_delivery("x", "y", "arrested").alias("newest"))
-        changed = states.select("id", "newest.x", "newest.y", "newest.arrested")
-        return {"counts": changed.writeStream.outputMode("update").foreachBatch(self._move)}
+        micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {})".format
+        order = {"updated": micros("updated_at"), "received": micros("received_at"), "row_id": "row_id"}
+        deliveries = with_point(with_update_time(self.source)).selectExpr(
+            f"coalesce(shiftright(id, {_BLOCK_BITS}), {-(2**63)}L) AS block",
+            f"coalesce(pmod(id, {1 << _BLOCK_BITS}), 0) AS slot",
+            *(f"coalesce({value}, {-(2**63)}L) AS {name}" for name, value in order.items()),
+            *("x", "y", "tinyint(arrest <=> 'true') AS arrested"),
+        )
+        blocks = deliveries.mapInPandas(_drop_superseded, deliveries.schema).groupBy("block")
+        moves = blocks.applyInPandasWithState(_moves, _MOVES, "newest binary", "update", GroupStateTimeout.NoTimeout)
+        return {"counts": moves.writeStream.outputMode("update").foreachBatch(self._count)}
 
     def result(self) -> DataFrame:
         """The current counts of every zone code that has incidents."""
         return self.counts.read()
 
-    def _move(self, changed: DataFrame, batch: int) -> None:
-        tagged = self._zones.left_join(changed)
-        placed = Lookup.of(tagged.groupBy("id", "arrested").agg(F.collect_set("zip_code").alias("zip_codes")))
-        vacated = self.placements.read(before=batch, only=placed)
-        self.placements.write(placed.table, batch)
-        self.counts.add(_tally(placed.table, 1).union(_tally(vacated, -1)), batch)
+    def _count(self, moves: DataFrame, batch: int) -> None:
+        by_point = materialize(moves.groupBy("x", "y").agg(*sums(*_AMOUNTS)))
+        self.counts.add(self._zones.join(by_point).distinct().drop("x", "y"), batch)
 
 
 def run_stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +69,25 @@ def run_stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ZoneCounts(feed, scratch_path(spark, "stream"), load_table(spark, data_dir, "zones")).replay(waves)
 
 
-def _tally(placements: DataFrame, sign: int) -> DataFrame:
-    return placements.selectExpr(
-        "explode(zip_codes) AS zip_code", f"{sign}L AS total_crimes", f"{sign}L * int(arrested) AS arrests"
-    )
+def _drop_superseded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep one delivery per id and frame before the shuffle, so that an id with very many floods no task."""
+    for frame in frames:
+        yield frame.sort_values(["updated", "received", "row_id"]).drop_duplicates(["block", "slot"], keep="last")
+
+
+def _moves(block: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update a block of ids. Each delivery that is no longer the newest counts -1, and each that now is counts +1."""
+    before = after = np.frombuffer(state.get[0] if state.exists else b"", _DELIVERY)
+    for frame in frames:
+        arrived = np.rec.fromarrays([frame[name] for name in _DELIVERY.names], _DELIVERY)
+        ranked = np.sort(np.concatenate([after, arrived]))
+        after = ranked[np.diff(ranked["slot"], append=-1) != 0]
+    state.update((after.tobytes(),))
+    left, entered = (one[~np.isin(_raw(one), _raw(other))] for one, other in ((before, after), (after, before)))
+    changed, signs = np.concatenate([left, entered]), np.repeat([-1, 1], [len(left), len(entered)])
+    yield pd.DataFrame(dict(x=changed["x"], y=changed["y"], total_crimes=signs, arrests=signs * changed["arrested"]))
+
+
+def _raw(deliveries: np.ndarray) -> np.ndarray:
+    """As bytes, a delivery without a point equals itself."""
+    return np.frombuffer(deliveries.tobytes(), f"S{_DELIVERY.itemsize}")
