@@ -82,15 +82,12 @@ def _up_to_row(window: WindowSpec) -> WindowSpec:
 
 
 def _with_carry(rows: DataFrame, carries: DataFrame) -> DataFrame:
-    """Give each row the ``_carry`` of the latest earlier slice that ends in the row's group, if any.
+    """Give each row the ``_carry`` of the slice before its own, if that slice ends in the row's group.
 
-    ``carries`` has one row per slice, which bounds the broadcast by the number of shuffle partitions.
+    ``carries`` has one row per non-empty slice, which bounds its sort and broadcast by the shuffle partitions.
     """
-    handed_on = carries.select(
-        F.col("_group").alias("_carry_group"),
-        F.col("_slice").alias("_from"),
-        F.lead("_slice").over(Window.partitionBy("_group").orderBy("_slice")).alias("_to"),
-        "_carry",
+    in_order = carries.agg(F.sort_array(F.collect_list(F.struct("_slice", "_group", "_carry"))).alias("all"))
+    handed_on = in_order.selectExpr("all", "posexplode(all) AS (place, own)").selectExpr(
+        "get(all, place + 1)._slice AS _slice", "own._group", "own._carry"
     )
-    applies = F.expr("_group = _carry_group AND _slice > _from AND (_to IS NULL OR _slice <= _to)")
-    return rows.join(F.broadcast(handed_on), applies, "left")
+    return rows.join(F.broadcast(handed_on), ["_slice", "_group"], "left")

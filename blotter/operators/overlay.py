@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.operators.grid import BOX_COLUMNS, overlapping_boxes
-from blotter.operators.joins import lookup_join, spread
+from blotter.operators.joins import Lookup, spread
 
 _EDGE_PAIRS_PER_SLAB = 1024
 
@@ -23,12 +23,18 @@ def overlap_areas(first: DataFrame, first_id: str, second: DataFrame, second_id:
     Shapes that only touch, or miss each other, give an area of zero up to rounding.
     """
     first, second = (layer.where(geometry.has_shape()).withColumns(geometry.bounds()) for layer in (first, second))
-    pairs = overlapping_boxes(first.select(first_id, *BOX_COLUMNS), second.select(second_id, *BOX_COLUMNS))
-    pairs = spread(pairs.where("x_min < x_max AND y_min < y_max").drop("y_min", "y_max"), first_id, second_id)
-    for layer, key, name in ((first, first_id, "first_edges"), (second, second_id, "second_edges")):
-        pairs = lookup_join(pairs, layer.select(key, geometry.edges().alias(name)), [key])
-
-    facing = _facing_edges(_in_slabs(pairs))
+    pairs = overlapping_boxes(
+        first.select(first_id, geometry.vertex_count().alias("first_size"), *BOX_COLUMNS),
+        second.select(second_id, geometry.vertex_count().alias("second_size"), *BOX_COLUMNS),
+    )
+    slabs = f"ceil(sqrt(1D * first_size * second_size / {_EDGE_PAIRS_PER_SLAB})) AS slabs"
+    pairs = pairs.where("x_min < x_max AND y_min < y_max").selectExpr(first_id, second_id, "x_min", "x_max", slabs)
+    pairs, slab = Lookup.of(pairs), [first_id, second_id, "slab_west", "slab_east"]
+    own, other = (
+        spread(_edges_in_slabs(layer, key, pairs).select(*slab, F.col("edge").alias(name)), *slab)
+        for layer, key, name in ((first, first_id, "e"), (second, second_id, "f"))
+    )
+    facing = _facing_edges(own.join(other.hint("merge"), slab))
     gaps = facing.selectExpr(
         "*", *(f"{_height('e', end)} - {_height('f', end)} AS {end}_gap" for end in ("west", "east"))
     )
@@ -38,22 +44,28 @@ def overlap_areas(first: DataFrame, first_id: str, second: DataFrame, second_id:
     return gaps.groupBy(first_id, second_id).agg(F.expr(f"-sum({between}) / 2 AS overlap_area"))
 
 
-def _in_slabs(pairs: DataFrame) -> DataFrame:
-    """Cut the common width of detailed shapes into upright slabs, so that an edge meets few others."""
-    slabs = f"ceil(sqrt(1D * size(first_edges) * size(second_edges) / {_EDGE_PAIRS_PER_SLAB}))"
-    numbered = pairs.selectExpr("*", f"{slabs} AS slabs").selectExpr("*", "explode(sequence(1L, slabs)) AS slab")
-    bounded = numbered.selectExpr(
+def _edges_in_slabs(shapes: DataFrame, key: str, pairs: Lookup) -> DataFrame:
+    """One row per ``edge``, pair of its shape and slab that it reaches into.
+
+    The common width of two detailed shapes is cut into upright slabs, so that an edge meets few others. The numbers
+    of an edge's slabs allow for rounding, and the exact sides then decide.
+    """
+    edges = shapes.select(key, F.explode(geometry.edges()).alias("edge")).where("edge.x1 != edge.x2")
+    low, high = "least(edge.x1, edge.x2)", "greatest(edge.x1, edge.x2)"
+    first, last = (
+        f"floor(greatest(0, least(slabs - 1, ({end} - x_min) / (x_max - x_min) * slabs {margin})))"
+        for end, margin in ((low, "- 0.01"), (high, "+ 0.01"))
+    )
+    paired = pairs.join(edges, [key], condition=F.expr(f"{high} > x_min AND {low} < x_max"))
+    return paired.selectExpr("*", f"explode(sequence({first}, {last})) AS slab").selectExpr(
         "*",
-        "x_min + (x_max - x_min) * (slab - 1) / slabs AS slab_west",
-        "if(slab = slabs, x_max, x_min + (x_max - x_min) * slab / slabs) AS slab_east",
+        "x_min + (x_max - x_min) * slab / slabs AS slab_west",
+        "if(slab + 1 = slabs, x_max, x_min + (x_max - x_min) * (slab + 1) / slabs) AS slab_east",
     )
-    inside = "e -> greatest(e.x1, e.x2) > slab_west AND least(e.x1, e.x2) < slab_east"
-    return bounded.withColumns({name: F.expr(f"filter({name}, {inside})") for name in ("first_edges", "second_edges")})
 
 
-def _facing_edges(slabs: DataFrame) -> DataFrame:
+def _facing_edges(combined: DataFrame) -> DataFrame:
     """The edges ``e`` and ``f`` of the two shapes that lie above one another, from ``west`` to ``east``."""
-    combined = slabs.withColumn("e", F.explode_outer("first_edges")).withColumn("f", F.explode_outer("second_edges"))
     west = F.greatest("slab_west", F.least("e.x1", "e.x2"), F.least("f.x1", "f.x2"))
     east = F.least("slab_east", F.greatest("e.x1", "e.x2"), F.greatest("f.x1", "f.x2"))
     return combined.withColumns({"west": west, "east": east}).where("west < east")

@@ -12,28 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.aggregates import sum_where, sums
+from blotter.functions.aggregates import sum_where
 from blotter.functions.sphere import on_globe
 from blotter.functions.times import SECONDS_PER_DAY, epoch_seconds
 from blotter.operators.components import sized_components
 from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.linkage import Closeness
-from blotter.operators.proximity import Lag, PointIndex, within_sql
+from blotter.operators.pair_counts import count_pairs
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize
 
-# How many pairs of two days have the second day's incident no later on the clock, by one merge of their times.
-_NO_LATER_ON_THE_CLOCK = """aggregate(
-    sort_array(concat(
-        transform(second_day.clock, t -> named_struct('second', t.second, 'is_first', false, 'n', t.n)),
-        transform(first_day.clock, t -> named_struct('second', t.second, 'is_first', true, 'n', t.n)))),
-    named_struct('passed', 0L, 'pairs', 0L),
-    (so_far, t) -> named_struct(
-        'passed', so_far.passed + if(t.is_first, 0, t.n),
-        'pairs', so_far.pairs + if(t.is_first, t.n * so_far.passed, 0))
-    ).pairs"""
-
 
 def near_repeat_table(
     incidents: DataFrame, distance_bands: Sequence[int] = (100, 200, 400), day_bands: Sequence[int] = (1, 3, 7, 14)
@@ -48,17 +37,9 @@ def near_repeat_table(
     added = events.selectExpr("*", "1 AS sign", "0L AS scope")
     subtracted = lookup_join(events, repeated_ids, ["id", "primary_type"]).selectExpr("*", "-1 AS sign", "id AS scope")
 
-    keys = ["primary_type", "sign", "scope"]
-    days = PointIndex.build(_address_days(added.unionByName(subtracted), keys), distance_bands[-1], keys)
-    counts, corrections = (
-        _with_distance_band(pairs, distance_bands)
-        .groupBy("primary_type", "distance_band", "days_apart")
-        .agg(F.sum(F.col("sign") * F.col("pairs")).alias("pairs"))
-        for pairs in (_pairs_by_whole_days(days, day_bands[-1]), _clock_corrections(days, day_bands))
-    )
-    day_band = F.coalesce(*(F.when(F.col("days_apart") <= limit, limit) for limit in day_bands)).alias("day_band")
-    table = counts.union(corrections).groupBy("primary_type", "distance_band", day_band).agg(*sums("pairs"))
-    return table.where("day_band IS NOT NULL AND pairs > 0")
+    counts = count_pairs(added.unionByName(subtracted), ["primary_type", "sign", "scope"], distance_bands, day_bands)
+    table = counts.groupBy("primary_type", "distance_band", "day_band").agg(F.expr("sum(sign * pairs) AS pairs"))
+    return table.where("pairs > 0")
 
 
 def near_repeat_ratios(incidents: DataFrame, cells_per_degree: int = 1000, days: int = 7) -> DataFrame:
@@ -130,57 +111,3 @@ def run_near_repeat_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def _events(incidents: DataFrame) -> DataFrame:
     usable = dated(incidents.where(on_globe()).where("id IS NOT NULL AND primary_type IS NOT NULL"))
     return usable.select("id", "primary_type", "x", "y", epoch_seconds("occurred_at").alias("second"))
-
-
-def _address_days(events: DataFrame, keys: list[str]) -> DataFrame:
-    """Per address and day, the number ``n`` of events and their ``clock``: at most one count per second of the day."""
-    address_day = [*keys, "x", "y", "day"]
-    timed = events.selectExpr(
-        *keys, "x", "y", f"floor(second / {SECONDS_PER_DAY}) AS day", f"int(pmod(second, {SECONDS_PER_DAY})) AS second"
-    )
-    moments = timed.groupBy(*address_day, "second").agg(F.count("*").alias("n"))
-    return moments.groupBy(*address_day).agg(
-        *sums("n"),
-        F.collect_list(F.struct("second", "n")).alias("clock"),
-        F.min("second").alias("earliest"),
-        F.max("second").alias("latest"),
-    )
-
-
-def _with_distance_band(pairs: DataFrame, limits: Sequence[int]) -> DataFrame:
-    bands = " ".join(f"WHEN {within_sql(metres)} THEN {metres}" for metres in limits)
-    return pairs.selectExpr("*", f"CASE WHEN x = near_x AND y = near_y THEN 0 {bands} END AS distance_band")
-
-
-def _pairs_by_whole_days(days: PointIndex, most_days: int) -> DataFrame:
-    """Per two close address-days, their incident ``pairs`` and how many ``days_apart`` those are at most.
-
-    Nearly all the work is here, so it stays clear of the clocks and compiles as a whole.
-    """
-    each_pair_once = F.expr("day < near_day OR x < near_x OR (x = near_x AND y <= near_y)")
-    return days.search(days.table.drop("clock"), each_pair_once, Lag("day", 0, most_days)).selectExpr(
-        "*",
-        "near_day - day + int(near_latest > earliest) AS days_apart",
-        "if(day = near_day AND x = near_x AND y = near_y, n * (n - 1) div 2, n * near_n) AS pairs",
-    )
-
-
-def _clock_corrections(days: PointIndex, limits: Sequence[int]) -> DataFrame:
-    """Move ``pairs`` one day closer where two address-days are a band's limit apart and their times interleave.
-
-    One of the two then has several times, which is rare, so only such days are searched for.
-    """
-    busy = PointIndex.build(days.table.where("earliest < latest"), days.radius_m, days.keys)
-    gap = F.abs(F.col("near_day") - F.col("day"))
-    at_limit_once = gap.isin(*limits) & F.expr("day < near_day OR earliest = latest")
-    own = F.struct("earliest", "latest", "clock")
-    other = F.expr("struct(near_earliest AS earliest, near_latest AS latest, near_clock AS clock)")
-    is_first = F.col("day") < F.col("near_day")
-    return (
-        busy.search(days.table, at_limit_once, Lag("day", -limits[-1], limits[-1]))
-        .withColumn("first_day", F.when(is_first, own).otherwise(other))
-        .withColumn("second_day", F.when(is_first, other).otherwise(own))
-        .where("second_day.latest > first_day.earliest AND second_day.earliest <= first_day.latest")
-        .withColumns({"gap": gap, "sooner": F.expr(_NO_LATER_ON_THE_CLOCK)})
-        .selectExpr("*", "stack(2, gap, sooner, gap + 1, -sooner) AS (days_apart, pairs)")
-    )

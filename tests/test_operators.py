@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from unittest import mock
 
 import numpy as np
@@ -241,3 +242,18 @@ def test_limits_follow_the_partitions_that_adaptive_execution_starts_from(spark)
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "50000"}):
         assert limits.shuffle_partitions(spark) == 50000
         assert spark.sparkContext.defaultParallelism <= limits.tasks_for_all_cores(spark) < 50000
+
+
+def test_carries_are_joined_on_their_slice(spark):
+    ranked = WHOLE_TABLE.with_running_totals(spark.range(100), ["id"], rank=F.lit(1))
+    assert re.search(r"BroadcastHashJoin \[_slice#\d+, _group#\d+\]", plan_of(ranked))
+
+
+def test_two_detailed_circles_overlap_in_their_lens(spark):
+    def circle(name, middle):
+        angle = "-2 * pi() * (n % 40000) / 40000"
+        ring = f"transform(sequence(0, 40000), n -> named_struct('x', {middle} + cos({angle}), 'y', sin({angle})))"
+        return spark.range(1).selectExpr(f"id AS {name}", f"array({ring}) AS rings")
+
+    area = overlap_areas(circle("a", 0), "a", circle("b", 1), "b").first().overlap_area
+    assert area == pytest.approx(2 * np.pi / 3 - np.sqrt(3) / 2, rel=1e-6)
