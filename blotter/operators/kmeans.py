@@ -1,144 +1,121 @@
 """Weighted k-means, for many groups at once and groups of any size.
 
-Starting centres come from a bounded, repeatable draw of each group's points. Lloyd's passes then run over all
-points, as joins and sums, until every centre lies at the mean of the points that it serves.
+Every step is a join and an aggregate over all points. Several starts are seeded and improved side by side, and each
+group goes on with its cheapest until every centre lies at the mean of the points that it serves.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter import limits
-from blotter.operators.joins import lookup_join, spread
-from blotter.workspace import materialize, materialize_with_totals
+from blotter.operators.joins import Lookup, spread
+from blotter.workspace import materialize
 
-_DRAWN_NUMBERS = 100_000
-_RESTARTS = 8
-_MAX_PASSES = 300
+_RANDOM_STARTS = 4
+_TRIAL_PASSES = 3
 
 
 def kmeans(points: DataFrame, keys: Sequence[str], k: int, tolerance: float) -> DataFrame:
     """Cluster each group's distinct ``vector`` values (arrays of doubles), which count ``weight`` times.
 
-    A group gets ``k`` non-empty clusters, or one per point if it has fewer. The points come back with
-    ``cluster`` (from 1, by rising centre), that ``centre`` and their ``squared_distance`` to it. Each point
-    belongs to its nearest centre, and each centre is within ``tolerance`` of its cluster's weighted mean.
+    A group gets ``k`` non-empty clusters, or one per point if it has fewer; without ``keys`` all points are one group.
+    The points come back with ``cluster`` (from 1, by rising centre), that ``centre``, their ``squared_distance`` to it
+    and their ``distance_to_mean``. Each point belongs to its nearest centre, and each centre is within ``tolerance``
+    of its cluster's weighted mean. The result depends on neither partitioning nor size limits.
     """
-    points = materialize(points)
-    centres = _starting_centres(points, keys, k)
-    for _ in range(_MAX_PASSES):
-        assigned = _assign(points, centres, keys)
-        moved, totals = materialize_with_totals(_moved_centres(assigned, keys), shift=F.max("_shift"))
-        if (totals["shift"] or 0) <= tolerance:
-            return assigned.drop("_wanted")
-        centres = moved.drop("_shift")
-    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
+    points, trial = materialize(spread(points, *keys, "vector")), [*keys, "_start"]
+    tries = points.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(_RANDOM_STARTS))))
+    seeds = _spread_seeds(tries.where("_start > 0"), trial, k)
+    seeds = seeds.union(_orthant_seeds(tries.where("_start = 0"), trial, k))
+    fits = Lookup.of(_evaluate(tries, Lookup.of(seeds.withColumn("_earlier_cost", F.lit(float("inf")))), trial))
+    is_moving = F.col("_shift") > tolerance
+    for number in itertools.count():
+        if number == _TRIAL_PASSES:
+            fits = _cheapest(fits, keys)
+        moved = fits.table.where(is_moving).selectExpr(*trial, "_next AS _centres", "_cost AS _earlier_cost")
+        if not moved.isEmpty():
+            # The table never grows, so its first measure holds.
+            improved = _evaluate(tries, replace(fits, table=moved), trial)
+            fits = replace(fits, table=materialize(improved.union(fits.table.where(~is_moving))))
+        elif number >= _TRIAL_PASSES:
+            break
+    own_mean = "_means[array_position(_used, cluster) - 1]"
+    to_mean = f"sqrt({_squared_distance_sql('vector', own_mean)}) AS distance_to_mean"
+    return _assign(tries, fits, trial).selectExpr(*points.columns, "cluster", "centre", "squared_distance", to_mean)
 
 
 def _squared_distance_sql(a: str, b: str) -> str:
     return f"aggregate(zip_with({a}, {b}, (p, q) -> (p - q) * (p - q)), 0D, (total, term) -> total + term)"
 
 
-def _assign(points: DataFrame, centres: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _mean() -> Column:
+    return vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("weight").cast("double"))).alias("mean")
+
+
+def _assign(tries: DataFrame, centres: Lookup, trial: Sequence[str]) -> DataFrame:
     distances = f"transform(_centres, c -> {_squared_distance_sql('vector', 'c')})"
-    measured = lookup_join(points, centres, keys).selectExpr("*", f"{distances} AS _distances")
+    measured = centres.join(tries, trial).selectExpr("*", f"{distances} AS _distances")
     nearest = measured.selectExpr("*", "int(array_position(_distances, array_min(_distances))) AS cluster")
-    return nearest.selectExpr(
-        *points.columns,
-        "cluster",
-        "_centres[cluster - 1] AS centre",
-        "_distances[cluster - 1] AS squared_distance",
-        "size(_centres) AS _wanted",
-    )
+    return nearest.selectExpr("*", "_centres[cluster - 1] AS centre", "_distances[cluster - 1] AS squared_distance")
+
 
+def _orthant_seeds(tries: DataFrame, trial: Sequence[str], k: int) -> DataFrame:
+    """Where ``k`` allows it, centres that cut the points at their mean along every axis. No result is then worse."""
+    groups = tries.where(f"pow(2, size(vector)) = {k}").groupBy(*trial).agg(_mean(), F.count("*").alias("points"))
+    corner = "transform(mean, (middle, axis) -> middle + shiftright(corner, axis) % 2 - 0.5)"
+    corners = f"sort_array(transform(sequence(0, {k - 1}), corner -> {corner})) AS _centres"
+    return groups.where(f"points >= {k}").selectExpr(*trial, corners)
 
-def _moved_centres(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the cluster means as the next ``_centres`` and the greatest ``_shift`` to reach them.
 
-    A centre that serves nothing restarts at a point that lies far from its own centre.
+def _spread_seeds(tries: DataFrame, trial: Sequence[str], k: int) -> DataFrame:
+    """Up to ``k`` points, each drawn in proportion to its cost so far (Arthur and Vassilvitskii, "k-means++", 2007).
+
+    Each point waits an exponential time, made from its hash, at the rate of its cost. The first to arrive is drawn.
+    """
+    measured = tries.selectExpr("*", "CAST(array() AS array<array<double>>) AS _centres", "1D AS squared_distance")
+    for step in range(k):
+        uniform = f"(shiftrightunsigned(xxhash64(vector, _start, {step}), 12) + 0.5D) / {1 << 52}"
+        arrival = f"if(squared_distance > 0, struct(-ln({uniform}) / weight / squared_distance AS wait, vector), NULL)"
+        drawn = f"sort_array(array_compact(array_append(first(_centres), min({arrival}).vector))) AS _centres"
+        seeds = measured.groupBy(*trial).agg(F.expr(drawn))
+        if step < k - 1:
+            measured = _assign(tries, Lookup.of(seeds), trial)
+    return seeds
+
+
+def _evaluate(tries: DataFrame, centres: Lookup, trial: Sequence[str]) -> DataFrame:
+    """Per trial, the ``_cost`` of its ``_centres``, the ``_means`` of the ``_used`` ones, and the ``_next`` centres.
+
+    ``_shift`` is how far those lie from the present ones. It is 0 once the cost stops falling, so the passes end
+    however fine the tolerance is. A centre that serves nothing restarts at a point that lies far from its own centre.
     """
-    mean = vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("weight").cast("double")))
-    outlier = F.max(F.struct("squared_distance", "vector"))
-    clusters = assigned.groupBy(*keys, "_wanted", "centre").agg(mean.alias("mean"), outlier.alias("outlier"))
-    groups = clusters.groupBy(*keys, "_wanted").agg(
-        F.collect_list("mean").alias("means"),
+    served = _assign(tries, centres, trial).groupBy(*trial, "cluster")
+    clusters = served.agg(
+        _mean(),
+        F.expr("sum(weight * squared_distance) AS cost"),
+        F.expr("max(struct(squared_distance, vector)) AS outlier"),
+        *(F.first(name).alias(name) for name in ("centre", "_centres", "_earlier_cost")),
+    )
+    trials = clusters.groupBy(*trial, "_centres", "_earlier_cost").agg(
+        F.expr("sort_array(collect_list(struct(cluster, mean))) AS used"),
         F.expr("sort_array(collect_list(outlier), false).vector AS outliers"),
         F.expr(f"sqrt(max({_squared_distance_sql('centre', 'mean')})) AS shift"),
+        F.expr("sum(cost) AS _cost"),
     )
-    refilled = "slice(concat(means, flatten(array_repeat(outliers, _wanted))), 1, _wanted)"
-    return groups.selectExpr(
-        *keys, f"sort_array({refilled}) AS _centres", "if(size(means) < _wanted, double('inf'), shift) AS _shift"
-    )
+    refilled = "slice(concat(used.mean, flatten(array_repeat(outliers, size(_centres)))), 1, size(_centres))"
+    shift = "CASE WHEN _cost >= _earlier_cost THEN 0 WHEN size(used) < size(_centres) THEN double('inf') ELSE shift END"
+    outcome = ("used.cluster AS _used", "used.mean AS _means", f"sort_array({refilled}) AS _next", f"{shift} AS _shift")
+    return trials.selectExpr(*trial, "_centres", "_cost", *outcome)
 
 
-def _starting_centres(points: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Cluster a draw from each group in one task. Heavy points are certain to be drawn, as are all of a small group."""
-    numbers = min(_DRAWN_NUMBERS, limits.rows_per_task(points.sparkSession))
-    draws = f"greatest({32 * k}, {numbers} / size(vector))"
-    totals = points.groupBy(*keys).agg(F.count("*").alias("_points"), F.sum("weight").alias("_weight"))
-    chance = f"if(_points <= {draws}, 1D, least(1D, {draws} * (weight / _weight + 1 / _points) / 2))"
-    chances = lookup_join(points, totals, keys).withColumn("_chance", F.expr(chance))
-    drawn = chances.where("pmod(xxhash64(vector), 1000000000000) < _chance * 1e12")
-    member = F.struct("vector", (F.col("weight") / F.col("_chance")).alias("weight"))
-    samples = spread(drawn, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(member)).alias("sample"))
-    return samples.select(*keys, F.sort_array(_best_centres(k, F.col("sample"))).alias("_centres"))
-
-
-def _best_centres(k: int, sample: Column) -> Column:
-    @F.arrow_udf("array<array<double>>")
-    def fit(samples: pa.Array) -> pa.Array:
-        fitted = []
-        for members in (one.values for one in samples):
-            vectors = members.field("vector").flatten().to_numpy().reshape(len(members), -1)
-            fitted.append(_fit(vectors, members.field("weight").to_numpy(), k).tolist())
-        return pa.array(fitted, pa.list_(pa.list_(pa.float64())))
-
-    return fit(sample)
-
-
-def _fit(vectors: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The cheapest outcome of Lloyd's method over several starts."""
-    if len(vectors) <= k:
-        return vectors
-    random = np.random.default_rng(0)
-    starts = [_spread_start(vectors, weights, k, random) for _ in range(_RESTARTS)]
-    if 2 ** vectors.shape[1] == k:
-        # With this start, the result is never worse than cutting the points into quadrants at their mean.
-        sides = vectors >= np.average(vectors, axis=0, weights=weights)
-        starts.append(sides @ 2 ** np.arange(vectors.shape[1]))
-    return min((_settle(vectors, weights, labels, k) for labels in starts), key=lambda outcome: outcome[0])[1]
-
-
-def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([np.einsum("ij,ij->i", vectors - centre, vectors - centre) for centre in centres])
-
-
-def _spread_start(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Labels by the nearest of ``k`` points, each drawn in proportion to its cost so far (k-means++)."""
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(vectors), p=odds / odds.sum() if odds.any() else None))
-        distances = _distances(vectors, vectors[chosen])
-        odds = weights * distances.min(axis=0)
-    return distances.argmin(axis=0)
-
-
-def _settle(vectors: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> tuple[float, np.ndarray]:
-    """The cost and the centres once no label changes any more."""
-    costs = weights
-    for _ in range(_MAX_PASSES):
-        shares = (labels == np.arange(k)[:, None]) * weights
-        sizes = shares.sum(axis=1, keepdims=True)
-        centres = np.divide(shares @ vectors, sizes, out=np.tile(vectors[costs.argmax()], (k, 1)), where=sizes > 0)
-        distances = _distances(vectors, centres)
-        costs, previous, labels = weights * distances.min(axis=0), labels, distances.argmin(axis=0)
-        if np.array_equal(previous, labels):
-            break
-    return costs.sum(), centres
+def _cheapest(fits: Lookup, keys: Sequence[str]) -> Lookup:
+    """Each group's best trial. Costs are compared coarsely, so the order in which they were summed can't decide."""
+    best = F.min_by(F.struct(*fits.table.columns), F.struct(F.col("_cost").cast("float"), "_start")).alias("best")
+    return replace(fits, table=materialize(fits.table.groupBy(*keys).agg(best).select("best.*")))

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sums
-from blotter.operators.incidents import count_incidents, in_years, with_cell
+from blotter.operators.incidents import count_incidents, dated, with_cell
 from blotter.operators.projection import with_totals
 from blotter.plans.hotspots.hot_cells import SIGNIFICANT_Z
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize
 
+# A year is thinly covered below this share of the year that the typical incident falls in.
+_THIN_SHARE = 0.1
+
 # Over all pairs of years: the ups less the downs, and the variance of that under no trend, allowing for ties.
 _BALANCE = """aggregate(
     flatten(transform(shares, (later, place) -> transform(slice(shares, 1, place), earlier -> sign(later - earlier)))),
@@ -26,13 +29,14 @@ _VARIANCE = """aggregate(
     (total, tied) -> total - 1D * tied * (tied - 1) * (2 * tied + 5)) / 18"""
 
 
-def hotspot_trends(incidents: DataFrame, first_year: int, last_year: int, cells_per_degree: int = 200) -> DataFrame:
+def hotspot_trends(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Per occupied cell, its incidents, the test's ``z_score`` and its ``trend``: rising, falling or steady.
 
-    Years without any incident are taken to be missing from the table and are left out of the test.
+    All years of the table count. One that is covered too thinly to give shares is pooled with the well covered year
+    before it, or else with the first such year.
     """
-    placed = with_cell(in_years(incidents, first_year, last_year), cells_per_degree)
-    counts = materialize(count_incidents(placed, "cell_x", "cell_y", "occurred_year"))
+    placed = with_cell(dated(incidents), cells_per_degree)
+    counts = _pool_thin_years(materialize(count_incidents(placed, "cell_x", "cell_y", "occurred_year")))
     yearly_counts = F.collect_list(F.struct("occurred_year", "incidents"))
     cells = counts.groupBy("cell_x", "cell_y").agg(*sums("incidents"), F.map_from_entries(yearly_counts).alias("own"))
     years = counts.groupBy("occurred_year").agg(*sums("incidents"))
@@ -46,5 +50,15 @@ def hotspot_trends(incidents: DataFrame, first_year: int, last_year: int, cells_
 
 
 def run_hotspot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trends of all cells from 2006 to 2020."""
-    return hotspot_trends(load_table(spark, data_dir, "incidents"), 2006, 2020)
+    """The trends of all cells over all stored years."""
+    return hotspot_trends(load_table(spark, data_dir, "incidents"))
+
+
+def _pool_thin_years(counts: DataFrame) -> DataFrame:
+    """The same counts by the year that they are pooled in. The calendar bounds the list of years."""
+    years = counts.groupBy("occurred_year").agg(*sums("incidents"))
+    compared = with_totals(years, years, typical=F.expr("sum(pow(incidents, 2)) / sum(incidents)"))
+    covered = compared.where(F.col("incidents") >= _THIN_SHARE * F.col("typical"))
+    pooled = F.expr("coalesce(array_max(filter(covered, year -> year <= occurred_year)), array_min(covered))")
+    listed = with_totals(counts, covered, covered=F.collect_list("occurred_year"))
+    return listed.groupBy("cell_x", "cell_y", pooled.alias("occurred_year")).agg(*sums("incidents"))

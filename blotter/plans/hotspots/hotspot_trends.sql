@@ -1,9 +1,16 @@
-WITH counts AS (
+WITH yearly AS (
     SELECT CAST(floor(x * 200) AS INTEGER) AS cell_x, CAST(floor(y * 200) AS INTEGER) AS cell_y, occurred_year,
            count(*) AS n
     FROM {{timed_incidents}}
-    WHERE abs(x) <= 180 AND abs(y) <= 90 AND occurred_year BETWEEN 2006 AND 2020
+    WHERE abs(x) <= 180 AND abs(y) <= 90 AND occurred_year IS NOT NULL
     GROUP BY ALL
+), covered AS (
+    SELECT occurred_year AS covered_year FROM yearly GROUP BY 1
+    QUALIFY sum(n) >= 0.1 * sum(sum(n) ^ 2) OVER () / sum(sum(n)) OVER ()
+), counts AS (
+    SELECT cell_x, cell_y, coalesce(covered_year, (SELECT min(covered_year) FROM covered)) AS occurred_year, sum(n) AS n
+    FROM yearly ASOF LEFT JOIN covered ON yearly.occurred_year >= covered_year
+    GROUP BY 1, 2, 3
 ), calendar AS (
     SELECT cell_x, cell_y, sum(n) AS incidents,
            unnest((SELECT list(DISTINCT occurred_year) FROM counts)) AS occurred_year

@@ -2,45 +2,55 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.ml.classifier import Settings, fit_logistic, weighted_examples
 from blotter.ml.features import labelled, tokenize, with_text
+from blotter.operators.joins import lookup_join
+from blotter.operators.ordered import WHOLE_TABLE
 from blotter.sources.parquet import load_table
-from blotter.workspace import materialize_with_totals
-
-# Every task of the fit holds one weight per token, which bounds the vocabulary.
-MAX_VOCABULARY = 5_000_000
+from blotter.workspace import materialize, materialize_with_totals
 
 
 def arrest_token_weights(incidents: DataFrame, min_incidents: int = 5, penalty: float = 0.0005) -> DataFrame:
     """One row per token in at least ``min_incidents`` labelled rows, and one with a null token for the intercept.
 
     The weights minimise mean log loss plus ``penalty`` times their squares, on features that are 1 where the
-    token is present. A vocabulary beyond :data:`MAX_VOCABULARY` raises ``ValueError``; it is never cut.
+    token is present. The vocabulary stays a table of any size. Only the coefficients, a number per token, pass
+    through the optimiser.
     """
     examples = tokenize(with_text(weighted_examples(labelled(incidents))))
     # Every row holds the null token, so its count is that of the intercept.
-    present = F.array_append(F.array_distinct(F.array_remove("tokens", "")), None)
-    counts = examples.withColumn("token", F.explode(present)).groupBy("token").agg(F.sum("weight").alias("incidents"))
+    present = F.array_append(F.array_distinct(F.array_remove("tokens", "")), None).alias("tokens")
+    example = F.struct(F.monotonically_increasing_id().alias("number"), "label", "weight", "parts").alias("example")
+    mentions = materialize(examples.select(example, present)).select("example", F.explode("tokens").alias("token"))
+    counts = mentions.groupBy("token").agg(F.sum("example.weight").alias("incidents"))
     frequent = counts.where(F.col("token").isNull() | (F.col("incidents") >= min_incidents))
-    kept, totals = materialize_with_totals(frequent, tokens=F.count("token"))
-    if totals["tokens"] > MAX_VOCABULARY:
-        raise ValueError(f"{totals['tokens']} tokens are too many for one model; raise min_incidents")
-
-    terms = kept.toArrow().sort_by("token")
-    # No token holds a space, so that stands in for an empty vocabulary, which Spark refuses.
-    vocabulary = terms["token"].drop_null().to_pylist() or [" "]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    numbered = WHOLE_TABLE.with_running_totals(frequent, [F.asc_nulls_last("token")], term=F.lit(1))
+    vocabulary, totals = materialize_with_totals(numbered, tokens=F.count("token"))
+
+    terms = lookup_join(mentions, vocabulary.select("token", "term"), ["token"], "left")
     settings = Settings(penalty=2 * penalty, max_iterations=200)
-    model = fit_logistic(vectorizer.transform(examples), settings, standardization=False, tol=1e-5)
-    weights = [*model.coefficients.toArray()[: totals["tokens"]], model.intercept][: terms.num_rows]
-    return incidents.sparkSession.createDataFrame(terms.append_column("weight", pa.array(weights, pa.float64())))
+    model = fit_logistic(_as_vectors(terms, max(totals["tokens"], 1)), settings, standardization=False, tol=1e-5)
+    weights = np.append(model.coefficients.toArray()[: totals["tokens"]], model.intercept)
+    by_term = incidents.sparkSession.createDataFrame(pa.table({"term": np.arange(len(weights)) + 1, "weight": weights}))
+    return vocabulary.join(by_term, "term").drop("term")
 
 
 def run_arrest_token_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word weights of the stored incidents."""
     return arrest_token_weights(load_table(spark, data_dir, "incidents"))
+
+
+def _as_vectors(terms: DataFrame, size: int) -> DataFrame:
+    """Each example with ``features`` that are 1 at its terms. Sparse vectors have no constructor in SQL but JSON."""
+    examples = terms.groupBy("example").agg(F.sort_array(F.collect_list(F.col("term") - 1)).alias("indices"))
+    sparse = f"struct(struct(0 AS type, {size} AS size, indices, array_repeat(1, size(indices)) AS values) AS vector)"
+    vector = F.from_json(F.to_json(F.expr(sparse)), StructType().add("vector", VectorUDT()))["vector"]
+    features = vector.alias("features", metadata={"ml_attr": {"num_attrs": size}})
+    return materialize(examples.select("example.*", features))

@@ -15,7 +15,8 @@ from blotter.operators.projection import with_totals
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize, materialize_with_totals
 
-_PROFILE_TOLERANCE = 1e-12
+# No zone is then nearer to another group's mean than to its own by more than twice this.
+_PROFILE_TOLERANCE = 0.0005
 
 
 def zone_type_year_cube(incidents: DataFrame) -> DataFrame:
@@ -79,10 +80,10 @@ def zone_profiles(incidents: DataFrame, groups: int = 5, min_incidents: int = 10
     """
     profiles = materialize(_type_shares(incidents).where(F.col("incidents") >= min_incidents))
     points = profiles.groupBy("vector").agg(F.count("*").alias("weight"), F.min("zip_code").alias("least_zone"))
-    clustered = kmeans(points.withColumn("everywhere", F.lit(0)), ["everywhere"], groups, _PROFILE_TOLERANCE)
+    clustered = kmeans(points, [], groups, _PROFILE_TOLERANCE)
     one_per_group = F.broadcast(clustered.groupBy("cluster").agg(F.min("least_zone").alias("profile_group")))
     named = clustered.join(one_per_group, "cluster")
-    answers = named.select("vector", "profile_group", F.sqrt("squared_distance").alias("distance"))
+    answers = named.select("vector", "profile_group", F.col("distance_to_mean").alias("distance"))
     return lookup_join(profiles, answers, ["vector"]).drop("vector")
 
 
