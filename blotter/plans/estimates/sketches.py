@@ -36,7 +36,9 @@ def distinct_summaries(incidents: DataFrame) -> DataFrame:
 def distinct_estimates(summaries: DataFrame) -> DataFrame:
     """Distinct cases and blocks per zone and year, per zone (null year) and overall, from the summaries alone."""
     estimates = (F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in _SKETCHED)
-    return summaries.rollup("zip_code", "occurred_year").agg(F.sum("incidents").alias("incidents"), *estimates)
+    figures, keys = [F.zeroifnull(F.sum("incidents")).alias("incidents"), *estimates], ["zip_code", "occurred_year"]
+    by_zone = summaries.groupingSets([keys, keys[:1]], *keys).agg(*figures)
+    return by_zone.unionByName(summaries.agg(*figures), allowMissingColumns=True)
 
 
 def approx_reporting_delay(feed: DataFrame) -> DataFrame:

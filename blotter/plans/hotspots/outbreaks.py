@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sums
+from blotter.functions.sphere import on_globe
 from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.projection import with_totals
@@ -41,9 +42,13 @@ def space_time_scan(
 
     ``p_value`` is that chance for the window alone. ``adjusted_p_value`` allows for all the windows that were
     scanned (Bonferroni), which is cautious and needs no simulation; ``is_significant`` compares it with ``alpha``.
+    Repeated rows are no independent events, so an id counts once, at its earliest time, as do equal rows without one.
     """
     week = F.expr(f"int(floor(datediff(occurred_at, {_FIRST_MONDAY}) / 7)) AS week")
-    counts = materialize(count_incidents(with_cell(dated(incidents), cells_per_degree), "cell_x", "cell_y", week))
+    event = F.struct("occurred_at", "x", "y")
+    versions = dated(incidents.where(on_globe())).groupBy("id", F.when(F.col("id").isNull(), event))
+    events = versions.agg(F.min(event).alias("first")).select("first.*")
+    counts = materialize(count_incidents(with_cell(events, cells_per_degree), "cell_x", "cell_y", week))
     windows = lookup_join(_busy_windows(counts, lengths), _period_totals(counts, lengths), ["week", "weeks"])
     # An occupied cell has one window of its own and lies in nine blocks.
     scanned = 10.0 * F.count_distinct("cell_x", "cell_y") * (F.max("week") - F.min("week") + 1) * len(lengths)

@@ -32,7 +32,10 @@ _EXCITEMENTS = tuple(f"{reach}_{first}" for reach, first, _ in _TRIGGERS)
 _TERMS = _BACKGROUNDS + _EXCITEMENTS
 
 _CELL = ["cell_x", "cell_y"]
-_MAX_STEPS = 50
+_MAX_STEPS, _SETTLED = 50, 1e-3
+
+# A silence lasts more than this many usual gaps, and strays are fewer than this many usual days' incidents.
+_SILENT_GAPS = 10
 
 
 def self_exciting_forecast(
@@ -40,40 +43,59 @@ def self_exciting_forecast(
 ) -> DataFrame:
     """The cells in and around those with incidents, ranked by ``expected`` incidents in the week from ``week_start``.
 
-    ``expected`` is ``background`` plus what recent incidents have ``triggered``. The week starts on ``as_of``,
-    from which day on no incident is looked at, or else on the day after the last incident.
+    ``expected`` is ``background`` plus what recent incidents have ``triggered``, and ``converged`` tells whether the
+    fit settled. The week starts on ``as_of``, from which day on no incident is looked at, or else when the records
+    end. Stray dates count as incidents, but neither lengthen the history nor move the week.
     """
-    known = dated(incidents)
+    known, start = dated(incidents), None
     if as_of is not None:
         known = known.where(F.col("occurred_at") < midnight(as_day(as_of)))
+        start = (as_day(as_of) - dt.date(1970, 1, 1)).days
     daily = count_incidents(with_cell(known, cells_per_degree), *_CELL, F.expr("unix_date(date(occurred_at)) AS day"))
-    counts, history = materialize_with_totals(daily, first=F.min("day"), last=F.max("day"), total=F.sum("incidents"))
-    start = (history["last"] or 0) + 1 if as_of is None else (as_day(as_of) - dt.date(1970, 1, 1)).days
-    days = max(1, start - (history["first"] or 0))
+    counts = materialize(daily)
+    calendar = np.array(sorted(counts.groupBy("day").sum("incidents").collect()) or [(0, 0)])
+    start, days = _coverage(*calendar.T, start)
 
     felt = to_cells_around(counts).selectExpr(
         *_CELL, "day", "if(is_own, incidents, 0) AS own", "if(is_own, 0, incidents) AS around"
     )
     outlook, size = materialize_with_totals(_next_week(felt, start, days), cells=F.count("*"))
-    total = history["total"] or 0
+    total = int(calendar[:, 1].sum())
     even_level = total / max(size["cells"], 1) / days
-    weights = _fit(materialize(_occupied_days(felt, even_level, days)), total)
+    weights, converged = _fit(materialize(_occupied_days(felt, even_level, days)), total)
 
     risks = outlook.withColumn("usual_anywhere", F.lit(HORIZON_DAYS * even_level)).select(
         *_CELL,
         F.date_from_unix_date(F.lit(start)).alias("week_start"),
         _weighted_sum(weights, _BACKGROUNDS).alias("background"),
         _weighted_sum(weights, _EXCITEMENTS).alias("triggered"),
+        F.lit(converged).alias("converged"),
     )
     expected = risks.withColumn("expected", F.col("background") + F.col("triggered"))
     return WHOLE_TABLE.with_running_totals(expected, [F.desc("expected"), *_CELL], risk_rank=F.lit(1))
 
 
 def run_self_exciting_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk ranking for the week after the last stored incident."""
+    """The risk ranking for the week after the stored records end."""
     return self_exciting_forecast(load_table(spark, data_dir, "incidents"))
 
 
+def _coverage(days: np.ndarray, incidents: np.ndarray, start: int | None) -> tuple[int, int]:
+    """The day on which the forecast starts, and the number of days that the records cover.
+
+    Silences far longer than the usual gap between ``days`` with incidents were not covered, and part the records into
+    stretches. Without a ``start``, the forecast follows the last stretch that holds more than a few strays.
+    """
+    usual = int(np.median(np.diff(days))) if len(days) > 2 else 1
+    if start is None:
+        ends = np.flatnonzero(np.diff(days, append=np.inf) > _SILENT_GAPS * usual)
+        sizes = np.diff(np.cumsum(incidents)[ends], prepend=0)
+        enough = min(_SILENT_GAPS * np.median(incidents), sizes.max())
+        start = int(days[ends[sizes >= enough][-1]]) + 1
+    gaps = np.diff(days, append=max(start, days[-1] + 1))
+    return start, int(np.where(gaps > _SILENT_GAPS * usual, usual, gaps).sum())
+
+
 def _weighted_sum(weights: np.ndarray, terms: Sequence[str]) -> Column:
     """The part of the model's rate that comes from ``terms``."""
     return sum(float(weight) * F.col(term) for weight, term in zip(weights, _TERMS) if term in terms)
@@ -110,15 +132,15 @@ def _next_week(felt: DataFrame, start: int, days: int) -> DataFrame:
     return felt.groupBy(*_CELL).agg(*map(F.expr, (*usual, *recent)))
 
 
-def _fit(occupied: DataFrame, total: int) -> np.ndarray:
-    """The share of the incidents that each term explains, by Newton steps that keep all shares positive."""
-    weights = np.full(len(_TERMS), 1 / len(_TERMS))
+def _fit(occupied: DataFrame, total: int) -> tuple[np.ndarray, bool]:
+    """The share of the incidents that each term explains, and whether the Newton steps towards them settled."""
+    weights, change = np.full(len(_TERMS), 1 / len(_TERMS)), 0.0
     for _ in range(_MAX_STEPS if total else 0):
         updated = _newton_step(weights, *_likelihood_outline(occupied, weights, total))
-        weights, change = updated, np.abs(updated - weights).max()
-        if change < 1e-3:
+        weights, change = updated, float(np.abs(updated - weights).max())
+        if change < _SETTLED:
             break
-    return weights
+    return weights, change < _SETTLED
 
 
 def _likelihood_outline(occupied: DataFrame, weights: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:

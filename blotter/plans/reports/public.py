@@ -7,10 +7,10 @@ incidents of one address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.sphere import z_order
+from blotter.functions.sphere import great_circle_m, z_order
 from blotter.functions.times import timestamp_to_date
 from blotter.operators.incidents import sites, with_time
 from blotter.operators.joins import lookup_join
@@ -19,13 +19,16 @@ from blotter.sources.parquet import load_table
 from blotter.workspace import materialize_with_totals
 
 
-def masked_incidents(incidents: DataFrame, min_addresses: int = 8) -> DataFrame:
+def masked_incidents(incidents: DataFrame, min_addresses: int = 8, max_shift_m: int = 5000) -> DataFrame:
     """Each incident's month, type and arrest flag, at a point that at least ``min_addresses`` addresses share.
 
-    The point is the median of its ``addresses``. All three are null for an invalid point, and for every row of a
-    table with too few addresses. Two listings of different tables may together reveal more than either does.
+    The point is the median of its ``addresses``, all of which lie ``within_m`` metres of it, rounded up to hundreds.
+    These columns are null where that would exceed ``max_shift_m``, as it does where the curve jumps between towns.
+    They are null too for an invalid point, and in a table with too few addresses. Two listings of different tables
+    may together reveal more than either does.
     """
-    shown = lookup_join(with_time(incidents), _stand_in_points(incidents, min_addresses), ["x", "y"], "left")
+    stand_ins = _stand_in_points(incidents, min_addresses).where(F.col("stand_in.within_m") <= max_shift_m)
+    shown = lookup_join(with_time(incidents), stand_ins, ["x", "y"], "left")
     month = F.trunc(timestamp_to_date("occurred_at"), "month")
     return shown.select(month.alias("month_start"), "primary_type", "arrest", "stand_in.*")
 
@@ -42,6 +45,9 @@ def _stand_in_points(incidents: DataFrame, min_addresses: int) -> DataFrame:
     ranked, totals = materialize_with_totals(ranked, addresses=F.count("*"))
     last_run = totals["addresses"] // min_addresses - 1
     members = ranked.withColumn("run", F.least(F.floor((F.col("rank") - 1) / min_addresses), F.lit(last_run)))
-    stand_in = F.struct(F.median("x").alias("x"), F.median("y").alias("y"), F.count("*").alias("addresses"))
-    runs = members.groupBy("run").agg(stand_in.alias("stand_in")).where(F.col("stand_in.addresses") >= min_addresses)
-    return members.join(runs, "run").select("x", "y", "stand_in")
+    run = Window.partitionBy("run")
+    centred = members.withColumns({f"mid_{axis}": F.median(axis).over(run) for axis in "xy"})
+    reach = 100 * F.ceil(F.max(great_circle_m("x", "y", "mid_x", "mid_y")).over(run) / 100)
+    measured = centred.withColumns({"addresses": F.count("*").over(run), "within_m": reach})
+    stand_in = "struct(mid_x AS x, mid_y AS y, addresses, within_m) AS stand_in"
+    return measured.where(F.col("addresses") >= min_addresses).selectExpr("x", "y", stand_in)

@@ -10,7 +10,7 @@ from blotter.plans.estimates import range_counts, sketches
 from blotter.plans.trends import forecast, mix
 from blotter.sources.parquet import load_table
 from blotter.statements import statement
-from tests.support.tables import assert_same_rows, grouped
+from tests.support.tables import assert_same_rows, frame, grouped
 
 TIMED = f"({statement('timed_incidents')})"
 
@@ -140,3 +140,9 @@ def test_every_zone_is_nearest_to_the_mean_profile_of_its_own_group(spark, table
         distances = {name: math.dist(profiles[zone.zip_code], mean) for name, mean in means.items()}
         assert zone.distance == pytest.approx(distances[zone.profile_group], abs=1e-9)
         assert zone.distance <= min(distances.values()) + 1e-9
+
+
+def test_without_a_readable_time_there_is_still_an_overall_row(spark):
+    schema = "zip_code string, case_number string, block string, date_text string"
+    incidents = frame(spark, [("a", "b", "c", "junk")], schema)
+    assert sketches.distinct_estimates(sketches.distinct_summaries(incidents)).collect() == [(None, None, 0, 0, 0)]

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from blotter.operators.filters import Box
 from blotter.plans.hotspots import clusters, outbreaks, patrol, risk
 from blotter.plans.hotspots.emerging import hotspot_trends
 from blotter.plans.hotspots.interventions import intervention_effect
-from blotter.plans.hotspots.near_repeats import near_repeat_ratios
+from blotter.plans.hotspots.near_repeats import near_repeat_ratios, near_repeat_table
 from blotter.sources.parquet import load_table
 from blotter.statements import statement
 from tests.support import plain_geometry as plain
@@ -48,9 +49,11 @@ def test_posts_lie_at_the_mean_of_their_incidents_and_beat_quadrants(spark, requ
         assert sum(post.cost for post in posts[district]) <= quadrant_cost + 1e-9
 
 
-def test_posts_do_not_depend_on_partitioning(spark, small):
-    incidents = load_table(spark, small.path, "incidents")
-    assert_same_rows(patrol.patrol_posts(incidents.repartition(5)), patrol.patrol_posts(incidents).collect())
+def test_posts_depend_on_neither_partitioning_nor_size_limits(spark, medium, request):
+    incidents = load_table(spark, medium.path, "incidents")
+    expected = patrol.patrol_posts(incidents).collect()
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(patrol.patrol_posts(incidents.repartition(5)), expected)
 
 
 def test_dense_clumps_form_one_cluster_only_if_their_nearest_points_are_close(spark):
@@ -70,7 +73,7 @@ def test_dense_clumps_form_one_cluster_only_if_their_nearest_points_are_close(sp
     )
 
 
-def test_a_planted_outbreak_is_the_only_significant_one(spark):
+def test_a_planted_outbreak_is_the_only_significant_one_although_rows_repeat(spark):
     draw = random.Random(8)
 
     def events(count, west, width, first_day, days):
@@ -85,7 +88,10 @@ def test_a_planted_outbreak_is_the_only_significant_one(spark):
 
     always_busy_place, busy_week_everywhere = events(1500, 0.01, 0.004, 0, 700), events(400, 0, 0.1, 70, 7)
     rows = events(4000, 0, 0.1, 0, 700) + always_busy_place + busy_week_everywhere + events(20, 0.0605, 0.004, 350, 14)
-    (found,) = outbreaks.space_time_scan(frame(spark, rows, EVENTS)).where("is_significant").collect()
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    repeats = [numbered[0]] * 30 + [(None, *rows[1])] * 30
+    scan = outbreaks.space_time_scan(frame(spark, numbered + repeats, f"id bigint, {EVENTS}"))
+    (found,) = scan.where("is_significant").collect()
     assert (found.x, found.y, found.half_width) == (0.0625, 0.0625, 0.0025)
     assert (found.first_day, found.last_day) == (dt.date(2018, 12, 17), dt.date(2018, 12, 30))
     assert found.incidents >= 20 > 10 * found.expected
@@ -111,6 +117,37 @@ def test_the_risk_model_recovers_planted_contagion(spark):
     assert shaken.week_start == as_of and shaken.triggered == pytest.approx(0.4, abs=0.04)
 
 
+def test_stray_dates_change_neither_the_week_nor_the_level_of_a_forecast(spark):
+    draw = random.Random(3)
+    rows = [(draw.random() * 0.02, draw.random() * 0.02, START + dt.timedelta(n // 5)) for n in range(2000)]
+    rows += [(0.01, 0.01, dt.datetime(year, 6, 1)) for year in (1999, 2000, 2091)]
+    cells = risk.self_exciting_forecast(frame(spark, rows, EVENTS)).collect()
+    assert {(cell.week_start, cell.converged) for cell in cells} == {((START + dt.timedelta(400)).date(), True)}
+    assert sum(cell.expected for cell in cells) == pytest.approx(7 * 5, rel=0.05)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, small, monkeypatch):
+    monkeypatch.setattr(risk, "_MAX_STEPS", 1)
+    assert not risk.run_self_exciting_forecast(spark, small.path).first().converged
+
+
+def test_crowds_of_distinct_points_give_exact_pair_counts(spark, any_size):
+    draw, crowds = np.random.default_rng(4), [(0, 0), (100, 0), (0, 201), (283, 283), (40, 30)]
+    metres = np.concatenate([*(draw.normal(centre, 3, (300, 2)) for centre in crowds), draw.uniform(0, 500, (200, 2))])
+    x, y = np.concatenate([metres, metres[:100]]).T / 111_195
+    seconds = 86400 * draw.choice([0, 1, 4, 14], len(x)) + 3600 * draw.integers(0, 24, len(x))
+    rows = [(n, "T", x[n], y[n], START + dt.timedelta(seconds=int(seconds[n]))) for n in range(len(x))]
+
+    a, b = np.triu_indices(len(x), 1)
+    x, y = np.radians([x, y])
+    haversine = np.sin((y[a] - y[b]) / 2) ** 2 + np.cos(y[a]) * np.cos(y[b]) * np.sin((x[a] - x[b]) / 2) ** 2
+    distance, days = 2 * 6_371_000 * np.arcsin(np.sqrt(haversine)), abs(seconds[a] - seconds[b]) / 86400
+    near, bands = (distance <= 400) & (days <= 14), np.array([[0, 100, 200, 400], [1, 3, 7, 14]])
+    pairs = Counter(zip(*(own[np.searchsorted(own, gap[near])].tolist() for own, gap in zip(bands, (distance, days)))))
+    table = near_repeat_table(frame(spark, rows, f"id bigint, primary_type string, {EVENTS}"))
+    assert_same_rows(table, [("T", *band, count) for band, count in pairs.items()])
+
+
 def test_the_riskiest_cells_catch_far_more_than_their_share_of_the_next_week(spark, large):
     ranking = risk.self_exciting_forecast(load_table(spark, large.path, "incidents"), as_of="06/01/2020").collect()
     riskiest = {(cell.cell_x, cell.cell_y) for cell in ranking if cell.risk_rank <= len(ranking) / 20}
@@ -138,17 +175,21 @@ def test_only_a_type_with_planted_follow_ups_has_a_high_near_repeat_ratio(spark)
 
 
 def test_a_trend_is_found_in_one_growing_cell_but_not_in_growth_everywhere(spark):
-    def trends(yearly_count):
+    def trends(yearly_count, stray_years=()):
         cells_and_years = [(cell, year) for cell in range(3) for year in range(10)]
         rows = [
-            (cell + 0.001, 0.001, dt.datetime(2010 + year, 6, 1))
+            (cell + 0.001, 0.001, dt.datetime(2021 + year, 6, 1))
             for cell, year in cells_and_years
             for _ in range(yearly_count(cell, year))
         ]
-        return [row.trend for row in hotspot_trends(frame(spark, rows, EVENTS), 2006, 2020).sort("cell_x").collect()]
+        rows += [(0.001, 0.001, dt.datetime(year, 6, 1)) for year in stray_years]
+        cells = hotspot_trends(frame(spark, rows, EVENTS)).sort("cell_x").collect()
+        assert sum(cell.incidents for cell in cells) == len(rows)
+        return [cell.trend for cell in cells]
 
     assert trends(lambda cell, year: (5 + year, 10, 15 - year)[cell]) == ["rising", "steady", "falling"]
     assert trends(lambda cell, year: (1 + cell) * (5 + year)) == ["steady"] * 3
+    assert trends(lambda cell, year: 100, stray_years=range(1990, 1998)) == ["steady"] * 3
 
 
 def test_cluster_outlines_equal_brute_force(spark, awkward):

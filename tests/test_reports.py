@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import cli
+from blotter.functions.sql import register_spatial_sql
 from blotter.operators.filters import Box, DateRange
+from blotter.operators.spatial_join import ShapeIndex
 from blotter.plans.reports import categories, own_sql, ranges
 from blotter.plans.reports.public import masked_incidents
+from blotter.schema import RINGS_TYPE
 from blotter.sources.parquet import load_table, table_path
 from blotter.sources.replay import replay_archives, replay_exports
 from blotter.statements import statement
 from tests.support import plain_shapefiles
+from tests.support.plain_geometry import metres, rectangle
 from tests.support.tables import assert_same_rows, frame, grouped, plan_of
 
 BOX = ["-87.64", "41.87", "-87.61", "41.90"]
@@ -108,6 +112,20 @@ def test_batch_reports_list_every_match(spark, awkward, tmp_path):
     answers = ranges.batch_range_reports(incidents, requests, f"{tmp_path}/new")
     listed = spark.read.csv(f"{tmp_path}/new", header=True).groupBy(F.col("RequestId").cast("bigint")).count()
     assert_same_rows(listed, answers.where("matches > 0").select("request_id", "matches").collect())
+    assert not any("incidents.parquet" in file for file in answers.inputFiles())
+
+
+def test_plain_sql_scans_the_premises_once_and_splits_a_crowded_cell(spark, as_if_huge):
+    premises = spark.range(3000).selectExpr("id AS premises_id", "if(id = 0, 9D, 0.5 + id / 1e6) AS x", "0.5D AS y")
+    square = [(7, "D7", [rectangle(0.0, 0.0, 0.9, 0.9)])]
+    register_spatial_sql(spark)
+    index = ShapeIndex.build(frame(spark, square, f"area_id bigint, area_code string, rings {RINGS_TYPE}"))
+    index.register("districts", premises)
+    result = own_sql.sql_over_views(spark, own_sql.AREAS_OF_PREMISES, {"premises": premises})
+    assert plan_of(result).count("Range (0, 3000") == 1
+    assert_same_rows(result.groupBy("area_code").count(), [("D7", 2999), (None, 1)])
+    keys = premises.selectExpr("districts_cells(ST_CreatePoint(x, y), xxhash64(premises_id)) AS cells")
+    assert keys.groupBy("cells").count().agg(F.max("count")).first()[0] < 400
 
 
 def test_a_supplied_value_cannot_alter_a_query(spark):
@@ -127,3 +145,14 @@ def test_no_public_point_stands_for_fewer_addresses_than_promised(spark, address
     sources = {point: len({row.primary_type for row in listed}) for point, listed in shown.items()}
     assert sum(map(len, shown.values())) == len(rows) and sum(sources.values()) == addresses
     assert list(sources) == [(None, None)] if addresses < 8 else min(sources.values()) >= 8
+
+
+def test_no_public_point_is_further_from_its_address_than_it_says(spark):
+    # Runs of eight: one in each town, and one that would join the rest of both.
+    points = [(town + place / 1000, 0.001) for town in (1.0, 50.0) for place in range(12)]
+    rows = [(*point, str(number), None, None) for number, point in enumerate(points)]
+    incidents = frame(spark, rows, "x double, y double, primary_type string, arrest string, date_text string")
+    listing = masked_incidents(incidents).collect()
+    shown = [row for row in listing if row.x is not None]
+    assert (len(listing), len(shown)) == (24, 16)
+    assert all(metres(points[int(row.primary_type)], (row.x, row.y)) <= row.within_m == 400 for row in shown)
