@@ -11,6 +11,7 @@ from blotter.functions import geometry
 from blotter.operators.batches import coordinates, list_array, point_array
 from blotter.operators.grid import BoxIndex
 from blotter.operators.joins import Lookup, lookup_join, spread
+from blotter.workspace import materialize, store
 
 # A ring that would lose or gain more than this share of its area is thinned less.
 _AREA_CHANGE = 0.25
@@ -60,21 +61,48 @@ def simplify_shapes(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
 
     Vertices where borders meet or part always stay. Between them each ring picks the vertices it needs to
     remain within ``tolerance`` of its old outline (Douglas and Peucker, 1973). A vertex that any ring picks
-    stays in all rings, so both sides of a border end with the same vertices.
+    stays in all rings, so both sides of a border end with the same vertices. A shortcut that would cross or jump
+    over any ring is then split until it does not (Saalfeld, 1999).
     """
     rings = spread(shapes.select(key, "rings"), key).selectExpr(key, "posexplode(rings) AS (ring_no, ring)")
     listed = rings.selectExpr(key, "ring_no", "posexplode(ring) AS (place, vertex)")
     vertices = listed.select(key, "ring_no", "place", "vertex.*")
 
-    marked = lookup_join(vertices, _junctions(shapes), ["x", "y"], "left")
-    in_order = F.expr("sort_array(collect_list(struct(place, x, y, pinned IS NOT NULL AS pinned))) AS outline")
-    outlines = spread(marked, key).groupBy(key, "ring_no").agg(in_order)
-    needed = outlines.select(F.inline(_needed_vertices(tolerance, F.col("outline")))).distinct()
+    def outlines_with(pins: DataFrame) -> DataFrame:
+        marked = lookup_join(vertices, pins.withColumn("pinned", F.lit(True)), ["x", "y"], "left")
+        in_order = F.expr("sort_array(collect_list(struct(place, x, y, pinned IS NOT NULL AS pinned))) AS outline")
+        return spread(marked, key).groupBy(key, "ring_no").agg(in_order)
 
-    kept = lookup_join(vertices, needed, ["x", "y"], "left_semi")
-    ring = F.expr("sort_array(collect_list(struct(place, struct(x, y) AS vertex))).vertex AS ring")
-    thinned = kept.groupBy(key, "ring_no").agg(ring)
-    return thinned.groupBy(key).agg(F.expr("sort_array(collect_list(struct(ring_no, ring))).ring AS rings"))
+    needed = outlines_with(_junctions(shapes)).select(F.inline(_needed_vertices(tolerance, F.col("outline"))))
+    while True:
+        needed = store(needed.distinct(), "vertices")
+        outlines = materialize(outlines_with(needed))
+        restored = materialize(_splits_of_blocked_shortcuts(outlines, needed))
+        if restored.isEmpty():
+            break
+        needed = needed.union(restored)
+    ring = "transform(filter(outline, v -> v.pinned), v -> named_struct('x', v.x, 'y', v.y)) AS ring"
+    return outlines.groupBy(key).agg(F.expr(f"sort_array(collect_list(struct(ring_no, {ring}))).ring AS rings"))
+
+
+def _splits_of_blocked_shortcuts(outlines: DataFrame, staying: DataFrame) -> DataFrame:
+    """For each shortcut that sweeps over a ``staying`` vertex other than its ends, the farthest vertex that it skips.
+
+    Thinned rings cross, or change sides, only where such a vertex lies between a shortcut and the old outline.
+    """
+    pinned = outlines.selectExpr("outline", "filter(outline, v -> v.pinned).place AS pins")
+    spans = pinned.selectExpr("outline", "inline(arrays_zip(pins, slice(pins, 2, size(pins)))) AS (first, last)")
+    pockets = spans.where("last > first + 1").selectExpr(
+        "array(array_append(slice(outline, first + 1, last - first + 1), outline[first])) AS rings",
+        "slice(outline, first + 2, last - first - 1) AS skipped",
+        "struct(outline[first].x AS x1, outline[first].y AS y1, outline[last].x AS x2, outline[last].y AS y2) AS cut",
+    )
+    index = BoxIndex.build(materialize(pockets.withColumns(geometry.bounds())))
+    is_other = F.expr("(x != cut.x1 OR y != cut.y1) AND (x != cut.x2 OR y != cut.y2)")
+    swept = index.join(staying, is_other).where(geometry.covers())
+    skipped = swept.select("cut", "skipped").distinct().select("*", F.inline("skipped"))
+    farthest = F.max(F.struct(geometry.distance_to_edge("cut"), "x", "y")).alias("farthest")
+    return skipped.groupBy("cut", F.col("skipped")[0]).agg(farthest).select("farthest.x", "farthest.y")
 
 
 def _stretches(shapes: DataFrame, reach: float) -> DataFrame:
@@ -94,7 +122,7 @@ def _junctions(shapes: DataFrame) -> DataFrame:
     """The vertices from which edges lead to more than two others."""
     edges = shapes.select(F.inline(geometry.edges())).where("x1 != x2 OR y1 != y2")
     spokes = edges.selectExpr("stack(2, x1, y1, x2, y2, x2, y2, x1, y1) AS (x, y, to_x, to_y)").distinct()
-    return spokes.groupBy("x", "y").count().where("count > 2").selectExpr("x", "y", "true AS pinned")
+    return spokes.groupBy("x", "y").count().where("count > 2").select("x", "y")
 
 
 def _needed_vertices(tolerance: float, outline: Column) -> Column:

@@ -1,177 +1,58 @@
-"""Regrouping beats into connected, compact districts with about equal workloads.
-
-Spark measures each beat's workload, finds which beats border each other and divides them into connected
-territories of bounded size. The territories are then districted independently, by local search.
-"""
+"""Regrouping beats into connected, compact districts with about equal workloads."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.operators.borders import in_both_directions, shared_borders
 from blotter.operators.components import connected_components
 from blotter.operators.incidents import sites
-from blotter.operators.joins import lookup_join, spread
+from blotter.operators.joins import lookup_join
+from blotter.operators.regions import balanced_regions
 from blotter.operators.spatial_join import spatial_join
 from blotter.sources.parquet import load_tables
-from blotter.workspace import materialize, materialize_with_totals
+from blotter.workspace import materialize
 
-MAX_TERRITORY_BEATS = 400
 
-# How much a sprawling district counts against an uneven workload.
-_COMPACTNESS = 0.05
+def balanced_districts(incidents: DataFrame, areas: DataFrame, beats_per_district: int = 4) -> DataFrame:
+    """One row per beat with a shape, with its ``district_id``, which is the district's least beat.
 
-_RESULT_SCHEMA = (
-    "area_id bigint, beat string, territory_id bigint, district_id bigint, "
-    "incidents bigint, district_incidents bigint, load_ratio double"
-)
+    A territory is all beats that borders connect, however many. Its districts hold ``beats_per_district`` beats on
+    average, busy ones fewer. ``load_ratio`` is a district's workload over the mean of its whole territory, and null
+    where that has no incidents. An incident on a border counts for the beat with the lesser id.
+    """
+    beats = materialize(_described_beats(incidents, areas.where("layer = 'beat'").where(geometry.has_shape())))
+    nodes = beats.withColumnsRenamed({"area_id": "node", "territory_id": "territory", "incidents": "load"})
+    assigned = beats.join(balanced_regions(nodes, beats_per_district).toDF("area_id", "district_id"), "area_id")
+    mean_load = (F.sum("incidents") / F.count_if(F.expr("area_id = district_id"))).alias("mean_load")
+    compared = lookup_join(assigned, assigned.groupBy("territory_id").agg(mean_load), ["territory_id"])
+    loaded = compared.withColumn("district_incidents", F.sum("incidents").over(Window.partitionBy("district_id")))
+    ratio = F.try_divide("district_incidents", "mean_load").alias("load_ratio")
+    return loaded.select("area_id", "beat", "territory_id", "district_id", "incidents", "district_incidents", ratio)
 
 
-def balanced_districts(
-    incidents: DataFrame, areas: DataFrame, beats_per_district: int = 4, max_territory_beats: int = MAX_TERRITORY_BEATS
-) -> DataFrame:
-    """One row per beat with a shape, with its ``district_id``, which is the district's least beat.
+def run_balanced_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts of about four beats each, balanced by the stored incidents."""
+    return balanced_districts(*load_tables(spark, data_dir, "incidents", "areas"))
 
-    ``load_ratio`` is the district's workload over the mean of its territory, and null where that has no
-    incidents. An incident on a border counts for the beat with the lesser id.
-    """
-    beats = areas.where("layer = 'beat'").where(geometry.has_shape())
+
+def _described_beats(incidents: DataFrame, beats: DataFrame) -> DataFrame:
+    """Each beat with its centre, its ``incidents``, its ``neighbours`` and its territory."""
     covering = spatial_join(sites(incidents), beats.select("area_id", "rings"))
     owners = covering.groupBy("x", "y", "incidents").agg(F.min("area_id").alias("area_id"))
     workloads = owners.groupBy("area_id").agg(F.sum("incidents").alias("incidents"))
-
     centres = beats.withColumns(geometry.bounds()).selectExpr(
         "area_id", "area_code AS beat", "(x_min + x_max) / 2 AS x", "(y_min + y_max) / 2 AS y"
     )
     borders = materialize(shared_borders(beats, "area_id").where("shared_length > 0").select("a", "b"))
     sides = in_both_directions(borders, "area_id", "other")
     neighbours = sides.groupBy("area_id").agg(F.collect_list("other").alias("neighbours"))
-    described = (
-        centres.join(_territories(centres, borders, max_territory_beats), "area_id")
+    territories = connected_components(borders.union(centres.select("area_id", "area_id")))
+    return (
+        centres.join(territories.toDF("area_id", "territory_id"), "area_id")
         .join(neighbours, "area_id", "left")
         .join(workloads, "area_id", "left")
         .fillna({"incidents": 0})
     )
-
-    def assign(territory: pa.Table) -> pa.Table:
-        return _assign_districts(territory, beats_per_district)
-
-    return spread(described, "territory_id").groupBy("territory_id").applyInArrow(assign, _RESULT_SCHEMA)
-
-
-def run_balanced_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Districts of about four beats each, balanced by the stored incidents."""
-    return balanced_districts(*load_tables(spark, data_dir, "incidents", "areas"))
-
-
-def _territories(centres: DataFrame, borders: DataFrame, max_beats: int) -> DataFrame:
-    """Each beat's connected territory. Those above ``max_beats`` are halved across their longer side."""
-    links = borders.union(centres.select("area_id", "area_id"))
-    while True:
-        territories = connected_components(links).toDF("area_id", "territory_id")
-        members = territories.join(centres, "area_id")
-        extents = members.groupBy("territory_id").agg(
-            F.count("*").alias("beats"),
-            F.expr("max(x) - min(x) AS width"),
-            F.expr("max(y) - min(y) AS height"),
-            *(F.expr(f"(min({name}) + max({name})) / 2 AS mid_{name}") for name in ("x", "y", "area_id")),
-        )
-        large, totals = materialize_with_totals(extents.where(F.col("beats") > max_beats), found=F.count("*"))
-        if not totals["found"]:
-            return territories
-        half = "CASE WHEN width > height THEN x > mid_x WHEN height > 0 THEN y > mid_y ELSE area_id > mid_area_id END"
-        halves = lookup_join(members, large, ["territory_id"], "left").selectExpr("area_id", half)
-        sided = links.join(halves.toDF("a", "half_a"), "a").join(halves.toDF("b", "half_b"), "b")
-        links = materialize(sided.where("half_a <=> half_b").select("a", "b"))
-
-
-def _assign_districts(territory: pa.Table, beats_per_district: int) -> pa.Table:
-    beats = territory.sort_by("area_id")
-    ids, loads = beats["area_id"].to_numpy(), beats["incidents"].to_numpy()
-    places = {area_id: place for place, area_id in enumerate(ids)}
-    adjacent = [
-        {places[other] for other in others or () if other in places} for others in beats["neighbours"].to_pylist()
-    ]
-    xy = np.column_stack([beats["x"].to_numpy(), beats["y"].to_numpy()])
-    wanted = math.ceil(len(ids) / beats_per_district)
-    districts = _Districting(loads, xy, adjacent, wanted).solve()
-    totals = np.array([loads[list(district)].sum() for district in districts])
-    return pa.table(
-        {
-            **{name: beats[name] for name in ("area_id", "beat", "territory_id")},
-            "district_id": ids[[min(district) for district in districts]],
-            "incidents": loads,
-            "district_incidents": totals,
-            "load_ratio": totals * wanted / loads.sum() if loads.any() else pa.nulls(len(ids), pa.float64()),
-        }
-    )
-
-
-class _Districting:
-    """Local search over one territory, whose beats are numbered from 0. Every step keeps districts connected."""
-
-    def __init__(self, loads: np.ndarray, xy: np.ndarray, adjacent: list[set[int]], wanted: int):
-        work = loads if loads.any() else np.ones(len(loads))
-        self._share = (work * wanted / work.sum()).tolist()
-        self._xy = (xy - xy.mean(axis=0)) * wanted / (np.sqrt(xy.var(axis=0).sum() * len(xy)) or 1)
-        self._adjacent, self._wanted = adjacent, wanted
-        self._district_of = [frozenset([beat]) for beat in range(len(loads))]
-        self._costs: dict[frozenset, float] = {}
-
-    def solve(self) -> list[frozenset]:
-        """Each beat's district: merge the cheapest neighbours until few enough are left, then move single beats."""
-        for _ in range(len(self._adjacent) - self._wanted):
-            pairs = ((self._district_of[beat], other) for beat, other in self._frontier())
-            first, second = min(pairs, key=lambda pair: self._merging_cost(*pair))
-            self._place(first | second)
-        while sum(self._try_move(beat, min(other)) for beat, other in self._frontier()):
-            pass
-        return self._district_of
-
-    def _merging_cost(self, first: frozenset, second: frozenset) -> float:
-        return self._cost(first | second) - self._cost(first) - self._cost(second)
-
-    def _frontier(self) -> list[tuple[int, frozenset]]:
-        """Each beat with each other district that it borders."""
-        return [
-            (beat, self._district_of[other])
-            for beat, others in enumerate(self._adjacent)
-            for other in sorted(others - self._district_of[beat])
-        ]
-
-    def _try_move(self, beat: int, member: int) -> bool:
-        """Move ``beat`` into the district of ``member`` if that lowers the cost and leaves both connected."""
-        source, target = self._district_of[beat], self._district_of[member]
-        rest, grown = source - {beat}, target | {beat}
-        if source == target or not rest or not self._adjacent[beat] & target:
-            return False
-        is_cheaper = self._cost(rest) + self._cost(grown) < self._cost(source) + self._cost(target) - 1e-12
-        if not (is_cheaper and self._is_connected(rest)):
-            return False
-        self._place(rest)
-        self._place(grown)
-        return True
-
-    def _place(self, district: frozenset) -> None:
-        for beat in district:
-            self._district_of[beat] = district
-
-    def _cost(self, district: frozenset) -> float:
-        if district not in self._costs:
-            members = sorted(district)
-            sprawl = self._xy[members].var(axis=0).sum() * len(members)
-            self._costs[district] = sum(self._share[beat] for beat in members) ** 2 + _COMPACTNESS * sprawl
-        return self._costs[district]
-
-    def _is_connected(self, district: frozenset) -> bool:
-        reached = fresh = {min(district)}
-        while fresh:
-            fresh = set().union(*(self._adjacent[beat] for beat in fresh)) & district - reached
-            reached = reached | fresh
-        return reached == district

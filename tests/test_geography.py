@@ -91,23 +91,39 @@ def test_new_districts_are_more_even_than_the_present_ones(spark, medium):
     assert statistics.pstdev(proposed) < statistics.pstdev(present) / 2
 
 
-@pytest.mark.parametrize("max_beats", [400, 20])
-def test_districts_are_connected_also_where_a_territory_must_be_halved(spark, max_beats):
-    squares = [(column, row) for column in range(8) for row in range(4)] + [(20, 20)]
-    beats = [
-        (number, "beat", str(number), [plain.rectangle(x, y, x + 1, y + 1)]) for number, (x, y) in enumerate(squares)
-    ]
-    areas = frame(
-        spark, [*beats, (99, "beat", "99", None)], f"area_id bigint, layer string, area_code string, rings {RINGS_TYPE}"
-    )
-    points = [(x + 0.5, y + 0.5, None) for x, y in squares for _ in range(1 + x)] + [(1.0, 1.0, None)]
+def districts_of_squares(spark, loads):
+    """District unit squares with the given numbers of incidents, and check that every district is connected."""
+    squares = list(loads)
+    beats = [(n, "beat", str(n), [plain.rectangle(x, y, x + 1, y + 1)]) for n, (x, y) in enumerate(squares)]
+    schema = f"area_id bigint, layer string, area_code string, rings {RINGS_TYPE}"
+    points = [(x + 0.5, y + 0.5, None) for (x, y), load in loads.items() for _ in range(load)]
+    points[0] = (1.0, 1.0, None)
     incidents = frame(spark, points, "x double, y double, arrest string")
-    result = districts.balanced_districts(incidents, areas, 4, max_beats).collect()
+    result = districts.balanced_districts(incidents, frame(spark, [*beats, (-1, "beat", "", None)], schema)).collect()
 
-    assert sorted(beat.area_id for beat in result) == list(range(len(squares)))
-    assert sum(beat.incidents for beat in result) == len(points)
-    assert max(Counter(beat.territory_id for beat in result).values()) <= max_beats
-    assert all(0.6 < beat.load_ratio < 1.4 for beat in result)
+    assert sorted((beat.area_id, beat.incidents) for beat in result) == list(enumerate(loads.values()))
     for members in grouped(result, lambda beat: beat.district_id).values():
         cells = [squares[beat.area_id] for beat in members]
         assert len(set(plain.components((a, b) for a in cells for b in cells if math.dist(a, b) <= 1).values())) == 1
+    return result
+
+
+def test_workloads_are_balanced_over_the_whole_of_a_large_city_a_town_and_an_island(spark):
+    city = {(x, y): 30 if x < 11 else 10 for x in range(22) for y in range(20)}
+    town = {(30 + x, y): 1 + x for x in range(8) for y in range(4)}
+    territories = grouped(districts_of_squares(spark, city | town | {(50, 50): 21}), lambda beat: beat.territory_id)
+    sizes = {name: len({beat.district_id for beat in beats}) for name, beats in territories.items()}
+    assert sizes == {0: 110, 440: 8, 472: 1}
+    # Beats of 30 make districts of 60 or 90 at best.
+    assert all(60 <= beat.district_incidents <= 90 for beat in territories[0])
+    assert all(beat.load_ratio == beat.district_incidents / 80 for beat in territories[0])
+    assert all(0.6 < beat.load_ratio < 1.4 for beat in territories[440] + territories[472])
+
+
+def test_a_thinned_ring_neither_crosses_a_hole_nor_jumps_over_an_island(spark):
+    bulging = [(0.0, 0.0), (0.0, 0.1), (0.05, 0.1018), (0.1, 0.1), (0.1001, 0.05), (0.1, 0.0), (0.0, 0.0)]
+    dented = [(1.0, 0.0), (1.0, 0.1), (1.05, 0.0982), (1.1, 0.1), (1.1, 0.0), (1.0, 0.0)]
+    hole, island = plain.rectangle(0.045, 0.095, 0.055, 0.101)[::-1], plain.rectangle(1.049, 0.099, 1.051, 0.0995)
+    zones = frame(spark, enumerate([[bulging, hole], [dented], [island]]), f"zone_id bigint, rings {RINGS_TYPE}")
+    thinned = [plain.as_tuples(zone.rings) for zone in outlines.simplify_zones(zones).orderBy("zone_id").collect()]
+    assert thinned == [[bulging[:4] + bulging[5:], hole], [dented], [island]]
