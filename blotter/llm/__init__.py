@@ -2,7 +2,8 @@
 
 Nothing else in the library imports this subpackage. Its operators share these rules:
 
-* A null text counts as an empty one, and every text is read whole, however long.
+* A null text counts as an empty one, and every text is read whole, however long. Bytes that are not UTF-8 count as
+  the replacement character.
 * Every input row gets a result, also one whose id is null or repeated. An empty table gives an empty result.
 * Other columns pass through untouched, whatever their names. Only one named like an added column is replaced.
 """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from blotter.operators.projection import quoted
+from blotter.operators.projection import quoted, with_computed
 from blotter.workspace import materialize
 
 CHUNK_BYTES = 1 << 20
@@ -23,8 +23,8 @@ def column(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column, with null as the empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A text column, with null as the empty text and the replacement character for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
 def chunks[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], size_bytes: int = CHUNK_BYTES) -> Iterator[Rows]:
@@ -41,7 +41,8 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns in that order for each chunk of ``source``.
 
-    Only ``source`` travels to Python, and a task's memory follows ``chunk_bytes`` or the largest single value.
+    Only ``source`` travels to Python, and only once, even if the result is filtered. A task's memory follows
+    ``chunk_bytes`` or the largest single value.
     """
     result_type = T.StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
@@ -51,8 +52,9 @@ def annotate(
             results = [_as_arrow(values, field.type) for values, field in zip(compute(chunk), fields, strict=True)]
             yield pa.StructArray.from_arrays(results, fields=fields)
 
-    result = F.arrow_udf(compute_chunks, result_type)(source)
-    return df.withColumns({name: result[name] for name in result_type.names})
+    bench = Workbench.of(df, source=source)
+    computed = with_computed(bench.rows, result=F.arrow_udf(compute_chunks, result_type)("source"))
+    return bench.restore(computed, **{name: F.col("result")[name] for name in result_type.names})
 
 
 @dataclass(frozen=True)

@@ -20,14 +20,16 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 def bounded_sample(df: DataFrame, max_rows: int, max_bytes: int | None = None, by: str | None = None) -> DataFrame:
     """At most ``max_rows`` distinct rows, with at most ``max_bytes`` in their whole ``text``, stored.
 
-    Each value of the column ``by`` gets an equal part of both bounds. Rows are drawn by a hash of their content, so
-    neither their order nor their partitioning matters. Only about the drawn rows are shuffled.
+    Each value of the column ``by`` gets an equal part of both bounds, and no text may take more than an eighth of the
+    bytes. Rows are drawn by a hash of their content, so neither their order nor their partitioning matters. Only
+    about the drawn rows are shuffled.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be positive")
     size = F.lit(0) if max_bytes is None else F.octet_length("text")
     draw = F.shiftrightunsigned(F.xxhash64(*df.columns), 11) / (1 << 53)
     rows = df.withColumns({"_stratum": F.xxhash64(by) if by else F.lit(0), "_size": size, "_draw": draw})
+    rows = rows.where(8 * F.col("_size").cast("long") <= (max_bytes or 0))
     sizes = rows.groupBy("_stratum").agg(F.count("*").alias("_rows"), F.sum("_size").alias("_bytes"))
     sizes, totals = materialize_with_totals(sizes, strata=F.count("*"))
     row_quota, byte_quota = (bound // max(totals["strata"], 1) for bound in (max_rows, max_bytes or 0))

@@ -89,7 +89,8 @@ def test_reliabilities_are_recovered_and_the_classifier_reaches_beyond_the_votes
     assert reliabilities == pytest.approx(true_reliabilities, abs=0.07)
     assert reliabilities == sorted(reliabilities, reverse=True)
     weights = weak_supervision.fit_classifier(voted, reliabilities, 5000)
-    silent = voted.where("votes = array(0, 0, 0, 0)").select("features", weak_supervision.probability(weights)).collect()
+    unvoted = voted.where("votes = array(0, 0, 0, 0)")
+    silent = unvoted.select("features", weak_supervision.probability(weights)).collect()
     assert silent and all((probability > 0.5) == (features[0] == 11) for features, probability in silent)
 
 
