@@ -33,9 +33,9 @@ ROLE_MARKUP = {
 }
 
 # Kinds of HTML elements.
-_CONTAINERS = "article aside details dialog div fieldset footer form header main menu nav section".split()
+_CONTAINERS = "article aside details dialog div fieldset footer form header main menu nav section td".split()
 _TEXT_BLOCKS = """address blockquote button caption center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr label
-    legend li ol p pre summary table tbody td tfoot th thead tr ul""".split()
+    legend li ol p pre summary table tbody tfoot th thead tr ul""".split()
 _BLOCKS = frozenset(_CONTAINERS + _TEXT_BLOCKS)
 _UNSEEN = frozenset("audio canvas datalist noscript object select svg template video".split())
 _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
@@ -115,7 +115,8 @@ class _Reader:
             self._close_implied(tag)
         elif tag == "br":
             self._pieces.append(" ")
-        if tag not in _NEVER_OPEN and (tag == "a" or not attributes.endswith("/")):
+        # An anchor without a target is no link, and is often left open.
+        if "href" in attributes.lower() if tag == "a" else tag not in _NEVER_OPEN and not attributes.endswith("/"):
             self._containers += 1
             self._path.append(_child(self._path[-1], tag, attributes, self._containers))
             self._open_tags[tag] += 1

@@ -36,7 +36,7 @@ _COMPOSED_PAGES, _STEP_PAGES, _RUN_BLOCKS = 1500, 24, 64
 
 
 def fit_block_labeller(
-    pages: DataFrame, html_column: str = "html", max_rows: int = 200, max_bytes: int = 16 << 20, steps: int = 400
+    pages: DataFrame, html_column: str = "html", max_rows: int = 200, max_bytes: int = 16 << 20, steps: int = 600
 ) -> BiLstm:
     """Learn from a sample of at most ``max_rows`` whole pages and ``max_bytes``. It works without any pages too."""
     sample = bounded_sample(pages.select(text_of(html_column).alias("text")), max_rows, max_bytes)
@@ -44,9 +44,9 @@ def fit_block_labeller(
     words = [word for blocks in crawled for block in blocks for word in block.text.split()]
     labelled = itertools.chain(zip(crawled, map(_markup_labels, crawled)), composed_pages(words, _COMPOSED_PAGES))
     examples = []
-    for group in itertools.batched(labelled, 100):
+    for group in itertools.batched(labelled, 20):
         blocks, labels = zip(*group)
-        table = np.column_stack([block_vectors(blocks), np.concatenate(labels)]).astype(np.float16)
+        table = np.hstack([block_vectors(blocks), np.concatenate(labels)[:, None]], dtype=np.float16)
         _, position = ragged(np.array([len(page) for page in blocks]))
         examples += np.split(table, np.flatnonzero(position % _RUN_BLOCKS == 0))[1:]
     return _train(examples, steps)
@@ -79,8 +79,9 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     bits = np.unpackbits(paths.reshape(-1, _PATH_BITS // 8 + 1), axis=1, count=_PATH_BITS, bitorder="little")
     words = Words.of(pc.ascii_lower(pa.array([block.text for block in blocks], pa.large_string())), ALPHANUMERIC)
     cells = words.owners * _WORD_SLOTS + hashed_slots(words.hashes(), 0, _WORD_SLOTS)
-    counts = np.bincount(cells, minlength=len(blocks) * _WORD_SLOTS).reshape(-1, _WORD_SLOTS)
-    shares = np.sqrt(counts / np.maximum(words.counts, 1)[:, None], dtype=np.float32)
+    cells, counts = np.unique(cells, return_counts=True)
+    shares = np.zeros((len(blocks), _WORD_SLOTS), np.float32)
+    shares.flat[cells] = np.sqrt(counts / words.counts[cells // _WORD_SLOTS])
     return np.hstack([bits, shares, _measures(pages, blocks)], dtype=np.float32)
 
 

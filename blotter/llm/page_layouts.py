@@ -30,12 +30,17 @@ _PHRASES = {
 _BEFORE = (Role.NOTICE, Role.HEADER, Role.MENU, Role.FORM, Role.SIDEBAR, Role.ADVERT)
 _AFTER = (Role.ADVERT, Role.COMMENTS, Role.FORM, Role.SIDEBAR, Role.MENU, Role.FOOTER, Role.NOTICE)
 
+# Ways to set a part off without naming it.
+_BOX, _CELL = '<div class="{}">{}</div>', '<td class="{}">{}</td>'
+_ROW = f"<tr>{_CELL}</tr>"
+_TABLE = f"<table>{_ROW}</table>"
+
 
 def composed_pages(words: Sequence[str], count: int) -> Iterator[tuple[list[Block], list[bool]]]:
     """The blocks of ``count`` pages that are filled with runs of ``words``, and which of them are main text."""
     random = Random(0)
     for _ in range(count):
-        blocks = leaf_blocks(_Composer(random, words or ["text"]).page())
+        blocks = leaf_blocks(_Composer(random, words or ["text"]).page().replace("<a>", "<a href>"))
         yield [b._replace(text=b.text.replace(_MAIN, "")) for b in blocks], [_MAIN in b.text for b in blocks]
 
 
@@ -44,6 +49,7 @@ class _Composer:
         self._random, self._words = random, words
         self._naming = random.choice([0.0, 0.6, 1.0, 1.0])
         self._paragraph_tag = random.choice(["p", "p", "p", "p", "div"])
+        self._frame = random.choice([_BOX] * 6 + [_ROW, _CELL, _TABLE])
 
     def page(self) -> str:
         if self._chance(0.06):
@@ -59,7 +65,9 @@ class _Composer:
         page = "".join([*before, middle, *after])
         for _ in range(self._random.choice([0, 0, 1, 3])):
             page = self._nameless(page)
-        return page
+        if self._chance(0.05):
+            page = self._wrap(self._random.choice([Role.FORM, Role.SIDEBAR]), page, True)
+        return f"<table>{page}</table>" if self._frame in (_ROW, _CELL) else page
 
     def _article(self) -> str:
         named, role = self._chance(self._naming), self._random.choice([Role.ARTICLE, Role.ARTICLE, Role.MAIN])
@@ -134,9 +142,8 @@ class _Composer:
 
     def _nameless(self, inner: str) -> str:
         name = "".join(self._random.choices(string.ascii_lowercase, k=6)) if self._chance(0.6) else ""
-        if self._chance(0.08):
-            return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
-        return f'<div class="{name}">{inner}</div>'
+        nested = self._frame in (_ROW, _CELL) and "<td class" in inner
+        return self._frame.format(name, f"<table>{inner}</table>" if nested else inner)
 
     def _main_text(self, shortest: int, longest: int) -> str:
         return _MAIN + self._text(shortest, longest)

@@ -34,6 +34,10 @@ PAGES = {
         <div class="k4"><h3>Most read</h3><ul>{LINKS}</ul></div><div class="k5">&copy; 2020 The Daily Paper</div>""",
     "tables": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>Flood in town</h1><p>{FIRST}<br>{SECOND}<p>{THIRD}
         </table><div>Copyright 1999. All rights reserved.</div>""",
+    "rows": f"""<table><tr><td><ul>{LINKS}</ul><tr><td><a name="top"><h1>Flood in town</h1><p>{FIRST}<p>{SECOND}
+        <p>{THIRD}<tr><td><p>&copy; 2003 The Daily Paper, all rights reserved</table>""",
+    "wrapped": f"""<form id="page"><nav><ul>{LINKS}</ul></nav><div id="content"><h1>Flood in town</h1><p>{FIRST}
+        <p>{SECOND}<p>{THIRD}</div><footer>Printed and published by the paper.</footer></form>""",
     "bare": f"<h1>Flood in town</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>",
 }
 
