@@ -8,12 +8,14 @@ and international phone numbers are always reported.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import weak_supervision
 from blotter.llm.frames import Workbench, text_of
-from blotter.llm.pii_labelers import EVIDENCE, KINDS, LABELERS, by_kind
+from blotter.llm.pii_labelers import EVIDENCE, KINDS, LABELERS, Labeler, by_kind
 from blotter.operators.joins import lookup_join
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize
@@ -30,6 +32,7 @@ def find_personal_data(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_examples: int = 20_000,
+    labelers: Sequence[Labeler] = LABELERS,
 ) -> DataFrame:
     """Add ``spans``, the personal data in each whole text, by ``start`` and then in the order of ``KINDS``.
 
@@ -37,11 +40,11 @@ def find_personal_data(
     and the classifier's ``probability``. Others than certain ones need more than ``threshold`` and must not lie
     within a certain one. The classifier is trained on at most ``max_examples`` candidates. Null and empty texts have
     no spans, and rows with null or repeated ids each get their own. A column named ``spans`` is replaced, and an empty
-    table stays empty.
+    table stays empty. To suit a corpus, pass ``labelers`` of your own along with the standard ones.
     """
     bench = Workbench.of_documents(docs, id_column, text_column)
-    candidates = materialize(_with_votes(_candidates(bench.rows.select("row", "text"))))
-    reliabilities = weak_supervision.estimate_reliabilities(candidates, [labeler.trust for labeler in LABELERS])
+    candidates = materialize(_with_votes(_candidates(bench.rows.select("row", "text")), labelers))
+    reliabilities = weak_supervision.estimate_reliabilities(candidates, [labeler.trust for labeler in labelers])
     weights = weak_supervision.fit_classifier(candidates, reliabilities, max_examples)
     judged = candidates.withColumn("probability", weak_supervision.probability(weights))
     name = by_kind(lambda kind: f"if(certain = {kind.certain}, '{kind.name}', '{_UNCHECKED}')")
@@ -115,11 +118,11 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return matches.repartition("row").withColumn("end", end).withColumn("start", F.expr("end - char_length(value)"))
 
 
-def _with_votes(candidates: DataFrame) -> DataFrame:
+def _with_votes(candidates: DataFrame, labelers: Sequence[Labeler]) -> DataFrame:
     """Reduce candidates to their place, ``votes`` and hashed ``features``, so no personal data is stored."""
     examined = candidates.selectExpr("*", "regexp_replace(value, '[^0-9]', '') AS digits")
     examined = examined.withColumns({name: F.expr(rule) for name, rule in EVIDENCE.items()})
-    votes = ", ".join(f"coalesce(2 * int({labeler.vote}) - 1, 0)" for labeler in LABELERS)
+    votes = ", ".join(f"coalesce(2 * int({labeler.vote}) - 1, 0)" for labeler in labelers)
     certain = by_kind(lambda kind: "valid" if kind.certain else "false")
     voted = examined.selectExpr("*", f"array({votes}) AS votes", f"{certain} AS certain")
     reach = F.max(F.when(F.col("certain"), F.col("end")).otherwise(0)).over(Window.partitionBy("row").orderBy("start"))
@@ -130,7 +133,7 @@ def _with_votes(candidates: DataFrame) -> DataFrame:
         r"lower(regexp_extract(after, r'(\p{L}+)'))",
     ]
     # The first slots belong to the votes, so that no trait can collide with them.
-    taken, free = 3 * len(LABELERS), weak_supervision.FEATURE_SLOTS - 3 * len(LABELERS)
+    taken, free = 3 * len(labelers), weak_supervision.FEATURE_SLOTS - 3 * len(labelers)
     of_votes = "filter(transform(votes, (vote, i) -> 3 * i + 1 + vote), slot -> slot % 3 != 1)"
     of_traits = f"transform(array({', '.join(traits)}), (trait, i) -> {taken} + pmod(hash(kind, i, trait), {free}))"
     features = f"{of_votes} || {of_traits} AS features"

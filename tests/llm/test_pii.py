@@ -9,6 +9,7 @@ import pytest
 
 from blotter.llm import weak_supervision
 from blotter.llm.pii import find_personal_data, redacted, run_personal_data
+from blotter.llm.pii_labelers import LABELERS, Labeler
 from blotter.sources.parquet import load_table
 from tests.llm.corpus import assert_untouched, frame, odd_rows, with_clashing_columns
 from tests.support.tables import plan_of
@@ -74,8 +75,9 @@ def test_certain_spans_equal_plain_matching_on_documents_and_on_noise(spark, med
 
 
 def test_votes_add_other_personal_data_and_leave_look_alikes(spark):
-    expected = SENTENCES | {text: text for text in HARMLESS}
-    found = find_personal_data(frame(spark, enumerate(expected)))
+    expected = SENTENCES | {text: text for text in HARMLESS} | {"suspect Zed Quux fled": "suspect <PERSON> fled"}
+    own_labeler = Labeler("context_suspect", 0.9, "if(endswith(before, 'suspect '), true, NULL)")
+    found = find_personal_data(frame(spark, enumerate(expected)), labelers=[*LABELERS, own_labeler])
     assert dict(found.select("text", redacted()).collect()) == expected
 
 
