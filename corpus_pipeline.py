@@ -7,10 +7,13 @@ named. Texts are read whole, nulls may stand in any column, and an empty table p
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.llm import decontamination, exact_dedup, piece_encoding, quality, simhash_dedup
 from blotter.llm.piece_model import PieceModel
+from blotter.session import build_session
 from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
@@ -36,7 +39,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by its best segmentations into pieces. Null and empty texts have no pieces."""
+    """Replace the text of every row by its best segmentations into pieces. Null and empty texts have no pieces.
+
+    The columns ``ids``, ``score``, ``alternatives`` and ``round_trip`` replace any of the same name.
+    """
     return piece_encoding.encode_pieces(docs, PieceModel.load()).drop("text")
 
 
@@ -55,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = create_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds each input table as NAME.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    given = parser.parse_args()
+    create_table(run(build_session("corpus pipeline"), given.tables), given.output)
