@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from blotter.functions import geometry
 from blotter.functions.times import timestamp_sql
-from blotter.operators.grid import cell_key_sql, cell_size_sql, cell_span_sql
 from blotter.schema import POINT_TYPE, RINGS_TYPE
 
 
@@ -19,20 +18,14 @@ def register_spatial_sql(spark: SparkSession) -> None:
     - ``ST_CreatePoint(x, y)``: a point, or null unless both coordinates are finite.
     - ``ST_Covers(rings, point)``: whether the point lies on a ring or inside an odd number of rings.
     - ``ST_Envelope(rings)``: the shape's ``x_min``, ``y_min``, ``x_max`` and ``y_max``.
-    - ``ST_PointCells(point, sizes)`` and ``ST_ShapeCells(rings, sizes)``: grid cells, for a rising array of
-      cell sides. A covered point shares exactly one cell with its shape, so joining on the exploded cells
-      spares ``ST_Covers`` a nested loop.
+
+    To join points to a whole layer without a nested loop, see ``ShapeIndex.register``.
     """
     box = ", ".join(f"'{name}', {side}" for name, side in geometry.bounds_sql("flatten(shape)").items())
-    point_cell = cell_key_sql("side", "floor(place.x / side)", "floor(place.y / side)")
     definitions = {
         "ST_CreatePoint(px DOUBLE, py DOUBLE)": geometry.point_sql("px", "py"),
         f"ST_Covers(shape {RINGS_TYPE}, place {POINT_TYPE})": geometry.covers_sql("shape", "place.x", "place.y"),
         f"ST_Envelope(shape {RINGS_TYPE})": f"named_struct({box})",
-        f"ST_PointCells(place {POINT_TYPE}, sizes ARRAY<DOUBLE>)": (
-            f"CASE WHEN place IS NOT NULL THEN transform(sizes, side -> {point_cell}) END"
-        ),
-        f"ST_ShapeCells(shape {RINGS_TYPE}, sizes ARRAY<DOUBLE>)": _shape_cells_sql("shape", "sizes"),
     }
     for signature, body in definitions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
@@ -41,11 +34,3 @@ def register_spatial_sql(spark: SparkSession) -> None:
 def register_time_sql(spark: SparkSession) -> None:
     """Register ``incident_time(text)``, which reads time text strictly and gives null for anything else."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION incident_time(text STRING) RETURN {timestamp_sql('text')}")
-
-
-def _shape_cells_sql(rings: str, sizes: str) -> str:
-    box = geometry.bounds_sql(f"flatten({rings})")
-    size = cell_size_sql(f"greatest({box['x_max']} - {box['x_min']}, {box['y_max']} - {box['y_min']})", sizes)
-    columns, rows = (cell_span_sql(box[f"{axis}_min"], box[f"{axis}_max"], "chosen") for axis in "xy")
-    cells = f"flatten(transform({rows}, r -> transform({columns}, c -> {cell_key_sql('chosen', 'c', 'r')})))"
-    return f"flatten(transform(array({size}), chosen -> {cells}))"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame
@@ -48,13 +48,19 @@ def hash_features(df: DataFrame, tokens: str = "tokens", out: str = "features",
     return hasher(tokens, out, buckets).transform(df)
 
 
-def index_labels(df: DataFrame, outputs: Mapping[str, str], learn_from: DataFrame | None = None) -> DataFrame:
+def index_labels(
+    df: DataFrame, outputs: Mapping[str, str], learn_from: DataFrame | None = None, labels: Sequence[str] = ()
+) -> DataFrame:
     """For each text column among the keys of ``outputs``, add its label's number under the mapped name.
 
     Labels are numbered from 0 by falling frequency in ``learn_from`` (by default ``df``), ties in code point
     order. Null and unseen labels share the next number. Unlike ``StringIndexer`` this keeps the labels in a
-    table, so there may be any number of them.
+    table, so there may be any number of them. Given ``labels`` are numbered as listed, and nothing is counted.
     """
+    if labels:
+        places = {out: F.array_position(F.lit(list(labels)), F.col(column)) for column, out in outputs.items()}
+        numbers = {out: F.when(place > 0, place - 1).otherwise(len(labels)) for out, place in places.items()}
+        return df.withColumns({out: number.cast("int") for out, number in numbers.items()})
     source = df if learn_from is None else learn_from
     values = source.unpivot([], list(outputs), "_field", "_label").where("_label IS NOT NULL")
     sizes = {column: F.count_if(F.col("_field") == column) for column in outputs}

@@ -12,6 +12,7 @@ from blotter.sources.shapefile import shapefile_sink
 from blotter.statements import statement
 from blotter.workspace import scratch_path
 from tests.support.tables import assert_same_rows
+from tests.test_ingest import RECORD
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,15 @@ def test_reports_on_an_upserted_table_read_only_its_current_version(spark, small
     assert_same_rows(read_prepared(spark, str(tmp_path / "yearly")).select(merged.columns), merged.fetchall())
 
 
+def test_exports_with_backslashes_can_be_prepared_under_joined_names(spark, release, tmp_path):
+    (tmp_path / "a.csv").write_text(RECORD.replace("OVER $100", r'"A \"B\", C"'))
+    output = str(tmp_path / "table")
+    cli.main(["prepare", str(tmp_path / "a.csv"), release, output, "--escape", "\\", "--joined-names"])
+    stored = spark.read.parquet(output)
+    assert stored.columns[:5] + stored.columns[-2:] == ["x", "y", "ID", "CaseNumber", "Date", "UpdatedOn", "ZIPCode"]
+    assert read_prepared(spark, output).first().description == 'A "B", C'
+
+
 def test_a_saved_model_scores_a_batch_and_a_stream_alike(spark, small, tmp_path):
     model, landing = str(tmp_path / "model"), tmp_path / "landing"
     landing.mkdir()

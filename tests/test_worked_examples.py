@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from blotter.ml.features import index_labels
 from blotter.plans.estimates.recent_counts import delay_adjusted_counts
 from blotter.plans.geography.tagging import border_incidents
 from blotter.plans.geography.zone_statistics import smoothed_zone_rates
@@ -138,3 +139,9 @@ def test_the_preview_shows_the_ten_least_ids_in_order(spark):
     rows = [(n, f"T{n}", f"D{n}", str(n % 2 == 1).lower(), float(n % 2), float(n % 3 == 0)) for n in range(30, 0, -1)]
     schema = "id bigint, primary_type string, description string, arrest string, label double, prediction double"
     assert prediction_preview(frame(spark, rows, schema).repartition(4)).collect() == [row[1:] for row in rows[:-11:-1]]
+
+
+def test_given_labels_keep_their_order_however_frequent_they_are(spark):
+    flags = frame(spark, [("true",), ("true",), ("false",), ("Y",), (None,)], "arrest string")
+    indexed = index_labels(flags, {"arrest": "label"}, labels=["false", "true"])
+    assert_same_rows(indexed, [("true", 1), ("true", 1), ("false", 0), ("Y", 2), (None, 2)])
