@@ -21,6 +21,7 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(given)
         self.path: str = self._root.toString()
+        self.published: set[str] = set()
 
     def child(self, name: str) -> str:
         """The full path of an entry."""
@@ -59,10 +60,16 @@ class Folder:
         try:
             yield self.child(pending)
             self.adopt(self.child(pending), name)
+            self.published.add(name)
         except BaseException:
             self._fs.delete(self._entry(pending), True)
             raise
 
+    def withdraw(self, name: str) -> None:
+        """Remove an entry that this very object ``published``. Any other raises ``KeyError`` and stays."""
+        self.published.remove(name)
+        self._fs.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._new_path(self.child(name))
 

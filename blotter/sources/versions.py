@@ -1,6 +1,6 @@
 """Outputs that change over time, as numbered subfolders that appear by one rename each.
 
-Nothing that was published is ever changed or removed, so a stop at any moment leaves a readable table.
+Nothing that was published is ever changed, so a stop at any moment leaves a readable table.
 Like Spark's streaming checkpoints, this needs a file system whose renames are atomic.
 """
 
@@ -54,6 +54,12 @@ class NumberedParts:
             number = max(self.numbers(), default=-1) + 1
         return self.folder.publishing(f"{self.label}={number}")
 
+    def withdraw_own(self, before: int) -> None:
+        """Remove the parts below a number that this very object published. Those of earlier runs stay."""
+        for name in list(self.folder.published):
+            if int(name.removeprefix(f"{self.label}=")) < before:
+                self.folder.withdraw(name)
+
     def retire_earlier(self) -> None:
         """Move all parts but the latest into a hidden subfolder, which is their owner's to keep or clear."""
         attic = Folder(self.spark, self.folder.child(SUPERSEDED))

@@ -1,4 +1,7 @@
-"""Parquet tables that streaming jobs write batch by batch, exactly once."""
+"""Parquet tables that streaming jobs write batch by batch, exactly once.
+
+A running job removes the parts that it has itself written and since replaced, late enough for readers to finish.
+"""
 
 from __future__ import annotations
 
@@ -32,6 +35,10 @@ class BatchTable:
         with self._batches.publishing(batch) as pending:
             rows.write.parquet(pending)
 
+    def forget(self, before: int) -> None:
+        """Remove the batches before a number that were written through this object."""
+        self._batches.withdraw_own(before)
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._batches.read(self._schema).drop("batch")
@@ -71,11 +78,13 @@ class KeyedTable(BatchTable):
         return latest.select(*self._keys, "row.*")
 
     def compact(self) -> None:
-        """Store the merged rows, so that later reads skip all batches so far."""
-        numbers = self._batches.numbers()
-        if numbers and numbers[-1] not in self._compacted.numbers():
+        """Store the merged rows, so later reads skip all batches so far, and drop what the last compaction replaced."""
+        numbers, last = self._batches.numbers(), max(self._compacted.numbers(), default=-1)
+        if numbers and numbers[-1] > last:
             with self._compacted.publishing(numbers[-1]) as pending:
                 self.read(before=numbers[-1] + 1).write.parquet(pending)
+            self._compacted.withdraw_own(last)
+            self.forget(last + 1)
 
 
 class TotalsTable:
@@ -89,6 +98,7 @@ class TotalsTable:
         """Add a batch's amounts, which may be negative. A key whose totals all come to 0 loses its row."""
         totals = terms.unionByName(self._totals.read_last(batch)).groupBy(*self._keys).agg(*sums(*self._amounts))
         self._totals.write(totals.where(" OR ".join(f"{amount} != 0" for amount in self._amounts)), batch)
+        self._totals.forget(batch - _BATCHES_PER_COMPACTION)
 
     def read(self) -> DataFrame:
         """The totals after the latest batch."""

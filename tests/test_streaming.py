@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.ml.classifier import load_model, predict
 from blotter.plans.prediction.outcome import train_and_save
+from blotter.schema import RINGS_TYPE
 from blotter.sources.parquet import load_table, load_tables
 from blotter.sources.replay import replay_feed
 from blotter.statements import statement
@@ -19,6 +20,7 @@ from blotter.streaming.records import Deduplicate, LatestVersions
 from blotter.streaming.tables import BatchTable, KeyedTable, TotalsTable
 from blotter.streaming.windows import CategoryWindows
 from blotter.streaming.zone_counts import ZoneCounts
+from tests.support.plain_geometry import rectangle
 from tests.support.tables import assert_same_rows, frame, grouped, read_time
 
 JOBS = {
@@ -103,6 +105,38 @@ def test_a_keyed_table_reads_the_same_after_compaction(spark, tmp_path):
     assert not any("/batch=0/" in file for file in table.read().inputFiles())
 
 
+def test_a_running_job_clears_what_it_replaced_but_nothing_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    def start():
+        keyed = KeyedTable(spark, str(tmp_path / "keyed"), "key bigint, amount bigint", ["key"])
+        return keyed, TotalsTable(spark, str(tmp_path / "totals"), {"key": "bigint"}, ["amount"])
+
+    def parts(folder):
+        return sorted(int(part.name[-1]) for part in (tmp_path / folder).glob("batch=*"))
+
+    monkeypatch.setattr("blotter.streaming.tables._BATCHES_PER_COMPACTION", 2)
+    for batch, (keyed, totals) in enumerate([start(), *[start()] * 5]):
+        rows = frame(spark, [(batch % 5, batch + 1)], "key bigint, amount bigint")
+        keyed.write(rows, batch)
+        totals.add(rows, batch)
+    assert (parts("keyed"), parts("keyed/compacted"), parts("totals")) == ([0, 4, 5], [3, 5], [0, 3, 4, 5])
+    assert_same_rows(keyed.read(), [(0, 6), (1, 2), (2, 3), (3, 4), (4, 5)])
+    assert_same_rows(totals.read(), [(0, 7), (1, 2), (2, 3), (3, 4), (4, 5)])
+
+
+def test_a_correction_moves_an_incident_without_a_look_at_stored_history(spark, tmp_path):
+    squares = [(code, [rectangle(west, 0, west + 1, 1)]) for code, west in (("a", 0), ("b", 2))]
+    zones, landing = frame(spark, squares, f"zcta5ce10 string, rings {RINGS_TYPE}"), str(tmp_path / "landing")
+    for rows in ([(n, n, "0.5", "0.5", "false") for n in range(1000)], [(1000, 7, "2.5", "0.5", "true")]):
+        deliveries = frame(spark, rows, "row_id bigint, id bigint, x string, y string, arrest string")
+        deliveries.write.parquet(landing, "append")
+        job = ZoneCounts(feed_stream(spark, landing), str(tmp_path / "job"), zones)
+        (query,) = job.start(availableNow=True)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert sorted(entry.name for entry in (tmp_path / "job").iterdir()) == ["checkpoints", "counts"]
+    assert_same_rows(job.result(), [("a", 999, 0), ("b", 1, 1)])
+
+
 def test_totals_ignore_a_replayed_batch_and_drop_keys_that_come_to_nothing(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), {"key": "string"}, ["amount"])
     batches = [(0, [("a", 1), ("a", 2), (None, 5), ("b", 1)]), (1, [("b", -1), (None, 1)]), (1, [("b", -1), (None, 1)])]
