@@ -24,7 +24,7 @@ from blotter.llm.alignment import MATCH, smith_waterman
 from blotter.llm.frames import Workbench, annotate, chunks
 from blotter.llm.words import ALPHANUMERIC, Words, rabin_karp, ragged
 from blotter.operators.batches import list_array
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import lookup_join, spread
 from blotter.sources.parquet import load_tables
 from blotter.workspace import materialize, materialize_with_totals
 
@@ -108,7 +108,8 @@ def _find_leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataF
     items = annotate(items, F.col("text"), "words array<long>, grams array<long>", functools.partial(_hash_items, rule))
     items = materialize(items.selectExpr("row AS item", "id AS item_id", "words", "grams", "size(words) AS size"))
     passages = _seeded_passages(texts, materialize(_rare_seeds(items, texts, rule)), rule)
-    pairs = lookup_join(passages, items.drop("grams"), ["item"])
+    # Spread out, the passages of a text that quotes the whole benchmark are aligned by many tasks.
+    pairs = lookup_join(spread(passages, "row", "item", "offset"), items.drop("grams"), ["item"])
     aligned = annotate(pairs, F.struct("words", "passage"), "score long, start long, end long", _align)
     best = F.expr("min(struct(-score AS rank, offset + start AS start, offset + end AS end, score)) AS best")
     needed_words = f"least(size, greatest({rule.min_words}, least({rule.enough_words}, {rule.min_share} * size)))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from blotter.workspace import materialize
 
 CHUNK_BYTES = 1 << 20
 
+# Spark's default suits short rows. With texts, every task would hold several batches of 64 MB outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or spaces."""
@@ -31,7 +35,8 @@ def chunks[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], size_bytes
     """Cut batches into runs of whole rows within ``size_bytes``. A larger row is a chunk of its own."""
     for batch in batches:
         if len(batch) > 1 and batch.nbytes > size_bytes:
-            yield from chunks([batch[: len(batch) // 2], batch[len(batch) // 2 :]], size_bytes)
+            rows = math.ceil(len(batch) / math.ceil(batch.nbytes / size_bytes))
+            yield from chunks((batch.slice(start, rows) for start in range(0, len(batch), rows)), size_bytes)
         elif len(batch):
             yield batch
 
@@ -42,7 +47,7 @@ def annotate(
     """Add the columns of ``schema``, which ``compute`` returns in that order for each chunk of ``source``.
 
     Only ``source`` travels to Python, and only once, even if the result is filtered. A task's memory follows
-    ``chunk_bytes`` or the largest single value.
+    ``chunk_bytes`` or the largest single value. A session that sets no size for Arrow batches is given a small one.
     """
     result_type = T.StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
@@ -51,7 +56,12 @@ def annotate(
         for chunk in chunks(batches, chunk_bytes):
             results = [_as_arrow(values, field.type) for values, field in zip(compute(chunk), fields, strict=True)]
             yield pa.StructArray.from_arrays(results, fields=fields)
+        # The worker lives on for later tasks, and would keep its peak memory while it waits.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
+    settings = df.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
     bench = Workbench.of(df, source=source)
     computed = with_computed(bench.rows, result=F.arrow_udf(compute_chunks, result_type)("source"))
     return bench.restore(computed, **{name: F.col("result")[name] for name in result_type.names})
