@@ -1,8 +1,8 @@
 """Encode texts as their N best sequences of SentencePiece ids, as subword regularisation needs them (Kudo, 2018).
 
-No piece runs into the next word, so a text's lattice is a row of its words' lattices, and a word that occurs often
-in a chunk is solved once. The N best paths through a text differ from the best one only in the N - 1 words whose
-runner-up loses least. Those words are searched by A*, which makes the result exact however long the text is.
+A text is cut into words wherever no piece can span the cut. Its lattice is then a row of their lattices, and a word
+that occurs often in a chunk is solved once. The N best paths through a text differ from the best one only in the
+N - 1 words whose runner-up loses least. Those are searched by A*, so the result is exact however long the text is.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from blotter.llm.frames import annotate, column, text_of
 from blotter.llm.piece_lattice import NO_ALTERNATIVE, Lattice
 from blotter.llm.piece_model import SCORE_UNIT, PieceModel
-from blotter.llm.words import ragged, sum_ranges, text_bytes
+from blotter.llm.words import ragged, stable_order, sum_ranges, text_bytes
 from blotter.operators.batches import list_array
 from blotter.sources.parquet import load_table
 
@@ -73,7 +73,7 @@ def run_piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encode(model: PieceModel, n_best: int, texts: pa.Array) -> tuple:
-    words, bounds = _split(texts)
+    words, bounds = _split(model, texts)
     lattice, word = Lattice(model, words.dictionary), words.indices.to_numpy()
     pieces = lattice.ids.take(word)
     offsets = pieces.offsets.to_numpy()
@@ -96,12 +96,12 @@ def _encode(model: PieceModel, n_best: int, texts: pa.Array) -> tuple:
     return ids, scores * SCORE_UNIT, alternatives, pc.equal(pa.array(model.decode(ids), texts.type), texts)
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words with the spaces before them, and the range of each text's words. A text gets a leading space."""
+def _split(model: PieceModel, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and the range of each text's words. A text gets a leading space."""
     spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
     data, offsets = text_bytes(spaced)
-    is_space, opens = data == ord(" "), np.zeros(len(data) + 1, bool)
-    opens[1:-1] = is_space[1:] & ~is_space[:-1]
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = ~model.bridged.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -112,6 +112,6 @@ def _closest_calls(margins: np.ndarray, word: np.ndarray, bounds: np.ndarray, co
     """The text and place of each text's ``count`` words with the smallest margins, in the order of their places."""
     text, position = ragged(np.diff(bounds))
     _, ranks = np.unique(margins, return_inverse=True)
-    places = np.sort(np.argsort(text * len(margins) + ranks[word], kind="stable")[position < count])
+    places = np.sort(stable_order(text * len(margins) + ranks[word])[position < count])
     places = places[margins[word[places]] != NO_ALTERNATIVE]
     return list(zip(text[places].tolist(), places.tolist()))

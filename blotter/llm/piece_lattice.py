@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from blotter.llm.learning import Lockstep
 from blotter.llm.piece_model import PieceModel
-from blotter.llm.words import running_total, text_bytes
+from blotter.llm.words import running_total, stable_order, text_bytes
 from blotter.operators.batches import list_array
 
 NO_ALTERNATIVE = np.iinfo(np.int64).max
@@ -59,7 +59,7 @@ class Lattice:
         after[lockstep.order[0]] = np.arange(len(data))
         found = list(model.occurrences(data, bounds))[::-1]
         targets = np.concatenate([after[starts + size - 1] for starts, size, _ in found])
-        order = np.argsort(targets, kind="stable")
+        order = stable_order(targets)
         entering = np.bincount(targets, minlength=len(data))
         numbers = running_total(entering > 0)
         before = np.roll(numbers[after], 1)
@@ -96,7 +96,7 @@ class Lattice:
             nodes = self._sources[taken[-1]]
             words, nodes = words[nodes != _START], nodes[nodes != _START]
         owners, taken = np.concatenate(owners[::-1]), np.concatenate(taken[::-1])
-        ids = self._pieces[taken[np.argsort(owners, kind="stable")]]
+        ids = self._pieces[taken[stable_order(owners)]]
         return list_array(np.bincount(owners, minlength=len(margins)), pa.array(ids)), margins
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -28,6 +28,7 @@ _UNKNOWN_TEXT = " ⁇ "
 class PieceModel:
     """By id, the ``surfaces`` of the pieces as bytes and their ``scores`` in ``SCORE_UNIT``; by byte, its fallback id.
 
+    ``bridged[a, b]`` tells whether byte ``b`` follows byte ``a`` within any piece or character.
     Node ``k + 1`` of the trie is reached by ``branches[k]``, which is ``256 * parent + byte``. It spells the piece
     ``spelled[k]``, or none if that is negative.
     """
@@ -35,6 +36,7 @@ class PieceModel:
     surfaces: pa.Array
     scores: np.ndarray
     byte_ids: np.ndarray
+    bridged: np.ndarray
     branches: pa.Array
     spelled: np.ndarray
 
@@ -54,15 +56,17 @@ class PieceModel:
         special |= {i: b"" for i in ids if file.is_control(i) or file.is_unused(i)}
         special |= {i: bytes([value]) for value, i in enumerate(byte_ids)}
         ordinary = {i: file.id_to_piece(i).replace(_WORD_MARK, " ").encode() for i in ids if i not in special}
-        if any(re.search(rb"[^ ] ", surface) for surface in ordinary.values()):
-            raise ValueError("the model has pieces that run into the next word")
+        bridged = np.zeros((256, 256), bool)
+        bridged[:, 0x80:0xC0] = True
+        bridged[*zip(*{pair for surface in ordinary.values() for pair in itertools.pairwise(surface)})] = True
         scores = np.array(file.get_score(ids))
         if np.array_equal(scores, scores.round()):
             shares = 1 / (np.array(ids) + 1)
             scores = np.log(shares / shares[list(ordinary)].sum())
         scores[byte_ids] = scores[list(ordinary)].min() - 10
         surfaces = pa.array([surface for _, surface in sorted((special | ordinary).items())], pa.large_binary())
-        return cls(surfaces, np.round(scores / SCORE_UNIT).astype(np.int64), np.array(byte_ids), *_trie(ordinary))
+        whole_scores = np.round(scores / SCORE_UNIT).astype(np.int64)
+        return cls(surfaces, whole_scores, np.array(byte_ids), bridged, *_trie(ordinary))
 
     def occurrences(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """All pieces that lie between consecutive ``bounds`` of UTF-8 ``data``, as starts, their size and ids.

@@ -137,6 +137,14 @@ def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - running_total(counts)[owners]
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The positions of non-negative ``keys`` in stable order. Sorting them within the keys is several times faster."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def sum_ranges(values: np.ndarray, bounds: np.ndarray, dtype: type | None = None) -> np.ndarray:
     """The sums of the rows of ``values`` between consecutive ``bounds``; zero for an empty range."""
     sums = np.zeros((len(bounds) - 1, *values.shape[1:]), dtype or values.dtype)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,33 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, model, library, n_b
         assert [scored[tuple(ids)] for ids in row.paths] == best and len(set(map(tuple, row.paths))) == len(best)
 
 
+def unigram_model_file(scores):
+    """A model file with these made-up pieces and byte fallback, in the wire format of protocol buffers."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    pieces = [("<unk>", 0.0, 2), *((f"<0x{byte:02X}>", 0.0, 6) for byte in range(256))]
+    pieces += [(piece, score, 1) for piece, score in scores.items()]
+    entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
+    byte_fallback, keep_white_space = b"\x98\x02\x01", b"\x20\x00"
+    return b"".join(field(1, entry) for entry in entries) + field(2, byte_fallback) + field(3, keep_white_space)
+
+
+def test_a_unigram_model_gives_the_n_best_that_the_library_finds(spark, tmp_path):
+    draw = random.Random(1)
+    pieces = sorted({*"abc▁", *("".join(draw.choices("abc▁", k=draw.randint(2, 4))) for _ in range(40))})
+    (tmp_path / "own.model").write_bytes(unigram_model_file({piece: -draw.uniform(2, 9) for piece in pieces}))
+    library, model = SentencePieceProcessor(str(tmp_path / "own.model")), PieceModel.load(str(tmp_path / "own.model"))
+    texts = ["".join(draw.choices("aabbcc é", k=draw.randint(1, 200))) for _ in range(50)]
+    for row in encode_pieces(frame(spark, enumerate(texts)), model, 8).withColumn("paths", segmentations()).collect():
+        theirs = library.nbest_encode_as_ids(row.text, 8)
+        assert [sum(library.get_score(ids)) for ids in row.paths] == pytest.approx(
+            [sum(library.get_score(ids)) for ids in theirs], abs=1e-3
+        )
+        assert library.decode(row.paths) == [row.text] * len(theirs)
+
+
 def test_the_library_decodes_every_segmentation_of_the_documents(spark, small, library):
     result = run_piece_encoding(spark, small.path)
     assert "Exchange" not in plan_of(result)
