@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 
 from blotter.llm.frames import Workbench, annotate, column, text_of
 from blotter.llm.learning import bounded_sample, minimize, sigmoid
-from blotter.llm.words import ALPHANUMERIC, Words, byte_class, hashed_slots, rabin_karp, ragged, sum_ranges, text_bytes
+from blotter.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    byte_class,
+    hashed_slots,
+    rabin_karp,
+    ragged,
+    running_total,
+    sum_ranges,
+    text_bytes,
+)
 from blotter.operators.batches import list_array
 from blotter.operators.joins import lookup_join
 from blotter.sources.parquet import load_table, load_tables
@@ -30,6 +40,7 @@ JUNK, TOXIC, CLEAN = 0, 1, 2
 _TERMS, _LEVELS, _PROMINENT_SHARE = 1 << 23, 3, 0.004
 _STEM_BYTES = (4, 6)
 _L1, _L2 = 0.5, 0.01
+_BLOCK_TEXTS = 1000
 _BYTE_CLASSES = [byte_class(pattern) for pattern in (rb"[A-Z]", rb"[0-9]", rb"[^\s\w.,\x80-\xFF]", rb"\n")]
 _WORD_ENDS = byte_class(rb"[\w.,\x80-\xFF]")
 
@@ -180,10 +191,13 @@ def _telling_slots(examples: DataFrame, count: int) -> np.ndarray:
 
 def _fit(features: pa.ListArray, levels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds and weights of greatest penalised likelihood. Logarithms of the gaps keep thresholds in order."""
-    columns, bounds = features.values.to_numpy(), features.offsets.to_numpy()
-    cuts = levels.max()
+    blocks = [
+        (features[rows].flatten().to_numpy(), features[rows].value_lengths().to_numpy(), levels[rows])
+        for rows in (slice(start, start + _BLOCK_TEXTS) for start in range(0, len(levels), _BLOCK_TEXTS))
+    ]
+    cuts, uses = levels.max(), sum(np.bincount(columns, minlength=width) for columns, _, _ in blocks)
     # Scaled so that a step moves rare and frequent features alike.
-    scale = 1 / np.sqrt(1 + np.concatenate([np.full(cuts, len(levels)), np.bincount(columns, minlength=width)]))
+    scale = 1 / np.sqrt(1 + np.concatenate([np.full(cuts, len(levels)), uses]))
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, log_gaps, weights = np.split(point * scale, [1, cuts])
@@ -191,10 +205,14 @@ def _fit(features: pa.ListArray, levels: np.ndarray, width: int) -> tuple[np.nda
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         rises, weights = unpack(point)
-        loss, by_merit, by_threshold = _ordinal_loss(sum_ranges(weights[columns], bounds), np.cumsum(rises), levels)
+        loss, by_weight, by_threshold = _L2 * (weights @ weights) / 2, _L2 * weights, np.zeros(cuts)
+        for columns, counts, own_levels in blocks:
+            merits = sum_ranges(weights[columns], running_total(counts))
+            own_loss, by_merit, own_by_threshold = _ordinal_loss(merits, np.cumsum(rises), own_levels)
+            loss, by_threshold = loss + own_loss, by_threshold + own_by_threshold
+            by_weight += np.bincount(columns, np.repeat(by_merit, counts), width)
         by_rise = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], rises[1:]])
-        by_weight = np.bincount(columns, np.repeat(by_merit, np.diff(bounds)), width) + _L2 * weights
-        return loss + _L2 * (weights @ weights) / 2, np.concatenate([by_rise, by_weight]) * scale
+        return loss, np.concatenate([by_rise, by_weight]) * scale
 
     penalties = _L1 * scale * (np.arange(len(scale)) >= cuts)
     rises, weights = unpack(minimize(objective, np.zeros(len(scale)), penalties, steps=400))
