@@ -49,7 +49,7 @@ class Groups:
         )
         across = _up_to_row(Window.partitionBy("_group").orderBy("_slice"))
         carry = F.struct(*(F.sum(name).over(across).alias(name) for name in amounts))
-        joined = _with_carry(local, subtotals.withColumn("_carry", carry))
+        joined = _with_carry(local, slices, subtotals.withColumn("_carry", carry))
         totals = {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in amounts}
         return joined.withColumns(totals).select(*df.columns, *amounts)
 
@@ -63,7 +63,7 @@ class Groups:
         in_slice = Window.partitionBy("_slice", "_group").orderBy(*order)
         local = slices.withColumn("_before", F.lag("_values").over(in_slice))
         last_rows = slices.groupBy("_slice").agg(F.max(F.struct("_group", *order, "_values")).alias("_last"))
-        joined = _with_carry(local, last_rows.selectExpr("_slice", "_last._group", "_last._values AS _carry"))
+        joined = _with_carry(local, slices, last_rows.selectExpr("_slice", "_last._group", "_last._values AS _carry"))
         previous = {name: F.expr(f"coalesce(_before, _carry).{name}") for name in values}
         return joined.withColumns(previous).select(*df.columns, *values)
 
@@ -81,13 +81,14 @@ def _up_to_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _with_carry(rows: DataFrame, carries: DataFrame) -> DataFrame:
-    """Give each row the ``_carry`` of the slice before its own, if that slice ends in the row's group.
+def _with_carry(rows: DataFrame, slices: DataFrame, carries: DataFrame) -> DataFrame:
+    """Give the rows of each slice's first group the ``_carry`` of the latest earlier slice that ends in that group.
 
-    ``carries`` has one row per non-empty slice, which bounds its sort and broadcast by the shuffle partitions.
+    There is one carry per slice, which bounds the broadcast by the number of shuffle partitions.
     """
-    in_order = carries.agg(F.sort_array(F.collect_list(F.struct("_slice", "_group", "_carry"))).alias("all"))
-    handed_on = in_order.selectExpr("all", "posexplode(all) AS (place, own)").selectExpr(
-        "get(all, place + 1)._slice AS _slice", "own._group", "own._carry"
-    )
-    return rows.join(F.broadcast(handed_on), ["_slice", "_group"], "left")
+    openings = slices.groupBy("_slice").agg(F.min("_group").alias("_group"))
+    ends = carries.select("_slice", "_group", "_carry").unionByName(openings, allowMissingColumns=True)
+    earlier = Window.partitionBy("_group").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+    handed_on = ends.withColumn("_handed", F.last("_carry", ignorenulls=True).over(earlier)).where("_carry IS NULL")
+    by_slice = handed_on.selectExpr("_slice", "_group", "_handed AS _carry")
+    return rows.join(F.broadcast(by_slice), ["_slice", "_group"], "left")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators.filters import Box
 from blotter.plans.hotspots import clusters, outbreaks, patrol, risk
@@ -155,9 +156,10 @@ def test_the_riskiest_cells_catch_far_more_than_their_share_of_the_next_week(spa
     assert sum((math.floor(row.x * 400), math.floor(row.y * 400)) in riskiest for row in week) > len(week) / 4
 
 
-@pytest.mark.parametrize("job", [outbreaks.run_space_time_scan, risk.run_self_exciting_forecast])
+@pytest.mark.parametrize("job", [outbreaks.space_time_scan, risk.self_exciting_forecast])
 def test_odd_rows_give_finite_figures(spark, awkward, job):
-    rows = job(spark, awkward.path).collect()
+    # With ids of their own, the repeated rows make outbreaks to report.
+    rows = job(load_table(spark, awkward.path, "incidents").withColumn("id", F.monotonically_increasing_id())).collect()
     assert rows and all(
         value is not None and (not isinstance(value, float) or math.isfinite(value)) for row in rows for value in row
     )
