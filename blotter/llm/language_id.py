@@ -113,9 +113,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """Add ``lang_pred``, the language that most words are expected to have, and that expected share as ``score``.
 
     ``spans`` lists the runs of words (letters only, from 0, end exclusive) by their likeliest language. A tie goes to
-    the first language by code point. Nothing but its whole text enters a row's prediction. A null text or one
-    without letters is ``und`` with score 0, as is every text for a model that learned no language. Columns named
-    like the added ones are replaced, and an empty table stays empty.
+    the first language by code point. Nothing but its whole text enters a row's prediction, so ids and repeated rows
+    don't matter. A text that is null, empty or without letters is ``und`` with score 0, as is every text for a model
+    that learned no language. Columns named like the added ones are replaced, and an empty table stays empty.
     """
     return annotate(docs, text_of(text_column), _RESULT, model.label, _CHUNK_BYTES)
 

@@ -1,12 +1,15 @@
 """Finding leaked benchmark items, and alignment against the textbook recurrence."""
 
 import itertools
+import random
 import re
+from unittest import mock
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from blotter.llm import decontamination
 from blotter.llm.alignment import smith_waterman
 from blotter.llm.decontamination import mark_leaks, run_decontamination
 from blotter.sources.parquet import load_tables
@@ -72,6 +75,19 @@ def test_edited_partial_and_mass_copies_are_caught_and_chance_overlaps_are_not(s
     assert leaks[len(passages) :] == [[(1.0, 40, 8, 0, 20)]] * 300
 
 
+def test_common_phrases_are_no_seeds_yet_an_item_of_common_words_is_found(spark):
+    draw, common = random.Random(0), prose("common", 12)
+    texts = [" ".join(draw.choices(common, k=200)) for _ in range(100)]
+    plain_item = " ".join(texts[0].split()[50:80])
+    mixed_item = " ".join([*prose(1, 6), *common[:4], *prose(2, 6)])
+    docs = frame(spark, enumerate([*texts, mixed_item]))
+    with mock.patch.object(decontamination, "_seeded_passages", wraps=decontamination._seeded_passages) as seeded:
+        marked = mark_leaks(docs, benchmark_of(spark, [(1, plain_item), (2, mixed_item)]))
+    seeds = seeded.call_args.args[1].collect()
+    assert not {6, 7} & {seed.place for seed in seeds if seed.item == 2} and sum(seed.item == 1 for seed in seeds) < 14
+    assert sorted((row.doc_id, row.leaks[0].item_id) for row in marked.collect() if row.leaks) == [(0, 1), (100, 2)]
+
+
 def test_odd_rows_odd_items_and_clashing_columns(spark):
     twin, other = " ".join(prose("twin", 60)), " ".join(prose("other", 50))
     items = [(1, twin), (1, twin), (None, other), (2, None), (3, ""), (4, "one")]
