@@ -25,12 +25,13 @@ from blotter.sources.parquet import load_table
 
 N_BEST = 4
 
-_CHUNK_BYTES = 2 << 20
 _EDITS = "array<struct<start:int,end:int,ids:array<int>>>"
 _ENCODED = f"ids array<int>, score double, alternatives array<struct<score:double,edits:{_EDITS}>>, round_trip boolean"
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = N_BEST, text_column: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, n_best: int = N_BEST, text_column: str = "text", chunk_bytes: int = 2 << 20
+) -> DataFrame:
     """Add the best segmentation as ``ids``, its log-probability as ``score``, and the next ``n_best - 1``.
 
     Those ``alternatives`` are held as ``edits`` that replace ``ids[start:end]``; :func:`segmentations` spells them
@@ -41,10 +42,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = N_BEST, text
     Of equal scores, the path with the longer last piece comes first. Null and empty texts have no ids and score 0.
     Each text is encoded whole and on its own, so ids of rows and repeated rows don't matter. Columns named like the
     added ones are replaced, and an empty table stays empty.
+
+    A task's lattices take about a hundred times ``chunk_bytes``. Smaller chunks cost time and change no result.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
-    return annotate(docs, text_of(text_column), _ENCODED, functools.partial(_encode, model, n_best), _CHUNK_BYTES)
+    return annotate(docs, text_of(text_column), _ENCODED, functools.partial(_encode, model, n_best), chunk_bytes)
 
 
 def segmentations() -> Column:

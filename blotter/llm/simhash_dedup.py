@@ -72,7 +72,8 @@ def _with_leaders(rows: DataFrame, shingle_words: int, max_distance: int, bucket
     hashed = annotate(rows, F.col("text"), "fingerprint long", functools.partial(_fingerprints, shingle_words))
     hashed = materialize(hashed.select("row", "id", "fingerprint"))
     links = hamming_links(materialize(hashed.select("fingerprint").distinct()), max_distance, bucket_size)
-    components = connected_components(links).toDF("fingerprint", "component")
+    # Storing the links parts two Python steps, which would otherwise need a worker each in every task.
+    components = connected_components(materialize(links)).toDF("fingerprint", "component")
     members = lookup_join(hashed, components, ["fingerprint"], "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     own = F.expr("struct(id IS NULL AS nameless, id, row)")

@@ -17,6 +17,9 @@ from blotter.session import build_session
 from blotter.sources.parquet import create_table, load_table
 from blotter.workspace import scratch_path
 
+# By the last stage the executors' heaps have grown to their full size, which leaves little memory for Python.
+_ENCODING_CHUNK_BYTES = 512 << 10
+
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents takes for junk or toxic. Null and blank texts count as the worst."""
@@ -43,7 +46,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The columns ``ids``, ``score``, ``alternatives`` and ``round_trip`` replace any of the same name.
     """
-    return piece_encoding.encode_pieces(docs, PieceModel.load()).drop("text")
+    return piece_encoding.encode_pieces(docs, PieceModel.load(), chunk_bytes=_ENCODING_CHUNK_BYTES).drop("text")
 
 
 STAGES = [
