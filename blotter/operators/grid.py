@@ -9,7 +9,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -134,10 +134,11 @@ class BoxIndex:
         return self.cells.join_used_part(self.grid.point_cells(points, x, y), [CELL], condition=test).drop(CELL)
 
 
-def overlapping_boxes(first: DataFrame, second: DataFrame) -> DataFrame:
-    """One row per pair of boxes that share a point, with the other columns of both and the common box.
+def overlapping_boxes(first: DataFrame, second: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per pair of boxes with equal ``keys`` that share a point: the other columns of both and the common box.
 
-    A pair meets at the level of its larger box, and only in the cell of the common box's lower left corner.
+    A pair meets at the level of its larger box, and only in the cell of the common box's lower left corner. Smaller
+    boxes visit that level as guests, and the join's keys keep two guests apart, however many share a cell.
     """
     grid = Grid.fit(first.select(*BOX_COLUMNS).unionByName(second.select(*BOX_COLUMNS)))
 
@@ -148,10 +149,11 @@ def overlapping_boxes(first: DataFrame, second: DataFrame) -> DataFrame:
 
     common = {name: f"{'greatest' if name.endswith('min') else 'least'}(_a_{name}, _b_{name})" for name in BOX_COLUMNS}
     corner = cell_key_sql("_size", f"floor({common['x_min']} / _size)", f"floor({common['y_min']} / _size)")
-    meet = f"""{common["x_min"]} <= {common["x_max"]} AND {common["y_min"]} <= {common["y_max"]}
-        AND _size = greatest(_a_size, _b_size) AND {CELL} = {corner}"""
-    pairs = Lookup.of(cells(second, "_b").drop("_size")).join(cells(first, "_a"), [CELL], condition=F.expr(meet))
-    attributes = [name for name in (*first.columns, *second.columns) if name not in BOX_COLUMNS]
+    meet = f"{common['x_min']} <= {common['x_max']} AND {common['y_min']} <= {common['y_max']} AND {CELL} = {corner}"
+    visitors = cells(first, "_a").selectExpr("*", "_size > _a_size AS _guest")
+    hosts = cells(second, "_b").selectExpr("*", "explode(if(_size > _b_size, array(false), array(false, true))) _guest")
+    pairs = Lookup.of(hosts.drop("_size")).join(visitors, [*keys, CELL, "_guest"], condition=F.expr(meet))
+    attributes = [name for name in (*first.columns, *second.drop(*keys).columns) if name not in BOX_COLUMNS]
     return pairs.selectExpr(*attributes, *(f"{side} AS {name}" for name, side in common.items()))
 
 

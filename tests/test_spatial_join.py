@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from blotter import limits
+from blotter.operators.grid import overlapping_boxes
 from blotter.operators.spatial_join import ShapeIndex, spatial_join, tag_with_zone
 from blotter.schema import RINGS_TYPE
 from blotter.session import overridden
@@ -126,3 +127,19 @@ def test_the_join_is_compiled_with_its_stage(spark, varied):
     joined = spatial_join(frame(spark, LATTICE, POINTS), frame(spark, enumerate(shapes), SHAPES))
     joined.collect()
     assert re.search(r"\*\(\d+\) BroadcastHashJoin", plan_of(joined))
+
+
+def test_boxes_of_very_different_sizes_meet_once_and_only_within_their_key(spark, any_size):
+    draw, boxes = random.Random(2), []
+    for number in range(300):
+        x, y, side = draw.random(), draw.random(), draw.choice([0, 0.0001, 0.0001, 0.05, 3])
+        boxes.append((number, number % 2, x, y, x + side, y + side))
+    bounds = "x_min double, y_min double, x_max double, y_max double"
+    first, second = (frame(spark, boxes, f"{name} int, kind int, {bounds}") for name in "ab")
+    expected = [
+        (a[0], b[0])
+        for a in boxes
+        for b in boxes
+        if a[1] == b[1] and a[2] <= b[4] and b[2] <= a[4] and a[3] <= b[5] and b[3] <= a[5]
+    ]
+    assert_same_rows(overlapping_boxes(first, second, ["kind"]).select("a", "b"), expected)
