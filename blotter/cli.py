@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import plans, streaming
 from blotter.functions.times import as_day
 from blotter.operators.grid import BOX_COLUMNS
+from blotter.plans.geography.postal_regions import REGION_CHARACTERS, write_region_map
 from blotter.plans.ingest.export import export_points
 from blotter.plans.ingest.incremental import IncrementalTable
+from blotter.plans.ingest.legacy import write_legacy_table
 from blotter.plans.ingest.partitioning import write_years
 from blotter.plans.ingest.prepare import write_prepared
 from blotter.plans.ingest.upsert import upsert_incidents
@@ -142,6 +144,8 @@ def _add_loads(commands: _Commands) -> None:
 
 def _add_reports(commands: _Commands) -> None:
     commands.add("zone-counts", _zone_counts, "incidents", "zones", "output")
+    regions = commands.add("region-map", _region_map, "incidents", "zones", "output")
+    regions.add_argument("--characters", type=int, default=REGION_CHARACTERS, help="length of a region's code")
     categories = commands.add("category-counts", _category_counts, "incidents", "output")
     ranges = commands.add("range-report", _range_report, "incidents", "output")
     for command in (categories, ranges):
@@ -151,6 +155,7 @@ def _add_reports(commands: _Commands) -> None:
         ranges.add_argument(name, type=float, help="degrees")
     ranges.add_argument("--many-files", action="store_true", help="let all tasks write, for very large reports")
     commands.add("export-points", _export_points, "incidents", "output")
+    commands.add("export-legacy", _export_legacy, "incidents", "output")
 
 
 def _add_models(commands: _Commands) -> None:
@@ -196,6 +201,12 @@ def _zone_counts(spark: SparkSession, given: argparse.Namespace) -> None:
     print(f"Wrote {write_zone_counts(spark, given.incidents, given.zones, given.output)}")
 
 
+def _region_map(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Merge zones into postal regions and export the incidents per region as a shapefile."""
+    incidents, zones = read_prepared(spark, given.incidents), read_zone_release(spark, given.zones)
+    write_region_map(incidents, zones, given.output, given.characters).show()
+
+
 def _category_counts(spark: SparkSession, given: argparse.Namespace) -> None:
     """Count the incidents per type on a range of days, as one CSV file."""
     write_category_counts(spark, given.incidents, given.output, given.start, given.end)
@@ -212,6 +223,11 @@ def _export_points(spark: SparkSession, given: argparse.Namespace) -> None:
     print(f"Wrote {export_points(read_prepared(spark, given.incidents), given.output)}")
 
 
+def _export_legacy(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Write the prepared table for readers that expect CaseNumber, ZIPCode and a 32-bit ID."""
+    write_legacy_table(spark, given.incidents, given.output).printSchema()
+
+
 def _predict_arrests(spark: SparkSession, given: argparse.Namespace) -> None:
     """Train the arrest classifier and report its precision and recall on held-out incidents."""
     report_outcome_prediction(spark, given.incidents)

@@ -4,6 +4,8 @@ import math
 from fractions import Fraction
 from itertools import pairwise
 
+import numpy as np
+
 
 def rectangle(x_min, y_min, x_max, y_max):
     """A clockwise ring; reverse it for a hole."""
@@ -68,6 +70,39 @@ def common_area(first, second):
     return total
 
 
+def union_measures(shapes):
+    """Area and perimeter of a union. Each edge is cut where others meet it, and both sides of each piece are probed."""
+    shapes = [[[tuple(map(Fraction, vertex)) for vertex in ring] for ring in shape] for shape in shapes if shape]
+    owned = [(number, edge) for number, shape in enumerate(shapes) for edge in edges(shape) if edge[0] != edge[1]]
+    boxes = np.array([box([edge]) for _, edge in owned], float)
+
+    def near(x_min, y_min, x_max, y_max):
+        touched = (boxes[:, 0] <= x_max) & (boxes[:, 1] <= y_max) & (boxes[:, 2] >= x_min) & (boxes[:, 3] >= y_min)
+        return [owned[place] for place in np.flatnonzero(touched)]
+
+    def is_covered(x, y):
+        inside = set()
+        for number, edge in near(float(x), float(y), math.inf, float(y)):
+            inside ^= {number} if covers([edge], x, y) else set()
+        return bool(inside)
+
+    outline, hair = set(), Fraction(1, 10**60)
+    for (ax, ay), (bx, by) in {tuple(sorted(edge)) for _, edge in owned}:
+        ux, uy, cuts = bx - ax, by - ay, {Fraction(0), Fraction(1)}
+        for _, ((cx, cy), (dx, dy)) in near(*map(float, box([[(ax, ay), (bx, by)]]))):
+            if divisor := ux * (dy - cy) - uy * (dx - cx):
+                if 0 <= ((cx - ax) * uy - (cy - ay) * ux) / divisor <= 1:
+                    cuts.add(((cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)) / divisor)
+            elif (cx - ax) * uy == (cy - ay) * ux:
+                cuts |= {((x - ax) * ux + (y - ay) * uy) / (ux * ux + uy * uy) for x, y in ((cx, cy), (dx, dy))}
+        for tail, head in pairwise((ax + cut * ux, ay + cut * uy) for cut in sorted(cuts) if 0 <= cut <= 1):
+            x, y = (tail[0] + head[0]) / 2, (tail[1] + head[1]) / 2
+            left, right = (is_covered(x - step * uy, y + step * ux) for step in (hair, -hair))
+            if left != right:
+                outline.add((tail, head) if right else (head, tail))
+    return area(outline), sum(math.hypot(x2 - x1, y2 - y1) for (x1, y1), (x2, y2) in outline)
+
+
 def convex_hull(points):
     """A closed ring, by Andrew's monotone chain."""
     ordered, ring = sorted(set(points)), []

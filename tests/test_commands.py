@@ -2,8 +2,10 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from blotter import cli
 from blotter.schema import EXPORT_HEADER
@@ -81,3 +83,17 @@ def test_help_is_printed(command, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main([*command, "--help"])
     assert stop.value.code == 0 and capsys.readouterr().out.startswith("usage: blotter")
+
+
+def test_a_legacy_export_narrows_ids_without_wrapping_and_replaces_the_last_one(spark, small, tmp_path):
+    ids = [2**31 - 1, 2**31, -(2**31), -(2**31) - 1, 2**32 + 7, None, 5, 5]
+    one = load_table(spark, small.path, "incidents").limit(1)
+    one.withColumn("id", F.explode(F.lit(ids))).write.parquet(str(tmp_path / "odd"))
+    output = tmp_path / "legacy"
+    for incidents in (table_path(small.path, "incidents"), str(tmp_path / "odd")):
+        cli.main(["export-legacy", incidents, str(output)])
+
+    stored = pq.read_table(output)
+    assert stored["ID"].type == "int32"
+    assert stored["ID"].to_pylist() == [2**31 - 1, None, -(2**31), None, None, None, 5, 5]
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in output.glob("part-*")} == {"SNAPPY"}
