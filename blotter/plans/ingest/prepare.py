@@ -27,6 +27,15 @@ def read_exports(spark: SparkSession, path: str, header: str | None = None, esca
     return parse_records(lines.where(same_field_order(header)), header, escape)
 
 
+def read_raw_records(spark: SparkSession, path: str, header: str | None = None, escape: str = QUOTE) -> DataFrame:
+    """:func:`read_exports` under the stored column names, with any further fields in lower case.
+
+    Nothing is converted or trimmed, empty fields are null, and records without a usable point stay.
+    """
+    records = read_exports(spark, path, header, escape)
+    return records.toDF(*(stored_name(name).lower() for name in records.columns))
+
+
 def typed_incidents(records: DataFrame) -> DataFrame:
     """Raw records under their stored names and types, without those that lack a finite point."""
     return require_coordinates(typed_projection(normalize_columns(records)))

@@ -20,6 +20,7 @@ from blotter.workspace import materialize
 
 LINE = "line_text"
 QUOTE = '"'
+BACKSLASH = "\\"
 
 
 def header_names(header: str) -> list[str]:

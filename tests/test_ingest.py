@@ -288,3 +288,14 @@ def test_the_workflow_resumes_after_a_failing_job_and_accounts_for_all_rows(spar
     assert_same_rows(run.run(spark), expected)
     with pytest.raises(ValueError, match="other arguments"):
         workflow.Workflow(exports, release, str(tmp_path), category_dates=("01/01/2010", "01/01/2011")).run(spark)
+
+
+def test_raw_records_with_backslashes_keep_their_text_whichever_columns_are_read(spark, tmp_path):
+    # Made up for the test: descriptions as they are written, and as they read. The last two are corrupted.
+    good = {r'"A \"B\", C"': 'A "B", C', r'"C:\\"': "C:\\", r'"\\\""': '\\"', r" a\\b ": r" a\\b ", '""': None}
+    lines = [RECORD.replace("OVER $100", field) for field in (*good, r'"open\"', '"doubled "" quote"')]
+    (tmp_path / "a.csv").write_text("\n".join([EXPORT_HEADER, *lines]))
+    records = prepare.read_raw_records(spark, str(tmp_path), escape="\\")
+    expected = [(text, "0100", "desk") for text in good.values()]
+    assert_same_rows(records.select("description", "iucr", "channel"), expected)
+    assert records.select("id").count() == len(good)
