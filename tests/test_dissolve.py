@@ -89,9 +89,10 @@ def test_postal_regions_equal_brute_force(spark, request, name):
         zones = regions[row.region_code]
         assert row.zone_records == len(zones)
         assert row.total_crimes == sum(counts[code] for code in {zone.zcta5ce10 for zone in zones})
-    # Exact fractions take about a second per region.
-    for row in sorted(rows, key=lambda row: (-row.total_crimes, row.region_code))[:12]:
-        expected = plain.union_measures([plain.as_tuples(zone.rings) for zone in regions[row.region_code]])
+    # Exact fractions would take minutes on the most detailed regions.
+    shapes = {code: [plain.as_tuples(zone.rings) for zone in zones] for code, zones in regions.items()}
+    for row in sorted(rows, key=lambda row: sum(len(plain.edges(shape)) for shape in shapes[row.region_code]))[:30]:
+        expected = plain.union_measures(shapes[row.region_code])
         assert (row.area, row.perimeter) == pytest.approx(expected, rel=1e-9), row.region_code
 
 
