@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.blotter.broadcastBytes"
@@ -31,3 +33,8 @@ def tasks_for_all_cores(spark: SparkSession) -> int:
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
         return shuffle_partitions(spark)
     return min(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep every core busy and an even share of ``rows`` within :func:`rows_per_task`."""
+    return max(tasks_for_all_cores(spark), math.ceil(rows / rows_per_task(spark)))

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter import limits
 from blotter.functions.casts import parse_decimal
 from blotter.functions.sphere import on_globe
 from blotter.functions.times import parse_timestamp
 from blotter.operators.filters import DateRange, day_range_filter, instant_range_filter
 from blotter.operators.projection import with_computed
 
+TILED_CELL = ("tile", "cell_x", "cell_y")
+
+# A tile is 2**2 cells wide. Larger tiles would share fewer rows, but divide a busy area over fewer tasks.
+_TILE_BITS = 2
+
 
 def with_time(incidents: DataFrame) -> DataFrame:
     """Add ``occurred_at``, null where the time is unreadable. A table that stores it isn't parsed again."""
@@ -78,6 +84,24 @@ def to_cells_around(cells: DataFrame) -> DataFrame:
     return copies.selectExpr(*(moved.get(name, name) for name in cells.columns), "_dx = 0 AND _dy = 0 AS is_own")
 
 
+def gather_around(cells: DataFrame, *keys: str) -> DataFrame:
+    """:func:`to_cells_around` for copies that are then grouped. ``cells`` are counted first, so store them.
+
+    Spark sizes a task by the rows that it reads, not by the nine times as many that it would then have to group.
+    Here each row goes to the square tiles of cells that it reaches, in as many tasks as the copies need, and is copied
+    only there. Groups and windows whose keys include ``keys`` and :data:`TILED_CELL` need no further shuffle.
+    """
+
+    def tile(dx: int, dy: int) -> str:
+        column, row = f"shiftright(cell_x + {dx}, {_TILE_BITS})", f"shiftright(cell_y + {dy}, {_TILE_BITS})"
+        return f"shiftleft(bigint({column}), 32) + {row}"
+
+    corners = ", ".join(tile(dx, dy) for dx in (-1, 1) for dy in (-1, 1))
+    in_tiles = cells.selectExpr("*", f"explode(array_distinct(array({corners}))) AS tile")
+    tasks = limits.tasks_for_rows(cells.sparkSession, 9 * cells.count())
+    return to_cells_around(in_tiles.repartition(tasks, *keys, "tile")).where(f"tile = {tile(0, 0)}")
+
+
 def count_incidents(incidents: DataFrame, *keys: str | Column) -> DataFrame:
     """Rows per group, as ``incidents``."""
     return incidents.groupBy(*keys).agg(F.count("*").alias("incidents"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sum_where
 from blotter.operators.components import connected_components
-from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
+from blotter.operators.incidents import TILED_CELL, count_incidents, dated, gather_around, to_cells_around, with_cell
 from blotter.operators.joins import Lookup
 from blotter.operators.ordered import Groups
 from blotter.operators.projection import with_totals
@@ -22,10 +22,10 @@ SIGNIFICANT_Z = 1.96
 
 def hotspot_scores(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """The Getis-Ord statistic of each occupied cell and each cell next to one, over its 3 by 3 neighbourhood."""
-    occupied = count_incidents(with_cell(incidents, cells_per_degree), *_CELL)
+    occupied = materialize(count_incidents(with_cell(incidents, cells_per_degree), *_CELL))
     own_count = sum_where(F.col("is_own"), "incidents").alias("incidents")
-    study = materialize(to_cells_around(occupied).groupBy(*_CELL).agg(own_count))
-    around = to_cells_around(study).groupBy(*_CELL)
+    study = materialize(gather_around(occupied).groupBy(*TILED_CELL).agg(own_count).drop("tile"))
+    around = gather_around(study).groupBy(*TILED_CELL)
     neighbourhoods = around.agg(
         own_count, F.sum("incidents").alias("nearby"), F.count("*").alias("w"), F.bool_or("is_own").alias("is_studied")
     )

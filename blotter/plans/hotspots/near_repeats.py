@@ -16,7 +16,7 @@ from blotter.functions.aggregates import sum_where
 from blotter.functions.sphere import on_globe
 from blotter.functions.times import SECONDS_PER_DAY, epoch_seconds
 from blotter.operators.components import sized_components
-from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
+from blotter.operators.incidents import TILED_CELL, count_incidents, dated, gather_around, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.linkage import Closeness
 from blotter.operators.pair_counts import count_pairs
@@ -51,15 +51,16 @@ def near_repeat_ratios(incidents: DataFrame, cells_per_degree: int = 1000, days:
     """
     firsts = _events(incidents).groupBy("id", "primary_type").agg(F.min(F.struct("second", "x", "y")).alias("first"))
     placed = with_cell(firsts.select("primary_type", "first.*"), cells_per_degree)
-    place = ["primary_type", "cell_x", "cell_y"]
-    counts = materialize(count_incidents(placed, *place, F.floor(F.col("second") / SECONDS_PER_DAY).alias("day")))
+    day = F.floor(F.col("second") / SECONDS_PER_DAY).alias("day")
+    counts = materialize(count_incidents(placed, "primary_type", "cell_x", "cell_y", day))
 
     def pairs(partners: str) -> Column:
         # An incident is among its own partners, and every pair is seen from both ends.
         return F.sum(F.col("own").cast("double") * (F.col(partners) - 1)) / 2
 
+    place = ["primary_type", *TILED_CELL]
     own, nearby = sum_where(F.col("is_own"), "incidents").alias("own"), F.sum("nearby")
-    felt = to_cells_around(counts).groupBy(*place, "day").agg(own, F.sum("incidents").alias("nearby"))
+    felt = gather_around(counts, "primary_type").groupBy(*place, "day").agg(own, F.sum("incidents").alias("nearby"))
     by_day = Window.partitionBy(*place).orderBy("day")
     ever = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     around = felt.withColumns({"ever": nearby.over(ever), "soon": nearby.over(by_day.rangeBetween(-days, days))})

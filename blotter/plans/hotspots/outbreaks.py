@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sums
 from blotter.functions.sphere import on_globe
-from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
+from blotter.operators.incidents import TILED_CELL, count_incidents, dated, gather_around, to_cells_around, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.projection import with_totals
 from blotter.sources.parquet import load_table
@@ -79,9 +79,9 @@ def run_space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _busy_windows(counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The windows that end in a week with incidents. A place has one row per week, so its group stays small."""
-    blocks = to_cells_around(counts).selectExpr("*", "explode(if(is_own, array(0, 1), array(1))) AS radius")
-    weekly = blocks.groupBy("cell_x", "cell_y", "radius", "week").agg(F.sum("incidents").alias("n"))
-    place = Window.partitionBy("cell_x", "cell_y", "radius").orderBy("week")
+    blocks = gather_around(counts).selectExpr("*", "explode(if(is_own, array(0, 1), array(1))) AS radius")
+    weekly = blocks.groupBy(*TILED_CELL, "radius", "week").agg(F.sum("incidents").alias("n"))
+    place = Window.partitionBy(*TILED_CELL, "radius").orderBy("week")
     ever = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     recent = {f"last_{length}": F.sum("n").over(place.rangeBetween(1 - length, 0)) for length in lengths}
     summed = weekly.withColumns({"place_total": F.sum("n").over(ever), **recent})

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sum_where, sums
 from blotter.functions.sphere import on_globe
-from blotter.operators.incidents import count_incidents, sites, to_cells_around, with_cell
+from blotter.operators.incidents import TILED_CELL, count_incidents, gather_around, sites, with_cell
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import nearest_neighbours
 from blotter.operators.proximity import PointIndex, within_sql
 from blotter.sources.parquet import load_tables
+from blotter.workspace import materialize
 
 PUBLIC_KINDS = ("bar", "school", "station")
 
@@ -53,9 +54,9 @@ def premises_risk_ratios(
     which have premises of any kind nearby. ``cells`` and ``incidents`` are those near the kind.
     """
     cell = ["cell_x", "cell_y"]
-    surroundings = to_cells_around(with_cell(premises, cells_per_degree).select(*cell, "kind").distinct())
+    surroundings = gather_around(materialize(with_cell(premises, cells_per_degree).select(*cell, "kind").distinct()))
     listed = F.when(F.col("kind").isin(*kinds), F.col("kind"))
-    built_up = surroundings.groupBy(*cell).agg(F.sort_array(F.collect_set(listed)).alias("nearby"))
+    built_up = surroundings.groupBy(*TILED_CELL).agg(F.sort_array(F.collect_set(listed)).alias("nearby"))
     counted = built_up.join(count_incidents(with_cell(incidents, cells_per_degree), *cell), cell, "left").fillna(0)
     mixes = counted.groupBy("nearby").agg(F.count("*").alias("cells"), *sums("incidents"))
 

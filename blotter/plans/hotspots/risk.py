@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import sums
 from blotter.functions.times import as_day, midnight
-from blotter.operators.incidents import count_incidents, dated, to_cells_around, with_cell
+from blotter.operators.incidents import TILED_CELL, count_incidents, dated, gather_around, with_cell
 from blotter.operators.ordered import WHOLE_TABLE
 from blotter.sources.parquet import load_table
 from blotter.workspace import materialize, materialize_with_totals
@@ -56,8 +56,8 @@ def self_exciting_forecast(
     calendar = np.array(sorted(counts.groupBy("day").sum("incidents").collect()) or [(0, 0)])
     start, days = _coverage(*calendar.T, start)
 
-    felt = to_cells_around(counts).selectExpr(
-        *_CELL, "day", "if(is_own, incidents, 0) AS own", "if(is_own, 0, incidents) AS around"
+    felt = gather_around(counts).selectExpr(
+        *TILED_CELL, "day", "if(is_own, incidents, 0) AS own", "if(is_own, 0, incidents) AS around"
     )
     outlook, size = materialize_with_totals(_next_week(felt, start, days), cells=F.count("*"))
     total = int(calendar[:, 1].sum())
@@ -106,8 +106,8 @@ def _occupied_days(felt: DataFrame, even_level: float, days: int) -> DataFrame:
 
     Over all cells and days, every term adds up to about the number of incidents.
     """
-    daily = felt.groupBy(*_CELL, "day").agg(*sums(*_REACHES))
-    cell = Window.partitionBy(*_CELL).orderBy("day")
+    daily = felt.groupBy(*TILED_CELL, "day").agg(*sums(*_REACHES))
+    cell = Window.partitionBy(*TILED_CELL).orderBy("day")
     ever = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     terms = {
         "usual_anywhere": F.lit(even_level),
@@ -129,7 +129,7 @@ def _next_week(felt: DataFrame, start: int, days: int) -> DataFrame:
         f" / {_REACHES[reach] * (last - first + 1)} AS {reach}_{first}"
         for reach, first, last in _TRIGGERS
     )
-    return felt.groupBy(*_CELL).agg(*map(F.expr, (*usual, *recent)))
+    return felt.groupBy(*TILED_CELL).agg(*map(F.expr, (*usual, *recent))).drop("tile")
 
 
 def _fit(occupied: DataFrame, total: int) -> tuple[np.ndarray, bool]:

@@ -3,21 +3,24 @@
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter import limits
 from blotter.operators.filters import Box
 from blotter.plans.hotspots import clusters, outbreaks, patrol, risk
 from blotter.plans.hotspots.emerging import hotspot_trends
 from blotter.plans.hotspots.interventions import intervention_effect
 from blotter.plans.hotspots.near_repeats import near_repeat_ratios, near_repeat_table
+from blotter.session import overridden
 from blotter.sources.parquet import load_table
 from blotter.statements import statement
 from tests.support import plain_geometry as plain
-from tests.support.tables import assert_same_rows, frame, grouped
+from tests.support.tables import assert_same_rows, frame, grouped, plan_of
 
 EVENTS = "x double, y double, occurred_at timestamp_ntz"
 START = dt.datetime(2018, 1, 1)
@@ -176,6 +179,21 @@ def test_only_a_type_with_planted_follow_ups_has_a_high_near_repeat_ratio(spark)
     assert ratios["CHANCE"] == pytest.approx(1, abs=0.15) and ratios["SPREADS"] > 2.5
 
 
+@pytest.mark.parametrize("size", [1000, 3000])
+def test_near_repeat_ratios_stay_exact_in_more_tasks_for_more_incidents(spark, size):
+    x, y, day = np.random.default_rng(6).integers(-20, 20, (3, size))
+    rows = [(n, "T", (x[n] + 0.5) / 1000, (y[n] + 0.5) / 1000, START + dt.timedelta(int(day[n]))) for n in range(size)]
+    with overridden(spark, {limits.ROWS_PER_TASK: "500"}):
+        result = near_repeat_ratios(frame(spark, rows, f"id bigint, primary_type string, {EVENTS}"))
+    tasks = max(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_of(result))))
+    assert 9 * len(set(zip(x, y, day))) / tasks <= 500
+
+    a, b = np.triu_indices(size, 1)
+    near, soon = (abs(x[a] - x[b]) <= 1) & (abs(y[a] - y[b]) <= 1), abs(day[a] - day[b]) <= 7
+    pairs = result.select("incidents", "close_in_time", "close_in_space", "close_in_both")
+    assert_same_rows(pairs, [(size, soon.sum(), near.sum(), (near & soon).sum())])
+
+
 def test_a_trend_is_found_in_one_growing_cell_but_not_in_growth_everywhere(spark):
     def trends(yearly_count, stray_years=()):
         cells_and_years = [(cell, year) for cell in range(3) for year in range(10)]

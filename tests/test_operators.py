@@ -13,6 +13,7 @@ from blotter import limits
 from blotter.operators import nearest
 from blotter.operators.components import connected_components
 from blotter.operators.hull import convex_hulls
+from blotter.operators.incidents import TILED_CELL, gather_around
 from blotter.operators.joins import Lookup, has_hot_key, lookup_join
 from blotter.operators.kmeans import kmeans
 from blotter.operators.linkage import Closeness
@@ -90,6 +91,24 @@ def test_a_whole_table_is_ranked_without_a_single_partition(spark):
     assert "SinglePartition" not in plan_of(ranked)
 
 
+def test_every_row_is_gathered_once_in_each_cell_around_it(spark, any_size):
+    places = [*itertools.product(range(-5, 6), repeat=2), (-180_000, 90_000), (180_000, -90_000)]
+    rows = [(key, x, y) for key in ("twice", "twice", None) for x, y in places]
+    copies = gather_around(frame(spark, rows, "key string, cell_x int, cell_y int"), "key").drop("tile")
+    steps = list(itertools.product((-1, 0, 1), repeat=2))
+    assert_same_rows(copies, [(key, x + dx, y + dy, dx == dy == 0) for key, x, y in rows for dx, dy in steps])
+
+
+@pytest.mark.parametrize("side", [200, 400])
+def test_a_task_gathers_no_more_copies_from_a_larger_grid(spark, side):
+    cells = spark.range(side * side).selectExpr(f"int(id % {side}) AS cell_x", f"int(id div {side}) AS cell_y")
+    with overridden(spark, {limits.ROWS_PER_TASK: "20000"}):
+        sizes = gather_around(cells).groupBy(*TILED_CELL).count()
+    per_task = [copies for _, copies in sizes.groupBy(F.spark_partition_id()).sum("count").collect()]
+    assert sum(per_task) == 9 * side * side and max(per_task) < 30_000
+    assert plan_of(sizes).count("Exchange") == 1
+
+
 def test_components_of_chains_stars_and_loose_links(spark, any_size):
     draw = random.Random(3)
     chain = list(itertools.pairwise(draw.sample(range(-150, 150), 300)))
